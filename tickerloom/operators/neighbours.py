@@ -1,0 +1,64 @@
+"""Sliding windows over raw rows, where one group may be too large for a task."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from tickerloom.operators.numbering import ROW_NO, number_rows
+from tickerloom.session import materialize
+
+MAX_GROUP_ROWS = 1_000_000
+
+
+def by_group_size(
+    rows: DataFrame, key: str, compute: Callable[[DataFrame, int | None], DataFrame], max_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
+    """Apply `compute(rows, block_rows)` to ordinary and to oversized groups, and unite the results.
+
+    Ordinary groups arrive partitioned by `key`, with `block_rows` None. Only if a count finds groups of more than
+    `max_rows` rows is `compute` called for those too, with the size of the blocks to cut them into. Rows with a
+    null key belong to no group and drop out.
+    """
+    rows = rows.where(F.col(key).isNotNull())
+    oversized = rows.groupBy(key).count().where(F.col("count") > max_rows).select(key)
+    if oversized.isEmpty():
+        return compute(rows.repartition(key), None)
+    oversized = materialize(oversized)
+    ordinary = compute(rows.join(oversized, key, "left_anti").repartition(key), None)
+    return ordinary.unionByName(compute(rows.join(oversized, key, "left_semi"), max_rows))
+
+
+def with_neighbours(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    reach: int,
+    columns: Callable[[WindowSpec], Mapping[str, Column]],
+    block_rows: int | None = None,
+    place: str | None = None,
+) -> DataFrame:
+    """Add window `columns` that look at most `reach` rows back or ahead within a group.
+
+    `order_by` must be unique within a group; `place` optionally names a column for the row's number in it. With
+    `block_rows`, the rows are sorted across the cluster and cut into blocks of that size. Each block borrows
+    `reach` rows from either neighbour, so the result is the same.
+    """
+    if block_rows is None:
+        window = Window.partitionBy(*keys).orderBy(*order_by)
+        return rows.withColumns({**columns(window), **({place: F.row_number().over(window)} if place else {})})
+
+    numbered = number_rows(rows, [*keys, *order_by]).rows
+    row_no = F.col(ROW_NO)
+    in_reach = F.sequence(F.floor((row_no - reach) / block_rows), F.floor((row_no + reach) / block_rows))
+    computed = (
+        numbered.withColumn("_block", F.explode(in_reach))
+        .withColumns(dict(columns(Window.partitionBy("_block", *keys).orderBy(ROW_NO))))
+        .where(F.col("_block") == F.floor(row_no / block_rows))
+    )
+    if place:
+        starts = materialize(numbered.groupBy(*keys).agg(F.min(ROW_NO).alias(place)))
+        computed = computed.join(starts, list(keys)).withColumn(place, (row_no - F.col(place) + 1).cast("int"))
+    return computed.drop("_block", ROW_NO)

@@ -1,0 +1,14 @@
+"""Default dates of the ready-made queries, for a data folder collected up to the end of June 2025.
+
+No job reads the clock, so that every result can be reproduced. Each query takes other dates as keyword arguments.
+"""
+
+import datetime as dt
+
+# The last day whose prices are loaded, and the time printed in the next morning's report.
+AS_OF = dt.date(2025, 6, 30)
+REPORT_TIME = dt.datetime(2025, 7, 1, 6, 0, 0)
+
+# The first days that the backtests predict; the models learn only from what was known before them.
+VOLATILITY_CUTOFF = dt.date(2025, 1, 1)
+DIRECTION_CUTOFF = dt.date(2025, 4, 21)

@@ -1,0 +1,54 @@
+"""Upserts into Parquet for streaming jobs."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickerloom.operators.top_rows import first_rows
+from tickerloom.sources.table import Table
+
+MAX_PENDING_BATCHES = 16
+
+
+class KeyedTable:
+    """A table with one row per key: the first by `precedence`, or else the one written last.
+
+    An upsert writes only its own rows, and readers pick each key's winner. Once `max_pending` batches have piled
+    up, the next upsert rewrites the table as one, so neither side's cost grows with the number of batches.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        precedence: Sequence[Column] = (),
+        max_pending: int = MAX_PENDING_BATCHES,
+    ):
+        self.table = Table(spark, path, f"{schema}, batch_id BIGINT")
+        self._keys = list(keys)
+        self._precedence = list(precedence)
+        self._max_pending = max_pending
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Merge a batch in, once. Without a `precedence`, it may hold only one row per key."""
+        rows, name = rows.withColumn("batch_id", F.lit(batch_id)), str(batch_id)
+        if len(self.table.paths()) < self._max_pending:
+            self.table.append(self._winners(rows) if self._precedence else rows, name)
+        else:
+            stored = self.table.read()
+            self.table.replace(self._winners(stored.unionByName(rows.select(*stored.columns))), name)
+
+    def read(self) -> DataFrame:
+        return self._winners(self.table.read()).drop("batch_id")
+
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys that occur in `wanted`."""
+        return self._winners(self.table.read().join(wanted, self._keys, "left_semi")).drop("batch_id")
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return first_rows(rows, self._keys, [*self._precedence, F.desc("batch_id")])
