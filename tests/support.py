@@ -5,15 +5,20 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerloom.session import run_together
 from tickerloom.sources.schemas import FEED_SCHEMAS, STORE_SCHEMAS
+from tickerloom.sources.table import BatchFolder, Commit
 
 SCHEMAS = {**STORE_SCHEMAS, **FEED_SCHEMAS}
 FETCHED = dt.datetime(2025, 6, 30, 22)
@@ -94,6 +99,12 @@ def _order(row: Sequence) -> tuple:
     return exact, rest
 
 
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-11) or (math.isnan(a) and math.isnan(b))
+    return a == b
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     table = result if isinstance(result, pa.Table) else result.toArrow()
     return list(zip(*(column.to_pylist() for column in table.columns)))
@@ -105,8 +116,7 @@ def assert_rows(result: DataFrame | list[tuple], expected: Iterable[Sequence]) -
     expected = sorted(map(tuple, expected), key=_order)
     for got, wanted in zip(actual, expected):
         for a, b in zip(got, wanted, strict=True):
-            both_doubles = isinstance(a, float) and isinstance(b, float)
-            assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-11) if both_doubles else a == b, f"{got} != {wanted}"
+            assert _same(a, b), f"{got} != {wanted}"
     assert len(actual) == len(expected)
 
 
@@ -127,3 +137,28 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, free_key: str
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert_rows(rows_of(actual), rows_of(expected))
+
+
+def assert_query_matches_sql(spark: SparkSession, query, sql: str, folders: Iterable[str], free_key=None) -> None:
+    def check(folder: str) -> None:
+        assert_matches_sql(query(spark, folder), folder, sql, free_key)
+
+    run_together(spark, *(partial(check, folder) for folder in folders))
+
+
+class Stopped(Exception):
+    """Stands for the sudden end of a job's process."""
+
+
+@contextmanager
+def stop_before_commit(*tables: str) -> Iterator[None]:
+    """Make every write to the named tables die after its files are written, but before they count."""
+    record = BatchFolder.record
+
+    def dying(folder: BatchFolder, commit: Commit) -> Commit:
+        if commit.paths and Path(folder.root).name in tables:
+            raise Stopped(folder.root)
+        return record(folder, commit)
+
+    with mock.patch.object(BatchFolder, "record", dying):
+        yield

@@ -11,6 +11,7 @@ from tickerloom.analytics.series import history
 from tickerloom.feeds.prices import has_all_prices, is_out_of_range
 from tickerloom.functions.dates import key_to_date
 from tickerloom.functions.numbers import finite, total
+from tickerloom.operators.day_sets import day_sets
 from tickerloom.operators.dimension import all_stocks_with, of_known_stocks, with_ticker
 from tickerloom.session import checkpoint
 from tickerloom.sources.schemas import DIVIDEND_COLUMNS, FILING_COLUMNS
@@ -23,9 +24,13 @@ def _violations(table: str, groups: DataFrame, **rules: Column | str) -> DataFra
     return listed.select(F.lit(table).alias("table_name"), "rule_name", "violations", "table_rows")
 
 
-def _grouped(rows: DataFrame, keys: list[str], **faults: Column) -> DataFrame:
-    counts = (F.count_if(fault).alias(name) for name, fault in faults.items())
-    return rows.groupBy(*keys).agg(F.count("*").alias("rows"), *counts)
+def _counts(**faults: Column) -> list[Column]:
+    return [F.count("*").alias("rows"), *(F.count_if(fault).alias(name) for name, fault in faults.items())]
+
+
+def _fact_violations(table: str, groups: DataFrame, stocks: DataFrame, **rules: Column | str) -> DataFrame:
+    unknown_stock = F.when(F.isnull("ticker"), F.col("rows"))
+    return _violations(table, groups.join(stocks, "stock_id", "left"), unknown_stock=unknown_stock, **rules)
 
 
 def store_integrity_audit(
@@ -38,47 +43,40 @@ def store_integrity_audit(
 ) -> DataFrame:
     """How many rows break each rule that the store assumes but doesn't enforce, zeros included."""
     rows = F.col("rows")
-    unknown_stock = F.when(F.isnull("ticker"), rows)
     date, filed, traded = (key_to_date(F.col(name)) for name in ("date", "filing_date", "transaction_date"))
-
-    def by_stock(facts: DataFrame, *more_keys: str, **faults: Column) -> DataFrame:
-        return _grouped(facts, ["stock_id", *more_keys], **faults).join(stocks, "stock_id", "left")
-
-    price_days = by_stock(
-        prices, "date", missing_close=finite(F.col("close")).isNull(), bad_range=has_all_prices() & is_out_of_range()
-    )
-    filings = by_stock(transactions, bad_date=filed.isNull() | traded.isNull(), early=filed < traded)
-    links = _grouped(sentiments, ["news_id"])
-    articles = _grouped(news.join(links, "news_id", "left"), ["url"], no_sentiment=rows.isNull())
-    linked = links.join(news.select("news_id", F.lit(True).alias("found")), "news_id", "left")
-    return reduce(
-        DataFrame.union,
-        [
-            _violations(
-                "stock_prices",
-                price_days,
-                unknown_stock=unknown_stock,
-                bad_date=F.when(date.isNull(), rows),
-                repeated_day=F.when(F.isnotnull("stock_id") & F.isnotnull("date"), rows - 1),
-                missing_close="missing_close",
-                bad_range="bad_range",
-            ),
-            _violations(
-                "dividends", by_stock(dividends, bad_date=date.isNull()), unknown_stock=unknown_stock, bad_date="bad_date"
-            ),
-            _violations(
-                "insider_transactions", filings, unknown_stock=unknown_stock, bad_date="bad_date", filed_before_trade="early"
-            ),
-            _violations("news", articles, repeated_url=F.when(F.isnotnull("url"), rows - 1), no_sentiment="no_sentiment"),
-            _violations("sentiments", by_stock(sentiments), unknown_stock=unknown_stock),
-            _violations(
-                "sentiments",
-                linked,
-                unknown_news=F.when(F.isnull("found"), rows),
-                repeated_news=F.when(F.isnotnull("news_id"), rows - 1),
-            ),
-        ],
-    )
+    price_faults = {
+        "bad_date": date.isNull(),
+        "missing_close": finite(F.col("close")).isNull(),
+        "bad_range": has_all_prices() & is_out_of_range(),
+    }
+    filing_faults = {"bad_date": filed.isNull() | traded.isNull(), "filed_before_trade": filed < traded}
+
+    def by_stock(table: str, facts: DataFrame, **faults: Column) -> DataFrame:
+        groups = facts.groupBy("stock_id").agg(*_counts(**faults))
+        return _fact_violations(table, groups, stocks, **{name: name for name in faults})
+
+    links = sentiments.groupBy("news_id").agg(*_counts())
+    articles = news.join(links, "news_id", "left").groupBy("url").agg(*_counts(no_sentiment=rows.isNull()))
+    findings = [
+        _fact_violations(
+            "stock_prices",
+            day_sets(prices, *_counts(**price_faults)),
+            stocks,
+            repeated_day=F.when(F.isnotnull("stock_id"), rows - F.bit_count("days")),
+            **{name: name for name in price_faults},
+        ),
+        by_stock("dividends", dividends, bad_date=date.isNull()),
+        by_stock("insider_transactions", transactions, **filing_faults),
+        _violations("news", articles, repeated_url=F.when(F.isnotnull("url"), rows - 1), no_sentiment="no_sentiment"),
+        by_stock("sentiments", sentiments),
+        _violations(
+            "sentiments",
+            links.join(news.select("news_id", F.lit(True).alias("found")), "news_id", "left"),
+            unknown_news=F.when(F.isnull("found"), rows),
+            repeated_news=F.when(F.isnotnull("news_id"), rows - 1),
+        ),
+    ]
+    return reduce(DataFrame.union, findings)
 
 
 def reload_inflation(dividends: DataFrame, transactions: DataFrame, stocks: DataFrame) -> DataFrame:
@@ -87,7 +85,9 @@ def reload_inflation(dividends: DataFrame, transactions: DataFrame, stocks: Data
         dividends.groupBy("stock_id", *DIVIDEND_COLUMNS)
         .count()
         .groupBy("stock_id")
-        .agg(F.sum(F.col("dividend") * F.col("count")).alias("reported_cents"), F.sum("dividend").alias("distinct_cents"))
+        .agg(
+            F.sum(F.col("dividend") * F.col("count")).alias("reported_cents"), F.sum("dividend").alias("distinct_cents")
+        )
     )
     filings = (
         transactions.groupBy("stock_id", *FILING_COLUMNS)
@@ -98,15 +98,18 @@ def reload_inflation(dividends: DataFrame, transactions: DataFrame, stocks: Data
     return all_stocks_with(stocks, cents, filings).drop("stock_id").fillna(0)
 
 
-def _priced_days(prices: DataFrame) -> DataFrame:
-    """The distinct stocks and days that have a price row of any kind; `date` is null where it isn't real."""
-    return prices.select("stock_id", key_to_date(F.col("date")).alias("date")).distinct()
-
-
 def priced_ticker_freshness(prices: DataFrame, stocks: DataFrame, watchlist: DataFrame) -> DataFrame:
     """The tickers that have prices, with the span of their history and its lag behind the freshest one."""
-    spans = _priced_days(prices).groupBy("stock_id").agg(
-        F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count("date").alias("priced_days")
+    date = F.col("date")
+    real_dates = prices.select("stock_id", F.when(key_to_date(date).isNotNull(), date).alias("date"))
+    spans = (
+        day_sets(real_dates, F.min(date).alias("first"), F.max(date).alias("last"))
+        .groupBy("stock_id")
+        .agg(
+            key_to_date(F.min("first")).alias("first_date"),
+            key_to_date(F.max("last")).alias("last_date"),
+            total(F.bit_count("days")).alias("priced_days"),
+        )
     )
     spans = checkpoint(with_ticker(spans, stocks))
     freshest = spans.select(F.max("last_date")).scalar()
@@ -126,18 +129,25 @@ def price_gaps(prices: DataFrame, stocks: DataFrame) -> DataFrame:
 
     The trading calendar has a row per date, so it is small enough to number in one task and to broadcast.
     """
-    days = of_known_stocks(_priced_days(prices).where(F.isnotnull("date")), stocks)
+    days = prices.select("stock_id", "date")
     in_order = Window.orderBy("date")
-    calendar = days.select("date").distinct().select(
-        "date",
-        F.row_number().over(in_order).alias("day_no"),
-        F.lag("date").over(in_order).alias("day_before"),
-        F.lead("date").over(in_order).alias("day_after"),
-    )
-    gaps = days.join(F.broadcast(calendar), "date").select(
-        "stock_id",
-        F.lag("day_after").over(history()).alias("gap_start"),
-        F.col("day_before").alias("gap_end"),
-        (F.col("day_no") - F.lag("day_no").over(history()) - 1).alias("missing_days"),
+    calendar = (
+        of_known_stocks(days, stocks)
+        .select("date")
+        .distinct()
+        .withColumn("day", key_to_date(F.col("date")))
+        .dropna()
+        .select(
+            "date",
+            F.row_number().over(in_order).alias("day_no"),
+            F.lag("day").over(in_order).alias("day_before"),
+            F.lead("day").over(in_order).alias("day_after"),
+        )
     )
-    return with_ticker(gaps.where(F.col("missing_days") > 0), stocks).select("ticker", "gap_start", "gap_end", "missing_days")
+    gap = {
+        "gap_start": F.lag("day_after").over(history()),
+        "gap_end": F.col("day_before"),
+        "missing_days": F.col("day_no") - F.lag("day_no").over(history()) - 1,
+    }
+    gaps = days.distinct().join(F.broadcast(calendar), "date").withColumns(gap).where(F.col("missing_days") > 0)
+    return with_ticker(gaps, stocks).select("ticker", *gap)

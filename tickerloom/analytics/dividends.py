@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.analytics.series import STOCK, history, history_to_date
+from tickerloom.analytics.series import STOCK, history, history_to_date, with_returns
 from tickerloom.functions.numbers import total
 from tickerloom.operators.dimension import with_ticker
+from tickerloom.operators.top_rows import first_rows
 
 
 def dividend_yield(closes: DataFrame, payouts: DataFrame, days: int = 365) -> DataFrame:
@@ -53,7 +56,9 @@ def total_return(closes: DataFrame, payouts: DataFrame) -> DataFrame:
     payouts_first = Window.partitionBy("stock_id").orderBy("date", close.asc_nulls_first())
     credited = (
         closes.unionByName(payouts.drop("payouts"), allowMissingColumns=True)
-        .withColumn("paid_to_date", F.sum(F.zeroifnull("cents")).over(payouts_first.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn(
+            "paid_to_date", F.sum(F.zeroifnull("cents")).over(payouts_first.rowsBetween(Window.unboundedPreceding, 0))
+        )
         .where(close.isNotNull())
         .withColumn("cents", F.zeroifnull(paid - F.lag(paid).over(history())))
     )
@@ -62,3 +67,37 @@ def total_return(closes: DataFrame, payouts: DataFrame) -> DataFrame:
     return credited.select(
         "ticker", "date", "cents", price_index.alias("price_index"), (price_index * shares_held).alias("total_index")
     )
+
+
+def dividend_calendar(payouts: DataFrame, stocks: DataFrame, as_of: dt.date, intervals: int = 4) -> DataFrame:
+    """When each repeat payer's next dividend is due, going by the median of its latest `intervals` between payouts.
+
+    A payer is `overdue` once half a further interval has passed: it has stopped paying, or its feed is stale.
+    """
+    cadence, due = F.col("cadence_days"), F.col("expected_date")
+    spaced = payouts.withColumn("interval", F.datediff("date", F.lag("date").over(history()))).dropna()
+    payers = first_rows(spaced, ["stock_id"], [F.desc("date")], intervals).groupBy("stock_id").agg(
+        F.max("date").alias("last_date"),
+        F.max_by("cents", "date").alias("last_cents"),
+        F.floor(F.median("interval")).cast("int").alias("cadence_days"),
+    )
+    overdue = (F.datediff(F.lit(as_of), due) * 2 > cadence).alias("overdue")
+    dated = with_ticker(payers, stocks).withColumn("expected_date", F.date_add("last_date", cadence))
+    return dated.select("ticker", "last_date", "last_cents", cadence, due, overdue)
+
+
+def ex_dividend_price_drop(closes: DataFrame, payouts: DataFrame, max_gap_days: int = 4) -> DataFrame:
+    """How much of its dividends each ticker's price gives up on the ex-dividend days.
+
+    Only days with a close and another within `max_gap_days` before it count. A `drop_ratio` near 1 suggests raw
+    prices, and one near 0 prices that the provider has already adjusted for dividends.
+    """
+    recent = F.datediff("date", F.lag("date").over(history())) <= max_gap_days
+    moves = with_returns(closes).withColumn("recent", recent).where("recent")
+    dividend_share, drop_share = F.col("cents") / 100 / F.col("prev_close"), -F.col("daily_return")
+    return moves.join(payouts, ["stock_id", "date"]).groupBy("ticker").agg(
+        F.count("*").alias("ex_days"),
+        F.avg(dividend_share).alias("mean_yield"),
+        F.avg(drop_share).alias("mean_drop"),
+        (F.sum(drop_share) / F.sum(dividend_share)).alias("drop_ratio"),
+    )

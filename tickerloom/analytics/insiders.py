@@ -44,10 +44,14 @@ def insider_flow_rollup(trades: DataFrame, stocks: DataFrame) -> DataFrame:
         "dollars_bought": F.sum("cents_bought") / 100,
         "dollars_sold": F.sum("cents_sold") / 100,
     }
+    # A cube over no rows has no grand total either, so a row that adds nothing takes part.
+    nothing = trades.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("trades"))
     return (
         with_ticker(monthly, stocks)
+        .unionByName(nothing, allowMissingColumns=True)
         .cube("ticker", "month_start")
-        .agg(grain.alias("grain"), *(value.alias(name) for name, value in sums.items()))
+        .agg(grain.alias("grain"), *(F.zeroifnull(value).alias(name) for name, value in sums.items()))
+        .where((F.col("trades") > 0) | (F.col("grain") == "all"))
         .select("grain", "ticker", "month_start", *sums)
     )
 
@@ -100,7 +104,9 @@ def insider_forward_returns(
     change, forward = F.col("change"), F.col("forward")
     filings = (
         trades.where((change != 0) & F.isnotnull("filing_date"))
-        .groupBy("stock_id", F.col("filing_date").alias("date"), F.when(change > 0, "buy").otherwise("sell").alias("side"))
+        .groupBy(
+            "stock_id", F.col("filing_date").alias("date"), F.when(change > 0, "buy").otherwise("sell").alias("side")
+        )
         .count()
     )
     entries = closes.withColumn("exits", F.array(*(F.lead("close", rows).over(history()) for rows in horizons)))
@@ -120,7 +126,9 @@ def insider_forward_returns(
     )
 
 
-def insider_buying_bursts(trades: DataFrame, stocks: DataFrame, max_gap_days: int = 7, min_purchases: int = 3) -> DataFrame:
+def insider_buying_bursts(
+    trades: DataFrame, stocks: DataFrame, max_gap_days: int = 7, min_purchases: int = 3
+) -> DataFrame:
     """Runs of paid purchases in which each follows the one before within `max_gap_days`."""
     daily = (
         trades.where((F.col("change") > 0) & (F.col("transaction_price") > 0))
@@ -143,7 +151,9 @@ def insider_buying_bursts(trades: DataFrame, stocks: DataFrame, max_gap_days: in
     return with_ticker(bursts, stocks).select("ticker", *figures)
 
 
-def insider_trades_before_dividends(trades: DataFrame, payouts: DataFrame, stocks: DataFrame, days: int = 30) -> DataFrame:
+def insider_trades_before_dividends(
+    trades: DataFrame, payouts: DataFrame, stocks: DataFrame, days: int = 30
+) -> DataFrame:
     """The insider trading in the `days` before each dividend date, summed by a sliding frame and no range join."""
     flows = ["trades", "shares_bought", "shares_sold"]
     daily = trades.groupBy("stock_id", F.col("transaction_date").alias("date")).agg(*_share_flows())
@@ -164,7 +174,9 @@ def approx_trade_value_quantiles(trades: DataFrame, stocks: DataFrame, accuracy:
         of_known_stocks(valued, stocks)
         .select(F.trunc("transaction_date", "month").alias("month"), (trade_cents() / 100).alias("dollars"))
         .rollup("month")
-        .agg(F.count("*").alias("trades"), F.percentile_approx("dollars", list(quantiles.values()), accuracy).alias("at"))
+        .agg(
+            F.count("*").alias("trades"), F.percentile_approx("dollars", list(quantiles.values()), accuracy).alias("at")
+        )
         .select(
             F.coalesce(F.date_format("month", "yyyy-MM"), F.lit("all")).alias("period"),
             "trades",

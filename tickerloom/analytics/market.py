@@ -44,7 +44,9 @@ def market_beta(closes: DataFrame, min_returns: int = 30) -> DataFrame:
     own = checkpoint(returns(closes).select(*STOCK, "date", F.col("daily_return").alias("own")))
     market = own.groupBy("date").agg(F.avg("own").alias("market"))
     # The variance of a constant series is rounding noise, so it is recognised by its range and made null.
-    variances = [F.when(F.min(name) < F.max(name), F.var_pop(name)).alias(f"{name}_variance") for name in ("own", "market")]
+    variances = [
+        F.when(F.min(name) < F.max(name), F.var_pop(name)).alias(f"{name}_variance") for name in ("own", "market")
+    ]
     moments = (
         own.join(F.broadcast(market), "date")
         .groupBy(*STOCK)

@@ -142,7 +142,9 @@ def _page_rank(members: DataFrame, steps: int, damping: float, max_rosters: int)
 
     salted = most_salts > 1
     key = ["symbol", "salt"] if salted else ["symbol"]
-    seats = checkpoint(shared.join(nodes, "symbol").withColumn("salt", F.pmod(F.hash("roster"), "salts")).drop("length"))
+    seats = checkpoint(
+        shared.join(nodes, "symbol").withColumn("salt", F.pmod(F.hash("roster"), "salts")).drop("length")
+    )
     every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
     given = F.col("score") / F.col("link_weight")
     received = (F.col("weight") * (F.sum(given).over(Window.partitionBy("roster")) - given)).alias("received")

@@ -139,7 +139,9 @@ def price_trend_fit(closes: DataFrame) -> DataFrame:
         "ticker",
         "closes",
         F.when(flat, 0.0).otherwise(slope).alias("slope"),
-        F.when(flat, F.col("lowest_close")).otherwise(F.col("mean_close") - slope * F.col("mean_day")).alias("intercept"),
+        F.when(flat, F.col("lowest_close")).otherwise(
+            F.col("mean_close") - slope * F.col("mean_day")
+        ).alias("intercept"),
         F.try_divide(slope * covariance, "close_variance").alias("r_squared"),
     )
 

@@ -2,10 +2,24 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.analytics import audits, dividends, insiders, market, network, prices, sentiment, series, splits, summaries
+from tickerloom.analytics import (
+    audits,
+    dividends,
+    insiders,
+    market,
+    network,
+    prices,
+    sentiment,
+    series,
+    splits,
+    summaries,
+)
 from tickerloom.feeds.stories import distinct_stories, scan_mentions, story_deliveries
+from tickerloom.snapshot import AS_OF
 from tickerloom.sources import Store, read_table, read_tables
 
 TICKER_OVERVIEW = """
@@ -84,6 +98,16 @@ def bar_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.bar_series(*(summary(spark, data_dir) for summary in charted))
 
 
+def priced_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tickers that can be charted."""
+    return summaries.priced_tickers(*read_tables(spark, data_dir, "stock_prices", "stocks"))
+
+
+def closing_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored closes in ticker and date order, for export."""
+    return summaries.closing_price_series(*read_tables(spark, data_dir, "stock_prices", "stocks"))
+
+
 def trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of the trend chart: every close with its seven-row moving average."""
     return summaries.trend_series(*read_tables(spark, data_dir, "stock_prices", "stocks"))
@@ -202,6 +226,16 @@ def total_return(spark: SparkSession, data_dir: str) -> DataFrame:
     return dividends.total_return(_closes(spark, data_dir), _payouts(spark, data_dir))
 
 
+def dividend_calendar(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Each payer's rhythm, its next expected dividend and whether that is overdue."""
+    return dividends.dividend_calendar(_payouts(spark, data_dir), _stocks(spark, data_dir), as_of)
+
+
+def ex_dividend_price_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price drop on ex-dividend days against the dividend paid."""
+    return dividends.ex_dividend_price_drop(_closes(spark, data_dir), _payouts(spark, data_dir))
+
+
 def insider_flow_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insider buying and selling by ticker, by month, by both and in all."""
     return insiders.insider_flow_rollup(_trades(spark, data_dir), _stocks(spark, data_dir))
@@ -214,7 +248,9 @@ def insider_filing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insider_trades_vs_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insider prices against the market of the day."""
-    return insiders.insider_trades_vs_close(_trades(spark, data_dir), _closes(spark, data_dir), _stocks(spark, data_dir))
+    return insiders.insider_trades_vs_close(
+        _trades(spark, data_dir), _closes(spark, data_dir), _stocks(spark, data_dir)
+    )
 
 
 def insider_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:

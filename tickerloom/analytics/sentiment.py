@@ -10,6 +10,7 @@ from tickerloom.functions.text import url_host
 from tickerloom.operators.dimension import of_known_stocks, resolve_stock_ids, with_ticker
 from tickerloom.operators.timeline import as_of_join
 from tickerloom.operators.top_rows import first_rows
+from tickerloom.session import materialize
 
 # HyperLogLog sketches of 2^14 registers have a standard error of about 0.8 percent.
 _SKETCH_BITS = 14
@@ -36,8 +37,9 @@ def unscored_article_bias(sentiments: DataFrame, stocks: DataFrame) -> DataFrame
 
 def publisher_sentiment(sentiments: DataFrame, news: DataFrame, stocks: DataFrame) -> DataFrame:
     """Per news site, its stored articles, the tickers they reach and the mean of their real scores."""
+    hosts = news.select("news_id", F.coalesce(url_host(F.col("url")), F.lit("unknown")).alias("host"))
     per_stock = (
-        sentiments.join(news.select("news_id", url_host(F.col("url")).alias("host")), "news_id")
+        sentiments.join(hosts, "news_id")
         .withColumn("score", provider_score())
         .groupBy("host", "stock_id")
         .agg(F.count("*").alias("articles"), F.count("score").alias("scored"), F.sum("score").alias("score_sum"))
@@ -71,7 +73,7 @@ def stories_lost_to_other_tickers(
 ) -> DataFrame:
     """How many urls in a symbol's feed it can never load, per ticker under which they are stored instead."""
     credited = sentiments.select("news_id", "stock_id").join(news, "news_id").select("url", "stock_id").distinct()
-    credits = with_ticker(credited.where(F.isnotnull("url")), stocks.where(F.isnotnull("ticker"))).select("url", "ticker")
+    credits = materialize(with_ticker(credited.dropna(), stocks).select("url", "ticker"))
     not_own = (
         deliveries.select("url", "symbol")
         .distinct()

@@ -7,6 +7,8 @@ later window over a stock is bounded by the calendar, however many raw rows that
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -50,6 +52,24 @@ def returns(closes: DataFrame) -> DataFrame:
     return with_returns(closes).where(F.isnotnull("prev_close"))
 
 
+def with_trailing_means(days: DataFrame, means: Mapping[str, tuple[str, int | None]]) -> DataFrame:
+    """Add, under each name, the mean of a column over a stock's latest rows, or over all so far for None.
+
+    Each mean is a difference of running sums, so its cost doesn't grow with the rows it covers. That is accurate
+    for columns of a bounded size and without nulls, such as a model's inputs.
+    """
+    sums = {f"_sum_{column}": F.sum(column).over(history_to_date()) for column, _ in means.values()}
+
+    def mean(column: str, rows: int | None) -> Column:
+        running, seen = F.col(f"_sum_{column}"), F.col("_seen")
+        if rows is None:
+            return running / seen
+        return (running - F.lag(running, rows, 0).over(history())) / F.least(seen, F.lit(rows))
+
+    summed = days.withColumns({**sums, "_seen": F.row_number().over(history())})
+    return summed.withColumns({name: mean(*source) for name, source in means.items()}).drop(*sums, "_seen")
+
+
 def payouts(dividends: DataFrame) -> DataFrame:
     """Per stock and real day, the number (`payouts`) and sum (`cents`) of its distinct positive dividends."""
     return (

@@ -41,7 +41,11 @@ def _with_price_jumps(bars: DataFrame) -> DataFrame:
     level_after = F.avg(F.log(close)).over(history().rowsBetween(1, _CONFIRMING_DAYS))
     previous = F.lag(close).over(history())
     measured = bars.withColumns(
-        {"drop": F.log(previous / close), "level_drop": level_before - level_after, "tick": 0.01 / F.least(previous, close)}
+        {
+            "drop": F.log(previous / close),
+            "level_drop": level_before - level_after,
+            "tick": 0.01 / F.least(previous, close),
+        }
     )
     # Moves are capped at ten percent here, so that the splits themselves don't make a stock look restless.
     usual_move = F.avg(F.when(F.abs(drop) > 0.1, 0.1).otherwise(F.abs(drop))).over(Window.partitionBy("stock_id"))
@@ -61,7 +65,9 @@ def _with_price_jumps(bars: DataFrame) -> DataFrame:
 def _latest_quotes(price_bars: DataFrame) -> DataFrame:
     """Per symbol and day, the close in that symbol's newest fetch. Older fetches may be on an older basis."""
     daily = newest_closes(dated_closes(price_bars).where(F.col("close") > 0))
-    newest = daily.withColumn("newest", F.max("fetched_at").over(Window.partitionBy("symbol"))).where("fetched_at = newest")
+    newest = daily.withColumn(
+        "newest", F.max("fetched_at").over(Window.partitionBy("symbol"))
+    ).where("fetched_at = newest")
     return newest.select(F.col("symbol").alias("ticker"), "date", F.col("close").alias("quote"))
 
 
@@ -89,12 +95,16 @@ def split_adjusted_prices(bars: DataFrame, price_bars: DataFrame) -> DataFrame:
                 "later_quotes": F.count("quote").over(later),
             }
         )
-        .withColumn("gap", F.when(F.col("later_quotes") < _CONFIRMING_DAYS, F.log(F.col("close") / factor / F.col("quote"))))
+        .withColumn(
+            "gap", F.when(F.col("later_quotes") < _CONFIRMING_DAYS, F.log(F.col("close") / factor / F.col("quote")))
+        )
         .withColumn("gap", F.when(F.count(gap).over(stock) == _CONFIRMING_DAYS, F.median(gap).over(stock)))
         .withColumn("restated_ratio", _nearest_ratio(gap))
     )
     restated = F.when((gap != 0) & (F.abs(gap - F.log("restated_ratio")) <= _BASIS_SLACK), F.col("restated_ratio"))
-    adjusted = (F.when(is_positive(F.col(name)), F.col(name) / factor).alias(f"adjusted_{name}") for name in PRICE_COLUMNS)
+    adjusted = (
+        F.when(is_positive(F.col(name)), F.col(name) / factor).alias(f"adjusted_{name}") for name in PRICE_COLUMNS
+    )
     return (
         compared.withColumn("restated_ratio", restated)
         .withColumn("split_factor", factor * F.coalesce("restated_ratio", F.lit(1.0)))

@@ -5,6 +5,7 @@ the Spark code.
 """
 
 from tickerloom.feeds.sql import ALL_PRICES_FINITE, STORY_MENTIONS
+from tickerloom.snapshot import AS_OF
 
 
 def _day(key: str) -> str:
@@ -86,6 +87,13 @@ UNION ALL SELECT 'total_transactions', ticker, total_transactions FROM ({INSIDER
 UNION ALL SELECT 'avg_sentiment', ticker, avg_sentiment FROM ({AVERAGE_SENTIMENT_SQL})
 """
 
+PRICED_TICKERS_SQL = "SELECT DISTINCT ticker FROM stock_prices JOIN stocks USING (stock_id)"
+
+CLOSING_PRICE_SERIES_SQL = """
+SELECT ticker, date, price_id, close FROM stock_prices JOIN stocks USING (stock_id)
+ORDER BY ticker, date NULLS FIRST, price_id
+"""
+
 TREND_SERIES_SQL = f"""
 SELECT *, CASE WHEN count(close) OVER seven = 7 THEN avg(close) OVER seven END AS moving_avg
 FROM (
@@ -337,6 +345,25 @@ SELECT ticker, date, cents, 100 * close / first(close) OVER history AS price_ind
 FROM paid WINDOW {_HISTORY}
 """
 
+DIVIDEND_CALENDAR_SQL = f"""
+WITH {_PAYOUTS},
+spaced AS (
+    SELECT ticker, date, sum(dividend)::BIGINT AS cents, date - lag(date) OVER history AS days
+    FROM payouts GROUP BY ticker, date WINDOW {_HISTORY}
+    QUALIFY days IS NOT NULL AND row_number() OVER (PARTITION BY ticker ORDER BY date DESC) <= 4)
+SELECT ticker, max(date) AS last_date, arg_max(cents, date) AS last_cents, floor(median(days))::INT AS cadence_days,
+    last_date + cadence_days AS expected_date, DATE '{AS_OF}' - last_date > 1.5 * cadence_days AS overdue
+FROM spaced GROUP BY ticker
+"""
+
+EX_DIVIDEND_PRICE_DROP_SQL = f"""
+WITH {_CLOSES}, {_PAYOUTS}
+SELECT c.ticker, count(*) AS ex_days, avg(cents / 100 / b.close) AS mean_yield, avg(1 - c.close / b.close) AS mean_drop,
+    mean_drop / mean_yield AS drop_ratio
+FROM closes c JOIN (SELECT ticker, date, sum(dividend) AS cents FROM payouts GROUP BY ALL) USING (ticker, date)
+ASOF JOIN closes b ON b.ticker = c.ticker AND b.date < c.date WHERE c.date - b.date <= 4 GROUP BY c.ticker
+"""
+
 INSIDER_FLOW_ROLLUP_SQL = f"""
 WITH {TRADES}
 SELECT ['ticker_month', 'ticker', 'month', 'all'][grouping(ticker, month_start) + 1] AS grain, ticker, month_start,

@@ -76,7 +76,19 @@ def bar_series(*summaries: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, map(bars, summaries))
 
 
-def closing_price_series(prices: DataFrame) -> DataFrame:
+def priced_tickers(prices: DataFrame, stocks: DataFrame) -> DataFrame:
+    """The tickers that have at least one stored price."""
+    return stocks.join(prices.select("stock_id").distinct(), "stock_id", "left_semi").select("ticker")
+
+
+def closing_price_series(prices: DataFrame, stocks: DataFrame) -> DataFrame:
+    """All stored closes as they are, sorted by ticker, date and key."""
+    return with_ticker(prices, stocks).select(
+        "ticker", "date", "price_id", "close"
+    ).orderBy("ticker", "date", "price_id")
+
+
+def _chart_points(prices: DataFrame) -> DataFrame:
     """Every stored price with a real date, which is decoded. Repeated days stay; a close that isn't finite is null."""
     date, close = key_to_date(F.col("date")).alias("date"), finite(F.col("close")).alias("close")
     return prices.select("price_id", "stock_id", date, close).where(F.isnotnull("date"))
@@ -104,4 +116,4 @@ def trend_series(
         )
         return with_ticker(with_average, stocks).select("price_id", "ticker", "date", "close", "moving_avg")
 
-    return by_group_size(closing_price_series(prices), "stock_id", averaged, max_group_rows)
+    return by_group_size(_chart_points(prices), "stock_id", averaged, max_group_rows)

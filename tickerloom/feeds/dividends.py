@@ -17,7 +17,9 @@ def scan_dividend_feed(responses: DataFrame) -> DataFrame:
     record, date_text, amount = F.col("record"), F.col("date_text"), F.col("amount")
     entries = (
         scan_records(responses, "dividends")
-        .withColumns({"date_text": json_field(record, "date", "string"), "amount": json_field(record, "dividend", "string")})
+        .withColumns(
+            {"date_text": json_field(record, "date", "string"), "amount": json_field(record, "dividend", "string")}
+        )
         .withColumns({"date": iso_date_key(date_text), "dividend": to_cents(amount)})
     )
     fault = (

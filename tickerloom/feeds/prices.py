@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import bar_date_key
 from tickerloom.functions.numbers import is_finite
+from tickerloom.operators.day_sets import day_sets, with_membership
 from tickerloom.operators.neighbours import MAX_GROUP_ROWS, by_group_size, with_neighbours
 from tickerloom.sources.schemas import PRICE_COLUMNS
 
@@ -27,14 +28,14 @@ def trailing_period(as_of: dt.date, months: int = HISTORY_MONTHS) -> Column:
 
 
 def stored_days(prices: DataFrame, as_of: dt.date, months: int = HISTORY_MONTHS) -> DataFrame:
-    """The distinct `stock_id` and `date` of the stored prices in the trailing period."""
+    """The day sets of the stored prices in the trailing period."""
     first, last = bar_date_key(F.add_months(F.lit(as_of), -months)), bar_date_key(F.lit(as_of))
-    return prices.where(F.col("date").between(first, last)).select("stock_id", "date").distinct()
+    return day_sets(prices.where(F.col("date").between(first, last)))
 
 
 def new_price_bars(bars: DataFrame, days: DataFrame) -> DataFrame:
-    """The bars whose stock and day are not among the stored `days`; a stored day is never replaced."""
-    return bars.join(days, ["stock_id", "date"], "left_anti")
+    """The bars whose stock and day are not among the `stored_days`; a stored day is never replaced."""
+    return with_membership(bars, days, "stored").where("NOT stored").drop("stored")
 
 
 def project_ohlc(bars: DataFrame) -> DataFrame:
@@ -87,7 +88,9 @@ def price_version_history(bars: DataFrame, max_group_rows: int = MAX_GROUP_ROWS)
         )
         changes = compared.where(~F.col("close").eqNullSafe(F.col("previous")))
         return with_neighbours(
-            changes, day, in_order, 1, lambda window: {"valid_to": F.lead("fetched_at").over(window)}, block_rows, "version"
+            changes, day, in_order, 1, lambda window: {
+                "valid_to": F.lead("fetched_at").over(window)
+            }, block_rows, "version"
         )
 
     history = by_group_size(dated_closes(bars), "symbol", versions, max_group_rows)

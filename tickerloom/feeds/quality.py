@@ -14,6 +14,7 @@ from tickerloom.feeds.responses import open_responses, scan_records, select_watc
 from tickerloom.functions.dates import bar_date_key
 from tickerloom.functions.json_fields import json_field, json_kind
 from tickerloom.functions.numbers import to_cents, to_exact_cents, total
+from tickerloom.operators.day_sets import day_bit, day_word, with_membership
 from tickerloom.operators.dimension import resolve_stock_ids
 from tickerloom.session import checkpoint
 from tickerloom.sources.schemas import PRICE_COLUMNS
@@ -121,13 +122,18 @@ def price_feed_outcomes(
     bars: DataFrame, watchlist: DataFrame, prices: DataFrame, stocks: DataFrame, as_of: dt.date
 ) -> DataFrame:
     """Per symbol, how many bars of all fetches are new, already stored, or unusable for each reason."""
-    daily = bars.groupBy("symbol", bar_date_key(F.col("ts")).alias("date"), _bar_fault(as_of).alias("fault")).count()
-    watched = resolve_stock_ids(watchlist.select("symbol").distinct(), stocks, "left").withColumn("watched", F.lit(True))
-    stored = stored_days(prices, as_of).withColumn("known", F.lit("already_stored"))
-    outcome = F.when(F.isnull("watched"), "not_watched").otherwise(F.coalesce("fault", "known", F.lit("new")))
+    judged = (
+        bars.withColumns({"date": bar_date_key(F.col("ts")), "fault": _bar_fault(as_of)})
+        .groupBy("symbol", "date", "fault")
+        .count()
+    )
+    watched = resolve_stock_ids(watchlist.select("symbol", F.lit(True).alias("watched")).distinct(), stocks, "left")
+    novelty = F.when(F.col("stored"), "already_stored").otherwise("new")
+    outcome = F.when(F.isnull("watched"), "not_watched").otherwise(F.coalesce("fault", novelty))
     return (
-        daily.join(watched, "symbol", "left")
-        .join(stored, ["stock_id", "date"], "left")
-        .groupBy("symbol", outcome.alias("outcome"))
-        .agg(F.sum("count").alias("bars"), F.count_distinct("date").alias("distinct_days"))
+        with_membership(judged.join(watched, "symbol", "left"), stored_days(prices, as_of), "stored")
+        .groupBy("symbol", outcome.alias("outcome"), day_word())
+        .agg(F.sum("count").alias("bars"), F.bit_count(F.bit_or(day_bit())).alias("days"))
+        .groupBy("symbol", "outcome")
+        .agg(F.sum("bars").alias("bars"), total("days").alias("distinct_days"))
     )

@@ -56,7 +56,9 @@ def news_feed_articles(spark: SparkSession, data_dir: str, output_dir: str | Non
     """The loadable English articles of every saved news fetch, with the requested symbol's sentiment."""
     entries = scan_news_pages(read_table(spark, data_dir, "news_responses"))
     _output(spark, output_dir).set_aside(reject_records(entries), "news", new_batch_name("scan"))
-    return accepted_records(entries).select("response_id", "pos", "symbol", "page", "url", "title", "scores", "sentiment")
+    return accepted_records(entries).select(
+        "response_id", "pos", "symbol", "page", "url", "title", "scores", "sentiment"
+    )
 
 
 def price_feed_outcomes(

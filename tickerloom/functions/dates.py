@@ -30,14 +30,9 @@ def bar_date_key(moment: Column) -> Column:
     return F.year(date) * 10_000 + F.month(date) * 100 + F.dayofmonth(date)
 
 
-def iso_date(text: Column) -> Column:
-    """The day named by year-month-day text; month and day need no padding."""
-    return F.when(text.rlike(FEED_DATE), text.try_cast("date"))
-
-
 def iso_date_key(text: Column) -> Column:
-    """The `yyyyMMdd` key of year-month-day text."""
-    return F.date_format(iso_date(text).cast("timestamp_ntz"), "yyyyMMdd").cast("int")
+    """The `yyyyMMdd` key of year-month-day text; month and day need no padding."""
+    return F.when(text.rlike(FEED_DATE), bar_date_key(text.try_cast("date")))
 
 
 def utc_day(text: Column) -> Column:

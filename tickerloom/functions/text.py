@@ -2,28 +2,24 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def plain_decimal(value: Column) -> Column:
-    """The shortest decimal that reads back as the same double, without exponent or negative zero; 'nan' for null.
+    """The shortest decimal that reads back as the same double, without exponent or negative zero.
 
-    Spark's own cast switches to exponents and, before Java 19, sometimes prints more digits than are needed.
+    Spark's cast gives that from 0.001 to ten million and uses an exponent beyond. There, a fixed-point format with
+    room for any double lays out the same digits, followed by zeros.
     """
-
-    @F.arrow_udf("string")
-    def shortest_digits(values: pa.Array) -> pa.Array:
-        numbers = values.to_numpy(zero_copy_only=False) + 0.0
-        return pa.array([np.format_float_positional(number, trim="0") for number in numbers], pa.string())
-
-    return shortest_digits(value)
+    size = F.abs(value)
+    fixed_point = F.regexp_replace(F.format_string("%.340f", value), r"(\.\d+?)0*$", "$1")
+    as_cast = (size >= 1e-3) & (size < 1e7)
+    return F.when(size == 0, "0.0").when(as_cast, value.cast("string")).when(value.isNotNull(), fixed_point)
 
 
 def url_host(url: Column) -> Column:
-    """The host of a url, with ASCII letters lowered and without a leading 'www.'; 'unknown' if it has none."""
+    """The host of a url, with ASCII letters lowered and without a leading 'www.'; null if it has none."""
     host = F.regexp_extract(url, r"://([^/:?#]*)", 1)
     lowered = F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.coalesce(F.nullif(F.regexp_replace(lowered, r"^www\.", ""), F.lit("")), F.lit("unknown"))
+    return F.nullif(F.regexp_replace(lowered, r"^www\.", ""), F.lit(""))

@@ -80,7 +80,9 @@ def unusual_insider_trades(trades: DataFrame, closes: DataFrame, stocks: DataFra
     parts = {name: F.col(f"{name}_score") for name in distances}
     score = F.sqrt(sum(part * part for part in parts.values()))
     strongest = F.greatest(*(F.struct(part.alias("score"), F.lit(name).alias("name")) for name, part in parts.items()))
-    bounded = {f"{name}_score": F.least(F.greatest(d, F.lit(0.0)), F.lit(_MAX_PART_SCORE)) for name, d in distances.items()}
+    bounded = {
+        f"{name}_score": F.least(F.greatest(d, F.lit(0.0)), F.lit(_MAX_PART_SCORE)) for name, d in distances.items()
+    }
     return (
         measured.join(checkpoint(own), "ticker")
         .withColumns(bounded)

@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.analytics.series import history, history_to_date, returns
+from tickerloom.analytics.series import history, returns, with_trailing_means
 from tickerloom.models.training import fit_and_save
 from tickerloom.session import checkpoint
 
@@ -34,25 +34,18 @@ _LARGEST_MOVE = 0.1
 
 
 def _price_signals(closes: DataFrame) -> DataFrame:
-    move = F.col("last_move")
-
-    def mean(value: Column, rows: int) -> Column:
-        return F.avg(value).over(history().rowsBetween(1 - rows, 0))
-
-    bounded = F.greatest(F.lit(-_LARGEST_MOVE), F.least(F.lit(_LARGEST_MOVE), "daily_return"))
-    return returns(closes).withColumn("last_move", bounded).select(
-        "stock_id",
-        "ticker",
-        "date",
-        (F.lead("close").over(history()) > F.col("close")).alias("rose"),
-        F.lead("date").over(history()).alias("known_on"),
-        move,
-        mean(move, 5).alias("week_drift"),
-        mean(move, 20).alias("month_drift"),
-        mean(F.abs(move), 20).alias("month_unrest"),
-        F.avg((move > 0).cast("double")).over(history_to_date()).alias("up_share"),
-        mean((move == 0).cast("double"), 20).alias("flat_share"),
-    )
+    move = F.greatest(F.lit(-_LARGEST_MOVE), F.least(F.lit(_LARGEST_MOVE), "daily_return"))
+    outcome = {"rose": F.lead("close").over(history()) > F.col("close"), "known_on": F.lead("date").over(history())}
+    moves = {"last_move": move, "size": F.abs(move), "up": (move > 0).cast("int"), "flat": (move == 0).cast("int")}
+    means = {
+        "week_drift": ("last_move", 5),
+        "month_drift": ("last_move", 20),
+        "month_unrest": ("size", 20),
+        "up_share": ("up", None),
+        "flat_share": ("flat", 20),
+    }
+    days = returns(closes.withColumns(outcome)).withColumns(moves)
+    return with_trailing_means(days, means).select("stock_id", "ticker", "date", *outcome, "last_move", *means)
 
 
 def direction_cases(closes: DataFrame, trades: DataFrame, news_days: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def train_headline_model(scored: DataFrame, model_path: str) -> None:
     """Learn the sentiment in `actual` from `title`, and save the model."""
     examples = _with_features(scored.select("title", F.col("actual").alias("label")), HASHED_TERMS)
     ridge = LinearRegression(regParam=1e-4, standardization=False, solver="l-bfgs", maxIter=25, tol=1e-4)
-    fit_and_save(ridge, examples, HASHED_TERMS, model_path)
+    fit_and_save(ridge, checkpoint(examples.drop("title")), HASHED_TERMS, model_path)
 
 
 def score_headlines(articles: DataFrame, model_path: str) -> DataFrame:
@@ -50,6 +50,8 @@ def headline_sentiment_model(sentiments: DataFrame, news: DataFrame, model_path:
         .otherwise("training")
     )
     titled = sentiments.join(news.where(~F.col("title").isin("", NO_TITLE)), "news_id")
-    rows = checkpoint(titled.select("sentiment_id", "news_id", kind.alias("kind"), provider_score().alias("actual"), "title"))
+    rows = checkpoint(
+        titled.select("sentiment_id", "news_id", kind.alias("kind"), provider_score().alias("actual"), "title")
+    )
     train_headline_model(rows.where(F.col("kind") == "training"), model_path)
     return score_headlines(rows.where(F.col("kind") != "training"), model_path).drop("title")

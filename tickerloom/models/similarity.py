@@ -72,7 +72,9 @@ def _candidates(sketches: DataFrame, banding: Banding, tile_rows: int) -> DataFr
     entries = sketches.select(F.explode("buckets").alias("bucket"), "ticker", *_WORDS)
     sizes = entries.groupBy("bucket").agg(tiles_for(F.count("*"), tile_rows).alias("tiles"))
     entries = entries.join(materialize(sizes.where(F.col("tiles") > 1)), "bucket", "left").fillna({"tiles": 1})
-    left, right = (entries.withColumnsRenamed({name: f"{name}_{side}" for name in ("ticker", *_WORDS)}) for side in "ab")
+    left, right = (
+        entries.withColumnsRenamed({name: f"{name}_{side}" for name in ("ticker", *_WORDS)}) for side in "ab"
+    )
     differing = sum(F.bit_count(F.col(f"{word}_a").bitwiseXOR(F.col(f"{word}_b"))) for word in _WORDS)
     return (
         tiled_join(left, right, ["bucket"], "ticker_a", "ticker_b")
@@ -92,8 +94,12 @@ def correlated_ticker_pairs(
     banding = choose_banding(vectors.count(), min_similarity, miss_rate)
     pairs = _candidates(_sketches(vectors, banding, seed), banding, tile_rows)
     for side in "ab":
-        by_day = vectors.select(F.col("ticker").alias(f"ticker_{side}"), F.map_from_arrays("days", "values").alias(side))
+        by_day = vectors.select(
+            F.col("ticker").alias(f"ticker_{side}"), F.map_from_arrays("days", "values").alias(side)
+        )
         pairs = pairs.join(by_day, f"ticker_{side}")
     products = F.map_values(F.map_zip_with("a", "b", lambda _, a, b: F.coalesce(a * b, F.lit(0.0))))
     similarity = F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
-    return pairs.select("ticker_a", "ticker_b", similarity.alias("similarity")).where(F.col("similarity") >= min_similarity)
+    return pairs.select(
+        "ticker_a", "ticker_b", similarity.alias("similarity")
+    ).where(F.col("similarity") >= min_similarity)

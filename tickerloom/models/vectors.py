@@ -31,7 +31,9 @@ def return_vectors(closes: DataFrame, min_returns: int = 60) -> DataFrame:
         ((F.count("*") >= min_returns) & (F.min(move) < F.max(move))).alias("usable"),
     )
     values = F.transform("points.value", lambda value: value / F.col("length"))
-    return checkpoint(vectors.where("usable").select("ticker", F.col("points.day").alias("days"), values.alias("values")))
+    return checkpoint(
+        vectors.where("usable").select("ticker", F.col("points.day").alias("days"), values.alias("values"))
+    )
 
 
 def map_blocks(

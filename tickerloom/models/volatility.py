@@ -10,16 +10,16 @@ import datetime as dt
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.analytics.series import history, returns
+from tickerloom.analytics.series import history, returns, with_trailing_means
 from tickerloom.models.training import fit_and_save
 from tickerloom.session import checkpoint
 
 HORIZON = 20
 
-_LOOK_BACK_STARTS = (-4, -19, -59, Window.unboundedPreceding)
+_LOOK_BACKS = {"week": ("move", 5), "month": ("move", 20), "quarter": ("move", 60), "ever": ("move", None)}
 # Moves are measured in this unit before the logarithm is taken, so that a stock that never moves maps to 0.
 _QUIET_MOVE = 0.002
 _LARGEST_MOVE = 0.25
@@ -36,10 +36,10 @@ def volatility_cases(closes: DataFrame) -> DataFrame:
     both are null while that lies in the future.
     """
     move = F.least(F.abs("daily_return"), F.lit(_LARGEST_MOVE))
-    inputs = F.array(*(_on_log_scale(F.avg("move").over(history().rowsBetween(start, 0))) for start in _LOOK_BACK_STARTS))
+    inputs = F.array(*(_on_log_scale(F.col(name)) for name in _LOOK_BACKS))
     known_on = F.lead("date", HORIZON).over(history())
     actual = F.stddev_samp("daily_return").over(history().rowsBetween(1, HORIZON))
-    cases = returns(closes).withColumn("move", move).select(
+    cases = with_trailing_means(returns(closes).withColumn("move", move), _LOOK_BACKS).select(
         "ticker",
         "date",
         inputs.alias("inputs"),
@@ -55,7 +55,7 @@ def train_volatility_model(cases: DataFrame, before: dt.date, model_path: str) -
     examples = cases.where(F.col("known_on") < before).select(
         array_to_vector("inputs").alias("features"), _on_log_scale(F.col("actual")).alias("label")
     )
-    fit_and_save(LinearRegression(solver="normal", regParam=1e-6), examples, len(_LOOK_BACK_STARTS), model_path)
+    fit_and_save(LinearRegression(solver="normal", regParam=1e-6), examples, len(_LOOK_BACKS), model_path)
 
 
 def forecast_volatility(cases: DataFrame, model_path: str) -> DataFrame:

@@ -11,11 +11,13 @@ from tickerloom.operators.top_rows import first_rows
 from tickerloom.session import checkpoint
 
 
-def claim_in_turn(wishes: DataFrame, turn: str, item: str, preference: Sequence[str], quota: int) -> DataFrame:
+def claim_in_turn(
+    wishes: DataFrame, turn: str, item: str, preference: Sequence[str], quota: int, place: str | None = None
+) -> DataFrame:
     """The wishes granted if each claimant, in order of `turn`, takes its first `quota` items that are still free.
 
     A claimant may wish for an item only once, and a null item is never contested. `wishes` is read on every pass,
-    so it should be a stored table.
+    so it should be a stored table. `place` optionally names a column that numbers each claimant's items from 1.
 
     This is deferred acceptance (Gale and Shapley, 1962). Everyone asks for their first choices, and an item that
     is asked for is struck from the lists of all later claimants. When no item is asked for twice, the outcome is
@@ -23,7 +25,7 @@ def claim_in_turn(wishes: DataFrame, turn: str, item: str, preference: Sequence[
     """
     remaining = wishes
     while True:
-        asked = first_rows(remaining, [turn], preference, quota)
+        asked = first_rows(remaining, [turn], preference, quota, place)
         holders = checkpoint(
             asked.where(F.col(item).isNotNull())
             .groupBy(F.col(item).alias("_held"))

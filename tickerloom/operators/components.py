@@ -2,13 +2,56 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.session import checkpoint
 
+# A graph that has shrunk to this many links is finished by one task, which saves a tail of tiny shuffles.
+MAX_LINKS_A_TASK = 100_000
+
+
+def _follow_lowest_neighbour(links: DataFrame, seed: int) -> DataFrame:
+    hashed = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("end")) for end in links.columns)
+    offers = links.select(F.explode(F.array(*links.columns)).alias("node"), F.least(*hashed).alias("offer"))
+    return offers.groupBy("node").agg(F.min("offer")["end"].alias("leader"))
+
+
+def _links_between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    return (
+        links.join(leaders, "node")
+        .join(leaders.toDF("other", "other_leader"), "other")
+        .where(F.col("leader") != F.col("other_leader"))
+        .select(F.least("leader", "other_leader").alias("node"), F.greatest("leader", "other_leader").alias("other"))
+        .distinct()
+    )
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def _union_find(links: DataFrame) -> DataFrame:
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents = {}
+
+        def root(node):
+            while parents.setdefault(node, node) != node:
+                parents[node] = parents[parents[node]]
+                node = parents[node]
+            return node
+
+        for batch in batches:
+            node_type = batch["node"].type
+            for node, other in zip(batch["node"].to_pylist(), batch["other"].to_pylist(), strict=True):
+                parents[root(node)] = root(other)
+        if parents:
+            nodes = list(parents)
+            yield pa.record_batch({"node": pa.array(nodes, node_type), "leader": pa.array(map(root, nodes), node_type)})
+
+    return links.coalesce(1).mapInArrow(label, links.toDF("node", "leader").schema)
+
+
+def connected_components(links: DataFrame, max_links_a_task: int = MAX_LINKS_A_TASK) -> DataFrame:
     """Label every `node` in a two-column table of links with some `leader` that its whole component shares.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node follows the member of its
@@ -17,23 +60,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = checkpoint(links.toDF("node", "other"))
     steps: list[DataFrame] = []
-    while True:
-        hashed = (F.struct(F.xxhash64(F.lit(len(steps)), end).alias("hash"), F.col(end).alias("end")) for end in links.columns)
-        offers = links.select(F.explode(F.array(*links.columns)).alias("node"), F.least(*hashed).alias("offer"))
-        leaders = checkpoint(offers.groupBy("node").agg(F.min("offer")["end"].alias("leader")))
-        steps.append(leaders)
-        links = checkpoint(
-            links.join(leaders, "node")
-            .join(leaders.toDF("other", "other_leader"), "other")
-            .where(F.col("leader") != F.col("other_leader"))
-            .select(F.least("leader", "other_leader").alias("node"), F.greatest("leader", "other_leader").alias("other"))
-            .distinct()
-        )
-        if links.isEmpty():
-            break
-
-    labels = steps.pop()
-    while steps:
-        followed = steps.pop().join(labels.toDF("leader", "final"), "leader", "left")
+    while links.count() > max_links_a_task:
+        steps.append(checkpoint(_follow_lowest_neighbour(links, seed=len(steps))))
+        links = checkpoint(_links_between_leaders(links, steps[-1]))
+
+    labels = _union_find(links)
+    for leaders in reversed(steps):
+        followed = leaders.join(labels.toDF("leader", "final"), "leader", "left")
         labels = followed.select("node", F.coalesce("final", "leader").alias("leader"))
-    return labels
+    return checkpoint(labels)

@@ -19,14 +19,14 @@ _TIE_BLOCK_ROWS = 1_000_000
 
 
 class Numbered(NamedTuple):
-    """Rows with a `row_no` column that runs from 1 to `total`."""
+    """Rows with a unique `row_no` between 1 and `total`."""
 
     rows: DataFrame
     total: int
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[Column | str] = ()) -> Numbered:
-    """Number `rows` from 1 in the given order, or without a sort if any order will do.
+    """Number `rows` from 1 without gaps in the given order, or without a sort if any order will do.
 
     The range-partitioned rows are checkpointed, so every reader sees the same numbers even after the loss of
     an executor. Only one count per partition is collected.

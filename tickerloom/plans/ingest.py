@@ -1,8 +1,10 @@
 """The regular load: a quota of records per watched symbol, from the newest fetch of each feed.
 
-Every load has a `load_id`, and each of its writes is a batch of that name. Running a load again under the same
-id finishes what is missing and repeats nothing, so that is how an interrupted load is restarted. A new id is a
-new load: it takes the next prices and articles, and appends the same dividends and filings again.
+Running a load again under the same `load_id` finishes what is missing and repeats nothing, so that is how an
+interrupted load is restarted. A new id is a new load: it takes the next prices and articles, and appends the same
+dividends and filings again. A `quota` of None takes everything.
+
+New keys rise in watchlist order and, within a symbol, in feed order.
 """
 
 from __future__ import annotations
@@ -27,42 +29,20 @@ from tickerloom.feeds.responses import (
     stop_at_first_error,
 )
 from tickerloom.operators.claims import claim_in_turn
-from tickerloom.operators.dimension import resolve_stock_ids
 from tickerloom.operators.numbering import ROW_NO, Numbered, number_rows
 from tickerloom.operators.top_rows import first_rows
+from tickerloom.plans.appends import FEED_TABLES, append_articles, append_facts
+from tickerloom.plans.watchlist import Watched, register_tickers
 from tickerloom.session import checkpoint, materialize, run_together
 from tickerloom.sources import Feeds, Store
-from tickerloom.sources.schemas import PRICE_COLUMNS, STORE_COLUMNS, STORE_KEYS
+from tickerloom.sources.schemas import PRICE_COLUMNS, STORE_KEYS
 from tickerloom.sources.table import new_batch_name
 
 # Records per symbol that a load takes from each feed, and from the dividend feed when it is loaded alone.
 DEFAULT_QUOTA = 6
 DIVIDEND_QUOTA = 10
 
-# The table in which each feed's rows are credited to a stock.
-FEED_TABLES = {
-    "prices": "stock_prices",
-    "dividends": "dividends",
-    "insider": "insider_transactions",
-    "news": "sentiments",
-}
-
-_STAGED_ARTICLES = f"{ROW_NO} BIGINT, stock_id BIGINT, url STRING, title STRING, sentiment DOUBLE"
-
-
-def register_tickers(store: Store, watchlist: DataFrame) -> None:
-    """Append the watchlist's unknown symbols to `stocks`, in list order. Existing ids never change."""
-    symbols = watchlist.groupBy(F.col("symbol").alias("ticker")).agg(F.min("symbol_rank").alias("symbol_rank"))
-    unknown = number_rows(symbols.join(store.read("stocks"), "ticker", "left_anti"), ["symbol_rank"])
-    if unknown.total:
-        store.append_rows("stocks", unknown, new_batch_name("register"))
-
-
-def watch(store: Store, watchlist: DataFrame) -> DataFrame:
-    """Register a watchlist and return what the loads take as `watched`: symbol, lowest rank and stock id."""
-    register_tickers(store, watchlist)
-    symbols = watchlist.groupBy("symbol").agg(F.min("symbol_rank").alias("symbol_rank"))
-    return materialize(resolve_stock_ids(symbols, store.read("stocks")))
+_FEED_ORDER = ["page", "pos"]
 
 
 def _check_quota(quota: int | None) -> None:
@@ -70,88 +50,51 @@ def _check_quota(quota: int | None) -> None:
         raise ValueError(f"A quota cannot be negative: {quota}")
 
 
-def first_n_per_symbol(records: DataFrame, order_by: Sequence[str], quota: int | None) -> DataFrame:
-    """Each symbol's first `quota` records, or all of them for a quota of None."""
-    _check_quota(quota)
-    return records if quota is None else first_rows(records, ["symbol"], order_by, quota)
+def _in_slots(taken: DataFrame, watched: Watched, quota: int) -> Numbered:
+    """Number rows by `turn` and `seq`. Each symbol owns `quota` numbers, used or not, so no sort is needed."""
+    return Numbered(taken.withColumn(ROW_NO, (F.col("turn") - 1) * quota + F.col("seq")), watched.size * quota)
 
 
-def news_quota(articles: DataFrame, quota: int | None) -> DataFrame:
-    """The articles taken if each symbol, in watchlist order, takes its first `quota` whose url is still free."""
+def first_n_per_symbol(records: DataFrame, order_by: Sequence[str], watched: Watched, quota: int | None) -> Numbered:
+    """Each symbol's first `quota` records, numbered in loading order. The records carry their symbol's `turn`."""
     _check_quota(quota)
     if quota is None:
-        return first_article_per_url(articles, ["symbol_rank", "page", "pos"])
-    wishes = materialize(first_article_per_url(articles, ["page", "pos"], within=["symbol_rank"]))
-    return claim_in_turn(wishes, "symbol_rank", "url", ["page", "pos"], quota)
-
+        return number_rows(records, ["turn", *order_by])
+    return _in_slots(first_rows(records, ["turn"], order_by, quota, "seq"), watched, quota)
 
-def append_facts(
-    store: Store, feed: str, rows: DataFrame, rejects: DataFrame, load_id: str, order_by: Sequence[str] = ()
-) -> None:
-    """Quarantine a feed's `rejects` and append its `rows`, with keys that rise in `order_by`.
-
-    The rows are committed last, so their batch shows that the feed is done.
-    """
-    table = FEED_TABLES[feed]
-    columns = dict.fromkeys([*STORE_COLUMNS[table][1:], *order_by])
-    numbered, _ = run_together(
-        store.spark,
-        lambda: number_rows(rows.select(*columns), order_by),
-        lambda: store.set_aside(rejects, feed, load_id),
-    )
-    store.append_rows(table, numbered, load_id)
-
-
-def append_articles(
-    store: Store, choose: Callable[[], tuple[DataFrame, DataFrame]], load_id: str, order_by: Sequence[str] = ()
-) -> None:
-    """Append each article to `news`, with one linked row in `sentiments`. `choose` returns articles and rejects.
 
-    Two tables cannot be committed at once, and once the first is, the articles no longer look new. The choice is
-    therefore saved first, and a restart continues from it instead of choosing again.
-    """
-    if store.table("sentiments").has(load_id):
-        return
-    staged = store.table("staged_articles", _STAGED_ARTICLES)
-    if not staged.has(load_id):
-        articles, rejects = choose()
-        columns = dict.fromkeys(["stock_id", "url", "title", "sentiment", *order_by])
-        chosen, _ = run_together(
-            store.spark,
-            lambda: number_rows(articles.select(*columns), order_by),
-            lambda: store.set_aside(rejects, "news", load_id),
-        )
-        staged.append(chosen.rows, load_id, first_id=1, last_id=chosen.total)
-    rows, total = staged.read_batch(load_id), staged.find(load_id).last_id
-    first_news_id = store.append_rows("news", Numbered(rows, total), load_id).first_id
-    linked = rows.withColumn("news_id", F.col(ROW_NO) + (first_news_id - 1))
-    store.append_rows("sentiments", Numbered(linked, total), load_id)
+def news_quota(articles: DataFrame, watched: Watched, quota: int | None) -> Numbered:
+    """The articles taken if each symbol in its `turn` takes its first `quota` whose url is still free."""
+    _check_quota(quota)
+    if quota is None:
+        return number_rows(first_article_per_url(articles, ["turn", *_FEED_ORDER]), ["turn", *_FEED_ORDER])
+    wishes = materialize(first_article_per_url(articles, _FEED_ORDER, within=["turn"]))
+    return _in_slots(checkpoint(claim_in_turn(wishes, "turn", "url", _FEED_ORDER, quota, "seq")), watched, quota)
 
 
 def ingest_prices(
-    store: Store, bars: DataFrame, watched: DataFrame, load_id: str, as_of: dt.date, quota: int | None = DEFAULT_QUOTA
+    store: Store, bars: DataFrame, watched: Watched, load_id: str, as_of: dt.date, quota: int | None = DEFAULT_QUOTA
 ) -> None:
     """Append each symbol's oldest unseen bars of the trailing period, so that loads advance through history.
 
     A bar without a timestamp voids its symbol's whole fetch.
     """
-    if store.table("stock_prices").has(load_id):
-        return
-    newest = F.max("fetched_at")
-    voided = newest.eqNullSafe(F.max(F.when(F.isnull("ts"), F.col("fetched_at"))))
-    fetches, known_days = run_together(
-        store.spark,
-        lambda: materialize(
-            bars.groupBy("symbol").agg(newest.alias("fetched_at"), voided.alias("voided")).join(watched, "symbol")
-        ),
-        lambda: materialize(stored_days(store.read("stock_prices"), as_of)),
-    )
-    recent = project_ohlc(bars.where(trailing_period(as_of)))
-    unseen = new_price_bars(recent.join(fetches.where("NOT voided"), ["symbol", "fetched_at"]), known_days)
-    rejects = fetches.where("voided").select("symbol", "fetched_at", F.lit("voided_by_null_ts").alias("reason"))
-    in_order = ["ts", *PRICE_COLUMNS]
-    taken = first_n_per_symbol(unseen, in_order, quota)
-    append_facts(store, "prices", taken, rejects, load_id, ["symbol_rank", *in_order])
+
+    def choose() -> tuple[Numbered, DataFrame]:
+        newest = F.max("fetched_at")
+        voided = newest.eqNullSafe(F.max(F.when(F.isnull("ts"), F.col("fetched_at"))))
+        newest_fetches = bars.groupBy("symbol").agg(newest.alias("fetched_at"), voided.alias("voided"))
+        fetches, known_days = run_together(
+            store.spark,
+            lambda: materialize(newest_fetches.join(watched.symbols, "symbol")),
+            lambda: materialize(stored_days(store.read("stock_prices"), as_of)),
+        )
+        recent = project_ohlc(bars.where(trailing_period(as_of)))
+        unseen = new_price_bars(recent.join(fetches.where("NOT voided"), ["symbol", "fetched_at"]), known_days)
+        rejects = fetches.where("voided").select("symbol", "fetched_at", F.lit("voided_by_null_ts").alias("reason"))
+        return first_n_per_symbol(unseen, ["ts", *PRICE_COLUMNS], watched, quota), rejects
+
+    append_facts(store, "prices", choose, load_id)
 
 
 def _ingest_records(
@@ -159,25 +102,27 @@ def _ingest_records(
     feed: str,
     scan: Callable[[DataFrame], DataFrame],
     responses: DataFrame,
-    watched: DataFrame,
+    watched: Watched,
     load_id: str,
     quota: int | None,
     on_error: str,
 ) -> None:
     if on_error not in ("stop", "skip"):
         raise ValueError(f"on_error must be 'stop' or 'skip', not {on_error!r}")
-    if store.table(FEED_TABLES[feed]).has(load_id):
-        return
-    entries = scan(select_watchlist(newest_responses(responses), watched))
-    entries = checkpoint(stop_at_first_error(entries) if on_error == "stop" else entries)
-    taken = first_n_per_symbol(accepted_records(entries), ["pos"], quota).join(watched, "symbol")
-    append_facts(store, feed, taken, reject_records(entries), load_id, ["symbol_rank", "pos"])
+
+    def choose() -> tuple[Numbered, DataFrame]:
+        entries = scan(select_watchlist(newest_responses(responses), watched.symbols))
+        entries = checkpoint(stop_at_first_error(entries) if on_error == "stop" else entries)
+        records = accepted_records(entries).join(watched.symbols, "symbol")
+        return first_n_per_symbol(records, ["pos"], watched, quota), reject_records(entries)
+
+    append_facts(store, feed, choose, load_id)
 
 
 def ingest_dividends(
     store: Store,
     responses: DataFrame,
-    watched: DataFrame,
+    watched: Watched,
     load_id: str,
     quota: int | None = DIVIDEND_QUOTA,
     on_error: str = "stop",
@@ -192,7 +137,7 @@ def ingest_dividends(
 def ingest_insider_transactions(
     store: Store,
     responses: DataFrame,
-    watched: DataFrame,
+    watched: Watched,
     load_id: str,
     quota: int | None = DEFAULT_QUOTA,
     on_error: str = "stop",
@@ -204,7 +149,7 @@ def ingest_insider_transactions(
 def ingest_news(
     store: Store,
     responses: DataFrame,
-    watched: DataFrame,
+    watched: Watched,
     load_id: str,
     quota: int | None = DEFAULT_QUOTA,
     language: str = "en",
@@ -214,22 +159,23 @@ def ingest_news(
     A url is stored once, so a story that several symbols share goes to the first on the watchlist that has room.
     """
 
-    def choose() -> tuple[DataFrame, DataFrame]:
+    def choose() -> tuple[Numbered, DataFrame]:
         newest = responses.groupBy("symbol").agg(F.max("fetched_at").alias("fetched_at"))
-        fetches = materialize(select_watchlist(newest, watched))
-        entries = checkpoint(scan_news_pages(responses.join(fetches, ["symbol", "fetched_at"], "left_semi"), language))
+        fetches = materialize(select_watchlist(newest, watched.symbols))
+        pages = responses.join(fetches, ["symbol", "fetched_at"], "left_semi")
+        entries = checkpoint(scan_news_pages(pages, language))
         articles = accepted_records(entries)
-        offered = articles.select("url").distinct()
-        stored = materialize(offered.join(store.read("news").select("url").distinct(), "url", "left_semi"))
-        taken = checkpoint(news_quota(articles.join(stored, "url", "left_anti").join(watched, "symbol"), quota))
+        offered_urls, known_urls = articles.select("url").distinct(), store.read("news").select("url").distinct()
+        stored = materialize(offered_urls.join(known_urls, "url", "left_semi"))
+        taken = news_quota(articles.join(stored, "url", "left_anti").join(watched.symbols, "symbol"), watched, quota)
         duplicates = (
-            articles.join(taken, ["response_id", "pos"], "left_anti")
-            .join(stored.union(taken.select("url")), "url", "left_semi")
+            articles.join(stored.union(taken.rows.select("url").dropna()), "url", "left_semi")
+            .join(taken.rows, ["response_id", "pos"], "left_anti")
             .withColumns({"reason": F.lit("duplicate_url"), "raw": F.col("url")})
         )
         return taken, reject_records(entries).unionByName(duplicates.select(*REJECT_COLUMNS))
 
-    append_articles(store, choose, load_id, ["symbol_rank", "page", "pos"])
+    append_articles(store, choose, load_id)
 
 
 def ingest_all(
@@ -247,7 +193,7 @@ def ingest_all(
     _check_quota(quota)
     load_id = load_id or new_batch_name("load")
     store.create_tables()
-    watched = watch(store, watchlist)
+    watched = register_tickers(store, watchlist)
     run_together(
         store.spark,
         lambda: ingest_news(store, feeds.read("news_responses"), watched, load_id, quota),
@@ -281,3 +227,9 @@ def load_counts(store: Store, watchlist: DataFrame, load_id: str) -> DataFrame:
         .select("symbol", "feed", "rows_before", "rows_loaded")
         .fillna(0)
     )
+
+
+def reject_counts(store: Store, load_id: str) -> DataFrame:
+    """Per feed and reason, how many rows a load has quarantined and for how many symbols."""
+    rejects = store.quarantined(load_id, FEED_TABLES).groupBy(F.col("source").alias("feed"), "reason")
+    return rejects.agg(F.count("*").alias("rejects"), F.count_distinct("symbol").alias("symbols"))

@@ -12,25 +12,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerloom.operators.dimension import with_ticker
+from tickerloom.operators.numbering import ROW_NO, number_rows
 from tickerloom.plans import backfill, ingest, maintenance, report
+from tickerloom.plans.dry_run import DRY_RUN, appended, watching_copy
 from tickerloom.session import scratch_path
 from tickerloom.snapshot import AS_OF, REPORT_TIME
 from tickerloom.sources import Feeds, Store, read_table, working_copy
 from tickerloom.sources.schemas import DIVIDEND_COLUMNS, FILING_COLUMNS, PRICE_COLUMNS, STORE_KEYS
 
-DRY_RUN = "dry-run"
-
-
-def watching_copy(spark: SparkSession, data_dir: str, *tables: str) -> tuple[Store, DataFrame]:
-    """A working copy of `stocks` and the named tables with the watchlist registered, and the watched symbols."""
-    store = working_copy(spark, data_dir, "stocks", *tables)
-    return store, ingest.watch(store, read_table(spark, data_dir, "watchlist"))
-
-
-def appended(store: Store, table: str) -> DataFrame:
-    """The rows that a dry run added to a table, with their ticker."""
-    return with_ticker(store.table(table).read_batch(DRY_RUN), store.read("stocks"))
-
 
 def _appended_articles(store: Store) -> DataFrame:
     return appended(store, "sentiments").join(store.table("news").read_batch(DRY_RUN), "news_id")
@@ -38,7 +27,9 @@ def _appended_articles(store: Store) -> DataFrame:
 
 def _in_load_order(rows: DataFrame, key: str, *values: str) -> DataFrame:
     """Number each ticker's rows as `seq`; the quota bounds how many there are."""
-    return rows.select("ticker", F.row_number().over(Window.partitionBy("stock_id").orderBy(key)).alias("seq"), key, *values)
+    return rows.select(
+        "ticker", F.row_number().over(Window.partitionBy("stock_id").orderBy(key)).alias("seq"), key, *values
+    )
 
 
 def _loaded_copy(spark: SparkSession, data_dir: str, as_of: dt.date) -> Store:
@@ -49,15 +40,12 @@ def _loaded_copy(spark: SparkSession, data_dir: str, as_of: dt.date) -> Store:
 
 def register_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """`stocks` after the watchlist is merged in, with each ticker's former id or its place among the new ones."""
-    store = working_copy(spark, data_dir, "stocks")
-    stock_id, last_old_id = F.col("stock_id"), store.last_id("stocks")
-    ingest.register_tickers(store, read_table(spark, data_dir, "watchlist"))
-    return store.read("stocks").select(
-        "ticker",
-        stock_id,
-        F.when(stock_id <= last_old_id, stock_id).alias("old_stock_id"),
-        F.when(stock_id > last_old_id, stock_id - last_old_id).alias("new_order"),
-    )
+    store, _ = watching_copy(spark, data_dir)
+    before = read_table(spark, data_dir, "stocks").withColumnRenamed("stock_id", "old_stock_id")
+    stocks = store.read("stocks").join(before, "ticker", "left")
+    is_new = F.isnull("old_stock_id")
+    new_ones_first = number_rows(stocks, [is_new.desc(), "stock_id"]).rows
+    return new_ones_first.select(*stocks.columns, F.when(is_new, F.col(ROW_NO)).alias("new_order"))
 
 
 def ingest_prices(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -93,6 +81,11 @@ def ingest_all(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> Da
     return ingest.load_counts(_loaded_copy(spark, data_dir, as_of), read_table(spark, data_dir, "watchlist"), DRY_RUN)
 
 
+def load_rejects(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """What the next regular load refuses, per feed and reason, and how many symbols that affects."""
+    return ingest.reject_counts(_loaded_copy(spark, data_dir, as_of), DRY_RUN)
+
+
 def ingest_reruns(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, runs: int = 3) -> DataFrame:
     """How each table of a new, empty store grows over repeated loads of the same feeds."""
     store, feeds = Store(spark, scratch_path(spark, "store")), Feeds(spark, data_dir)
@@ -160,7 +153,9 @@ def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("kept_id").alias("last_id"),
         )
     )
-    return with_ticker(counts, store.read("stocks")).select("table_name", "ticker", "rows_before", "rows_after", "last_id")
+    return with_ticker(counts, store.read("stocks")).select(
+        "table_name", "ticker", "rows_before", "rows_after", "last_id"
+    )
 
 
 def summary_report(spark: SparkSession, data_dir: str, generated_at: dt.datetime = REPORT_TIME) -> DataFrame:

@@ -66,7 +66,7 @@ def summarise(store: Store) -> Summaries:
 
 def _printed(name: str, data_type: str) -> Column:
     value = F.col(name)
-    return plain_decimal(value) if data_type == "double" else F.coalesce(value.cast("string"), F.lit("nan"))
+    return F.coalesce(plain_decimal(value) if data_type == "double" else value.cast("string"), F.lit("nan"))
 
 
 def report_lines(figures: Summaries, generated_at: dt.datetime) -> DataFrame:
@@ -104,7 +104,9 @@ class AnalysisFolder:
     def publish(self, writers: Mapping[str, Callable[[str], None]]) -> None:
         """Call each output's writer with its path, and switch to the new run once all have finished."""
         run = new_batch_name("run")
-        run_together(self.spark, *(partial(write, f"{self.runs.locate(run)}/{name}") for name, write in writers.items()))
+        run_together(
+            self.spark, *(partial(write, f"{self.runs.locate(run)}/{name}") for name, write in writers.items())
+        )
         self.runs.record(Commit(run, [run], replaces=True))
 
     def path(self, output: str) -> str:
@@ -120,9 +122,9 @@ class AnalysisFolder:
     def read_report(self) -> DataFrame:
         """The written report as `line_no` and `line`."""
         lines = self.spark.read.text(self.path("report"), lineSep="\n").select(
-            "value", "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("offset")
+            "value", "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("seen")
         )
-        numbered = number_rows(lines, ["file_name", "file_block_start", "offset"]).rows
+        numbered = number_rows(lines, ["file_name", "file_block_start", "seen"]).rows
         return numbered.select(F.col(ROW_NO).alias("line_no"), F.col("value").alias("line"))
 
 
@@ -142,7 +144,7 @@ def run_analysis(store: Store, output_dir: str, generated_at: dt.datetime) -> An
     figures = Summaries(*run_together(store.spark, *(partial(checkpoint, table) for table in summarise(store))))
 
     def write_trend(path: str) -> None:
-        summaries.trend_series(prices, stocks).orderBy("ticker", "date", "price_id").write.parquet(path)
+        checkpoint(summaries.trend_series(prices, stocks)).orderBy("ticker", "date", "price_id").write.parquet(path)
 
     folder = AnalysisFolder(store.spark, output_dir)
     folder.publish(

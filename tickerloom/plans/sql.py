@@ -62,9 +62,10 @@ def _taken_articles(name: str, stored_urls: str = "SELECT url FROM news") -> str
     SELECT symbol, symbol_rank, generate_subscripts(took, 1)::INT AS seq, unnest(took, recursive := true) FROM {name}_turns)"""
 
 
-def _new_key(key: str, *tables: str) -> str:
+def _new_key(key: str, *tables: str, quota: int = 6) -> str:
     highest = ", ".join(f"(SELECT max({key}) FROM {table})" for table in tables)
-    return f"greatest({highest}, 0) + row_number() OVER (ORDER BY symbol_rank, seq) AS {key}"
+    earlier_symbols = "(SELECT count(*) FROM watched w WHERE w.symbol_rank < taken.symbol_rank)"
+    return f"greatest({highest}, 0) + {earlier_symbols} * {quota} + seq AS {key}"
 
 
 _FEEDS = f"""{WATCHED}, {CLEAN_BARS}, {DIVIDEND_RECORDS}, {INSIDER_RECORDS}, {PAGED_ARTICLES},
@@ -76,8 +77,8 @@ REGISTER_TICKERS_SQL = f"""
 WITH {WATCHED}
 SELECT ticker, stock_id, stock_id AS old_stock_id, NULL::BIGINT AS new_order FROM stocks
 UNION ALL
-SELECT symbol, greatest((SELECT max(stock_id) FROM stocks), 0) + row_number() OVER listed, NULL, row_number() OVER listed
-FROM watched WHERE symbol NOT IN (SELECT ticker FROM stocks) WINDOW listed AS (ORDER BY symbol_rank)
+SELECT symbol, {_new_key("stock_id", "stocks", quota=1)}, NULL, row_number() OVER (ORDER BY symbol_rank)
+FROM (SELECT *, 1 AS seq FROM watched WHERE symbol NOT IN (SELECT ticker FROM stocks)) taken
 """
 
 INGEST_PRICES_SQL = f"""
@@ -87,14 +88,15 @@ SELECT symbol AS ticker, seq, {_new_key("price_id", "stock_prices")}, date, open
 
 INGEST_DIVIDENDS_SQL = f"""
 WITH {WATCHED}, {DIVIDEND_RECORDS}, {_taken_records("dividend", 10)}
-SELECT symbol AS ticker, seq, {_new_key("dividend_id", "dividends")}, date, dividend FROM taken_dividend
+SELECT symbol AS ticker, seq, {_new_key("dividend_id", "dividends", quota=10)}, date, dividend
+FROM taken_dividend taken
 """
 
 INGEST_INSIDER_TRANSACTIONS_SQL = f"""
 WITH {WATCHED}, {INSIDER_RECORDS}, {_taken_records("insider", 6)}
 SELECT symbol AS ticker, seq, {_new_key("transaction_id", "insider_transactions")},
     filing_date, transaction_date, transaction_price, share, change
-FROM taken_insider
+FROM taken_insider taken
 """
 
 INGEST_NEWS_SQL = f"""

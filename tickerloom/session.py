@@ -10,6 +10,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -21,8 +22,12 @@ DEFAULT_SETTINGS = {
     "spark.checkpoint.compress": "true",
     # Recording the Python call site of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+MAX_BROADCAST_ROWS = 250_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults; without `master`, the one given to spark-submit applies."""
@@ -67,6 +72,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def broadcast_if_small(lookup: DataFrame, row_count: int) -> DataFrame:
+    """Mark a narrow lookup for broadcast if it is known to be short enough; a longer one is shuffled."""
+    return F.broadcast(lookup) if row_count <= MAX_BROADCAST_ROWS else lookup
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent jobs at once and return their results in order.
 

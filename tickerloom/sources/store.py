@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,24 +14,33 @@ from tickerloom.session import run_together
 from tickerloom.sources.schemas import QUARANTINE_SCHEMA, STORE_COLUMNS, STORE_KEYS, STORE_SCHEMAS
 from tickerloom.sources.table import Commit, Table
 
+# All stores of a session share the view names, which must not be rebound before a statement has resolved them.
+_VIEW_LOCK = threading.Lock()
+
 
 class Store:
-    """The tables under `root`. A folder of plain `<table>.parquet` files is a valid store."""
+    """The tables under `root`. A folder of plain `<table>.parquet` files is a valid store.
+
+    Open one for each job: it refuses to write to a table that another has changed since it first read it.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
         self._tables: dict[str, Table] = {}
+        self._lock = threading.Lock()
+        self._key_lock = threading.Lock()
 
-    def table(self, name: str, schema: str | None = None) -> Table:
+    def table(self, name: str, schema: str | None = None, shared: bool = False) -> Table:
         """One of the six tables or, given its `schema`, a table that a job keeps beside them."""
-        if name not in self._tables:
-            self._tables.setdefault(name, Table(self.spark, f"{self.root}/{name}", schema or STORE_SCHEMAS[name]))
-        return self._tables[name]
+        with self._lock:
+            if name not in self._tables:
+                self._tables[name] = Table(self.spark, f"{self.root}/{name}", schema or STORE_SCHEMAS[name], shared)
+            return self._tables[name]
 
     @property
     def quarantine(self) -> Table:
-        return self.table("quarantine", QUARANTINE_SCHEMA)
+        return self.table("quarantine", QUARANTINE_SCHEMA, shared=True)
 
     def read(self, name: str) -> DataFrame:
         table = self.table(name)
@@ -57,21 +67,14 @@ class Store:
         return copy
 
     def last_id(self, name: str) -> int:
-        """The highest key of a table that was ever handed out or referred to.
-
-        Foreign keys are not enforced. Counting them keeps a new row from adopting somebody else's orphans.
-        """
-        recorded = self._recorded_last_id(name)
-        if recorded is not None:
-            return recorded
-        key = STORE_KEYS[name]
-        holders = [self.table(other) for other, columns in STORE_COLUMNS.items() if key in columns]
-        used = [table.read().select(key) for table in holders if table.exists()]
-        highest = reduce(DataFrame.union, used).agg(F.max(key)).first()[0] if used else None
-        return max(highest or 0, 0)
+        """The highest key of a table that was ever handed out or referred to. Keys are never used twice."""
+        with self._key_lock:
+            if self._recorded_last_id(name) is None:
+                self._record_highest_keys()
+            return self._recorded_last_id(name) or 0
 
     def append_rows(self, name: str, numbered: Numbered, batch: str) -> Commit:
-        """Append rows once per batch name, under consecutive new keys that follow their row numbers."""
+        """Append rows once per batch name, under new keys that rise with their row numbers."""
         last_id = self.last_id(name)
         keyed = numbered.rows.withColumn(STORE_KEYS[name], F.col(ROW_NO) + last_id)
         return self.table(name).append(keyed, batch, last_id + 1, last_id + numbered.total)
@@ -81,12 +84,34 @@ class Store:
         labelled = rejects.withColumns({"batch": F.lit(batch), "source": F.lit(source)})
         self.quarantine.append(labelled, f"{batch}/{source}")
 
+    def has_set_aside(self, source: str, batch: str) -> bool:
+        return self.quarantine.has(f"{batch}/{source}")
+
+    def quarantined(self, batch: str, sources: Iterable[str]) -> DataFrame:
+        """What one batch set aside from `sources`, without reading the rest of the quarantine."""
+        return self.quarantine.read_batch(*(f"{batch}/{source}" for source in sources))
+
     def sql_query(self, query: str) -> DataFrame:
         """Answer SQL text over the six tables, which become temporary views under their own names."""
-        for name in STORE_SCHEMAS:
-            self.read(name).createOrReplaceTempView(name)
-        return self.spark.sql(query)
+        with _VIEW_LOCK:
+            for name in STORE_SCHEMAS:
+                self.read(name).createOrReplaceTempView(name)
+            return self.spark.sql(query)
 
     def _recorded_last_id(self, name: str) -> int | None:
         recorded = (commit.last_id for commit in self.table(name).commits() if commit.last_id is not None)
         return max(recorded, default=None)
+
+    def _record_highest_keys(self) -> None:
+        """Find, in one job and once in a store's life, where the keys of tables that came as plain files end.
+
+        Foreign keys are not enforced. Counting them too keeps a new row from adopting somebody else's orphans.
+        """
+        existing = [name for name in STORE_SCHEMAS if self.table(name).exists()]
+        unknown = {STORE_KEYS[name]: name for name in existing if self._recorded_last_id(name) is None}
+        if not unknown:
+            return
+        uses = [self.read(name).select(*(unknown.keys() & STORE_COLUMNS[name])) for name in existing]
+        highest = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), uses).agg(*map(F.max, unknown))
+        for name, key in zip(unknown.values(), highest.first(), strict=True):
+            self.table(name).record(Commit("highest-key", [], last_id=max(key or 0, 0)))

@@ -3,7 +3,10 @@
 Spark writes a batch to a fresh subfolder. Only then is a numbered note added to `_commits`, saying whether
 the batch adds to the earlier ones or replaces them. Readers follow the notes, so a job that stops half-way
 leaves nothing visible, and a restarted job can tell by name which of its batches are done. Files are never
-changed or deleted. A folder takes one writing application at a time.
+changed or deleted.
+
+What a job writes usually depends on what it has read, such as the keys in use. It may therefore not commit to a
+folder that somebody else has written to since the job first looked at it.
 """
 
 from __future__ import annotations
@@ -24,6 +27,10 @@ def new_batch_name(label: str) -> str:
     return f"{label}-{uuid.uuid4().hex}"
 
 
+class ConcurrentWriteError(OSError):
+    """Another job wrote to the same folder in the meantime. Nothing was committed, so the job can be restarted."""
+
+
 @dataclass(frozen=True)
 class Commit:
     """One finished batch. If it handed out keys, they run from `first_id` to `last_id`."""
@@ -36,14 +43,16 @@ class Commit:
 
 
 class BatchFolder:
-    """The commit notes of one folder."""
+    """The commit notes of one folder. A `shared` one takes batches that depend on nothing, from any number of jobs."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, shared: bool = False):
         self.spark = spark
         self.root = root
         self.files = Files(spark, root)
+        self._shared = shared
         self._commits: list[Commit] = []
         self._lock = threading.RLock()
+        self._expected_commits = len(self.commits())
 
     def commits(self) -> list[Commit]:
         """All finished batches, oldest first."""
@@ -61,9 +70,11 @@ class BatchFolder:
     def record(self, commit: Commit) -> Commit:
         """Make a written batch count."""
         with self._lock:
-            self.commits()
+            if len(self.commits()) != self._expected_commits and not self._shared:
+                raise ConcurrentWriteError(f"Another job has written to {self.root}; restart this one after it.")
             self.files.write_new_text(self._next_note(), json.dumps(asdict(commit)))
             self._commits.append(commit)
+            self._expected_commits += 1
         return commit
 
     def locate(self, path: str) -> str:
@@ -93,9 +104,10 @@ class BatchFolder:
 class Table(BatchFolder):
     """A Parquet table with a declared schema. Plain files at `<root>.parquet`, if any, are its first rows."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: str):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, schema: str, shared: bool = False):
+        super().__init__(spark, root, shared)
         self.schema = schema
+        self._plain_files = [f"{root}.parquet"] if self.files.exists(f"{root}.parquet") else []
 
     def exists(self) -> bool:
         return bool(self.paths())
@@ -106,7 +118,9 @@ class Table(BatchFolder):
 
     def read_batch(self, *batches: str) -> DataFrame:
         """The rows that the named batches wrote; none for a batch that hasn't been written."""
-        return self._scan([self.locate(path) for commit in self.commits() if commit.batch in batches for path in commit.paths])
+        return self._scan(
+            [self.locate(path) for commit in self.commits() if commit.batch in batches for path in commit.paths]
+        )
 
     def create(self) -> None:
         """Write the schema without rows, unless the table exists."""
@@ -134,5 +148,4 @@ class Table(BatchFolder):
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _initial_paths(self) -> list[str]:
-        plain = f"{self.root}.parquet"
-        return [plain] if self.files.exists(plain) else []
+        return self._plain_files

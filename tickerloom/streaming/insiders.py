@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from tickerloom.analytics.series import trade_cents
 from tickerloom.feeds.insider import scan_insider_feed
 from tickerloom.functions.dates import key_to_date
-from tickerloom.session import checkpoint
 from tickerloom.sources.table import Table
 from tickerloom.streaming.job import BatchwiseJob
 
 LARGE_TRADE_CENTS = 25_000_000
 
 _TRADE = ["symbol", "filing_date", "transaction_date", "transaction_price", "change"]
-_ALERTS = "symbol STRING, filing_date DATE, transaction_date DATE, transaction_price BIGINT, change BIGINT, dollars DOUBLE"
+_ALERTS = (
+    "symbol STRING, filing_date DATE, transaction_date DATE, transaction_price BIGINT, change BIGINT, dollars DOUBLE"
+)
 
 
 class LargeTradeAlerts(BatchwiseJob):
@@ -33,8 +34,7 @@ class LargeTradeAlerts(BatchwiseJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         large = (
-            checkpoint(batch)
-            .where(trade_cents() >= self._min_cents)
+            batch.where(trade_cents() >= self._min_cents)
             .withColumns({name: key_to_date(F.col(name)) for name in ("filing_date", "transaction_date")})
             .distinct()
         )

@@ -10,7 +10,9 @@ from tickerloom.feeds.prices import dated_closes, newest_closes
 from tickerloom.feeds.responses import accepted_records, reject_records, select_watchlist
 from tickerloom.feeds.stories import STORY_SCHEMA, distinct_stories, story_deliveries, story_mentions
 from tickerloom.operators.dimension import with_ticker
-from tickerloom.plans.ingest import append_articles, watch
+from tickerloom.operators.numbering import Numbered, number_rows
+from tickerloom.plans.appends import append_articles
+from tickerloom.plans.watchlist import register_tickers
 from tickerloom.session import checkpoint, run_together
 from tickerloom.sources import Store
 from tickerloom.sources.table import Table
@@ -38,16 +40,17 @@ class NewsIngest(BatchwiseJob):
     def __init__(self, store: Store, watchlist: DataFrame):
         super().__init__(store.spark, f"{store.root}/{self._NAME}")
         self.store = store
-        self._watched = watch(store, watchlist)
+        self._watched = register_tickers(store, watchlist).symbols
 
     def prepare(self, responses: DataFrame) -> DataFrame:
         return scan_news_feed(select_watchlist(responses, self._watched))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def choose() -> tuple[DataFrame, DataFrame]:
+        def choose() -> tuple[Numbered, DataFrame]:
             entries = checkpoint(batch)
             first = first_article_per_url(accepted_records(entries), ["response_id", "pos"])
-            return unseen_articles(first, self.store.read("news")).join(self._watched, "symbol"), reject_records(entries)
+            unseen = unseen_articles(first, self.store.read("news")).join(self._watched, "symbol")
+            return number_rows(unseen), reject_records(entries)
 
         append_articles(self.store, choose, f"{self._NAME}-{batch_id}")
 
@@ -97,8 +100,9 @@ class WeeklySentiment(BatchwiseJob):
 class NewsWithPrices(BatchwiseJob):
     """Joins the news stream to the price stream: each story gets the first close that followed it, per symbol.
 
-    Either side may come first, so new stories meet all closes and new closes meet all stories. A match only ever
-    gives way to an earlier day or to a newer version of the same day, which the upsert decides by itself.
+    Either side may come first, so the new rows of each meet the remembered rows of the other, for the days in
+    reach. A match only ever gives way to an earlier day or to a newer version of the same day, which the upsert
+    decides by itself.
     """
 
     feeds = ("news_responses", "price_bars")
@@ -116,14 +120,20 @@ class NewsWithPrices(BatchwiseJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = checkpoint(batch)
-        new_stories, _ = run_together(
+        days_in_reach = arrived.agg(
+            F.array(F.min("published_day"), F.date_add(F.max("published_day"), self._max_days)).cast("array<string>"),
+            F.array(F.date_sub(F.min("date"), self._max_days), F.max("date")).cast("array<string>"),
+        )
+        new_stories, _, (close_days, story_days) = run_together(
             self.spark,
             lambda: _record_new_stories(self._stories, arrived.where(F.isnotnull("url")), batch_id),
             lambda: self._closes.append(newest_closes(arrived.where(F.isnull("url"))), str(batch_id)),
+            days_in_reach.first,
         )
         new_closes = self._closes.read_batch(str(batch_id))
-        found = self._match(new_stories, self._closes.read()).union(self._match(self._stories.read(), new_closes))
-        self._matches.upsert(found, batch_id)
+        closes = self._closes.read().where(F.col("date").between(*close_days))
+        stories = self._stories.read().where(F.col("published_day").between(*story_days))
+        self._matches.upsert(self._match(new_stories, closes).union(self._match(stories, new_closes)), batch_id)
 
     def read(self) -> DataFrame:
         return self._matches.read().select("url", "symbol", "published_day", F.col("date").alias("close_date"), "close")
@@ -131,5 +141,7 @@ class NewsWithPrices(BatchwiseJob):
     def _match(self, stories: DataFrame, closes: DataFrame) -> DataFrame:
         """Every close in the days after a story, by an equi-join on each of those days."""
         days_after = F.sequence(F.date_add("published_day", 1), F.date_add("published_day", self._max_days))
-        mentions = stories.select("url", "published_day", F.explode(F.array_distinct("entities.symbol")).alias("symbol"))
+        mentions = stories.select(
+            "url", "published_day", F.explode(F.array_distinct("entities.symbol")).alias("symbol")
+        )
         return mentions.withColumn("date", F.explode(days_after)).join(closes, ["symbol", "date"])

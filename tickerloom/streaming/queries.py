@@ -20,7 +20,9 @@ def _replayed(job: StreamJob, data_dir: str) -> DataFrame:
 
 def stream_price_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every watched daily bar."""
-    return _replayed(PriceIngest(spark, scratch_path(spark, "bars"), read_table(spark, data_dir, "watchlist")), data_dir)
+    return _replayed(
+        PriceIngest(spark, scratch_path(spark, "bars"), read_table(spark, data_dir, "watchlist")), data_dir
+    )
 
 
 def stream_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
