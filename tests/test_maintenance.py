@@ -74,10 +74,10 @@ def test_revisions_keep_keys_survive_a_stop_and_apply_once(spark, tmp_path):
     )
 
     with stop_before_commit("stock_prices"), pytest.raises(Stopped):
-        maintenance.upsert_price_revisions(store, bars, "first")
+        maintenance.upsert_price_revisions(store, bars)
     assert_rows(store.read("stock_prices"), stored)
 
-    changes = maintenance.upsert_price_revisions(store, bars, "first")
+    changes = maintenance.upsert_price_revisions(store, bars)
     assert_rows(changes.select("action", "old_price_id"), [("update", 1), ("insert", None)])
     *kept, inserted = sorted(rows_of(store.read("stock_prices")))
     assert kept == [price(1, 1, MONDAY, 5.0), *stored[1:]]
@@ -85,34 +85,29 @@ def test_revisions_keep_keys_survive_a_stop_and_apply_once(spark, tmp_path):
     assert 4 < inserted[0] <= store.last_id("stock_prices")
 
     paths = store.table("stock_prices").paths()
-    assert maintenance.upsert_price_revisions(store, bars, "second").isEmpty()
+    assert maintenance.upsert_price_revisions(store, bars).isEmpty()
     assert store.table("stock_prices").paths() == paths
 
 
-def test_compaction_quarantines_what_it_drops_survives_a_stop_and_retires_keys(spark, tmp_path):
+def test_compaction_quarantines_orphans_survives_a_stop_and_retires_keys(spark, tmp_path):
     prices = [price(2, 1, MONDAY, None), price(5, 1, MONDAY, 7.0), price(6, 8, MONDAY, 1.0)]
     dividends = [(1, 1, None, None), (2, 1, None, None), (3, 1, None, 0), (9, None, None, 0)]
     folder = write_folder(tmp_path, stocks=[(1, "A")], stock_prices=prices, dividends=dividends)
     with stop_before_commit("dividends"), pytest.raises(Stopped):
-        maintenance.compact_store(Store(spark, folder), "first")
+        maintenance.compact_store(Store(spark, folder))
     store = Store(spark, folder)
     assert_rows(store.read("dividends"), dividends)
 
-    maintenance.compact_store(store, "first")
+    maintenance.compact_store(store)
     assert_rows(store.read("stock_prices"), prices[:1])
     assert_rows(store.read("dividends"), dividends[::2])
     set_aside = rows_of(store.quarantine.read().select("reason", "raw"))
     assert_rows(
         [(reason, *json.loads(raw).values()) for reason, raw in set_aside],
-        [
-            ("repeated_row", *prices[1]),
-            ("unknown_stock", *prices[2]),
-            ("repeated_row", *dividends[1]),
-            ("unknown_stock", *dividends[3]),
-        ],
+        [("unknown_stock", *prices[2]), ("unknown_stock", *dividends[3])],
     )
     files = sorted(tmp_path.rglob("*"))
-    maintenance.compact_store(store, "second")
+    maintenance.compact_store(store)
     assert sorted(tmp_path.rglob("*")) == files
     assert store.append_rows("dividends", number_rows(frame(spark, "dividends", dividends[:1])), "later").first_id == 10
 

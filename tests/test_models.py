@@ -88,9 +88,9 @@ def test_volatility_forecast_beats_the_mean_without_seeing_later_prices(spark, s
     np.testing.assert_allclose(other["predicted"][untouched], result["predicted"][untouched], atol=1e-9)
 
 
-@pytest.mark.parametrize(("lead_days", "accuracy_range"), [(2, (0.85, 1.0)), (1, (0.4, 0.6))])
-def test_direction_model_uses_news_only_from_the_day_after_it_appeared(spark, tmp_path, lead_days, accuracy_range):
-    # Each made-up story gives away the move `lead_days` later. One day's notice comes too late for that day's call.
+@pytest.mark.parametrize(("lead_days", "accuracy_range"), [(1, (0.85, 1.0)), (0, (0.4, 0.6))])
+def test_direction_model_learns_from_news_but_not_before_it_appears(spark, tmp_path, lead_days, accuracy_range):
+    # Each made-up story gives away the move `lead_days` later. A story on the day of the move comes too late.
     moves = np.random.default_rng(5).normal(0, 0.01, (12, 200))
     days = [START + dt.timedelta(n) for n in range(201)]
     closes = [

@@ -10,11 +10,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows, frame, rows_of
+from tickerloom.analytics.series import daily_closes
 from tickerloom.analytics.sql import TREND_SERIES_SQL
 from tickerloom.analytics.summaries import trend_series
 from tickerloom.operators.claims import claim_in_turn
 from tickerloom.operators.components import connected_components
 from tickerloom.operators.day_sets import day_sets, with_membership
+from tickerloom.operators.hot_groups import by_group_size, with_neighbours
+from tickerloom.operators.incremental import new_rows
 from tickerloom.operators.numbering import descending_ranks, number_rows
 from tickerloom.operators.tiled_join import tiled_join
 from tickerloom.operators.timeline import as_of_join, with_sessions
@@ -54,6 +57,35 @@ def test_moving_average_is_the_same_when_stocks_are_cut_into_blocks(spark, odd_m
     assert_matches_sql(trend_series(prices, stocks, max_group_rows=max_group_rows), odd_market, TREND_SERIES_SQL)
 
 
+def test_daily_closes_are_the_same_when_hot_stocks_are_aggregated_first(spark, odd_market):
+    tables = read_tables(spark, odd_market, "stock_prices", "stocks")
+    assert_rows(daily_closes(*tables, "open", max_group_rows=125), rows_of(daily_closes(*tables, "open")))
+
+
+def test_a_hot_stock_does_not_land_in_one_task(spark, like_a_cluster):
+    stock = "IF(id % 3 = 0, 0, id % 200) AS stock_id"
+    prices = spark.range(30_000).selectExpr("id AS price_id", stock, "20250602 AS date", "1D AS close")
+
+    def with_task(rows, block_rows=None):
+        seen = with_neighbours(
+            rows, ["stock_id"], ["price_id"], 1, lambda w: {"lag": F.lag("close").over(w)}, block_rows
+        )
+        return seen.withColumn("task", F.spark_partition_id())
+
+    placed = by_group_size(prices, "stock_id", with_task, lambda hot: with_task(hot, 200), 200)
+    loads = rows_of(placed.where("stock_id = 0").groupBy("task").agg(F.count("lag")))
+    assert sum(rows for _, rows in loads) == 10_099
+    assert max(rows for _, rows in loads) < 3_000
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [0, 100])
+def test_new_rows_are_those_whose_key_is_unknown_or_has_a_null(spark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr("tickerloom.session.MAX_BROADCAST_ROWS", max_broadcast_rows)
+    history = frame(spark, "a INT, b INT", [(1, 1), (1, 1), (1, None), (5, 5)])
+    batch = [(7, 1, 1), (8, 1, 2), (9, 1, None), (9, 1, None)]
+    assert_rows(new_rows(frame(spark, "value INT, a INT, b INT", batch), history, ["a", "b"]), batch[1:])
+
+
 def test_day_sets_know_exactly_their_days(spark):
     dates = [*range(20250125, 20250210), -1, 0, 63, 64, 2**31 - 1]
     stored = [(1, date) for date in dates[::3] * 2] + [(1, None), (None, 20250126)]

@@ -30,12 +30,15 @@ def plan_of(spark, capsys):
         (analytics.total_dividends, 2),
         (analytics.price_extremes, 2),
         (analytics.trend_series, 2),
-        (analytics.daily_returns, 3),
-        (analytics.calendar_closes, 3),
-        (analytics.moving_average_crossovers, 3),
-        (analytics.rolling_volatility, 3),
-        (analytics.max_drawdown, 3),
-        (analytics.exponential_moving_average, 3),
+        (analytics.daily_returns, 2),
+        (analytics.monthly_ohlc, 2),
+        (analytics.price_trend_fit, 2),
+        (analytics.trend_reversals, 2),
+        (analytics.calendar_closes, 2),
+        (analytics.moving_average_crossovers, 2),
+        (analytics.rolling_volatility, 2),
+        (analytics.max_drawdown, 2),
+        (analytics.exponential_moving_average, 2),
         (analytics.mention_sentiment, 2),
     ],
 )

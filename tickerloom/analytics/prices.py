@@ -30,7 +30,7 @@ def monthly_ohlc(bars: DataFrame) -> DataFrame:
     usable = {name: F.when(is_positive(F.col(name)), F.col(name)) for name in ("open", "high", "low")}
     return (
         bars.withColumns(usable)
-        .groupBy("ticker", F.trunc("date", "month").alias("month_start"))
+        .groupBy(*STOCK, F.trunc("date", "month").alias("month_start"))
         .agg(
             F.count("*").cast("int").alias("trading_days"),
             F.min_by("open", F.when(F.isnotnull("open"), F.col("date"))).alias("open"),
@@ -38,6 +38,7 @@ def monthly_ohlc(bars: DataFrame) -> DataFrame:
             F.min("low").alias("low"),
             F.max_by("close", "date").alias("close"),
         )
+        .drop("stock_id")
     )
 
 
@@ -102,18 +103,18 @@ def rolling_volatility(closes: DataFrame, rows: int = 20) -> DataFrame:
 
 def max_drawdown(closes: DataFrame) -> DataFrame:
     """Each ticker's worst fall from an earlier peak, with the days of peak, trough and recovery."""
-    close, date, peak, worst = F.col("close"), F.col("date"), F.col("peak"), F.col("worst")
-    fall = F.struct((-(1 - close / -peak["negated"])).alias("negated"), date, peak)
-    falls = (
-        closes.withColumn("peak", F.min(F.struct((-close).alias("negated"), date)).over(history_to_date()))
-        .withColumn("worst", F.min(fall).over(Window.partitionBy("stock_id")))
-    )
-    fell = worst["negated"] < 0
-    recovered = fell & (date > worst["date"]) & (close >= -worst["peak"]["negated"])
+    close, date, worst = F.col("close"), F.col("date"), F.col("worst")
+    earlier_wins = (-F.unix_date(date)).alias("tie_break")
+    peak = F.max(F.struct(close, earlier_wins, date)).over(history_to_date())
+    fall = F.struct((1 - close / F.col("peak.close")).alias("depth"), earlier_wins, date, "peak")
+    fell = worst["depth"] > 0
+    recovered = fell & (date > worst["date"]) & (close >= worst["peak"]["close"])
     return (
-        falls.groupBy(*STOCK)
+        closes.withColumn("peak", peak)
+        .withColumn("worst", F.max(fall).over(Window.partitionBy("stock_id")))
+        .groupBy(*STOCK)
         .agg(
-            F.max(-worst["negated"]).alias("max_drawdown"),
+            F.max(worst["depth"]).alias("max_drawdown"),
             F.min(F.when(fell, worst["peak"]["date"])).alias("peak_date"),
             F.min(F.when(fell, worst["date"])).alias("trough_date"),
             F.min(F.when(recovered, date)).alias("recovery_date"),
@@ -125,7 +126,7 @@ def max_drawdown(closes: DataFrame) -> DataFrame:
 def price_trend_fit(closes: DataFrame) -> DataFrame:
     """A least-squares line through each ticker's closes, in dollars per calendar day since its first close."""
     day, spread, covariance = F.unix_date("date"), F.var_pop("close"), F.col("covariance")
-    moments = closes.groupBy("ticker").agg(
+    moments = closes.groupBy(*STOCK).agg(
         F.count("*").alias("closes"),
         F.covar_pop(day, "close").alias("covariance"),
         F.var_pop(day).alias("day_variance"),
@@ -202,8 +203,7 @@ def trend_reversals(closes: DataFrame, fall_to: float = 0.8, rise_to: float = 1.
     turns = F.aggregate("days", state(F.lit(True), F.col("days")[0], no_turns), advance)["turns"]
     day, extreme = F.col("turn")[0], F.col("turn")[1]
     return (
-        closes.repartition("stock_id")
-        .groupBy(*STOCK)
+        closes.groupBy(*STOCK)
         .agg(F.sort_array(F.collect_list(F.struct("date", "close"))).alias("days"))
         .select("ticker", F.posexplode(turns).alias("number", "turn"))
         .select(

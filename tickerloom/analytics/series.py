@@ -1,8 +1,8 @@
 """The cleaned views of the store that most analyses start from.
 
-The store keeps whatever was loaded: repeated days, impossible dates, unusable prices. These views drop that with
-an aggregate that combines copies before the shuffle. `daily_closes` leaves one row per stock and day, so any
-later window over a stock is bounded by the calendar, however many raw rows that stock has.
+The store keeps whatever was loaded: repeated days, impossible dates, unusable prices. These views drop that.
+`daily_closes` leaves one row per stock and day, so any later window over a stock is bounded by the calendar,
+however many raw rows that stock has.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.dates import key_to_date
 from tickerloom.functions.numbers import is_positive
 from tickerloom.operators.dimension import with_ticker
+from tickerloom.operators.hot_groups import MAX_GROUP_ROWS, by_group_size
 from tickerloom.sources.schemas import FILING_COLUMNS
 
 STOCK = ["stock_id", "ticker"]
@@ -30,15 +31,30 @@ def history_to_date() -> WindowSpec:
     return history().rowsBetween(Window.unboundedPreceding, 0)
 
 
-def daily_closes(prices: DataFrame, stocks: DataFrame, *other_prices: str) -> DataFrame:
-    """Per known stock and real day, the first stored row with a finite close above 0."""
-    first = (
-        prices.where(is_positive(F.col("close")))
-        .withColumn("date", key_to_date(F.col("date")))
-        .groupBy("stock_id", "date")
-        .agg(*(F.min_by(name, "price_id").alias(name) for name in ("close", *other_prices)))
+def daily_closes(
+    prices: DataFrame, stocks: DataFrame, *other_prices: str, max_group_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
+    """Per known stock and real day, the first stored row with a finite close above 0.
+
+    Repeats are dropped in one shuffle and sort by stock, which later windows and aggregates over a stock reuse.
+    Only a stock with too many rows for that is first reduced to its days by an aggregate.
+    """
+    values = ["close", *other_prices]
+
+    def one_row_a_day(rows: DataFrame) -> DataFrame:
+        first = (F.min_by(name, "price_id").alias(name) for name in ("price_id", *values))
+        return rows.groupBy("stock_id", "date").agg(*first)
+
+    usable = prices.where(is_positive(F.col("close"))).select("stock_id", "date", "price_id", *values)
+    bounded = by_group_size(usable, "stock_id", lambda rows: rows, one_row_a_day, max_group_rows)
+    day_before = F.lag("date").over(Window.partitionBy("stock_id").orderBy("date", "price_id"))
+    # Unreal dates become null and sort first, where they equal the null before them and drop out with the repeats.
+    days = (
+        bounded.withColumn("date", key_to_date(F.col("date")))
+        .withColumn("repeated", F.col("date").eqNullSafe(day_before))
+        .where("NOT repeated")
     )
-    return with_ticker(first.where(F.isnotnull("date")), stocks)
+    return with_ticker(days.select("stock_id", "date", *values), stocks)
 
 
 def with_returns(closes: DataFrame) -> DataFrame:

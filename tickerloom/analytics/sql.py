@@ -108,7 +108,8 @@ SELECT ticker,
     (SELECT count(*) FROM stock_prices f WHERE f.stock_id = s.stock_id) AS price_rows,
     (SELECT coalesce(sum(dividend), 0)::BIGINT FROM dividends f WHERE f.stock_id = s.stock_id) AS dividend_cents,
     (SELECT count(*) FROM insider_transactions f WHERE f.stock_id = s.stock_id) AS insider_rows,
-    (SELECT count(DISTINCT news_id) FROM sentiments f JOIN news USING (news_id) WHERE f.stock_id = s.stock_id) AS articles,
+    (SELECT count(DISTINCT news_id) FROM sentiments f JOIN news USING (news_id)
+        WHERE f.stock_id = s.stock_id) AS articles,
     (SELECT title FROM sentiments f JOIN news USING (news_id) WHERE f.stock_id = s.stock_id
      ORDER BY news_id DESC LIMIT 1) AS latest_title
 FROM stocks s
@@ -177,7 +178,8 @@ missing AS (
     FROM (SELECT ticker, min(day) AS first_day, max(day) AS last_day FROM priced GROUP BY ticker)
     JOIN calendar ON day BETWEEN first_day AND last_day
     ANTI JOIN priced USING (ticker, day))
-SELECT ticker, min(day) AS gap_start, max(day) AS gap_end, count(*)::INT AS missing_days FROM missing GROUP BY ticker, run
+SELECT ticker, min(day) AS gap_start, max(day) AS gap_end, count(*)::INT AS missing_days
+FROM missing GROUP BY ticker, run
 """
 
 DAILY_RETURNS_SQL = f"""
@@ -199,7 +201,8 @@ FROM closes GROUP BY ticker, month_start
 CALENDAR_CLOSES_SQL = f"""
 WITH {_CLOSES},
 days AS (
-    SELECT ticker, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS day FROM closes GROUP BY ticker)
+    SELECT ticker, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS day
+    FROM closes GROUP BY ticker)
 SELECT d.ticker, day AS date, close, (day - c.date)::INT AS age_days,
     CASE WHEN count(*) OVER week = 7 THEN avg(close) OVER week END AS avg_7d
 FROM days d ASOF JOIN closes c ON d.ticker = c.ticker AND day >= c.date
@@ -312,7 +315,8 @@ FROM figures
 
 DIVIDEND_YIELD_SQL = f"""
 WITH {_CLOSES}, {_PAYOUTS}
-SELECT l.ticker, last_date, last_close, count(dividend) AS payouts, coalesce(sum(dividend), 0)::BIGINT AS trailing_cents,
+SELECT l.ticker, last_date, last_close, count(dividend) AS payouts,
+    coalesce(sum(dividend), 0)::BIGINT AS trailing_cents,
     trailing_cents / 100 / last_close AS dividend_yield
 FROM (SELECT ticker, max(date) AS last_date, arg_max(close, date) AS last_close FROM closes GROUP BY ticker) l
 LEFT JOIN payouts p ON p.ticker = l.ticker AND p.date BETWEEN last_date - 364 AND last_date
@@ -321,7 +325,8 @@ GROUP BY l.ticker, last_date, last_close
 
 DIVIDEND_GROWTH_SQL = f"""
 WITH {_PAYOUTS},
-years AS (SELECT ticker, unnest(generate_series(year(min(date)), year(max(date)))) AS pay_year FROM payouts GROUP BY ticker),
+years AS (
+    SELECT ticker, unnest(generate_series(year(min(date)), year(max(date)))) AS pay_year FROM payouts GROUP BY ticker),
 paid AS (
     SELECT y.ticker, pay_year, coalesce(sum(dividend), 0)::BIGINT AS cents,
         lag(cents) OVER (PARTITION BY y.ticker ORDER BY pay_year) AS earlier
@@ -403,7 +408,8 @@ WITH {TRADES},
 marked AS (
     SELECT *, if(traded - lag(traded) OVER (PARTITION BY ticker ORDER BY traded) <= 7, 0, 1) AS opens
     FROM trades WHERE change > 0 AND transaction_price > 0)
-SELECT ticker, min(traded) AS first_date, max(traded) AS last_date, count(*) AS purchases, sum(change)::BIGINT AS shares,
+SELECT ticker, min(traded) AS first_date, max(traded) AS last_date, count(*) AS purchases,
+    sum(change)::BIGINT AS shares,
     sum(change::HUGEINT * transaction_price) / 100 AS dollars
 FROM (SELECT *, sum(opens) OVER (PARTITION BY ticker ORDER BY traded) AS burst FROM marked)
 GROUP BY ticker, burst HAVING count(*) >= 3
@@ -491,7 +497,8 @@ SELECT symbol, min(other) AS group_symbol, count(*) AS group_size FROM reach GRO
 
 CO_MENTION_RANK_SQL = f"""
 WITH RECURSIVE {_LINKS},
-nodes AS (SELECT a AS symbol, count(*) AS neighbours, sum(weight) AS total, count(*) OVER () AS n FROM links GROUP BY a),
+nodes AS (
+    SELECT a AS symbol, count(*) AS neighbours, sum(weight) AS total, count(*) OVER () AS n FROM links GROUP BY a),
 walk AS (
     SELECT 0 AS step, symbol, 1 / n AS score FROM nodes
     UNION ALL

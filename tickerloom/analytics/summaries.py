@@ -5,7 +5,7 @@ These take the store as it is: every row counts, repeats included. Facts are agg
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.dates import key_to_date
 from tickerloom.functions.numbers import finite, is_finite, to_dollars
 from tickerloom.operators.dimension import all_stocks_with, with_ticker
-from tickerloom.operators.neighbours import MAX_GROUP_ROWS, by_group_size, with_neighbours
+from tickerloom.operators.hot_groups import MAX_GROUP_ROWS, by_group_size, with_neighbours
 
 # Rows in the trend chart's moving average.
 TREND_ROWS = 7
@@ -105,9 +105,9 @@ def trend_series(
 ) -> DataFrame:
     """Each ticker's closes with their moving average over `rows` stored rows, in date and then key order."""
 
-    def averaged(series: DataFrame, block_rows: int | None) -> DataFrame:
+    def averaged(stored: DataFrame, block_rows: int | None = None) -> DataFrame:
         with_average = with_neighbours(
-            series,
+            _chart_points(stored),
             ["stock_id"],
             ["date", "price_id"],
             rows - 1,
@@ -116,4 +116,5 @@ def trend_series(
         )
         return with_ticker(with_average, stocks).select("price_id", "ticker", "date", "close", "moving_avg")
 
-    return by_group_size(_chart_points(prices), "stock_id", averaged, max_group_rows)
+    in_blocks = partial(averaged, block_rows=max_group_rows)
+    return by_group_size(prices, "stock_id", averaged, in_blocks, max_group_rows)

@@ -91,17 +91,18 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _revise(spark: SparkSession, args: argparse.Namespace) -> None:
     bars = Feeds(spark, args.feeds).read("price_bars")
-    changes = maintenance.upsert_price_revisions(Store(spark, args.store), bars, new_batch_name("revise"))
+    changes = maintenance.upsert_price_revisions(Store(spark, args.store), bars)
     changes.groupBy("action").count().show()
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    store, batch = Store(spark, args.store), new_batch_name("compact")
-    maintenance.compact_store(store, batch)
-    store.quarantined(batch, maintenance.FACT_IDENTITY).groupBy("source", "reason").count().orderBy("source").show()
-    for name in maintenance.FACT_IDENTITY:
+    store = Store(spark, args.store)
+    before = {name: store.read(name) for name in maintenance.FACT_IDENTITY}
+    maintenance.compact_store(store)
+    for name, rows in before.items():
+        print(f"{name}: {store.read(name).count()} of {rows.count()} rows kept")
         for path in store.table(name).superseded_paths():
-            print(f"No longer in use: {path}")
+            print(f"  no longer in use: {path}")
 
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -156,7 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     bulk = command("backfill", _backfill, "add everything that the store lacks", store, feeds, loading)
     bulk.add_argument("--csv-bars", help="folder of CSV files to take the bars from")
     command("revise", _revise, "correct stored prices from the provider's newest bars", store, feeds)
-    command("compact", _compact, "move repeated and orphaned rows to the quarantine", store)
+    command("compact", _compact, "drop repeated rows and move orphans to the quarantine", store)
     analyse = command("analyse", _analyse, "publish the report and the chart data", store)
     analyse.add_argument("output", help="folder to publish to")
     analyse.add_argument("--generated-at", type=dt.datetime.fromisoformat, default=dt.datetime.now())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.feeds.responses import judged, scan_records
 from tickerloom.functions.json_fields import as_number, as_text, default_if_absent, is_wrongly_typed
+from tickerloom.operators.incremental import new_rows
 from tickerloom.operators.top_rows import first_rows
 from tickerloom.session import materialize
 
@@ -120,4 +121,4 @@ def first_article_per_url(articles: DataFrame, order_by: Sequence[str], within:
 
 def unseen_articles(articles: DataFrame, news: DataFrame) -> DataFrame:
     """The articles whose exact url is not in `news`, under whichever ticker. A null url never is."""
-    return articles.join(news.select("url").distinct(), "url", "left_anti")
+    return new_rows(articles, news, ["url"])

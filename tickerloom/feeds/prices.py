@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.dates import bar_date_key
 from tickerloom.functions.numbers import is_finite
 from tickerloom.operators.day_sets import day_sets, with_membership
-from tickerloom.operators.neighbours import MAX_GROUP_ROWS, by_group_size, with_neighbours
+from tickerloom.operators.hot_groups import MAX_GROUP_ROWS, by_group_size, with_neighbours
 from tickerloom.sources.schemas import PRICE_COLUMNS
 
 # How far back a load of prices reaches.
@@ -21,6 +21,9 @@ HISTORY_MONTHS = 6
 # Of several bars for one day, the greatest by these columns is the provider's last word.
 BAR_PRECEDENCE = ["fetched_at", "ts", "close", "open", "high", "low"]
 
+# A symbol's bars spread over all the days they cover, so it takes many before one day is too much for a task.
+MAX_SYMBOL_BARS = 2_000_000
+
 
 def trailing_period(as_of: dt.date, months: int = HISTORY_MONTHS) -> Column:
     """Whether a bar's day lies in the `months` that end with `as_of`, both ends included."""
@@ -77,21 +80,24 @@ def newest_closes(closes: DataFrame) -> DataFrame:
     return closes.groupBy("symbol", "date").agg(newest).select("symbol", "date", "newest.*")
 
 
-def price_version_history(bars: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+def _versions(closes: DataFrame, block_rows: int | None = None) -> DataFrame:
+    day = ["symbol", "date"]
+    over_fetches = partial(with_neighbours, keys=day, order_by=["fetched_at"], reach=1, block_rows=block_rows)
+    per_fetch = closes.groupBy(*day, "fetched_at").agg(F.max(F.struct("ts", "close"))["close"].alias("close"))
+    compared = over_fetches(per_fetch, columns=lambda window: {"previous": F.lag("close").over(window)})
+    changes = compared.where(~F.col("close").eqNullSafe(F.col("previous")))
+    spans = over_fetches(
+        changes, columns=lambda window: {"valid_to": F.lead("fetched_at").over(window)}, place="version"
+    )
+    return spans.select(*day, "version", "close", F.col("fetched_at").alias("valid_from"), "valid_to")
+
+
+def price_version_history(bars: DataFrame, max_group_rows: int = MAX_SYMBOL_BARS) -> DataFrame:
     """Every version of a daily close that the provider sent, valid from its first fetch to the next version's."""
-    day, in_order = ["symbol", "date"], ["fetched_at"]
-
-    def versions(closes: DataFrame, block_rows: int | None) -> DataFrame:
-        per_fetch = closes.groupBy(*day, "fetched_at").agg(F.max(F.struct("ts", "close"))["close"].alias("close"))
-        compared = with_neighbours(
-            per_fetch, day, in_order, 1, lambda window: {"previous": F.lag("close").over(window)}, block_rows
-        )
-        changes = compared.where(~F.col("close").eqNullSafe(F.col("previous")))
-        return with_neighbours(
-            changes, day, in_order, 1, lambda window: {
-                "valid_to": F.lead("fetched_at").over(window)
-            }, block_rows, "version"
-        )
-
-    history = by_group_size(dated_closes(bars), "symbol", versions, max_group_rows)
-    return history.select(*day, "version", "close", F.col("fetched_at").alias("valid_from"), "valid_to")
+    return by_group_size(
+        dated_closes(bars),
+        "symbol",
+        ordinary=lambda closes: _versions(closes.repartition("symbol", "date")),
+        oversized=lambda closes: _versions(closes, min(max_group_rows, MAX_GROUP_ROWS)),
+        max_rows=max_group_rows,
+    )

@@ -16,7 +16,8 @@ _NUMBER_TYPES = "'BIGINT', 'UBIGINT', 'DOUBLE'"
 def records(table: str, array: str) -> str:
     """Every element `r` of the good responses in `table`, with its position."""
     return f"""
-        SELECT response_id, symbol, fetched_at, page, (generate_subscripts(items, 1) - 1)::INT AS pos, unnest(items) AS r
+        SELECT response_id, symbol, fetched_at, page, (generate_subscripts(items, 1) - 1)::INT AS pos,
+            unnest(items) AS r
         FROM (SELECT *, CASE WHEN {GOOD} THEN json_extract(body, '$.{array}[*]') END AS items FROM {table})"""
 
 
@@ -58,7 +59,8 @@ insider_records AS (
                  ELSE {_cents("r->>'transactionPrice'")} END AS transaction_price,
             {_share_count("share")} AS share, {_share_count("change")} AS change,
             CASE WHEN json_type(r) IS DISTINCT FROM 'OBJECT' THEN 'bad_record'
-                 WHEN coalesce(r->>'filingDate', '') = '' OR coalesce(r->>'transactionDate', '') = '' THEN 'missing_date'
+                 WHEN coalesce(r->>'filingDate', '') = '' OR coalesce(r->>'transactionDate', '') = ''
+                     THEN 'missing_date'
                  WHEN filing_date IS NULL OR transaction_date IS NULL THEN 'bad_date'
                  WHEN transaction_price IS NULL THEN 'bad_price' ELSE 'ok' END AS outcome
         FROM ({records("insider_responses", "data")})))"""
@@ -91,7 +93,8 @@ valid_articles AS (
 PAGED_ARTICLES = f"""{VALID_ARTICLES},
 read_pages AS (
     SELECT response_id
-    FROM (SELECT symbol, fetched_at, page, min(response_id) AS response_id FROM news_responses WHERE page >= 1 GROUP BY ALL)
+    FROM (SELECT symbol, fetched_at, page, min(response_id) AS response_id FROM news_responses
+        WHERE page >= 1 GROUP BY ALL)
     WHERE response_id IN (SELECT response_id FROM news_records)
     QUALIFY row_number() OVER (PARTITION BY symbol, fetched_at ORDER BY page) = page),
 paged_articles AS (SELECT * FROM valid_articles JOIN read_pages USING (response_id))"""
@@ -104,7 +107,8 @@ stories AS (
     FROM deliveries QUALIFY row_number() OVER (PARTITION BY url ORDER BY response_id, pos) = 1),
 mentions AS (
     SELECT url, published_day, e->>'symbol' AS symbol,
-        avg(CASE WHEN json_type(e, '$.sentiment_score') IN ({_NUMBER_TYPES}) THEN (e->>'sentiment_score')::DOUBLE END) AS score
+        avg(CASE WHEN json_type(e, '$.sentiment_score') IN ({_NUMBER_TYPES})
+            THEN (e->>'sentiment_score')::DOUBLE END) AS score
     FROM (SELECT url, published_day, unnest(json_extract(r, '$.entities[*]')) AS e FROM stories)
     WHERE json_type(e, '$.symbol') = 'VARCHAR' GROUP BY ALL)"""
 
@@ -198,7 +202,8 @@ WITH sent AS (
     SELECT 'dividends' AS feed, symbol, r->>'dividend' AS amount FROM ({records("dividend_responses", "historical")})
     UNION ALL SELECT 'insider', symbol, r->>'transactionPrice' FROM ({records("insider_responses", "data")})),
 converted AS (
-    SELECT feed, symbol, {_cents("amount")} AS loaded, round(try_cast(amount AS DECIMAL(34, 16)) * 100) AS written FROM sent)
+    SELECT feed, symbol, {_cents("amount")} AS loaded, round(try_cast(amount AS DECIMAL(34, 16)) * 100) AS written
+    FROM sent)
 SELECT feed, symbol, count(*) AS amounts, count(*) FILTER (loaded <> written) AS differing,
     sum(loaded)::BIGINT AS loader_cents, sum(written)::BIGINT AS true_cents
 FROM converted WHERE loaded IS NOT NULL GROUP BY ALL

@@ -1,7 +1,7 @@
 """Predicting whether a ticker's next close will be higher, from its returns, insider filings and news.
 
-A day's signals use only what was public at its close. Filings and stories carry no time of day, so they count
-from the day after they appeared; a filing counts by when it was filed, not by when the trade was made.
+A forecast is made at the end of a UTC day and uses only what was public by then. An insider trade therefore
+counts from the day it was filed, not from the day it was made.
 """
 
 from __future__ import annotations
@@ -61,8 +61,8 @@ def direction_cases(closes: DataFrame, trades: DataFrame, news_days: DataFrame)
     stories = news_days.select("stock_id", "date", "stories", (F.col("sentiment") * F.col("stories")).alias("tone"))
 
     def leaning(amount: str, count: str, days: int) -> Column:
-        """The mean `amount` per event over the past days, pulled toward 0 when there were few events."""
-        past = Window.partitionBy("stock_id").orderBy(F.unix_date("date")).rangeBetween(-days, -1)
+        """The mean `amount` per event over the latest days, pulled toward 0 when there were few events."""
+        past = Window.partitionBy("stock_id").orderBy(F.unix_date("date")).rangeBetween(1 - days, 0)
         return F.zeroifnull(F.sum(amount).over(past) / (F.sum(count).over(past) + 1))
 
     event_signals = {

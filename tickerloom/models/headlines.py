@@ -1,6 +1,6 @@
 """Estimating an article's sentiment from its title, for the articles that the provider left unscored.
 
-The model is a ridge regression on hashed words and word pairs, so its size doesn't depend on the data's.
+The model is an elastic-net regression on hashed words and word pairs, so its size doesn't depend on the data's.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from tickerloom.session import checkpoint
 HASHED_TERMS = 1 << 16
 HOLD_OUT_EVERY = 5
 
+_PENALTY_EXAMPLES = 2
+
 
 def _with_features(articles: DataFrame, width: int) -> DataFrame:
     words = F.col("words")
@@ -30,9 +32,12 @@ def _with_features(articles: DataFrame, width: int) -> DataFrame:
 
 def train_headline_model(scored: DataFrame, model_path: str) -> None:
     """Learn the sentiment in `actual` from `title`, and save the model."""
-    examples = _with_features(scored.select("title", F.col("actual").alias("label")), HASHED_TERMS)
-    ridge = LinearRegression(regParam=1e-4, standardization=False, solver="l-bfgs", maxIter=25, tol=1e-4)
-    fit_and_save(ridge, checkpoint(examples.drop("title")), HASHED_TERMS, model_path)
+    labelled = scored.select("title", F.col("actual").alias("label"))
+    examples = checkpoint(_with_features(labelled, HASHED_TERMS).drop("title"))
+    # The penalty weighs as much as a fixed number of examples, so it fades as evidence accumulates.
+    penalty = _PENALTY_EXAMPLES / max(examples.count(), 1)
+    estimator = LinearRegression(regParam=penalty, elasticNetParam=0.5, standardization=False, maxIter=25, tol=1e-4)
+    fit_and_save(estimator, examples, HASHED_TERMS, model_path)
 
 
 def score_headlines(articles: DataFrame, model_path: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Sliding windows over raw rows, where one group may be too large for a task."""
+"""Finding the groups that are too large for one task, and sliding windows that cope with them."""
 
 from __future__ import annotations
 
@@ -10,25 +10,26 @@ from pyspark.sql import functions as F
 from tickerloom.operators.numbering import ROW_NO, number_rows
 from tickerloom.session import materialize
 
-MAX_GROUP_ROWS = 1_000_000
+MAX_GROUP_ROWS = 100_000
 
 
 def by_group_size(
-    rows: DataFrame, key: str, compute: Callable[[DataFrame, int | None], DataFrame], max_rows: int = MAX_GROUP_ROWS
+    rows: DataFrame,
+    key: str,
+    ordinary: Callable[[DataFrame], DataFrame],
+    oversized: Callable[[DataFrame], DataFrame],
+    max_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
-    """Apply `compute(rows, block_rows)` to ordinary and to oversized groups, and unite the results.
+    """Transform the groups of more than `max_rows` rows with `oversized`, the rest with `ordinary`, and unite them.
 
-    Ordinary groups arrive partitioned by `key`, with `block_rows` None. Only if a count finds groups of more than
-    `max_rows` rows is `compute` called for those too, with the size of the blocks to cut them into. Rows with a
-    null key belong to no group and drop out.
+    The groups are counted at once, in a job that shuffles only partial counts. Rows with a null key drop out.
     """
     rows = rows.where(F.col(key).isNotNull())
-    oversized = rows.groupBy(key).count().where(F.col("count") > max_rows).select(key)
-    if oversized.isEmpty():
-        return compute(rows.repartition(key), None)
-    oversized = materialize(oversized)
-    ordinary = compute(rows.join(oversized, key, "left_anti").repartition(key), None)
-    return ordinary.unionByName(compute(rows.join(oversized, key, "left_semi"), max_rows))
+    hot_keys = rows.groupBy(key).count().where(F.col("count") > max_rows).select(key)
+    if hot_keys.isEmpty():
+        return ordinary(rows)
+    hot_keys = materialize(hot_keys)
+    return ordinary(rows.join(hot_keys, key, "left_anti")).unionByName(oversized(rows.join(hot_keys, key, "left_semi")))
 
 
 def with_neighbours(

@@ -29,6 +29,7 @@ from tickerloom.feeds.responses import (
     stop_at_first_error,
 )
 from tickerloom.operators.claims import claim_in_turn
+from tickerloom.operators.incremental import known_rows
 from tickerloom.operators.numbering import ROW_NO, Numbered, number_rows
 from tickerloom.operators.top_rows import first_rows
 from tickerloom.plans.appends import FEED_TABLES, append_articles, append_facts
@@ -165,8 +166,7 @@ def ingest_news(
         pages = responses.join(fetches, ["symbol", "fetched_at"], "left_semi")
         entries = checkpoint(scan_news_pages(pages, language))
         articles = accepted_records(entries)
-        offered_urls, known_urls = articles.select("url").distinct(), store.read("news").select("url").distinct()
-        stored = materialize(offered_urls.join(known_urls, "url", "left_semi"))
+        stored = materialize(known_rows(store.read("news"), articles, ["url"]).select("url").distinct())
         taken = news_quota(articles.join(stored, "url", "left_anti").join(watched.symbols, "symbol"), watched, quota)
         duplicates = (
             articles.join(stored.union(taken.rows.select("url").dropna()), "url", "left_semi")

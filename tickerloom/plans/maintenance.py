@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.feeds.prices import BAR_PRECEDENCE, has_all_prices, project_ohlc
+from tickerloom.functions.dates import bar_date_key
 from tickerloom.operators.dimension import of_known_stocks, resolve_stock_ids
 from tickerloom.operators.numbering import ROW_NO, number_rows
 from tickerloom.operators.top_rows import first_rows
-from tickerloom.session import materialize, run_together
+from tickerloom.session import broadcast_if_small, run_together
 from tickerloom.sources import Store
 from tickerloom.sources.schemas import DIVIDEND_COLUMNS, FILING_COLUMNS, PRICE_COLUMNS, STORE_COLUMNS, STORE_KEYS
+from tickerloom.sources.table import new_batch_name
 
 # What makes two rows of a table the same fact.
 FACT_IDENTITY = {
@@ -22,6 +24,8 @@ FACT_IDENTITY = {
     "insider_transactions": ["stock_id", *FILING_COLUMNS],
 }
 
+_COMPACTION = "compaction-at-commit-"
+
 
 def first_copies(rows: DataFrame, table: str) -> DataFrame:
     """Of the rows that state the same fact, the one with the lowest key. Nulls compare equal."""
@@ -30,56 +34,61 @@ def first_copies(rows: DataFrame, table: str) -> DataFrame:
     return rows.groupBy(*identity).agg(F.min(key).alias(key), *(F.min_by(name, key).alias(name) for name in others))
 
 
-def upsert_price_revisions(store: Store, bars: DataFrame, batch: str) -> DataFrame:
-    """Bring `stock_prices` in line with the provider's newest complete bars, which regular loads never do.
-
-    A missing day is inserted; of a stored day, the first row is corrected and keeps its key. Returns a row per
-    change, with the `price_id` it has now, the `action`, and for updates the `old_price_id` and `old_close`.
-    """
-    table = store.table("stock_prices")
-    if table.has(batch):
-        raise ValueError(f"Batch {batch} has already been applied to stock_prices.")
-    prices = store.read("stock_prices")
-    complete = resolve_stock_ids(project_ohlc(bars.where(F.isnotnull("ts") & has_all_prices())), store.read("stocks"))
+def _revisions(bars: DataFrame, prices: DataFrame, stocks: DataFrame) -> DataFrame:
+    """The newest complete bar of every day that `prices` lacks or whose first row says something else."""
+    complete = resolve_stock_ids(project_ohlc(bars.where(F.isnotnull("ts") & has_all_prices())), stocks)
     newest = first_rows(complete, ["stock_id", "date"], [F.desc(name) for name in BAR_PRECEDENCE])
     stored = first_copies(prices, "stock_prices").select(
         "stock_id", "date", F.col("price_id").alias("old_price_id"), F.struct(*PRICE_COLUMNS).alias("old")
     )
-    differing = (
+    return (
         newest.join(stored, ["stock_id", "date"], "left")
         .where(~F.col("old").eqNullSafe(F.struct(*PRICE_COLUMNS)))
         .select("stock_id", "date", *PRICE_COLUMNS, "old_price_id", F.col("old.close").alias("old_close"))
     )
-    numbered, last_id = run_together(store.spark, lambda: number_rows(differing), lambda: store.last_id("stock_prices"))
-    changes = numbered.rows.withColumn("price_id", F.coalesce("old_price_id", F.col(ROW_NO) + last_id))
-    if numbered.total:
-        unchanged = prices.join(changes, "price_id", "left_anti")
-        table.replace(unchanged.unionByName(changes.select(*prices.columns)), batch, last_id + numbered.total)
+
+
+def upsert_price_revisions(store: Store, bars: DataFrame) -> DataFrame:
+    """Bring `stock_prices` in line with the provider's newest complete bars, which regular loads never do.
+
+    A missing day is inserted; of a stored day, the first row is corrected and keeps its key. History from before
+    the oldest bar is copied without a shuffle. Returns a row per change, with the `price_id` it has now, the
+    `action`, and for updates the `old_price_id` and `old_close`.
+    """
+    prices = store.read("stock_prices")
+    (oldest_bar,), last_id = run_together(
+        store.spark, bars.agg(bar_date_key(F.min("ts"))).first, lambda: store.last_id("stock_prices")
+    )
+    in_reach = F.coalesce(F.col("date") >= oldest_bar, F.lit(False))
+    revisions = number_rows(_revisions(bars, prices.where(in_reach), store.read("stocks")))
+    changes = revisions.rows.withColumn("price_id", F.coalesce("old_price_id", F.col(ROW_NO) + last_id))
+    if revisions.total:
+        replaced = broadcast_if_small(changes.select(F.col("old_price_id").alias("price_id")), revisions.total)
+        unchanged = prices.where(~in_reach).union(prices.where(in_reach).join(replaced, "price_id", "left_anti"))
+        merged = unchanged.unionByName(changes.select(*prices.columns))
+        store.table("stock_prices").replace(merged, new_batch_name("revisions"), last_id + revisions.total)
     action = F.when(F.isnull("old_price_id"), "insert").otherwise("update")
     return changes.select("price_id", action.alias("action"), "old_price_id", "old_close")
 
 
-def _compact_table(store: Store, name: str, batch: str) -> None:
-    table = store.table(name)
-    if table.has(batch):
-        return
-    rows, stocks = store.read(name), store.read("stocks")
-    kept = materialize(of_known_stocks(first_copies(rows, name), stocks))
-    if kept.count() == rows.count():
+def _compact_table(store: Store, name: str) -> None:
+    """The batch is named after the table's state, so a restart recognises its own writes."""
+    table, rows, stocks = store.table(name), store.read(name), store.read("stocks")
+    last_id = store.last_id(name)
+    commits = table.commits()
+    if commits[-1].batch.startswith(_COMPACTION):
         return
-    dropped = rows.join(kept, STORE_KEYS[name], "left_anti").join(stocks, "stock_id", "left")
-    rejects = dropped.select(
-        F.col("ticker").alias("symbol"),
-        F.when(F.isnull("ticker"), "unknown_stock").otherwise("repeated_row").alias("reason"),
-        F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"}).alias("raw"),
-    )
-    store.set_aside(rejects, name, batch)
-    table.replace(kept, batch, store.last_id(name))
+    batch = f"{_COMPACTION}{len(commits)}"
+    raw = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
+    orphans = rows.join(stocks, "stock_id", "left_anti")
+    store.set_aside(orphans.select(F.lit("unknown_stock").alias("reason"), raw.alias("raw")), name, batch)
+    table.replace(of_known_stocks(first_copies(rows, name), stocks), batch, last_id)
 
 
-def compact_store(store: Store, batch: str) -> None:
-    """Rewrite prices, dividends and filings without repeats and orphans, which move to the quarantine.
+def compact_store(store: Store) -> None:
+    """Rewrite prices, dividends and filings without repeats, and move their orphans to the quarantine.
 
-    Kept rows are unchanged, the keys of dropped rows are never handed out again, and a clean table is left alone.
+    Kept rows are unchanged and the keys of dropped rows are never handed out again. A table to which nothing has
+    been written since its last compaction is left alone.
     """
-    run_together(store.spark, *(partial(_compact_table, store, name, batch) for name in FACT_IDENTITY))
+    run_together(store.spark, *(partial(_compact_table, store, name) for name in FACT_IDENTITY))

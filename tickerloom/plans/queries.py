@@ -129,7 +129,7 @@ def merge_insider_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that merging the provider's newest prices inserts or corrects."""
     store = working_copy(spark, data_dir, "stocks", "stock_prices")
-    changes = maintenance.upsert_price_revisions(store, read_table(spark, data_dir, "price_bars"), DRY_RUN)
+    changes = maintenance.upsert_price_revisions(store, read_table(spark, data_dir, "price_bars"))
     changed = with_ticker(store.read("stock_prices").join(changes, "price_id"), store.read("stocks"))
     return changed.select("ticker", "date", "action", "old_price_id", "old_close", *PRICE_COLUMNS)
 
@@ -137,7 +137,7 @@ def upsert_price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table and ticker, the rows before and after compaction and the highest key that is left."""
     original, store = Store(spark, data_dir), working_copy(spark, data_dir, "stocks", *maintenance.FACT_IDENTITY)
-    maintenance.compact_store(store, DRY_RUN)
+    maintenance.compact_store(store)
 
     def before_and_after(table: str) -> DataFrame:
         after = store.read(table).select("stock_id", F.col(STORE_KEYS[table]).alias("kept_id"))

@@ -54,14 +54,16 @@ class Summaries(NamedTuple):
 
 
 def summarise(store: Store) -> Summaries:
+    """Compute each summary once, so that everything made from it shows the same numbers."""
     stocks, prices = store.read("stocks"), store.read("stock_prices")
-    return Summaries(
+    tables = Summaries(
         summaries.closing_price_stats(prices, stocks),
         summaries.total_dividends(store.read("dividends"), stocks),
         summaries.insider_transaction_counts(store.read("insider_transactions"), stocks),
         summaries.average_sentiment(store.read("sentiments"), stocks),
         summaries.price_extremes(prices, stocks),
     )
+    return Summaries(*run_together(store.spark, *(partial(checkpoint, table) for table in tables)))
 
 
 def _printed(name: str, data_type: str) -> Column:
@@ -91,7 +93,7 @@ def report_lines(figures: Summaries, generated_at: dt.datetime) -> DataFrame:
 
 def write_report(lines: DataFrame, path: str) -> None:
     """Write report lines to a new folder of text files, which give the report when joined in name order."""
-    checkpoint(lines).orderBy("block", "part", "ticker").select("line").write.text(path)
+    lines.orderBy("block", "part", "ticker").select("line").write.text(path)
 
 
 class AnalysisFolder:
@@ -136,12 +138,9 @@ def summary_report(store: Store, output_dir: str, generated_at: dt.datetime) ->
 
 
 def run_analysis(store: Store, output_dir: str, generated_at: dt.datetime) -> AnalysisFolder:
-    """Publish the report, four bar-chart data sets and the trend data set. The store is only read.
-
-    Each summary is computed once and feeds both its section and its chart, so the two cannot disagree.
-    """
+    """Publish the report, four bar-chart data sets and the trend data set. The store is only read."""
     stocks, prices = store.read("stocks"), store.read("stock_prices")
-    figures = Summaries(*run_together(store.spark, *(partial(checkpoint, table) for table in summarise(store))))
+    figures = summarise(store)
 
     def write_trend(path: str) -> None:
         checkpoint(summaries.trend_series(prices, stocks)).orderBy("ticker", "date", "price_id").write.parquet(path)

@@ -4,7 +4,14 @@ Bulk loads hand out their keys in no particular order, so their statements leave
 """
 
 from tickerloom.analytics import sql as analytics
-from tickerloom.feeds.sql import ALL_PRICES_FINITE, BAR_DAY, DIVIDEND_RECORDS, IN_PERIOD, INSIDER_RECORDS, PAGED_ARTICLES
+from tickerloom.feeds.sql import (
+    ALL_PRICES_FINITE,
+    BAR_DAY,
+    DIVIDEND_RECORDS,
+    IN_PERIOD,
+    INSIDER_RECORDS,
+    PAGED_ARTICLES,
+)
 
 WATCHED = "watched AS (SELECT symbol, min(symbol_rank) AS symbol_rank FROM watchlist GROUP BY symbol)"
 
@@ -35,7 +42,8 @@ taken_{feed} AS (
     SELECT *, (row_number() OVER (PARTITION BY symbol ORDER BY pos))::INT AS seq
     FROM {feed}_records JOIN watched USING (symbol)
     WHERE outcome = 'ok' AND NOT after_error
-        AND response_id IN (SELECT last(response_id ORDER BY fetched_at, response_id) FROM {feed}_responses GROUP BY symbol)
+        AND response_id IN (SELECT last(response_id ORDER BY fetched_at, response_id)
+            FROM {feed}_responses GROUP BY symbol)
     QUALIFY seq <= {quota})"""
 
 
@@ -47,7 +55,8 @@ def _taken_articles(name: str, stored_urls: str = "SELECT url FROM news") -> str
         list({{'url': url, 'title': title, 'sentiment': sentiment}} ORDER BY page, pos) AS offered
     FROM (
         SELECT * FROM paged_articles JOIN watched USING (symbol)
-        SEMI JOIN (SELECT symbol, max(fetched_at) AS fetched_at FROM news_responses GROUP BY ALL) USING (symbol, fetched_at)
+        SEMI JOIN (SELECT symbol, max(fetched_at) AS fetched_at FROM news_responses GROUP BY ALL)
+            USING (symbol, fetched_at)
         ANTI JOIN ({stored_urls}) USING (url)
         QUALIFY url IS NULL OR row_number() OVER (PARTITION BY symbol, url ORDER BY page, pos) = 1)
     GROUP BY symbol, symbol_rank),
@@ -59,7 +68,8 @@ def _taken_articles(name: str, stored_urls: str = "SELECT url FROM news") -> str
         SELECT o.*, list_concat(t.gone, [a.url FOR a IN t.took]) AS gone
         FROM {name}_turns t JOIN {name}_offers o ON o.turn = t.turn + 1)),
 {name} AS (
-    SELECT symbol, symbol_rank, generate_subscripts(took, 1)::INT AS seq, unnest(took, recursive := true) FROM {name}_turns)"""
+    SELECT symbol, symbol_rank, generate_subscripts(took, 1)::INT AS seq, unnest(took, recursive := true)
+    FROM {name}_turns)"""
 
 
 def _new_key(key: str, *tables: str, quota: int = 6) -> str:
@@ -198,12 +208,16 @@ GROUP BY ticker
 LOAD_THEN_SUMMARISE_SQL = f"""
 WITH RECURSIVE {REGULAR_LOAD},
 all_stocks AS (SELECT ticker FROM stocks UNION SELECT symbol FROM watched),
-all_prices AS (SELECT ticker, close FROM stock_prices JOIN stocks USING (stock_id) UNION ALL SELECT symbol, close FROM taken_bars),
+all_prices AS (
+    SELECT ticker, close FROM stock_prices JOIN stocks USING (stock_id) UNION ALL SELECT symbol, close FROM taken_bars),
 all_dividends AS (
-    SELECT ticker, dividend FROM dividends JOIN stocks USING (stock_id) UNION ALL SELECT symbol, dividend FROM taken_dividend),
-all_filings AS (SELECT ticker FROM insider_transactions JOIN stocks USING (stock_id) UNION ALL SELECT symbol FROM taken_insider),
+    SELECT ticker, dividend FROM dividends JOIN stocks USING (stock_id)
+    UNION ALL SELECT symbol, dividend FROM taken_dividend),
+all_filings AS (
+    SELECT ticker FROM insider_transactions JOIN stocks USING (stock_id) UNION ALL SELECT symbol FROM taken_insider),
 all_sentiments AS (
-    SELECT ticker, sentiment FROM sentiments JOIN stocks USING (stock_id) UNION ALL SELECT symbol, sentiment FROM taken_articles)
+    SELECT ticker, sentiment FROM sentiments JOIN stocks USING (stock_id)
+    UNION ALL SELECT symbol, sentiment FROM taken_articles)
 SELECT * FROM (
     WITH stocks AS (SELECT ticker AS stock_id, ticker FROM all_stocks),
         stock_prices AS (SELECT ticker AS stock_id, close FROM all_prices),

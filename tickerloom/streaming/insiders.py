@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickerloom.analytics.series import trade_cents
 from tickerloom.feeds.insider import scan_insider_feed
 from tickerloom.functions.dates import key_to_date
+from tickerloom.operators.incremental import new_rows
 from tickerloom.sources.table import Table
 from tickerloom.streaming.job import BatchwiseJob
 
@@ -38,7 +39,7 @@ class LargeTradeAlerts(BatchwiseJob):
             .withColumns({name: key_to_date(F.col(name)) for name in ("filing_date", "transaction_date")})
             .distinct()
         )
-        unreported = large.join(self._alerts.read(), _TRADE, "left_anti")
+        unreported = new_rows(large, self._alerts.read(), _TRADE)
         self._alerts.append(unreported.withColumn("dollars", trade_cents() / 100), str(batch_id))
 
     def read(self) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.operators.incremental import known_rows
 from tickerloom.operators.top_rows import first_rows
 from tickerloom.sources.table import Table
 
@@ -48,7 +49,7 @@ class KeyedTable:
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in `wanted`."""
-        return self._winners(self.table.read().join(wanted, self._keys, "left_semi")).drop("batch_id")
+        return self._winners(known_rows(self.table.read(), wanted, self._keys)).drop("batch_id")
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return first_rows(rows, self._keys, [*self._precedence, F.desc("batch_id")])

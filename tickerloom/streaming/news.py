@@ -10,6 +10,7 @@ from tickerloom.feeds.prices import dated_closes, newest_closes
 from tickerloom.feeds.responses import accepted_records, reject_records, select_watchlist
 from tickerloom.feeds.stories import STORY_SCHEMA, distinct_stories, story_deliveries, story_mentions
 from tickerloom.operators.dimension import with_ticker
+from tickerloom.operators.incremental import new_rows
 from tickerloom.operators.numbering import Numbered, number_rows
 from tickerloom.plans.appends import append_articles
 from tickerloom.plans.watchlist import register_tickers
@@ -26,7 +27,7 @@ _MATCHES = f"url STRING, published_day DATE, {_CLOSES}"
 
 def _record_new_stories(seen: Table, deliveries: DataFrame, batch_id: int) -> DataFrame:
     """Add a batch's unseen stories to `seen` and return them. A repeated batch gets the same answer."""
-    seen.append(distinct_stories(deliveries).join(seen.read(), "url", "left_anti"), str(batch_id))
+    seen.append(new_rows(distinct_stories(deliveries), seen.read(), ["url"]), str(batch_id))
     return seen.read_batch(str(batch_id))
 
 

@@ -57,7 +57,8 @@ STREAM_FEED_OUTAGES_SQL = f"""
 WITH {ALL_RESPONSES},
 failures AS (
     SELECT feed, symbol, fetched_at,
-        if(fetched_at <= lag(fetched_at) OVER (PARTITION BY feed, symbol ORDER BY fetched_at) + INTERVAL 36 HOUR, 0, 1) AS opens
+        if(fetched_at <= lag(fetched_at) OVER (PARTITION BY feed, symbol ORDER BY fetched_at)
+            + INTERVAL 36 HOUR, 0, 1) AS opens
     FROM all_responses WHERE NOT {GOOD})
 SELECT feed, symbol, min(fetched_at) AS first_at, max(fetched_at) AS last_at, count(*) AS failures
 FROM (SELECT *, sum(opens) OVER (PARTITION BY feed, symbol ORDER BY fetched_at) AS outage FROM failures)
