@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import FETCHED, assert_matches_sql, assert_rows, bar, closes_frame, duck, frame, rows_of, weekdays
 from tickerloom.analytics import network, prices, queries, sql
@@ -86,7 +87,9 @@ def test_splits_are_found_and_other_jumps_are_not(spark):
     quotes += [bar("RESTATED", day, close * 2, older) for day, close in zip(days, true)]
     bars = closes_frame(spark, histories)
     bars = bars.withColumns(dict.fromkeys(["open", "high", "low"], bars["close"]))
-    result = split_adjusted_prices(bars, frame(spark, "price_bars", quotes)).toPandas().sort_values(["ticker", "date"])
+    stocks = frame(spark, "stocks", enumerate(histories, start=1))
+    adjusted = split_adjusted_prices(bars, frame(spark, "price_bars", quotes), stocks)
+    result = adjusted.toPandas().sort_values(["ticker", "date"])
 
     found = result.dropna(subset="split_ratio")[["ticker", "date", "split_ratio"]]
     assert_rows(
@@ -101,6 +104,15 @@ def test_splits_are_found_and_other_jumps_are_not(spark):
     np.testing.assert_allclose(result["adjusted_low"] * result["split_factor"], result["close"])
 
 
+def test_a_passing_glitch_of_any_length_never_rescales_the_days_before_it(spark):
+    days = np.arange(60)
+    glitches = {f"G{n}": random_walk(3, 60) * np.where((days >= 30) & (days < 30 + n), 0.5, 1) for n in range(1, 7)}
+    bars = closes_frame(spark, glitches).withColumns(dict.fromkeys(["open", "high", "low"], F.col("close")))
+    stocks = frame(spark, "stocks", enumerate(glitches, start=1))
+    adjusted = split_adjusted_prices(bars, frame(spark, "price_bars", []), stocks)
+    assert_rows(adjusted.where("date < '2024-02-01'").select("split_factor").distinct(), [(1.0,)])
+
+
 def test_split_adjustment_keeps_every_daily_close_of_a_faulty_store(spark, odd_market):
     adjusted = queries.split_adjusted_prices(spark, odd_market).selectExpr(
         "ticker", "date", "adjusted_close * split_factor AS close"

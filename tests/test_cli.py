@@ -28,6 +28,8 @@ def test_from_feeds_to_report(spark, tmp_path, capsys):
     capsys.readouterr()
     cli.main(["sql", store, "SELECT count(*) * 1111 FROM stock_prices"])
     assert "3333" in capsys.readouterr().out
+    cli.main(["price-summary", store, "--output", str(tmp_path / "summary")])
+    assert_rows(spark.read.parquet(str(tmp_path / "summary")), [("A", 0, 3, 3.0, 1.0, 6.0)])
     cli.main(["analyse", store, str(tmp_path / "analysis")])
     report = "".join(part.read_text() for part in sorted(Path(capsys.readouterr().out.split()[0]).glob("part-*")))
     assert " - A: Avg=$3.0, Min=$1.0, Max=$6.0\n" in report

@@ -2,7 +2,6 @@ import datetime as dt
 from math import nan
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from tests.support import (
     FETCHED,
@@ -19,7 +18,7 @@ from tests.support import (
     write_folder,
     write_rows,
 )
-from tickerloom.plans import ingest
+from tickerloom.plans import ingest, inspection
 from tickerloom.plans.watchlist import register_tickers
 from tickerloom.sources import Feeds, Store
 from tickerloom.sources.schemas import STORE_SCHEMAS
@@ -136,7 +135,7 @@ def loaded(spark, tmp_path_factory, feeds):
 def test_a_load_reports_what_it_took_and_refused(loaded, feeds):
     taken = {"prices": 2, "dividends": 1, "insider": 1, "news": 2}
     assert_rows(
-        ingest.load_counts(loaded, feeds.read("watchlist"), "first"),
+        inspection.load_counts(loaded, feeds.read("watchlist"), "first"),
         [row for feed, rows in taken.items() for row in (("A", feed, 0, rows), ("SILENT", feed, 0, 0))],
     )
     reasons = {
@@ -145,7 +144,16 @@ def test_a_load_reports_what_it_took_and_refused(loaded, feeds):
         "insider": "http_failed",
         "news": "duplicate_url",
     }
-    assert_rows(ingest.reject_counts(loaded, "first"), [(*reason, 1, 1) for reason in reasons.items()])
+    assert_rows(inspection.reject_counts(loaded, "first"), [(*reason, 1, 1) for reason in reasons.items()])
+
+
+def test_a_store_is_compared_with_its_former_self(spark, loaded, feeds, empty_market):
+    added = inspection.additions_since(Store(spark, empty_market), loaded, feeds.read("watchlist"))
+    assert_rows(added, [("A", 2, 1, 25, 1, 2, 2), ("SILENT", 0, 0, 0, 0, 0, 0)])
+    news_columns = inspection.describe_store(loaded).where("table_name = 'news'").drop("table_name")
+    assert_rows(
+        news_columns, [("news_id", 1, "bigint", 2, 2), ("url", 2, "string", 2, 1), ("title", 3, "string", 2, 2)]
+    )
 
 
 def test_a_new_load_moves_on_in_prices_and_news_but_repeats_the_rest(spark, tmp_path, loaded, feeds):
@@ -185,6 +193,6 @@ def test_the_next_load_gives_abandoned_articles_their_sentiments(spark, tmp_path
 def test_an_unreadable_feed_does_not_hold_up_the_others(spark, tmp_path):
     for name in FEEDS.keys() - {"news_responses"}:
         write_rows(tmp_path / "feeds" / f"{name}.parquet", name, FEEDS[name])
-    with pytest.raises(AnalysisException, match="news_responses"):
+    with pytest.raises(FileNotFoundError, match="news_responses"):
         load(spark, tmp_path / "store", Feeds(spark, str(tmp_path / "feeds")), "first")
     assert [len(rows) for rows in contents(Store(spark, str(tmp_path / "store"))).values()] == [2, 2, 1, 1, 0, 0]

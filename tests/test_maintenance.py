@@ -122,3 +122,16 @@ def test_the_price_summary_merges_loads_and_counts_each_once(spark, tmp_path):
         PriceSummary(spark, str(tmp_path)).read(),
         [("A", 1, 3, 3.0, -1.0, 8.0), ("B", 1, 1, 5.0, 5.0, 5.0), ("C", 0, 1, 4.0, 4.0, 4.0)],
     )
+
+
+def test_the_price_summary_follows_appends_and_starts_over_after_a_rewrite(spark, tmp_path):
+    store = Store(spark, write_folder(tmp_path, stocks=[(1, "A")], stock_prices=[price(1, 1, MONDAY, 2.0)]))
+    summary = PriceSummary(spark, str(tmp_path / "summary"))
+    summary.catch_up(store)
+    store.append_rows("stock_prices", number_rows(frame(spark, "stock_prices", [price(0, 1, MONDAY, 8.0)])), "load")
+    for _ in range(2):
+        summary.catch_up(store)
+        assert_rows(summary.read(), [("A", 1, 2, 5.0, 2.0, 8.0)])
+    maintenance.compact_store(store)
+    summary.catch_up(store)
+    assert_rows(summary.read(), [("A", 0, 1, 2.0, 2.0, 2.0)])

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import Stopped, assert_matches_sql, duck, rows_of, stop_before_commit, write_folder
+from tests.support import Stopped, assert_matches_sql, assert_rows, duck, rows_of, stop_before_commit, write_folder
 from tickerloom.analytics import queries as analytics
 from tickerloom.analytics import sql
 from tickerloom.plans import queries, report
@@ -111,6 +111,15 @@ def test_an_analysis_run_replaces_the_one_before_wholly_or_not_at_all(spark, sto
     stored_files = sorted(Path(store.root).rglob("*"))
     report.run_analysis(store, output_dir, GENERATED_AT)
     assert report_text(folder) == EXPECTED
+    described = folder.describe().where("output_name IN ('report', 'total_dividends', 'trend')")
+    assert_rows(
+        described,
+        [
+            ("report", 30, None, None, None, None),
+            ("total_dividends", 3, 3, 3, 0.0, 5.4),
+            ("trend", 3, 1, 0, None, None),
+        ],
+    )
     for metric in report.BAR_CHARTS:
         assert_matches_sql(
             folder.read_chart(metric), store.root, f"FROM ({sql.BAR_SERIES_SQL}) WHERE metric = '{metric}'"

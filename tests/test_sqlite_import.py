@@ -1,0 +1,51 @@
+import sqlite3
+from contextlib import closing
+
+import pytest
+
+from tests.odd_market import odd_tables
+from tests.support import assert_rows
+from tickerloom import cli
+from tickerloom.analytics import queries
+from tickerloom.sources import Store
+from tickerloom.sources.schemas import STORE_SCHEMAS
+from tickerloom.sources.sqlite_import import SQLITE_TABLES, import_sqlite, scan_sqlite_table
+
+
+@pytest.fixture
+def database(tmp_path):
+    path, tables = str(tmp_path / "old market.db"), odd_tables()
+    with closing(sqlite3.connect(path)) as connection, connection:
+        for name, table in SQLITE_TABLES.items():
+            columns = STORE_SCHEMAS[name].replace("BIGINT", "INTEGER PRIMARY KEY", 1).replace("STRING", "TEXT")
+            connection.execute(f"CREATE TABLE {table} ({columns})")
+            connection.executemany(f"INSERT INTO {table} VALUES ({','.join('?' * len(tables[name][0]))})", tables[name])
+    return path
+
+
+def ask(database: str, statement: str) -> list[tuple]:
+    with closing(sqlite3.connect(database)) as connection, connection:
+        return connection.execute(statement).fetchall()
+
+
+def test_an_import_is_an_exact_copy_that_can_be_queried_and_extended(spark, database, tmp_path):
+    for _ in range(2):
+        cli.main(["import", str(tmp_path / "store"), database])
+    store = Store(spark, str(tmp_path / "store"))
+    for name, table in SQLITE_TABLES.items():
+        assert_rows(store.read(name), ask(database, f"SELECT * FROM {table}"))
+    counts = "SELECT ticker, count(*) FROM InsiderTransactions NATURAL JOIN Stocks GROUP BY 1"
+    assert_rows(queries.insider_transaction_counts(spark, store.root), ask(database, counts))
+    assert [(store.last_id("dividends"),)] == ask(database, "SELECT max(dividend_id) FROM Dividends")
+
+
+def test_key_ranges_cover_every_row_and_mistyped_values_become_null(spark, database):
+    ask(database, "UPDATE InsiderTransactions SET share = 'many' WHERE share IS NULL")
+    scanned = scan_sqlite_table(spark, database, "insider_transactions", keys_a_task=301)
+    expected = ask(database, "SELECT transaction_id, nullif(share, 'many') FROM InsiderTransactions")
+    assert_rows(scanned.select("transaction_id", "share"), expected)
+
+
+def test_a_store_in_use_is_not_imported_into(spark, database, empty_market):
+    with pytest.raises(FileExistsError):
+        import_sqlite(Store(spark, empty_market), database)

@@ -1,4 +1,5 @@
 import datetime as dt
+import json
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,7 +9,7 @@ import pytest
 from tests.support import FETCHED, Stopped, assert_rows, frame, stop_before_commit, write_folder, write_rows
 from tickerloom.operators.numbering import number_rows
 from tickerloom.session import run_together, scratch_path, shared_folder
-from tickerloom.sources import Store
+from tickerloom.sources import Feeds, Store
 from tickerloom.sources.feed_files import scan_price_bars
 from tickerloom.sources.schemas import STORE_SCHEMAS
 from tickerloom.sources.table import ConcurrentWriteError, Table
@@ -34,6 +35,15 @@ def test_a_batch_is_written_once_and_counts_only_when_whole(spark, tmp_path):
     assert all(Path(path).exists() for path in old_paths)
 
 
+def test_many_batches_are_consolidated_without_being_forgotten(spark, tmp_path):
+    table = Table(spark, str(tmp_path), "n INT")
+    for number in (1, 2, 3, 1):
+        table.consolidate(max_batches=2)
+        table.append(numbers(spark, number), str(number))
+    assert len(table.paths()) == 1
+    assert_rows(table.read(), [(1,), (2,), (3,)])
+
+
 def test_a_job_cannot_commit_over_what_another_wrote_meanwhile(spark, tmp_path):
     folder, ticker = write_folder(tmp_path), number_rows(frame(spark, "ticker STRING", [("A",)]))
     slow, fast = Store(spark, folder), Store(spark, folder)
@@ -118,6 +128,15 @@ def test_csv_bars_with_other_columns_are_refused(spark, tmp_path):
         scan_price_bars(spark, str(tmp_path), "csv").collect()
 
 
+def test_a_feed_folder_may_mix_formats(spark, tmp_path):
+    (tmp_path / "watchlist.csv").write_text("symbol_rank,symbol\n1,A \n")
+    saved = {"response_id": 1, "symbol": "A ", "fetched_at": f"{FETCHED}", "page": 1, "body": '{\n"data": []}'}
+    (tmp_path / "news_responses.json").write_text(json.dumps(saved))
+    feeds = Feeds(spark, str(tmp_path))
+    assert_rows(feeds.read("watchlist"), [(1, "A ")])
+    assert_rows(feeds.read("news_responses"), [(1, "A ", FETCHED, 1, None, saved["body"])])
+
+
 def test_scratch_paths_lie_in_the_checkpoint_folder(spark):
     assert scratch_path(spark, "rows").startswith(spark.sparkContext.getCheckpointDir())
 

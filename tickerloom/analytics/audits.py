@@ -11,8 +11,8 @@ from tickerloom.analytics.series import history
 from tickerloom.feeds.prices import has_all_prices, is_out_of_range
 from tickerloom.functions.dates import key_to_date
 from tickerloom.functions.numbers import finite, total
-from tickerloom.operators.day_sets import day_sets
-from tickerloom.operators.dimension import all_stocks_with, of_known_stocks, with_ticker
+from tickerloom.operators.day_sets import day_sets, listed_days
+from tickerloom.operators.dimension import all_stocks_with, with_ticker
 from tickerloom.session import checkpoint
 from tickerloom.sources.schemas import DIVIDEND_COLUMNS, FILING_COLUMNS
 
@@ -129,12 +129,10 @@ def price_gaps(prices: DataFrame, stocks: DataFrame) -> DataFrame:
 
     The trading calendar has a row per date, so it is small enough to number in one task and to broadcast.
     """
-    days = prices.select("stock_id", "date")
+    sets = checkpoint(with_ticker(day_sets(prices), stocks))
     in_order = Window.orderBy("date")
     calendar = (
-        of_known_stocks(days, stocks)
-        .select("date")
-        .distinct()
+        listed_days(sets.groupBy("word").agg(F.bit_or("days").alias("days")))
         .withColumn("day", key_to_date(F.col("date")))
         .dropna()
         .select(
@@ -149,5 +147,5 @@ def price_gaps(prices: DataFrame, stocks: DataFrame) -> DataFrame:
         "gap_end": F.col("day_before"),
         "missing_days": F.col("day_no") - F.lag("day_no").over(history()) - 1,
     }
-    gaps = days.distinct().join(F.broadcast(calendar), "date").withColumns(gap).where(F.col("missing_days") > 0)
-    return with_ticker(gaps, stocks).select("ticker", *gap)
+    days = listed_days(sets.repartition("stock_id")).join(F.broadcast(calendar), "date")
+    return days.withColumns(gap).where(F.col("missing_days") > 0).select("ticker", *gap)

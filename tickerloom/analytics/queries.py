@@ -187,7 +187,7 @@ def trend_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars with detected stock splits taken out."""
     bars = _closes(spark, data_dir, "open", "high", "low")
-    return splits.split_adjusted_prices(bars, read_table(spark, data_dir, "price_bars"))
+    return splits.split_adjusted_prices(bars, *read_tables(spark, data_dir, "price_bars", "stocks"))
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,8 @@ def stories_lost_to_other_tickers(
     deliveries: DataFrame, sentiments: DataFrame, news: DataFrame, stocks: DataFrame
 ) -> DataFrame:
     """How many urls in a symbol's feed it can never load, per ticker under which they are stored instead."""
-    credited = sentiments.select("news_id", "stock_id").join(news, "news_id").select("url", "stock_id").distinct()
+    links = sentiments.select("news_id", "stock_id").distinct()
+    credited = links.join(news, "news_id").select("url", "stock_id").distinct()
     credits = materialize(with_ticker(credited.dropna(), stocks).select("url", "ticker"))
     not_own = (
         deliveries.select("url", "symbol")

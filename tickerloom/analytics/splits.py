@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickerloom.analytics.series import history
 from tickerloom.feeds.prices import dated_closes, newest_closes
 from tickerloom.functions.numbers import is_positive
+from tickerloom.operators.dimension import resolve_stock_ids
 from tickerloom.sources.schemas import PRICE_COLUMNS
 
 # New shares per old share in the splits that companies commonly declare; a reverse split is the reciprocal.
@@ -36,42 +37,65 @@ def _nearest_ratio(log_drop: Column) -> Column:
 
 def _with_price_jumps(bars: DataFrame) -> DataFrame:
     """Add `split_ratio` on the days when the close moves to a new level that only a split explains."""
-    close, drop, usual, ratio = F.col("close"), F.col("drop"), F.col("usual_move"), F.col("ratio")
+    close, previous = F.col("close"), F.lag("close").over(history())
     level_before = F.avg(F.log(close)).over(history().rowsBetween(-_CONFIRMING_DAYS, -1))
-    level_after = F.avg(F.log(close)).over(history().rowsBetween(1, _CONFIRMING_DAYS))
-    previous = F.lag(close).over(history())
-    measured = bars.withColumns(
-        {
-            "drop": F.log(previous / close),
-            "level_drop": level_before - level_after,
-            "tick": 0.01 / F.least(previous, close),
-        }
-    )
+    level_after = F.avg(F.log(close)).over(history().rowsBetween(0, _CONFIRMING_DAYS - 1))
+    measures = {
+        "drop": F.log(previous / close),
+        "level_drop": F.when(F.lead(close).over(history()).isNotNull(), level_before - level_after),
+        "tick": 0.01 / F.least(previous, close),
+    }
+
+    drop, size, usual, ratio = F.col("drop"), F.abs("drop"), F.col("usual_move"), F.col("ratio")
     # Moves are capped at ten percent here, so that the splits themselves don't make a stock look restless.
-    usual_move = F.avg(F.when(F.abs(drop) > 0.1, 0.1).otherwise(F.abs(drop))).over(Window.partitionBy("stock_id"))
-    slack = _SLACK_USUAL_MOVES * usual + _BASIS_SLACK
+    usual_move = F.avg(F.when(size > 0.1, 0.1).otherwise(size)).over(Window.partitionBy("stock_id"))
     is_split = (
-        (F.abs(drop) >= _MIN_USUAL_MOVES * F.greatest(usual, "tick"))
-        & (F.abs(drop - F.log(ratio)) <= F.least(slack, F.abs(drop) / 4))
-        & (F.abs(F.col("level_drop") - F.log(ratio)) <= F.abs(drop) / 4)
+        (size >= _MIN_USUAL_MOVES * F.greatest(usual, "tick"))
+        & (F.abs(drop - F.log(ratio)) <= F.least(_SLACK_USUAL_MOVES * usual + _BASIS_SLACK, size / 4))
+        & (F.abs(F.col("level_drop") - F.log(ratio)) <= size / 4)
     )
     return (
-        measured.withColumns({"usual_move": usual_move, "ratio": _nearest_ratio(drop)})
-        .withColumn("split_ratio", F.when(is_split, ratio))
-        .select(*bars.columns, "split_ratio")
+        bars.withColumns(measures)
+        .withColumns({"usual_move": usual_move, "ratio": _nearest_ratio(drop)})
+        .select(*bars.columns, F.when(is_split, ratio).alias("split_ratio"))
     )
 
 
-def _latest_quotes(price_bars: DataFrame) -> DataFrame:
-    """Per symbol and day, the close in that symbol's newest fetch. Older fetches may be on an older basis."""
-    daily = newest_closes(dated_closes(price_bars).where(F.col("close") > 0))
-    newest = daily.withColumn(
-        "newest", F.max("fetched_at").over(Window.partitionBy("symbol"))
-    ).where("fetched_at = newest")
-    return newest.select(F.col("symbol").alias("ticker"), "date", F.col("close").alias("quote"))
+def _with_latest_quotes(bars: DataFrame, price_bars: DataFrame, stocks: DataFrame) -> DataFrame:
+    """Add `quote`, the day's close in the symbol's newest fetch. Older fetches may be on an older basis.
+
+    A symbol's quotes travel as one map from day to close, so the bars stay partitioned by stock.
+    """
+    days = F.collect_list(F.struct("date", "close", "fetched_at"))
+    quotes = (
+        newest_closes(dated_closes(price_bars).where(F.col("close") > 0))
+        .groupBy("symbol")
+        .agg(days.alias("days"), F.max("fetched_at").alias("newest"))
+        .withColumn("days", F.filter("days", lambda day: day["fetched_at"] == F.col("newest")))
+        .select("symbol", F.map_from_arrays("days.date", "days.close").alias("quotes"))
+    )
+    quoted = bars.join(resolve_stock_ids(quotes, stocks), "stock_id", "left")
+    return quoted.select(*bars.columns, F.try_element_at("quotes", F.col("date")).alias("quote"))
+
 
+def _with_split_factors(bars: DataFrame) -> DataFrame:
+    """Add the `restated_ratio` by which quotes still differ after the jumps, and the `split_factor` of both."""
+    stock = Window.partitionBy("stock_id")
+    later = stock.orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
+    jumps, gap, ratio = F.col("later_jumps"), F.col("gap"), F.col("restated_ratio")
+    latest_gaps = F.when(F.col("later_quotes") < _CONFIRMING_DAYS, F.log(F.col("close") / jumps / F.col("quote")))
+    return (
+        bars.withColumn("later_jumps", F.coalesce(F.product("split_ratio").over(later), F.lit(1.0)))
+        .withColumn("later_quotes", F.count("quote").over(later))
+        .withColumn("gap", latest_gaps)
+        .withColumn("gap", F.when(F.count(gap).over(stock) == _CONFIRMING_DAYS, F.median(gap).over(stock)))
+        .withColumn("restated_ratio", _nearest_ratio(gap))
+        .withColumn("restated_ratio", F.when((gap != 0) & (F.abs(gap - F.log(ratio)) <= _BASIS_SLACK), ratio))
+        .withColumn("split_factor", jumps * F.coalesce(ratio, F.lit(1.0)))
+    )
 
-def split_adjusted_prices(bars: DataFrame, price_bars: DataFrame) -> DataFrame:
+
+def split_adjusted_prices(bars: DataFrame, price_bars: DataFrame, stocks: DataFrame) -> DataFrame:
     """Every daily bar divided by the splits that came after it, so that a history is in today's shares.
 
     `bars` are daily closes with open, high and low. Two kinds of evidence count:
@@ -84,29 +108,11 @@ def split_adjusted_prices(bars: DataFrame, price_bars: DataFrame) -> DataFrame:
 
     `split_factor` is the product of all later splits, and the `adjusted_` prices are the stored ones over it.
     """
-    later = Window.partitionBy("stock_id").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
-    stock = Window.partitionBy("stock_id")
-    factor, gap = F.col("split_factor"), F.col("gap")
-    compared = (
-        _with_price_jumps(bars.join(_latest_quotes(price_bars), ["ticker", "date"], "left"))
-        .withColumns(
-            {
-                "split_factor": F.coalesce(F.product("split_ratio").over(later), F.lit(1.0)),
-                "later_quotes": F.count("quote").over(later),
-            }
-        )
-        .withColumn(
-            "gap", F.when(F.col("later_quotes") < _CONFIRMING_DAYS, F.log(F.col("close") / factor / F.col("quote")))
-        )
-        .withColumn("gap", F.when(F.count(gap).over(stock) == _CONFIRMING_DAYS, F.median(gap).over(stock)))
-        .withColumn("restated_ratio", _nearest_ratio(gap))
-    )
-    restated = F.when((gap != 0) & (F.abs(gap - F.log("restated_ratio")) <= _BASIS_SLACK), F.col("restated_ratio"))
-    adjusted = (
-        F.when(is_positive(F.col(name)), F.col(name) / factor).alias(f"adjusted_{name}") for name in PRICE_COLUMNS
-    )
-    return (
-        compared.withColumn("restated_ratio", restated)
-        .withColumn("split_factor", factor * F.coalesce("restated_ratio", F.lit(1.0)))
-        .select("ticker", "date", "close", "split_ratio", "restated_ratio", "split_factor", *adjusted)
+
+    def adjusted(name: str) -> Column:
+        return F.when(is_positive(F.col(name)), F.col(name) / F.col("split_factor")).alias(f"adjusted_{name}")
+
+    factored = _with_split_factors(_with_latest_quotes(_with_price_jumps(bars), price_bars, stocks))
+    return factored.select(
+        "ticker", "date", "close", "split_ratio", "restated_ratio", "split_factor", *map(adjusted, PRICE_COLUMNS)
     )

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from tickerloom.analytics import queries as analytics_queries
 from tickerloom.feeds import queries as feed_queries
 from tickerloom.models import queries as model_queries
-from tickerloom.plans import backfill, ingest, maintenance, report
+from tickerloom.plans import backfill, ingest, inspection, maintenance, report
 from tickerloom.plans import queries as dry_runs
+from tickerloom.plans.price_summary import PriceSummary
 from tickerloom.plans.watchlist import register_tickers
 from tickerloom.session import build_session, run_together
 from tickerloom.sources import Feeds, Store
-from tickerloom.sources.feed_files import scan_price_bars, stream_feed
+from tickerloom.sources.feed_files import stream_feed
+from tickerloom.sources.sqlite_import import import_sqlite
 from tickerloom.sources.table import new_batch_name
 from tickerloom.streaming import queries as replays
 from tickerloom.streaming.insiders import LargeTradeAlerts
@@ -61,9 +63,9 @@ def _start_load(args: argparse.Namespace) -> str:
 
 
 def _show_load(store: Store, watchlist: DataFrame, load_id: str) -> None:
-    loaded = ingest.load_counts(store, watchlist, load_id).groupBy("feed")
+    loaded = inspection.load_counts(store, watchlist, load_id).groupBy("feed")
     loaded.agg(F.sum("rows_loaded").alias("rows_loaded")).orderBy("feed").show()
-    ingest.reject_counts(store, load_id).orderBy("feed", "reason").show(100)
+    inspection.reject_counts(store, load_id).orderBy("feed", "reason").show(100)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -76,12 +78,11 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     store, feeds = Store(spark, args.store), Feeds(spark, args.feeds)
     watchlist, load_id = feeds.read("watchlist"), _start_load(args)
-    bars = scan_price_bars(spark, args.csv_bars, "csv") if args.csv_bars else feeds.read("price_bars")
     store.create_tables()
     watched = register_tickers(store, watchlist)
     run_together(
         spark,
-        lambda: backfill.backfill_prices(store, bars, watched, load_id, args.as_of),
+        lambda: backfill.backfill_prices(store, feeds.read("price_bars"), watched, load_id, args.as_of),
         lambda: backfill.backfill_news(store, feeds.read("news_responses"), watched, load_id),
         lambda: backfill.merge_dividends(store, feeds.read("dividend_responses"), watched, load_id),
         lambda: backfill.merge_insider_transactions(store, feeds.read("insider_responses"), watched, load_id),
@@ -89,6 +90,10 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     _show_load(store, watchlist, load_id)
 
 
+def _import(spark: SparkSession, args: argparse.Namespace) -> None:
+    import_sqlite(Store(spark, args.store), args.database)
+
+
 def _revise(spark: SparkSession, args: argparse.Namespace) -> None:
     bars = Feeds(spark, args.feeds).read("price_bars")
     changes = maintenance.upsert_price_revisions(Store(spark, args.store), bars)
@@ -111,6 +116,16 @@ def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
         print(published.path(name))
 
 
+def _price_summary(spark: SparkSession, args: argparse.Namespace) -> None:
+    summary = PriceSummary(spark, f"{args.store}/price_summary")
+    summary.catch_up(Store(spark, args.store))
+    _deliver(summary.read(), args)
+
+
+def _describe(spark: SparkSession, args: argparse.Namespace) -> None:
+    _deliver(inspection.describe_store(Store(spark, args.store)), args)
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(Store(spark, args.store).sql_query(args.text), args)
 
@@ -139,7 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.date.today(), help="last day of prices")
     loading.add_argument("--load-id", help="id of an interrupted load to finish")
     result.add_argument("--output", help="new folder for the whole result as Parquet")
-    result.add_argument("--show", type=int, default=20, help="rows to print if there is no --output")
+    result.add_argument("--show", type=int, default=30, help="rows to print if there is no --output")
 
     parser = argparse.ArgumentParser(prog="tickerloom", description=__doc__)
     parser.add_argument("--master", help="Spark master, if spark-submit doesn't set it")
@@ -154,13 +169,15 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument(
         "--quota", type=_quota, default=ingest.DEFAULT_QUOTA, help="records per symbol and feed, or 'all'"
     )
-    bulk = command("backfill", _backfill, "add everything that the store lacks", store, feeds, loading)
-    bulk.add_argument("--csv-bars", help="folder of CSV files to take the bars from")
+    command("backfill", _backfill, "add everything that the store lacks", store, feeds, loading)
+    command("import", _import, "fill a new store from an SQLite file", store).add_argument("database")
     command("revise", _revise, "correct stored prices from the provider's newest bars", store, feeds)
     command("compact", _compact, "drop repeated rows and move orphans to the quarantine", store)
     analyse = command("analyse", _analyse, "publish the report and the chart data", store)
     analyse.add_argument("output", help="folder to publish to")
     analyse.add_argument("--generated-at", type=dt.datetime.fromisoformat, default=dt.datetime.now())
+    command("price-summary", _price_summary, "update the saved price summary from new loads", store, result)
+    command("describe", _describe, "list the columns of the store and how full they are", store, result)
     command("sql", _sql, "run SQL text over the store", store, result).add_argument("text")
     query = command("query", _query, "run a ready-made query", result)
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")

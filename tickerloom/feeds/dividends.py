@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.feeds.responses import judged, scan_records
+from tickerloom.feeds.responses import scan_records, with_outcome
 from tickerloom.functions.dates import iso_date_key
 from tickerloom.functions.json_fields import is_object, json_field
 from tickerloom.functions.numbers import to_cents
@@ -29,4 +29,4 @@ def scan_dividend_feed(responses: DataFrame) -> DataFrame:
         .when(F.isnull("date"), "bad_date")
         .when(F.isnull("dividend"), "bad_amount")
     )
-    return judged(entries, fault, DIVIDEND_COLUMNS)
+    return with_outcome(entries, fault, DIVIDEND_COLUMNS)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.feeds.responses import judged, scan_records
+from tickerloom.feeds.responses import scan_records, with_outcome
 from tickerloom.functions.dates import iso_date_key
 from tickerloom.functions.json_fields import as_integer, default_if_absent, is_object, json_field
 from tickerloom.functions.numbers import to_cents
@@ -43,4 +43,4 @@ def scan_insider_feed(responses: DataFrame) -> DataFrame:
         .when(F.isnull("filing_date") | F.isnull("transaction_date"), "bad_date")
         .when(F.isnull("transaction_price"), "bad_price")
     )
-    return judged(insider_defaults(fields).withColumns(dates), fault, FILING_COLUMNS)
+    return with_outcome(insider_defaults(fields).withColumns(dates), fault, FILING_COLUMNS)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.feeds.responses import judged, scan_records
+from tickerloom.feeds.responses import scan_records, with_outcome
 from tickerloom.functions.json_fields import as_number, as_text, default_if_absent, is_wrongly_typed
 from tickerloom.operators.incremental import new_rows
 from tickerloom.operators.top_rows import first_rows
@@ -45,7 +45,7 @@ def _typed_entity(entity: Column) -> Column:
 
 
 def scan_news_feed(responses: DataFrame, language: str = "en") -> DataFrame:
-    """The entries of news responses, each judged on its own, with `url`, `title`, `scores` and `sentiment`.
+    """The entries of news responses, each checked on its own, with `url`, `title`, `scores` and `sentiment`.
 
     Articles that name another language than `language` get the outcome 'other_language'.
     """
@@ -79,7 +79,7 @@ def scan_news_feed(responses: DataFrame, language: str = "en") -> DataFrame:
         .when(F.is_variant_null(sent["entities"]), "null_entities")
         .when(F.array_contains("kept.null_score", True), "null_score")
     )
-    return judged(entries, fault, ["url", "title", "scores", "sentiment"])
+    return with_outcome(entries, fault, ["url", "title", "scores", "sentiment"])
 
 
 def _reached_pages(entries: DataFrame) -> DataFrame:

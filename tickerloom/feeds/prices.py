@@ -22,7 +22,7 @@ HISTORY_MONTHS = 6
 BAR_PRECEDENCE = ["fetched_at", "ts", "close", "open", "high", "low"]
 
 # A symbol's bars spread over all the days they cover, so it takes many before one day is too much for a task.
-MAX_SYMBOL_BARS = 2_000_000
+MAX_SYMBOL_BARS = 500_000
 
 
 def trailing_period(as_of: dt.date, months: int = HISTORY_MONTHS) -> Column:

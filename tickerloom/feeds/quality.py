@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from tickerloom.feeds.prices import has_all_prices, is_out_of_range, rejected_bars, stored_days, trailing_period
 from tickerloom.feeds.responses import open_responses, scan_records, select_watchlist
 from tickerloom.functions.dates import bar_date_key
-from tickerloom.functions.json_fields import json_field, json_kind
+from tickerloom.functions.json_fields import is_object, json_field, json_kind
 from tickerloom.functions.numbers import to_cents, to_exact_cents, total
 from tickerloom.operators.day_sets import day_bit, day_word, with_membership
-from tickerloom.operators.dimension import resolve_stock_ids
-from tickerloom.session import checkpoint
+from tickerloom.operators.dimension import with_ticker
+from tickerloom.session import checkpoint, materialize
 from tickerloom.sources.schemas import PRICE_COLUMNS
 
 # The field that holds a dollar amount, for the feeds that have one.
@@ -55,9 +55,8 @@ def feed_field_profile(responses: Mapping[str, DataFrame]) -> DataFrame:
     fields = F.col("record").try_cast("map<string,variant>")
     cells = (
         across_feeds(responses, scan_records)
-        .select("feed", F.explode(F.array(fields)).alias("fields"))
-        .where(F.isnotnull("fields"))
-        .select("feed", F.posexplode_outer("fields").alias("position", "field_name", "value"))
+        .where(is_object(F.col("record")))
+        .select("feed", F.posexplode_outer(fields).alias("position", "field_name", "value"))
         .withColumn("type_name", F.schema_of_variant("value"))
     )
     # Every record has exactly one first cell, even one without keys, so the same pass also counts the records.
@@ -102,7 +101,7 @@ def cent_truncation_audit(responses: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _bar_fault(as_of: dt.date) -> Column:
-    """The first reason why a bar cannot be used, judged on its own; null if there is none."""
+    """The first reason why a bar cannot be used, taken on its own; null if there is none."""
     return (
         F.when(F.isnull("ts"), "no_ts")
         .when(~trailing_period(as_of), "out_of_period")
@@ -122,16 +121,18 @@ def price_feed_outcomes(
     bars: DataFrame, watchlist: DataFrame, prices: DataFrame, stocks: DataFrame, as_of: dt.date
 ) -> DataFrame:
     """Per symbol, how many bars of all fetches are new, already stored, or unusable for each reason."""
-    judged = (
+    daily = (
         bars.withColumns({"date": bar_date_key(F.col("ts")), "fault": _bar_fault(as_of)})
         .groupBy("symbol", "date", "fault")
         .count()
     )
-    watched = resolve_stock_ids(watchlist.select("symbol", F.lit(True).alias("watched")).distinct(), stocks, "left")
+    stored = with_ticker(stored_days(prices, as_of), stocks).select(F.col("ticker").alias("symbol"), "word", "days")
     novelty = F.when(F.col("stored"), "already_stored").otherwise("new")
+    watched = watchlist.select("symbol").distinct().withColumn("watched", F.lit(True))
     outcome = F.when(F.isnull("watched"), "not_watched").otherwise(F.coalesce("fault", novelty))
     return (
-        with_membership(judged.join(watched, "symbol", "left"), stored_days(prices, as_of), "stored")
+        with_membership(daily, materialize(stored), "stored", stock="symbol")
+        .join(watched, "symbol", "left")
         .groupBy("symbol", outcome.alias("outcome"), day_word())
         .agg(F.sum("count").alias("bars"), F.bit_count(F.bit_or(day_bit())).alias("days"))
         .groupBy("symbol", "outcome")

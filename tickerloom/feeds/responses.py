@@ -57,7 +57,7 @@ def scan_records(responses: DataFrame, feed: str) -> DataFrame:
     )
 
 
-def judged(entries: DataFrame, fault: Column, values: list[str]) -> DataFrame:
+def with_outcome(entries: DataFrame, fault: Column, values: list[str]) -> DataFrame:
     """Settle each entry's `outcome`, given a record's `fault`.
 
     Accepted records keep their `values`; the others keep their JSON as `raw` instead.

@@ -141,7 +141,7 @@ SELECT response_id, pos, symbol, page, url, title, scores, sentiment FROM paged_
 """
 
 PRICE_FEED_OUTCOMES_SQL = f"""
-WITH judged AS (
+WITH classed AS (
     SELECT symbol, ts::DATE AS day,
         CASE WHEN symbol NOT IN (SELECT symbol FROM watchlist) THEN 'not_watched'
              WHEN ts IS NULL THEN 'no_ts'
@@ -153,7 +153,7 @@ WITH judged AS (
     FROM price_bars
     LEFT JOIN (SELECT DISTINCT ticker, date FROM stock_prices JOIN stocks USING (stock_id))
         ON ticker = symbol AND date = {BAR_DAY})
-SELECT symbol, outcome, count(*) AS bars, count(DISTINCT day) AS distinct_days FROM judged GROUP BY ALL
+SELECT symbol, outcome, count(*) AS bars, count(DISTINCT day) AS distinct_days FROM classed GROUP BY ALL
 """
 
 PRICE_VERSION_HISTORY_SQL = """

@@ -16,10 +16,10 @@ UTC_TIME = r"^(?!0000)\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})
 _FIRST_MONDAY_TO_EPOCH = 719_162
 
 
-def key_to_date(key: Column) -> Column:
-    """The calendar day that an eight-digit `yyyyMMdd` key names."""
+def key_to_date(key: Column, first_year: int = 1000) -> Column:
+    """The calendar day that a `yyyyMMdd` key names. By default the key must have all eight digits."""
     year, month, day = (key / 10_000).cast("int"), (key / 100).cast("int") % 100, key % 100
-    month_start = F.when(key.between(1000_01_01, 9999_12_31) & month.between(1, 12), F.make_date(year, month, F.lit(1)))
+    month_start = F.when(year.between(first_year, 9999) & month.between(1, 12), F.make_date(year, month, F.lit(1)))
     date = F.date_add(month_start, day - 1)
     return F.when(F.dayofmonth(date) == day, date)
 

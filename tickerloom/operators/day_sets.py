@@ -26,7 +26,14 @@ def day_sets(facts: DataFrame, *other_aggregates: Column) -> DataFrame:
     return words.agg(F.bit_or(day_bit()).alias("days"), *other_aggregates)
 
 
-def with_membership(rows: DataFrame, sets: DataFrame, name: str) -> DataFrame:
-    """Add the boolean column `name`: whether a row's `stock_id` and `date` are in `sets`."""
-    looked_up = rows.withColumn("word", day_word()).join(sets, ["stock_id", "word"], "left")
+def with_membership(rows: DataFrame, sets: DataFrame, name: str, stock: str = "stock_id") -> DataFrame:
+    """Add the boolean column `name`: whether a row's `stock` column and `date` are in `sets`."""
+    looked_up = rows.withColumn("word", day_word()).join(sets, [stock, "word"], "left")
     return looked_up.withColumn(name, F.zeroifnull(day_bit().bitwiseAND(F.col("days"))) != 0).drop("word", "days")
+
+
+def listed_days(sets: DataFrame) -> DataFrame:
+    """One row for each `date` key in the `days` of a `word`."""
+    first_key = F.shiftleft("word", 6)
+    candidates = sets.withColumn("date", F.explode(F.sequence(first_key, first_key + 63)))
+    return candidates.where(day_bit().bitwiseAND(F.col("days")) != 0).drop("word", "days")

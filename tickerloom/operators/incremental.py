@@ -1,4 +1,8 @@
-"""Comparing a batch with a history that may be far larger than the batch."""
+"""Comparing a batch with a history that may be far larger than the batch.
+
+The batch is counted, so it should be checkpointed. If it is small its keys are broadcast, and the history is only
+scanned and not shuffled.
+"""
 
 from __future__ import annotations
 
@@ -7,21 +11,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.session import broadcast_if_small, checkpoint
-
+from tickerloom.session import checkpoint, fits_broadcast
 
-def known_rows(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of `history` whose key occurs in `batch`, which should be checkpointed because it is counted.
 
-    The keys of a small batch are broadcast, so that the history is only scanned and not shuffled.
-    """
-    wanted = broadcast_if_small(batch.select(*keys).distinct(), batch.count())
-    return history.join(wanted, list(keys), "left_semi")
+def known_keys(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys that occur on both sides. Copies of a key are merged before any shuffle."""
+    wanted, stored = batch.select(*keys), history.select(*keys)
+    if fits_broadcast(batch.count()):
+        return stored.join(F.broadcast(wanted), list(keys), "left_semi").distinct()
+    return stored.distinct().join(wanted.distinct(), list(keys))
 
 
 def new_rows(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of `batch` whose key is not in `history`. A key with a null matches nothing and skips the join."""
     batch = checkpoint(batch)
-    known = known_rows(history.select(*keys), batch, keys).distinct()
     has_null = F.array_contains(F.array(*map(F.isnull, keys)), True)
-    return batch.where(has_null).unionByName(batch.where(~has_null).join(known, list(keys), "left_anti"))
+    unknown = batch.where(~has_null).join(known_keys(batch, history, keys), list(keys), "left_anti")
+    return batch.where(has_null).unionByName(unknown)

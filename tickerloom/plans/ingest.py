@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,14 +28,14 @@ from tickerloom.feeds.responses import (
     stop_at_first_error,
 )
 from tickerloom.operators.claims import claim_in_turn
-from tickerloom.operators.incremental import known_rows
+from tickerloom.operators.incremental import known_keys
 from tickerloom.operators.numbering import ROW_NO, Numbered, number_rows
 from tickerloom.operators.top_rows import first_rows
-from tickerloom.plans.appends import FEED_TABLES, append_articles, append_facts
+from tickerloom.plans.appends import append_articles, append_facts
 from tickerloom.plans.watchlist import Watched, register_tickers
 from tickerloom.session import checkpoint, materialize, run_together
 from tickerloom.sources import Feeds, Store
-from tickerloom.sources.schemas import PRICE_COLUMNS, STORE_KEYS
+from tickerloom.sources.schemas import PRICE_COLUMNS
 from tickerloom.sources.table import new_batch_name
 
 # Records per symbol that a load takes from each feed, and from the dividend feed when it is loaded alone.
@@ -166,7 +165,7 @@ def ingest_news(
         pages = responses.join(fetches, ["symbol", "fetched_at"], "left_semi")
         entries = checkpoint(scan_news_pages(pages, language))
         articles = accepted_records(entries)
-        stored = materialize(known_rows(store.read("news"), articles, ["url"]).select("url").distinct())
+        stored = materialize(known_keys(articles, store.read("news"), ["url"]))
         taken = news_quota(articles.join(stored, "url", "left_anti").join(watched.symbols, "symbol"), watched, quota)
         duplicates = (
             articles.join(stored.union(taken.rows.select("url").dropna()), "url", "left_semi")
@@ -202,34 +201,3 @@ def ingest_all(
         lambda: ingest_insider_transactions(store, feeds.read("insider_responses"), watched, load_id, quota),
     )
     return load_id
-
-
-def load_counts(store: Store, watchlist: DataFrame, load_id: str) -> DataFrame:
-    """Per watched symbol and feed, the rows stored before a finished load and the rows it added, zeros included."""
-
-    def tally(feed: str, table: str) -> DataFrame:
-        commit = store.table(table).find(load_id)
-        if commit is None:
-            raise LookupError(f"Load {load_id} has not written {table}.")
-        key = F.col(STORE_KEYS[table])
-        rows = store.read(table).where(key <= commit.last_id)
-        return rows.select("stock_id", F.lit(feed).alias("feed"), (key >= commit.first_id).alias("loaded"))
-
-    counts = (
-        reduce(DataFrame.union, (tally(feed, table) for feed, table in FEED_TABLES.items()))
-        .groupBy("stock_id", "feed")
-        .agg(F.count_if(~F.col("loaded")).alias("rows_before"), F.count_if("loaded").alias("rows_loaded"))
-    )
-    return (
-        select_watchlist(store.read("stocks").withColumnRenamed("ticker", "symbol"), watchlist)
-        .withColumn("feed", F.explode(F.lit(list(FEED_TABLES))))
-        .join(counts, ["stock_id", "feed"], "left")
-        .select("symbol", "feed", "rows_before", "rows_loaded")
-        .fillna(0)
-    )
-
-
-def reject_counts(store: Store, load_id: str) -> DataFrame:
-    """Per feed and reason, how many rows a load has quarantined and for how many symbols."""
-    rejects = store.quarantined(load_id, FEED_TABLES).groupBy(F.col("source").alias("feed"), "reason")
-    return rejects.agg(F.count("*").alias("rejects"), F.count_distinct("symbol").alias("symbols"))

@@ -7,9 +7,26 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import is_finite
 from tickerloom.operators.dimension import with_ticker
+from tickerloom.sources import Store
 from tickerloom.sources.table import Table
 
 _SCHEMA = "ticker STRING, closes_before BIGINT, closes BIGINT, close_sum DOUBLE, min_price DOUBLE, max_price DOUBLE"
+_CAUGHT_UP_TO = "store-commit-"
+
+
+def _summarise(prices: DataFrame, stocks: DataFrame) -> DataFrame:
+    per_stock = (
+        prices.where(is_finite(F.col("close")))
+        .groupBy("stock_id")
+        .agg(
+            F.lit(0).alias("closes_before"),
+            F.count("*").alias("closes"),
+            F.sum("close").alias("close_sum"),
+            F.min("close").alias("min_price"),
+            F.max("close").alias("max_price"),
+        )
+    )
+    return with_ticker(per_stock, stocks).drop("stock_id")
 
 
 class PriceSummary:
@@ -20,26 +37,34 @@ class PriceSummary:
 
     def refresh(self, new_prices: DataFrame, stocks: DataFrame, load_id: str) -> None:
         """Fold in the `stock_prices` rows of one load. A load that is delivered again is ignored."""
-        load = (
-            new_prices.where(is_finite(F.col("close")))
-            .groupBy("stock_id")
-            .agg(
-                F.count("*").alias("closes"),
-                F.sum("close").alias("close_sum"),
-                F.min("close").alias("min_price"),
-                F.max("close").alias("max_price"),
-            )
-        )
         saved = self._table.read().withColumn("closes_before", F.col("closes"))
-        both = saved.unionByName(with_ticker(load, stocks).drop("stock_id").withColumn("closes_before", F.lit(0)))
-        merged = both.groupBy("ticker").agg(
+        merged = saved.unionByName(_summarise(new_prices, stocks)).groupBy("ticker").agg(
             *(F.sum(name).alias(name) for name in ("closes_before", "closes", "close_sum")),
             F.min("min_price").alias("min_price"),
             F.max("max_price").alias("max_price"),
         )
         self._table.replace(merged, load_id)
 
+    def catch_up(self, store: Store) -> None:
+        """Fold in whatever `store` has appended since the last call.
+
+        Extremes cannot be taken back, so the summary starts over if the prices were revised or compacted.
+        """
+        prices, stocks = store.table("stock_prices"), store.read("stocks")
+        commits = prices.commits()
+        batch, seen = f"{_CAUGHT_UP_TO}{len(commits)}", self._commits_seen()
+        if seen is None or any(commit.replaces for commit in commits[seen:]):
+            self._table.replace(_summarise(prices.read(as_of=len(commits)), stocks), batch)
+        else:
+            self.refresh(prices.read_batch(*(commit.batch for commit in commits[seen:])), stocks, batch)
+
     def read(self) -> DataFrame:
         """The current figures. `closes_before` counts a ticker's closes before the latest load."""
         average = (F.col("close_sum") / F.col("closes")).alias("avg_close")
         return self._table.read().select("ticker", "closes_before", "closes", average, "min_price", "max_price")
+
+    def _commits_seen(self) -> int | None:
+        own = self._table.commits()
+        if own and own[-1].batch.startswith(_CAUGHT_UP_TO):
+            return int(own[-1].batch.removeprefix(_CAUGHT_UP_TO))
+        return None

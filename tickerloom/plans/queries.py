@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.operators.dimension import with_ticker
 from tickerloom.operators.numbering import ROW_NO, number_rows
-from tickerloom.plans import backfill, ingest, maintenance, report
+from tickerloom.plans import backfill, ingest, inspection, maintenance, report
 from tickerloom.plans.dry_run import DRY_RUN, appended, watching_copy
 from tickerloom.session import scratch_path
 from tickerloom.snapshot import AS_OF, REPORT_TIME
@@ -78,12 +78,13 @@ def ingest_news(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_all(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """How many rows the next regular load adds, per watched symbol and feed."""
-    return ingest.load_counts(_loaded_copy(spark, data_dir, as_of), read_table(spark, data_dir, "watchlist"), DRY_RUN)
+    store = _loaded_copy(spark, data_dir, as_of)
+    return inspection.load_counts(store, read_table(spark, data_dir, "watchlist"), DRY_RUN)
 
 
 def load_rejects(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """What the next regular load refuses, per feed and reason, and how many symbols that affects."""
-    return ingest.reject_counts(_loaded_copy(spark, data_dir, as_of), DRY_RUN)
+    return inspection.reject_counts(_loaded_copy(spark, data_dir, as_of), DRY_RUN)
 
 
 def ingest_reruns(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, runs: int = 3) -> DataFrame:

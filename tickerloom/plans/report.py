@@ -123,12 +123,32 @@ class AnalysisFolder:
 
     def read_report(self) -> DataFrame:
         """The written report as `line_no` and `line`."""
-        lines = self.spark.read.text(self.path("report"), lineSep="\n").select(
+        lines = self._report_text().select(
             "value", "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("seen")
         )
         numbered = number_rows(lines, ["file_name", "file_block_start", "seen"]).rows
         return numbered.select(F.col(ROW_NO).alias("line_no"), F.col("value").alias("line"))
 
+    def describe(self) -> DataFrame:
+        """Per output of the current run, its rows and, for the charts, their tickers and the range of their values."""
+
+        def measure(name: str) -> DataFrame:
+            value = "moving_avg" if name == "trend" else "value"
+            return self.read_chart(name).agg(
+                F.lit(name).alias("output_name"),
+                F.count("*").alias("row_count"),
+                F.count_distinct("ticker").alias("ticker_count"),
+                F.count(value).alias("value_count"),
+                F.min(value).alias("min_value"),
+                F.max(value).alias("max_value"),
+            )
+
+        lines = self._report_text().agg(F.lit("report").alias("output_name"), F.count("*").alias("row_count"))
+        return reduce(DataFrame.union, map(measure, CHART_SCHEMAS)).unionByName(lines, allowMissingColumns=True)
+
+    def _report_text(self) -> DataFrame:
+        return self.spark.read.text(self.path("report"), lineSep="\n")
+
 
 def summary_report(store: Store, output_dir: str, generated_at: dt.datetime) -> AnalysisFolder:
     """Publish the text report alone, in place of whatever was published to `output_dir` before."""

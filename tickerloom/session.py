@@ -20,6 +20,7 @@ DEFAULT_SETTINGS = {
     # One symbol can hold a large share of a feed, so a skewed join is split even where that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
@@ -72,9 +73,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def fits_broadcast(row_count: int) -> bool:
+    """Whether a narrow lookup of this many rows may be copied to every executor."""
+    return row_count <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(lookup: DataFrame, row_count: int) -> DataFrame:
-    """Mark a narrow lookup for broadcast if it is known to be short enough; a longer one is shuffled."""
-    return F.broadcast(lookup) if row_count <= MAX_BROADCAST_ROWS else lookup
+    return F.broadcast(lookup) if fits_broadcast(row_count) else lookup
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

@@ -6,10 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerloom.sources.files import Files
 from tickerloom.sources.schemas import FEED_SCHEMAS
 
-# The CSV dialect of price bars. Symbols are exact text, so white space is kept and only `\N` stands for null.
-BAR_CSV_OPTIONS = {
+# CSV files have a header. Symbols are exact text, so white space is kept, and `\N` stands for null.
+CSV_DIALECT = {
     "header": "true",
     "escape": '"',
     "nullValue": r"\N",
@@ -17,27 +18,37 @@ BAR_CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A text file that doesn't fit the schema fails the job instead of turning into nulls.
+_READ_OPTIONS = {
+    "parquet": {},
+    "json": {"mode": "FAILFAST"},
+    "csv": {**CSV_DIALECT, "mode": "FAILFAST", "enforceSchema": "false"},
+}
 
-def scan_price_bars(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Daily bars from Parquet files, or from CSV files with a header and ISO timestamps.
 
-    A CSV file whose header or values don't fit the schema fails the job instead of turning into nulls.
-    """
-    reader = spark.read.schema(FEED_SCHEMAS["price_bars"]).format(file_format)
-    if file_format == "csv":
-        reader = reader.options(**BAR_CSV_OPTIONS, enforceSchema="false", mode="FAILFAST")
-    return reader.load(path)
+def scan_feed(spark: SparkSession, name: str, path: str, file_format: str = "parquet") -> DataFrame:
+    """A feed from Parquet files, or from JSON or CSV files with one row a line and ISO timestamps."""
+    return spark.read.load(path, file_format, FEED_SCHEMAS[name], **_READ_OPTIONS[file_format])
+
+
+def scan_price_bars(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    return scan_feed(spark, "price_bars", path, file_format)
 
 
 @dataclass(frozen=True)
 class Feeds:
-    """A folder that holds the watchlist and each saved feed as `<name>.parquet`."""
+    """A folder that holds the watchlist and each saved feed as `<name>.parquet`, `<name>.json` or `<name>.csv`."""
 
     spark: SparkSession
     folder: str
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(FEED_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        files = Files(self.spark, self.folder)
+        for file_format in _READ_OPTIONS:
+            path = f"{self.folder}/{name}.{file_format}"
+            if files.exists(path):
+                return scan_feed(self.spark, name, path, file_format)
+        raise FileNotFoundError(f"The folder {self.folder} has no {name}.")
 
 
 def stream_feed(spark: SparkSession, name: str, inbox: str, max_batch_bytes: int | None = None) -> DataFrame:

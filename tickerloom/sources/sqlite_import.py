@@ -1,0 +1,72 @@
+"""Moving a store that has outgrown an SQLite file into Parquet."""
+
+from __future__ import annotations
+
+import sqlite3
+from collections.abc import Iterator
+from contextlib import closing
+from functools import partial
+from pathlib import Path
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tickerloom.session import run_together
+from tickerloom.sources.schemas import STORE_KEYS, STORE_SCHEMAS
+from tickerloom.sources.store import Store
+
+# What the six tables are called in such a file. Their columns have the store's names.
+SQLITE_TABLES = {
+    "stocks": "Stocks",
+    "stock_prices": "StockPrices",
+    "dividends": "Dividends",
+    "insider_transactions": "InsiderTransactions",
+    "news": "News",
+    "sentiments": "Sentiments",
+}
+
+_STORAGE_CLASSES = {"bigint": "integer", "int": "integer", "double": "real", "string": "text"}
+_BATCH = "sqlite-import"
+_FETCH_ROWS = 10_000
+
+
+def scan_sqlite_table(spark: SparkSession, database: str, name: str, keys_a_task: int = 1_000_000) -> DataFrame:
+    """A table of an SQLite file, of which each task reads one range of keys.
+
+    All executors must see the file under the same path. SQLite lets a column hold values of any type; those of
+    another than the declared one become null, as they do in a load.
+    """
+    uri, schema = f"{Path(database).resolve(strict=True).as_uri()}?mode=ro", StructType.fromDDL(STORE_SCHEMAS[name])
+    table, key, arrow_schema = SQLITE_TABLES[name], STORE_KEYS[name], to_arrow_schema(schema)
+    with closing(sqlite3.connect(uri, uri=True)) as connection:
+        ends = (connection.execute(f"SELECT {end}({key}) FROM {table}").fetchone()[0] or 0 for end in ("min", "max"))
+        first, last = ends
+    typed = ", ".join(
+        f"iif(typeof({field.name}) = '{_STORAGE_CLASSES[field.dataType.simpleString()]}', {field.name}, NULL)"
+        for field in schema
+    )
+    statement = f"SELECT {typed} FROM {table} WHERE {key} >= :start AND {key} < :start + {keys_a_task}"
+
+    def read_ranges(starts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with closing(sqlite3.connect(uri, uri=True)) as reader:
+            for start in (start for batch in starts for start in batch["id"].to_pylist()):
+                cursor = reader.execute(statement, {"start": start})
+                while rows := cursor.fetchmany(_FETCH_ROWS):
+                    yield pa.record_batch([list(column) for column in zip(*rows)], schema=arrow_schema)
+
+    tasks = (last - first) // keys_a_task + 1
+    return spark.range(first, last + 1, keys_a_task, tasks).mapInArrow(read_ranges, schema)
+
+
+def import_sqlite(store: Store, database: str) -> None:
+    """Fill a new store with all six tables of an SQLite file, keys unchanged. A stopped import can be run again."""
+    missing = [name for name in STORE_SCHEMAS if not store.table(name).has(_BATCH)]
+    if any(store.table(name).exists() for name in missing):
+        raise FileExistsError(f"The store at {store.root} is not new.")
+
+    def copy(name: str) -> None:
+        store.table(name).append(scan_sqlite_table(store.spark, database, name), _BATCH)
+
+    run_together(store.spark, *(partial(copy, name) for name in missing))

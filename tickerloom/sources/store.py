@@ -55,7 +55,8 @@ class Store:
     def copy_to(self, root: str, tables: Iterable[str] = STORE_SCHEMAS) -> Store:
         """An independent copy of `tables`, for trying a job without touching this store.
 
-        Stored files never change, so the copy shares them and costs the same at any size.
+        Stored files never change, so the copy shares them and costs the same at any size. It can be read for as
+        long as they are kept.
         """
         copy = Store(self.spark, root)
         for name in tables:

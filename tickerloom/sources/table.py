@@ -81,10 +81,10 @@ class BatchFolder:
         """The full path of a subfolder. Notes name their own subfolders alone, so that a folder can be moved."""
         return path if "/" in path else f"{self.root}/{path}"
 
-    def paths(self) -> list[str]:
-        """Where the current content lies."""
+    def paths(self, as_of: int | None = None) -> list[str]:
+        """Where the current content lies, or the content after the first `as_of` commits."""
         current = self._initial_paths()
-        for commit in self.commits():
+        for commit in self.commits()[:as_of]:
             current = commit.paths if commit.replaces else current + commit.paths
         return [self.locate(path) for path in current]
 
@@ -112,9 +112,9 @@ class Table(BatchFolder):
     def exists(self) -> bool:
         return bool(self.paths())
 
-    def read(self) -> DataFrame:
-        """The current rows; none if nothing has been written yet."""
-        return self._scan(self.paths())
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The current rows, or those after the first `as_of` commits; none if nothing has been written yet."""
+        return self._scan(self.paths(as_of))
 
     def read_batch(self, *batches: str) -> DataFrame:
         """The rows that the named batches wrote; none for a batch that hasn't been written."""
@@ -135,6 +135,11 @@ class Table(BatchFolder):
         """Make `rows` the whole table, unless a batch of this name has been written before."""
         return self._write(rows, Commit(batch, [new_batch_name("data")], True, None, last_id))
 
+    def consolidate(self, max_batches: int = 64) -> None:
+        """Rewrite the table as one batch if it has grown to more than `max_batches`, which are slow to list."""
+        if len(self.paths()) > max_batches:
+            self.replace(self.read(), new_batch_name("consolidate"))
+
     def _write(self, rows: DataFrame, commit: Commit) -> Commit:
         earlier = self.find(commit.batch)
         if earlier:

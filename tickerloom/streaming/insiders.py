@@ -34,9 +34,10 @@ class LargeTradeAlerts(BatchwiseJob):
         return scan_insider_feed(responses).select(*_TRADE)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._alerts.consolidate()
         large = (
             batch.where(trade_cents() >= self._min_cents)
-            .withColumns({name: key_to_date(F.col(name)) for name in ("filing_date", "transaction_date")})
+            .withColumns({name: key_to_date(F.col(name), first_year=1) for name in ("filing_date", "transaction_date")})
             .distinct()
         )
         unreported = new_rows(large, self._alerts.read(), _TRADE)

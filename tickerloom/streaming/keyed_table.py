@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.operators.incremental import known_rows
 from tickerloom.operators.top_rows import first_rows
+from tickerloom.session import broadcast_if_small
 from tickerloom.sources.table import Table
 
 MAX_PENDING_BATCHES = 16
@@ -18,7 +18,7 @@ class KeyedTable:
     """A table with one row per key: the first by `precedence`, or else the one written last.
 
     An upsert writes only its own rows, and readers pick each key's winner. Once `max_pending` batches have piled
-    up, the next upsert rewrites the table as one, so neither side's cost grows with the number of batches.
+    up, the next upsert rewrites the table as one, so reading doesn't get slower with every batch.
     """
 
     def __init__(
@@ -48,8 +48,9 @@ class KeyedTable:
         return self._winners(self.table.read()).drop("batch_id")
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in `wanted`."""
-        return self._winners(known_rows(self.table.read(), wanted, self._keys)).drop("batch_id")
+        """The current rows of the keys that occur in `wanted`, which is counted and so should be checkpointed."""
+        keys = broadcast_if_small(wanted.select(*self._keys), wanted.count())
+        return self._winners(self.table.read().join(keys, self._keys, "left_semi")).drop("batch_id")
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return first_rows(rows, self._keys, [*self._precedence, F.desc("batch_id")])

@@ -27,6 +27,7 @@ _MATCHES = f"url STRING, published_day DATE, {_CLOSES}"
 
 def _record_new_stories(seen: Table, deliveries: DataFrame, batch_id: int) -> DataFrame:
     """Add a batch's unseen stories to `seen` and return them. A repeated batch gets the same answer."""
+    seen.consolidate()
     seen.append(new_rows(distinct_stories(deliveries), seen.read(), ["url"]), str(batch_id))
     return seen.read_batch(str(batch_id))
 
@@ -120,6 +121,7 @@ class NewsWithPrices(BatchwiseJob):
         return story_deliveries(responses).unionByName(dated_closes(bars), allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._closes.consolidate()
         arrived = checkpoint(batch)
         days_in_reach = arrived.agg(
             F.array(F.min("published_day"), F.date_add(F.max("published_day"), self._max_days)).cast("array<string>"),
