@@ -12,7 +12,8 @@ from tickerloom.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -38,12 +39,22 @@ def empty_market(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def like_a_cluster(spark, monkeypatch):
+def configure(spark):
+    """Change session settings for the length of one test."""
+    originals = {}
+
+    def change(name: str, value: str | int) -> None:
+        originals.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in originals.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def like_a_cluster(configure, monkeypatch):
     """Plan small data as large data is planned: nothing is small enough to broadcast or to merge into one task."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     monkeypatch.setattr("tickerloom.session.MAX_BROADCAST_ROWS", -1)
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)

@@ -46,18 +46,15 @@ def test_feed_dates_need_no_padding_but_nothing_else_may_differ(spark):
     assert_maps(spark, dates.iso_date_key, "STRING", {**good, **dict.fromkeys(bad)})
 
 
-def test_days_ignore_the_session_time_zone(spark):
+def test_days_ignore_the_session_time_zone(spark, configure):
     # Samoa skipped 30 December 2011.
-    spark.conf.set("spark.sql.session.timeZone", "Pacific/Apia")
-    try:
-        late = dt.datetime(2011, 12, 30, 23, 30)
-        assert_maps(spark, dates.bar_date_key, "TIMESTAMP_NTZ", {late: key(late), None: None})
-        assert_maps(spark, dates.iso_date_key, "STRING", {"2011-12-30": 20111230})
-        times = {"2011-12-30T23:30:00.000000Z": late.date(), "2011-12-30T23:30:00Z": late.date()}
-        invalid = ["2011-12-30T24:00:00Z", "2011-02-30T10:00:00Z", "2011-12-30", "last week", None]
-        assert_maps(spark, dates.utc_day, "STRING", {**times, **dict.fromkeys(invalid)})
-    finally:
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    configure("spark.sql.session.timeZone", "Pacific/Apia")
+    late = dt.datetime(2011, 12, 30, 23, 30)
+    assert_maps(spark, dates.bar_date_key, "TIMESTAMP_NTZ", {late: key(late), None: None})
+    assert_maps(spark, dates.iso_date_key, "STRING", {"2011-12-30": 20111230})
+    times = {"2011-12-30T23:30:00.000000Z": late.date(), "2011-12-30T23:30:00Z": late.date()}
+    invalid = ["2011-12-30T24:00:00Z", "2011-02-30T10:00:00Z", "2011-12-30", "last week", None]
+    assert_maps(spark, dates.utc_day, "STRING", {**times, **dict.fromkeys(invalid)})
 
 
 def test_weekdays_between_counts_like_a_business_calendar(spark):

@@ -4,9 +4,12 @@ import datetime as dt
 import random
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows, frame, rows_of
@@ -38,6 +41,19 @@ def test_rows_are_numbered_in_order_across_partitions(spark, like_a_cluster):
     assert (ordered.total, unordered.total, number_rows(rows.limit(0), ["value"]).total) == (500, 500, 0)
 
 
+def test_numbers_survive_failed_tasks_and_never_change_afterwards(spark, like_a_cluster):
+    @F.arrow_udf("double")
+    def unrepeatable(ids: pa.Array) -> pa.Array:
+        if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() == 1:
+            raise OSError("This task failure is made up for the test.")
+        return pa.array(np.random.default_rng().random(len(ids)))
+
+    numbered = number_rows(spark.range(300, numPartitions=3).withColumn("draw", unrepeatable("id")), ["draw"]).rows
+    rows = sorted(rows_of(numbered), key=lambda row: row[1])
+    assert [number for _, _, number in rows] == list(range(1, 301))
+    assert sorted(rows) == sorted(rows_of(numbered))
+
+
 def test_ranks_share_ties_across_blocks_and_keep_large_integers_apart(spark, like_a_cluster, monkeypatch):
     monkeypatch.setattr("tickerloom.operators.numbering._TIE_BLOCK_ROWS", 7)
     choose = random.Random(2).choice
@@ -57,7 +73,9 @@ def test_moving_average_is_the_same_when_stocks_are_cut_into_blocks(spark, odd_m
     assert_matches_sql(trend_series(prices, stocks, max_group_rows=max_group_rows), odd_market, TREND_SERIES_SQL)
 
 
-def test_daily_closes_are_the_same_when_hot_stocks_are_aggregated_first(spark, odd_market):
+@pytest.mark.parametrize("listed_keys", [1, 100])
+def test_daily_closes_are_the_same_when_hot_stocks_are_aggregated_first(spark, odd_market, monkeypatch, listed_keys):
+    monkeypatch.setattr("tickerloom.operators.hot_groups._MAX_LISTED_KEYS", listed_keys)
     tables = read_tables(spark, odd_market, "stock_prices", "stocks")
     assert_rows(daily_closes(*tables, "open", max_group_rows=125), rows_of(daily_closes(*tables, "open")))
 
@@ -127,12 +145,14 @@ def test_tiled_join_yields_every_match_once(spark):
     assert_rows(tiled_join(left, right, ["grp"], "a", "b"), expected)
 
 
-@pytest.mark.parametrize("max_links_a_task", [0, 20, 1000])
-def test_components_follow_chains_stars_and_cycles(spark, max_links_a_task):
+@pytest.mark.parametrize("links_a_batch", [1, 7, 1000])
+def test_components_follow_chains_stars_and_cycles(spark, configure, links_a_batch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", links_a_batch)
     chain, star = [(n, n + 1) for n in range(30)], [(100, n) for n in range(101, 120)]
     links = [*chain, *star, (200, 201), (201, 202), (202, 200), (201, 200), (300, 300)]
+    random.Random(3).shuffle(links)
     members = defaultdict(list)
-    for node, leader in sorted(rows_of(connected_components(frame(spark, "a INT, b INT", links), max_links_a_task))):
+    for node, leader in sorted(rows_of(connected_components(frame(spark, "a INT, b INT", links)))):
         members[leader].append(node)
     assert sorted(members.values()) == [list(range(31)), list(range(100, 120)), [200, 201, 202], [300]]
 

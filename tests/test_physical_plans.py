@@ -13,14 +13,13 @@ from tickerloom.sources import read_table
 
 
 @pytest.fixture
-def plan_of(spark, capsys):
+def plan_of(configure, capsys):
     def explain(rows) -> str:
         rows.explain()
         return capsys.readouterr().out
 
-    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
-    yield explain
-    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    configure("spark.sql.maxMetadataStringLength", 10_000)
+    return explain
 
 
 @pytest.mark.parametrize(

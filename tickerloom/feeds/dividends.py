@@ -9,24 +9,25 @@ from tickerloom.feeds.responses import scan_records, with_outcome
 from tickerloom.functions.dates import iso_date_key
 from tickerloom.functions.json_fields import is_object, json_field
 from tickerloom.functions.numbers import to_cents
+from tickerloom.functions.text import is_blank
 from tickerloom.sources.schemas import DIVIDEND_COLUMNS
 
 
-def scan_dividend_feed(responses: DataFrame) -> DataFrame:
-    """The entries of dividend responses, with `date` as a key and `dividend` in cents. Zero is a valid amount."""
-    record, date_text, amount = F.col("record"), F.col("date_text"), F.col("amount")
-    entries = (
-        scan_records(responses, "dividends")
-        .withColumns(
-            {"date_text": json_field(record, "date", "string"), "amount": json_field(record, "dividend", "string")}
-        )
-        .withColumns({"date": iso_date_key(date_text), "dividend": to_cents(amount)})
-    )
+def valid_dividend_records(fields: DataFrame) -> DataFrame:
+    """Accept the records with a real date and a numeric amount, zero included, and give the others their reason."""
     fault = (
-        F.when(~is_object(record), "bad_record")
-        .when(date_text.isNull() | (date_text == ""), "missing_date")
-        .when(amount.isNull(), "missing_amount")
+        F.when(~is_object(F.col("record")), "bad_record")
+        .when(is_blank(F.col("date_text")), "missing_date")
+        .when(F.isnull("amount"), "missing_amount")
         .when(F.isnull("date"), "bad_date")
         .when(F.isnull("dividend"), "bad_amount")
     )
-    return with_outcome(entries, fault, DIVIDEND_COLUMNS)
+    return with_outcome(fields, fault, DIVIDEND_COLUMNS)
+
+
+def scan_dividend_feed(responses: DataFrame) -> DataFrame:
+    """The entries of dividend responses, with `date` as a key and `dividend` in cents."""
+    record = F.col("record")
+    sent = {"date_text": json_field(record, "date", "string"), "amount": json_field(record, "dividend", "string")}
+    converted = {"date": iso_date_key(F.col("date_text")), "dividend": to_cents(F.col("amount"))}
+    return valid_dividend_records(scan_records(responses, "dividends").withColumns(sent).withColumns(converted))

@@ -9,6 +9,7 @@ from tickerloom.feeds.responses import scan_records, with_outcome
 from tickerloom.functions.dates import iso_date_key
 from tickerloom.functions.json_fields import as_integer, default_if_absent, is_object, json_field
 from tickerloom.functions.numbers import to_cents
+from tickerloom.functions.text import is_blank
 from tickerloom.sources.schemas import FILING_COLUMNS
 
 
@@ -24,23 +25,27 @@ def insider_defaults(fields: DataFrame) -> DataFrame:
     )
 
 
-def scan_insider_feed(responses: DataFrame) -> DataFrame:
-    """The entries of insider responses. A filing needs both dates, and a price that is absent or a number."""
-    record, filed, traded = F.col("record"), F.col("filed"), F.col("traded")
-    fields = scan_records(responses, "insider").withColumns(
-        {
-            "filed": json_field(record, "filingDate", "string"),
-            "traded": json_field(record, "transactionDate", "string"),
-            "transaction_price": json_field(record, "transactionPrice"),
-            "share": json_field(record, "share"),
-            "change": json_field(record, "change"),
-        }
-    )
-    dates = {"filing_date": iso_date_key(filed), "transaction_date": iso_date_key(traded)}
+def valid_insider_records(fields: DataFrame) -> DataFrame:
+    """Accept the filings with two real dates and a usable price, and give the others their reason."""
     fault = (
-        F.when(~is_object(record), "bad_record")
-        .when(filed.isNull() | (filed == "") | traded.isNull() | (traded == ""), "missing_date")
+        F.when(~is_object(F.col("record")), "bad_record")
+        .when(is_blank(F.col("filed")) | is_blank(F.col("traded")), "missing_date")
         .when(F.isnull("filing_date") | F.isnull("transaction_date"), "bad_date")
         .when(F.isnull("transaction_price"), "bad_price")
     )
-    return with_outcome(insider_defaults(fields).withColumns(dates), fault, FILING_COLUMNS)
+    return with_outcome(fields, fault, FILING_COLUMNS)
+
+
+def scan_insider_feed(responses: DataFrame) -> DataFrame:
+    """The entries of insider responses, with both dates as keys and the price in cents."""
+    record = F.col("record")
+    sent = {
+        "filed": json_field(record, "filingDate", "string"),
+        "traded": json_field(record, "transactionDate", "string"),
+        "transaction_price": json_field(record, "transactionPrice"),
+        "share": json_field(record, "share"),
+        "change": json_field(record, "change"),
+    }
+    dates = {"filing_date": iso_date_key(F.col("filed")), "transaction_date": iso_date_key(F.col("traded"))}
+    fields = scan_records(responses, "insider").withColumns(sent).withColumns(dates)
+    return valid_insider_records(insider_defaults(fields))

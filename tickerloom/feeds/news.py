@@ -32,61 +32,74 @@ def article_sentiment(scores: Column) -> Column:
     return F.zeroifnull(F.try_divide(F.aggregate(scores, F.lit(0.0), lambda a, b: a + b), F.array_size(scores)))
 
 
-def _typed_entity(entity: Column) -> Column:
-    sent_symbol, sent_score = entity["symbol"], entity["sentiment_score"]
-    symbol, score = as_text(sent_symbol), as_number(sent_score)
-    mistyped = entity.isNull() | is_wrongly_typed(sent_symbol, symbol) | is_wrongly_typed(sent_score, score)
-    return F.struct(
-        symbol.alias("symbol"),
-        score.alias("score"),
-        F.is_variant_null(sent_score).alias("null_score"),
-        mistyped.alias("mistyped"),
-    )
+def _typed_entities(sent: Column) -> Column:
+    """Each entity's symbol and score, and what is wrong with it. Two passes keep each value from being cast twice."""
+
+    def converted(entity: Column) -> Column:
+        symbol, score = as_text(entity["symbol"]), as_number(entity["sentiment_score"])
+        return F.struct(entity.alias("sent"), symbol.alias("symbol"), score.alias("score"))
+
+    def checked(entity: Column) -> Column:
+        fields, symbol, score = entity["sent"], entity["symbol"], entity["score"]
+        mistyped = is_wrongly_typed(fields["symbol"], symbol) | is_wrongly_typed(fields["sentiment_score"], score)
+        return F.struct(
+            symbol.alias("symbol"),
+            score.alias("score"),
+            (score.isNull() & fields["sentiment_score"].isNotNull()).alias("null_score"),
+            (fields.isNull() | mistyped).alias("mistyped"),
+        )
 
+    return F.transform(F.transform(sent.try_cast(ENTITY_FIELDS), converted), checked)
 
-def scan_news_feed(responses: DataFrame, language: str = "en") -> DataFrame:
-    """The entries of news responses, each checked on its own, with `url`, `title`, `scores` and `sentiment`.
 
-    Articles that name another language than `language` get the outcome 'other_language'.
-    """
+def _typed_articles(entries: DataFrame) -> DataFrame:
+    """Add each record's fields as `sent` and converted, and whether any of them is `mistyped`."""
     sent = F.col("sent")
     typed = {name: as_text(sent[name]) for name in ("url", "title", "language")}
-    typed["entities"] = F.transform(sent["entities"].try_cast(ENTITY_FIELDS), _typed_entity)
+    typed["entities"] = _typed_entities(sent["entities"])
     mistyped = F.array_contains("entities.mistyped", True)
     for name in typed:
         mistyped |= is_wrongly_typed(sent[name], F.col(name))
+    fields = entries.withColumn("sent", F.col("record").try_cast(_ARTICLE_FIELDS))
+    return fields.withColumns(typed).withColumn("mistyped", mistyped)
+
+
+def news_defaults(articles: DataFrame) -> DataFrame:
+    """Fill in an absent url or title. Null ones stay null."""
+    defaults = {"url": NO_URL, "title": NO_TITLE}
+    filled = {name: default_if_absent(F.col("sent")[name], F.col(name), text) for name, text in defaults.items()}
+    return articles.withColumns(filled)
 
+
+def filter_language(articles: DataFrame, language: str) -> DataFrame:
+    """Refuse the articles that name another language; those that name none pass."""
+    other = F.when(F.col("language") != language, "other_language")
+    return articles.withColumn("outcome", F.coalesce("outcome", other))
+
+
+def scan_news_feed(responses: DataFrame, language: str = "en") -> DataFrame:
+    """The entries of news responses, each checked on its own, with `url`, `title`, `scores` and `sentiment`."""
     scores = F.col("scores")
-    entries = (
-        scan_records(responses, "news")
-        .withColumn("sent", F.col("record").try_cast(_ARTICLE_FIELDS))
-        .withColumns(typed)
-        .withColumns({"mistyped": mistyped, "kept": filter_entities(F.col("entities"), F.col("symbol"))})
+    scored = (
+        news_defaults(filter_language(_typed_articles(scan_records(responses, "news")), language))
+        .withColumn("kept", filter_entities(F.col("entities"), F.col("symbol")))
         .withColumn("scores", F.array_compact("kept.score"))
-        .withColumns(
-            {
-                "url": default_if_absent(sent["url"], F.col("url"), NO_URL),
-                "title": default_if_absent(sent["title"], F.col("title"), NO_TITLE),
-                "sentiment": article_sentiment(scores),
-                "scores": F.zeroifnull(F.array_size(scores)),
-            }
-        )
+        .withColumns({"sentiment": article_sentiment(scores), "scores": F.zeroifnull(F.array_size(scores))})
     )
     fault = (
-        F.when(sent.isNull(), "bad_record")
-        .when(F.col("language") != language, "other_language")
+        F.when(F.isnull("sent"), "bad_record")
         .when(F.col("mistyped"), "wrong_type")
-        .when(F.is_variant_null(sent["entities"]), "null_entities")
+        .when(F.is_variant_null("sent.entities"), "null_entities")
         .when(F.array_contains("kept.null_score", True), "null_score")
     )
-    return with_outcome(entries, fault, ["url", "title", "scores", "sentiment"])
+    return with_outcome(scored, fault, ["url", "title", "scores", "sentiment"])
 
 
 def _reached_pages(entries: DataFrame) -> DataFrame:
     """The `response_id` of every page that a reader gets to by counting up from page 1 of its fetch.
 
-    Each response also vouches for the need of page 1 and of the page after its own. The first needed page without
-    articles ends the fetch; finding it takes two aggregates and no sort.
+    Each response fills the slot of its own page and opens those of page 1 and of the next page. The first slot without
+    articles ends the fetch, so finding the end takes two aggregates and no sort.
     """
     page, slot = F.col("page"), F.col("slot")
     own_id = F.when(slot == page, F.col("response_id"))

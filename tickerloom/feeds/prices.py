@@ -30,6 +30,13 @@ def trailing_period(as_of: dt.date, months: int = HISTORY_MONTHS) -> Column:
     return F.col("ts").cast("date").between(F.add_months(F.lit(as_of), -months), F.lit(as_of))
 
 
+def newest_fetches(bars: DataFrame) -> DataFrame:
+    """Each symbol's latest `fetched_at`, and whether that fetch is `voided` by a bar without a timestamp."""
+    newest = F.max("fetched_at")
+    voided = newest.eqNullSafe(F.max(F.when(F.isnull("ts"), F.col("fetched_at"))))
+    return bars.groupBy("symbol").agg(newest.alias("fetched_at"), voided.alias("voided"))
+
+
 def stored_days(prices: DataFrame, as_of: dt.date, months: int = HISTORY_MONTHS) -> DataFrame:
     """The day sets of the stored prices in the trailing period."""
     first, last = bar_date_key(F.add_months(F.lit(as_of), -months)), bar_date_key(F.lit(as_of))

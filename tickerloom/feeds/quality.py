@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Mapping
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.feeds.prices import has_all_prices, is_out_of_range, rejected_bars, stored_days, trailing_period
-from tickerloom.feeds.responses import open_responses, scan_records, select_watchlist
+from tickerloom.feeds.responses import across_feeds, open_responses, scan_records, select_watchlist
 from tickerloom.functions.dates import bar_date_key
 from tickerloom.functions.json_fields import is_object, json_field, json_kind
 from tickerloom.functions.numbers import to_cents, to_exact_cents, total
@@ -25,12 +24,6 @@ AMOUNT_FIELDS = {"dividends": "dividend", "insider": "transactionPrice"}
 _KINDS = ["null", "string", "number", "boolean", "nested"]
 
 
-def across_feeds(responses: Mapping[str, DataFrame], read: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    """Unite `read(responses, feed)` over the named feeds, with the name as `feed`."""
-    parts = (read(rows, feed).withColumn("feed", F.lit(feed)) for feed, rows in responses.items())
-    return reduce(DataFrame.unionByName, parts)
-
-
 def feed_health(responses: Mapping[str, DataFrame]) -> DataFrame:
     """Per feed and day of fetching, how many responses failed, were malformed, were empty or had records."""
     failure, records = F.col("failure"), F.col("records")

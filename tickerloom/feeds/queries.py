@@ -11,11 +11,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.feeds import prices, quality
+from tickerloom.feeds import coverage, prices, quality
 from tickerloom.feeds.dividends import scan_dividend_feed
 from tickerloom.feeds.insider import scan_insider_feed
 from tickerloom.feeds.news import scan_news_pages
 from tickerloom.feeds.responses import RESPONSE_TABLES, accepted_records, reject_records, with_after_error
+from tickerloom.plans.ingest import DEFAULT_QUOTA
 from tickerloom.session import checkpoint, scratch_path
 from tickerloom.snapshot import AS_OF
 from tickerloom.sources import Store, read_table, read_tables
@@ -90,3 +91,17 @@ def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def cent_truncation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What truncating amounts to whole cents costs, per feed and symbol."""
     return quality.cent_truncation_audit(_responses(spark, data_dir, quality.AMOUNT_FIELDS))
+
+
+def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbols listed twice, misspelt, without a working feed, or collected although they are not listed."""
+    watchlist, bars = read_tables(spark, data_dir, "watchlist", "price_bars")
+    return coverage.watchlist_coverage(watchlist, bars, _responses(spark, data_dir))
+
+
+def price_load_backlog(
+    spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, quota: int = DEFAULT_QUOTA
+) -> DataFrame:
+    """How far the regular load lags behind the price feed, for deciding when to backfill."""
+    tables = read_tables(spark, data_dir, "price_bars", "watchlist", "stock_prices", "stocks")
+    return coverage.price_load_backlog(*tables, as_of, quota)

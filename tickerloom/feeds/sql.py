@@ -208,3 +208,27 @@ SELECT feed, symbol, count(*) AS amounts, count(*) FILTER (loaded <> written) AS
     sum(loaded)::BIGINT AS loader_cents, sum(written)::BIGINT AS true_cents
 FROM converted WHERE loaded IS NOT NULL GROUP BY ALL
 """
+
+WATCHLIST_COVERAGE_SQL = f"""
+WITH {ALL_RESPONSES},
+good AS (SELECT feed, symbol, fetched_at FROM all_responses WHERE {GOOD})
+SELECT symbol, (SELECT count(*) FROM watchlist w WHERE w.symbol = s.symbol) AS listings,
+    (SELECT max(fetched_at) FROM price_bars b WHERE b.symbol = s.symbol AND ts IS NOT NULL) AS last_prices_at,
+    (SELECT max(fetched_at) FROM good g WHERE g.symbol = s.symbol AND feed = 'dividends') AS last_dividends_at,
+    (SELECT max(fetched_at) FROM good g WHERE g.symbol = s.symbol AND feed = 'insider') AS last_insider_at,
+    (SELECT max(fetched_at) FROM good g WHERE g.symbol = s.symbol AND feed = 'news') AS last_news_at,
+    (SELECT nullif(w.symbol, s.symbol) FROM watchlist w WHERE upper(trim(w.symbol, ' ')) = upper(trim(s.symbol, ' '))
+     ORDER BY symbol_rank LIMIT 1) AS spelling_of
+FROM (SELECT symbol FROM watchlist UNION SELECT symbol FROM price_bars UNION SELECT symbol FROM all_responses) s
+"""
+
+PRICE_LOAD_BACKLOG_SQL = f"""
+WITH newest AS (
+    SELECT symbol, ts, {BAR_DAY} AS date, bool_or(ts IS NULL) OVER (PARTITION BY symbol, fetched_at) AS voided
+    FROM price_bars QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY symbol))
+SELECT symbol, voided, count(DISTINCT date) AS missing_days, min(ts)::DATE AS oldest_missing,
+    if(voided, NULL, (missing_days + 5) // 6) AS loads_needed
+FROM newest SEMI JOIN watchlist USING (symbol)
+ANTI JOIN (SELECT ticker AS symbol, date FROM stock_prices JOIN stocks USING (stock_id)) USING (symbol, date)
+WHERE {IN_PERIOD} GROUP BY symbol, voided
+"""

@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def is_blank(text: Column) -> Column:
+    """Whether text is null or empty."""
+    return text.isNull() | (text == "")
+
+
 def plain_decimal(value: Column) -> Column:
     """The shortest decimal that reads back as the same double, without exponent or negative zero.
 

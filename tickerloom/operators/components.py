@@ -10,14 +10,31 @@ from pyspark.sql import functions as F
 
 from tickerloom.session import checkpoint
 
-# A graph that has shrunk to this many links is finished by one task, which saves a tail of tiny shuffles.
-MAX_LINKS_A_TASK = 100_000
 
+def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
+    """Per `node`, the `leader` that hashes lowest among those it is connected to within some batch of links."""
 
-def _follow_lowest_neighbour(links: DataFrame, seed: int) -> DataFrame:
-    hashed = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("end")) for end in links.columns)
-    offers = links.select(F.explode(F.array(*links.columns)).alias("node"), F.least(*hashed).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["end"].alias("leader"))
+    def merge_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def root(end: tuple, parents: dict) -> tuple:
+            while parents.setdefault(end, end) != end:
+                parents[end] = parents[parents[end]]
+                end = parents[end]
+            return end
+
+        for batch in batches:
+            parents: dict[tuple, tuple] = {}
+            for link in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                lower, higher = sorted([root(link[:2], parents), root(link[2:], parents)])
+                parents[higher] = lower
+            if stars := [(*end, *root(end, parents)) for end in parents]:
+                yield pa.record_batch([list(column) for column in zip(*stars, strict=True)], schema=batch.schema)
+
+    def hashed(end: str) -> list:
+        return [F.xxhash64(F.lit(seed), end).alias(f"{end}_hash"), end]
+
+    ranked = links.select(*hashed("node"), *hashed("other"))
+    offers = ranked.mapInArrow(merge_within_batches, ranked.schema)
+    return offers.groupBy("node").agg(F.min(F.struct("other_hash", "other"))["other"].alias("leader"))
 
 
 def _links_between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -30,42 +47,21 @@ def _links_between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
     )
 
 
-def _union_find(links: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents = {}
-
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            node_type = batch["node"].type
-            for node, other in zip(batch["node"].to_pylist(), batch["other"].to_pylist(), strict=True):
-                parents[root(node)] = root(other)
-        if parents:
-            nodes = list(parents)
-            yield pa.record_batch({"node": pa.array(nodes, node_type), "leader": pa.array(map(root, nodes), node_type)})
-
-    return links.coalesce(1).mapInArrow(label, links.toDF("node", "leader").schema)
-
-
-def connected_components(links: DataFrame, max_links_a_task: int = MAX_LINKS_A_TASK) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Label every `node` in a two-column table of links with some `leader` that its whole component shares.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node follows the member of its
-    neighbourhood that hashes lowest, links are redrawn between the leaders, and the smaller graph is contracted
-    again under a new hash. The number of steps grows with the logarithm of the graph's size, even for a chain.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node follows a nearby node that hashes
+    low, links are redrawn between the leaders, and the smaller graph is contracted again under a new hash. The
+    number of steps grows with the logarithm of the graph's size, even for a chain.
     """
     links = checkpoint(links.toDF("node", "other"))
     steps: list[DataFrame] = []
-    while links.count() > max_links_a_task:
-        steps.append(checkpoint(_follow_lowest_neighbour(links, seed=len(steps))))
+    while not steps or not links.isEmpty():
+        steps.append(checkpoint(_choose_leaders(links, seed=len(steps))))
         links = checkpoint(_links_between_leaders(links, steps[-1]))
 
-    labels = _union_find(links)
+    labels = steps.pop()
     for leaders in reversed(steps):
         followed = leaders.join(labels.toDF("leader", "final"), "leader", "left")
-        labels = followed.select("node", F.coalesce("final", "leader").alias("leader"))
-    return checkpoint(labels)
+        labels = checkpoint(followed.select("node", F.coalesce("final", "leader").alias("leader")))
+    return labels

@@ -12,6 +12,8 @@ from tickerloom.session import materialize
 
 MAX_GROUP_ROWS = 100_000
 
+_MAX_LISTED_KEYS = 1_000
+
 
 def by_group_size(
     rows: DataFrame,
@@ -22,14 +24,17 @@ def by_group_size(
 ) -> DataFrame:
     """Transform the groups of more than `max_rows` rows with `oversized`, the rest with `ordinary`, and unite them.
 
-    The groups are counted at once, in a job that shuffles only partial counts. Rows with a null key drop out.
+    The groups are counted at once, in a job that shuffles only partial counts. `oversized` must also be right for
+    small groups: it gets them all if there are too many hot keys to list. Rows with a null key drop out.
     """
     rows = rows.where(F.col(key).isNotNull())
-    hot_keys = rows.groupBy(key).count().where(F.col("count") > max_rows).select(key)
-    if hot_keys.isEmpty():
+    hot_groups = rows.groupBy(key).count().where(F.col("count") > max_rows).take(_MAX_LISTED_KEYS + 1)
+    if not hot_groups:
         return ordinary(rows)
-    hot_keys = materialize(hot_keys)
-    return ordinary(rows.join(hot_keys, key, "left_anti")).unionByName(oversized(rows.join(hot_keys, key, "left_semi")))
+    if len(hot_groups) > _MAX_LISTED_KEYS:
+        return oversized(rows)
+    is_hot = F.col(key).isin([group[key] for group in hot_groups])
+    return ordinary(rows.where(~is_hot)).unionByName(oversized(rows.where(is_hot)))
 
 
 def with_neighbours(

@@ -41,6 +41,11 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column | str] = ()) -> Numbe
     return Numbered(placed.withColumn(ROW_NO, start + position), sum(sizes.values()))
 
 
+def assign_ids(numbered: Numbered, key: str, last_id: int) -> DataFrame:
+    """The rows with a `key` that lies above `last_id` and rises with their numbers."""
+    return numbered.rows.withColumn(key, F.col(ROW_NO) + last_id)
+
+
 def descending_ranks(rows: DataFrame, key: str, ranks: Mapping[str, str]) -> DataFrame:
     """Per `key`, the rank of each numeric column among all rows; `ranks` maps a rank's name to that column.
 

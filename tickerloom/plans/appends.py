@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tickerloom.operators.numbering import ROW_NO, Numbered
+from tickerloom.operators.numbering import ROW_NO, Numbered, assign_ids
 from tickerloom.session import run_together
 from tickerloom.sources import Store
 from tickerloom.sources.table import Table
@@ -55,9 +54,11 @@ def append_articles(store: Store, choose: Choice, load_id: str) -> None:
 
 def _publish_staged(store: Store, staged: Table) -> None:
     """Copy the latest staged articles to whichever of the two tables lacks them."""
-    for commit in staged.commits()[-1:]:
-        if not store.table("sentiments").has(commit.batch):
-            rows = staged.read_batch(commit.batch)
-            first_news_id = store.append_rows("news", Numbered(rows, commit.last_id), commit.batch).first_id
-            linked = rows.withColumn("news_id", F.col(ROW_NO) + (first_news_id - 1))
-            store.append_rows("sentiments", Numbered(linked, commit.last_id), commit.batch)
+    commits = staged.commits()
+    if not commits or store.table("sentiments").has(commits[-1].batch):
+        return
+    load_id = commits[-1].batch
+    articles = Numbered(staged.read_batch(load_id), commits[-1].last_id)
+    first_news_id = store.append_rows("news", articles, load_id).first_id
+    linked = assign_ids(articles, "news_id", first_news_id - 1)
+    store.append_rows("sentiments", Numbered(linked, articles.total), load_id)

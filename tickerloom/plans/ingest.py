@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tickerloom.feeds.dividends import scan_dividend_feed
 from tickerloom.feeds.insider import scan_insider_feed
 from tickerloom.feeds.news import first_article_per_url, scan_news_pages
-from tickerloom.feeds.prices import new_price_bars, project_ohlc, stored_days, trailing_period
+from tickerloom.feeds.prices import new_price_bars, newest_fetches, project_ohlc, stored_days, trailing_period
 from tickerloom.feeds.responses import (
     REJECT_COLUMNS,
     accepted_records,
@@ -81,12 +81,9 @@ def ingest_prices(
     """
 
     def choose() -> tuple[Numbered, DataFrame]:
-        newest = F.max("fetched_at")
-        voided = newest.eqNullSafe(F.max(F.when(F.isnull("ts"), F.col("fetched_at"))))
-        newest_fetches = bars.groupBy("symbol").agg(newest.alias("fetched_at"), voided.alias("voided"))
         fetches, known_days = run_together(
             store.spark,
-            lambda: materialize(newest_fetches.join(watched.symbols, "symbol")),
+            lambda: materialize(newest_fetches(bars).join(watched.symbols, "symbol")),
             lambda: materialize(stored_days(store.read("stock_prices"), as_of)),
         )
         recent = project_ohlc(bars.where(trailing_period(as_of)))

@@ -9,7 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.operators.numbering import ROW_NO, Numbered
+from tickerloom.operators.numbering import Numbered, assign_ids
 from tickerloom.session import run_together
 from tickerloom.sources.schemas import QUARANTINE_SCHEMA, STORE_COLUMNS, STORE_KEYS, STORE_SCHEMAS
 from tickerloom.sources.table import Commit, Table
@@ -26,7 +26,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
+        self.root = root.removesuffix("/")
         self._tables: dict[str, Table] = {}
         self._lock = threading.Lock()
         self._key_lock = threading.Lock()
@@ -77,7 +77,7 @@ class Store:
     def append_rows(self, name: str, numbered: Numbered, batch: str) -> Commit:
         """Append rows once per batch name, under new keys that rise with their row numbers."""
         last_id = self.last_id(name)
-        keyed = numbered.rows.withColumn(STORE_KEYS[name], F.col(ROW_NO) + last_id)
+        keyed = assign_ids(numbered, STORE_KEYS[name], last_id)
         return self.table(name).append(keyed, batch, last_id + 1, last_id + numbered.total)
 
     def set_aside(self, rejects: DataFrame, source: str, batch: str) -> None:

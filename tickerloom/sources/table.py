@@ -47,7 +47,7 @@ class BatchFolder:
 
     def __init__(self, spark: SparkSession, root: str, shared: bool = False):
         self.spark = spark
-        self.root = root
+        self.root = root.removesuffix("/")
         self.files = Files(spark, root)
         self._shared = shared
         self._commits: list[Commit] = []

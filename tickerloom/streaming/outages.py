@@ -7,8 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.feeds.quality import across_feeds
-from tickerloom.feeds.responses import RESPONSE_TABLES, open_responses
+from tickerloom.feeds.responses import RESPONSE_TABLES, across_feeds, open_responses
 from tickerloom.operators.timeline import with_sessions
 from tickerloom.session import checkpoint
 from tickerloom.streaming.job import BatchwiseJob

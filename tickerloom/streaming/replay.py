@@ -19,9 +19,8 @@ def _instalment(rows: DataFrame, instalments: int) -> Column:
     """Responses are cut into ranges of their arrival order. Bars have none, so whole fetches are dealt out."""
     if "response_id" not in rows.columns:
         return F.pmod(F.xxhash64("symbol", "fetched_at"), F.lit(instalments))
-    first, last = rows.agg(F.zeroifnull(F.min("response_id")), F.zeroifnull(F.max("response_id"))).first()
-    bounds = (first + (last - first + 1) * index // instalments for index in range(1, instalments))
-    return sum(((F.col("response_id") >= bound).cast("int") for bound in bounds), F.lit(0))
+    bounds = rows.approxQuantile("response_id", [index / instalments for index in range(1, instalments)], 0.01)
+    return sum(((F.col("response_id") > bound).cast("int") for bound in bounds), F.lit(0))
 
 
 def replay(job: StreamJob, archive: Feeds, inbox: str, instalments: int = 3) -> DataFrame:
