@@ -3,7 +3,9 @@
 import datetime as dt
 import json
 from math import nan
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import FETCHED, Stopped, assert_rows, bar, frame, key, rows_of, stop_before_commit, write_folder
@@ -112,6 +114,18 @@ def test_compaction_quarantines_orphans_survives_a_stop_and_retires_keys(spark,
     assert store.append_rows("dividends", number_rows(frame(spark, "dividends", dividends[:1])), "later").first_id == 10
 
 
+def test_compacted_files_are_clustered_by_stock_and_year(spark, like_a_cluster, odd_market, tmp_path):
+    store = Store(spark, odd_market).copy_to(str(tmp_path))
+    maintenance.compact_store(store)
+    (folder,) = store.table("stock_prices").paths()
+    files = [
+        rows_of(pq.read_table(part, columns=["stock_id", "date"]).drop_null()) for part in Path(folder).glob("part-*")
+    ]
+    stocks = [stock for rows in files for stock in {stock for stock, _ in rows}]
+    assert len(files) > 1 and len(stocks) == len(set(stocks))
+    assert all(rows == sorted(rows, key=lambda row: (row[1] // 10_000, *row)) for rows in files)
+
+
 def test_the_price_summary_merges_loads_and_counts_each_once(spark, tmp_path):
     stocks = frame(spark, "stocks", [(1, "A"), (2, "B"), (3, "C")])
     first = [price(1, 1, MONDAY, 2.0), price(2, 1, MONDAY, nan), price(3, 2, MONDAY, 5.0), price(4, 9, MONDAY, 1.0)]

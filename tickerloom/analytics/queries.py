@@ -18,8 +18,8 @@ from tickerloom.analytics import (
     splits,
     summaries,
 )
+from tickerloom.defaults import AS_OF
 from tickerloom.feeds.stories import distinct_stories, scan_mentions, story_deliveries
-from tickerloom.snapshot import AS_OF
 from tickerloom.sources import Store, read_table, read_tables
 
 TICKER_OVERVIEW = """

@@ -4,8 +4,8 @@ The statements take the direct way, with range joins, all pairs and recursion, s
 the Spark code.
 """
 
+from tickerloom.defaults import AS_OF
 from tickerloom.feeds.sql import ALL_PRICES_FINITE, STORY_MENTIONS
-from tickerloom.snapshot import AS_OF
 
 
 def _day(key: str) -> str:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.analytics import queries as analytics_queries
+from tickerloom.defaults import DEFAULT_QUOTA
 from tickerloom.feeds import queries as feed_queries
 from tickerloom.models import queries as model_queries
 from tickerloom.plans import backfill, ingest, inspection, maintenance, report
@@ -167,7 +168,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command("load", _load, "take a quota of records from each newest fetch", store, feeds, loading)
     load.add_argument(
-        "--quota", type=_quota, default=ingest.DEFAULT_QUOTA, help="records per symbol and feed, or 'all'"
+        "--quota", type=_quota, default=DEFAULT_QUOTA, help="records per symbol and feed, or 'all'"
     )
     command("backfill", _backfill, "add everything that the store lacks", store, feeds, loading)
     command("import", _import, "fill a new store from an SQLite file", store).add_argument("database")

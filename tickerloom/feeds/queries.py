@@ -11,14 +11,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.defaults import AS_OF, DEFAULT_QUOTA
 from tickerloom.feeds import coverage, prices, quality
 from tickerloom.feeds.dividends import scan_dividend_feed
 from tickerloom.feeds.insider import scan_insider_feed
 from tickerloom.feeds.news import scan_news_pages
 from tickerloom.feeds.responses import RESPONSE_TABLES, accepted_records, reject_records, with_after_error
-from tickerloom.plans.ingest import DEFAULT_QUOTA
 from tickerloom.session import checkpoint, scratch_path
-from tickerloom.snapshot import AS_OF
 from tickerloom.sources import Store, read_table, read_tables
 from tickerloom.sources.schemas import DIVIDEND_COLUMNS, FILING_COLUMNS
 from tickerloom.sources.table import new_batch_name

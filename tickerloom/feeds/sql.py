@@ -3,7 +3,7 @@
 The helpers return common table expressions, which the other packages' statements reuse.
 """
 
-from tickerloom.snapshot import AS_OF
+from tickerloom.defaults import AS_OF
 
 GOOD = "coalesce(status < 400 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false)"
 IN_PERIOD = f"ts::DATE BETWEEN DATE '{AS_OF}' - INTERVAL 6 MONTH AND DATE '{AS_OF}'"

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.analytics import series
 from tickerloom.analytics.sentiment import daily_sentiment
+from tickerloom.defaults import DIRECTION_CUTOFF, VOLATILITY_CUTOFF
 from tickerloom.feeds.stories import scan_mentions
 from tickerloom.models import anomalies, clusters, direction, factors, headlines, similarity, volatility
 from tickerloom.models.vectors import return_vectors
 from tickerloom.session import scratch_path
-from tickerloom.snapshot import DIRECTION_CUTOFF, VOLATILITY_CUTOFF
 from tickerloom.sources import read_tables
 
 

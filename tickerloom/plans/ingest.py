@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.defaults import DEFAULT_QUOTA, DIVIDEND_QUOTA
 from tickerloom.feeds.dividends import scan_dividend_feed
 from tickerloom.feeds.insider import scan_insider_feed
 from tickerloom.feeds.news import first_article_per_url, scan_news_pages
@@ -38,10 +39,6 @@ from tickerloom.sources import Feeds, Store
 from tickerloom.sources.schemas import PRICE_COLUMNS
 from tickerloom.sources.table import new_batch_name
 
-# Records per symbol that a load takes from each feed, and from the dividend feed when it is loaded alone.
-DEFAULT_QUOTA = 6
-DIVIDEND_QUOTA = 10
-
 _FEED_ORDER = ["page", "pos"]
 
 

@@ -71,6 +71,12 @@ def upsert_price_revisions(store: Store, bars: DataFrame) -> DataFrame:
     return changes.select("price_id", action.alias("action"), "old_price_id", "old_close")
 
 
+def _clustered(rows: DataFrame, table: str) -> DataFrame:
+    """Evenly sized files that keep a stock's rows together and let readers of recent dates skip the older years."""
+    stock, date, *_ = FACT_IDENTITY[table]
+    return rows.hint("rebalance", F.col(stock)).sortWithinPartitions(F.floor(F.col(date) / 10_000), stock, date)
+
+
 def _compact_table(store: Store, name: str) -> None:
     """The batch is named after the table's state, so a restart recognises its own writes."""
     table, rows, stocks = store.table(name), store.read(name), store.read("stocks")
@@ -82,7 +88,7 @@ def _compact_table(store: Store, name: str) -> None:
     raw = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
     orphans = rows.join(stocks, "stock_id", "left_anti")
     store.set_aside(orphans.select(F.lit("unknown_stock").alias("reason"), raw.alias("raw")), name, batch)
-    table.replace(of_known_stocks(first_copies(rows, name), stocks), batch, last_id)
+    table.replace(_clustered(of_known_stocks(first_copies(rows, name), stocks), name), batch, last_id)
 
 
 def compact_store(store: Store) -> None:

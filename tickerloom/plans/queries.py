@@ -11,12 +11,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickerloom.defaults import AS_OF, REPORT_TIME
 from tickerloom.operators.dimension import with_ticker
 from tickerloom.operators.numbering import ROW_NO, number_rows
 from tickerloom.plans import backfill, ingest, inspection, maintenance, report
 from tickerloom.plans.dry_run import DRY_RUN, appended, watching_copy
 from tickerloom.session import scratch_path
-from tickerloom.snapshot import AS_OF, REPORT_TIME
 from tickerloom.sources import Feeds, Store, read_table, working_copy
 from tickerloom.sources.schemas import DIVIDEND_COLUMNS, FILING_COLUMNS, PRICE_COLUMNS, STORE_KEYS
 
