@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import (
     FETCHED,
     article,
+    assert_matches_sql,
     assert_rows,
     bar,
     frame,
@@ -19,13 +20,15 @@ from tests.support import (
     write_folder,
     write_rows,
 )
-from tickerloom.sources import Store
+from tickerloom.sources import Feeds, Store
 from tickerloom.sources.feed_files import stream_feed
 from tickerloom.streaming.insiders import LargeTradeAlerts
 from tickerloom.streaming.keyed_table import KeyedTable
 from tickerloom.streaming.news import NewsIngest, NewsWithPrices, WeeklySentiment
 from tickerloom.streaming.outages import FeedOutages
 from tickerloom.streaming.prices import MovingAverage, PriceIngest
+from tickerloom.streaming.replay import replay
+from tickerloom.streaming.sql import STREAM_NEWS_WITH_PRICES_SQL
 
 DAYS = weekdays(dt.date(2025, 6, 2), 5)
 EARLIER, LATER = FETCHED - dt.timedelta(1), FETCHED + dt.timedelta(1)
@@ -171,3 +174,10 @@ def test_a_late_failure_joins_two_outages(spark, stream):
         ("insider", "A", times[1], times[1], 1),
     ]
     assert_rows(job.read(), expected)
+
+
+@pytest.mark.parametrize(("market", "instalments"), [("odd_market", 1), ("odd_market", 5), ("empty_market", 2)])
+def test_a_replay_gives_the_same_result_however_it_is_cut(spark, request, tmp_path, market, instalments):
+    folder, job = request.getfixturevalue(market), NewsWithPrices(spark, str(tmp_path / "job"))
+    result = replay(job, Feeds(spark, folder), str(tmp_path / "inbox"), instalments)
+    assert_matches_sql(result, folder, STREAM_NEWS_WITH_PRICES_SQL)

@@ -72,10 +72,11 @@ def total_return(closes: DataFrame, payouts: DataFrame) -> DataFrame:
 def dividend_calendar(payouts: DataFrame, stocks: DataFrame, as_of: dt.date, intervals: int = 4) -> DataFrame:
     """When each repeat payer's next dividend is due, going by the median of its latest `intervals` between payouts.
 
-    A payer is `overdue` once half a further interval has passed: it has stopped paying, or its feed is stale.
+    A payer is `overdue` if half a further interval has passed by `as_of`: it has stopped paying, or its feed is stale.
     """
     cadence, due = F.col("cadence_days"), F.col("expected_date")
-    spaced = payouts.withColumn("interval", F.datediff("date", F.lag("date").over(history()))).dropna()
+    paid = payouts.where(F.col("date") <= as_of)
+    spaced = paid.withColumn("interval", F.datediff("date", F.lag("date").over(history()))).dropna()
     payers = first_rows(spaced, ["stock_id"], [F.desc("date")], intervals).groupBy("stock_id").agg(
         F.max("date").alias("last_date"),
         F.max_by("cents", "date").alias("last_cents"),

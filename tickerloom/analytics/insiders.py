@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickerloom.analytics.series import history, trade_cents
 from tickerloom.functions.dates import weekdays_between
 from tickerloom.functions.numbers import total
-from tickerloom.operators.dimension import of_known_stocks, with_ticker
+from tickerloom.operators.dimension import of_known_stocks, per_ticker, with_ticker
 from tickerloom.operators.timeline import as_of_join, with_sessions
 from tickerloom.session import checkpoint
 
@@ -63,15 +63,15 @@ def insider_filing_delays(trades: DataFrame, stocks: DataFrame) -> DataFrame:
     """
     traded, filed = F.col("transaction_date"), F.col("filing_date")
     delay = F.when(filed >= traded, F.datediff(filed, traded))
-    figures = {
-        "filings": F.count(delay),
-        "filed_early": F.count_if(filed < traded),
-        "filed_late": F.count_if(weekdays_between(traded, filed) > FILING_DEADLINE),
-        "median_days": F.percentile(delay, 0.5),
-        "max_days": F.max(delay),
-    }
-    per_stock = trades.where(filed.isNotNull()).groupBy("stock_id").agg(*(v.alias(k) for k, v in figures.items()))
-    return with_ticker(per_stock, stocks).select("ticker", *figures)
+    return per_ticker(
+        trades.where(filed.isNotNull()),
+        stocks,
+        filings=F.count(delay),
+        filed_early=F.count_if(filed < traded),
+        filed_late=F.count_if(weekdays_between(traded, filed) > FILING_DEADLINE),
+        median_days=F.percentile(delay, 0.5),
+        max_days=F.max(delay),
+    )
 
 
 def with_market_close(trades: DataFrame, closes: DataFrame, stocks: DataFrame) -> DataFrame:
@@ -101,26 +101,25 @@ def insider_forward_returns(
     trades: DataFrame, closes: DataFrame, horizons: Sequence[int] = (1, 5, 20), max_entry_days: int = 7
 ) -> DataFrame:
     """An event study: the return from the first close after a filing to the close each horizon's rows later."""
-    change, forward = F.col("change"), F.col("forward")
+    change, filed, forward = F.col("change"), F.col("filed"), F.col("forward")
     filings = (
         trades.where((change != 0) & F.isnotnull("filing_date"))
-        .groupBy(
-            "stock_id", F.col("filing_date").alias("date"), F.when(change > 0, "buy").otherwise("sell").alias("side")
-        )
-        .count()
+        .withColumns({"date": F.col("filing_date"), "side": F.when(change > 0, "buy").otherwise("sell")})
+        .groupBy("stock_id", "date", "side")
+        .agg(F.count("*").alias("filed"))
     )
-    entries = closes.withColumn("exits", F.array(*(F.lead("close", rows).over(history()) for rows in horizons)))
+    returns_ahead = (F.lead("close", rows).over(history()) / F.col("close") - 1 for rows in horizons)
+    entries = closes.select("stock_id", "ticker", "date", F.array(*returns_ahead).alias("ahead"))
     return (
         as_of_join(filings, entries, "stock_id", following="entry")
         .where(F.datediff("entry.date", "date") <= max_entry_days)
-        .select("stock_id", "entry.ticker", "side", "count", "entry.close", F.posexplode("entry.exits"))
-        .withColumns({"horizon": F.lit(list(horizons))[F.col("pos")], "forward": F.col("col") / F.col("close") - 1})
+        .select("stock_id", "entry.ticker", "side", filed, F.posexplode("entry.ahead").alias("index", "forward"))
         .where(forward.isNotNull())
-        .groupBy("stock_id", "ticker", "side", "horizon")
+        .groupBy("stock_id", "ticker", "side", F.lit(list(horizons))[F.col("index")].alias("horizon"))
         .agg(
-            F.sum("count").alias("trades"),
-            total(F.when(forward > 0, F.col("count"))).alias("rises"),
-            (F.sum(forward * F.col("count")) / F.sum("count")).alias("mean_return"),
+            F.sum(filed).alias("trades"),
+            total(F.when(forward > 0, filed)).alias("rises"),
+            (F.sum(forward * filed) / F.sum(filed)).alias("mean_return"),
         )
         .drop("stock_id")
     )
@@ -170,16 +169,15 @@ def approx_trade_value_quantiles(trades: DataFrame, stocks: DataFrame, accuracy:
     """The median and tail dollar values of trades per month and overall, each within 1/`accuracy` in rank."""
     valued = trades.where((F.col("transaction_price") > 0) & (F.col("change") != 0))
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    estimates = F.percentile_approx("dollars", list(quantiles.values()), accuracy)
     return (
         of_known_stocks(valued, stocks)
         .select(F.trunc("transaction_date", "month").alias("month"), (trade_cents() / 100).alias("dollars"))
         .rollup("month")
-        .agg(
-            F.count("*").alias("trades"), F.percentile_approx("dollars", list(quantiles.values()), accuracy).alias("at")
-        )
+        .agg(F.count("*").alias("trades"), estimates.alias("estimates"))
         .select(
             F.coalesce(F.date_format("month", "yyyy-MM"), F.lit("all")).alias("period"),
             "trades",
-            *(F.col("at")[index].alias(name) for index, name in enumerate(quantiles)),
+            *(F.col("estimates")[index].alias(name) for index, name in enumerate(quantiles)),
         )
     )

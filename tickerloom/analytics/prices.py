@@ -136,13 +136,12 @@ def price_trend_fit(closes: DataFrame) -> DataFrame:
         F.min("close").alias("lowest_close"),
     )
     flat, slope = F.isnull("close_variance"), F.try_divide(covariance, "day_variance")
+    intercept = F.col("mean_close") - slope * F.col("mean_day")
     return moments.where(F.col("closes") >= 2).select(
         "ticker",
         "closes",
         F.when(flat, 0.0).otherwise(slope).alias("slope"),
-        F.when(flat, F.col("lowest_close")).otherwise(
-            F.col("mean_close") - slope * F.col("mean_day")
-        ).alias("intercept"),
+        F.when(flat, F.col("lowest_close")).otherwise(intercept).alias("intercept"),
         F.try_divide(slope * covariance, "close_variance").alias("r_squared"),
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import is_finite
 from tickerloom.functions.text import url_host
-from tickerloom.operators.dimension import of_known_stocks, resolve_stock_ids, with_ticker
+from tickerloom.operators.dimension import of_known_stocks, per_ticker, resolve_stock_ids, with_ticker
 from tickerloom.operators.timeline import as_of_join
 from tickerloom.operators.top_rows import first_rows
 from tickerloom.session import materialize
@@ -24,15 +24,14 @@ def provider_score() -> Column:
 
 def unscored_article_bias(sentiments: DataFrame, stocks: DataFrame) -> DataFrame:
     """Each ticker's mean sentiment with and without the zeros of unscored articles."""
-    figures = {
-        "articles": F.count("*"),
-        "unscored": F.count_if(F.col("sentiment") == 0),
-        "reported_mean": F.avg("sentiment"),
-        "scored_mean": F.avg(provider_score()),
-    }
-    usable = sentiments.where(is_finite(F.col("sentiment")))
-    per_stock = usable.groupBy("stock_id").agg(*(value.alias(name) for name, value in figures.items()))
-    return with_ticker(per_stock, stocks).select("ticker", *figures)
+    return per_ticker(
+        sentiments.where(is_finite(F.col("sentiment"))),
+        stocks,
+        articles=F.count("*"),
+        unscored=F.count_if(F.col("sentiment") == 0),
+        reported_mean=F.avg("sentiment"),
+        scored_mean=F.avg(provider_score()),
+    )
 
 
 def publisher_sentiment(sentiments: DataFrame, news: DataFrame, stocks: DataFrame) -> DataFrame:

@@ -354,7 +354,7 @@ DIVIDEND_CALENDAR_SQL = f"""
 WITH {_PAYOUTS},
 spaced AS (
     SELECT ticker, date, sum(dividend)::BIGINT AS cents, date - lag(date) OVER history AS days
-    FROM payouts GROUP BY ticker, date WINDOW {_HISTORY}
+    FROM payouts WHERE date <= DATE '{AS_OF}' GROUP BY ticker, date WINDOW {_HISTORY}
     QUALIFY days IS NOT NULL AND row_number() OVER (PARTITION BY ticker ORDER BY date DESC) <= 4)
 SELECT ticker, max(date) AS last_date, arg_max(cents, date) AS last_cents, floor(median(days))::INT AS cadence_days,
     last_date + cadence_days AS expected_date, DATE '{AS_OF}' - last_date > 1.5 * cadence_days AS overdue

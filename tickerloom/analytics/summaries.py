@@ -12,22 +12,17 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import key_to_date
 from tickerloom.functions.numbers import finite, is_finite, to_dollars
-from tickerloom.operators.dimension import all_stocks_with, with_ticker
+from tickerloom.operators.dimension import all_stocks_with, per_ticker, with_ticker
 from tickerloom.operators.hot_groups import MAX_GROUP_ROWS, by_group_size, with_neighbours
 
 # Rows in the trend chart's moving average.
 TREND_ROWS = 7
 
 
-def _per_ticker(facts: DataFrame, stocks: DataFrame, **figures: Column) -> DataFrame:
-    per_stock = facts.groupBy("stock_id").agg(*(figure.alias(name) for name, figure in figures.items()))
-    return with_ticker(per_stock, stocks).select("ticker", *figures)
-
-
 def closing_price_stats(prices: DataFrame, stocks: DataFrame) -> DataFrame:
     """Average, lowest and highest finite close of each ticker that has prices. Only the average is rounded."""
     close = finite(F.col("close"))
-    return _per_ticker(
+    return per_ticker(
         prices, stocks, avg_closing_price=F.round(F.avg(close), 2), min_price=F.min(close), max_price=F.max(close)
     )
 
@@ -40,18 +35,18 @@ def total_dividends(dividends: DataFrame, stocks: DataFrame) -> DataFrame:
 
 def insider_transaction_counts(transactions: DataFrame, stocks: DataFrame) -> DataFrame:
     """The number of stored insider transactions of each ticker that has any."""
-    return _per_ticker(transactions, stocks, total_transactions=F.count("*"))
+    return per_ticker(transactions, stocks, total_transactions=F.count("*"))
 
 
 def average_sentiment(sentiments: DataFrame, stocks: DataFrame) -> DataFrame:
     """Mean article sentiment to two places. Unscored articles take part with their stored 0."""
-    return _per_ticker(sentiments, stocks, avg_sentiment=F.round(F.avg(finite(F.col("sentiment"))), 2))
+    return per_ticker(sentiments, stocks, avg_sentiment=F.round(F.avg(finite(F.col("sentiment"))), 2))
 
 
 def price_extremes(prices: DataFrame, stocks: DataFrame) -> DataFrame:
     """Each ticker's lowest and highest finite close, with the earliest date on which either occurred."""
     close = F.col("close")
-    ends = _per_ticker(
+    ends = per_ticker(
         prices.where(is_finite(close)),
         stocks,
         lowest=F.min(F.struct(close, "date")),
@@ -83,9 +78,8 @@ def priced_tickers(prices: DataFrame, stocks: DataFrame) -> DataFrame:
 
 def closing_price_series(prices: DataFrame, stocks: DataFrame) -> DataFrame:
     """All stored closes as they are, sorted by ticker, date and key."""
-    return with_ticker(prices, stocks).select(
-        "ticker", "date", "price_id", "close"
-    ).orderBy("ticker", "date", "price_id")
+    order = ["ticker", "date", "price_id"]
+    return with_ticker(prices, stocks).select(*order, "close").orderBy(*order)
 
 
 def _chart_points(prices: DataFrame) -> DataFrame:

@@ -100,6 +100,5 @@ def correlated_ticker_pairs(
         pairs = pairs.join(by_day, f"ticker_{side}")
     products = F.map_values(F.map_zip_with("a", "b", lambda _, a, b: F.coalesce(a * b, F.lit(0.0))))
     similarity = F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
-    return pairs.select(
-        "ticker_a", "ticker_b", similarity.alias("similarity")
-    ).where(F.col("similarity") >= min_similarity)
+    compared = pairs.select("ticker_a", "ticker_b", similarity.alias("similarity"))
+    return compared.where(F.col("similarity") >= min_similarity)

@@ -1,12 +1,13 @@
 """Joins between facts and the `stocks` table.
 
 `stocks` grows with the market, so no join here is hinted: Spark broadcasts it while its files are below the
-session's threshold and shuffles beyond that. Callers aggregate their facts first, which leaves no hot stock.
+session's threshold and shuffles beyond that. Where they can, callers aggregate their facts first, which leaves no
+hot stock.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,6 +16,12 @@ def with_ticker(facts: DataFrame, stocks: DataFrame) -> DataFrame:
     return facts.join(stocks, "stock_id")
 
 
+def per_ticker(facts: DataFrame, stocks: DataFrame, **figures: Column) -> DataFrame:
+    """The named aggregates for each `ticker` that has facts."""
+    per_stock = facts.groupBy("stock_id").agg(*(figure.alias(name) for name, figure in figures.items()))
+    return with_ticker(per_stock, stocks).select("ticker", *figures)
+
+
 def of_known_stocks(facts: DataFrame, stocks: DataFrame) -> DataFrame:
     """The facts whose `stock_id` is in `stocks`."""
     return facts.join(stocks, "stock_id", "left_semi")

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.feeds.news import first_article_per_url, scan_news_feed, unseen_articles
-from tickerloom.feeds.prices import dated_closes, newest_closes
+from tickerloom.feeds.prices import dated_closes
 from tickerloom.feeds.responses import accepted_records, reject_records, select_watchlist
 from tickerloom.feeds.stories import STORY_SCHEMA, distinct_stories, story_deliveries, story_mentions
 from tickerloom.operators.dimension import with_ticker
@@ -113,38 +113,40 @@ class NewsWithPrices(BatchwiseJob):
         super().__init__(spark, folder)
         self._max_days = max_days
         self._stories = Table(spark, f"{folder}/stories", STORY_SCHEMA)
-        self._closes = Table(spark, f"{folder}/closes", _CLOSES)
-        best_first = [F.asc("date"), F.desc("fetched_at"), F.desc("ts"), F.desc("close")]
+        newest_first = [F.desc("fetched_at"), F.desc("ts"), F.desc("close")]
+        best_first = [F.asc("date"), *newest_first]
+        self._closes = KeyedTable(spark, f"{folder}/closes", _CLOSES, ["symbol", "date"], newest_first)
         self._matches = KeyedTable(spark, f"{folder}/matches", _MATCHES, ["url", "symbol"], best_first)
 
     def prepare(self, responses: DataFrame, bars: DataFrame) -> DataFrame:
         return story_deliveries(responses).unionByName(dated_closes(bars), allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._closes.consolidate()
-        arrived = checkpoint(batch)
-        days_in_reach = arrived.agg(
-            F.array(F.min("published_day"), F.date_add(F.max("published_day"), self._max_days)).cast("array<string>"),
-            F.array(F.date_sub(F.min("date"), self._max_days), F.max("date")).cast("array<string>"),
-        )
+        arrived, is_story = checkpoint(batch), F.isnotnull("url")
         new_stories, _, (close_days, story_days) = run_together(
             self.spark,
-            lambda: _record_new_stories(self._stories, arrived.where(F.isnotnull("url")), batch_id),
-            lambda: self._closes.append(newest_closes(arrived.where(F.isnull("url"))), str(batch_id)),
-            days_in_reach.first,
+            lambda: _record_new_stories(self._stories, arrived.where(is_story), batch_id),
+            lambda: self._closes.upsert(arrived.where(~is_story), batch_id),
+            lambda: self._days_in_reach(arrived),
         )
-        new_closes = self._closes.read_batch(str(batch_id))
-        closes = self._closes.read().where(F.col("date").between(*close_days))
+        # The few outdated versions of a close can join along: their matches lose in the upsert.
+        closes = self._closes.table.read().where(F.col("date").between(*close_days))
+        new_closes = self._closes.table.read_batch(str(batch_id))
         stories = self._stories.read().where(F.col("published_day").between(*story_days))
         self._matches.upsert(self._match(new_stories, closes).union(self._match(stories, new_closes)), batch_id)
 
     def read(self) -> DataFrame:
         return self._matches.read().select("url", "symbol", "published_day", F.col("date").alias("close_date"), "close")
 
+    def _days_in_reach(self, arrived: DataFrame) -> Row:
+        """The first and last day of the closes that the batch's stories can match, and the same the other way."""
+        return arrived.agg(
+            F.array(F.min("published_day"), F.date_add(F.max("published_day"), self._max_days)).cast("array<string>"),
+            F.array(F.date_sub(F.min("date"), self._max_days), F.max("date")).cast("array<string>"),
+        ).first()
+
     def _match(self, stories: DataFrame, closes: DataFrame) -> DataFrame:
         """Every close in the days after a story, by an equi-join on each of those days."""
         days_after = F.sequence(F.date_add("published_day", 1), F.date_add("published_day", self._max_days))
-        mentions = stories.select(
-            "url", "published_day", F.explode(F.array_distinct("entities.symbol")).alias("symbol")
-        )
+        mentions = stories.withColumn("symbol", F.explode(F.array_distinct("entities.symbol"))).drop("entities")
         return mentions.withColumn("date", F.explode(days_after)).join(closes, ["symbol", "date"])

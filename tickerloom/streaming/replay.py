@@ -19,8 +19,9 @@ def _instalment(rows: DataFrame, instalments: int) -> Column:
     """Responses are cut into ranges of their arrival order. Bars have none, so whole fetches are dealt out."""
     if "response_id" not in rows.columns:
         return F.pmod(F.xxhash64("symbol", "fetched_at"), F.lit(instalments))
-    bounds = rows.approxQuantile("response_id", [index / instalments for index in range(1, instalments)], 0.01)
-    return sum(((F.col("response_id") > bound).cast("int") for bound in bounds), F.lit(0))
+    shares = [index / instalments for index in range(1, instalments + 1)]
+    last_ids = rows.agg(F.percentile_approx("response_id", shares, 100)).first()[0] or []
+    return sum(((F.col("response_id") > last_id).cast("int") for last_id in last_ids[:-1]), F.lit(0))
 
 
 def replay(job: StreamJob, archive: Feeds, inbox: str, instalments: int = 3) -> DataFrame:

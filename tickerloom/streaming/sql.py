@@ -26,8 +26,8 @@ FROM latest GROUP BY symbol
 
 STREAM_LARGE_INSIDER_TRADES_SQL = f"""
 WITH {INSIDER_RECORDS}
-SELECT DISTINCT symbol, strptime(filing_date::VARCHAR, '%Y%m%d')::DATE AS filing_date,
-    strptime(transaction_date::VARCHAR, '%Y%m%d')::DATE AS transaction_date, transaction_price, change,
+SELECT DISTINCT symbol, strptime(printf('%08d', filing_date), '%Y%m%d')::DATE AS filing_date,
+    strptime(printf('%08d', transaction_date), '%Y%m%d')::DATE AS transaction_date, transaction_price, change,
     abs(change::HUGEINT) * transaction_price / 100 AS dollars
 FROM insider_records WHERE outcome = 'ok' AND abs(change::HUGEINT) * transaction_price >= 25000000
 """
