@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.analytics.series import STOCK, history, history_to_date, returns, with_returns
-from tickerloom.analytics.summaries import moving_average
 from tickerloom.functions.numbers import is_positive
 
 TRADING_DAYS_A_YEAR = 252
@@ -77,12 +76,13 @@ def moving_average_crossovers(closes: DataFrame, short_rows: int = 7, long_rows:
     """The days on which the short moving average changes sides with the long one. Level days are passed over."""
     short, long = F.col("short_avg"), F.col("long_avg")
     averages = {
-        "short_avg": moving_average("close", history(), short_rows),
-        "long_avg": moving_average("close", history(), long_rows),
+        "short_avg": F.sum("close").over(history().rowsBetween(1 - short_rows, 0)) / short_rows,
+        "long_avg": F.sum("close").over(history().rowsBetween(1 - long_rows, 0)) / long_rows,
+        "seen": F.row_number().over(history()),
     }
     return (
         closes.withColumns(averages)
-        .where(F.abs(short - long) > long * _LEVEL_TOLERANCE)
+        .where((F.col("seen") >= max(short_rows, long_rows)) & (F.abs(short - long) > long * _LEVEL_TOLERANCE))
         .withColumn("direction", F.when(short > long, "up").otherwise("down"))
         .withColumn("side_before", F.lag("direction").over(history()))
         .where(F.col("direction") != F.col("side_before"))
