@@ -52,8 +52,8 @@ def upsert_price_revisions(store: Store, bars: DataFrame) -> DataFrame:
     """Bring `stock_prices` in line with the provider's newest complete bars, which regular loads never do.
 
     A missing day is inserted; of a stored day, the first row is corrected and keeps its key. History from before
-    the oldest bar is copied without a shuffle. Returns a row per change, with the `price_id` it has now, the
-    `action`, and for updates the `old_price_id` and `old_close`.
+    the oldest bar is copied without a shuffle. Returns a row per change, with the `price_id` it has now, its
+    `date`, the `action`, and for updates the `old_price_id` and `old_close`.
     """
     prices = store.read("stock_prices")
     (oldest_bar,), last_id = run_together(
@@ -68,7 +68,7 @@ def upsert_price_revisions(store: Store, bars: DataFrame) -> DataFrame:
         merged = unchanged.unionByName(changes.select(*prices.columns))
         store.table("stock_prices").replace(merged, new_batch_name("revisions"), last_id + revisions.total)
     action = F.when(F.isnull("old_price_id"), "insert").otherwise("update")
-    return changes.select("price_id", action.alias("action"), "old_price_id", "old_close")
+    return changes.select("price_id", "date", action.alias("action"), "old_price_id", "old_close")
 
 
 def _clustered(rows: DataFrame, table: str) -> DataFrame:

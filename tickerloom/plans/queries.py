@@ -131,7 +131,8 @@ def upsert_price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that merging the provider's newest prices inserts or corrects."""
     store = working_copy(spark, data_dir, "stocks", "stock_prices")
     changes = maintenance.upsert_price_revisions(store, read_table(spark, data_dir, "price_bars"))
-    changed = with_ticker(store.read("stock_prices").join(changes, "price_id"), store.read("stocks"))
+    recent = store.read("stock_prices").where(F.col("date") >= changes.agg(F.min("date")).scalar())
+    changed = with_ticker(recent.join(changes.drop("date"), "price_id"), store.read("stocks"))
     return changed.select("ticker", "date", "action", "old_price_id", "old_close", *PRICE_COLUMNS)
 
 
