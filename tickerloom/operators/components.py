@@ -4,37 +4,49 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.session import checkpoint
 
-
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Per `node`, the `leader` that hashes lowest among those it is connected to within some batch of links."""
-
-    def merge_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def root(end: tuple, parents: dict) -> tuple:
-            while parents.setdefault(end, end) != end:
-                parents[end] = parents[parents[end]]
-                end = parents[end]
-            return end
-
-        for batch in batches:
-            parents: dict[tuple, tuple] = {}
-            for link in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                lower, higher = sorted([root(link[:2], parents), root(link[2:], parents)])
-                parents[higher] = lower
-            if stars := [(*end, *root(end, parents)) for end in parents]:
-                yield pa.record_batch([list(column) for column in zip(*stars, strict=True)], schema=batch.schema)
-
-    def hashed(end: str) -> list:
-        return [F.xxhash64(F.lit(seed), end).alias(f"{end}_hash"), end]
-
-    ranked = links.select(*hashed("node"), *hashed("other"))
-    offers = ranked.mapInArrow(merge_within_batches, ranked.schema)
-    return offers.groupBy("node").agg(F.min(F.struct("other_hash", "other"))["other"].alias("leader"))
+LINKS_PER_MERGE = 1_000_000
+
+
+def _offer_leaders(links: DataFrame, seed: int, links_per_merge: int) -> DataFrame:
+    """Per block of links and `node` in it, the `leader` that hashes lowest among those the block connects it to."""
+
+    def merge(block: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(block)
+        ends = pa.concat_arrays([*table["node"].chunks, *table["other"].chunks]).dictionary_encode()
+        codes = ends.indices.to_numpy()
+        hashes = np.empty(len(ends.dictionary), np.int64)
+        hashes[codes] = np.concatenate([table["node_hash"].to_numpy(), table["other_hash"].to_numpy()])
+        order = np.argsort(hashes)
+        pairs, roots = np.argsort(order)[codes].reshape(2, -1), np.arange(len(order))
+        while pairs.size:
+            np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
+            while (roots != (shortcut := roots[roots])).any():
+                roots = shortcut
+            pairs = roots[pairs]
+            pairs = pairs[:, pairs[0] != pairs[1]]
+        nodes = ends.dictionary.take(order)
+        return pa.record_batch([nodes, nodes.take(roots), hashes[order][roots]], ["node", "leader", "leader_hash"])
+
+    def merge_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block: list[pa.RecordBatch] = []
+        for batch in filter(len, batches):
+            block.append(batch)
+            if sum(map(len, block)) >= links_per_merge:
+                yield merge(block)
+                block = []
+        if block:
+            yield merge(block)
+
+    hashed = links.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in ("node", "other")})
+    node_type = links.schema["node"].dataType.simpleString()
+    return hashed.mapInArrow(merge_blocks, f"node {node_type}, leader {node_type}, leader_hash long")
 
 
 def _links_between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -47,20 +59,23 @@ def _links_between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_merge: int = LINKS_PER_MERGE) -> DataFrame:
     """Label every `node` in a two-column table of links with some `leader` that its whole component shares.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node follows a nearby node that hashes
-    low, links are redrawn between the leaders, and the smaller graph is contracted again under a new hash. The
-    number of steps grows with the logarithm of the graph's size, even for a chain.
+    low, links are redrawn between the leaders, and the smaller graph is contracted again under a new hash, until
+    one block of `links_per_merge` holds what is left. The number of steps grows with the logarithm of the graph's
+    size, even for a chain.
     """
     links = checkpoint(links.toDF("node", "other"))
     steps: list[DataFrame] = []
-    while not steps or not links.isEmpty():
-        steps.append(checkpoint(_choose_leaders(links, seed=len(steps))))
+    while links.count() > links_per_merge:
+        offers = _offer_leaders(links, len(steps), links_per_merge)
+        lowest = F.min(F.struct("leader_hash", "leader"))["leader"]
+        steps.append(checkpoint(offers.groupBy("node").agg(lowest.alias("leader"))))
         links = checkpoint(_links_between_leaders(links, steps[-1]))
 
-    labels = steps.pop()
+    labels = checkpoint(_offer_leaders(links.coalesce(1), len(steps), links_per_merge).drop("leader_hash"))
     for leaders in reversed(steps):
         followed = leaders.join(labels.toDF("leader", "final"), "leader", "left")
         labels = checkpoint(followed.select("node", F.coalesce("final", "leader").alias("leader")))
