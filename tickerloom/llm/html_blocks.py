@@ -33,7 +33,7 @@ _FURNITURE_WORDS = frozenset(
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?|!--.*?(?:-->|\Z)|[!?/][^>]*>?|\Z)""", re.S
 )
-_NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I)
+_NAMING = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"""display\s*:\s*none|aria-hidden\s*=\s*["']?true|(?<![\w:-])(?<!: )hidden(?![\w-])""")
 
@@ -51,7 +51,7 @@ class Element:
     chars: int = 0
 
 
-@dataclass(slots=True)
+@dataclass(eq=False, slots=True)
 class Block:
     text: str
     link_chars: int
@@ -109,11 +109,13 @@ class _Page:
 
 
 def _describe(tag: str, attributes: str) -> tuple[tuple[str, ...], bool]:
-    """The words in an element's class, id and role, and whether it is declared to be furniture or hidden."""
+    """An element's class, role and id less its number, and whether it is declared to be furniture or hidden."""
     if not attributes:
         return (), tag in _FURNITURE_TAGS
-    names = tuple(word.lower() for value in _NAMING.findall(attributes) for word in _NAME_WORD.findall(value))
-    return names, tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(names) or bool(_HIDDEN.search(attributes))
+    naming = _NAMING.findall(attributes)
+    names = tuple(value.strip("\"'0123456789" if name.lower() == "id" else "\"'") for name, value in naming)
+    words = (word.lower() for name in names for word in _NAME_WORD.findall(name))
+    return names, tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words) or bool(_HIDDEN.search(attributes))
 
 
 def read_page(source: str) -> tuple[list[Element], list[Block]]:

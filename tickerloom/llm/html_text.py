@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -36,10 +37,13 @@ class _Place(NamedTuple):
 def _places(elements: list[Element]) -> dict[Element, _Place]:
     """Furniture weighs nothing, unless it wraps the page's title and most of its text, as a page-wide form does."""
     root, numbers = elements[0], {}
-    places = {root: _Place(0, root, 1.0)}
+    places, headed = {root: _Place(0, root, 1.0)}, {element.parent for element in elements if element.tag == "h1"}
     for element in elements[1:]:
         path, area, weight = places[element.parent]
-        path = numbers.setdefault((path, element.tag, element.names), len(numbers) + 1)
+        # Articles and nameless boxes differ only by their position, unless they are the parts under one title.
+        is_nameless_box = element.is_area and not element.names and element.tag != "section"
+        by_position = element.tag == "article" or is_nameless_box and (area is root or element.parent not in headed)
+        path = numbers.setdefault(element if by_position else (path, element.tag, element.names), len(numbers) + 1)
         holds_article = element.has_title and (area.tag == "article" or 2 * element.chars > root.chars)
         if element.furniture and not holds_article:
             weight = 0.0
@@ -51,8 +55,18 @@ def _places(elements: list[Element]) -> dict[Element, _Place]:
     return places
 
 
-def _link_share(blocks: list[Block]) -> float:
-    return sum(block.link_chars for block in blocks) / sum(len(block.text) for block in blocks)
+def _is_navigation(blocks: list[Block]) -> bool:
+    return sum(block.link_chars for block in blocks) > _MAX_LINK_SHARE * sum(len(block.text) for block in blocks)
+
+
+def _candidate_paths(blocks: list[Block], places: dict[Element, _Place]) -> list[list[Block]]:
+    """The blocks of each path that is neither furniture nor mostly links. A title may be a link."""
+    by_path = defaultdict(list)
+    for block in blocks:
+        path, _, weight = places[block.element]
+        if weight and not (block.element.tag in ("div", "body") and _is_navigation([block])):
+            by_path[path].append(block)
+    return [members for members in by_path.values() if members[0].element.tag == "h1" or not _is_navigation(members)]
 
 
 def _fused_score(blocks: list[Block], areas: int) -> float:
@@ -64,44 +78,41 @@ def _fused_score(blocks: list[Block], areas: int) -> float:
     return math.prod(ratios) ** (1 / len(ratios))
 
 
-def main_text(source: str, threshold: float = THRESHOLD) -> str:
-    """The blocks of one page whose smoothed score reaches `threshold` times the best, one to a line.
+def _smoothed_scores(blocks: list[Block], places: dict[Element, _Place]) -> dict[Block, float]:
+    """The score of each candidate block, smoothed along the tree and then along the page.
 
-    Smoothing works along the tree and along the page. A path takes the best score in its kind of area, which keeps
-    an article's headings, lists and quotations. Blocks that interrupt an area take that area's score, which keeps
-    its boxes and tables. Paths that consist mostly of links take no score.
+    A path takes the best score in its kind of area, which lifts an article's headings, lists and quotations. A block
+    that interrupts an area takes that area's score, which lifts its tables, and a title takes the next block's.
     """
-    elements, blocks = read_page(source)
-    places = _places(elements)
-    by_path: dict[int, list[Block]] = defaultdict(list)
-    for block in blocks:
-        if places[block.element].weight:
-            by_path[places[block.element].path].append(block)
-    by_path = {
-        path: members
-        for path, members in by_path.items()
-        if _link_share(members) <= _MAX_LINK_SHARE or members[0].element.tag == "h1"
-    }
-    blocks = [block for block in blocks if places[block.element].weight and places[block.element].path in by_path]
-
+    paths = _candidate_paths(blocks, places)
     area_scores: dict[int, float] = defaultdict(float)
-    for members in by_path.values():
-        areas = {places[block.element].area for block in members}
+    for members in paths:
         _, area, weight = places[members[0].element]
         titled = area.parent and (area.has_title or area.parent.parent and area.parent.has_title)
-        score = _fused_score(members, len(areas)) * weight * (_TITLE_WEIGHT if titled else 1)
-        area_scores[places[area].path] = max(area_scores[places[area].path], score)
+        score = _fused_score(members, len({places[block.element].area for block in members}))
+        kind = places[area].path
+        area_scores[kind] = max(area_scores[kind], score * weight * (_TITLE_WEIGHT if titled else 1))
+
+    areas = {block: places[block.element].area for members in paths for block in members}
+    last_blocks = {areas[block]: block for block in blocks if block in areas}
+    scores, unfinished = {}, [(None, 0.0)]
+    for block in filter(areas.__contains__, blocks):
+        area = areas[block]
+        if unfinished[-1][0] is not area:
+            unfinished.append((area, max(unfinished[-1][1], area_scores[places[area].path])))
+        scores[block] = unfinished.pop()[1] if block is last_blocks[area] else unfinished[-1][1]
+    for block, following in pairwise(blocks):
+        if block.element.tag == "h1" and block in scores:
+            scores[block] = max(scores[block], scores.get(following, 0))
+    return scores
 
-    bar = threshold * max(area_scores.values(), default=0)
-    lines, interrupting, last_area = [], [], None
-    for block in blocks:
-        area = places[block.element].area
-        if area_scores[places[area].path] >= bar:
-            lines += [*interrupting, block.text] if area is last_area else [block.text]
-            interrupting, last_area = [], area
-        else:
-            interrupting.append(block.text)
-    return "\n".join(lines)
+
+def main_text(source: str, threshold: float = THRESHOLD) -> str:
+    """The blocks of one page whose smoothed score reaches `threshold` times the best, one to a line."""
+    elements, blocks = read_page(source)
+    scores = _smoothed_scores(blocks, _places(elements))
+    bar = threshold * max(scores.values(), default=0)
+    return "\n".join(block.text for block, score in scores.items() if score >= bar)
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -17,6 +17,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from itertools import chain
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -46,9 +47,14 @@ _RECORD_COLUMNS = {
 }
 
 
+def _file_system(path: str) -> tuple[FileSystem, str]:
+    """Spark writes the characters of a path as they are, whereas PyArrow expects those of a URI to be escaped."""
+    return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe="/:@"))
+
+
 def _write_archive(path: str, pages: Iterator[dict], captured_at: dt.datetime, max_bytes: int) -> int:
     """Fill one archive from `pages` and return how many it took."""
-    system, location = FileSystem.from_uri(path)
+    system, location = _file_system(path)
     system.create_dir(location.rpartition("/")[0])
     lines, offset, warc_hash = [], 0, hashlib.sha256()
     with system.open_output_stream(location, None, _READ_BYTES) as file, zipfile.ZipFile(file, "w") as archive:
@@ -119,7 +125,7 @@ def find_archives(spark: SparkSession, folder: str, pattern: str = "*.wacz") ->
 
 @contextmanager
 def _opened(archive: str) -> Iterator[pa.NativeFile]:
-    system, location = FileSystem.from_uri(archive)
+    system, location = _file_system(archive)
     with system.open_input_file(location) as file:
         try:
             yield file
