@@ -19,33 +19,33 @@ def join_null_safe(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     return joined.select("_rows.*", *(f"_lookup.{name}" for name in added))
 
 
-def _sieve_place(keys: Sequence[str]) -> tuple[Column, Column]:
-    """The word of the Bloom filter that a key falls into, and its three bits in that word."""
-    hashed, one = F.xxhash64(*keys), F.lit(1).cast("long")
+def sieve(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a partner in `lookup`, and those that certainly have none. No row is shuffled.
+
+    A Bloom filter of at most `SIEVE_WORDS` words is broadcast, however large the lookup is. An overfull filter only
+    moves more rows to the first part.
+    """
+    hashed, one = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)), F.lit(1).cast("long")
     first, second, third = (
         F.call_function("shiftleft", one, F.shiftright(hashed, shift).bitwiseAND(63).cast("int"))
         for shift in (40, 46, 52)
     )
-    return F.pmod(hashed, F.lit(SIEVE_WORDS)), first.bitwiseOR(second).bitwiseOR(third)
+    word, bits = F.pmod(hashed, F.lit(SIEVE_WORDS)), first.bitwiseOR(second).bitwiseOR(third)
+    words = F.broadcast(lookup.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")).alias("_sieve"))
+    passes = (F.col("_sieve.word") == word) & (F.col("_sieve.bits").bitwiseAND(bits) == bits)
+    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
 
 
 def sparse_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: Literal["inner", "left", "left_anti"]
 ) -> DataFrame:
-    """A null-safe join for wide `rows` of which only a minority has a partner in `lookup`.
+    """An exact, null-safe join for wide `rows` of which only a minority has a partner in `lookup`.
 
-    A Bloom filter of at most `SIEVE_WORDS` words is broadcast, however large the lookup is. Rows that it rules out
-    are not shuffled; the rest are joined exactly. An overfull filter only lets more rows into the shuffle. The
-    lookup is read twice, so store it first if it is costly.
+    Only the rows that pass the `sieve` are shuffled. The lookup is read twice, so store it first if it is costly.
     """
-    lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    word, bits = _sieve_place(keys)
-    sieve = F.broadcast(lookup.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")).alias("_sieve"))
-    passes = (F.col("_sieve.word") == word) & (F.col("_sieve.bits").bitwiseAND(bits) == bits)
-    joined = join_null_safe(rows.join(sieve, passes, "left_semi"), lookup, keys, how)
-    if how == "inner":
-        return joined
-    return joined.unionByName(rows.join(sieve, passes, "left_anti"), allowMissingColumns=True)
+    possible, impossible = sieve(rows, lookup, keys)
+    joined = join_null_safe(possible, lookup, keys, how)
+    return joined if how == "inner" else joined.unionByName(impossible, allowMissingColumns=True)
 
 
 def totals_before(

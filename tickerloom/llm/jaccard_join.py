@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.llm.expressions import or_empty, wide_hash
-from tickerloom.llm.frames import sparse_join
+from tickerloom.llm.frames import sieve, sparse_join
 from tickerloom.llm.shingles import shingle_sets
 from tickerloom.llm.text_arrays import offsets_of, ranges, text_chunks
 from tickerloom.operators.components import connected_components
@@ -99,8 +99,8 @@ def _confirm(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFram
     pairs = materialize(pairs.select("node", "other").distinct())
     segments = F.posexplode("segments").alias("fragment", "grams")
     own = sparse_join(sets, pairs, ["node"], "inner").select("node", "other", "size", segments)
-    partners = pairs.select(F.col("other").alias("node")).distinct()
-    others = sparse_join(sets, partners, ["node"], "inner").select("node", "size", segments)
+    partners, _ = sieve(sets, pairs.select(F.col("other").alias("node")), ["node"])
+    others = partners.select("node", "size", segments)
     return materialize(
         own.join(others.toDF("other", "other_size", "fragment", "other_grams"), ["other", "fragment"])
         .groupBy("node", "other", (F.col("size") + F.col("other_size")).alias("both_sizes"))
