@@ -111,7 +111,7 @@ def mix_sources(
     last_pass = F.when(passes < max_repeats, F.col("wanted") - passes * F.col("words"))
     drawn = placed.join(F.broadcast(extents), "lot", "left")
     drawn = drawn.withColumn("room", last_pass - F.col("offset") + F.col("start"))
-    once_more = (F.col("size") <= F.col("room")) | F.array_contains("top_ups", F.col("offset"))
+    once_more = (F.greatest("size", F.lit(1)) <= F.col("room")) | F.array_contains("top_ups", F.col("offset"))
     copies = F.when(F.col("lot").isNull(), 0).when(once_more, passes + 1).otherwise(passes)
     return drawn.join(F.broadcast(_top_ups(drawn)), "lot", "left").select(
         "doc_id", "size", "sources", "source", copies.cast("int").alias("copies")
