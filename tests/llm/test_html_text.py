@@ -18,16 +18,18 @@ PARAGRAPHS = [prose(seed, words) for seed, words in enumerate((60, 3, 80, 45))]
 BODY = "".join(f"<p>{text}</p>" for text in PARAGRAPHS)
 MENU = "<ul>" + "".join(f'<li><a href="/{number}">{prose(number, 2)}</a>' for number in range(12)) + "</ul>"
 NOTE = prose(40, 14)
-COMMENTS = "".join(f"<div class='k7'><b>reader{number}</b><p>{prose(50 + number, 40)}</p></div>" for number in range(15))
+COMMENTS = "".join(f"<div class=k7><b>reader{number}</b><p>{prose(50 + number, 40)}</p></div>" for number in range(15))
 
 LAYOUTS = {
     "semantic tags": f"<header>{NOTE}</header><nav>{MENU}</nav><article>@</article><aside>{BODY}</aside><footer>{NOTE}",
     "telling classes": (
-        f"<div id=cookie-notice>{NOTE}</div><div class='has-sidebar'><div class=text>@<div class='ad'>{NOTE}</div></div>"
+        f"<div id=cookie-notice>{NOTE}</div>"
+        f"<div class='has-sidebar'><div class=text>@<div class='ad'>{NOTE}</div></div>"
         f"<div class=userComments>{BODY * 3}</div></div><form><p>{NOTE}<input></form>"
     ),
     "meaningless classes": (
-        f"<div class=q>{MENU}</div><div class=r>{NOTE}</div><div class=w><div class=s>@</div><div class=t>{COMMENTS}</div>"
+        f"<div class=q>{MENU}</div><div class=r>{NOTE}</div>"
+        f"<div class=w><div class=s>@</div><div class=t>{COMMENTS}</div>"
         f"<div class=u><h3>More</h3><p>{NOTE}</p>{MENU}</div></div><div class=v><p>{NOTE}</p></div>"
     ),
     "numbered classes": f"<div class=c1><p>{NOTE}</p></div><div class=c2>@</div><div class=c3><p>{NOTE}</p></div>",
@@ -65,6 +67,7 @@ def test_a_table_inside_the_article_stays():
         ("<p style='overflow: hidden'>shown<p style='display:none'>hidden", "shown"),
         ("<article><header><h1>Title</h1></header><p>Text.</article>", "Title\nText."),
         (f"<nav>{MENU}</nav><div class=ad>{NOTE}</div><article></article><footer>{NOTE}</footer>", ""),
+        (f"<nav>{MENU}</nav><article class=has-comments><h1>Title</h1><h2 class=sub-header>Part</h2>", "Title\nPart"),
         ("plain text", "plain text"),
     ],
 )
@@ -72,14 +75,15 @@ def test_markup_details(source, text):
     assert main_text(source) == text
 
 
-@given(st.lists(st.sampled_from(["<", ">", "<p", "</", "<div>", "</div>", "<li>", "<!--", "='", "&", " ", "x", "<script>"])))
+@given(st.lists(st.sampled_from([" ", *"< > <p </ <div> </div> <li> <!-- =' & x <script>".split()])))
 def test_any_markup_gives_trimmed_lines(pieces):
     text = main_text("".join(pieces))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
 
 
 def test_awkward_pages(spark):
-    cases = [(None, ""), ("", ""), ("<div>" * 20_000 + "deep", "deep"), ("<p>Many." * 30_000, "\n".join(["Many."] * 30_000))]
+    cases = [(None, ""), ("", ""), ("<div>" * 20_000 + "deep", "deep")]
+    cases.append(("<p>Many." * 30_000, "\n".join(["Many."] * 30_000)))
     rows = [*((None, source, "old") for source, _ in cases), *[(1, "<p>twice", None)] * 2]
     pages = with_clashing_columns(frame(spark, "page_id BIGINT, html STRING, text STRING", rows)).coalesce(2)
     expected = [*((None, *CLASHING_COLUMNS, text) for _, text in cases), *[(1, *CLASHING_COLUMNS, "twice")] * 2]

@@ -114,7 +114,9 @@ def _describe(tag: str, attributes: str) -> tuple[tuple[str, ...], bool]:
         return (), tag in _FURNITURE_TAGS
     naming = _NAMING.findall(attributes)
     names = tuple(value.strip("\"'0123456789" if name.lower() == "id" else "\"'") for name, value in naming)
-    words = (word.lower() for name in names for word in _NAME_WORD.findall(name))
+    words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
+    if tag in _PROSE or tag == "th":
+        words.discard("header")
     return names, tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words) or bool(_HIDDEN.search(attributes))
 
 

@@ -35,7 +35,7 @@ class _Place(NamedTuple):
 
 
 def _places(elements: list[Element]) -> dict[Element, _Place]:
-    """Furniture weighs nothing, unless it wraps the page's title and most of its text, as a page-wide form does."""
+    """Furniture weighs nothing, unless it holds the article's title, or a title and most of the page's text."""
     root, numbers = elements[0], {}
     places, headed = {root: _Place(0, root, 1.0)}, {element.parent for element in elements if element.tag == "h1"}
     for element in elements[1:]:
@@ -44,8 +44,8 @@ def _places(elements: list[Element]) -> dict[Element, _Place]:
         is_nameless_box = element.is_area and not element.names and element.tag != "section"
         by_position = element.tag == "article" or is_nameless_box and (area is root or element.parent not in headed)
         path = numbers.setdefault(element if by_position else (path, element.tag, element.names), len(numbers) + 1)
-        holds_article = element.has_title and (area.tag == "article" or 2 * element.chars > root.chars)
-        if element.furniture and not holds_article:
+        is_of_article = element.tag in _LANDMARK_WEIGHTS or area.tag == "article" or 2 * element.chars > root.chars
+        if element.furniture and not (element.has_title and is_of_article):
             weight = 0.0
         if element.tag in _LANDMARK_WEIGHTS:
             area, weight = element, weight and max(weight, _LANDMARK_WEIGHTS[element.tag])
