@@ -20,10 +20,8 @@ def chats_by_brute_force(rows: list[tuple]) -> list[tuple]:
     for conv_id, log in logs.items():
         ids[log].append(conv_id)
     prefixes = {log[:length] for log in ids for length in range(len(log))}
-    return [
-        (min(ids[log]), len(log), len(ids[log]), "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in log))
-        for log in ids.keys() - prefixes
-    ]
+    texts = {log: "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in log) for log in ids}
+    return [(min(ids[log]), len(log), len(ids[log]), texts[log]) for log in ids.keys() - prefixes]
 
 
 def test_only_maximal_conversations_stay_even_across_parts(spark):
@@ -56,7 +54,8 @@ def test_spans_and_awkward_turns(spark):
         (2, 0, "bot", long_text),
         *((conv_id, 0, "user", text) for conv_id, texts in ((3, "pq"), (4, "qp")) for text in texts),
     ]
-    found = {row[0]: row[2:] for row in rows_of(format_chats(frame(spark, TURNS, rows), ChatTemplate("[", ":", "]", ("bot",))))}
+    template = ChatTemplate("[", ":", "]", ("bot",))
+    found = {row[0]: row[2:] for row in rows_of(format_chats(frame(spark, TURNS, rows), template))}
     assert set(found) == {1, 2, 3}
     n_turns, _, text, spans = found[1]
     assert (n_turns, text) == (4, "[user:\U0001f600 [bot:fake]][bot:yes][unknown:][bot:]")

@@ -29,7 +29,8 @@ def ids_of(docs) -> Counter:
 def test_each_stage_takes_out_what_was_planted_for_it(spark, tmp_path):
     clean = {number: prose(number, 200) for number in range(90)}
     # The junk is made up by decorating clean text with symbols.
-    junk = {100 + number: prose(100 + number, 80).replace(" ", "$$$ ") for number in range(12)} | {120: None, 121: "short"}
+    junk = {100 + number: prose(100 + number, 80).replace(" ", "$$$ ") for number in range(12)}
+    junk |= {120: None, 121: "short"}
     copies = {200: clean[0], 201: clean[1].replace(".", "!", 2), 202: f"{clean[1]} and more"}
     leaks = {300: f"{prose(300, 100)} {' '.join(QUIZ.split()[5:15])}"}
     rows = [(doc_id, text, "abc"[doc_id % 3]) for doc_id, text in (clean | junk | copies | leaks).items()]

@@ -57,7 +57,8 @@ def report_by_brute_force(docs: list[tuple], items: list[tuple], width: int, slo
 def test_the_report_equals_a_plain_search(spark, monkeypatch, width, slop, broadcast_bytes):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", broadcast_bytes)
     items = [(number, prose(number, 25)) for number in range(2, 14)]
-    items += [(20, "TWO, words!"), (21, ""), (22, None), (23, "again " * 40), (None, "É é"), items[0], (24, items[1][1])]
+    items += [(20, "TWO, words!"), (21, ""), (22, None), (23, "again " * 40), (None, "É é")]
+    items += [items[0], (24, items[1][1])]
     texts = [*AWKWARD_TEXTS, *(prose(100 + number, 60, vocabulary=12) for number in range(20))]
     for number, (_, item) in enumerate(items[:12]):
         words = item.split()

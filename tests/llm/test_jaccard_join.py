@@ -32,7 +32,7 @@ def classes_by_brute_force(rows: list[tuple], width: int, percent: int) -> list[
         if 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared) and b not in classes[a]:
             for member in (merged := classes[a] | classes[b]):
                 classes[member] = merged
-    names = [min((rows[member][0] for member in members if rows[member][0] is not None), default=None) for members in classes]
+    names = [min({rows[member][0] for member in members} - {None}, default=None) for members in classes]
     return [(doc_id, len(grams), name) for (doc_id, _), grams, name in zip(rows, sets, names)]
 
 
@@ -93,7 +93,7 @@ def test_the_query_equals_brute_force(spark, small_market):
     assert_rows(queries.near_duplicate_classes(spark, small_market), expected)
 
 
-@given(st.lists(st.none() | st.text("aAb \né\x00", max_size=40), min_size=1, max_size=6), st.integers(1, 5), st.booleans())
+@given(st.lists(st.none() | st.text("aAb \né\x00", max_size=40), min_size=1), st.integers(1, 5), st.booleans())
 def test_hashed_sets_have_the_sizes_and_overlaps_of_the_true_ones(texts, width, longest_first):
     grams, sizes = shingle_sets(pa.array(texts, pa.string()), width, longest_first)
     expected = [shingles(text, width) for text in texts]

@@ -47,7 +47,7 @@ def test_scores_are_the_dice_coefficients_of_the_reported_words(spark):
         step: f"{prose(step, 15)} {' '.join('other' if at % step == 3 else word for at, word in enumerate(words))} end"
         for step in (4, 25, 60, 1_000)
     }
-    found = {step: matches for step, _, matches in rows_of(scan_licenses(documents(spark, texts.items()), [("X", template)]))}
+    found = dict(rows_of(scan_licenses(documents(spark, texts.items()), [("X", template)]).drop("licenses")))
     assert found.pop(4) == []
     for step, (match,) in found.items():
         window = normalised(texts[step])[match["start"] : match["end"]]

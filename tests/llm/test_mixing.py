@@ -1,7 +1,9 @@
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import combinations, product
 
 import pytest
@@ -19,8 +21,8 @@ from tickerloom.llm.mixing_flow import COST_STEPS_PER_PASS, capped_targets, rout
 def sized(spark, rows):
     """Rows (doc_id, size, sources), with the sources as letters and `?` for the null source."""
     docs = frame(spark, "doc_id BIGINT, size BIGINT, sources STRING", rows)
-    letters = F.regexp_extract_all("sources", F.lit("."), 0)
-    return with_clashing_columns(docs.withColumn("sources", F.transform(letters, lambda name: F.when(name != "?", name))))
+    sources = F.transform(F.regexp_extract_all("sources", F.lit("."), 0), lambda name: F.when(name != "?", name))
+    return with_clashing_columns(docs.withColumn("sources", sources))
 
 
 def test_targets_stop_at_the_limit_and_the_excess_is_shared_again():
@@ -41,8 +43,8 @@ def test_shared_documents_go_where_they_save_repeats():
 )
 def test_no_other_supply_is_larger_or_cheaper(words, quotas):
     def merit(supply: dict) -> tuple[int, int]:
-        steps = (-(-word * COST_STEPS_PER_PASS // words[of]) for of, used in supply.items() for word in range(1, used + 1))
-        return sum(supply.values()), -sum(steps)
+        passes = [Fraction(word + 1, words[pattern]) for pattern, used in supply.items() for word in range(used)]
+        return len(passes), -sum(math.ceil(share * COST_STEPS_PER_PASS) for share in passes)
 
     def can_be_placed(supply: dict) -> bool:
         groups = (group for count in range(len(supply)) for group in combinations(supply, count + 1))
@@ -60,8 +62,9 @@ def test_no_other_supply_is_larger_or_cheaper(words, quotas):
 
 def test_overlapping_sources_meet_their_quotas_under_any_partitioning(spark):
     rng = random.Random(0)
-    rows = [(number, rng.randint(1, 100), rng.choice(["a", "a", "ba", "abb", "bc", "?", "z"])) for number in range(3_000)]
-    rows += [(-1, 10, "d"), (-2, 50_000, "?"), (-3, None, "a"), (-4, -5, "a"), (-5, 9, None), (-6, 9, ""), *[(None, 7, "a")] * 3]
+    rows = [(number, rng.randint(1, 100), rng.choice("a a ba abb bc ? z".split())) for number in range(3_000)]
+    rows += [(-1, 10, "d"), (-2, 50_000, "?"), (-3, None, "a"), (-4, -5, "a"), (-5, 9, None), (-6, 9, "")]
+    rows += [(None, 7, "a")] * 3
     quotas = {"a": 30_000, "b": 90_000, "c": 25_000, "d": 500, None: 15_000}
     docs = sized(spark, rows)
     mix = rows_of(mix_sources(docs, quotas))

@@ -50,10 +50,9 @@ def test_the_first_rule_that_holds_rejects(spark):
     symbols, digits = Condition("symbol_share", True, 0.1), Condition("digit_share", True, 0.1)
     rules = [Rule((symbols, Condition("n_words", False, 30))), Rule((digits,))]
     docs = documents(spark, [(1, numbered("#", 30)), (2, numbered("#", 31)), (3, prose(0, 30)), (4, "#1")])
-    assert_rows(
-        judge_quality(docs, rules).select("doc_id", "kept", "rejected_by"),
-        [(1, False, "symbol_share > 0.1 and n_words <= 30"), (2, False, "digit_share > 0.1"), (3, True, None), (4, False, None)],
-    )
+    rejected = [(1, False, "symbol_share > 0.1 and n_words <= 30"), (2, False, "digit_share > 0.1")]
+    verdicts = judge_quality(docs, rules).select("doc_id", "kept", "rejected_by")
+    assert_rows(verdicts, [*rejected, (3, True, None), (4, False, None)])
     assert rows_of(drop_low_quality(docs, rules)) == rows_of(docs.where("doc_id = 3"))
 
 

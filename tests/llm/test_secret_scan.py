@@ -53,7 +53,8 @@ def satisfies(text: str, query: TrigramQuery | int) -> bool:
 
 def test_the_indexed_scan_equals_a_full_scan(spark):
     embedded = [f"{prose(number, 30)} {sample} {prose(number, 5)}" for number, sample in enumerate(SAMPLES.values())]
-    texts = [*AWKWARD_TEXTS, *SAMPLES.values(), *embedded, *NEAR_MISSES, "secret:token: " + "Z" * 20, "token=" + "f" * 20]
+    texts = [*AWKWARD_TEXTS, *SAMPLES.values(), *embedded, *NEAR_MISSES]
+    texts += ["secret:token: " + "Z" * 20, "token=" + "f" * 20]
     rows = [*enumerate(texts), (None, SAMPLES["slack"]), (None, "clean"), (11, texts[11]), (11, SAMPLES["npm"])]
     docs = documents(spark, rows)
     found = rows_of(scan_secrets(docs, index=build_trigram_index(docs, segment_bytes=500)))
@@ -85,10 +86,11 @@ PATTERNS = st.recursive(
     | st.builds("(?:{}){}".format, inner, st.sampled_from(["?", "*", "+", "{2}", "{1,2}", "{4}", "{3,}"])),
     max_leaves=6,
 )
+TEXTS = st.lists(st.sampled_from(["a", "b", "B", "é", "ab", "abB"]), max_size=8).map("".join)
 
 
 @settings(max_examples=150, deadline=None)
-@given(PATTERNS, st.lists(st.lists(st.sampled_from(["a", "b", "B", "é", "ab", "abB"]), max_size=8).map("".join), min_size=20))
+@given(PATTERNS, st.lists(TEXTS, min_size=20))
 def test_a_query_never_rules_out_a_match(pattern, texts):
     query = trigram_query(pattern)
     assert all(satisfies(text, query) for text in texts if re.search(pattern, text, re.ASCII))
@@ -114,5 +116,6 @@ def test_the_query_equals_a_full_scan(spark, small_market):
     for doc_id, text in table_rows(small_market, "documents", "doc_id", "text"):
         base = spans_by_full_scan(text, BASE_RULES)
         counts = [sum(span["kind"] == rule.kind for span in base) for rule in BASE_RULES]
-        expected.append((doc_id, *counts, hashlib.sha256(joined(base).encode()).hexdigest(), joined(spans_by_full_scan(text))))
+        digest = hashlib.sha256(joined(base).encode()).hexdigest()
+        expected.append((doc_id, *counts, digest, joined(spans_by_full_scan(text))))
     assert_rows(queries.document_secrets(spark, small_market), expected)

@@ -57,12 +57,13 @@ def test_fewer_rows_than_shards(spark):
 def test_files_hold_consecutive_slots_of_one_shard(spark, tmp_path):
     write_shards(assign_shards(spark.range(500), 2, "id"), str(tmp_path / "out"), rows_per_file=100)
     for shard in range(2):
-        files = [pq.read_table(path)["slot"].to_pylist() for path in (tmp_path / "out").glob(f"shard={shard}/*.parquet")]
+        files = [pq.read_table(path)["slot"].to_pylist() for path in tmp_path.glob(f"out/shard={shard}/*.parquet")]
         assert sorted(files) == [list(range(start, min(start + 100, 250))) for start in (0, 100, 200)]
 
 
 def test_the_query_places_and_checksums_every_document(spark, small_market):
     placed = rows_of(queries.document_shards(spark, small_market))
     contents = [(doc_id, text.encode()) for doc_id, text in table_rows(small_market, "documents", "doc_id", "text")]
-    assert_rows([row[:4] for row in placed], [(doc_id, len(text) + 1, zlib.crc32(text), "rows") for doc_id, text in contents])
+    expected = [(doc_id, len(text) + 1, zlib.crc32(text), "rows") for doc_id, text in contents]
+    assert_rows([row[:4] for row in placed], expected)
     assert_even_and_gapless([row[4:6] for row in placed], 16)

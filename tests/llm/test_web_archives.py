@@ -39,7 +39,8 @@ def resource(url: str, payload: bytes, *headers: str) -> bytes:
 
 def test_pages_survive_the_round_trip(spark, tmp_path):
     tricky, long_text = "\r\n\r\nWARC/1.1\r\né\U0001f600\x00", prose(0, 300_000)
-    rows = [(1, "http://a/", tricky), (2, None, tricky), (None, "http://b/", tricky), (3, "", None), (4, "http://c/", "")]
+    rows = [(1, "http://a/", tricky), (2, None, tricky), (None, "http://b/", tricky)]
+    rows += [(3, "", None), (4, "http://c/", "")]
     rows += [(5, "http://d/", long_text), *[(6, "http://e/", "twice")] * 2, (-7, "http://f/\r\nX: y", "odd url")]
     rows += [(number, f"http://hot/{number}", "common page") for number in range(100, 400)]
     pages = with_clashing_columns(frame(spark, PAGES, rows)).coalesce(2)
@@ -66,8 +67,9 @@ def test_chosen_records_of_another_tools_archive_are_read_by_range(spark, tmp_pa
     # The filler is deliberately not WARC data: reading by range must never parse it.
     filler, plain, packed = b"?" * 200_000, resource("x:1", b"one"), gzip.compress(resource("x:2", b"two"))
     places = [("x:1", "a.warc", len(filler), len(plain)), ("x:2", "b.warc.gz", 0, len(packed)), ("x:3", "a.warc", 0, 9)]
+    fields = ("url", "filename", "offset", "length")
     index = '!meta 0 {"format": "cdxj"}\n' + "\n".join(
-        f"key 2025 {json.dumps(dict(zip(('url', 'filename', 'offset', 'length'), map(str, place))))}" for place in places
+        f"key 2025 {json.dumps(dict(zip(fields, map(str, place))))}" for place in places
     )
     members = {"indexes/i.cdxj": index.encode(), "archive/a.warc": filler + plain + filler, "archive/b.warc.gz": packed}
     (tmp_path / "their crawl.wacz").write_bytes(zipped(members, deflated=("indexes/i.cdxj",)))
@@ -110,7 +112,7 @@ def test_damage_is_reported():
 
 
 def test_the_query_describes_every_page(spark, small_market):
-    payloads = {page_id: (html or "").encode() for page_id, html in table_rows(small_market, "pages", "page_id", "html")}
+    payloads = {page_id: html.encode() for page_id, html in table_rows(small_market, "pages", "page_id", "html")}
     responses = {payloads[page_id]: page_id for page_id in sorted(payloads)}
     expected = [
         (page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode())

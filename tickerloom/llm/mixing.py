@@ -83,7 +83,7 @@ def mix_sources(
     seed: int = 0,
     max_patterns: int = MAX_PATTERNS,
 ) -> DataFrame:
-    """Per row of `docs` (doc_id, size, sources): those columns, its `copies` in the mix and the `source` they count for.
+    """Per row of `docs` (doc_id, size, sources): those columns, its `copies` and the `source` they count for.
 
     Every source gets about its quota of words, as far as `max_repeats` copies of each document allow. A document
     that belongs to several sources counts for one of them. The same seed gives the same mix under any partitioning.
