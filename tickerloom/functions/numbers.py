@@ -25,6 +25,11 @@ def finite(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
+def damped(value: Column, scale: float) -> Column:
+    """About the value itself up to `scale`, and growing like its logarithm beyond. Order and sign are kept."""
+    return scale * F.asinh(value / scale)
+
+
 def to_cents(amount: Column) -> Column:
     """Whole cents of a dollar amount given as text; null if it is no number or too large for 64 bits.
 

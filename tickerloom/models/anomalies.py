@@ -18,7 +18,6 @@ _MIN_OWN_TRADES = 12
 _FRESH_CLOSE_DAYS = 7
 _FOLLOWING_CLOSES = 5
 _WEEKEND_SCORE = 2.0
-_MAX_PART_SCORE = 20.0
 _NORMAL_INTERQUARTILE_RANGE = 1.349
 
 
@@ -58,7 +57,8 @@ def unusual_insider_trades(trades: DataFrame, closes: DataFrame, stocks: DataFra
     * delay: filed far later than usual, or before the trade.
 
     A score is the distance from the stock's median in robust standard deviations. Stocks with few trades are
-    measured against the whole market. A measure that cannot be taken scores 0.
+    measured against the whole market. A measure that cannot be taken scores 0, a weekend at least 2 for timing, and
+    a filing before its trade 5 for delay. Scores have no upper limit.
     """
     measured = checkpoint(_measured_trades(trades, closes, stocks))
     market = measured.agg(*(_quartiles(name).alias(name) for name in MIN_SPREADS)).first()
@@ -80,12 +80,9 @@ def unusual_insider_trades(trades: DataFrame, closes: DataFrame, stocks: DataFra
     parts = {name: F.col(f"{name}_score") for name in distances}
     score = F.sqrt(sum(part * part for part in parts.values()))
     strongest = F.greatest(*(F.struct(part.alias("score"), F.lit(name).alias("name")) for name, part in parts.items()))
-    bounded = {
-        f"{name}_score": F.least(F.greatest(d, F.lit(0.0)), F.lit(_MAX_PART_SCORE)) for name, d in distances.items()
-    }
     return (
         measured.join(checkpoint(own), "ticker")
-        .withColumns(bounded)
+        .withColumns({f"{name}_score": F.greatest(value, F.lit(0.0)) for name, value in distances.items()})
         .select(
             *(name for name in measured.columns if name not in MIN_SPREADS),
             *parts.values(),

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.analytics.series import history, returns, with_trailing_means
+from tickerloom.functions.numbers import damped
 from tickerloom.models.training import fit_and_save
 from tickerloom.session import checkpoint
 
@@ -30,11 +31,12 @@ SIGNALS = [
     "week_tone",
 ]
 
-_LARGEST_MOVE = 0.1
+# Larger returns, such as those of unadjusted splits, enter the signals on a logarithmic scale.
+_ORDINARY_MOVE = 0.02
 
 
 def _price_signals(closes: DataFrame) -> DataFrame:
-    move = F.greatest(F.lit(-_LARGEST_MOVE), F.least(F.lit(_LARGEST_MOVE), "daily_return"))
+    move = damped(F.col("daily_return"), _ORDINARY_MOVE)
     outcome = {"rose": F.lead("close").over(history()) > F.col("close"), "known_on": F.lead("date").over(history())}
     moves = {"last_move": move, "size": F.abs(move), "up": (move > 0).cast("int"), "flat": (move == 0).cast("int")}
     means = {

@@ -1,7 +1,7 @@
 """Forecasting each ticker's volatility from how much it moved over the last week, month, quarter and ever.
 
-This is a heterogeneous autoregression (Corsi, 2009) on logarithms. The inputs are mean absolute returns, which
-an unadjusted split distorts far less than a standard deviation.
+This is a heterogeneous autoregression (Corsi, 2009) on logarithms. The inputs are mean absolute returns, damped
+beyond five percent, which an unadjusted split distorts far less than a standard deviation.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.analytics.series import history, returns, with_trailing_means
+from tickerloom.functions.numbers import damped
 from tickerloom.models.training import fit_and_save
 from tickerloom.session import checkpoint
 
@@ -22,7 +23,7 @@ HORIZON = 20
 _LOOK_BACKS = {"week": ("move", 5), "month": ("move", 20), "quarter": ("move", 60), "ever": ("move", None)}
 # Moves are measured in this unit before the logarithm is taken, so that a stock that never moves maps to 0.
 _QUIET_MOVE = 0.002
-_LARGEST_MOVE = 0.25
+_ORDINARY_MOVE = 0.05
 
 
 def _on_log_scale(move: Column) -> Column:
@@ -35,7 +36,7 @@ def volatility_cases(closes: DataFrame) -> DataFrame:
     `actual` is the standard deviation of the next horizon of returns and `known_on` the day of the last of them;
     both are null while that lies in the future.
     """
-    move = F.least(F.abs("daily_return"), F.lit(_LARGEST_MOVE))
+    move = damped(F.abs("daily_return"), _ORDINARY_MOVE)
     inputs = F.array(*(_on_log_scale(F.col(name)) for name in _LOOK_BACKS))
     known_on = F.lead("date", HORIZON).over(history())
     actual = F.stddev_samp("daily_return").over(history().rowsBetween(1, HORIZON))
