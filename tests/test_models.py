@@ -1,15 +1,18 @@
 """The models against held-out data, exact linear algebra and planted effects."""
 
 import datetime as dt
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, closes_frame, duck, frame, key, rows_of, weekdays
 from tickerloom.analytics import series
 from tickerloom.analytics.sql import RETURNS, TRADES
+from tickerloom.functions.numbers import is_finite
 from tickerloom.models import queries
 from tickerloom.models.anomalies import unusual_insider_trades
 from tickerloom.models.direction import next_day_direction
@@ -154,6 +157,18 @@ def test_factors_equal_a_full_decomposition(spark, request, market, basis_cells)
     np.testing.assert_allclose(result.groupby("factor")["variance_share"].max(), (loadings**2).mean(axis=0))
 
 
+def test_the_iteration_tells_nearly_tied_factors_apart(spark):
+    rng, strengths = np.random.default_rng(8), np.array([5, 4.999, 4.998, 4.997, *np.linspace(1, 0.1, 36)])
+    matrix = np.linalg.qr(rng.normal(size=(60, 40))).Q * strengths @ np.linalg.qr(rng.normal(size=(40, 40))).Q
+    vectors = spark.createDataFrame(
+        pa.table({"ticker": [f"T{n:02d}" for n in range(60)], "days": [list(range(40))] * 60, "values": list(matrix)})
+    )
+    loadings = matrix @ np.linalg.svd(matrix).Vh[:3].T
+    result = return_factors(vectors.coalesce(2), basis_cells=1).toPandas()
+    found = result.pivot(index="ticker", columns="factor", values="loading")
+    np.testing.assert_allclose(found, loadings * np.sign(loadings.sum(axis=0)), atol=1e-5)
+
+
 def test_look_alike_tickers_are_reported_with_their_true_similarity(spark, large_market):
     matrix = unit_vectors(large_market)
     products = (matrix @ matrix.T).rename_axis(index="a", columns="b").stack()
@@ -164,7 +179,8 @@ def test_look_alike_tickers_are_reported_with_their_true_similarity(spark, large
         assert similarity == pytest.approx(expected[a, b])
 
 
-def test_borderline_pairs_are_found_even_in_tiled_buckets(spark):
+@pytest.mark.parametrize(("tile_tickers", "signs"), [(100, 16), (12, 20)])
+def test_borderline_pairs_are_found_even_in_wide_bands_and_tiled_buckets(spark, tile_tickers, signs):
     noise = np.random.default_rng(6).normal(size=(250, 200))
     axes = np.linalg.qr(noise - noise.mean(axis=0)).Q.T * 0.1
     histories = {}
@@ -172,15 +188,21 @@ def test_borderline_pairs_are_found_even_in_tiled_buckets(spark):
         similarity = 0.805 if pair < 80 else 0.795
         histories[f"{pair}a"] = grown(axes[pair])
         histories[f"{pair}b"] = grown(similarity * axes[pair] + np.sqrt(1 - similarity**2) * axes[100 + pair])
-    found = correlated_ticker_pairs(return_vectors(closes_frame(spark, histories)).repartition(3), tile_rows=5)
-    pairs = {pair[:2] for pair in rows_of(found)}
+    clones = {f"clone{number}": grown(axes[-1] - axes[-2]) for number in range(25)}
+    banding = choose_banding(len(histories | clones), 0.8, 0.01, tile_tickers)
+    assert banding.outer_signs + banding.inner_signs == signs
+    vectors = return_vectors(closes_frame(spark, histories | clones)).repartition(3)
+    found = {pair[:2] for pair in rows_of(correlated_ticker_pairs(vectors, tile_tickers=tile_tickers))}
+    pairs = found ^ set(combinations(sorted(clones), 2))
     assert pairs <= {(f"{pair}a", f"{pair}b") for pair in range(80)}
     assert len(pairs) >= 76
 
 
-def test_bands_widen_with_the_market():
-    widths = [choose_banding(tickers, 0.8, 0.01).signs_a_band for tickers in (0, 10**3, 10**5, 10**7)]
+def test_bands_widen_with_the_market_but_few_are_shuffled():
+    bandings = [choose_banding(tickers, 0.8, 0.01) for tickers in (0, 10**4, 10**5, 10**7)]
+    widths = [banding.outer_signs for banding in bandings]
     assert widths == sorted(set(widths))
+    assert bandings[2].outer_bands < 40
 
 
 def test_planted_odd_trades_are_flagged_for_the_right_reason(spark):
@@ -210,8 +232,17 @@ def test_planted_odd_trades_are_flagged_for_the_right_reason(spark):
     assert flagged.to_dict() == {**{row[0]: reason for reason, row in planted.items()}, 204: "size"}
 
 
+def test_the_further_a_price_is_from_the_close_the_higher_it_scores(spark):
+    days, multiples = weekdays(START, 30), [1] * 26 + [2, 10, 100, 10_000]
+    rows = [(n, 1, key(day), key(day), 10_000 * times, 5, 100) for n, (day, times) in enumerate(zip(days, multiples))]
+    trades, stocks = series.trades(frame(spark, "insider_transactions", rows)), frame(spark, "stocks", [(1, "A")])
+    scored = unusual_insider_trades(trades, closes_frame(spark, {"A": [100] * 30}), stocks)
+    scores = [score for _, score in sorted(rows_of(scored.select("transaction_id", "score")))][-5:]
+    assert scores == sorted(set(scores))
+
+
 def test_every_trade_of_a_faulty_store_gets_a_finite_score(spark, odd_market):
-    scored = queries.unusual_insider_trades(spark, odd_market).where(F.col("score").between(0, 40))
+    scored = queries.unusual_insider_trades(spark, odd_market).where((F.col("score") >= 0) & is_finite(F.col("score")))
     assert_matches_sql(
         scored.select("transaction_id", "ticker"),
         odd_market,

@@ -1,8 +1,10 @@
 """Finding tickers that move almost alike, without comparing every ticker with every other.
 
 Each vector is reduced to the signs of its projections on random directions (Charikar, 2002); two tickers agree
-on a sign with a probability that follows from their similarity. Tickers become candidates if they agree on a whole
-*band* of signs and on most of the others, and only candidates are compared exactly.
+on a sign with a probability that follows from their similarity. Hashing has two levels. A few *outer* bands, each of
+just enough signs to make its buckets fit a task, are all that is shuffled. Inside a bucket, many wide *inner* bands
+cost no shuffle. Tickers become candidates if they agree on a band of both kinds and on most of the other signs, and
+only candidates are compared exactly.
 """
 
 from __future__ import annotations
@@ -17,39 +19,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.models.vectors import Block, map_blocks
-from tickerloom.operators.tiled_join import TILE_ROWS, tiled_join, tiles_for
+from tickerloom.operators.tiled_join import tiles_for
 from tickerloom.session import checkpoint, materialize
 
+TILE_TICKERS = 4_000
+
 _SIGNS = 512
-_WORDS = [f"signs_{index}" for index in range(_SIGNS // 64)]
+_INNER_SIGNS = 14
+_INNER_MISS_RATE = 0.2
 # Unrelated stocks share the market's moves, so they agree on somewhat more than half of their signs.
 _CHANCE_AGREEMENT = 0.6
-_BUCKET_TICKERS = 32
 
 
 class Banding(NamedTuple):
     """How many bands of how many signs to use, and on how many of all signs a candidate pair may differ."""
 
-    bands: int
-    signs_a_band: int
+    outer_bands: int
+    outer_signs: int
+    inner_bands: int
+    inner_signs: int
     max_differing: int
 
 
-def choose_banding(tickers: int, min_similarity: float, miss_rate: float) -> Banding:
-    """Bands wide enough to keep buckets small, and so many that a borderline pair is missed at about `miss_rate`."""
+def choose_banding(tickers: int, min_similarity: float, miss_rate: float, tile_tickers: int = TILE_TICKERS) -> Banding:
+    """So many bands that a borderline pair is missed at about `miss_rate`, in a market of any size."""
     differing = math.acos(min_similarity) / math.pi
     noise = math.sqrt(differing * (1 - differing) / _SIGNS)
-    width = min(max(math.ceil(math.log(_BUCKET_TICKERS / max(tickers, 1), _CHANCE_AGREEMENT)), 4), 30)
-    band_match = (1 - differing - noise) ** width
-    bands = math.ceil(math.log(miss_rate) / math.log1p(-band_match)) if band_match < 1 else 1
-    return Banding(bands, width, math.ceil((differing + 4 * noise) * _SIGNS))
+    agreeing = 1 - differing - noise
+
+    def tries(success: float, allowed_miss: float) -> int:
+        return math.ceil(math.log(allowed_miss) / math.log1p(-success)) if success < 1 else 1
+
+    outer_signs = math.ceil(math.log(tile_tickers / max(tickers, tile_tickers), _CHANCE_AGREEMENT))
+    return Banding(
+        tries(agreeing**outer_signs * (1 - _INNER_MISS_RATE), miss_rate),
+        outer_signs,
+        tries(agreeing**_INNER_SIGNS, _INNER_MISS_RATE),
+        _INNER_SIGNS,
+        math.ceil((differing + 4 * noise) * _SIGNS),
+    )
 
 
 def _sketches(vectors: DataFrame, banding: Banding, seed: int) -> DataFrame:
-    """Per ticker, its signs packed into words and its bucket in every band."""
-    sign_count, words = _SIGNS, _WORDS
-    chooser = np.random.default_rng(seed)
-    bands = np.array([chooser.choice(_SIGNS, banding.signs_a_band, replace=False) for _ in range(banding.bands)])
+    """Per ticker, its packed `signs` and its bucket in every outer band."""
+    sign_count, chooser = _SIGNS, np.random.default_rng(seed)
+    bands = np.array([chooser.choice(_SIGNS, banding.outer_signs, replace=False) for _ in range(banding.outer_bands)])
 
     def sketch(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
         # A day's random weights follow from the day itself, so tasks agree on them without sharing a calendar.
@@ -61,38 +75,58 @@ def _sketches(vectors: DataFrame, banding: Banding, seed: int) -> DataFrame:
             buckets = np.tile(np.arange(len(bands)), (len(names), 1))
             for positions in bands.T:
                 buckets = buckets * 2 + signs[:, positions]
-            packed = np.packbits(signs, axis=1).view(np.int64)
-            yield pa.record_batch({"ticker": names, "buckets": list(buckets), **dict(zip(words, packed.T))})
-
-    schema = "ticker STRING, buckets ARRAY<BIGINT>, " + ", ".join(f"{word} BIGINT" for word in words)
-    return checkpoint(map_blocks(vectors, sketch, schema))
-
-
-def _candidates(sketches: DataFrame, banding: Banding, tile_rows: int) -> DataFrame:
-    entries = sketches.select(F.explode("buckets").alias("bucket"), "ticker", *_WORDS)
-    sizes = entries.groupBy("bucket").agg(tiles_for(F.count("*"), tile_rows).alias("tiles"))
-    entries = entries.join(materialize(sizes.where(F.col("tiles") > 1)), "bucket", "left").fillna({"tiles": 1})
-    left, right = (
-        entries.withColumnsRenamed({name: f"{name}_{side}" for name in ("ticker", *_WORDS)}) for side in "ab"
-    )
-    differing = sum(F.bit_count(F.col(f"{word}_a").bitwiseXOR(F.col(f"{word}_b"))) for word in _WORDS)
+            packed = [row.tobytes() for row in np.packbits(signs, axis=1)]
+            yield pa.record_batch({"ticker": names, "buckets": list(buckets), "signs": packed})
+
+    return checkpoint(map_blocks(vectors, sketch, "ticker STRING, buckets ARRAY<BIGINT>, signs BINARY"))
+
+
+def _candidates(sketches: DataFrame, banding: Banding, tile_tickers: int, seed: int) -> DataFrame:
+    """The pairs that the inner bands find in each bucket. An overfull bucket is searched two slices at a time."""
+    band_count, width, max_differing = banding.inner_bands, banding.inner_signs, banding.max_differing
+
+    def search(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("ticker")
+        packed = np.frombuffer(b"".join(tile["signs"].to_pylist()), np.uint8).reshape(len(tile), -1)
+        signs, words = np.unpackbits(packed, axis=1), packed.view(np.uint64)
+        chooser, found = np.random.default_rng([seed, tile["bucket"][0].as_py()]), np.empty(0, np.int64)
+        for _ in range(band_count):
+            keys = signs[:, chooser.choice(signs.shape[1], width, replace=False)] @ (1 << np.arange(width))
+            order = np.argsort(keys, kind="stable")
+            later = np.searchsorted(keys[order], keys[order], "right") - np.arange(1, len(keys) + 1)
+            first = np.repeat(np.arange(len(keys)), later)
+            a, b = order[first], order[first + np.cumsum(later)[first] - np.arange(len(first))]
+            is_near = np.bitwise_count(words[a] ^ words[b]).sum(axis=1) <= max_differing
+            found = np.union1d(found, (a * len(tile) + b)[is_near])
+        return pa.table([tile["ticker"].take(side) for side in np.divmod(found, len(tile))], ["ticker_a", "ticker_b"])
+
+    entries = sketches.select(F.explode("buckets").alias("bucket"), "ticker", "signs")
+    sizes = entries.groupBy("bucket").agg(tiles_for(F.count("*"), tile_tickers).alias("slices"))
+    own, other = F.pmod(F.hash("ticker"), "slices"), F.col("other")
     return (
-        tiled_join(left, right, ["bucket"], "ticker_a", "ticker_b")
-        .where((differing <= banding.max_differing) & (F.col("ticker_a") < F.col("ticker_b")))
-        .select("ticker_a", "ticker_b")
+        entries.join(materialize(sizes.where(F.col("slices") > 2)), "bucket", "left")
+        .fillna({"slices": 1})
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        .select("bucket", "ticker", "signs", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
+        .groupBy("bucket", "low", "high")
+        .applyInArrow(search, "ticker_a STRING, ticker_b STRING")
         .distinct()
     )
 
 
 def correlated_ticker_pairs(
-    vectors: DataFrame, min_similarity: float = 0.8, miss_rate: float = 0.01, seed: int = 1, tile_rows: int = TILE_ROWS
+    vectors: DataFrame,
+    min_similarity: float = 0.8,
+    miss_rate: float = 0.01,
+    seed: int = 1,
+    tile_tickers: int = TILE_TICKERS,
 ) -> DataFrame:
     """Pairs of tickers whose return vectors have a dot product of at least `min_similarity`.
 
     Every similarity is exact. A pair right at the threshold is missed at about `miss_rate`, closer ones far less.
     """
-    banding = choose_banding(vectors.count(), min_similarity, miss_rate)
-    pairs = _candidates(_sketches(vectors, banding, seed), banding, tile_rows)
+    banding = choose_banding(vectors.count(), min_similarity, miss_rate, tile_tickers)
+    pairs = _candidates(_sketches(vectors, banding, seed), banding, tile_tickers, seed)
     for side in "ab":
         by_day = vectors.select(
             F.col("ticker").alias(f"ticker_{side}"), F.map_from_arrays("days", "values").alias(side)
