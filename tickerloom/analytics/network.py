@@ -5,6 +5,7 @@ lists of symbols, and pairs are formed as little as possible:
 
 * stories with the same roster are merged into one with a weight;
 * centrality is passed through the rosters without forming pairs at all;
+* groups and neighbours treat symbols that are on the same long rosters as one class, with one representative;
 * where pairs must be counted, each symbol holds back its longest rosters and only looks partners up in them;
 * what is still expanded is cut into tiles, so that no task gets a whole long roster.
 
@@ -77,16 +78,57 @@ def shared_story_counts(members: DataFrame, min_stories: int, short_roster: int
     return counts.where(F.col("weight") >= min_stories).withColumnRenamed("weight", "shared_stories")
 
 
+def _classes(long_rosters: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each `symbol` with the `first`, `size` and `stories` of its class, and the rosters reduced to those firsts."""
+    signature = [F.bit_xor(F.xxhash64(F.lit(half), "roster")).alias(half) for half in ("low", "high")]
+    signed = checkpoint(long_rosters.groupBy("symbol").agg(F.sum("weight").alias("stories"), *signature))
+    firsts = checkpoint(signed.groupBy("low", "high").agg(F.min("symbol").alias("first"), F.count("*").alias("size")))
+    seats = checkpoint(long_rosters.join(firsts, F.col("symbol") == F.col("first"), "left_semi").drop("length"))
+    lengths = seats.groupBy("roster").agg(F.count("*").alias("length"))
+    return signed.join(firsts, ["low", "high"]).drop("low", "high"), checkpoint(seats.join(lengths, "roster"))
+
+
+def _short_pairs(members: DataFrame, long_rosters: DataFrame | None, short_roster: int) -> DataFrame:
+    """The pairs `symbol` < `partner` on short rosters, with their stories in all (`weight`) and on `long` rosters."""
+    pair = ["symbol", "partner"]
+    meetings = _meetings(members.where(F.col("length") <= short_roster), None).where("symbol < partner")
+    counts = meetings.groupBy(*pair).agg(F.sum("weight").alias("weight"), F.lit(0).alias("long"))
+    if long_rosters is None:
+        return counts
+    counts, seats = checkpoint(counts), long_rosters.select("roster", "symbol", F.col("weight").alias("long"))
+    partners = seats.toDF("roster", "partner", "weight")
+    looked_up = counts.select(*pair).join(seats, "symbol").join(partners, ["roster", "partner"])
+    both = counts.unionByName(looked_up.drop("roster"))
+    return both.groupBy(*pair).agg(F.sum("weight").alias("weight"), F.sum("long").alias("long"))
+
+
+def spanning_links(members: DataFrame, min_stories: int, short_roster: int = SHORT_ROSTER) -> DataFrame:
+    """Pairs with `min_stories` in common, enough to connect the same symbols as all such pairs do.
+
+    Long rosters link whole classes, so a star within each class and links between their firsts stand for the rest.
+    """
+    long_rosters = _unless_empty(members.where(F.col("length") > short_roster))
+    links = _short_pairs(members, long_rosters, short_roster).where(F.col("weight") >= min_stories)
+    links = links.select("symbol", "partner")
+    if long_rosters is None:
+        return links
+    classes, seats = _classes(long_rosters)
+    stars = classes.where(F.col("stories") >= min_stories).select("symbol", "first")
+    return links.union(stars).union(shared_story_counts(seats, min_stories, short_roster).select("symbol", "partner"))
+
+
 def neighbour_counts(members: DataFrame, short_roster: int = SHORT_ROSTER) -> DataFrame:
-    """How many different symbols each one is mentioned with. Its longest roster is counted by its length."""
-    held = _unless_empty(_longest_rosters(members, 1, short_roster).select("roster", "symbol", "length"))
-    partners = _meetings(members, held).select("symbol", "partner").distinct()
-    if held is None:
-        return partners.groupBy("symbol").agg(F.count("*").alias("neighbours"))
-    elsewhere = partners.join(held, "symbol", "left").join(
-        members.select("roster", F.col("symbol").alias("partner")), ["roster", "partner"], "left_anti"
-    )
-    found = held.select("symbol", (F.col("length") - 1).alias("found")).union(elsewhere.select("symbol", F.lit(1)))
+    """How many different symbols each one is mentioned with. Those on long rosters are counted by class sizes."""
+    long_rosters = _unless_empty(members.where(F.col("length") > short_roster))
+    elsewhere = _short_pairs(members, long_rosters, short_roster).where(F.col("long") == 0)
+    found = elsewhere.select(F.explode(F.array("symbol", "partner")).alias("symbol"), F.lit(1).alias("found"))
+    if long_rosters is not None:
+        classes, seats = _classes(long_rosters)
+        met = _meetings(seats, None).select(F.col("symbol").alias("first"), F.col("partner").alias("symbol")).distinct()
+        sized = met.join(classes.drop("first"), "symbol")
+        reach = checkpoint(sized.groupBy("first").agg(F.sum("size").alias("others")))
+        in_classes = F.col("size") - 1 + F.zeroifnull("others")
+        found = found.union(classes.join(reach, "first", "left").select("symbol", in_classes))
     return found.groupBy("symbol").agg(F.sum("found").alias("neighbours"))
 
 
@@ -111,7 +153,7 @@ def co_mention_pairs(stories: DataFrame, min_stories: int = 2) -> DataFrame:
 def co_mention_groups(stories: DataFrame, min_stories: int = 3) -> DataFrame:
     """Peer groups: symbols joined by chains of pairs with `min_stories` in common, named after their first symbol."""
     members = roster_members(stories)
-    leaders = connected_components(shared_story_counts(members, min_stories).select("symbol", "partner"))
+    leaders = connected_components(spanning_links(members, min_stories))
     groups = checkpoint(leaders.groupBy("leader").agg(F.min("node").alias("first"), F.count("*").alias("size")))
     linked = leaders.join(groups, "leader").withColumnRenamed("node", "symbol")
     return (
