@@ -4,16 +4,30 @@ import datetime as dt
 import math
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import FETCHED, assert_matches_sql, assert_rows, bar, closes_frame, duck, frame, rows_of, weekdays
+from tests.support import (
+    FETCHED,
+    assert_matches_sql,
+    assert_rows,
+    bar,
+    closes_frame,
+    duck,
+    frame,
+    key,
+    rows_of,
+    weekdays,
+    write_folder,
+)
 from tickerloom.analytics import network, prices, queries, sql
+from tickerloom.analytics.dividends import ex_dividend_price_drop
 from tickerloom.analytics.market import market_beta
+from tickerloom.analytics.momentum import momentum_backtest
 from tickerloom.analytics.series import with_trailing_means
 from tickerloom.analytics.splits import split_adjusted_prices
 from tickerloom.feeds.sql import STORY_MENTIONS
@@ -120,6 +134,54 @@ def test_split_adjustment_keeps_every_daily_close_of_a_faulty_store(spark, odd_m
     assert_matches_sql(adjusted, odd_market, f"SELECT ticker, date, close FROM ({sql.DAILY_RETURNS_SQL})")
 
 
+@pytest.mark.parametrize(("share_lost", "basis"), [(1, "raw"), (0, "adjusted")])
+def test_ex_dividend_drops_tell_a_raw_market_from_an_adjusted_one(spark, share_lost, basis):
+    rng, days = np.random.default_rng(9), weekdays(dt.date(2024, 1, 1), 100)
+    market, histories, payouts = rng.normal(0, 0.01, 100), {}, []
+    market[20:30] = 0.03
+    for stock in range(1, 151):
+        moves, ex_days = market + rng.normal(0, rng.uniform(0.005, 0.04), 100), [20 + stock % 10, 70 + stock % 10]
+        moves[ex_days] -= 0.008 * share_lost
+        closes = histories[f"S{stock}"] = 100 * np.cumprod(1 + moves)
+        payouts += [(stock, days[day], round(0.8 * closes[day - 1])) for day in ex_days]
+    paid = frame(spark, "stock_id BIGINT, date DATE, cents BIGINT", payouts)
+    result = ex_dividend_price_drop(closes_frame(spark, histories), paid).toPandas()
+    (pooled,) = result[result["ticker"].isna()].itertuples()
+    assert (pooled.prices, pooled.ex_days) == (basis, 300)
+    assert abs(pooled.drop_ratio - share_lost) < 2 * pooled.standard_error < 0.3
+    assert (result["prices"] == "unclear").mean() > 0.9
+
+
+def test_momentum_portfolios_equal_a_month_by_month_backtest(spark):
+    rng, months = random.Random(5), [dt.date(2024 + month // 12, month % 12 + 1, 1) for month in range(16)]
+    closes = {place: float(rng.randint(1, 4)) for place in product(range(13), range(16)) if rng.random() < 0.85}
+    rows = [
+        (stock, months[month].replace(day=day), close if day == 20 else 9.0, f"S{stock}")
+        for (stock, month), close in closes.items()
+        for day in (3, 20)
+    ]
+    expected, held, growth = [], {}, dict.fromkeys(range(1, 6), 1.0)
+    for month in range(7, 16):
+        stocks = [stock for stock in range(13) if {(stock, month - 1), (stock, month - 7)} <= closes.keys()]
+        stocks.sort(key=lambda stock: (round(closes[stock, month - 1] / closes[stock, month - 7], 9), f"S{stock}"))
+        before, held = held, {stock: 1 + 5 * rank // len(stocks) for rank, stock in enumerate(stocks)}
+        for portfolio in set(held.values()):
+            members = {stock: closes[stock, month - 1] for stock in stocks if held[stock] == portfolio}
+            mean = float(np.mean([closes.get((stock, month), paid) / paid - 1 for stock, paid in members.items()]))
+            growth[portfolio] *= 1 + mean
+            entrants = sum(before.get(stock) != portfolio for stock in members)
+            expected.append((months[month], portfolio, len(members), entrants, mean, growth[portfolio]))
+    result = momentum_backtest(frame(spark, "stock_id BIGINT, date DATE, close DOUBLE, ticker STRING", rows))
+    assert_rows(result, expected)
+
+
+def test_a_split_is_no_loss_in_the_momentum_backtest(spark, tmp_path):
+    days = weekdays(dt.date(2024, 1, 1), 175)
+    stored = [(n, 1, key(day), None, 100.0 if n < 163 else 50.0, None, None) for n, day in enumerate(days)]
+    folder = write_folder(tmp_path, stocks=[(1, "A")], stock_prices=stored)
+    assert_rows(queries.momentum_backtest(spark, folder), [(dt.date(2024, 8, 1), 1, 1, 1, 0.0, 1.0)])
+
+
 @pytest.mark.parametrize("market", ["large_market", "odd_market"])
 def test_trade_value_quantiles_are_within_half_a_percent_in_rank(spark, request, market):
     folder = request.getfixturevalue(market)
@@ -177,11 +239,37 @@ def test_holding_back_long_rosters_loses_no_pair(members, rosters, min_stories):
     assert_rows(network.shared_story_counts(members, min_stories, short_roster=3), expected)
 
 
-def test_holding_back_long_rosters_loses_no_neighbour(members, rosters):
+def test_counting_by_classes_loses_no_neighbour(members, rosters):
     pairs = {pair for roster in rosters for pair in combinations(roster, 2)}
     assert_rows(network.neighbour_counts(members, short_roster=3), Counter(s for pair in pairs for s in pair).items())
 
 
+def groups_of(links) -> set[frozenset]:
+    groups: set[frozenset] = set()
+    for link in map(frozenset, links):
+        joined = {group for group in groups if group & link}
+        groups = groups - joined | {link.union(*joined)}
+    return {group for group in groups if len(group) > 1}
+
+
+@pytest.mark.parametrize("min_stories", [2, 3, 4])
+def test_linking_by_classes_connects_the_same_symbols(members, rosters, min_stories):
+    counts = Counter(pair for roster in rosters for pair in combinations(roster, 2))
+    links = rows_of(network.spanning_links(members, min_stories, short_roster=3))
+    assert groups_of(links) == groups_of(pair for pair, count in counts.items() if count >= min_stories)
+
+
+def test_three_nearly_equal_wrap_ups_take_a_link_per_symbol(spark):
+    symbols = "transform(sequence(id, id + 19999), n -> named_struct('symbol', format_string('S%05d', n)))"
+    stories = spark.range(3).selectExpr(f"{symbols} AS entities")
+    members = network.roster_members(stories)
+    assert network.spanning_links(members, 3).count() == 19_998
+    sizes = network.co_mention_groups(stories).groupBy("group_size").agg(F.count("*"), F.min("group_symbol"))
+    assert_rows(sizes, [(19_998, 19_998, "S00002"), (1, 4, "S00000")])
+    neighbours = network.neighbour_counts(members).groupBy("neighbours").count()
+    assert_rows(neighbours, [(20_001, 19_998), (20_000, 2), (19_999, 2)])
+
+
 def test_one_wrap_up_of_a_whole_market_is_never_expanded(spark):
     everyone = [(f"S{n}", None) for n in range(50_000)]
     stories = spark.createDataFrame([("wrap-up", None, everyone), ("pair", None, everyone[:2])], STORY_SCHEMA)

@@ -11,6 +11,10 @@ from tickerloom.analytics.series import STOCK, history, history_to_date, with_re
 from tickerloom.functions.numbers import total
 from tickerloom.operators.dimension import with_ticker
 from tickerloom.operators.top_rows import first_rows
+from tickerloom.session import checkpoint
+
+# The standard deviation of a normal distribution, in median absolute deviations.
+_SPREAD_PER_MEDIAN = 1.4826
 
 
 def dividend_yield(closes: DataFrame, payouts: DataFrame, days: int = 365) -> DataFrame:
@@ -88,17 +92,36 @@ def dividend_calendar(payouts: DataFrame, stocks: DataFrame, as_of: dt.date, int
 
 
 def ex_dividend_price_drop(closes: DataFrame, payouts: DataFrame, max_gap_days: int = 4) -> DataFrame:
-    """How much of its dividends each ticker's price gives up on the ex-dividend days.
+    """How much of its dividends a price gives up on the ex-dividend days: per ticker, and pooled under a null ticker.
 
-    Only days with a close and another within `max_gap_days` before it count. A `drop_ratio` near 1 suggests raw
-    prices, and one near 0 prices that the provider has already adjusted for dividends.
+    A day's drop is measured against the median return of the stocks that pay nothing that day, and counts if the
+    close before it is at most `max_gap_days` old. `drop_ratio` is the slope of drops on yields, with each day
+    weighted by how quiet its stock usually is. It is 1 for raw prices and 0 for prices that the provider has adjusted
+    for dividends. A single ticker seldom has enough payouts to tell, so `prices` is 'unclear' unless two standard
+    errors are less than 1 and rule out just one of the two.
     """
+    move, drop, paid = F.col("daily_return"), F.col("drop"), F.col("cents") / 100 / F.col("prev_close")
     recent = F.datediff("date", F.lag("date").over(history())) <= max_gap_days
     moves = with_returns(closes).withColumn("recent", recent).where("recent")
-    dividend_share, drop_share = F.col("cents") / 100 / F.col("prev_close"), -F.col("daily_return")
-    return moves.join(payouts, ["stock_id", "date"]).groupBy("ticker").agg(
-        F.count("*").alias("ex_days"),
-        F.avg(dividend_share).alias("mean_yield"),
-        F.avg(drop_share).alias("mean_drop"),
-        (F.sum(drop_share) / F.sum(dividend_share)).alias("drop_ratio"),
+    moves = checkpoint(moves.join(payouts, ["stock_id", "date"], "left"))
+    # On a grid of basis points the exact median needs little state, and the calendar bounds the broadcast.
+    market = moves.where(F.isnull("cents")).groupBy("date").agg((F.median(F.rint(move * 1e4)) / 1e4).alias("market"))
+    spread = _SPREAD_PER_MEDIAN * F.median(F.abs(drop)).over(Window.partitionBy("stock_id"))
+    weight, ratio, error = F.col("weight"), F.col("drop_ratio"), F.col("standard_error")
+    could_be_raw, could_be_adjusted = ratio + 2 * error >= 1, ratio - 2 * error <= 0
+    basis = F.when(could_be_raw == could_be_adjusted, "unclear").when(could_be_raw, "raw").otherwise("adjusted")
+    return (
+        moves.join(F.broadcast(market), "date")
+        .withColumn("drop", F.col("market") - move)
+        .withColumn("weight", 1 / (spread**2 + (0.01 / F.col("prev_close")) ** 2))
+        .where(F.isnotnull("cents"))
+        .rollup("ticker")
+        .agg(
+            F.count("*").alias("ex_days"),
+            F.avg(paid).alias("mean_yield"),
+            F.avg(drop).alias("mean_drop"),
+            F.try_divide(F.sum(weight * paid * drop), F.sum(weight * paid**2)).alias("drop_ratio"),
+            (F.sum(weight * paid**2) ** -0.5).alias("standard_error"),
+        )
+        .withColumn("prices", F.when(error < 0.5, basis).otherwise("unclear"))
     )

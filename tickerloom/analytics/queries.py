@@ -11,6 +11,7 @@ from tickerloom.analytics import (
     dividends,
     insiders,
     market,
+    momentum,
     network,
     prices,
     sentiment,
@@ -190,6 +191,11 @@ def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.split_adjusted_prices(bars, *read_tables(spark, data_dir, "price_bars", "stocks"))
 
 
+def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly returns and turnover of five portfolios sorted by six-month growth, with splits taken out."""
+    return momentum.momentum_backtest(splits.split_adjusted_closes(_closes(spark, data_dir)))
+
+
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten largest gains and losses."""
     return market.top_movers(_closes(spark, data_dir))
@@ -232,7 +238,7 @@ def dividend_calendar(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF
 
 
 def ex_dividend_price_drop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price drop on ex-dividend days against the dividend paid."""
+    """The price drop on ex-dividend days against the dividend paid, per ticker and for the whole store."""
     return dividends.ex_dividend_price_drop(_closes(spark, data_dir), _payouts(spark, data_dir))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from math import log
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickerloom.analytics.series import history
@@ -18,10 +18,10 @@ SPLIT_RATIOS = (1.5, 2, 3, 4, 5, 6, 7, 8, 10, 15, 20, 25, 30, 40, 50, 100)
 
 # Closes on either side of a jump that must confirm it, and shared days that must confirm a restatement.
 _CONFIRMING_DAYS = 3
-# A jump counts only if it is this many times the stock's usual daily move, and the price's one-cent tick.
-_MIN_USUAL_MOVES = 8
-# A jump may miss its ratio by this many usual moves, for the market also moves on the day of a split.
-_SLACK_USUAL_MOVES = 5
+# A jump counts only if it is this many times the stock's median daily move, and the price's one-cent tick.
+_MIN_USUAL_MOVES = 10
+# A jump may miss its ratio by this many median moves, for the market also moves on the day of a split.
+_SLACK_USUAL_MOVES = 6
 # The share by which prices on the same basis may differ anyway, for instance through dividend adjustments.
 _BASIS_SLACK = 0.03
 
@@ -47,8 +47,7 @@ def _with_price_jumps(bars: DataFrame) -> DataFrame:
     }
 
     drop, size, usual, ratio = F.col("drop"), F.abs("drop"), F.col("usual_move"), F.col("ratio")
-    # Moves are capped at ten percent here, so that the splits themselves don't make a stock look restless.
-    usual_move = F.avg(F.when(size > 0.1, 0.1).otherwise(size)).over(Window.partitionBy("stock_id"))
+    usual_move = F.median(size).over(Window.partitionBy("stock_id"))
     is_split = (
         (size >= _MIN_USUAL_MOVES * F.greatest(usual, "tick"))
         & (F.abs(drop - F.log(ratio)) <= F.least(_SLACK_USUAL_MOVES * usual + _BASIS_SLACK, size / 4))
@@ -78,15 +77,27 @@ def _with_latest_quotes(bars: DataFrame, price_bars: DataFrame, stocks: DataFram
     return quoted.select(*bars.columns, F.try_element_at("quotes", F.col("date")).alias("quote"))
 
 
+def _later_days() -> WindowSpec:
+    return Window.partitionBy("stock_id").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _later_jumps() -> Column:
+    return F.coalesce(F.product("split_ratio").over(_later_days()), F.lit(1.0))
+
+
+def split_adjusted_closes(closes: DataFrame) -> DataFrame:
+    """Daily closes divided by the later splits inside the stored history, which is all that returns depend on."""
+    return _with_price_jumps(closes).withColumn("close", F.col("close") / _later_jumps()).drop("split_ratio")
+
+
 def _with_split_factors(bars: DataFrame) -> DataFrame:
     """Add the `restated_ratio` by which quotes still differ after the jumps, and the `split_factor` of both."""
     stock = Window.partitionBy("stock_id")
-    later = stock.orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
     jumps, gap, ratio = F.col("later_jumps"), F.col("gap"), F.col("restated_ratio")
     latest_gaps = F.when(F.col("later_quotes") < _CONFIRMING_DAYS, F.log(F.col("close") / jumps / F.col("quote")))
     return (
-        bars.withColumn("later_jumps", F.coalesce(F.product("split_ratio").over(later), F.lit(1.0)))
-        .withColumn("later_quotes", F.count("quote").over(later))
+        bars.withColumn("later_jumps", _later_jumps())
+        .withColumn("later_quotes", F.count("quote").over(_later_days()))
         .withColumn("gap", latest_gaps)
         .withColumn("gap", F.when(F.count(gap).over(stock) == _CONFIRMING_DAYS, F.median(gap).over(stock)))
         .withColumn("restated_ratio", _nearest_ratio(gap))

@@ -362,11 +362,25 @@ FROM spaced GROUP BY ticker
 """
 
 EX_DIVIDEND_PRICE_DROP_SQL = f"""
-WITH {_CLOSES}, {_PAYOUTS}
-SELECT c.ticker, count(*) AS ex_days, avg(cents / 100 / b.close) AS mean_yield, avg(1 - c.close / b.close) AS mean_drop,
-    mean_drop / mean_yield AS drop_ratio
-FROM closes c JOIN (SELECT ticker, date, sum(dividend) AS cents FROM payouts GROUP BY ALL) USING (ticker, date)
-ASOF JOIN closes b ON b.ticker = c.ticker AND b.date < c.date WHERE c.date - b.date <= 4 GROUP BY c.ticker
+WITH {_CLOSES}, {_PAYOUTS},
+moves AS (
+    SELECT c.ticker, c.date, b.close AS before, c.close / b.close - 1 AS move,
+        (SELECT sum(dividend) FROM payouts p WHERE p.ticker = c.ticker AND p.date = c.date) AS cents
+    FROM closes c ASOF JOIN closes b ON b.ticker = c.ticker AND b.date < c.date WHERE c.date - b.date <= 4),
+market AS (SELECT date, median(round_even(move * 1e4, 0)) / 1e4 AS usual FROM moves WHERE cents IS NULL GROUP BY date),
+drops AS (SELECT *, usual - move AS fall FROM moves JOIN market USING (date)),
+ex_days AS (
+    SELECT ticker, fall, cents / 100 / before AS paid, 1 / (spread ** 2 + (0.01 / before) ** 2) AS weight
+    FROM drops JOIN (SELECT ticker, 1.4826 * median(abs(fall)) AS spread FROM drops GROUP BY ticker) USING (ticker)
+    WHERE cents IS NOT NULL)
+SELECT ticker, count(*) AS ex_days, avg(paid) AS mean_yield, avg(fall) AS mean_drop,
+    sum(weight * paid * fall) / sum(weight * paid ** 2) AS drop_ratio,
+    1 / sqrt(sum(weight * paid ** 2)) AS standard_error,
+    CASE WHEN standard_error >= 0.5 THEN 'unclear'
+        WHEN drop_ratio > 2 * standard_error AND drop_ratio >= 1 - 2 * standard_error THEN 'raw'
+        WHEN drop_ratio <= 2 * standard_error AND drop_ratio < 1 - 2 * standard_error THEN 'adjusted'
+        ELSE 'unclear' END AS prices
+FROM ex_days GROUP BY ROLLUP (ticker) HAVING count(*) > 0
 """
 
 INSIDER_FLOW_ROLLUP_SQL = f"""

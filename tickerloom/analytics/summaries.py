@@ -43,17 +43,19 @@ def average_sentiment(sentiments: DataFrame, stocks: DataFrame) -> DataFrame:
     return per_ticker(sentiments, stocks, avg_sentiment=F.round(F.avg(finite(F.col("sentiment"))), 2))
 
 
-def price_extremes(prices: DataFrame, stocks: DataFrame) -> DataFrame:
-    """Each ticker's lowest and highest finite close, with the earliest date on which either occurred."""
+def close_figures(prices: DataFrame, stocks: DataFrame) -> DataFrame:
+    """The columns of both `closing_price_stats` and `price_extremes`, from one scan."""
     close = F.col("close")
     ends = per_ticker(
-        prices.where(is_finite(close)),
+        prices,
         stocks,
-        lowest=F.min(F.struct(close, "date")),
-        highest=F.min(F.struct((-close).alias("negated"), "date")),
+        avg_closing_price=F.round(F.avg(finite(close)), 2),
+        lowest=F.min(F.when(is_finite(close), F.struct(close, "date"))),
+        highest=F.min(F.when(is_finite(close), F.struct((-close).alias("negated"), "date"))),
     )
     return ends.select(
         "ticker",
+        "avg_closing_price",
         F.col("lowest.close").alias("min_price"),
         F.col("lowest.date").alias("min_date"),
         (-F.col("highest.negated")).alias("max_price"),
@@ -61,6 +63,16 @@ def price_extremes(prices: DataFrame, stocks: DataFrame) -> DataFrame:
     )
 
 
+def dated_extremes(figures: DataFrame) -> DataFrame:
+    """Of `close_figures`, the extremes of the tickers that have a finite close."""
+    return figures.where(F.isnotnull("min_price")).drop("avg_closing_price")
+
+
+def price_extremes(prices: DataFrame, stocks: DataFrame) -> DataFrame:
+    """Each ticker's lowest and highest finite close, with the earliest date on which either occurred."""
+    return dated_extremes(close_figures(prices.where(is_finite(F.col("close"))), stocks))
+
+
 def bar_series(*summaries: DataFrame) -> DataFrame:
     """Bar-chart data as `metric`, `ticker` and `value`. Each summary gives its first figure, under that name."""
 
