@@ -16,6 +16,7 @@ from tests.support import assert_matches_sql, assert_rows, frame, rows_of
 from tickerloom.analytics.series import daily_closes
 from tickerloom.analytics.sql import TREND_SERIES_SQL
 from tickerloom.analytics.summaries import trend_series
+from tickerloom.operators import claims
 from tickerloom.operators.claims import claim_in_turn
 from tickerloom.operators.components import connected_components
 from tickerloom.operators.day_sets import day_sets, with_membership
@@ -152,7 +153,7 @@ def test_components_follow_chains_stars_and_cycles(spark, configure, links_a_bat
     links = [*chain, *star, (200, 201), (201, 202), (202, 200), (201, 200), (300, 300)]
     random.Random(3).shuffle(links)
     members = defaultdict(list)
-    for node, leader in sorted(rows_of(connected_components(frame(spark, "a INT, b INT", links)))):
+    for node, leader in sorted(rows_of(connected_components(frame(spark, "a INT, b INT", links), links_a_batch))):
         members[leader].append(node)
     assert sorted(members.values()) == [list(range(31)), list(range(100, 120)), [200, 201, 202], [300]]
 
@@ -167,6 +168,7 @@ def take_turns(wishes: list[tuple], quota: int) -> list[tuple]:
     return granted
 
 
+WISHES = "turn INT, choice INT, item INT"
 WISH_LISTS = st.lists(st.lists(st.none() | st.integers(0, 7), unique=True, min_size=2), min_size=3, max_size=6)
 
 
@@ -179,11 +181,26 @@ def test_claims_equal_taking_turns(spark, contests, quota):
         for turn, items in enumerate(lists)
         for choice, item in enumerate(items)
     ]
-    granted = claim_in_turn(frame(spark, "turn INT, choice INT, item INT", wishes), "turn", "item", ["choice"], quota)
+    granted = claim_in_turn(frame(spark, WISHES, wishes), "turn", "item", ["choice"], quota, queue_claimants=12)
     assert_rows(granted.select("turn", "choice", "item"), take_turns(wishes, quota))
 
 
 def test_one_displaced_claim_can_push_on_down_the_whole_list(spark):
     wishes = [(0, 0, 0)] + [(turn, choice, turn - 1 + choice) for turn in range(1, 8) for choice in (0, 1)]
-    granted = claim_in_turn(frame(spark, "turn INT, choice INT, item INT", wishes), "turn", "item", ["choice"], 1)
+    granted = claim_in_turn(frame(spark, WISHES, wishes), "turn", "item", ["choice"], 1)
     assert_rows(granted.select("turn", "item"), [(turn, turn) for turn in range(8)])
+
+
+@pytest.mark.parametrize(("queue_claimants", "passes"), [(claims.QUEUE_CLAIMANTS, 1), (14, 3)])
+def test_every_pass_over_a_feed_that_all_share_reads_fewer_rows(spark, monkeypatch, queue_claimants, passes):
+    wishes, rows_read = [(turn, story, story) for turn in range(40) for story in range(240)], []
+    cut_lists = claims._cut_lists
+
+    def counting(waiting, *rest):
+        rows_read.append(waiting.count())
+        return cut_lists(waiting, *rest)
+
+    monkeypatch.setattr(claims, "_cut_lists", counting)
+    granted = claim_in_turn(frame(spark, WISHES, wishes), "turn", "item", ["choice"], 6, None, queue_claimants)
+    assert_rows(granted.select("turn", "choice", "item"), take_turns(wishes, 6))
+    assert len(rows_read) == passes and rows_read == sorted(set(rows_read), reverse=True)

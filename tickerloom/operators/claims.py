@@ -3,35 +3,82 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.operators.top_rows import first_rows
 from tickerloom.session import checkpoint
 
+QUEUE_CLAIMANTS = 500
+
+
+def _cut_lists(wishes: DataFrame, turn: str, preference: Sequence[str], quota: int) -> DataFrame:
+    """Each list up to its `quota`-th item that nobody earlier wants. It is `_settled` if it has no others."""
+    earliest = checkpoint(wishes.groupBy("_item").agg(F.min(turn).alias("_earliest")))
+    is_safe, own = F.col(turn) == F.col("_earliest"), Window.partitionBy(turn)
+    safe_before = F.count_if(is_safe).over(own.orderBy(*preference).rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        wishes.join(earliest, "_item")
+        .withColumn("_safe_before", safe_before)
+        .where(F.col("_safe_before") < quota)
+        .select(*wishes.columns, F.every(is_safe).over(own).alias("_settled"))
+    )
+
+
+def _serve_queue(wishes: DataFrame, turn: str, preference: Sequence[str], quota: int, claimants: int) -> DataFrame:
+    """The `_item`s that the first `claimants` take one after the other, and with a null item, who those are.
+
+    Together they take at most `claimants` times `quota` items, so nobody looks further down a list than that.
+    """
+
+    def take(taken: Column, claimant: Column) -> Column:
+        chosen = F.array_append(F.slice(F.array_except(claimant["items"], taken["_item"]), 1, quota), None)
+        owner = claimant[turn].alias(turn)
+        return F.concat(taken, F.transform(chosen, lambda item: F.struct(owner, item.alias("_item"))))
+
+    items = F.sort_array(F.collect_list(F.struct(*preference, "_item")))["_item"]
+    nothing = F.array().cast(f"array<struct<{turn}: {wishes.schema[turn].dataType.simpleString()}, _item: string>>")
+    return (
+        first_rows(wishes, [turn], preference, claimants * quota)
+        .groupBy(turn)
+        .agg(items.alias("items"))
+        .orderBy(turn)
+        .limit(claimants)
+        .agg(F.sort_array(F.collect_list(F.struct(turn, "items"))).alias("queue"))
+        .select(F.inline(F.aggregate("queue", nothing, take)))
+    )
+
 
 def claim_in_turn(
-    wishes: DataFrame, turn: str, item: str, preference: Sequence[str], quota: int, place: str | None = None
+    wishes: DataFrame,
+    turn: str,
+    item: str,
+    preference: Sequence[str],
+    quota: int,
+    place: str | None = None,
+    queue_claimants: int = QUEUE_CLAIMANTS,
 ) -> DataFrame:
     """The wishes granted if each claimant, in order of `turn`, takes its first `quota` items that are still free.
 
-    A claimant may wish for an item only once, and a null item is never contested. `wishes` is read on every pass,
-    so it should be a stored table. `place` optionally names a column that numbers each claimant's items from 1.
+    A claimant may wish for an item only once, and a null item is never contested. `wishes` is read twice, so it
+    should be a stored table. `place` optionally names a column that numbers each claimant's items from 1.
 
-    This is deferred acceptance (Gale and Shapley, 1962). Everyone asks for their first choices, and an item that
-    is asked for is struck from the lists of all later claimants. When no item is asked for twice, the outcome is
-    that of taking turns. Every other pass strikes at least one wish, so the loop ends.
+    Each pass settles, side by side, everyone whose choices no earlier claimant wants. Of the contested rest, the
+    first `queue_claimants` then simply take turns. Both leave with their items, so every pass reads fewer rows.
     """
-    remaining = wishes
+    own_item = F.concat_ws(":", turn, *preference)
+    waiting = wishes.withColumn("_item", F.coalesce(F.concat(F.lit("="), F.col(item).cast("string")), own_item))
+    granted = []
     while True:
-        asked = first_rows(remaining, [turn], preference, quota, place)
-        holders = checkpoint(
-            asked.where(F.col(item).isNotNull())
-            .groupBy(F.col(item).alias("_held"))
-            .agg(F.min(turn).alias("_holder"), F.count("*").alias("_askers"))
-        )
-        if holders.where(F.col("_askers") > 1).isEmpty():
-            return asked
-        struck = (F.col(item) == F.col("_held")) & (F.col(turn) > F.col("_holder"))
-        remaining = wishes.join(holders, struck, "left_anti")
+        lists = checkpoint(_cut_lists(waiting, turn, preference, quota))
+        settled, unsettled = (lists.where(F.col("_settled") == state).drop("_settled") for state in (True, False))
+        contested = unsettled.join(settled, "_item", "left_anti")
+        served = _serve_queue(contested, turn, preference, quota, queue_claimants)
+        is_last = unsettled.select(turn).distinct().count() <= queue_claimants
+        served = F.broadcast(served if is_last else checkpoint(served))
+        granted += [settled, unsettled.join(served, [turn, "_item"], "left_semi")]
+        if is_last:
+            return first_rows(reduce(DataFrame.unionByName, granted).drop("_item"), [turn], preference, quota, place)
+        waiting = contested.join(served, turn, "left_anti").join(served, "_item", "left_anti")

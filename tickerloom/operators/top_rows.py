@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_EARLY_LIMIT = 1_000
+
 
 def first_rows(
     rows: DataFrame,
@@ -17,8 +19,8 @@ def first_rows(
 ) -> DataFrame:
     """The first `limit` rows per key, optionally numbered from 1 in the column `place`.
 
-    Spark applies a limit of up to 1,000 on both sides of the shuffle, so a hot key sends at most that many rows
-    from each task.
+    Spark applies a limit of up to `MAX_EARLY_LIMIT` on both sides of the shuffle, so a hot key sends at most that
+    many rows from each task.
     """
     name = place or "_place"
     placed = rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by)))
