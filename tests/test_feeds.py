@@ -3,13 +3,16 @@
 import datetime as dt
 import json
 
+import pytest
+
 from tests.support import FETCHED, article, assert_rows, bar, frame, response, rows_of, write_folder
 from tickerloom.feeds import queries
 from tickerloom.feeds.dividends import scan_dividend_feed
 from tickerloom.feeds.insider import scan_insider_feed
 from tickerloom.feeds.news import scan_news_feed, scan_news_pages
 from tickerloom.feeds.prices import price_version_history
-from tickerloom.feeds.responses import stop_at_first_error
+from tickerloom.feeds.responses import reject_records, stop_at_first_error
+from tickerloom.session import DUPLICATE_KEYS_SETTING
 from tickerloom.sources import Store, read_table
 
 
@@ -148,6 +151,35 @@ def test_refused_rows_are_quarantined_with_reason_and_raw_text(spark, tmp_path):
     assert json.loads(raw["not_positive"])["close"] == -1.0
 
 
+def test_valid_records_that_a_later_rule_refuses_keep_their_text(spark):
+    behind, unread = {"date": "2025-01-03", "dividend": 1}, article("u")
+    stopped = stop_at_first_error(scan_dividend_feed(responses(spark, response(1, "A", [7, behind]))))
+    paged = scan_news_pages(responses(spark, response(1, "A", [unread], page=2)))
+    refused = rows_of(reject_records(stopped).union(reject_records(paged)).select("reason", "raw"))
+    assert {reason: json.loads(raw) for reason, raw in refused} == {
+        "bad_record": 7,
+        "after_error": behind,
+        "unread_page": unread,
+    }
+
+
+def test_a_session_that_refuses_repeated_keys_is_left_as_it_is(spark, configure, small_market):
+    configure(DUPLICATE_KEYS_SETTING, "false")
+    with pytest.raises(RuntimeError, match=DUPLICATE_KEYS_SETTING):
+        queries.feed_health(spark, small_market)
+    spark.conf.unset(DUPLICATE_KEYS_SETTING)
+    queries.feed_health(spark, small_market)
+    assert spark.conf.get(DUPLICATE_KEYS_SETTING) == "true"
+
+
+def test_hints_point_to_the_clean_spelling_wherever_it_is_listed(spark, tmp_path):
+    listed = ["ABC ", "abc", "ABC", "de", "De", " fg", "fg", "hi"]
+    bars = [bar(symbol, FETCHED.date(), 1.0) for symbol in ("ABC ", "De", "HI", "jk", "JK")]
+    covered = queries.watchlist_coverage(spark, write_folder(tmp_path, watchlist=enumerate(listed), price_bars=bars))
+    hints = dict(rows_of(covered.select("symbol", "spelling_of").dropna()))
+    assert hints == {"ABC ": "ABC", "abc": "ABC", "de": "De", "fg": " fg", "hi": "HI"}
+
+
 def test_a_close_that_comes_back_is_a_new_version(spark):
     day, times = dt.date(2025, 6, 2), [FETCHED + dt.timedelta(hours) for hours in range(4)]
     bars = frame(spark, "price_bars", [bar("A", day, close, at) for close, at in zip([1.0, 1.0, 2.0, 1.0], times)])

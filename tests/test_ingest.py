@@ -18,6 +18,7 @@ from tests.support import (
     write_folder,
     write_rows,
 )
+from tickerloom.feeds.queries import price_load_backlog
 from tickerloom.plans import ingest, inspection
 from tickerloom.plans.watchlist import register_tickers
 from tickerloom.sources import Feeds, Store
@@ -81,11 +82,25 @@ def test_price_loads_advance_through_the_newest_fetch_and_never_revise(spark, tm
     assert min(rows_of(store.read("stock_prices"))) == stored
 
 
+def test_the_backlog_says_how_many_loads_it_really_takes(spark, tmp_path):
+    bars = [bar("A", day, 1.0) for day, copies in zip(DAYS, (3, 1, 2, 2, 1)) for _ in range(copies)]
+    bars += [bar("VOID", DAYS[0], 1.0), bar("VOID", None, 1.0)]
+    store, feeds, watched = market(spark, tmp_path, watchlist=enumerate(["A", "VOID", "SILENT"]), price_bars=bars)
+    assert_rows(
+        price_load_backlog(spark, store.root, quota=2),
+        [("A", False, 5, DAYS[0], 4), ("VOID", True, 1, DAYS[0], None), ("SILENT", False, 0, None, 0)],
+    )
+    for load_id, days_stored in enumerate((1, 3, 4, 5)):
+        ingest.ingest_prices(store, feeds.read("price_bars"), watched, str(load_id), AS_OF, quota=2)
+        assert len(set(rows_of(store.read("stock_prices").select("date")))) == days_stored
+
+
 @pytest.mark.parametrize(
     ("quota", "on_error", "cents"), [
         (2, "stop", [100, 200]),
         (None, "stop", [100, 200, 300]),
         (9, "skip", [100, 200, 300, 400]),
+        (5_000, "skip", [100, 200, 300, 400]),
         (0, "stop", []),
     ]
 )

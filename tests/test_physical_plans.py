@@ -9,6 +9,7 @@ from tickerloom.feeds import queries as feeds
 from tickerloom.feeds.dividends import scan_dividend_feed
 from tickerloom.feeds.insider import scan_insider_feed
 from tickerloom.feeds.news import scan_news_feed
+from tickerloom.feeds.responses import newest_responses
 from tickerloom.sources import read_table
 
 
@@ -73,6 +74,11 @@ def test_first_rows_are_cut_before_the_shuffle(spark, small_market, plan_of, que
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(query(spark, small_market)))
 
 
+def test_choosing_the_newest_responses_sorts_no_body(spark, small_market, plan_of):
+    plan = plan_of(newest_responses(read_table(spark, small_market, "insider_responses")))
+    assert "body" not in plan[plan.index("Sort") :]
+
+
 @pytest.mark.parametrize("scan", [scan_dividend_feed, scan_insider_feed, scan_news_feed])
 def test_validating_a_feed_parses_once_and_shuffles_nothing(spark, small_market, plan_of, scan):
     plan = plan_of(scan(read_table(spark, small_market, "news_responses")))

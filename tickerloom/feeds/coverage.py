@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.feeds.prices import new_price_bars, newest_fetches, stored_days, trailing_period
-from tickerloom.feeds.responses import across_feeds, open_responses, select_watchlist
+from tickerloom.feeds.responses import across_feeds, open_responses
 from tickerloom.functions.dates import bar_date_key, key_to_date
+from tickerloom.functions.text import plain_ticker
 from tickerloom.operators.dimension import resolve_stock_ids
 from tickerloom.session import materialize
 
@@ -18,8 +19,9 @@ from tickerloom.session import materialize
 def watchlist_coverage(watchlist: DataFrame, bars: DataFrame, responses: Mapping[str, DataFrame]) -> DataFrame:
     """Every symbol that is listed or collected, with how often it is listed and when each feed last delivered for it.
 
-    A feed has delivered if it sent a dated bar or a good response. `spelling_of` names the first listed symbol that
-    differs from this one only in case or surrounding spaces, which is most likely what was meant.
+    A feed has delivered if it sent a dated bar or a good response. Symbols that differ only in case or surrounding
+    spaces from a listed one are spellings of the same. `spelling_of` names the one that was most likely meant: the
+    trimmed upper-case form, or else one with deliveries, or else the first on the watchlist.
     """
     fetched = F.col("fetched_at")
     priced = bars.select("symbol", F.lit("prices").alias("feed"), F.when(F.isnotnull("ts"), fetched).alias("delivered"))
@@ -27,34 +29,61 @@ def watchlist_coverage(watchlist: DataFrame, bars: DataFrame, responses: Mapping
     last_deliveries = {
         f"last_{feed}_at": F.max(F.when(F.col("feed") == feed, F.col("delivered"))) for feed in ("prices", *responses)
     }
-    plain = F.upper(F.trim("symbol")).alias("plain")
-    first_spellings = watchlist.groupBy(plain).agg(F.min_by("symbol", "symbol_rank").alias("first_listed"))
+    symbol, rank = F.col("symbol"), F.min("symbol_rank")
+    doubts = F.struct(symbol != plain_ticker(symbol), F.count("delivered") == 0, rank.isNull(), rank, symbol)
+    spellings = Window.partitionBy(plain_ticker(symbol))
+    meant = F.when(F.sum("listings").over(spellings) > 0, F.min("doubts").over(spellings)["symbol"])
     return (
         priced.union(answered)
         .unionByName(watchlist, allowMissingColumns=True)
-        .groupBy("symbol", plain)
-        .agg(F.count("symbol_rank").alias("listings"), *(value.alias(name) for name, value in last_deliveries.items()))
-        .join(first_spellings, "plain", "left")
-        .select("symbol", "listings", *last_deliveries, F.nullif("first_listed", F.col("symbol")).alias("spelling_of"))
+        .groupBy("symbol")
+        .agg(
+            F.count("symbol_rank").alias("listings"),
+            doubts.alias("doubts"),
+            *(value.alias(name) for name, value in last_deliveries.items()),
+        )
+        .withColumn("meant", meant)
+        .select("symbol", "listings", *last_deliveries, F.nullif("meant", symbol).alias("spelling_of"))
     )
 
 
+def _loads_to_take(bars_a_day: Column, quota: int) -> Column:
+    """A load takes the oldest unseen bars. Repeats of a day use its quota too, but one bar stores the day."""
+
+    def take_day(state: Column, bars: Column) -> Column:
+        is_spent = state["room"] <= 0
+        room = F.when(is_spent, quota).otherwise(state["room"]) - bars
+        return F.struct((state["loads"] + is_spent.cast("long")).alias("loads"), room.alias("room"))
+
+    zero = F.lit(0).cast("long")
+    return F.aggregate(bars_a_day, F.struct(zero.alias("loads"), zero.alias("room")), take_day)["loads"]
+
+
 def price_load_backlog(
     bars: DataFrame, watchlist: DataFrame, prices: DataFrame, stocks: DataFrame, as_of: dt.date, quota: int
 ) -> DataFrame:
-    """Per watched symbol, the days of its newest fetch that the store lacks, and the fewest loads that take them.
+    """Per watched symbol, the days of its newest fetch that the store lacks, and the regular loads that take them.
 
-    `loads_needed` is null for a voided fetch, of which no regular load takes anything.
+    Both are 0 for a symbol that is up to date or has no fetch. `loads_needed` is null if days are missing from a
+    voided fetch, of which no regular load takes anything.
     """
-    fetches = materialize(resolve_stock_ids(select_watchlist(newest_fetches(bars), watchlist), stocks, "left"))
+    watched = watchlist.select("symbol").distinct()
+    fetches = materialize(resolve_stock_ids(watched.join(newest_fetches(bars), "symbol", "left"), stocks, "left"))
     offered = (
         bars.where(trailing_period(as_of))
-        .groupBy("symbol", bar_date_key(F.col("ts")).alias("date"))
-        .agg(F.max("fetched_at").alias("fetched_at"))
         .join(fetches, ["symbol", "fetched_at"])
+        .groupBy("symbol", "stock_id", bar_date_key(F.col("ts")).alias("date"))
+        .agg(F.count("*").alias("bars"))
     )
-    return new_price_bars(offered, stored_days(prices, as_of)).groupBy("symbol", "voided").agg(
+    backlog = new_price_bars(offered, stored_days(prices, as_of)).groupBy("symbol").agg(
         F.count("*").alias("missing_days"),
         key_to_date(F.min("date")).alias("oldest_missing"),
-        F.when(~F.col("voided"), F.ceil(F.count("*") / quota)).alias("loads_needed"),
+        _loads_to_take(F.sort_array(F.collect_list(F.struct("date", "bars")))["bars"], quota).alias("loads"),
+    )
+    return fetches.join(backlog, "symbol", "left").select(
+        "symbol",
+        F.coalesce("voided", F.lit(False)).alias("voided"),
+        F.zeroifnull("missing_days").alias("missing_days"),
+        "oldest_missing",
+        F.when(F.isnull("loads"), 0).when(~F.col("voided"), F.col("loads")).alias("loads_needed"),
     )

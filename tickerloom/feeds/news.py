@@ -117,10 +117,10 @@ def scan_news_pages(responses: DataFrame, language: str = "en") -> DataFrame:
     """The entries of whole news fetches, read page by page.
 
     Of a page saved twice the first response counts, and a missing, failed or empty page ends its fetch. Valid
-    articles in any other response get the outcome 'unread_page'.
+    articles in any other response get the outcome 'unread_page'. The result is stored, so it can be read again.
     """
     entries = materialize(scan_news_feed(responses, language))
-    reached = _reached_pages(entries).withColumn("reached", F.lit(True))
+    reached = materialize(_reached_pages(entries).withColumn("reached", F.lit(True)))
     unread = F.isnull("reached") & (F.col("outcome") == "ok")
     outcome = F.when(unread, "unread_page").otherwise(F.col("outcome"))
     return entries.join(reached, "response_id", "left").withColumn("outcome", outcome).drop("reached")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.operators.top_rows import first_rows
+from tickerloom.session import DUPLICATE_KEYS_SETTING, checkpoint
 
 # Per feed, the table of its saved responses and the key under which the provider sends the records.
 RESPONSE_TABLES = {"dividends": "dividend_responses", "insider": "insider_responses", "news": "news_responses"}
@@ -28,9 +29,10 @@ _END_OF_BODY = "tickerloom: end of body"
 def open_responses(responses: DataFrame, feed: str) -> DataFrame:
     """Parse each body once, adding `failure` ('http_failed', 'malformed' or null) and the array of `records`.
 
-    Of a key given twice the last must count. Spark offers that only as a session setting, which is switched on.
+    Of a key given twice the last must count. Spark offers that only as a session setting, which must be on.
     """
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if responses.sparkSession.conf.get(DUPLICATE_KEYS_SETTING).lower() != "true":
+        raise RuntimeError(f"Set {DUPLICATE_KEYS_SETTING} to true, or bodies with a repeated key count as malformed.")
     answered = F.coalesce(F.col("status") < 400, F.lit(False))
     # Spark's parser ignores whatever follows the first value. Inside an array it must read on to a closing marker.
     framed = F.concat(F.lit("["), "body", F.lit(f',"{_END_OF_BODY}"]'))
@@ -69,7 +71,7 @@ def across_feeds(responses: Mapping[str, DataFrame], read: Callable[[DataFrame,
 def with_outcome(entries: DataFrame, fault: Column, values: list[str]) -> DataFrame:
     """Settle each entry's `outcome`, given a record's `fault`.
 
-    Accepted records keep their `values`; the others keep their JSON as `raw` instead.
+    Only accepted records keep their `values`. All keep their JSON as `raw`, since a later rule may still refuse them.
     """
     accepted = F.col("outcome") == "ok"
     return entries.withColumn("outcome", F.coalesce("outcome", fault, F.lit("ok"))).select(
@@ -77,10 +79,15 @@ def with_outcome(entries: DataFrame, fault: Column, values: list[str]) -> DataFr
         "pos",
         "outcome",
         *(F.when(accepted, F.col(name)).alias(name) for name in values),
-        F.when(~accepted, F.coalesce("raw", F.to_json("record"))).alias("raw"),
+        F.coalesce("raw", F.to_json("record")).alias("raw"),
     )
 
 
+def store_entries(entries: DataFrame) -> DataFrame:
+    """Checkpoint entries whose outcome is final, without the text of those that were accepted."""
+    return checkpoint(entries.withColumn("raw", F.when(F.col("outcome") != "ok", F.col("raw"))))
+
+
 def accepted_records(entries: DataFrame) -> DataFrame:
     return entries.where(F.col("outcome") == "ok").drop("outcome", "raw")
 
@@ -110,5 +117,6 @@ def select_watchlist(feed: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 
 def newest_responses(responses: DataFrame) -> DataFrame:
-    """Each symbol's last response by fetch time, then arrival, whether or not it is good."""
-    return first_rows(responses, ["symbol"], [F.desc("fetched_at"), F.desc("response_id")])
+    """Each symbol's last response by fetch time, then arrival, whether or not it is good. No body is sorted."""
+    newest = first_rows(responses.select(*ENVELOPE), ["symbol"], [F.desc("fetched_at"), F.desc("response_id")])
+    return responses.join(newest.select("response_id"), "response_id", "left_semi")

@@ -3,6 +3,8 @@
 The helpers return common table expressions, which the other packages' statements reuse.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from tickerloom.defaults import AS_OF
 
 GOOD = "coalesce(status < 400 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false)"
@@ -211,24 +213,40 @@ FROM converted WHERE loaded IS NOT NULL GROUP BY ALL
 
 WATCHLIST_COVERAGE_SQL = f"""
 WITH {ALL_RESPONSES},
-good AS (SELECT feed, symbol, fetched_at FROM all_responses WHERE {GOOD})
-SELECT symbol, (SELECT count(*) FROM watchlist w WHERE w.symbol = s.symbol) AS listings,
-    (SELECT max(fetched_at) FROM price_bars b WHERE b.symbol = s.symbol AND ts IS NOT NULL) AS last_prices_at,
-    (SELECT max(fetched_at) FROM good g WHERE g.symbol = s.symbol AND feed = 'dividends') AS last_dividends_at,
-    (SELECT max(fetched_at) FROM good g WHERE g.symbol = s.symbol AND feed = 'insider') AS last_insider_at,
-    (SELECT max(fetched_at) FROM good g WHERE g.symbol = s.symbol AND feed = 'news') AS last_news_at,
-    (SELECT nullif(w.symbol, s.symbol) FROM watchlist w WHERE upper(trim(w.symbol, ' ')) = upper(trim(s.symbol, ' '))
-     ORDER BY symbol_rank LIMIT 1) AS spelling_of
-FROM (SELECT symbol FROM watchlist UNION SELECT symbol FROM price_bars UNION SELECT symbol FROM all_responses) s
+good AS (SELECT feed, symbol, fetched_at FROM all_responses WHERE {GOOD}),
+covered AS (
+    SELECT symbol, (SELECT count(*) FROM watchlist w WHERE w.symbol = s.symbol) AS listings,
+        (SELECT max(fetched_at) FROM price_bars b WHERE b.symbol = s.symbol AND ts IS NOT NULL) AS last_prices_at,
+        (SELECT max(fetched_at) FROM good g WHERE g.symbol = s.symbol AND feed = 'dividends') AS last_dividends_at,
+        (SELECT max(fetched_at) FROM good g WHERE g.symbol = s.symbol AND feed = 'insider') AS last_insider_at,
+        (SELECT max(fetched_at) FROM good g WHERE g.symbol = s.symbol AND feed = 'news') AS last_news_at,
+        (SELECT min(symbol_rank) FROM watchlist w WHERE w.symbol = s.symbol) AS place,
+        translate(trim(symbol, ' '), '{ascii_lowercase}', '{ascii_uppercase}') AS plain
+    FROM (SELECT symbol FROM watchlist UNION SELECT symbol FROM price_bars UNION SELECT symbol FROM all_responses) s)
+SELECT * EXCLUDE (place, plain), (
+    SELECT nullif(o.symbol, c.symbol) FROM covered o
+    WHERE o.plain = c.plain AND o.plain IN (SELECT plain FROM covered WHERE listings > 0)
+    ORDER BY o.symbol <> o.plain,
+        coalesce(o.last_prices_at, o.last_dividends_at, o.last_insider_at, o.last_news_at) IS NULL,
+        o.place NULLS LAST, o.symbol
+    LIMIT 1) AS spelling_of
+FROM covered c
 """
 
 PRICE_LOAD_BACKLOG_SQL = f"""
-WITH newest AS (
+WITH RECURSIVE newest AS (
     SELECT symbol, ts, {BAR_DAY} AS date, bool_or(ts IS NULL) OVER (PARTITION BY symbol, fetched_at) AS voided
-    FROM price_bars QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY symbol))
-SELECT symbol, voided, count(DISTINCT date) AS missing_days, min(ts)::DATE AS oldest_missing,
-    if(voided, NULL, (missing_days + 5) // 6) AS loads_needed
-FROM newest SEMI JOIN watchlist USING (symbol)
-ANTI JOIN (SELECT ticker AS symbol, date FROM stock_prices JOIN stocks USING (stock_id)) USING (symbol, date)
-WHERE {IN_PERIOD} GROUP BY symbol, voided
+    FROM price_bars QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY symbol)),
+missing AS (
+    SELECT symbol, count(DISTINCT date) AS days, min(ts)::DATE AS oldest_missing, list(date ORDER BY ts) AS dates
+    FROM newest
+    ANTI JOIN (SELECT ticker AS symbol, date FROM stock_prices JOIN stocks USING (stock_id)) USING (symbol, date)
+    WHERE {IN_PERIOD} GROUP BY symbol),
+loads AS (
+    SELECT symbol, dates FROM missing
+    UNION ALL SELECT symbol, [d FOR d IN dates IF d > dates[6]] FROM loads WHERE dates[-1] > dates[6])
+SELECT symbol, symbol IN (SELECT symbol FROM newest n WHERE n.voided) AS voided, coalesce(days, 0) AS missing_days,
+    oldest_missing, if(symbol IN (SELECT symbol FROM newest n WHERE n.voided) AND days > 0, NULL,
+        (SELECT count(*) FROM loads l WHERE l.symbol = w.symbol)) AS loads_needed
+FROM (SELECT DISTINCT symbol FROM watchlist) w LEFT JOIN missing USING (symbol)
 """

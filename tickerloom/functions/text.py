@@ -1,7 +1,9 @@
-"""Text for reports, and the publisher behind a url."""
+"""Tickers, text for reports, and the publisher behind a url."""
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | (text == "")
 
 
+def plain_ticker(ticker: Column) -> Column:
+    """A ticker as it is meant to be spelt: without outer spaces, and with ASCII letters in upper case."""
+    return F.translate(F.trim(ticker), ascii_lowercase, ascii_uppercase)
+
+
 def plain_decimal(value: Column) -> Column:
     """The shortest decimal that reads back as the same double, without exponent or negative zero.
 
@@ -26,5 +33,5 @@ def plain_decimal(value: Column) -> Column:
 def url_host(url: Column) -> Column:
     """The host of a url, with ASCII letters lowered and without a leading 'www.'; null if it has none."""
     host = F.regexp_extract(url, r"://([^/:?#]*)", 1)
-    lowered = F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    lowered = F.translate(host, ascii_uppercase, ascii_lowercase)
     return F.nullif(F.regexp_replace(lowered, r"^www\.", ""), F.lit(""))

@@ -27,11 +27,12 @@ from tickerloom.feeds.responses import (
     reject_records,
     select_watchlist,
     stop_at_first_error,
+    store_entries,
 )
 from tickerloom.operators.claims import claim_in_turn
 from tickerloom.operators.incremental import known_keys
 from tickerloom.operators.numbering import ROW_NO, Numbered, number_rows
-from tickerloom.operators.top_rows import first_rows
+from tickerloom.operators.top_rows import MAX_EARLY_LIMIT, first_rows
 from tickerloom.plans.appends import append_articles, append_facts
 from tickerloom.plans.watchlist import Watched, register_tickers
 from tickerloom.session import checkpoint, materialize, run_together
@@ -40,6 +41,8 @@ from tickerloom.sources.schemas import PRICE_COLUMNS
 from tickerloom.sources.table import new_batch_name
 
 _FEED_ORDER = ["page", "pos"]
+# A quota that Spark won't apply before the shuffle is first applied to this many parts of each symbol's records.
+_SALTS = 256
 
 
 def _check_quota(quota: int | None) -> None:
@@ -57,6 +60,8 @@ def first_n_per_symbol(records: DataFrame, order_by: Sequence[str], watched: Wat
     _check_quota(quota)
     if quota is None:
         return number_rows(records, ["turn", *order_by])
+    if quota > MAX_EARLY_LIMIT:
+        records = first_rows(records, ["turn", F.pmod(F.hash(*order_by), F.lit(_SALTS))], order_by, quota)
     return _in_slots(first_rows(records, ["turn"], order_by, quota, "seq"), watched, quota)
 
 
@@ -106,7 +111,7 @@ def _ingest_records(
 
     def choose() -> tuple[Numbered, DataFrame]:
         entries = scan(select_watchlist(newest_responses(responses), watched.symbols))
-        entries = checkpoint(stop_at_first_error(entries) if on_error == "stop" else entries)
+        entries = store_entries(stop_at_first_error(entries) if on_error == "stop" else entries)
         records = accepted_records(entries).join(watched.symbols, "symbol")
         return first_n_per_symbol(records, ["pos"], watched, quota), reject_records(entries)
 
@@ -157,12 +162,13 @@ def ingest_news(
         newest = responses.groupBy("symbol").agg(F.max("fetched_at").alias("fetched_at"))
         fetches = materialize(select_watchlist(newest, watched.symbols))
         pages = responses.join(fetches, ["symbol", "fetched_at"], "left_semi")
-        entries = checkpoint(scan_news_pages(pages, language))
+        entries = scan_news_pages(pages, language)
         articles = accepted_records(entries)
         stored = materialize(known_keys(articles, store.read("news"), ["url"]))
         taken = news_quota(articles.join(stored, "url", "left_anti").join(watched.symbols, "symbol"), watched, quota)
         duplicates = (
-            articles.join(stored.union(taken.rows.select("url").dropna()), "url", "left_semi")
+            articles.where(F.isnotnull("url"))
+            .join(stored.union(taken.rows.select("url").dropna()), "url", "left_semi")
             .join(taken.rows, ["response_id", "pos"], "left_anti")
             .withColumns({"reason": F.lit("duplicate_url"), "raw": F.col("url")})
         )

@@ -12,6 +12,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+DUPLICATE_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -19,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # One symbol can hold a large share of a feed, so a skewed join is split even where that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Of a key that a provider sends twice, the last counts.
+    DUPLICATE_KEYS_SETTING: "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes plans several times slower to build.
@@ -36,6 +40,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def default_setting(spark: SparkSession, name: str) -> None:
+    """Give a session that was built elsewhere one of the library's defaults, unless its owner has chosen a value."""
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, DEFAULT_SETTINGS[name])
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
