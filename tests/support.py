@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.session import run_together
 from tickerloom.sources.schemas import FEED_SCHEMAS, STORE_SCHEMAS
-from tickerloom.sources.table import BatchFolder, Commit
+from tickerloom.sources.table import Marker, Table
 
 SCHEMAS = {**STORE_SCHEMAS, **FEED_SCHEMAS}
 FETCHED = dt.datetime(2025, 6, 30, 22)
@@ -146,6 +146,11 @@ def assert_query_matches_sql(spark: SparkSession, query, sql: str, folders: Iter
     run_together(spark, *(partial(check, folder) for folder in folders))
 
 
+def files_under(folder: str | Path) -> dict[str, int]:
+    """When each data file under a folder was written, by its relative path."""
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
+
+
 class Stopped(Exception):
     """Stands for the sudden end of a job's process."""
 
@@ -153,12 +158,12 @@ class Stopped(Exception):
 @contextmanager
 def stop_before_commit(*tables: str) -> Iterator[None]:
     """Make every write to the named tables die after its files are written, but before they count."""
-    record = BatchFolder.record
+    publish = Table.publish
 
-    def dying(folder: BatchFolder, commit: Commit) -> Commit:
-        if commit.paths and Path(folder.root).name in tables:
-            raise Stopped(folder.root)
-        return record(folder, commit)
+    def dying(table: Table, marker: Marker) -> Marker:
+        if marker.draft and table.name in tables:
+            raise Stopped(table.path)
+        return publish(table, marker)
 
-    with mock.patch.object(BatchFolder, "record", dying):
+    with mock.patch.object(Table, "publish", dying):
         yield

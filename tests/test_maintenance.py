@@ -8,9 +8,21 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import FETCHED, Stopped, assert_rows, bar, frame, key, rows_of, stop_before_commit, write_folder
+from tests.support import (
+    FETCHED,
+    Stopped,
+    assert_rows,
+    bar,
+    files_under,
+    frame,
+    key,
+    response,
+    rows_of,
+    stop_before_commit,
+    write_folder,
+)
 from tickerloom.operators.numbering import number_rows
-from tickerloom.plans import backfill, maintenance
+from tickerloom.plans import backfill, maintenance, queries
 from tickerloom.plans.price_summary import PriceSummary
 from tickerloom.plans.watchlist import register_tickers
 from tickerloom.session import run_together
@@ -86,9 +98,41 @@ def test_revisions_keep_keys_survive_a_stop_and_apply_once(spark, tmp_path):
     assert inserted == price(inserted[0], 1, WEDNESDAY, 5.0)
     assert 4 < inserted[0] <= store.last_id("stock_prices")
 
-    paths = store.table("stock_prices").paths()
+    files = files_under(tmp_path)
     assert maintenance.upsert_price_revisions(store, bars).isEmpty()
-    assert store.table("stock_prices").paths() == paths
+    assert files_under(tmp_path) == files
+
+
+def test_revising_one_bar_rewrites_one_month(spark, tmp_path):
+    stored = [price(month, 1, dt.date(2025, month, 3), 1.0) for month in range(1, 7)]
+    store = Store(spark, write_folder(tmp_path, stocks=[(1, "A")], stock_prices=stored))
+    table = store.table("stock_prices")
+    table.partition()
+    before = files_under(table.path)
+    sent = [bar("A", dt.date(2025, month, 3), 2.0 if month == 3 else 1.0) for month in range(1, 7)]
+    maintenance.upsert_price_revisions(store, frame(spark, "price_bars", sent))
+    assert {Path(name).parent.name for name, _ in before.items() ^ files_under(table.path).items()} == {"month=202503"}
+    assert sorted(pq.read_table(table.path)["close"].to_pylist()) == [1.0] * 5 + [2.0]
+
+
+def test_a_plain_reader_sees_the_current_rows_after_every_job(spark, tmp_path):
+    folder = write_folder(
+        tmp_path,
+        stocks=[(1, "A")],
+        stock_prices=[price(1, 1, MONDAY, 1.0), price(2, 1, MONDAY, 16.0), price(3, 2, MONDAY, 32.0)],
+        dividends=[(1, 1, 20250502, 25)],
+        watchlist=[(1, "A"), (2, "NEW")],
+        price_bars=[bar("A", MONDAY, 2.0), bar("A", TUESDAY, 4.0)],
+        dividend_responses=[response(1, "A", [{"date": "2025-05-02", "dividend": 0.25}])],
+    )
+    changing = {"load": (4, 53.0, 2), "revise": (4, 54.0, 2), "compact": (2, 6.0, 1)}
+    steady = [("stocks", 2, None), ("news", 0, None), ("sentiments", 0, 0.0), ("insider_transactions", 0, 0.0)]
+    expected = [
+        (stage, table, rows, rows, total)
+        for stage, (prices, closes, payouts) in changing.items()
+        for table, rows, total in [("stock_prices", prices, closes), ("dividends", payouts, 25.0 * payouts), *steady]
+    ]
+    assert_rows(queries.maintain_store(spark, folder), expected)
 
 
 def test_compaction_quarantines_orphans_survives_a_stop_and_retires_keys(spark, tmp_path):
@@ -117,10 +161,8 @@ def test_compaction_quarantines_orphans_survives_a_stop_and_retires_keys(spark,
 def test_compacted_files_are_clustered_by_stock_and_year(spark, like_a_cluster, odd_market, tmp_path):
     store = Store(spark, odd_market).copy_to(str(tmp_path))
     maintenance.compact_store(store)
-    (folder,) = store.table("stock_prices").paths()
-    files = [
-        rows_of(pq.read_table(part, columns=["stock_id", "date"]).drop_null()) for part in Path(folder).glob("part-*")
-    ]
+    parts = Path(store.table("dividends").path).glob("part-*")
+    files = [rows_of(pq.read_table(part, columns=["stock_id", "date"]).drop_null()) for part in parts]
     stocks = [stock for rows in files for stock in {stock for stock, _ in rows}]
     assert len(files) > 1 and len(stocks) == len(set(stocks))
     assert all(rows == sorted(rows, key=lambda row: (row[1] // 10_000, *row)) for rows in files)
@@ -130,10 +172,11 @@ def test_the_price_summary_merges_loads_and_counts_each_once(spark, tmp_path):
     stocks = frame(spark, "stocks", [(1, "A"), (2, "B"), (3, "C")])
     first = [price(1, 1, MONDAY, 2.0), price(2, 1, MONDAY, nan), price(3, 2, MONDAY, 5.0), price(4, 9, MONDAY, 1.0)]
     second = [price(5, 1, TUESDAY, -1.0), price(6, 1, TUESDAY, 8.0), price(7, 3, TUESDAY, 4.0)]
+    path = str(tmp_path / "summary")
     for load_id, rows in (("1", first), ("2", second), ("2", second), ("1", first)):
-        PriceSummary(spark, str(tmp_path)).refresh(frame(spark, "stock_prices", rows), stocks, load_id)
+        PriceSummary(spark, path).refresh(frame(spark, "stock_prices", rows), stocks, load_id)
     assert_rows(
-        PriceSummary(spark, str(tmp_path)).read(),
+        PriceSummary(spark, path).read(),
         [("A", 1, 3, 3.0, -1.0, 8.0), ("B", 1, 1, 5.0, 5.0, 5.0), ("C", 0, 1, 4.0, 4.0, 4.0)],
     )
 

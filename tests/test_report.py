@@ -1,11 +1,12 @@
 import datetime as dt
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import Stopped, assert_matches_sql, assert_rows, duck, rows_of, stop_before_commit, write_folder
+from tests.support import Stopped, assert_matches_sql, assert_rows, duck, files_under, rows_of, write_folder
 from tickerloom.analytics import queries as analytics
 from tickerloom.analytics import sql
 from tickerloom.plans import queries, report
@@ -104,13 +105,18 @@ def test_an_analysis_run_replaces_the_one_before_wholly_or_not_at_all(spark, sto
     points = [(ticker.encode(), date, key) for part in parts for key, ticker, date, *_ in rows_of(pq.read_table(part))]
     assert points == sorted(points)
 
-    with stop_before_commit("out"), pytest.raises(Stopped):
+    first_run = files_under(output_dir)
+    (notes := tmp_path / "out" / "notes.txt").write_text("unrelated")
+    with mock.patch.object(report, "write_report", side_effect=Stopped), pytest.raises(Stopped):
         report.run_analysis(store, output_dir, GENERATED_AT)
     assert_matches_sql(folder.read_chart("trend"), odd_market, sql.TREND_SERIES_SQL)
 
     stored_files = sorted(Path(store.root).rglob("*"))
     report.run_analysis(store, output_dir, GENERATED_AT)
     assert report_text(folder) == EXPECTED
+    assert not first_run.keys() & files_under(output_dir).keys()
+    assert {path.name for path in Path(output_dir).iterdir()} == {"report", *report.CHART_SCHEMAS, notes.name}
+    assert notes.read_text() == "unrelated"
     described = folder.describe().where("output_name IN ('report', 'total_dividends', 'trend')")
     assert_rows(
         described,
@@ -126,6 +132,10 @@ def test_an_analysis_run_replaces_the_one_before_wholly_or_not_at_all(spark, sto
         )
     assert sorted(Path(store.root).rglob("*")) == stored_files
 
+    second_run = files_under(output_dir)
+    report.summary_report(store, output_dir, GENERATED_AT)
+    assert {Path(name).parent.name for name, _ in second_run.items() ^ files_under(output_dir).items()} == {"report"}
+
 
 def test_the_exported_series_is_sorted(spark, odd_market):
     exported = analytics.closing_price_series(spark, odd_market).toArrow()

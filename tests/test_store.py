@@ -1,18 +1,30 @@
 import datetime as dt
 import json
 import shutil
-from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import FETCHED, Stopped, assert_rows, frame, stop_before_commit, write_folder, write_rows
+from tests.support import (
+    FETCHED,
+    Stopped,
+    assert_rows,
+    files_under,
+    frame,
+    rows_of,
+    stop_before_commit,
+    write_folder,
+    write_rows,
+)
 from tickerloom.operators.numbering import number_rows
 from tickerloom.session import run_together, scratch_path, shared_folder
 from tickerloom.sources import Feeds, Store
 from tickerloom.sources.feed_files import scan_price_bars
+from tickerloom.sources.files import Files
 from tickerloom.sources.schemas import STORE_SCHEMAS
-from tickerloom.sources.table import ConcurrentWriteError, Table
+from tickerloom.sources.table import ConcurrentWriteError, Partitioning, Table
 
 
 def numbers(spark, *values):
@@ -25,23 +37,52 @@ def test_a_batch_is_written_once_and_counts_only_when_whole(spark, tmp_path):
     table.append(numbers(spark, 9), "first")
     with stop_before_commit("numbers"), pytest.raises(Stopped):
         table.replace(numbers(spark, 2), "second")
+    assert rows_of(pq.read_table(table.path)) == [(1,)]
 
-    reopened = Table(spark, table.root, "n INT")
-    assert_rows(reopened.read(), [(1,)])
-    old_paths = reopened.paths()
-    reopened.replace(numbers(spark, 2), "second")
-    assert_rows(table.read(), [(2,)])
-    assert table.superseded_paths() == old_paths
-    assert all(Path(path).exists() for path in old_paths)
+    Table(spark, str(tmp_path / "numbers"), "n INT").replace(numbers(spark, 2), "second")
+    assert rows_of(pq.read_table(table.path)) == [(2,)]
+    assert rows_of(pq.read_table(next(tmp_path.glob("_history/numbers/*/numbers.parquet")))) == [(1,)]
 
 
-def test_many_batches_are_consolidated_without_being_forgotten(spark, tmp_path):
-    table = Table(spark, str(tmp_path), "n INT")
+def test_a_stop_between_any_two_moves_is_finished_by_the_next_job(spark, tmp_path, monkeypatch):
+    def opened() -> Table:
+        return Table(spark, str(tmp_path / "numbers"), "n INT", Partitioning("tens", "int(n div 10)"))
+
+    move = Files.move
+
+    def move_and_die(files: Files, source: str, target: str) -> None:
+        move(files, source, target)
+        raise Stopped(target)
+
+    opened().append(numbers(spark, 1, 11, 21), "first")
+    with monkeypatch.context() as patched:
+        patched.setattr(Files, "move", move_and_die)
+        for _ in range(7):
+            with pytest.raises(Stopped):
+                opened().update(numbers(spark, 10, 20, 30), lambda stored: numbers(spark, 12, 32), "second")
+    assert opened().has("first") and opened().has("second")
+    assert sorted(pq.read_table(opened().path)["n"].to_pylist()) == [1, 12, 32]
+
+
+def test_opening_a_table_reads_one_marker_however_many_batches_it_has_had(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "numbers"), "n INT")
+    for last_id in range(50):
+        table.note_last_id(last_id)
+    with mock.patch.object(Files, "read_text", autospec=True, side_effect=Files.read_text) as read_text:
+        reopened = Table(spark, str(tmp_path / "numbers"), "n INT")
+    assert (read_text.call_count, reopened.latest().last_id) == (1, 49)
+
+
+def test_small_files_are_merged_without_their_batches_being_forgotten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tickerloom.sources.table.SMALL_FILE_BYTES", 2_000)
+    table = Table(spark, str(tmp_path / "numbers"), "n INT")
+    table.append(numbers(spark, *range(4, 2_000)).coalesce(1), "large")
+    large = files_under(table.path)
     for number in (1, 2, 3, 1):
-        table.consolidate(max_batches=2)
         table.append(numbers(spark, number), str(number))
-    assert len(table.paths()) == 1
-    assert_rows(table.read(), [(1,), (2,), (3,)])
+        table.merge_small_files()
+    assert len(files_under(table.path).items() - large.items()) == len(large) == 1
+    assert_rows(table.read(), [(number,) for number in range(1, 2_000)])
 
 
 def test_a_job_cannot_commit_over_what_another_wrote_meanwhile(spark, tmp_path):
@@ -59,10 +100,10 @@ def test_a_job_cannot_commit_over_what_another_wrote_meanwhile(spark, tmp_path):
 
 
 def test_a_table_still_works_from_another_place(spark, tmp_path):
-    Table(spark, str(tmp_path / "here"), "n INT").append(numbers(spark, 1), "first")
+    Table(spark, str(tmp_path / "here" / "numbers"), "n INT").append(numbers(spark, 1), "first")
     shutil.copytree(tmp_path / "here", tmp_path / "there")
-    moved = Table(spark, str(tmp_path / "there"), "n INT")
-    assert all(path.startswith(moved.root) for path in moved.paths())
+    moved = Table(spark, str(tmp_path / "there" / "numbers"), "n INT")
+    moved.append(numbers(spark, 2), "first")
     assert_rows(moved.read(), [(1,)])
 
 
@@ -78,7 +119,7 @@ def test_set_up_creates_missing_tables_and_leaves_the_others_alone(spark, tmp_pa
     assert sorted(tmp_path.rglob("*")) == files
     assert_rows(store.read("stocks"), [(4, "A")])
     for name in STORE_SCHEMAS:
-        assert spark.read.parquet(*store.table(name).paths()).dtypes == store.read(name).dtypes
+        assert spark.read.parquet(store.table(name).path, recursiveFileLookup=True).dtypes == store.read(name).dtypes
     store.append_rows("news", number_rows(frame(spark, "url STRING, title STRING", [("u", "t")])), "first")
     assert_rows(store.read("news"), [(1, "u", "t")])
 

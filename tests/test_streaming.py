@@ -4,7 +4,6 @@ import datetime as dt
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from tests.support import (
     FETCHED,
@@ -12,6 +11,7 @@ from tests.support import (
     assert_matches_sql,
     assert_rows,
     bar,
+    files_under,
     frame,
     key,
     response,
@@ -20,10 +20,11 @@ from tests.support import (
     write_folder,
     write_rows,
 )
+from tickerloom.plans.ingest import ingest_news
+from tickerloom.plans.watchlist import register_tickers
 from tickerloom.sources import Feeds, Store
 from tickerloom.sources.feed_files import stream_feed
 from tickerloom.streaming.insiders import LargeTradeAlerts
-from tickerloom.streaming.keyed_table import KeyedTable
 from tickerloom.streaming.news import NewsIngest, NewsWithPrices, WeeklySentiment
 from tickerloom.streaming.outages import FeedOutages
 from tickerloom.streaming.prices import MovingAverage, PriceIngest
@@ -62,15 +63,29 @@ def stream(spark, tmp_path):
     return run
 
 
-def test_upserts_apply_once_and_are_folded_together(spark, tmp_path):
-    latest = KeyedTable(spark, str(tmp_path / "latest"), "k INT, v INT", ["k"], max_pending=2)
-    greatest = KeyedTable(spark, str(tmp_path / "greatest"), "k INT, v INT", ["k"], [F.desc("v")], max_pending=2)
-    for batch_id, rows in [(0, [(1, 5), (2, 5)]), (1, [(1, 9)]), (1, [(2, 99)]), (2, [(1, 3), (3, 3)])]:
-        for table in (latest, greatest):
-            table.upsert(frame(spark, "k INT, v INT", rows), batch_id)
-    assert len(latest.table.paths()) == 1
-    assert_rows(latest.read(), [(1, 3), (2, 5), (3, 3)])
-    assert_rows(greatest.rows_for(frame(spark, "k INT", [(1,), (1,), (4,)])), [(1, 9)])
+def test_a_batch_rewrites_only_the_months_that_it_touches(spark, tmp_path):
+    job, months = PriceIngest(spark, str(tmp_path), frame(spark, "watchlist", [(1, "A")])), [1, 2, 3, *[6] * 37]
+    files = {}
+    for batch_id, month in enumerate(months):
+        job.apply(frame(spark, "price_bars", [bar("A", dt.date(2025, month, 2), float(batch_id))]), batch_id)
+        before, files = files, files_under(tmp_path / "bars.parquet")
+        assert {name.partition("/")[0] for name, _ in before.items() ^ files.items()} == {f"month=20250{month}"}
+    assert len(files) == 4 and len(files_under(tmp_path / "quarantine.parquet")) < 10
+    assert_rows(job.read().select("close"), [(0.0,), (1.0,), (2.0,), (39.0,)])
+
+
+def test_the_news_stream_goes_on_after_a_regular_load(spark, tmp_path):
+    folder, watchlist = write_folder(tmp_path), frame(spark, "watchlist", [(1, "A")])
+    first, loaded, last = (
+        frame(spark, "news_responses", [response(n, "A", [article(f"u{n}"), article(f"u{n + 1}")])]) for n in range(3)
+    )
+    job = NewsIngest(Store(spark, folder), watchlist)
+    job.apply(job.prepare(first), 0)
+    store = Store(spark, folder)
+    ingest_news(store, loaded, register_tickers(store, watchlist), "load")
+    job.apply(job.prepare(last), 1)
+    assert_rows(job.read().select("url"), [("u0",), ("u1",), ("u3",)])
+    assert job.store.read("news").join(job.store.read("sentiments"), "news_id").count() == 4
 
 
 def test_a_late_older_fetch_never_overwrites_a_newer_bar(spark, stream):

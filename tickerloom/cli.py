@@ -15,14 +15,13 @@ from tickerloom.analytics import queries as analytics_queries
 from tickerloom.defaults import DEFAULT_QUOTA
 from tickerloom.feeds import queries as feed_queries
 from tickerloom.models import queries as model_queries
-from tickerloom.plans import backfill, ingest, inspection, maintenance, report
+from tickerloom.plans import backfill, ingest, inspection, maintenance, reorganise, report
 from tickerloom.plans import queries as dry_runs
 from tickerloom.plans.price_summary import PriceSummary
 from tickerloom.plans.watchlist import register_tickers
 from tickerloom.session import build_session, run_together
 from tickerloom.sources import Feeds, Store
 from tickerloom.sources.feed_files import stream_feed
-from tickerloom.sources.sqlite_import import import_sqlite
 from tickerloom.sources.table import new_batch_name
 from tickerloom.streaming import queries as replays
 from tickerloom.streaming.insiders import LargeTradeAlerts
@@ -91,10 +90,6 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     _show_load(store, watchlist, load_id)
 
 
-def _import(spark: SparkSession, args: argparse.Namespace) -> None:
-    import_sqlite(Store(spark, args.store), args.database)
-
-
 def _revise(spark: SparkSession, args: argparse.Namespace) -> None:
     bars = Feeds(spark, args.feeds).read("price_bars")
     changes = maintenance.upsert_price_revisions(Store(spark, args.store), bars)
@@ -103,12 +98,28 @@ def _revise(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     store = Store(spark, args.store)
-    before = {name: store.read(name) for name in maintenance.FACT_IDENTITY}
+    before = {name: store.read(name).count() for name in maintenance.FACT_IDENTITY}
     maintenance.compact_store(store)
     for name, rows in before.items():
-        print(f"{name}: {store.read(name).count()} of {rows.count()} rows kept")
-        for path in store.table(name).superseded_paths():
-            print(f"  no longer in use: {path}")
+        print(f"{name}: {store.read(name).count()} of {rows} rows kept")
+
+
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    archive, watchlist = Store(spark, args.archive), Feeds(spark, args.feeds).read("watchlist")
+    reorganise.archive_unwatched_stocks(Store(spark, args.store), archive, watchlist)
+    inspection.control_totals(archive).show()
+
+
+def _fold_tickers(spark: SparkSession, args: argparse.Namespace) -> None:
+    store = Store(spark, args.store)
+    reorganise.merge_mistyped_tickers(store)
+    inspection.control_totals(store).show()
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    store = Store(spark, args.store)
+    reorganise.merge_stores(Store(spark, args.source), store, _start_load(args))
+    inspection.control_totals(store).show()
 
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -171,9 +182,14 @@ def _parser() -> argparse.ArgumentParser:
         "--quota", type=_quota, default=DEFAULT_QUOTA, help="records per symbol and feed, or 'all'"
     )
     command("backfill", _backfill, "add everything that the store lacks", store, feeds, loading)
-    command("import", _import, "fill a new store from an SQLite file", store).add_argument("database")
     command("revise", _revise, "correct stored prices from the provider's newest bars", store, feeds)
     command("compact", _compact, "drop repeated rows and move orphans to the quarantine", store)
+    archive = command("archive", _archive, "move stocks that have left the watchlist to an archive", store, feeds)
+    archive.add_argument("archive", help="folder of the archive's six tables")
+    command("fold-tickers", _fold_tickers, "merge stocks that differ only in case or outer spaces", store)
+    merge = command("merge", _merge, "add what another store holds and this one lacks", store)
+    merge.add_argument("source", help="folder of the other store, which is only read")
+    merge.add_argument("--load-id", help="id of an interrupted merge to finish")
     analyse = command("analyse", _analyse, "publish the report and the chart data", store)
     analyse.add_argument("output", help="folder to publish to")
     analyse.add_argument("--generated-at", type=dt.datetime.fromisoformat, default=dt.datetime.now())

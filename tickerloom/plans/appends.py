@@ -48,17 +48,16 @@ def append_articles(store: Store, choose: Choice, load_id: str) -> None:
         return
     articles, rejects = choose()
     store.set_aside(rejects, "news", load_id)
-    staged.append(articles.rows, load_id, first_id=1, last_id=articles.total)
+    staged.replace(articles.rows, load_id, last_id=articles.total)
     _publish_staged(store, staged)
 
 
 def _publish_staged(store: Store, staged: Table) -> None:
     """Copy the latest staged articles to whichever of the two tables lacks them."""
-    commits = staged.commits()
-    if not commits or store.table("sentiments").has(commits[-1].batch):
+    load_id, total = (latest := staged.latest()).batch, latest.last_id
+    if not staged.exists() or store.table("sentiments").has(load_id):
         return
-    load_id = commits[-1].batch
-    articles = Numbered(staged.read_batch(load_id), commits[-1].last_id)
+    articles = Numbered(staged.read(), total)
     first_news_id = store.append_rows("news", articles, load_id).first_id
     linked = assign_ids(articles, "news_id", first_news_id - 1)
     store.append_rows("sentiments", Numbered(linked, articles.total), load_id)

@@ -8,19 +8,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.feeds.responses import select_watchlist
-from tickerloom.functions.numbers import total
+from tickerloom.functions.numbers import finite, total
 from tickerloom.operators.dimension import all_stocks_with
 from tickerloom.plans.appends import FEED_TABLES
-from tickerloom.session import run_together
+from tickerloom.session import checkpoint, run_together
 from tickerloom.sources import Store
 from tickerloom.sources.schemas import STORE_KEYS, STORE_SCHEMAS
 
+# The column of each fact table whose sum shows whether its values have changed.
+_CONTROL_COLUMNS = {
+    "stock_prices": "close",
+    "dividends": "dividend",
+    "insider_transactions": "transaction_price",
+    "sentiments": "sentiment",
+}
+
+
+def control_totals(store: Store) -> DataFrame:
+    """Each table's rows, distinct keys and sum of finite values, as a plain Parquet reader finds them right now."""
+
+    def measure(name: str) -> DataFrame:
+        column = _CONTROL_COLUMNS.get(name)
+        values = total(finite(F.col(column).cast("double"))) if column else F.lit(None)
+        return store.spark.read.parquet(store.table(name).path).agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(STORE_KEYS[name]).alias("distinct_ids"),
+            values.cast("double").alias("total"),
+        )
+
+    tables = run_together(store.spark, *(partial(measure, name) for name in STORE_SCHEMAS))
+    return checkpoint(reduce(DataFrame.union, tables))
+
 
 def describe_store(store: Store) -> DataFrame:
     """Every column of the six tables as the files themselves declare it, with its rows and non-null values."""
 
     def describe(name: str) -> DataFrame:
-        rows = store.spark.read.parquet(*store.table(name).paths())
+        rows = store.spark.read.parquet(store.table(name).path, recursiveFileLookup=True)
         columns = [
             F.struct(F.lit(name), F.lit(column), F.lit(ordinal), F.lit(data_type), F.count("*"), F.count(column))
             for ordinal, (column, data_type) in enumerate(rows.dtypes, start=1)
@@ -40,12 +65,12 @@ def load_counts(store: Store, watchlist: DataFrame, load_id: str) -> DataFrame:
     """Per watched symbol and feed, the rows stored before a finished load and the rows it added, zeros included."""
 
     def tally(feed: str, table: str) -> DataFrame:
-        commit = store.table(table).find(load_id)
-        if commit is None:
+        marker = store.table(table).find(load_id)
+        if marker is None:
             raise LookupError(f"Load {load_id} has not written {table}.")
         key = F.col(STORE_KEYS[table])
-        rows = store.read(table).where(key <= commit.last_id)
-        return rows.select("stock_id", F.lit(feed).alias("feed"), (key >= commit.first_id).alias("loaded"))
+        rows = store.read(table).where(key <= marker.last_id)
+        return rows.select("stock_id", F.lit(feed).alias("feed"), (key >= marker.first_id).alias("loaded"))
 
     counts = (
         reduce(DataFrame.union, (tally(feed, table) for feed, table in FEED_TABLES.items()))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.feeds.prices import BAR_PRECEDENCE, has_all_prices, project_ohlc
@@ -24,7 +25,13 @@ FACT_IDENTITY = {
     "insider_transactions": ["stock_id", *FILING_COLUMNS],
 }
 
-_COMPACTION = "compaction-at-commit-"
+_COMPACTION = "compaction-after-"
+
+
+def as_rejects(rows: DataFrame, reason: Column, columns: Sequence[str] = ()) -> DataFrame:
+    """Stored rows, or the given `columns` of them, as rows for the quarantine."""
+    raw = F.to_json(F.struct(*(columns or rows.columns)), {"ignoreNullFields": "false"})
+    return rows.select(reason.alias("reason"), raw.alias("raw"))
 
 
 def first_copies(rows: DataFrame, table: str) -> DataFrame:
@@ -51,9 +58,9 @@ def _revisions(bars: DataFrame, prices: DataFrame, stocks: DataFrame) -> DataFra
 def upsert_price_revisions(store: Store, bars: DataFrame) -> DataFrame:
     """Bring `stock_prices` in line with the provider's newest complete bars, which regular loads never do.
 
-    A missing day is inserted; of a stored day, the first row is corrected and keeps its key. History from before
-    the oldest bar is copied without a shuffle. Returns a row per change, with the `price_id` it has now, its
-    `date`, the `action`, and for updates the `old_price_id` and `old_close`.
+    A missing day is inserted; of a stored day, the first row is corrected and keeps its key. Only the months
+    with a change are rewritten. Returns a row per change, with the `price_id` it has now, its `date`, the `action`,
+    and for updates the `old_price_id` and `old_close`.
     """
     prices = store.read("stock_prices")
     (oldest_bar,), last_id = run_together(
@@ -62,17 +69,19 @@ def upsert_price_revisions(store: Store, bars: DataFrame) -> DataFrame:
     in_reach = F.coalesce(F.col("date") >= oldest_bar, F.lit(False))
     revisions = number_rows(_revisions(bars, prices.where(in_reach), store.read("stocks")))
     changes = revisions.rows.withColumn("price_id", F.coalesce("old_price_id", F.col(ROW_NO) + last_id))
+
+    def revised(stored: DataFrame) -> DataFrame:
+        replaced = broadcast_if_small(changes.select("price_id"), revisions.total)
+        return stored.join(replaced, "price_id", "left_anti").unionByName(changes.select(*stored.columns))
+
     if revisions.total:
-        replaced = broadcast_if_small(changes.select(F.col("old_price_id").alias("price_id")), revisions.total)
-        unchanged = prices.where(~in_reach).union(prices.where(in_reach).join(replaced, "price_id", "left_anti"))
-        merged = unchanged.unionByName(changes.select(*prices.columns))
-        store.table("stock_prices").replace(merged, new_batch_name("revisions"), last_id + revisions.total)
+        store.table("stock_prices").update(changes, revised, new_batch_name("revisions"), last_id + revisions.total)
     action = F.when(F.isnull("old_price_id"), "insert").otherwise("update")
     return changes.select("price_id", "date", action.alias("action"), "old_price_id", "old_close")
 
 
 def _clustered(rows: DataFrame, table: str) -> DataFrame:
-    """Evenly sized files that keep a stock's rows together and let readers of recent dates skip the older years."""
+    """For a table without month partitions: even files that keep a stock together and let readers skip old years."""
     stock, date, *_ = FACT_IDENTITY[table]
     return rows.hint("rebalance", F.col(stock)).sortWithinPartitions(F.floor(F.col(date) / 10_000), stock, date)
 
@@ -81,14 +90,12 @@ def _compact_table(store: Store, name: str) -> None:
     """The batch is named after the table's state, so a restart recognises its own writes."""
     table, rows, stocks = store.table(name), store.read(name), store.read("stocks")
     last_id = store.last_id(name)
-    commits = table.commits()
-    if commits[-1].batch.startswith(_COMPACTION):
+    if (previous := table.latest().batch).startswith(_COMPACTION):
         return
-    batch = f"{_COMPACTION}{len(commits)}"
-    raw = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
-    orphans = rows.join(stocks, "stock_id", "left_anti")
-    store.set_aside(orphans.select(F.lit("unknown_stock").alias("reason"), raw.alias("raw")), name, batch)
-    table.replace(_clustered(of_known_stocks(first_copies(rows, name), stocks), name), batch, last_id)
+    batch, orphans = _COMPACTION + previous, rows.join(stocks, "stock_id", "left_anti")
+    store.set_aside(as_rejects(orphans, F.lit("unknown_stock"), rows.columns), name, batch)
+    kept = of_known_stocks(first_copies(rows, name), stocks)
+    table.replace(kept if name == "stock_prices" else _clustered(kept, name), batch, last_id)
 
 
 def compact_store(store: Store) -> None:

@@ -11,7 +11,6 @@ from tickerloom.sources import Store
 from tickerloom.sources.table import Table
 
 _SCHEMA = "ticker STRING, closes_before BIGINT, closes BIGINT, close_sum DOUBLE, min_price DOUBLE, max_price DOUBLE"
-_CAUGHT_UP_TO = "store-commit-"
 
 
 def _summarise(prices: DataFrame, stocks: DataFrame) -> DataFrame:
@@ -50,21 +49,15 @@ class PriceSummary:
 
         Extremes cannot be taken back, so the summary starts over if the prices were revised or compacted.
         """
-        prices, stocks = store.table("stock_prices"), store.read("stocks")
-        commits = prices.commits()
-        batch, seen = f"{_CAUGHT_UP_TO}{len(commits)}", self._commits_seen()
-        if seen is None or any(commit.replaces for commit in commits[seen:]):
-            self._table.replace(_summarise(prices.read(as_of=len(commits)), stocks), batch)
+        last_id, prices, stocks = store.last_id("stock_prices"), store.table("stock_prices"), store.read("stocks")
+        label, seen = f"rewrite-{prices.latest().rewrites}-up-to-", self._table.latest().batch
+        rows = prices.read().where(F.col("price_id") <= last_id)
+        if seen.startswith(label):
+            self.refresh(rows.where(F.col("price_id") > int(seen.removeprefix(label))), stocks, f"{label}{last_id}")
         else:
-            self.refresh(prices.read_batch(*(commit.batch for commit in commits[seen:])), stocks, batch)
+            self._table.replace(_summarise(rows, stocks), f"{label}{last_id}")
 
     def read(self) -> DataFrame:
         """The current figures. `closes_before` counts a ticker's closes before the latest load."""
         average = (F.col("close_sum") / F.col("closes")).alias("avg_close")
         return self._table.read().select("ticker", "closes_before", "closes", average, "min_price", "max_price")
-
-    def _commits_seen(self) -> int | None:
-        own = self._table.commits()
-        if own and own[-1].batch.startswith(_CAUGHT_UP_TO):
-            return int(own[-1].batch.removeprefix(_CAUGHT_UP_TO))
-        return None

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerloom.defaults import AS_OF, REPORT_TIME
-from tickerloom.operators.dimension import with_ticker
+from tickerloom.operators.dimension import all_stocks_with, with_ticker
 from tickerloom.operators.numbering import ROW_NO, number_rows
-from tickerloom.plans import backfill, ingest, inspection, maintenance, report
+from tickerloom.plans import backfill, ingest, inspection, maintenance, reorganise, report
 from tickerloom.plans.dry_run import DRY_RUN, appended, watching_copy
 from tickerloom.session import scratch_path
 from tickerloom.sources import Feeds, Store, read_table, working_copy
@@ -160,6 +160,69 @@ def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def maintain_store(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Control totals of all tables, read as plain Parquet after a load, after revisions and after compaction."""
+    store = _loaded_copy(spark, data_dir, as_of)
+    totals = {"load": inspection.control_totals(store)}
+    maintenance.upsert_price_revisions(store, read_table(spark, data_dir, "price_bars"))
+    totals["revise"] = inspection.control_totals(store)
+    maintenance.compact_store(store)
+    totals["compact"] = inspection.control_totals(store)
+    return reduce(DataFrame.union, (rows.select(F.lit(stage).alias("stage"), "*") for stage, rows in totals.items()))
+
+
+def archive_unwatched_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row that moves to the archive with the stocks that have left the watchlist, and whether it also stays."""
+    store, archive = working_copy(spark, data_dir), Store(spark, scratch_path(spark, "archive"))
+    reorganise.archive_unwatched_stocks(store, archive, read_table(spark, data_dir, "watchlist"))
+
+    def keys(of: Store, table: str) -> DataFrame:
+        stock = F.lit(None).cast("bigint") if table == "news" else F.col("stock_id")
+        return of.read(table).select(F.lit(table), STORE_KEYS[table], stock).toDF("table_name", "row_id", "stock_id")
+
+    archived, stored = (reduce(DataFrame.union, (keys(of, table) for table in STORE_KEYS)) for of in (archive, store))
+    return (
+        archived.join(archive.read("stocks"), "stock_id", "left")
+        .join(stored.select("table_name", "row_id", F.lit(True).alias("found")), ["table_name", "row_id"], "left")
+        .select("table_name", "row_id", "ticker", F.isnotnull("found").alias("still_in_store"))
+    )
+
+
+def merge_mistyped_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker and fact table, the stock it is folded into, and its rows that move, are set aside and are left."""
+    original, store = Store(spark, data_dir), working_copy(spark, data_dir, "stocks", *reorganise.STOCK_FACTS)
+    reorganise.merge_mistyped_tickers(store)
+
+    def fates(table: str) -> DataFrame:
+        key, after = STORE_KEYS[table], store.read(table)
+        strays = original.read(table).join(store.read("stocks"), "stock_id", "left_anti")
+        traced = strays.join(after.select(key, F.lit("moved").alias("fate")), key, "left").fillna("set_aside", "fate")
+        both = traced.select("stock_id", "fate").union(after.select("stock_id", F.lit("after")))
+        return both.withColumn("table_name", F.lit(table))
+
+    figures = {f"rows_{fate}": F.count_if(F.col("fate") == fate) for fate in ("moved", "set_aside", "after")}
+    counts = reduce(DataFrame.union, map(fates, reorganise.STOCK_FACTS)).groupBy("stock_id", "table_name")
+    return (
+        reorganise.ticker_survivors(original.read("stocks"))
+        .withColumn("table_name", F.explode(F.lit(list(reorganise.STOCK_FACTS))))
+        .join(counts.agg(*(count.alias(name) for name, count in figures.items())), ["stock_id", "table_name"], "left")
+        .select("ticker", "table_name", "survivor", *figures)
+        .fillna(0)
+    )
+
+
+def merge_stores(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """What each ticker has after the folder's store is merged into a new one that was loaded from the feeds alone."""
+    store, feeds = Store(spark, scratch_path(spark, "store")), Feeds(spark, data_dir)
+    ingest.ingest_all(store, feeds, feeds.read("watchlist"), as_of)
+    reorganise.merge_stores(Store(spark, data_dir), store)
+    labels = dict(zip(reorganise.STOCK_FACTS, ("price_rows", "dividend_rows", "insider_rows", "sentiment_rows")))
+    counts = (store.read(table).groupBy("stock_id").agg(F.count("*").alias(label)) for table, label in labels.items())
+    articles = store.read("sentiments").select("stock_id", "news_id").distinct().join(store.read("news"), "news_id")
+    urls = articles.groupBy("stock_id").agg(F.count_distinct("url").alias("urls"), F.min("url").alias("first_url"))
+    return all_stocks_with(store.read("stocks"), *counts, urls).drop("stock_id").fillna(0)
+
+
 def summary_report(spark: SparkSession, data_dir: str, generated_at: dt.datetime = REPORT_TIME) -> DataFrame:
     """The numbered lines of the written text report."""
     return report.summary_report(Store(spark, data_dir), scratch_path(spark, "analysis"), generated_at).read_report()

@@ -15,7 +15,8 @@ from tickerloom.functions.text import plain_decimal
 from tickerloom.operators.numbering import ROW_NO, number_rows
 from tickerloom.session import checkpoint, run_together
 from tickerloom.sources import Store
-from tickerloom.sources.table import BatchFolder, Commit, new_batch_name
+from tickerloom.sources.files import Files
+from tickerloom.sources.table import new_batch_name
 
 # The report's wording. A section is its fixed lines and the text that follows each ticker.
 RULE = "=" * 50
@@ -55,15 +56,16 @@ class Summaries(NamedTuple):
 
 def summarise(store: Store) -> Summaries:
     """Compute each summary once, so that everything made from it shows the same numbers."""
-    stocks, prices = store.read("stocks"), store.read("stock_prices")
-    tables = Summaries(
-        summaries.closing_price_stats(prices, stocks),
+    stocks = store.read("stocks")
+    tables = [
+        summaries.close_figures(store.read("stock_prices"), stocks),
         summaries.total_dividends(store.read("dividends"), stocks),
         summaries.insider_transaction_counts(store.read("insider_transactions"), stocks),
         summaries.average_sentiment(store.read("sentiments"), stocks),
-        summaries.price_extremes(prices, stocks),
-    )
-    return Summaries(*run_together(store.spark, *(partial(checkpoint, table) for table in tables)))
+    ]
+    closes, *others = run_together(store.spark, *(partial(checkpoint, table) for table in tables))
+    averages = closes.select("ticker", "avg_closing_price", "min_price", "max_price")
+    return Summaries(averages, *others, summaries.dated_extremes(closes))
 
 
 def _printed(name: str, data_type: str) -> Column:
@@ -97,26 +99,28 @@ def write_report(lines: DataFrame, path: str) -> None:
 
 
 class AnalysisFolder:
-    """Where analysis runs are published. A run replaces all outputs of the one before it in a single step."""
+    """Where analyses are published. Each output has a fixed path, `<root>/<name>`, that any tool can read.
+
+    The outputs that a run replaces are kept beside the folder, under `<root>.history`.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.runs = BatchFolder(spark, root)
+        self.root = root.removesuffix("/")
 
     def publish(self, writers: Mapping[str, Callable[[str], None]]) -> None:
-        """Call each output's writer with its path, and switch to the new run once all have finished."""
-        run = new_batch_name("run")
-        run_together(
-            self.spark, *(partial(write, f"{self.runs.locate(run)}/{name}") for name, write in writers.items())
-        )
-        self.runs.record(Commit(run, [run], replaces=True))
+        """Call each output's writer with a new path, and put the outputs in place once all have been written."""
+        files = Files(self.spark, self.root)
+        run = f"{files.absolute(self.root)}.history/{new_batch_name('run')}"
+        run_together(self.spark, *(partial(write, f"{run}/draft/{name}") for name, write in writers.items()))
+        for name in writers:
+            if files.exists(self.path(name)):
+                files.move(self.path(name), f"{run}/replaced/{name}")
+            files.move(f"{run}/draft/{name}", self.path(name))
 
     def path(self, output: str) -> str:
-        """Where the current run's 'report' or the data of one of its charts lies."""
-        current = self.runs.paths()
-        if not current:
-            raise FileNotFoundError(f"No analysis has been published to {self.runs.root}.")
-        return f"{current[0]}/{output}"
+        """Where the 'report' or the data of one of the charts lies."""
+        return f"{self.root}/{output}"
 
     def read_chart(self, name: str) -> DataFrame:
         return self.spark.read.schema(CHART_SCHEMAS[name]).parquet(self.path(name))
@@ -130,7 +134,7 @@ class AnalysisFolder:
         return numbered.select(F.col(ROW_NO).alias("line_no"), F.col("value").alias("line"))
 
     def describe(self) -> DataFrame:
-        """Per output of the current run, its rows and, for the charts, their tickers and the range of their values."""
+        """Per output, its rows and, for the charts, their tickers and the range of their values."""
 
         def measure(name: str) -> DataFrame:
             value = "moving_avg" if name == "trend" else "value"
@@ -146,12 +150,37 @@ class AnalysisFolder:
         lines = self._report_text().agg(F.lit("report").alias("output_name"), F.count("*").alias("row_count"))
         return reduce(DataFrame.union, map(measure, CHART_SCHEMAS)).unionByName(lines, allowMissingColumns=True)
 
+    def ticker_figures(self) -> DataFrame:
+        """Per chart and ticker, its `rows` and its last `value` as they are now, and a row for the report's lines."""
+
+        def measure(name: str) -> DataFrame:
+            value = F.max_by("moving_avg", F.struct("date", "price_id")) if name == "trend" else F.max("value")
+            figures = self.read_chart(name).groupBy("ticker").agg(F.count("*").alias("rows"), value.alias("value"))
+            return figures.withColumn("output_name", F.lit(name))
+
+        lines = self._report_text().agg(F.lit("report").alias("output_name"), F.count("*").alias("rows"))
+        charts = reduce(DataFrame.union, map(measure, CHART_SCHEMAS))
+        return checkpoint(charts.unionByName(lines, allowMissingColumns=True))
+
+    def restatements(self, earlier: DataFrame) -> DataFrame:
+        """The `ticker_figures` of an `earlier` publication next to the current ones."""
+        versions = {"before": earlier, "after": self.ticker_figures()}
+        both = reduce(DataFrame.union, (rows.withColumn("version", F.lit(name)) for name, rows in versions.items()))
+
+        def figure(column: str, version: str) -> Column:
+            return F.max(F.when(F.col("version") == version, F.col(column)))
+
+        return both.groupBy("output_name", "ticker").agg(
+            *(F.zeroifnull(figure("rows", version)).alias(f"rows_{version}") for version in versions),
+            *(figure("value", version).alias(f"value_{version}") for version in versions),
+        )
+
     def _report_text(self) -> DataFrame:
         return self.spark.read.text(self.path("report"), lineSep="\n")
 
 
 def summary_report(store: Store, output_dir: str, generated_at: dt.datetime) -> AnalysisFolder:
-    """Publish the text report alone, in place of whatever was published to `output_dir` before."""
+    """Publish the text report in place of any earlier one. Chart data in `output_dir` stays as it is."""
     folder = AnalysisFolder(store.spark, output_dir)
     folder.publish({"report": partial(write_report, report_lines(summarise(store), generated_at))})
     return folder

@@ -3,6 +3,8 @@
 Bulk loads hand out their keys in no particular order, so their statements leave the key column out.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from tickerloom.analytics import sql as analytics
 from tickerloom.feeds.sql import (
     ALL_PRICES_FINITE,
@@ -190,6 +192,14 @@ FROM newest n LEFT JOIN oldest o USING (stock_id, date)
 WHERE (n.open = o.open AND n.close = o.close AND n.high = o.high AND n.low = o.low) IS NOT true
 """
 
+# The tables that point to a stock, their keys, and what else makes two of their rows the same fact.
+_STOCK_FACTS = [
+    ("stock_prices", "price_id", "date"),
+    ("dividends", "dividend_id", "date, dividend"),
+    ("insider_transactions", "transaction_id", "filing_date, transaction_date, transaction_price, share, change"),
+    ("sentiments", "sentiment_id", "news_id"),
+]
+
 COMPACT_STORE_SQL = "UNION ALL".join(
     f"""
 SELECT '{table}' AS table_name, ticker, sum(copies)::BIGINT AS rows_before, count(*) AS rows_after, max(kept) AS last_id
@@ -198,13 +208,70 @@ FROM (
     FROM {table} JOIN stocks USING (stock_id) GROUP BY ticker, {same})
 GROUP BY ticker
 """
-    for table, key, same in [
-        ("stock_prices", "price_id", "date"),
-        ("dividends", "dividend_id", "date, dividend"),
-        ("insider_transactions", "transaction_id", "filing_date, transaction_date, transaction_price, share, change"),
-    ]
+    for table, key, same in _STOCK_FACTS[:3]
+)
+
+
+def _same(columns: str, left: str, right: str) -> str:
+    return " AND ".join(f"{left}.{name} IS NOT DISTINCT FROM {right}.{name}" for name in columns.split(", "))
+
+
+ARCHIVE_UNWATCHED_STOCKS_SQL = """
+WITH retired AS (SELECT * FROM stocks WHERE ticker NOT IN (SELECT symbol FROM watchlist))
+SELECT 'news' AS table_name, news_id AS row_id, NULL::VARCHAR AS ticker, bool_or(ticker IS NULL) AS still_in_store
+FROM news JOIN sentiments USING (news_id) LEFT JOIN retired USING (stock_id)
+GROUP BY news_id HAVING count(retired.ticker) > 0
+""" + "".join(
+    f"UNION ALL SELECT '{table}', {key}, retired.ticker, false FROM {table} JOIN retired USING (stock_id)\n"
+    for table, key, _ in [("stocks", "stock_id", ""), *_STOCK_FACTS]
+)
+
+MERGE_MISTYPED_TICKERS_SQL = f"""
+WITH spelt AS (SELECT *, translate(trim(ticker, ' '), '{ascii_lowercase}', '{ascii_uppercase}') AS plain FROM stocks),
+grouped AS (SELECT *, first(ticker) OVER (PARTITION BY plain ORDER BY ticker <> plain, stock_id) AS survivor FROM spelt)
+""" + "UNION ALL".join(
+    f"""(
+WITH facts AS (SELECT * FROM {table} JOIN grouped USING (stock_id)),
+fates AS (
+    SELECT ticker, survivor, ticker <> survivor AND EXISTS (
+        FROM facts o WHERE o.survivor = f.survivor AND {_same(same, "o", "f")}
+            AND (o.ticker = o.survivor OR o.{key} < f.{key})) AS repeats
+    FROM facts f)
+SELECT ticker, '{table}' AS table_name, survivor,
+    (SELECT count(*) FROM fates f WHERE f.ticker = g.ticker AND f.ticker <> f.survivor AND NOT repeats) AS rows_moved,
+    (SELECT count(*) FROM fates f WHERE f.ticker = g.ticker AND repeats) AS rows_set_aside,
+    (SELECT count(*) FROM fates f WHERE f.survivor = g.ticker AND NOT repeats) AS rows_after
+FROM grouped g)
+"""
+    for table, key, same in _STOCK_FACTS
+)
+
+_MERGED_ROWS = ", ".join(
+    f"""
+    (SELECT count(*) FROM {taken} t WHERE t.symbol = m.ticker) + (
+        SELECT count(*) FROM {table} f JOIN stocks s USING (stock_id) WHERE s.ticker = m.ticker
+            AND NOT EXISTS (FROM {taken} t WHERE t.symbol = s.ticker AND {_same(same, "t", "f")})) AS {label}_rows"""
+    for (table, _, same), (label, taken) in zip(
+        _STOCK_FACTS, [("price", "taken_bars"), ("dividend", "taken_dividend"), ("insider", "taken_insider")]
+    )
 )
 
+MERGE_STORES_SQL = f"""
+WITH RECURSIVE {_FEEDS},
+{_taken_bars("taken_bars", "SELECT NULL::VARCHAR AS symbol, NULL::INT AS date")},
+{_taken_articles("taken_articles", "SELECT NULL::VARCHAR AS url")},
+credited AS (
+    SELECT symbol, url FROM taken_articles
+    UNION ALL
+    SELECT ticker, url FROM sentiments JOIN stocks s USING (stock_id) JOIN news n USING (news_id)
+    WHERE NOT EXISTS (FROM taken_articles t WHERE t.symbol = s.ticker AND t.url = n.url))
+SELECT ticker, {_MERGED_ROWS},
+    (SELECT count(*) FROM credited WHERE symbol = m.ticker) AS sentiment_rows,
+    (SELECT count(DISTINCT url) FROM credited WHERE symbol = m.ticker) AS urls,
+    (SELECT min(url) FROM credited WHERE symbol = m.ticker) AS first_url
+FROM (SELECT ticker FROM stocks UNION SELECT symbol FROM watched) m
+"""
+
 LOAD_THEN_SUMMARISE_SQL = f"""
 WITH RECURSIVE {REGULAR_LOAD},
 all_stocks AS (SELECT ticker FROM stocks UNION SELECT symbol FROM watched),

@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 from tickerloom.operators.numbering import Numbered, assign_ids
 from tickerloom.session import run_together
 from tickerloom.sources.schemas import QUARANTINE_SCHEMA, STORE_COLUMNS, STORE_KEYS, STORE_SCHEMAS
-from tickerloom.sources.table import Commit, Table
+from tickerloom.sources.table import Marker, Table, by_hash, by_month
+
+# Revisions touch only recent prices, and loads look articles up by their url.
+_PARTITIONINGS = {"stock_prices": by_month("date"), "news": by_hash("url")}
 
 # All stores of a session share the view names, which must not be rebound before a statement has resolved them.
 _VIEW_LOCK = threading.Lock()
 
 
 class Store:
-    """The tables under `root`. A folder of plain `<table>.parquet` files is a valid store.
+    """The tables under `root`. Each is plain Parquet at `<table>.parquet`, be that a file or a folder.
 
     Open one for each job: it refuses to write to a table that another has changed since it first read it.
     """
@@ -35,7 +38,8 @@ class Store:
         """One of the six tables or, given its `schema`, a table that a job keeps beside them."""
         with self._lock:
             if name not in self._tables:
-                self._tables[name] = Table(self.spark, f"{self.root}/{name}", schema or STORE_SCHEMAS[name], shared)
+                root, partitioning = f"{self.root}/{name}", _PARTITIONINGS.get(name)
+                self._tables[name] = Table(self.spark, root, schema or STORE_SCHEMAS[name], partitioning, shared)
             return self._tables[name]
 
     @property
@@ -53,18 +57,17 @@ class Store:
         run_together(self.spark, *(self.table(name).create for name in STORE_SCHEMAS))
 
     def copy_to(self, root: str, tables: Iterable[str] = STORE_SCHEMAS) -> Store:
-        """An independent copy of `tables`, for trying a job without touching this store.
-
-        Stored files never change, so the copy shares them and costs the same at any size. It can be read for as
-        long as they are kept.
-        """
+        """An independent copy of `tables`, for trying a job without touching this store."""
         copy = Store(self.spark, root)
-        for name in tables:
-            source, target = self.table(name), copy.table(name)
-            if target.exists():
+
+        def copy_table(name: str) -> None:
+            if copy.table(name).exists():
                 raise FileExistsError(f"The store at {root} already has a table {name}.")
-            paths = [source.files.absolute(path) for path in source.paths()]
-            target.record(Commit("copy", paths, last_id=self._recorded_last_id(name)))
+            self.table(name).read().write.parquet(copy.table(name).path)
+            if (last_id := self._recorded_last_id(name)) is not None:
+                copy.table(name).note_last_id(last_id)
+
+        run_together(self.spark, *(partial(copy_table, name) for name in tables))
         return copy
 
     def last_id(self, name: str) -> int:
@@ -74,7 +77,7 @@ class Store:
                 self._record_highest_keys()
             return self._recorded_last_id(name) or 0
 
-    def append_rows(self, name: str, numbered: Numbered, batch: str) -> Commit:
+    def append_rows(self, name: str, numbered: Numbered, batch: str) -> Marker:
         """Append rows once per batch name, under new keys that rise with their row numbers."""
         last_id = self.last_id(name)
         keyed = assign_ids(numbered, STORE_KEYS[name], last_id)
@@ -89,8 +92,8 @@ class Store:
         return self.quarantine.has(f"{batch}/{source}")
 
     def quarantined(self, batch: str, sources: Iterable[str]) -> DataFrame:
-        """What one batch set aside from `sources`, without reading the rest of the quarantine."""
-        return self.quarantine.read_batch(*(f"{batch}/{source}" for source in sources))
+        """What one batch set aside from `sources`."""
+        return self.quarantine.read().where((F.col("batch") == batch) & F.col("source").isin(*sources))
 
     def sql_query(self, query: str) -> DataFrame:
         """Answer SQL text over the six tables, which become temporary views under their own names."""
@@ -100,8 +103,7 @@ class Store:
             return self.spark.sql(query)
 
     def _recorded_last_id(self, name: str) -> int | None:
-        recorded = (commit.last_id for commit in self.table(name).commits() if commit.last_id is not None)
-        return max(recorded, default=None)
+        return self.table(name).latest().last_id
 
     def _record_highest_keys(self) -> None:
         """Find, in one job and once in a store's life, where the keys of tables that came as plain files end.
@@ -115,4 +117,4 @@ class Store:
         uses = [self.read(name).select(*(unknown.keys() & STORE_COLUMNS[name])) for name in existing]
         highest = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), uses).agg(*map(F.max, unknown))
         for name, key in zip(unknown.values(), highest.first(), strict=True):
-            self.table(name).record(Commit("highest-key", [], last_id=max(key or 0, 0)))
+            self.table(name).note_last_id(max(key or 0, 0))

@@ -1,12 +1,8 @@
-"""Folders that are written in named batches, each of which counts wholly or not at all.
+"""Plain Parquet tables at fixed paths, written in named batches that a restarted job doesn't repeat.
 
-Spark writes a batch to a fresh subfolder. Only then is a numbered note added to `_commits`, saying whether
-the batch adds to the earlier ones or replaces them. Readers follow the notes, so a job that stops half-way
-leaves nothing visible, and a restarted job can tell by name which of its batches are done. Files are never
-changed or deleted.
-
-What a job writes usually depends on what it has read, such as the keys in use. It may therefore not commit to a
-folder that somebody else has written to since the job first looked at it.
+Any Parquet reader finds the current rows at `<name>.parquet`. A batch is first written beside the table, under
+`_work/<name>`. A marker then says that it is complete, and its files are moved in; whoever opens the table after a
+stop finishes those moves. Files that a batch replaces are kept under `_history/<name>`. Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -14,13 +10,22 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerloom.sources.files import Files
 
+HASH_BUCKETS = 16
+SMALL_FILE_BYTES = 32 << 20
+
+_EVERYTHING = [""]
+
 
 def new_batch_name(label: str) -> str:
     """A batch name that no earlier run has used."""
@@ -28,129 +33,202 @@ def new_batch_name(label: str) -> str:
 
 
 class ConcurrentWriteError(OSError):
-    """Another job wrote to the same folder in the meantime. Nothing was committed, so the job can be restarted."""
+    """Another job wrote to the same table in the meantime. Nothing was published, so the job can be restarted."""
+
+
+class Partitioning(NamedTuple):
+    """The name of a table's partition column, and the SQL that gives a row's integer in it."""
+
+    column: str
+    expression: str
+
+
+def by_month(date_key: str) -> Partitioning:
+    """A partition for each month of a yyyyMMdd key. Null and far-off keys share partition 0."""
+    return Partitioning("month", f"IF({date_key} BETWEEN 19000101 AND 21001231, int({date_key} div 100), 0)")
+
+
+def by_month_of(date: str) -> Partitioning:
+    return by_month(f"(year({date}) * 10000L + month({date}) * 100 + 1)")
+
+
+def by_hash(key: str) -> Partitioning:
+    return Partitioning("bucket", f"pmod(hash({key}), {HASH_BUCKETS})")
 
 
 @dataclass(frozen=True)
-class Commit:
-    """One finished batch. If it handed out keys, they run from `first_id` to `last_id`."""
+class Marker:
+    """A complete batch: the keys it handed out, if any, and which files are to be moved.
+
+    `last_id` and the number of `rewrites` so far are passed on from each marker to the next.
+    """
 
     batch: str
-    paths: list[str]
-    replaces: bool = False
     first_id: int | None = None
     last_id: int | None = None
+    rewrites: int = 0
+    draft: str | None = None
+    replaced: list[str] = field(default_factory=list)
+
 
+class Table:
+    """The table `<root>.parquet`, for one job at a time unless it is `shared` by jobs that never read it.
 
-class BatchFolder:
-    """The commit notes of one folder. A `shared` one takes batches that depend on nothing, from any number of jobs."""
+    A table that came without its `partitioning` is appended to as it is, and gets it when it is first rewritten.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, shared: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        partitioning: Partitioning | None = None,
+        shared: bool = False,
+    ):
         self.spark = spark
-        self.root = root.removesuffix("/")
-        self.files = Files(spark, root)
+        self.schema = schema
+        self.path = f"{root}.parquet"
+        self._files = Files(spark, root)
+        folder, _, self.name = self._files.absolute(root).rpartition("/")
+        self._work, self._history = f"{folder}/_work/{self.name}", f"{folder}/_history/{self.name}"
+        self._partitioning = partitioning
         self._shared = shared
-        self._commits: list[Commit] = []
         self._lock = threading.RLock()
-        self._expected_commits = len(self.commits())
+        self._last_seen = self.latest()
+
+    def exists(self) -> bool:
+        return self._files.exists(self.path)
 
-    def commits(self) -> list[Commit]:
-        """All finished batches, oldest first."""
+    def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
+        """The rows of the given partitions, or all; none if nothing has been written yet."""
+        if not self.exists():
+            return self._no_rows()
+        if not self._partitioning:
+            return self.spark.read.schema(self.schema).parquet(self.path)
+        column = self._partitioning.column
+        rows = self.spark.read.schema(f"{self.schema}, {column} INT").parquet(self.path)
+        return (rows if partitions is None else rows.where(F.col(column).isin(partitions))).drop(column)
+
+    def read_batch(self, batch: str) -> DataFrame:
+        """The rows under the keys that a batch handed out; none if it hasn't been written."""
+        rows, marker = self.read(), self.find(batch)
+        return rows.where(rows[0].between(marker.first_id, marker.last_id)) if marker else self._no_rows()
+
+    def touched_by(self, rows: DataFrame) -> list[int] | None:
+        """The partitions that `rows` belong to, or None for a table that isn't partitioned."""
+        if not self._is_partitioned():
+            return None
+        return [partition for (partition,) in rows.selectExpr(self._partitioning.expression).distinct().collect()]
+
+    def latest(self) -> Marker:
+        """The marker of the last batch, after finishing that batch if it was stopped."""
         with self._lock:
-            while self.files.exists(self._next_note()):
-                self._commits.append(Commit(**json.loads(self.files.read_text(self._next_note()))))
-            return list(self._commits)
+            if pending := self._read_marker("pending"):
+                self._finish(pending)
+            return self._read_marker("latest") or Marker("")
 
-    def find(self, batch: str) -> Commit | None:
-        return next((commit for commit in reversed(self.commits()) if commit.batch == batch), None)
+    def find(self, batch: str) -> Marker | None:
+        with self._lock:
+            latest = self.latest()
+            return latest if latest.batch == batch else self._read_marker(f"done/{quote(batch, safe='')}")
 
     def has(self, batch: str) -> bool:
         return self.find(batch) is not None
 
-    def record(self, commit: Commit) -> Commit:
-        """Make a written batch count."""
-        with self._lock:
-            if len(self.commits()) != self._expected_commits and not self._shared:
-                raise ConcurrentWriteError(f"Another job has written to {self.root}; restart this one after it.")
-            self.files.write_new_text(self._next_note(), json.dumps(asdict(commit)))
-            self._commits.append(commit)
-            self._expected_commits += 1
-        return commit
-
-    def locate(self, path: str) -> str:
-        """The full path of a subfolder. Notes name their own subfolders alone, so that a folder can be moved."""
-        return path if "/" in path else f"{self.root}/{path}"
-
-    def paths(self, as_of: int | None = None) -> list[str]:
-        """Where the current content lies, or the content after the first `as_of` commits."""
-        current = self._initial_paths()
-        for commit in self.commits()[:as_of]:
-            current = commit.paths if commit.replaces else current + commit.paths
-        return [self.locate(path) for path in current]
-
-    def superseded_paths(self) -> list[str]:
-        """This folder's own batches that later ones replaced; a retention policy may expire them."""
-        own = [self.locate(path) for commit in self.commits() for path in commit.paths if "/" not in path]
-        current = set(self.paths())
-        return [path for path in own if path not in current]
-
-    def _initial_paths(self) -> list[str]:
-        return []
-
-    def _next_note(self) -> str:
-        return f"{self.root}/_commits/{len(self._commits):08d}.json"
-
-
-class Table(BatchFolder):
-    """A Parquet table with a declared schema. Plain files at `<root>.parquet`, if any, are its first rows."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: str, shared: bool = False):
-        super().__init__(spark, root, shared)
-        self.schema = schema
-        self._plain_files = [f"{root}.parquet"] if self.files.exists(f"{root}.parquet") else []
-
-    def exists(self) -> bool:
-        return bool(self.paths())
-
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The current rows, or those after the first `as_of` commits; none if nothing has been written yet."""
-        return self._scan(self.paths(as_of))
-
-    def read_batch(self, *batches: str) -> DataFrame:
-        """The rows that the named batches wrote; none for a batch that hasn't been written."""
-        return self._scan(
-            [self.locate(path) for commit in self.commits() if commit.batch in batches for path in commit.paths]
-        )
-
     def create(self) -> None:
         """Write the schema without rows, unless the table exists."""
         if not self.exists():
-            self.append(self.read(), "create")
+            self.append(self._no_rows(), new_batch_name("create"))
 
-    def append(self, rows: DataFrame, batch: str, first_id: int | None = None, last_id: int | None = None) -> Commit:
-        """Add `rows`, unless a batch of this name has been written before."""
-        return self._write(rows, Commit(batch, [new_batch_name("data")], False, first_id, last_id))
-
-    def replace(self, rows: DataFrame, batch: str, last_id: int | None = None) -> Commit:
-        """Make `rows` the whole table, unless a batch of this name has been written before."""
-        return self._write(rows, Commit(batch, [new_batch_name("data")], True, None, last_id))
+    def partition(self) -> None:
+        """Rewrite a table that lacks its partitioning."""
+        if self._partitioning and not self._is_partitioned():
+            self._write(self.read(), new_batch_name("partition"), _EVERYTHING)
 
-    def consolidate(self, max_batches: int = 64) -> None:
-        """Rewrite the table as one batch if it has grown to more than `max_batches`, which are slow to list."""
-        if len(self.paths()) > max_batches:
-            self.replace(self.read(), new_batch_name("consolidate"))
+    def append(self, rows: DataFrame, batch: str, first_id: int | None = None, last_id: int | None = None) -> Marker:
+        """Add `rows`, unless a batch of this name has been written before. A single file becomes a folder."""
+        if self._files.is_file(self.path):
+            return self._write(self.read().union(self._conformed(rows)), batch, _EVERYTHING, first_id, last_id)
+        return self._write(rows, batch, [], first_id, last_id)
 
-    def _write(self, rows: DataFrame, commit: Commit) -> Commit:
-        earlier = self.find(commit.batch)
-        if earlier:
+    def replace(self, rows: DataFrame, batch: str, last_id: int | None = None) -> Marker:
+        """Make `rows` the whole table, unless a batch of this name has been written before."""
+        return self._write(rows, batch, _EVERYTHING, last_id=last_id, rewrites=1)
+
+    def update(
+        self, changes: DataFrame, apply: Callable[[DataFrame], DataFrame], batch: str, last_id: int | None = None
+    ) -> Marker:
+        """Replace the partitions that `changes` belong to by `apply(their rows)`, once. Others aren't even read."""
+        partitions = self.touched_by(changes)
+        folders = _EVERYTHING if partitions is None else [f"/{self._partitioning.column}={n}" for n in partitions]
+        return self._write(apply(self.read(partitions)), batch, folders, last_id=last_id, rewrites=1)
+
+    def merge_small_files(self) -> None:
+        """Rewrite the files of many small appends as fewer. Those that have reached a fair size stay as they are."""
+        small = [name for name, size in self._files.sizes(self.path).items() if size < SMALL_FILE_BYTES]
+        if len(small) > 1:
+            rows = self.spark.read.schema(self.schema).parquet(*(self.path + name for name in small))
+            self._write(rows.hint("rebalance"), new_batch_name("merge"), small)
+
+    def note_last_id(self, last_id: int) -> None:
+        """Remember where the keys end, without changing a row."""
+        self.publish(Marker(new_batch_name("keys"), last_id=last_id, rewrites=self._last_seen.rewrites))
+
+    def publish(self, marker: Marker) -> Marker:
+        """Make a written batch count. What it holds may depend on what was read, so the table must be unchanged."""
+        with self._lock:
+            if self.latest() != self._last_seen and not self._shared:
+                raise ConcurrentWriteError(f"Another job has written to {self.path}; restart this one after it.")
+            self._files.write_new_text(f"{self._work}/pending.json", json.dumps(asdict(marker)))
+            self._last_seen = marker
+            self._finish(marker)
+        return marker
+
+    def _write(
+        self,
+        rows: DataFrame,
+        batch: str,
+        replaced: list[str],
+        first_id: int | None = None,
+        last_id: int | None = None,
+        rewrites: int = 0,
+    ) -> Marker:
+        if earlier := self.find(batch):
             return earlier
-        rows.to(StructType.fromDDL(self.schema)).write.parquet(self.locate(commit.paths[0]))
-        return self.record(commit)
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return self.spark.range(0).select().to(StructType.fromDDL(self.schema)).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def _initial_paths(self) -> list[str]:
-        return self._plain_files
+        draft, rows, before = new_batch_name("draft"), self._conformed(rows), self._last_seen
+        folder = f"{self._work}/{draft}"
+        if self._partitioning and (replaced == _EVERYTHING or self._is_partitioned()):
+            column, expression = self._partitioning
+            placed = rows.withColumn(column, F.expr(expression)).hint("rebalance", F.col(column))
+            placed.write.partitionBy(column).parquet(folder)
+            if (replaced or not self.exists()) and not any(self._files.children(folder)):
+                self._no_rows().write.parquet(f"{folder}/{column}=0")
+        else:
+            rows.write.parquet(folder)
+        present = [part for part in replaced if self._files.exists(self.path + part)]
+        last_id = before.last_id if last_id is None else last_id
+        return self.publish(Marker(batch, first_id, last_id, before.rewrites + rewrites, draft, present))
+
+    def _finish(self, marker: Marker) -> None:
+        """Make the moves that are still missing. Each can be told from the files, so this can be stopped as well."""
+        for part in marker.replaced:
+            if not self._files.exists(kept := f"{self._history}/before-{marker.draft}/{self.name}.parquet{part}"):
+                self._files.move(self.path + part, kept)
+        if marker.draft:
+            self._files.move_contents(f"{self._work}/{marker.draft}", self.path)
+        if previous := self._read_marker("latest"):
+            self._files.move(f"{self._work}/latest.json", f"{self._work}/done/{quote(previous.batch, safe='')}.json")
+        self._files.move(f"{self._work}/pending.json", f"{self._work}/latest.json")
+
+    def _read_marker(self, name: str) -> Marker | None:
+        path = f"{self._work}/{name}.json"
+        return Marker(**json.loads(self._files.read_text(path))) if self._files.exists(path) else None
+
+    def _is_partitioned(self) -> bool:
+        return bool(self._partitioning) and "=" in next(self._files.children(self.path), "=")
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.to(StructType.fromDDL(self.schema))
+
+    def _no_rows(self) -> DataFrame:
+        return self._conformed(self.spark.range(0).select()).limit(0)

@@ -9,8 +9,9 @@ from tickerloom.analytics.series import trade_cents
 from tickerloom.feeds.insider import scan_insider_feed
 from tickerloom.functions.dates import key_to_date
 from tickerloom.operators.incremental import new_rows
-from tickerloom.sources.table import Table
-from tickerloom.streaming.job import BatchwiseJob
+from tickerloom.session import checkpoint
+from tickerloom.sources.table import Table, by_month_of
+from tickerloom.streaming.job import BatchwiseJob, tidy_up
 
 LARGE_TRADE_CENTS = 25_000_000
 
@@ -28,20 +29,20 @@ class LargeTradeAlerts(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str, min_cents: int = LARGE_TRADE_CENTS):
         super().__init__(spark, folder)
         self._min_cents = min_cents
-        self._alerts = Table(spark, f"{folder}/alerts", _ALERTS)
+        self._alerts = Table(spark, f"{folder}/alerts", _ALERTS, by_month_of("filing_date"))
 
     def prepare(self, responses: DataFrame) -> DataFrame:
         return scan_insider_feed(responses).select(*_TRADE)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._alerts.consolidate()
-        large = (
+        large = checkpoint(
             batch.where(trade_cents() >= self._min_cents)
             .withColumns({name: key_to_date(F.col(name), first_year=1) for name in ("filing_date", "transaction_date")})
             .distinct()
         )
-        unreported = new_rows(large, self._alerts.read(), _TRADE)
+        unreported = new_rows(large, self._alerts.read(self._alerts.touched_by(large)), _TRADE)
         self._alerts.append(unreported.withColumn("dollars", trade_cents() / 100), str(batch_id))
+        tidy_up(batch_id, self._alerts)
 
     def read(self) -> DataFrame:
         return self._alerts.read()

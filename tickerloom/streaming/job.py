@@ -8,6 +8,17 @@ from typing import Any, ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickerloom.sources.table import Table
+
+BATCHES_PER_TIDY_UP = 32
+
+
+def tidy_up(batch_id: int, *appended: Table) -> None:
+    """Every so many batches, merge the small files that appends have left in these tables."""
+    if (batch_id + 1) % BATCHES_PER_TIDY_UP == 0:
+        for table in appended:
+            table.merge_small_files()
+
 
 class StreamJob(ABC):
     """A job that keeps its tables and its progress in `folder`, and resumes from there after any stop."""
@@ -41,7 +52,8 @@ class BatchwiseJob(StreamJob):
     """A job that folds each micro-batch into its tables itself.
 
     After a stop, Spark hands over the unfinished batch again under the same number. Writes are named after that
-    number, so those that had already succeeded are not repeated.
+    number, so those that had already succeeded are not repeated. Tables are partitioned, and a batch reads and
+    rewrites only the partitions that its own rows belong to.
     """
 
     def writer(self, prepared: DataFrame) -> DataStreamWriter:

@@ -2,38 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from itertools import count, takewhile
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.feeds.news import first_article_per_url, scan_news_feed, unseen_articles
-from tickerloom.feeds.prices import dated_closes
-from tickerloom.feeds.responses import accepted_records, reject_records, select_watchlist
+from tickerloom.feeds.prices import dated_closes, newest_closes
+from tickerloom.feeds.responses import accepted_records, reject_records, select_watchlist, store_entries
 from tickerloom.feeds.stories import STORY_SCHEMA, distinct_stories, story_deliveries, story_mentions
 from tickerloom.operators.dimension import with_ticker
-from tickerloom.operators.incremental import new_rows
+from tickerloom.operators.incremental import known_keys
 from tickerloom.operators.numbering import Numbered, number_rows
+from tickerloom.operators.top_rows import first_rows
 from tickerloom.plans.appends import append_articles
 from tickerloom.plans.watchlist import register_tickers
 from tickerloom.session import checkpoint, run_together
 from tickerloom.sources import Store
-from tickerloom.sources.table import Table
-from tickerloom.streaming.job import BatchwiseJob
-from tickerloom.streaming.keyed_table import KeyedTable
+from tickerloom.sources.table import Table, by_hash, by_month_of
+from tickerloom.streaming.job import BatchwiseJob, tidy_up
 
 _WINDOWS = "symbol STRING, window_start DATE, stories BIGINT, score_sum DOUBLE"
 _CLOSES = "symbol STRING, date DATE, fetched_at TIMESTAMP_NTZ, ts TIMESTAMP_NTZ, close DOUBLE"
 _MATCHES = f"url STRING, published_day DATE, {_CLOSES}"
+_WAITING = "url STRING, published_day DATE, symbol STRING, date DATE"
+
+
+def _seen_stories(spark: SparkSession, folder: str) -> Table:
+    return Table(spark, f"{folder}/stories", f"{STORY_SCHEMA}, batch_id BIGINT", by_hash("url"))
 
 
 def _record_new_stories(seen: Table, deliveries: DataFrame, batch_id: int) -> DataFrame:
     """Add a batch's unseen stories to `seen` and return them. A repeated batch gets the same answer."""
-    seen.consolidate()
-    seen.append(new_rows(distinct_stories(deliveries), seen.read(), ["url"]), str(batch_id))
-    return seen.read_batch(str(batch_id))
+    stories = checkpoint(distinct_stories(deliveries))
+    earlier = seen.read(seen.touched_by(stories)).where(F.col("batch_id") < batch_id)
+    unseen = checkpoint(stories.join(known_keys(stories, earlier, ["url"]), "url", "left_anti"))
+    seen.append(unseen.withColumn("batch_id", F.lit(batch_id)), str(batch_id))
+    tidy_up(batch_id, seen)
+    return unseen
 
 
 class NewsIngest(BatchwiseJob):
-    """Appends every unseen article of a watched symbol to a store, with one linked sentiment row."""
+    """Appends every unseen article of a watched symbol to a store, with one linked sentiment row.
+
+    The store is opened anew for every batch, so other jobs may write to it in between.
+    """
 
     feeds = ("news_responses",)
 
@@ -41,27 +54,39 @@ class NewsIngest(BatchwiseJob):
 
     def __init__(self, store: Store, watchlist: DataFrame):
         super().__init__(store.spark, f"{store.root}/{self._NAME}")
-        self.store = store
+        self._store_root = store.root
         self._watched = register_tickers(store, watchlist).symbols
+        store.table("news").partition()
+
+    @property
+    def store(self) -> Store:
+        return Store(self.spark, self._store_root)
 
     def prepare(self, responses: DataFrame) -> DataFrame:
         return scan_news_feed(select_watchlist(responses, self._watched))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        store = self.store
+        news = store.table("news")
+
         def choose() -> tuple[Numbered, DataFrame]:
-            entries = checkpoint(batch)
-            first = first_article_per_url(accepted_records(entries), ["response_id", "pos"])
-            unseen = unseen_articles(first, self.store.read("news")).join(self._watched, "symbol")
+            entries = store_entries(batch)
+            articles = accepted_records(entries)
+            first = first_article_per_url(articles, ["response_id", "pos"])
+            unseen = unseen_articles(first, news.read(news.touched_by(articles))).join(self._watched, "symbol")
             return number_rows(unseen), reject_records(entries)
 
-        append_articles(self.store, choose, f"{self._NAME}-{batch_id}")
+        append_articles(store, choose, f"{self._NAME}-{batch_id}")
+        tidy_up(batch_id, news, store.table("sentiments"), store.quarantine)
 
     def read(self) -> DataFrame:
         """The articles that this job has appended, with their ticker and sentiment."""
-        sentiments, news = self.store.table("sentiments"), self.store.table("news")
-        batches = [commit.batch for commit in sentiments.commits() if commit.batch.startswith(f"{self._NAME}-")]
-        articles = news.read_batch(*batches).join(sentiments.read_batch(*batches), "news_id")
-        return with_ticker(articles, self.store.read("stocks")).select("news_id", "ticker", "url", "title", "sentiment")
+        store, runs = self.store, {}
+        for marker in takewhile(bool, (store.table("sentiments").find(f"{self._NAME}-{n}") for n in count())):
+            runs[marker.last_id] = runs.pop(marker.first_id - 1, marker.first_id)
+        is_own = " OR ".join(["false", *(f"sentiment_id BETWEEN {first} AND {last}" for last, first in runs.items())])
+        articles = store.read("news").join(store.read("sentiments").where(is_own), "news_id")
+        return with_ticker(articles, store.read("stocks")).select("news_id", "ticker", "url", "title", "sentiment")
 
 
 class WeeklySentiment(BatchwiseJob):
@@ -72,8 +97,8 @@ class WeeklySentiment(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str, window_days: int = 7):
         super().__init__(spark, folder)
         self._window_days = window_days
-        self._stories = Table(spark, f"{folder}/stories", STORY_SCHEMA)
-        self._windows = KeyedTable(spark, f"{folder}/windows", _WINDOWS, ["symbol", "window_start"])
+        self._stories = _seen_stories(spark, folder)
+        self._windows = Table(spark, f"{folder}/windows", _WINDOWS, by_month_of("window_start"))
 
     def prepare(self, responses: DataFrame) -> DataFrame:
         return story_deliveries(responses)
@@ -87,12 +112,12 @@ class WeeklySentiment(BatchwiseJob):
             .groupBy("symbol", "window_start")
             .agg(F.count("*").alias("stories"), F.sum("score").alias("score_sum"))
         )
-        updated = (
-            added.unionByName(self._windows.rows_for(added))
-            .groupBy("symbol", "window_start")
-            .agg(F.sum("stories").alias("stories"), F.sum("score_sum").alias("score_sum"))
-        )
-        self._windows.upsert(updated, batch_id)
+
+        def summed(stored: DataFrame) -> DataFrame:
+            windows = stored.unionByName(added).groupBy("symbol", "window_start")
+            return windows.agg(F.sum("stories").alias("stories"), F.sum("score_sum").alias("score_sum"))
+
+        self._windows.update(added, summed, str(batch_id))
 
     def read(self) -> DataFrame:
         average = (F.col("score_sum") / F.col("stories")).alias("avg_sentiment")
@@ -102,9 +127,9 @@ class WeeklySentiment(BatchwiseJob):
 class NewsWithPrices(BatchwiseJob):
     """Joins the news stream to the price stream: each story gets the first close that followed it, per symbol.
 
-    Either side may come first, so the new rows of each meet the remembered rows of the other, for the days in
-    reach. A match only ever gives way to an earlier day or to a newer version of the same day, which the upsert
-    decides by itself.
+    A story waits for a close of each of its symbols on each of the next days. Either side may come first, so the new
+    rows of each meet the remembered rows of the other, in the months that they belong to. A match only ever gives
+    way to an earlier day or to a newer version of the same day.
     """
 
     feeds = ("news_responses", "price_bars")
@@ -112,41 +137,46 @@ class NewsWithPrices(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str, max_days: int = 5):
         super().__init__(spark, folder)
         self._max_days = max_days
-        self._stories = Table(spark, f"{folder}/stories", STORY_SCHEMA)
-        newest_first = [F.desc("fetched_at"), F.desc("ts"), F.desc("close")]
-        best_first = [F.asc("date"), *newest_first]
-        self._closes = KeyedTable(spark, f"{folder}/closes", _CLOSES, ["symbol", "date"], newest_first)
-        self._matches = KeyedTable(spark, f"{folder}/matches", _MATCHES, ["url", "symbol"], best_first)
+        self._stories = _seen_stories(spark, folder)
+        self._waiting = Table(spark, f"{folder}/waiting", _WAITING, by_month_of("date"))
+        self._closes = Table(spark, f"{folder}/closes", _CLOSES, by_month_of("date"))
+        self._matches = Table(spark, f"{folder}/matches", _MATCHES, by_month_of("published_day"))
 
     def prepare(self, responses: DataFrame, bars: DataFrame) -> DataFrame:
         return story_deliveries(responses).unionByName(dated_closes(bars), allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived, is_story = checkpoint(batch), F.isnotnull("url")
-        new_stories, _, (close_days, story_days) = run_together(
+        arrived, is_story, day = checkpoint(batch), F.isnotnull("url"), ["symbol", "date"]
+        waiting, closes = run_together(
             self.spark,
-            lambda: _record_new_stories(self._stories, arrived.where(is_story), batch_id),
-            lambda: self._closes.upsert(arrived.where(~is_story), batch_id),
-            lambda: self._days_in_reach(arrived),
+            lambda: self._remember_stories(arrived.where(is_story), batch_id),
+            lambda: self._remember_closes(arrived.where(~is_story), batch_id),
         )
-        # The few outdated versions of a close can join along: their matches lose in the upsert.
-        closes = self._closes.table.read().where(F.col("date").between(*close_days))
-        new_closes = self._closes.table.read_batch(str(batch_id))
-        stories = self._stories.read().where(F.col("published_day").between(*story_days))
-        self._matches.upsert(self._match(new_stories, closes).union(self._match(stories, new_closes)), batch_id)
+        by_new_stories = waiting.join(self._closes.read(self._closes.touched_by(waiting)), day)
+        by_new_closes = self._waiting.read(self._waiting.touched_by(closes)).join(closes, day)
+        found = checkpoint(by_new_stories.unionByName(by_new_closes))
+
+        def best(stored: DataFrame) -> DataFrame:
+            best_first = [F.asc("date"), F.desc("fetched_at"), F.desc("ts"), F.desc("close")]
+            return first_rows(stored.unionByName(found), ["url", "symbol"], best_first)
+
+        self._matches.update(found, best, str(batch_id))
+        tidy_up(batch_id, self._waiting)
 
     def read(self) -> DataFrame:
         return self._matches.read().select("url", "symbol", "published_day", F.col("date").alias("close_date"), "close")
 
-    def _days_in_reach(self, arrived: DataFrame) -> Row:
-        """The first and last day of the closes that the batch's stories can match, and the same the other way."""
-        return arrived.agg(
-            F.array(F.min("published_day"), F.date_add(F.max("published_day"), self._max_days)).cast("array<string>"),
-            F.array(F.date_sub(F.min("date"), self._max_days), F.max("date")).cast("array<string>"),
-        ).first()
-
-    def _match(self, stories: DataFrame, closes: DataFrame) -> DataFrame:
-        """Every close in the days after a story, by an equi-join on each of those days."""
+    def _remember_stories(self, deliveries: DataFrame, batch_id: int) -> DataFrame:
         days_after = F.sequence(F.date_add("published_day", 1), F.date_add("published_day", self._max_days))
-        mentions = stories.withColumn("symbol", F.explode(F.array_distinct("entities.symbol"))).drop("entities")
-        return mentions.withColumn("date", F.explode(days_after)).join(closes, ["symbol", "date"])
+        waiting = (
+            _record_new_stories(self._stories, deliveries, batch_id)
+            .select("url", "published_day", F.explode(F.array_distinct("entities.symbol")).alias("symbol"))
+            .withColumn("date", F.explode(days_after))
+        )
+        self._waiting.append(waiting, str(batch_id))
+        return waiting
+
+    def _remember_closes(self, bars: DataFrame, batch_id: int) -> DataFrame:
+        closes = checkpoint(newest_closes(bars))
+        self._closes.update(closes, lambda stored: newest_closes(stored.unionByName(closes)), str(batch_id))
+        return closes

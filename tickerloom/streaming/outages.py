@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tickerloom.feeds.responses import RESPONSE_TABLES, across_feeds, open_responses
 from tickerloom.operators.timeline import with_sessions
 from tickerloom.session import checkpoint
+from tickerloom.sources.table import Table, by_hash
 from tickerloom.streaming.job import BatchwiseJob
-from tickerloom.streaming.keyed_table import KeyedTable
 
 MAX_GAP_HOURS = 36
 
@@ -22,6 +22,20 @@ _OUTAGES = (
 )
 
 
+def _with_failures(outages: DataFrame, arrived: DataFrame) -> DataFrame:
+    spans = arrived.unionByName(outages.select(*_KEYS, F.inline("outages")))
+    outage = F.struct(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("failures").alias("failures")
+    )
+    return (
+        with_sessions(spans, _KEYS, "first_at", "last_at", F.lit(dt.timedelta(hours=MAX_GAP_HOURS)))
+        .groupBy(*_KEYS, "session")
+        .agg(outage.alias("outage"))
+        .groupBy(*_KEYS)
+        .agg(F.sort_array(F.collect_list("outage")).alias("outages"))
+    )
+
+
 class FeedOutages(BatchwiseJob):
     """Groups the failed responses of each feed and symbol into outages; a late failure can join two of them.
 
@@ -33,7 +47,7 @@ class FeedOutages(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._outages = KeyedTable(spark, f"{folder}/outages", _OUTAGES, _KEYS)
+        self._outages = Table(spark, f"{folder}/outages", _OUTAGES, by_hash("symbol"))
 
     def prepare(self, *responses: DataFrame) -> DataFrame:
         opened = across_feeds(dict(zip(RESPONSE_TABLES, responses, strict=True)), open_responses)
@@ -44,18 +58,7 @@ class FeedOutages(BatchwiseJob):
             F.min("fetched_at").alias("first_at"), F.max("fetched_at").alias("last_at"), F.count("*").alias("failures")
         )
         arrived = checkpoint(daily.drop("day"))
-        spans = arrived.unionByName(self._outages.rows_for(arrived).select(*_KEYS, F.inline("outages")))
-        outage = F.struct(
-            F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("failures").alias("failures")
-        )
-        merged = (
-            with_sessions(spans, _KEYS, "first_at", "last_at", F.lit(dt.timedelta(hours=MAX_GAP_HOURS)))
-            .groupBy(*_KEYS, "session")
-            .agg(outage.alias("outage"))
-            .groupBy(*_KEYS)
-            .agg(F.sort_array(F.collect_list("outage")).alias("outages"))
-        )
-        self._outages.upsert(merged, batch_id)
+        self._outages.update(arrived, lambda stored: _with_failures(stored, arrived), str(batch_id))
 
     def read(self) -> DataFrame:
         return self._outages.read().select(*_KEYS, F.inline("outages"))

@@ -11,8 +11,8 @@ from tickerloom.feeds.responses import select_watchlist
 from tickerloom.operators.top_rows import first_rows
 from tickerloom.session import checkpoint, run_together
 from tickerloom.sources import Store
-from tickerloom.streaming.job import BatchwiseJob
-from tickerloom.streaming.keyed_table import KeyedTable
+from tickerloom.sources.table import Table, by_hash, by_month
+from tickerloom.streaming.job import BatchwiseJob, tidy_up
 
 _BARS = (
     "symbol STRING, date INT, fetched_at TIMESTAMP_NTZ, ts TIMESTAMP_NTZ, "
@@ -33,18 +33,24 @@ class PriceIngest(BatchwiseJob):
         super().__init__(spark, folder)
         self.store = Store(spark, folder)
         self._watchlist = watchlist
-        newest_first = [F.desc_nulls_last(name) for name in BAR_PRECEDENCE]
-        self._bars = KeyedTable(spark, f"{folder}/bars", _BARS, ["symbol", "date"], newest_first)
+        self._bars = Table(spark, f"{folder}/bars", _BARS, by_month("date"))
 
     def prepare(self, bars: DataFrame) -> DataFrame:
         return select_watchlist(bars, self._watchlist)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        arrived = project_ohlc(batch.where(F.isnotnull("ts")))
+
+        def newest(stored: DataFrame) -> DataFrame:
+            newest_first = [F.desc_nulls_last(name) for name in BAR_PRECEDENCE]
+            return first_rows(stored.unionByName(arrived), ["symbol", "date"], newest_first)
+
         run_together(
             self.spark,
-            lambda: self._bars.upsert(project_ohlc(batch.where(F.isnotnull("ts"))), batch_id),
+            lambda: self._bars.update(arrived, newest, str(batch_id)),
             lambda: self.store.set_aside(undated_bars(batch), "prices", str(batch_id)),
         )
+        tidy_up(batch_id, self.store.quarantine)
 
     def read(self) -> DataFrame:
         return self._bars.read().drop("ts")
@@ -62,14 +68,20 @@ class MovingAverage(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str, days: int = TREND_ROWS):
         super().__init__(spark, folder)
         self._days = days
-        self._averages = KeyedTable(spark, f"{folder}/averages", _AVERAGES, ["symbol"])
+        self._averages = Table(spark, f"{folder}/averages", _AVERAGES, by_hash("symbol"))
 
     def prepare(self, bars: DataFrame) -> DataFrame:
         return dated_closes(bars)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = checkpoint(self._latest_days(batch))
-        remembered = self._averages.rows_for(arrived).select("symbol", F.inline("recent"))
+        self._averages.update(arrived, lambda stored: self._with_closes(stored, arrived), str(batch_id))
+
+    def read(self) -> DataFrame:
+        return self._averages.read().drop("recent")
+
+    def _with_closes(self, averages: DataFrame, arrived: DataFrame) -> DataFrame:
+        remembered = averages.select("symbol", F.inline("recent"))
         latest_first = F.sort_array(F.collect_list(F.struct("date", "fetched_at", "ts", "close")), asc=False)
         merged = self._latest_days(arrived.unionByName(remembered).repartition("symbol"))
         recent = F.col("recent")
@@ -79,10 +91,7 @@ class MovingAverage(BatchwiseJob):
             "last_close": recent[0]["close"],
             "moving_avg": F.when(F.array_size(recent) == self._days, close_sum / self._days),
         }
-        self._averages.upsert(merged.groupBy("symbol").agg(latest_first.alias("recent")).withColumns(figures), batch_id)
-
-    def read(self) -> DataFrame:
-        return self._averages.read().drop("recent")
+        return merged.groupBy("symbol").agg(latest_first.alias("recent")).withColumns(figures)
 
     def _latest_days(self, closes: DataFrame) -> DataFrame:
         return first_rows(newest_closes(closes), ["symbol"], [F.desc("date")], self._days)

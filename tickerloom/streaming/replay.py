@@ -43,6 +43,6 @@ def replay(job: StreamJob, archive: Feeds, inbox: str, instalments: int = 3) ->
         for feed in job.feeds:
             waiting = f"{inbox}/_{run}/{feed}/instalment={index}"
             if files.exists(waiting):
-                files.publish(waiting, f"{inbox}/{feed}/{run}-{index}")
+                files.move(waiting, f"{inbox}/{feed}/{run}-{index}")
         job.start(*streams).awaitTermination()
     return job.read()
