@@ -54,6 +54,7 @@ def _statistics(text: Column) -> Column:
             "word_chars": F.length(F.concat_ws("", words)),
             "n_dup_lines": bind(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
             "n_repeat_words": F.when(F.size(words) > WINDOW_WORDS, bind(windows, _words_in_repeats)).otherwise(0),
+            "n_doubled_words": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
             "n_lines": F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"))) + 1,
             **{name: F.regexp_count(text, F.lit(members)) for name, members in _CHARACTER_CLASSES.items()},
         }
@@ -77,6 +78,7 @@ def _features() -> dict[str, Column]:
         "digit_share": ratio("n_digits", "word_chars"),
         "marks_per_word": ratio("n_marks", "n_words"),
         "repeated_word_share": ratio("n_repeat_words", "n_words"),
+        "doubled_word_share": ratio("n_doubled_words", "n_words"),
         "repeated_line_share": ratio("n_dup_lines", "n_lines"),
         "mean_word_length": ratio("word_chars", "n_words"),
         "words_per_line": ratio("n_words", "n_lines"),
