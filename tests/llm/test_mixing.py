@@ -83,6 +83,11 @@ def test_overlapping_sources_meet_their_quotas_under_any_partitioning(spark):
     assert sorted(rows_of(mix_sources(docs, quotas, seed=1)), key=str) != sorted(mix, key=str)
 
 
+def test_a_quota_is_overshot_if_that_comes_nearer(spark):
+    mix = mix_sources(sized(spark, [(1, 100, "a"), (2, 100, "b"), (3, 100, "c")]), {"a": 190, "b": 140, "c": 390})
+    assert_rows(mix.select("doc_id", "copies"), [(1, 2), (2, 1), (3, 3)])
+
+
 def test_empty_input_and_too_many_patterns(spark):
     assert_rows(mix_sources(sized(spark, []), {"a": 5}), [])
     with pytest.raises(ValueError, match="over 1 combinations"):

@@ -57,12 +57,21 @@ def _lots(sizes: Mapping[Pattern, int], flows: Mapping[tuple[Pattern, Source], i
 def _top_ups(drawn: DataFrame) -> DataFrame:
     """Per `lot`, the offsets of documents that fill the room left where its last, partial pass breaks off.
 
-    The next documents in seeded order are taken if they fit, so one long document doesn't leave a wide gap.
+    The next documents in seeded order are taken if they fit, so one long document doesn't leave a wide gap. The
+    shortest of the others follows if overshooting comes nearer than stopping.
     """
 
-    def take_if_it_fits(state: Column, doc: Column) -> Column:
+    def take_if(fits: Column, state: Column, doc: Column) -> Column:
         room, picked = state["room"] - doc["size"], F.array_append(state["picked"], doc["offset"])
-        return F.when(room >= 0, F.struct(room.alias("room"), picked.alias("picked"))).otherwise(state)
+        return F.when(fits, F.struct(room.alias("room"), picked.alias("picked"))).otherwise(state)
+
+    def fill(state: Column, doc: Column) -> Column:
+        return take_if(doc["size"] <= state["room"], state, doc)
+
+    def round_off(state: Column) -> Column:
+        others = F.filter(queue, lambda doc: ~F.array_contains(state["picked"], doc["offset"]))
+        shortest = F.array_min(F.transform(others, lambda doc: F.struct(doc["size"].alias("size"), doc.alias("doc"))))
+        return take_if(shortest["size"] < 2 * state["room"], state, shortest["doc"])["picked"]
 
     queue = F.col("queue")
     start = F.struct(queue[0]["room"].alias("room"), F.array().cast("array<long>").alias("picked"))
@@ -72,7 +81,7 @@ def _top_ups(drawn: DataFrame) -> DataFrame:
         .where(F.col("turn") <= _TOP_UP_DOCUMENTS)
         .groupBy("lot")
         .agg(F.sort_array(F.collect_list(F.struct("offset", "size", "room"))).alias("queue"))
-        .select("lot", F.aggregate(queue, start, take_if_it_fits)["picked"].alias("top_ups"))
+        .select("lot", F.aggregate(queue, start, fill, round_off).alias("top_ups"))
     )
 
 
