@@ -75,7 +75,7 @@ def test_each_kind_of_junk_gets_a_rule_of_its_own(spark):
     # The junk is made up by decorating clean text with symbols, and by saying each of its words five times.
     clean = [prose(seed, 40 + seed) for seed in range(60)]
     junk = [text.replace(" ", " | ") for text in clean[:15]]
-    junk += [" ".join(word for word in text.split()[:12] for _ in range(5)) for text in clean[:10]]
+    junk += [" ".join(word for word in text.split()[:9] for _ in range(5)) for text in clean[:10]]
     docs = documents(spark, enumerate(clean + junk))
     rules = learn_quality_rules(docs, frame(spark, LABELS, [(number, int(number < 60)) for number in range(85)]))
     assert [len(rule.conditions) for rule in rules] == [1, 1]

@@ -86,7 +86,8 @@ def learn_rules(
 
     Each rule is grown on two thirds of the rows that no earlier rule covers, and cut back to the length that does
     best on the other third. It is accepted if it isn't mostly wrong there, and is right for `min_rows` and for
-    `min_precision` of all it covers. Without both kinds of rows there are no rules.
+    `min_precision` of all it covers. Conditions that later ones have made needless are then dropped. Without both
+    kinds of rows there are no rules.
     """
     random, rules, failures = np.random.default_rng(seed), [], 0
     uncovered = np.arange(len(wanted))
@@ -97,16 +98,22 @@ def learn_rules(
     def net_hits(rule: Rule, rows: np.ndarray) -> int:
         return int(np.where(outcomes(rule, rows), 1, -1).sum())
 
+    def is_sound(rule: Rule) -> bool:
+        right = outcomes(rule, uncovered)
+        return right.sum() >= max(min_rows, min_precision * len(right))
+
+    def simplified(rule: Rule) -> Rule:
+        for condition in rule.conditions:
+            shorter = Rule(tuple(other for other in rule.conditions if other != condition))
+            if shorter.conditions and net_hits(shorter, uncovered) >= net_hits(rule, uncovered) and is_sound(shorter):
+                rule = shorter
+        return rule
+
     while failures < _FAILED_SPLITS and wanted[uncovered].sum() >= min_rows:
         growing, pruning = np.split(random.permutation(uncovered), [round(len(uncovered) * _GROWING_SHARE)])
-        sound = [
-            rule
-            for rule in _grow(features, wanted, growing)
-            if (right := outcomes(rule, uncovered)).sum() >= max(min_rows, min_precision * len(right))
-            and net_hits(rule, pruning) >= 0
-        ]
+        sound = [rule for rule in _grow(features, wanted, growing) if is_sound(rule) and net_hits(rule, pruning) >= 0]
         if sound:
-            rules.append(max(sound, key=lambda rule: net_hits(rule, pruning)))
+            rules.append(simplified(max(sound, key=lambda rule: net_hits(rule, pruning))))
             uncovered = uncovered[~rules[-1].holds(features)[uncovered]]
         else:
             failures += 1
