@@ -89,6 +89,8 @@ def test_awkward_pages(spark):
     expected = [*((None, *CLASHING_COLUMNS, text) for _, text in cases), *[(1, *CLASHING_COLUMNS, "twice")] * 2]
     assert_rows(extract_main_text(pages), expected)
     assert_rows(extract_main_text(pages.limit(0)), [])
+    # The second byte is invalid UTF-8 on purpose.
+    assert_rows(extract_main_text(spark.sql("SELECT string(X'61FF62') AS html")), [("a\ufffdb",)])
 
 
 def test_the_query_returns_the_article_elements(spark, small_market):

@@ -108,6 +108,12 @@ def test_tables_without_text(spark, rows):
     assert_rows(scan_secrets(documents(spark, rows)), [(doc_id, []) for doc_id, _ in rows])
 
 
+def test_a_corrupt_byte_counts_as_one_character(spark):
+    # The first byte is invalid UTF-8 on purpose.
+    docs = spark.sql(f"SELECT 1 AS doc_id, string(X'FF') || '{SAMPLES['access']}' AS text")
+    assert_rows(scan_secrets(docs), [(1, [{"kind": "access", "start": 1, "end": 19}])])
+
+
 def test_the_query_equals_a_full_scan(spark, small_market):
     def joined(spans: list[dict]) -> str:
         return ",".join("{kind}:{start}:{end}".format(**span) for span in spans)

@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickerloom.llm.html_blocks import Block, Element, read_page
 from tickerloom.llm.text_arrays import text_chunks
@@ -120,9 +121,9 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
     Pages are read where they lie, with no shuffle, in time that is linear in their length however broken the markup
     is. Null html, or a page with nothing but furniture, gives an empty text. Rows are independent, so repeated ones
-    repeat. Other columns pass through, but an existing `text` is replaced.
+    repeat. Other columns pass through, but an existing `text` is replaced. Bytes that aren't UTF-8 become U+FFFD.
     """
-    pages = pages.drop("text")
+    pages = pages.drop("text").withColumn("html", F.make_valid_utf8("html"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, _CHUNK_BYTES, "html"):

@@ -63,7 +63,7 @@ def scan_secrets(
     on all if it has no mandatory trigram. Pass the `index` of an earlier `build_trigram_index(docs)` to reuse it.
 
     A null text is empty. Spans always come from the row's own text, even if its id is null or repeated. Other
-    columns are ignored.
+    columns are ignored. Bytes that aren't UTF-8 count as U+FFFD.
     """
     queries = {number: trigram_query(rule.pattern) for number, rule in enumerate(rules)}
     everywhere = [number for number, query in queries.items() if query == ANY_TEXT]
@@ -87,7 +87,8 @@ def scan_secrets(
             yield pa.record_batch([chunk["doc_id"], pa.array(spans, pa.list_(span))], ["doc_id", "spans"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    texts = sparse_join(docs.select("doc_id", "text"), materialize(candidates), ["doc_id"], "left")
+    texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    texts = sparse_join(texts, materialize(candidates), ["doc_id"], "left")
     return texts.mapInArrow(verify, f"doc_id {id_type}, spans array<struct<kind: string, start: long, end: long>>")
 
 
