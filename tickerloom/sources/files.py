@@ -58,9 +58,10 @@ class Files:
         self.move(draft, path)
 
     def move(self, source: str, target: str) -> None:
-        """Give a file or folder a new name, which must not be taken."""
+        """Give a file or folder a new name, which must not be taken. A move that has been made already is no error."""
         self._system.mkdirs(self._path(target).getParent())
-        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
+        renamed = not self.exists(target) and self._system.rename(self._path(source), self._path(target))
+        if not renamed and (self.exists(source) or not self.exists(target)):
             raise FileExistsError(f"Cannot move to {target}; is another job writing to the same folder?")
 
     def move_contents(self, source: str, target: str) -> None:

@@ -216,7 +216,7 @@ class Table:
                 self._files.move(self.path + part, kept)
         if marker.draft:
             self._files.move_contents(f"{self._work}/{marker.draft}", self.path)
-        if previous := self._read_marker("latest"):
+        if (previous := self._read_marker("latest")) and previous != marker:
             self._files.move(f"{self._work}/latest.json", f"{self._work}/done/{quote(previous.batch, safe='')}.json")
         self._files.move(f"{self._work}/pending.json", f"{self._work}/latest.json")
 
