@@ -36,6 +36,17 @@ def test_from_feeds_to_report(spark, tmp_path, capsys):
     assert " - A: Sentiment Score = 0.5\n" in report
 
 
+def test_stores_are_merged_folded_and_archived(spark, tmp_path):
+    store = write_folder(tmp_path / "store", stocks=[(1, "A")], watchlist=[(1, "A")])
+    other = write_folder(tmp_path / "other", stocks=[(1, "GONE"), (2, "a")], dividends=[(1, 1, 0, 5), (2, 2, 0, 7)])
+    cli.main(["merge", store, other])
+    cli.main(["fold-tickers", store])
+    cli.main(["archive", store, store, str(tmp_path / "archive")])
+    for folder, expected in ((store, ("A", 7)), (tmp_path / "archive", ("GONE", 5))):
+        stocks, dividends = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("stocks", "dividends"))
+        assert_rows(stocks.join(dividends, "stock_id", "outer").select("ticker", "dividend"), [expected])
+
+
 def test_a_stream_works_off_its_inbox(spark, tmp_path):
     for number, day in enumerate(DAYS[:2]):
         write_rows(tmp_path / "inbox" / "price_bars" / f"{number}.parquet", "price_bars", [bar("A", day, 1.0 + number)])
