@@ -1,4 +1,4 @@
-"""A join and a running total that stay cheap on wide rows and even on hot keys."""
+"""Joins and a running total that stay cheap on wide rows and even on hot keys."""
 
 from __future__ import annotations
 
@@ -19,6 +19,15 @@ def join_null_safe(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     return joined.select("_rows.*", *(f"_lookup.{name}" for name in added))
 
 
+def join_group_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
+    """Join rows to an aggregate over their groups, in a form whose hot keys adaptive execution splits.
+
+    It splits only joins that shuffle both sides themselves. A plain join would reuse the aggregate's partitioning,
+    but a null-safe key is a new expression.
+    """
+    return join_null_safe(rows, totals, [key])
+
+
 def sieve(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows that may have a partner in `lookup`, and those that certainly have none. No row is shuffled.
 

@@ -21,9 +21,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickerloom.llm.expressions import or_empty, wide_hash
-from tickerloom.llm.frames import sieve, sparse_join
+from tickerloom.llm.frames import join_group_totals, sieve, sparse_join
 from tickerloom.llm.shingles import shingle_sets
 from tickerloom.llm.text_arrays import offsets_of, ranges, text_chunks
 from tickerloom.operators.components import connected_components
@@ -75,7 +76,7 @@ def _unlinked_texts(texts: DataFrame, width: int, threshold: Fraction) -> DataFr
 
 
 def _cut_into_segments(texts: DataFrame, width: int, fragments: int) -> DataFrame:
-    """Per `node`: its set's `size`, its `segments`, and a `parity` bit for each of 1,024 classes of n-grams."""
+    """Replace `text` by its set's `size`, its `segments`, and a `parity` bit for each of 1,024 classes of n-grams."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, _CHUNK_BYTES):
@@ -87,10 +88,12 @@ def _cut_into_segments(texts: DataFrame, width: int, fragments: int) -> DataFram
             np.bitwise_xor.at(parity, owner * _PARITY_WORDS + (grams >> 6) % _PARITY_WORDS, 1 << (grams & 63))
             segments = pa.ListArray.from_arrays(offsets_of(lengths), grams)
             segments = pa.ListArray.from_arrays(bounds * fragments, segments)
-            columns = [chunk["node"], sizes, pa.ListArray.from_arrays(bounds * _PARITY_WORDS, parity), segments]
-            yield pa.record_batch(columns, ["node", "size", "parity", "segments"])
+            added = [sizes, pa.ListArray.from_arrays(bounds * _PARITY_WORDS, parity), segments]
+            yield pa.record_batch([*chunk.drop_columns("text").columns, *added], schema.names)
 
-    return texts.mapInArrow(cut, "node long, size long, parity array<long>, segments array<array<long>>")
+    new_fields = StructType.fromDDL("size long, parity array<long>, segments array<array<long>>")
+    schema = StructType([*texts.drop("text").schema, *new_fields])
+    return texts.mapInArrow(cut, schema)
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -101,7 +104,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFram
     own = sparse_join(sets, pairs, ["node"], "inner").select("node", "other", "size", segments)
     partners, _ = sieve(sets, pairs.select(F.col("other").alias("node")), ["node"])
     others = partners.select("node", "size", segments)
-    return materialize(
+    return (
         own.join(others.toDF("other", "other_size", "fragment", "other_grams"), ["other", "fragment"])
         .groupBy("node", "other", (F.col("size") + F.col("other_size")).alias("both_sizes"))
         .agg(F.sum(F.size(F.array_intersect("grams", "other_grams"))).alias("overlap"))
@@ -135,8 +138,9 @@ def _may_join_classes() -> Column:
 def _hub_pairs(entries: DataFrame) -> DataFrame:
     """Each entry with the hub of its list: the outsider with the smallest share of rarer n-grams."""
     candidate = F.struct((F.col("reach") / F.col("size")).alias("centrality"), "node", "size", "reach", "label")
-    hubs = materialize(entries.where("outsider").groupBy("gram").agg(F.max(candidate).alias("partner")))
-    return entries.join(hubs, "gram").where(_may_join_classes()).withColumn("other", F.col("partner.node"))
+    hubs = entries.where("outsider").groupBy("gram").agg(F.max(candidate).alias("partner"))
+    pairs = join_group_totals(entries, hubs, "gram").where(_may_join_classes())
+    return pairs.withColumn("other", F.col("partner.node"))
 
 
 def _open_entries(entries: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -144,8 +148,7 @@ def _open_entries(entries: DataFrame, leaders: DataFrame) -> DataFrame:
     labelled = entries.join(leaders, "node", "left").select(
         "gram", "node", "size", "reach", F.coalesce("leader", "node").alias("label")
     )
-    labelled = materialize(labelled)
-    lists = materialize(
+    lists = (
         labelled.groupBy("gram", "label")
         .agg(F.count("*").alias("length"), F.min("size").alias("smallest"))
         .groupBy("gram")
@@ -158,7 +161,7 @@ def _open_entries(entries: DataFrame, leaders: DataFrame) -> DataFrame:
         .where(F.col("main_length") < F.col("length"))
     )
     return materialize(
-        labelled.join(lists, "gram")
+        join_group_totals(labelled, lists, "gram")
         .where(F.col("reach") >= F.col("smallest"))
         .select(*labelled.columns, "length", (F.col("label") != F.col("main_label")).alias("outsider"))
     )
@@ -190,19 +193,21 @@ def _remaining_pairs(entries: DataFrame, sets: DataFrame, threshold: Fraction) -
 def _link_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The `leader` of every `node` that has a link. New hubs are tried while they halve the comparisons left."""
     entries = _list_entries(sets, threshold).withColumns({"label": F.col("node"), "outsider": F.lit(True)})
-    links, left_before = None, math.inf
+    leaders, left_before = None, math.inf
+
+    def with_links_among(pairs: DataFrame) -> DataFrame:
+        links = _confirm(pairs, sets, threshold)
+        return connected_components(links if leaders is None else leaders.union(links))
+
     while True:
-        found = _confirm(_hub_pairs(entries), sets, threshold)
-        links = found if links is None else links.union(found)
-        leaders = connected_components(links)
+        leaders = with_links_among(_hub_pairs(entries))
         entries = _open_entries(entries, leaders)
         left, longest = entries.where("outsider").agg(F.sum(F.col("length").cast("double")), F.max("length")).first()
         if left is None:
             return leaders
         if longest <= SLICE_ROWS or 2 * left > left_before:
-            break
+            return with_links_among(_remaining_pairs(entries, sets, threshold))
         left_before = left
-    return connected_components(links.union(_confirm(_remaining_pairs(entries, sets, threshold), sets, threshold)))
 
 
 def similarity_classes(
@@ -228,23 +233,16 @@ def similarity_classes(
         .join(_unlinked_texts(keyed, shingle_words, exact_threshold), _TEXT_KEY, "left")
         .withColumn("node", F.monotonically_increasing_id())
     )
-    unsettled = sparse_join(keyed, texts.where(F.col("size").isNull()), ["doc_id", *_TEXT_KEY], "inner")
-    sets = materialize(_cut_into_segments(unsettled.select("node", "text").distinct(), shingle_words, fragments))
-
-    leaders = _link_sets(sets, exact_threshold)
-    outcomes = sets.select("node", F.col("size").alias("n_shingles")).join(leaders, "node", "left")
-    classed = materialize(
-        texts.join(outcomes, "node", "left").select(
-            *_TEXT_KEY,
-            "doc_id",
-            F.coalesce("n_shingles", "size").alias("n_shingles"),
-            F.coalesce("leader", "node").alias("leader"),
-        )
-    )
-    names = materialize(classed.groupBy("leader").agg(F.min("doc_id").alias("component_id")))
-    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    named = classed.drop("doc_id").join(names, "leader")
-    return members.join(named, _TEXT_KEY).select("doc_id", "n_shingles", component.alias("component_id"))
+    unsettled = sparse_join(keyed, texts.where(F.isnull("size")).drop("size"), ["doc_id", *_TEXT_KEY], "inner")
+    sets = materialize(_cut_into_segments(unsettled.distinct(), shingle_words, fragments))
+
+    classed = sets.join(_link_sets(sets, exact_threshold), "node", "left")
+    classed = classed.select(*_TEXT_KEY, "size", "doc_id", F.coalesce("leader", "node").alias("leader"))
+    names = classed.groupBy("leader").agg(F.min("doc_id").alias("component_id"))
+    linked = join_group_totals(classed, names, "leader").select(*_TEXT_KEY, "size", "component_id")
+    named = linked.union(texts.where(F.isnotnull("size")).select(*_TEXT_KEY, "size", "doc_id"))
+    component = F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
+    return members.join(named, _TEXT_KEY).select("doc_id", F.col("size").alias("n_shingles"), component)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
