@@ -44,7 +44,7 @@ def _spare_grams(size: np.ndarray | Column) -> np.ndarray | Column:
 
 
 def _unlinked_texts(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """The key and set `size` of texts that provably link with no other text, found from a part of their n-grams.
+    """Half the key and the set `size` of texts that provably link with no other, found from some of their n-grams.
 
     A set's probe is its first n-grams in a fixed order: as many as a linked set may lack, plus spare ones. The
     probes of linked sets then share at least as many n-grams as the smaller one has spare. Long n-grams come first,
@@ -56,20 +56,20 @@ def _unlinked_texts(texts: DataFrame, width: int, threshold: Fraction) -> DataFr
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             grams, sizes = shingle_sets(chunk["text"], width, longest_first=True)
             lengths = np.minimum(sizes, sizes * (whole - share) // whole + _spare_grams(sizes))
-            owners = [np.repeat(column, lengths) for column in (*(chunk[key].to_numpy() for key in _TEXT_KEY), sizes)]
+            owners = [np.repeat(column, lengths) for column in (chunk["text_a"].to_numpy(), sizes)]
             probes = grams[ranges(offsets_of(sizes)[:-1], lengths)].view(np.int64)
-            yield pa.record_batch([probes, *owners], ["gram", *_TEXT_KEY, "size"])
+            yield pa.record_batch([probes, *owners], ["gram", "text_a", "size"])
 
     size = F.col("size")
     may_lack = F.expr(f"size * {whole - share} div {whole}")
     return (
-        texts.select(*_TEXT_KEY, "text")
-        .mapInArrow(probe, "gram long, text_a long, text_b long, size long")
+        texts.select("text_a", "text")
+        .mapInArrow(probe, "gram long, text_a long, size long")
         .groupBy("gram")
-        .agg(*(F.min(name).alias(name) for name in (*_TEXT_KEY, "size")), F.max("text_a").alias("last_owner"))
+        .agg(F.min("text_a").alias("text_a"), F.max("text_a").alias("last_owner"), F.min(size).alias("size"))
         .where(F.col("text_a") == F.col("last_owner"))
-        .groupBy(*_TEXT_KEY, "size")
-        .count()
+        .groupBy("text_a")
+        .agg(F.min(size).alias("size"), F.count("*").alias("count"))
         .where(F.col("count") > may_lack + _spare_grams(size) - _spare_grams(size - may_lack))
         .drop("count")
     )
@@ -230,11 +230,13 @@ def similarity_classes(
     texts = materialize(
         members.groupBy(*_TEXT_KEY)
         .agg(F.min("doc_id").alias("doc_id"))
-        .join(_unlinked_texts(keyed, shingle_words, exact_threshold), _TEXT_KEY, "left")
+        .join(_unlinked_texts(keyed, shingle_words, exact_threshold), "text_a", "left")
+        .withColumn("size", F.when(F.count("*").over(Window.partitionBy("text_a")) == 1, F.col("size")))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    unsettled = sparse_join(keyed, texts.where(F.isnull("size")).drop("size"), ["doc_id", *_TEXT_KEY], "inner")
-    sets = materialize(_cut_into_segments(unsettled.distinct(), shingle_words, fragments))
+    unsettled = texts.where(F.isnull("size")).drop("size")
+    fetched = sieve(keyed, unsettled, members.columns)[0].drop("doc_id").dropDuplicates(_TEXT_KEY)
+    sets = materialize(_cut_into_segments(fetched.join(unsettled, _TEXT_KEY), shingle_words, fragments))
 
     classed = sets.join(_link_sets(sets, exact_threshold), "node", "left")
     classed = classed.select(*_TEXT_KEY, "size", "doc_id", F.coalesce("leader", "node").alias("leader"))
