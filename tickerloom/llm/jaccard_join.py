@@ -7,7 +7,7 @@ which pairs need that count:
 1. Equal texts become one set.
 2. A text is set aside if too many of its n-grams occur nowhere else.
 3. Linked sets must share one of their rarest n-grams, so each set enters a list for each of those.
-4. The members of a list are paired with one hub, which joins a group of near copies with one pair per member.
+4. Each set is paired with a central member of its lists, which joins a group of near copies with a pair per member.
 5. Members of a list that are still in different classes are paired if their sizes and parity sketches allow a link.
 """
 
@@ -97,9 +97,9 @@ def _cut_into_segments(texts: DataFrame, width: int, fragments: int) -> DataFram
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs (node, other) whose partial overlaps, summed over the fragments, reach the threshold."""
+    """Of distinct pairs (node, other), those whose partial overlaps, summed over the fragments, reach the threshold."""
     share, whole = threshold.as_integer_ratio()
-    pairs = materialize(pairs.select("node", "other").distinct())
+    pairs = materialize(pairs)
     segments = F.posexplode("segments").alias("fragment", "grams")
     own = sparse_join(sets, pairs, ["node"], "inner").select("node", "other", "size", segments)
     partners, _ = sieve(sets, pairs.select(F.col("other").alias("node")), ["node"])
@@ -136,11 +136,21 @@ def _may_join_classes() -> Column:
 
 
 def _hub_pairs(entries: DataFrame) -> DataFrame:
-    """Each entry with the hub of its list: the outsider with the smallest share of rarer n-grams."""
-    candidate = F.struct((F.col("reach") / F.col("size")).alias("centrality"), "node", "size", "reach", "label")
-    hubs = entries.where("outsider").groupBy("gram").agg(F.max(candidate).alias("partner"))
-    pairs = join_group_totals(entries, hubs, "gram").where(_may_join_classes())
-    return pairs.withColumn("other", F.col("partner.node"))
+    """Each outsider with two hubs at most: the most central outsider and the most central insider of its lists.
+
+    A set is the more central the smaller its share of n-grams that are rarer than the list's.
+    """
+    centrality = (F.col("reach") / F.col("size")).alias("centrality")
+    candidate = F.struct(centrality, "node", "size", "reach", "label", "outsider")
+    hubs = entries.groupBy("gram", "outsider").agg(F.max(candidate).alias("partner")).drop("outsider")
+    best = (F.max(F.when(F.col("partner.outsider") == kind, F.col("partner")))["node"] for kind in (True, False))
+    return (
+        join_group_totals(entries.where("outsider"), hubs, "gram")
+        .where(_may_join_classes())
+        .groupBy("node")
+        .agg(F.array_distinct(F.array_compact(F.array(*best))).alias("hubs"))
+        .select("node", F.explode("hubs").alias("other"))
+    )
 
 
 def _open_entries(entries: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -186,7 +196,8 @@ def _remaining_pairs(entries: DataFrame, sets: DataFrame, threshold: Fraction) -
         outsiders.join(members, ["gram", "slice"])
         .where(_may_join_classes() & (~F.col("partner.outsider") | (F.col("node") < F.col("partner.node"))))
         .where((share + whole) * differing <= (whole - share) * (F.col("size") + F.col("partner.size")))
-        .withColumn("other", F.col("partner.node"))
+        .select("node", F.col("partner.node").alias("other"))
+        .distinct()
     )
 
 
