@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame
 from tickerloom.llm import frames
-from tickerloom.llm.frames import sparse_join, totals_before
+from tickerloom.llm.frames import sparse_join, totals_before, with_label
 
 
 @pytest.mark.parametrize("sieve_words", [1, frames.SIEVE_WORDS])
@@ -21,6 +21,15 @@ def test_a_sparse_join_is_exact_however_full_its_filter(spark, monkeypatch, siev
     assert sparse_join(rows, lookup, ["key"], "inner").count() == sum(key in partners for key in keys)
 
 
+@pytest.mark.parametrize("sieve_words", [4, frames.SIEVE_WORDS])
+def test_labels_are_exact_however_full_their_filters(spark, monkeypatch, sieve_words):
+    monkeypatch.setattr(frames, "SIEVE_WORDS", sieve_words)
+    labels = {None: 3, **{key: key % 3 for key in range(300)}}
+    rows = frame(spark, "key BIGINT, copies STRING", [(key, "kept") for key in [7, *labels]])
+    labelled = with_label(rows, frame(spark, "key BIGINT, copies INT", labels.items()), "key", "copies", range(5))
+    assert_rows(labelled.select("row.*", "copies"), [(key, "kept", labels[key]) for key in [7, *labels]])
+
+
 def test_totals_carry_over_blocks_but_not_over_groups(spark):
     rows = frame(spark, "g STRING, block INT, n INT", [(group, n // 4, n) for group in "ab" for n in range(1, 11)])
     totals = totals_before(rows, "g", "block", ["n"], {"before": F.col("n")}).select("g", "n", "before")

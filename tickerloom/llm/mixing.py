@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.llm.expressions import constant_table
-from tickerloom.llm.frames import join_null_safe, totals_before
+from tickerloom.llm.frames import totals_before, with_label
 from tickerloom.llm.mixing_flow import Pattern, Source, route_words
 from tickerloom.session import materialize
 
@@ -128,7 +128,11 @@ def mix_sources(
 
 
 def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """Each row of `docs`, with all its columns, as often as the `mix` takes it. A shared id takes its highest count."""
-    wanted = mix.where(F.col("copies") > 0).groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    taken = join_null_safe(docs.select("doc_id", F.struct("*").alias("row")), materialize(wanted), ["doc_id"])
-    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    """Each row of `docs`, with all its columns, as often as the whole `mix` of those documents takes it.
+
+    Rows that share an id all get its highest count.
+    """
+    counts = materialize(mix.groupBy("doc_id").agg(F.max("copies").alias("copies")))
+    most = counts.agg(F.max("copies")).first()[0] or 0
+    labelled = with_label(docs, counts, "doc_id", "copies", range(most + 1))
+    return labelled.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
