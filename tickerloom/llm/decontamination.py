@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickerloom.llm.frames import join_null_safe, sparse_join
 from tickerloom.llm.postings import index_segments, pack_postings, split_directory, unpack_postings
 from tickerloom.llm.text_arrays import LETTERS_AND_DIGITS, find_words, offsets_of, ranges, slices_within
-from tickerloom.session import materialize
+from tickerloom.session import checkpoint, materialize
 
 SEGMENT_BYTES = 4 << 20
 TEST_BLOCK_BYTES = 1 << 20
@@ -188,6 +188,10 @@ def contamination_report(index: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window_words: int = 10, slop: int = 0) -> DataFrame:
-    """The rows of `docs`, with all their columns, under whose `doc_id` no window of a test item occurs."""
-    matches = find_matches(build_positional_index(docs), items, window_words, slop)
+    """The rows of `docs`, with all their columns, under whose `doc_id` no window of a test item occurs.
+
+    The index is needed only once, so it is stored as a checkpoint, which Spark can clean up.
+    """
+    index = checkpoint(index_segments(docs.select("doc_id", "text"), _invert_words, "string", SEGMENT_BYTES))
+    matches = find_matches(index, items, window_words, slop)
     return sparse_join(docs, materialize(matches.select("doc_id").distinct()), ["doc_id"], "left_anti")
