@@ -60,7 +60,7 @@ def test_every_stage_takes_awkward_rows_as_its_own_input(spark, tmp_path):
     )
     everything = ids_of(docs)
     assert quality == Counter([9, None, 20, 20])
-    assert everything - distinct == Counter([5])
+    assert everything - distinct == Counter([5, 20])
     assert everything - unleaked == Counter([3])
     assert mixed == sharded == everything
 

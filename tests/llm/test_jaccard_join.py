@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import AWKWARD_TEXTS, ascii_lower, documents, prose, table_rows, words_of
 from tests.support import assert_rows
 from tickerloom.llm import jaccard_join, queries
-from tickerloom.llm.jaccard_join import similarity_classes
+from tickerloom.llm.jaccard_join import similar_pairs, similarity_classes
 from tickerloom.llm.shingles import shingle_sets
 
 
@@ -70,6 +70,18 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, monkeypatch, width, p
     assert_rows(result, classes_by_brute_force(rows, width, percent))
 
 
+def test_pairs_are_all_links_between_different_texts(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SLICE_ROWS", 16)
+    texts = [text or "" for text in hard_corpus()]
+    sets = {texts.index(text): shingles(text, 5) for text in texts}
+    similarities = {(a, b): len(sets[a] & sets[b]) for a, b in combinations(sorted(sets), 2) if sets[a]}
+    for (a, b), shared in similarities.items():
+        similarities[a, b] = shared / (len(sets[a]) + len(sets[b]) - shared)
+    found = similar_pairs(documents(spark, enumerate(hard_corpus())))
+    assert_rows(found.pairs, [(*pair, similarity) for pair, similarity in similarities.items() if similarity >= 0.8])
+    assert_rows(found.members, enumerate(map(texts.index, texts)))
+
+
 def test_a_large_group_of_near_copies_takes_a_few_pairs_per_member(spark, monkeypatch):
     rng, original, counted = random.Random(3), prose(0, 300), []
     rows = [(number, edited(original, rng.randint(0, 4), rng)) for number in range(1_500)]

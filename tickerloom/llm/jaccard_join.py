@@ -1,4 +1,4 @@
-"""An exact Jaccard self-join on word n-grams by vertical partitioning (Rong et al., 2017), giving linked classes.
+"""An exact Jaccard self-join on word n-grams by vertical partitioning (Rong et al., 2017).
 
 The hash order of all n-grams is cut into fragments, which cuts every set into disjoint segments. The overlap of two
 sets is counted in each fragment separately and summed per pair. The other steps only decide, without losing a link,
@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,13 @@ _CHUNK_BYTES = 1 << 20
 _PARITY_WORDS = 16
 
 
+class SimilarPairs(NamedTuple):
+    """The `pairs` (doc_id, other_id, similarity) of different texts, and who the `members` (doc_id, first_id) are."""
+
+    pairs: DataFrame
+    members: DataFrame
+
+
 def _spare_grams(size: np.ndarray | Column) -> np.ndarray | Column:
     """How many n-grams a probe holds beyond those that a linked set may lack."""
     return 2 + (F.floor(size / 20) if isinstance(size, Column) else size // 20)
@@ -108,8 +116,9 @@ def _confirm(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFram
         own.join(others.toDF("other", "other_size", "fragment", "other_grams"), ["other", "fragment"])
         .groupBy("node", "other", (F.col("size") + F.col("other_size")).alias("both_sizes"))
         .agg(F.sum(F.size(F.array_intersect("grams", "other_grams"))).alias("overlap"))
-        .where(whole * F.col("overlap") >= share * (F.col("both_sizes") - F.col("overlap")))
-        .select("node", "other")
+        .withColumn("union", F.col("both_sizes") - F.col("overlap"))
+        .where(whole * F.col("overlap") >= share * F.col("union"))
+        .select("node", "other", (F.col("overlap") / F.col("union")).alias("similarity"))
     )
 
 
@@ -196,7 +205,7 @@ def _remaining_pairs(entries: DataFrame, sets: DataFrame, threshold: Fraction) -
         outsiders.join(members, ["gram", "slice"])
         .where(_may_join_classes() & (~F.col("partner.outsider") | (F.col("node") < F.col("partner.node"))))
         .where((share + whole) * differing <= (whole - share) * (F.col("size") + F.col("partner.size")))
-        .select("node", F.col("partner.node").alias("other"))
+        .select(F.least("node", "partner.node").alias("node"), F.greatest("node", "partner.node").alias("other"))
         .distinct()
     )
 
@@ -207,7 +216,7 @@ def _link_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     leaders, left_before = None, math.inf
 
     def with_links_among(pairs: DataFrame) -> DataFrame:
-        links = _confirm(pairs, sets, threshold)
+        links = _confirm(pairs, sets, threshold).drop("similarity")
         return connected_components(links if leaders is None else leaders.union(links))
 
     while True:
@@ -221,35 +230,45 @@ def _link_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
         left_before = left
 
 
-def similarity_classes(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, fragments: int = FRAGMENTS
-) -> DataFrame:
-    """Per row of `docs` (doc_id, text): doc_id, n_shingles and component_id, the smallest id reachable by links.
+def _as_fraction(threshold: float) -> Fraction:
+    if not 1e-6 <= threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1.")
+    return Fraction(threshold).limit_denominator(1_000_000)
 
-    Two documents link if the Jaccard similarity of their sets of `shingle_words`-grams is at least `threshold`.
-    Words lie between ASCII white space and have A-Z in lower case; a shorter text has its whole sequence as one
-    n-gram. A null or blank text has an empty set and links with nothing. N-grams are compared as 64-bit hashes.
 
-    Rows are linked by their texts alone, so repeated or null ids do no harm: a null id never names a component
-    that has another. Other columns are ignored.
-    """
-    if shingle_words < 1 or fragments < 1 or not 0 < threshold <= 1:
-        raise ValueError("Shingles need a word, sets a fragment, and the threshold must be above 0 and at most 1.")
-    exact_threshold = Fraction(threshold).limit_denominator(1_000_000)
+def _prepare(docs: DataFrame, width: int, threshold: Fraction, fragments: int) -> tuple[DataFrame, ...]:
+    """Every row's text key; the distinct texts, with a `size` if they are set aside; and the sets of the others."""
+    if width < 1 or fragments < 1:
+        raise ValueError("A shingle needs a word, and a set needs a fragment.")
     keyed = docs.select("doc_id", "text", *wide_hash("text", or_empty("text")))
     members = materialize(keyed.drop("text"))
     texts = materialize(
         members.groupBy(*_TEXT_KEY)
         .agg(F.min("doc_id").alias("doc_id"))
-        .join(_unlinked_texts(keyed, shingle_words, exact_threshold), "text_a", "left")
+        .join(_unlinked_texts(keyed, width, threshold), "text_a", "left")
         .withColumn("size", F.when(F.count("*").over(Window.partitionBy("text_a")) == 1, F.col("size")))
         .withColumn("node", F.monotonically_increasing_id())
     )
     unsettled = texts.where(F.isnull("size")).drop("size")
     fetched = sieve(keyed, unsettled, members.columns)[0].drop("doc_id").dropDuplicates(_TEXT_KEY)
-    sets = materialize(_cut_into_segments(fetched.join(unsettled, _TEXT_KEY), shingle_words, fragments))
+    return members, texts, materialize(_cut_into_segments(fetched.join(unsettled, _TEXT_KEY), width, fragments))
 
-    classed = sets.join(_link_sets(sets, exact_threshold), "node", "left")
+
+def similarity_classes(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, fragments: int = FRAGMENTS
+) -> DataFrame:
+    """Per row of `docs` (doc_id, text): doc_id, n_shingles and component_id, the smallest id reachable by links.
+
+    Two documents link if the Jaccard similarity of their sets of `shingle_words`-grams is at least `threshold`.
+    Words lie between ASCII white space and have A-Z in lower case; a shorter text has its whole sequence as one
+    n-gram. A null or blank text has an empty set and links with nothing. N-grams are compared as 64-bit hashes.
+
+    Rows are linked by their texts alone, so repeated or null ids do no harm: a null id never names a component
+    that has another. Other columns are ignored.
+    """
+    exact = _as_fraction(threshold)
+    members, texts, sets = _prepare(docs, shingle_words, exact, fragments)
+    classed = sets.join(_link_sets(sets, exact), "node", "left")
     classed = classed.select(*_TEXT_KEY, "size", "doc_id", F.coalesce("leader", "node").alias("leader"))
     names = classed.groupBy("leader").agg(F.min("doc_id").alias("component_id"))
     linked = join_group_totals(classed, names, "leader").select(*_TEXT_KEY, "size", "component_id")
@@ -258,11 +277,38 @@ def similarity_classes(
     return members.join(named, _TEXT_KEY).select("doc_id", F.col("size").alias("n_shingles"), component)
 
 
+def similar_pairs(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, fragments: int = FRAGMENTS
+) -> SimilarPairs:
+    """Every link between different texts, under the rules of `similarity_classes`. Copies count as their first id.
+
+    No hub stands in for the others here, so k texts that all resemble each other give k(k - 1)/2 rows.
+    """
+    exact = _as_fraction(threshold)
+    members, texts, sets = _prepare(docs, shingle_words, exact, fragments)
+    entries = _open_entries(_list_entries(sets, exact), sets.select("node", F.col("node").alias("leader")))
+    ids, ends = sets.select("node", "doc_id"), ["doc_id", "other_id"]
+    links = _confirm(_remaining_pairs(entries, sets, exact), sets, exact)
+    pairs = links.join(ids, "node").join(ids.toDF("other", "other_id"), "other")
+    return SimilarPairs(
+        pairs.select(F.least(*ends), F.greatest(*ends), "similarity").toDF(*ends, "similarity"),
+        members.join(texts.withColumnRenamed("doc_id", "first_id"), _TEXT_KEY).select("doc_id", "first_id"),
+    )
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The rows of `docs`, with all their columns, that have the smallest id of their class.
+    """The rows of `docs`, with all their columns, whose id is the smallest of a class.
 
-    Rows that share an id stay or go together.
+    Of rows with the same id and text one stays. Different texts under one id stay if any of them leads its class.
     """
-    classes = similarity_classes(docs, shingle_words, threshold)
-    followers = classes.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id")
-    return sparse_join(docs, materialize(followers), ["doc_id"], "left_anti")
+    exceptions = materialize(
+        similarity_classes(docs, shingle_words, threshold)
+        .groupBy("doc_id")
+        .agg(F.some(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("leads"), F.count("*").alias("rows"))
+        .where("NOT leads OR rows > 1")
+    )
+    kept = sparse_join(docs, exceptions, ["doc_id"], "left_anti")
+    repeated = exceptions.where("leads").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(sparse_join(docs, repeated, ["doc_id"], "inner").dropDuplicates(["doc_id", "text"]))
