@@ -23,11 +23,11 @@ _CHARACTER_CLASSES = {"n_symbols": "[#*$%&|<>]", "n_upper": r"\p{Lu}", "n_digits
 
 
 def _words_in_repeats(windows: Column) -> Column:
-    """How many words lie in a window that occurs more than once. Sorting brings equal windows together."""
+    """How many words lie in a window whose 64-bit hash occurs more than once. Sorting brings those together."""
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
-            return entry["words"].isin(F.get(ordered, at - 1)["words"], F.get(ordered, at + 1)["words"])
+            return entry["hash"].isin(F.get(ordered, at - 1)["hash"], F.get(ordered, at + 1)["hash"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
@@ -35,7 +35,7 @@ def _words_in_repeats(windows: Column) -> Column:
         added = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(WINDOW_WORDS)))
         return F.aggregate(added, F.lit(0), lambda total, words: total + words)
 
-    placed = F.transform(windows, lambda words, start: F.struct(words.alias("words"), start.alias("start")))
+    placed = F.transform(windows, lambda window, start: F.struct(window.alias("hash"), start.alias("start")))
     any_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
     return F.when(any_repeat, bind(bind(F.sort_array(placed), repeated_starts), covered)).otherwise(0)
 
@@ -46,7 +46,7 @@ def _statistics(text: Column) -> Column:
     def measure(words: Column) -> Column:
         windows = F.transform(
             F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS),
-            lambda start: F.concat_ws(" ", *(words[start + step] for step in range(WINDOW_WORDS))),
+            lambda start: F.xxhash64(*(words[start + step] for step in range(WINDOW_WORDS))),
         )
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
         counts = {
