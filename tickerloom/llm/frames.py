@@ -28,14 +28,14 @@ def join_group_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame
     return join_null_safe(rows, totals, [key])
 
 
-def _sieve_place(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, Column]:
+def _sieve_place(rows: DataFrame, keys: Sequence[str], words: int) -> tuple[Column, Column]:
     """The word of a Bloom filter that a key of `rows` falls into, and its three bits in that word."""
     hashed, one = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)), F.lit(1).cast("long")
     first, second, third = (
         F.call_function("shiftleft", one, F.shiftright(hashed, shift).bitwiseAND(63).cast("int"))
         for shift in (40, 46, 52)
     )
-    return F.pmod(hashed, F.lit(SIEVE_WORDS)), first.bitwiseOR(second).bitwiseOR(third)
+    return F.pmod(hashed, F.lit(words)), first.bitwiseOR(second).bitwiseOR(third)
 
 
 def sieve(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -44,7 +44,7 @@ def sieve(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[Data
     A Bloom filter of at most `SIEVE_WORDS` words is broadcast, however large the lookup is. An overfull filter only
     moves more rows to the first part.
     """
-    word, bits = _sieve_place(rows, keys)
+    word, bits = _sieve_place(rows, keys, SIEVE_WORDS)
     words = F.broadcast(lookup.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")).alias("_sieve"))
     passes = (F.col("_sieve.word") == word) & (F.col("_sieve.bits").bitwiseAND(bits) == bits)
     return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
@@ -65,12 +65,13 @@ def sparse_join(
 def with_label(rows: DataFrame, labels: DataFrame, key: str, label: str, values: Sequence[int]) -> DataFrame:
     """Each wide `row` beside its `label`, which is one of a few `values`. `labels` must hold every key just once.
 
-    There is a Bloom filter for each value. A key always passes its own, so only rows that pass several are shuffled.
+    There is a Bloom filter for each value, and together they have `SIEVE_WORDS` words. A key always passes its own,
+    so only rows that pass several are shuffled.
     """
-    word, bits = _sieve_place(rows, [key])
-    filters = F.array(*(F.bit_or(F.when(F.col(label) == value, bits)) for value in values))
-    words = F.broadcast(labels.groupBy(word.alias("_word")).agg(filters.alias("_filters")))
-    passed = [F.when(F.col("_filters")[at].bitwiseAND(bits) == bits, value) for at, value in enumerate(values)]
+    word, bits = _sieve_place(rows, [key], max(SIEVE_WORDS // len(values), 1))
+    filters = (F.bit_or(F.when(F.col(label) == value, bits)).alias(f"_bits_{at}") for at, value in enumerate(values))
+    words = F.broadcast(labels.groupBy(word.alias("_word")).agg(*filters))
+    passed = [F.when(F.col(f"_bits_{at}").bitwiseAND(bits) == bits, value) for at, value in enumerate(values)]
     sifted = rows.select(key, F.struct("*").alias("row")).join(words, F.col("_word") == word)
     is_certain = F.size(F.array_compact(F.array(*passed))) == 1
     looked_up = join_null_safe(sifted.where(~is_certain), labels, [key]).select("row", label)
