@@ -119,7 +119,7 @@ def test_a_negative_quota_is_refused_before_anything_is_written(spark, tmp_path)
     assert not list(tmp_path.iterdir())
 
 
-@pytest.mark.parametrize(("quota", "owners"), [(2, "AABBCC"), (None, "AAABBC")])
+@pytest.mark.parametrize(("quota", "owners"), [(2, "AABBCC"), (None, "AAABBC"), (0, "")])
 def test_a_shared_story_goes_to_the_first_symbol_that_has_room(spark, tmp_path, quota, owners):
     offers = {"A": "u1 u2 u3", "B": "u1 u3 u4 u5", "C": "u4 u3 u5 u6"}
     pages = [

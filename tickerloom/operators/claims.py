@@ -21,9 +21,9 @@ def _cut_lists(wishes: DataFrame, turn: str, preference: Sequence[str], quota: i
     safe_before = F.count_if(is_safe).over(own.orderBy(*preference).rowsBetween(Window.unboundedPreceding, -1))
     return (
         wishes.join(earliest, "_item")
-        .withColumn("_safe_before", safe_before)
-        .where(F.col("_safe_before") < quota)
-        .select(*wishes.columns, F.every(is_safe).over(own).alias("_settled"))
+        .withColumn("_place", (safe_before + 1).cast("int"))
+        .where(F.col("_place") <= quota)
+        .select(*wishes.columns, "_place", F.every(is_safe).over(own).alias("_settled"))
     )
 
 
@@ -35,11 +35,11 @@ def _serve_queue(wishes: DataFrame, turn: str, preference: Sequence[str], quota:
 
     def take(taken: Column, claimant: Column) -> Column:
         chosen = F.array_append(F.slice(F.array_except(claimant["items"], taken["_item"]), 1, quota), None)
-        owner = claimant[turn].alias(turn)
-        return F.concat(taken, F.transform(chosen, lambda item: F.struct(owner, item.alias("_item"))))
+        placed = F.transform(chosen, lambda item, at: F.struct(claimant[turn], item, at + 1))
+        return F.concat(taken, placed.cast(grants))
 
     items = F.sort_array(F.collect_list(F.struct(*preference, "_item")))["_item"]
-    nothing = F.array().cast(f"array<struct<{turn}: {wishes.schema[turn].dataType.simpleString()}, _item: string>>")
+    grants = f"array<struct<{turn}: {wishes.schema[turn].dataType.simpleString()}, _item: string, _place: int>>"
     return (
         first_rows(wishes, [turn], preference, claimants * quota)
         .groupBy(turn)
@@ -47,7 +47,7 @@ def _serve_queue(wishes: DataFrame, turn: str, preference: Sequence[str], quota:
         .orderBy(turn)
         .limit(claimants)
         .agg(F.sort_array(F.collect_list(F.struct(turn, "items"))).alias("queue"))
-        .select(F.inline(F.aggregate("queue", nothing, take)))
+        .select(F.inline(F.aggregate("queue", F.array().cast(grants), take)))
     )
 
 
@@ -73,12 +73,14 @@ def claim_in_turn(
     granted = []
     while True:
         lists = checkpoint(_cut_lists(waiting, turn, preference, quota))
-        settled, unsettled = (lists.where(F.col("_settled") == state).drop("_settled") for state in (True, False))
+        settled = lists.where("_settled").drop("_settled")
+        unsettled = lists.where("NOT _settled").drop("_settled", "_place")
         contested = unsettled.join(settled, "_item", "left_anti")
         served = _serve_queue(contested, turn, preference, quota, queue_claimants)
         is_last = unsettled.select(turn).distinct().count() <= queue_claimants
         served = F.broadcast(served if is_last else checkpoint(served))
-        granted += [settled, unsettled.join(served, [turn, "_item"], "left_semi")]
+        granted += [settled, unsettled.join(served, [turn, "_item"])]
         if is_last:
-            return first_rows(reduce(DataFrame.unionByName, granted).drop("_item"), [turn], preference, quota, place)
+            numbering = [F.col("_place").alias(place)] if place else []
+            return reduce(DataFrame.unionByName, granted).select(*wishes.columns, *numbering)
         waiting = contested.join(served, turn, "left_anti").join(served, "_item", "left_anti")
