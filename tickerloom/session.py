@@ -40,10 +40,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def default_setting(spark: SparkSession, name: str) -> None:
-    """Give a session that was built elsewhere one of the library's defaults, unless its owner has chosen a value."""
+def default_setting(spark: SparkSession, name: str, value: str) -> None:
+    """Give a session a setting that a source needs, unless the session's owner has chosen a value."""
     if spark.conf.get(name, None) is None:
-        spark.conf.set(name, DEFAULT_SETTINGS[name])
+        spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

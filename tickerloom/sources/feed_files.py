@@ -29,7 +29,7 @@ _READ_OPTIONS = {
 
 def scan_feed(spark: SparkSession, name: str, path: str, file_format: str = "parquet") -> DataFrame:
     """A feed from Parquet files, or from JSON or CSV files with one row a line and ISO timestamps."""
-    default_setting(spark, DUPLICATE_KEYS_SETTING)
+    default_setting(spark, DUPLICATE_KEYS_SETTING, "true")
     return spark.read.load(path, file_format, FEED_SCHEMAS[name], **_READ_OPTIONS[file_format])
 
 
@@ -55,7 +55,7 @@ class Feeds:
 
 def stream_feed(spark: SparkSession, name: str, inbox: str, max_batch_bytes: int | None = None) -> DataFrame:
     """The Parquet files of a feed as a stream, in the order in which they arrive under `inbox`."""
-    default_setting(spark, DUPLICATE_KEYS_SETTING)
+    default_setting(spark, DUPLICATE_KEYS_SETTING, "true")
     reader = spark.readStream.schema(FEED_SCHEMAS[name]).option("recursiveFileLookup", "true")
     if max_batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
