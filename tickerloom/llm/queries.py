@@ -16,14 +16,17 @@ from tickerloom.llm.html_text import extract_main_text
 from tickerloom.llm.licenses import scan_licenses
 from tickerloom.llm.mixing_flow import capped_targets
 from tickerloom.llm.sharding import assign_shards
-from tickerloom.session import materialize, scratch_path
+from tickerloom.session import default_setting, materialize, scratch_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 SHARDS = 16
+ARROW_BATCH_BYTES = 4_000_000
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the folder. Texts are long, so Python gets them in small batches unless the session says otherwise."""
+    default_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BATCH_BYTES))
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
