@@ -52,6 +52,12 @@ def test_an_article_may_be_split_over_several_boxes():
     assert main_text(f"<div>{MENU}</div><div><h1>Title</h1>{boxes}</div>").split("\n") == ["Title", *PARAGRAPHS, "End."]
 
 
+@pytest.mark.parametrize("between", ["<br>", "</div><div class=b>"])
+def test_ratios_alone_tell_boxes_of_plain_text_apart(between):
+    page = f"<div class=a>{NOTE}</div><div class=b>{between.join(PARAGRAPHS)}</div><div class=c>{NOTE}</div>"
+    assert main_text(page).split("\n") == PARAGRAPHS
+
+
 def test_a_table_inside_the_article_stays():
     page = f"<div>{BODY}<div class=box><table><tr><td>1<td>2</table></div>{BODY}</div><div class=end><p>{NOTE}</div>"
     assert main_text(page).split("\n") == [*PARAGRAPHS, "1", "2", *PARAGRAPHS]
@@ -68,6 +74,7 @@ def test_a_table_inside_the_article_stays():
         ("<article><header><h1>Title</h1></header><p>Text.</article>", "Title\nText."),
         (f"<nav>{MENU}</nav><div class=ad>{NOTE}</div><article></article><footer>{NOTE}</footer>", ""),
         (f"<nav>{MENU}</nav><article class=has-comments><h1>Title</h1><h2 class=sub-header>Part</h2>", "Title\nPart"),
+        ("<pre>x = 1 <span class=comment># one</span></pre>", "x = 1 # one"),
         ("plain text", "plain text"),
     ],
 )

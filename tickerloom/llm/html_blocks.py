@@ -149,7 +149,7 @@ def read_page(source: str) -> tuple[list[Element], list[Block]]:
             at = end.end() if end else len(source)
         elif tag not in _EMPTY:
             page.in_link |= tag == "a" and "href" in attributes.lower()
-            if not muted_by and (tag in _FURNITURE_TAGS or tag != "a" and _describe(tag, attributes)[1]):
+            if not muted_by and tag != "a" and page.current.tag != "pre" and _describe(tag, attributes)[1]:
                 muted_by = tag
     if not muted_by:
         page.add_text(source[at:])

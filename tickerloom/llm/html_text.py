@@ -88,13 +88,18 @@ def _smoothed_scores(blocks: list[Block], places: dict[Element, _Place]) -> dict
     paths = _candidate_paths(blocks, places)
     area_scores: dict[int, float] = defaultdict(float)
     for members in paths:
-        _, area, weight = places[members[0].element]
+        path, area, weight = places[members[0].element]
         titled = area.parent and (area.has_title or area.parent.parent and area.parent.has_title)
         score = _fused_score(members, len({places[block.element].area for block in members}))
-        kind = places[area].path
-        area_scores[kind] = max(area_scores[kind], score * weight * (_TITLE_WEIGHT if titled else 1))
+        for kind in (path, places[area].path):
+            area_scores[kind] = max(area_scores[kind], score * weight * (_TITLE_WEIGHT if titled else 1))
 
-    areas = {block: places[block.element].area for members in paths for block in members}
+    def scored_with(element: Element) -> Element:
+        # A named box with nothing but text, such as a notice, must earn its own score unless it is in an article.
+        area = places[element].area
+        return element if element.tag == "div" and element.names and area.tag != "article" else area
+
+    areas = {block: scored_with(block.element) for members in paths for block in members}
     last_blocks = {areas[block]: block for block in blocks if block in areas}
     scores, unfinished = {}, [(None, 0.0)]
     for block in filter(areas.__contains__, blocks):
