@@ -65,6 +65,12 @@ def test_every_stage_takes_awkward_rows_as_its_own_input(spark, tmp_path):
     assert mixed == sharded == everything
 
 
+def test_columns_of_nothing_but_untyped_nulls(spark, tmp_path):
+    folder, docs = write_corpus(tmp_path), spark.sql("SELECT 1L AS doc_id, NULL AS text, NULL AS source")
+    jobs = (lambda stage=stage: stage(spark, docs, folder).count() for _, stage in corpus_pipeline.STAGES)
+    assert run_together(spark, *jobs) == [0, 1, 1, 0, 1]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path))
     assert (result.columns, result.count()) == (["doc_id", "text", "source", "shard", "slot"], 0)

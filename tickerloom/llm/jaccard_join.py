@@ -240,7 +240,7 @@ def _prepare(docs: DataFrame, width: int, threshold: Fraction, fragments: int) -
     """Every row's text key; the distinct texts, with a `size` if they are set aside; and the sets of the others."""
     if width < 1 or fragments < 1:
         raise ValueError("A shingle needs a word, and a set needs a fragment.")
-    keyed = docs.select("doc_id", "text", *wide_hash("text", or_empty("text")))
+    keyed = docs.select("doc_id", or_empty("text").alias("text"), *wide_hash("text", or_empty("text")))
     members = materialize(keyed.drop("text"))
     texts = materialize(
         members.groupBy(*_TEXT_KEY)

@@ -66,7 +66,7 @@ def index_segments(
 
     id_type = texts.schema[0].dataType.simpleString()
     schema = f"segment long, term {term_type}, postings binary, ids array<{id_type}>"
-    return texts.toDF("id", "text").mapInArrow(index_partition, schema)
+    return texts.toDF("id", "text").selectExpr("id", "string(text) AS text").mapInArrow(index_partition, schema)
 
 
 def split_directory(segment: pa.Table) -> tuple[pa.Table, pa.Table]:
