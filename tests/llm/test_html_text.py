@@ -47,6 +47,41 @@ def test_the_whole_article_and_nothing_else_is_kept(layout):
     assert main_text(page).split("\n") == ["Title", *PARAGRAPHS, "Part two", "one", "two", "said", "End."]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        f"<form><div>{MENU}</div><div class=x><h2>Title</h2>@</div></form>",
+        f"<div>{MENU}</div><div class=has-sidebar><div class=x><h2>Title</h2>@</div><aside>{NOTE}</aside></div>",
+        f"<div class='layout sidebar-left'><article><h2>Title</h2>@</article><aside>{NOTE}</aside></div>",
+        f"<nav>{MENU}</nav><article class='post tag-social'><h2 id=related-work>Title</h2>@</article>",
+        f"<div>{MENU}</div><div><div class=entry-header><h1>Title</h1></div><div class=entry-content>@</div></div>",
+        "<main><header><h1>Title</h1></header>@</main>",
+    ],
+    ids=["form", "state class", "wrapper", "topic class", "entry header", "header in main"],
+)
+def test_an_article_survives_names_and_wrappers_that_resemble_furniture(layout):
+    assert main_text(layout.replace("@", BODY)).split("\n") == ["Title", *PARAGRAPHS]
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=top><h1><a href='/'>Site</a></h1></div><div class=x>@</div>",
+        f"<article>@<div class=t><h3>15 Comments</h3>{COMMENTS}</div></article>",
+        f"<div class=s>@</div><div class=t>{COMMENTS.replace('div', 'article')}</div>",
+        f"<div role=dialog>{BODY}</div><div class=s>@<ol class=commentlist><li>{BODY}</ol></div>",
+        f"<div role=article>@</div><div class=u><h1>About us</h1>{BODY}</div>",
+    ],
+    ids=["logo", "comments by heading", "comments as articles", "dialog", "article by role"],
+)
+def test_text_beside_the_article_is_left_out_even_if_it_reads_like_one(layout):
+    assert main_text(layout.replace("@", f"<h1>Title</h1>{BODY}")).split("\n") == ["Title", *PARAGRAPHS]
+
+
+def test_character_references_of_any_length_are_decoded():
+    assert main_text(f"<p>&#{'1' * 5_000}; &#{'0' * 5_000}65; &#0; &#x{'f' * 5_000};") == "\ufffd A \ufffd \ufffd"
+
+
 def test_an_article_may_be_split_over_several_boxes():
     boxes = "".join(f"<div class=part><p>{text}</p></div>" for text in [*PARAGRAPHS, "End."])
     assert main_text(f"<div>{MENU}</div><div><h1>Title</h1>{boxes}</div>").split("\n") == ["Title", *PARAGRAPHS, "End."]
@@ -75,6 +110,10 @@ def test_a_table_inside_the_article_stays():
         (f"<nav>{MENU}</nav><div class=ad>{NOTE}</div><article></article><footer>{NOTE}</footer>", ""),
         (f"<nav>{MENU}</nav><article class=has-comments><h1>Title</h1><h2 class=sub-header>Part</h2>", "Title\nPart"),
         ("<pre>x = 1 <span class=comment># one</span></pre>", "x = 1 # one"),
+        ("<p title='see class=ad'>An <abbr title='a hidden Markov model'>HMM</abbr> fits.", "An HMM fits."),
+        ("<p>a<span class=ad><span>no</span>no</span>b<video src=x>no</video>c", "abc"),
+        ("<article><h1>Title</h1><section><h2>Comments</h2><p>Use #.</section>", "Title\nComments\nUse #."),
+        (f"<div class=ad><p>{NOTE}</p></div>", ""),
         ("plain text", "plain text"),
     ],
 )

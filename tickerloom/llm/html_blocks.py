@@ -6,9 +6,10 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass
+from typing import NamedTuple
 
 # Elements whose content is never shown as text.
-_RAW_TEXT = frozenset("script style title textarea noscript template iframe svg select".split())
+_RAW_TEXT = frozenset("script style title textarea noscript noframes template iframe svg select datalist".split())
 # Elements that divide a page into areas, and those that structure the text within an area.
 _LAYOUT = frozenset("div section article main header footer nav aside form fieldset menu dialog center td th".split())
 _PROSE = frozenset(
@@ -17,25 +18,42 @@ _PROSE = frozenset(
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _PAGE = frozenset(["html", "head", "body"])
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+_LANDMARKS = frozenset(["main", "article"])
 # The open elements that a start tag ends, because their own end tag is optional.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY["tr"] = {"td", "th", "tr"}
 
 # Tags, and words in a class, id or role, by which a page itself declares that something is not its article.
-_FURNITURE_TAGS = frozenset("nav header footer aside form menu dialog button label".split())
+_FURNITURE_TAGS = frozenset("nav header footer aside form menu dialog button label audio video canvas".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice alert popup "
     "modal newsletter subscribe signup login search nav navbar navigation menu breadcrumb breadcrumbs pagination "
     "header masthead footer contentinfo sidebar complementary widget related share social comment comments replies "
-    "reply".split()
+    "reply commentlist dialog alertdialog toolbar".split()
 )
+# Classes such as `has-sidebar` or `tag-search` say what an element contains or is about, not what it is.
+_QUALIFIER = re.compile(r"(?:has|with|without|no|tag|category)[-_A-Z]")
+# Words by which a header, as in `entry-header`, is the article's own.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_COMMENTS_HEADING = re.compile(r"\d+ (?:comments?|repl(?:y|ies))|comments \(\d+\)|leave a (?:comment|reply)", re.I)
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?|!--.*?(?:-->|\Z)|[!?/][^>]*>?|\Z)""", re.S
 )
-_NAMING = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDDEN = re.compile(r"""display\s*:\s*none|aria-hidden\s*=\s*["']?true|(?<![\w:-])(?<!: )hidden(?![\w-])""")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|(?<![\w-])visibility\s*:\s*hidden", re.I)
+# Eight digits are already beyond Unicode, and Python refuses to convert thousands of them.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
+
+class _Description(NamedTuple):
+    """What a start tag says: its `names`, whether it is `furniture` or hidden, and which `landmark` it is, if any."""
+
+    names: tuple[str, ...]
+    furniture: bool
+    landmark: str | None
 
 
 @dataclass(eq=False, slots=True)
@@ -43,9 +61,10 @@ class Element:
     """An element that affects the layout. `chars` counts all text inside it, and `has_title` any h1 or main."""
 
     tag: str
-    names: tuple[str, ...]
     parent: Element | None
-    furniture: bool
+    names: tuple[str, ...] = ()
+    furniture: bool = False
+    landmark: str | None = None
     is_area: bool = False
     has_title: bool = False
     chars: int = 0
@@ -62,7 +81,7 @@ class _Page:
     """The state of reading one page. Like a browser, it supplies omitted end tags and ignores stray ones."""
 
     def __init__(self) -> None:
-        self.current = Element("body", (), None, furniture=False, is_area=True)
+        self.current = Element("body", None, is_area=True)
         self.elements, self.blocks = [self.current], []
         self.in_link = False
         self._open_tags: Counter[str] = Counter()
@@ -70,7 +89,7 @@ class _Page:
         self._link_chars = 0
 
     def add_text(self, text: str) -> None:
-        self._pieces.append(html.unescape(text))
+        self._pieces.append(html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)))
         if self.in_link:
             self._link_chars += len(self._pieces[-1].strip())
 
@@ -78,14 +97,17 @@ class _Page:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             self.blocks.append(Block(text, min(self._link_chars, len(text)), self.current))
             self.current.chars += len(text)
+            if self.current.tag in _SUBHEADINGS and _COMMENTS_HEADING.fullmatch(text):
+                box = self.current.parent
+                box.furniture |= not box.chars and not box.landmark
         self._pieces, self._link_chars = [], 0
 
-    def open(self, tag: str, names: tuple[str, ...], furniture: bool) -> None:
+    def open(self, tag: str, description: _Description) -> None:
         self.end_block()
         while self.current.tag == "p" or self.current.tag in _ENDED_BY.get(tag, ()):
             self._leave()
         self.current.is_area |= self.current.tag in _LAYOUT
-        self.current = Element(tag, names, self.current, furniture, has_title=tag in ("h1", "main"))
+        self.current = Element(tag, self.current, *description, has_title=tag == "h1" or description.landmark == "main")
         self.elements.append(self.current)
         self._open_tags[tag] += 1
 
@@ -108,16 +130,33 @@ class _Page:
         return left.tag
 
 
-def _describe(tag: str, attributes: str) -> tuple[tuple[str, ...], bool]:
-    """An element's class, role and id less its number, and whether it is declared to be furniture or hidden."""
-    if not attributes:
-        return (), tag in _FURNITURE_TAGS
-    naming = _NAMING.findall(attributes)
-    names = tuple(value.strip("\"'0123456789" if name.lower() == "id" else "\"'") for name, value in naming)
-    words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
-    if tag in _PROSE or tag == "th":
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return (
+        "hidden" in attributes
+        or "hidden" in attributes.get("class", "").split()
+        or attributes.get("aria-hidden") == "true"
+        or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+    )
+
+
+def _is_named_as_furniture(tag: str, names: tuple[str, ...]) -> bool:
+    own = [part for name in names for part in name.split() if not _QUALIFIER.match(part)]
+    words = {word.lower() for part in own for word in _NAME_WORD.findall(part)}
+    if tag in _PROSE or tag == "th" or not _ARTICLE_WORDS.isdisjoint(words):
         words.discard("header")
-    return names, tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words) or bool(_HIDDEN.search(attributes))
+    return not _FURNITURE_WORDS.isdisjoint(words)
+
+
+def _describe(tag: str, source: str) -> _Description:
+    """The names are the class, the role and the id less its number. A subheading's id only repeats its wording."""
+    if not source:
+        return _Description((), tag in _FURNITURE_TAGS, tag if tag in _LANDMARKS else None)
+    attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
+    role = attributes.get("role")
+    identifier = None if tag in _SUBHEADINGS else attributes.get("id", "").strip("0123456789")
+    names = tuple(filter(None, (attributes.get("class"), role, identifier)))
+    furniture = tag in _FURNITURE_TAGS or _is_named_as_furniture(tag, names) or _is_hidden(attributes)
+    return _Description(names, furniture, next((kind for kind in (tag, role) if kind in _LANDMARKS), None))
 
 
 def read_page(source: str) -> tuple[list[Element], list[Block]]:
@@ -125,7 +164,7 @@ def read_page(source: str) -> tuple[list[Element], list[Block]]:
 
     Character references are decoded, and white space within a block becomes one space. A line break ends a block.
     """
-    page, at, muted_by = _Page(), 0, None
+    page, at, muted_by = _Page(), 0, []
     while markup := _MARKUP.search(source, at):
         if markup.start() > at and not muted_by:
             page.add_text(source[at : markup.start()])
@@ -134,23 +173,25 @@ def read_page(source: str) -> tuple[list[Element], list[Block]]:
         if not tag or (tag := tag.lower()) in _PAGE:
             continue
         if tag in _PROSE or tag in _LAYOUT:
-            muted_by = None
+            muted_by = []
             if closing:
                 page.close(tag)
             else:
-                page.open(tag, *_describe(tag, attributes))
+                page.open(tag, _describe(tag, attributes))
         elif tag in ("br", "hr"):
             page.end_block()
         elif closing:
             page.in_link &= tag != "a"
-            muted_by = None if tag == muted_by else muted_by
+            if muted_by and muted_by[-1] == tag:
+                muted_by.pop()
         elif tag in _RAW_TEXT and not attributes.endswith("/"):
             end = re.compile(rf"</{tag}\b[^>]*>?", re.I).search(source, at)
             at = end.end() if end else len(source)
         elif tag not in _EMPTY:
             page.in_link |= tag == "a" and "href" in attributes.lower()
-            if not muted_by and tag != "a" and page.current.tag != "pre" and _describe(tag, attributes)[1]:
-                muted_by = tag
+            may_mute = not muted_by and tag != "a" and page.current.tag != "pre"
+            if tag in muted_by[-1:] or may_mute and _describe(tag, attributes).furniture:
+                muted_by.append(tag)
     if not muted_by:
         page.add_text(source[at:])
     page.finish()

@@ -7,7 +7,7 @@ carry much text and punctuation for how often they occur, and few links; those o
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -35,22 +35,37 @@ class _Place(NamedTuple):
     weight: float
 
 
+def _wrappers(elements: list[Element]) -> set[Element]:
+    """The elements that hold areas and all text of the page, and so cannot lie beside its article."""
+    parents = {element.parent for element in elements[1:] if element.is_area}
+    return {parent for parent in parents if parent.tag in ("div", "form") and parent.chars == elements[0].chars}
+
+
+def _listed_articles(elements: list[Element]) -> set[Element]:
+    """The articles without a title that stand side by side, as teasers and reader comments do."""
+    untitled = [element for element in elements if element.landmark == "article" and not element.has_title]
+    siblings = Counter(article.parent for article in untitled)
+    return {article for article in untitled if siblings[article.parent] > 1}
+
+
 def _places(elements: list[Element]) -> dict[Element, _Place]:
-    """Furniture weighs nothing, unless it holds the article's title, or a title and most of the page's text."""
+    """Furniture weighs nothing, unless it wraps the page, or holds the article's title, or a title and most text."""
     root, numbers = elements[0], {}
     places, headed = {root: _Place(0, root, 1.0)}, {element.parent for element in elements if element.tag == "h1"}
+    wrappers, listed = _wrappers(elements), _listed_articles(elements)
     for element in elements[1:]:
         path, area, weight = places[element.parent]
         # Articles and nameless boxes differ only by their position, unless they are the parts under one title.
         is_nameless_box = element.is_area and not element.names and element.tag != "section"
-        by_position = element.tag == "article" or is_nameless_box and (area is root or element.parent not in headed)
+        is_part = area is not root and element.parent in headed
+        by_position = element.landmark == "article" or is_nameless_box and not is_part
         path = numbers.setdefault(element if by_position else (path, element.tag, element.names), len(numbers) + 1)
-        is_of_article = element.tag in _LANDMARK_WEIGHTS or area.tag == "article" or 2 * element.chars > root.chars
-        if element.furniture and not (element.has_title and is_of_article):
+        is_of_article = element.landmark or area.landmark or 2 * element.chars > root.chars
+        if element.furniture and element not in wrappers and not (element.has_title and is_of_article):
             weight = 0.0
-        if element.tag in _LANDMARK_WEIGHTS:
-            area, weight = element, weight and max(weight, _LANDMARK_WEIGHTS[element.tag])
-        elif element.is_area and area.tag != "article":
+        if weight and element.landmark and element not in listed:
+            weight = max(weight, _LANDMARK_WEIGHTS[element.landmark])
+        if element.landmark or element.is_area and area.landmark != "article":
             area = element
         places[element] = _Place(path, area, weight)
     return places
@@ -97,7 +112,7 @@ def _smoothed_scores(blocks: list[Block], places: dict[Element, _Place]) -> dict
     def scored_with(element: Element) -> Element:
         # A named box with nothing but text, such as a notice, must earn its own score unless it is in an article.
         area = places[element].area
-        return element if element.tag == "div" and element.names and area.tag != "article" else area
+        return element if element.tag == "div" and element.names and area.landmark != "article" else area
 
     areas = {block: scored_with(block.element) for members in paths for block in members}
     last_blocks = {areas[block]: block for block in blocks if block in areas}
@@ -108,7 +123,8 @@ def _smoothed_scores(blocks: list[Block], places: dict[Element, _Place]) -> dict
             unfinished.append((area, max(unfinished[-1][1], area_scores[places[area].path])))
         scores[block] = unfinished.pop()[1] if block is last_blocks[area] else unfinished[-1][1]
     for block, following in pairwise(blocks):
-        if block.element.tag == "h1" and block in scores:
+        starts_other_title = following.element.tag == "h1" and following.element is not block.element
+        if block.element.tag == "h1" and block in scores and not starts_other_title:
             scores[block] = max(scores[block], scores.get(following, 0))
     return scores
 
