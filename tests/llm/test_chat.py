@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import defaultdict
 
 from tests.llm.corpus import runs_python, table_rows, with_clashing_columns
@@ -38,11 +39,23 @@ def test_only_maximal_conversations_stay_even_across_parts(spark):
     assert not runs_python(formatted)
     whole = defaultdict(str)
     for conv_id, _, n_turns, n_copies, text in sorted(rows_of(formatted.drop("trained_spans"))):
-        assert text.count("<|im_start|>") <= 7
+        assert text.count("<|im_start|>") <= 4
         whole[conv_id, n_turns, n_copies] += text
     assert_rows([(*key, text) for key, text in whole.items()], chats_by_brute_force(rows))
 
 
+def test_a_conversation_without_usable_turn_numbers_is_still_cut_into_bounded_parts(spark):
+    said = [f"line {number}" for number in range(95)]
+    rows = [(conv_id, turn, "user", text) for conv_id, turn in ((1, None), (2, 7)) for text in said * 2]
+    rows += [(2, 500, "assistant", "more"), (3, 0, "user", "short")]
+    turns = frame(spark, TURNS, rows)
+    parts = sorted(rows_of(format_chats(turns, turns_per_part=10).select("conv_id", "part", "n_turns", "text")))
+    assert [row[:3] for row in parts] == [*((2, part, 96) for part in range(10)), (3, 0, 1)]
+    assert [text.count("<|im_start|>") for *_, text in parts] == [10] * 9 + [6, 1]
+    *tied, last = re.findall(r"\n([^<]+)<", "".join(text for *_, text in parts[:-1]))
+    assert (sorted(tied), last) == (sorted(said), "more")
+
+
 def test_spans_and_awkward_turns(spark):
     long_text = "é" * 200_000
     rows = [

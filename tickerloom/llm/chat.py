@@ -5,7 +5,7 @@ maximal conversations, and only those are rendered. Everything is a Spark expres
 
 The input has a row per turn: conv_id, turn, role, text. Rows without a conv_id belong to no conversation. A row that
 repeats another counts once. Turns are ordered by number; those with equal numbers by a hash of their content, and
-those without one come at the end of the first part. A null text is empty, and a null role is `unknown`.
+those without one follow the range of numbers from 0. A null text is empty, and a null role is `unknown`.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.expressions import or_empty, wide_hash
 from tickerloom.llm.frames import totals_before
+from tickerloom.operators.numbering import ROW_NO, number_rows
 from tickerloom.session import materialize
 
 TURNS_PER_PART = 1024
@@ -48,14 +49,36 @@ def _clean_turns(turns: DataFrame, turns_per_part: int) -> DataFrame:
     )
 
 
+def _cut_into_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """The cleaned turns, with at most `turns_per_part` different ones in any `part` of a conversation.
+
+    Parts are ranges of turn numbers, which need no sort. Repeated or missing numbers can overfill a range; such a
+    conversation is sorted across the cluster and cut by position instead, in the same order.
+    """
+    if turns_per_part < 1:
+        raise ValueError("A part must hold at least one turn.")
+    cleaned = _clean_turns(turns, turns_per_part)
+    overfull = cleaned.groupBy("conv_id", "part").count().where(F.col("count") > turns_per_part)
+    crowded = materialize(overfull.select("conv_id"))
+    if crowded.isEmpty():
+        return cleaned
+    numbered = number_rows(cleaned.join(crowded, "conv_id", "left_semi").distinct(), ["conv_id", "part", "place"]).rows
+    firsts = materialize(numbered.groupBy("conv_id").agg(F.min(ROW_NO).alias("first_no")))
+    recut = numbered.join(firsts, "conv_id").withColumn("part", F.expr(f"({ROW_NO} - first_no) div {turns_per_part}"))
+    return cleaned.join(crowded, "conv_id", "left_anti").unionByName(recut.select(cleaned.columns))
+
+
 def maximal_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """The conversations that no longer one begins with: conv_id, n_turns and n_copies.
 
     Only the sequence of roles and texts is compared, not the turn numbers. Of `n_copies` equal conversations, the
-    one with the smallest id stays. Texts are hashed where they are read and never shuffled.
+    one with the smallest id stays. Texts are hashed where they are read, and compared by those hashes.
     """
-    hashed = _clean_turns(turns, turns_per_part).select("conv_id", "part", "place")
-    hashed = hashed.repartition("conv_id", "part").distinct()
+    return _maximal(_cut_into_parts(turns, turns_per_part))
+
+
+def _maximal(cleaned: DataFrame) -> DataFrame:
+    hashed = cleaned.select("conv_id", "part", "place").repartition("conv_id", "part").distinct()
     numbered = totals_before(hashed, "conv_id", "part", ["place"], {"position": F.lit(1)})
     step = wide_hash("step", "position", "place.content_a", "place.content_b")
     steps = materialize(numbered.select("conv_id", "part", "position", *step))
@@ -91,17 +114,17 @@ def _trained_spans(turns: Column, template: ChatTemplate) -> Column:
 def format_chats(turns: DataFrame, template: ChatTemplate = CHATML, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """The maximal conversations as training text: conv_id, part, n_turns, n_copies, text and trained_spans.
 
-    A conversation has one row for each range of `turns_per_part` turn numbers, which is normally just part 0, so
-    that an endless one is never gathered in one task. Its parts, joined in order, are its whole text. The spans
-    come from lengths and stay right if a turn quotes the template's markers.
+    A conversation normally has one row, part 0. No row holds more than `turns_per_part` turns, however they are
+    numbered, so an endless one is never gathered in one task. Its parts, joined in order, are its whole text. The
+    spans come from lengths and stay right if a turn quotes the template's markers.
     """
-    kept = materialize(maximal_conversations(turns, turns_per_part))
+    cleaned = _cut_into_parts(turns, turns_per_part)
+    kept = materialize(_maximal(cleaned))
 
     def rendered(turn: Column) -> Column:
         before, between, after = map(F.lit, (template.before_role, template.after_role, template.after_text))
         return F.concat(before, turn["role"], between, turn["text"], after)
 
-    cleaned = _clean_turns(turns, turns_per_part)
     parts = cleaned.select("conv_id", "part").distinct().join(kept, "conv_id")
     return (
         cleaned.join(parts, ["conv_id", "part"])
