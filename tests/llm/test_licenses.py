@@ -66,6 +66,12 @@ def test_neighbouring_notices_look_alikes_and_awkward_rows(spark):
     assert_rows(scan_licenses(documents(spark, [(1, "x y")]), []), [(1, [], [])])
 
 
+def test_tags_in_source_files_name_their_licence(spark):
+    tags = {"MIT": ["MIT"], "GPL-2.0-only": ["GPL-2.0"], "BSD-3-Clause": ["BSD-3-Clause"], "EPL-2.0": []}
+    rows = [(number, f"// SPDX-License-Identifier: {tag}\nint main() {{}}") for number, tag in enumerate(tags)]
+    assert_rows(scan_licenses(documents(spark, rows)).drop("matches"), list(enumerate(tags.values())))
+
+
 def test_the_query_finds_exactly_the_planted_notices(spark, small_market):
     expected = [
         (doc_id, sorted(name for name, notice in NOTICES.items() if " ".join(normalised(notice)) in words))

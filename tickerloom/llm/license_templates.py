@@ -86,7 +86,7 @@ _TEXTS = {
 
 
 def standard_templates() -> list[tuple[str, str]]:
-    """Pairs of a licence's identifier and one of its wordings."""
+    """Pairs of a licence's identifier and one of its wordings: its text, its SPDX tag or a one-line notice."""
     templates = list(_TEXTS.items())
     names = [(identifier, name) for identifier, spellings in _NAMES.items() for name in spellings]
     for family, (adjective, versions) in _GNU_FAMILIES.items():
@@ -99,4 +99,6 @@ def standard_templates() -> list[tuple[str, str]]:
         for version in ("3.0", "4.0"):
             identifier = f"CC-{kind}-{version}"
             names += [(identifier, f"CC {kind} {version}"), (identifier, f"Creative Commons {spelled_out} {version}")]
+    listed = sorted({identifier for identifier, _ in templates + names if not identifier.startswith("LicenseRef-")})
+    templates += [(identifier, f"SPDX-License-Identifier: {identifier}") for identifier in listed]
     return templates + [(identifier, f"{lead_in} {name}") for identifier, name in names for lead_in in _LEAD_INS]
