@@ -113,19 +113,23 @@ def _reached_pages(entries: DataFrame) -> DataFrame:
     return pages.join(ends, _FETCH).where(slot < F.col("end")).select("response_id")
 
 
-def scan_news_pages(responses: DataFrame, language: str = "en") -> DataFrame:
-    """The entries of whole news fetches, read page by page.
+def page_through(entries: DataFrame) -> DataFrame:
+    """The stored entries of whole news fetches, read page by page.
 
     Of a page saved twice the first response counts, and a missing, failed or empty page ends its fetch. Valid
-    articles in any other response get the outcome 'unread_page'. The result is stored, so it can be read again.
+    articles in any other response get the outcome 'unread_page'.
     """
-    entries = materialize(scan_news_feed(responses, language))
     reached = materialize(_reached_pages(entries).withColumn("reached", F.lit(True)))
     unread = F.isnull("reached") & (F.col("outcome") == "ok")
     outcome = F.when(unread, "unread_page").otherwise(F.col("outcome"))
     return entries.join(reached, "response_id", "left").withColumn("outcome", outcome).drop("reached")
 
 
+def scan_news_pages(responses: DataFrame, language: str = "en") -> DataFrame:
+    """Parse whole news fetches and `page_through` them. The result is stored, so it can be read again."""
+    return page_through(materialize(scan_news_feed(responses, language)))
+
+
 def first_article_per_url(articles: DataFrame, order_by: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """The first occurrence of every url, overall or per `within`. Articles with a null url are all kept."""
     own_group = F.when(F.isnull("url"), F.struct("response_id", "pos"))

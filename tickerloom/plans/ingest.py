@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tickerloom.defaults import DEFAULT_QUOTA, DIVIDEND_QUOTA
 from tickerloom.feeds.dividends import scan_dividend_feed
 from tickerloom.feeds.insider import scan_insider_feed
-from tickerloom.feeds.news import first_article_per_url, scan_news_pages
+from tickerloom.feeds.news import first_article_per_url, page_through, scan_news_feed
 from tickerloom.feeds.prices import new_price_bars, newest_fetches, project_ohlc, stored_days, trailing_period
 from tickerloom.feeds.responses import (
     REJECT_COLUMNS,
@@ -162,9 +162,13 @@ def ingest_news(
         newest = responses.groupBy("symbol").agg(F.max("fetched_at").alias("fetched_at"))
         fetches = materialize(select_watchlist(newest, watched.symbols))
         pages = responses.join(fetches, ["symbol", "fetched_at"], "left_semi")
-        entries = scan_news_pages(pages, language)
+        parsed = materialize(scan_news_feed(pages, language))
+        entries, stored = run_together(
+            store.spark,
+            lambda: page_through(parsed),
+            lambda: materialize(known_keys(accepted_records(parsed), store.read("news"), ["url"])),
+        )
         articles = accepted_records(entries)
-        stored = materialize(known_keys(articles, store.read("news"), ["url"]))
         taken = news_quota(articles.join(stored, "url", "left_anti").join(watched.symbols, "symbol"), watched, quota)
         duplicates = (
             articles.where(F.isnotnull("url"))
