@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import re
 import textwrap
+from itertools import combinations
 
 import pytest
 
@@ -29,6 +30,15 @@ def dice(left: list[str], right: list[str]) -> float:
     return 2 * len(a & b) / (len(a) + len(b))
 
 
+def full_text(identifier: str) -> str:
+    return max((text for name, text in standard_templates() if name == identifier), key=len)
+
+
+def best_dice(text: str, template: str) -> float:
+    words, wanted = normalised(text), normalised(template)
+    return max(dice(words[start:end], wanted) for start, end in combinations(range(len(words) + 1), 2))
+
+
 def test_every_template_is_told_from_its_relatives_however_it_is_wrapped(spark):
     templates = standard_templates()
     rows = [
@@ -54,6 +64,21 @@ def test_scores_are_the_dice_coefficients_of_the_reported_words(spark):
         assert match["dice"] == pytest.approx(dice(window, normalised(template)))
 
 
+def test_a_licence_is_found_across_an_inserted_clause(spark):
+    # The altered licences are made up for the test.
+    holder = "University of California, Lawrence Berkeley National Laboratory, U.S. Dept. of Energy"
+    clauses = [" ".join(f"word{at}" for at in range(length)) for length in (10, 45, 60)]
+    cases = [("BSD-3-Clause", full_text("BSD-3-Clause").replace("copyright holder nor", f"{holder} nor"))]
+    cases += [("MIT", full_text("MIT").replace("The software is", f"{clause} The software is")) for clause in clauses]
+    scanned = scan_licenses(documents(spark, [(number, text) for number, (_, text) in enumerate(cases)]))
+    found = dict(rows_of(scanned.drop("licenses")))
+    assert [len(found[number]) for number in range(len(cases))] == [1, 1, 1, 0]
+    for number, (name, text) in enumerate(cases):
+        best = best_dice(text, full_text(name))
+        expected = [(name, pytest.approx(best))] if best >= 0.85 else []
+        assert [(match["license"], match["dice"]) for match in found[number]] == expected
+
+
 def test_neighbouring_notices_look_alikes_and_awkward_rows(spark):
     look_alikes = ["Licensed under the Foo License.", "MIT released a study under license.", "rights reserved"]
     rows = [*enumerate([*AWKWARD_TEXTS, *look_alikes])]

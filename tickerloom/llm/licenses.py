@@ -1,12 +1,13 @@
 """Finding licence texts and notices by the Dice coefficient of their word bigrams with those of templates.
 
-A notice is a small part of a document, so the document is first cut into passages: the stretches that are dense in
-bigrams of any template. All of it is one Spark expression per document, with no shuffle.
+A notice is a small part of a document, so the document is first cut into passages, wherever more foreign bigrams
+follow each other than any match could hold. All of it is one Spark expression per document, with no shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,6 @@ from pyspark.sql import functions as F
 from tickerloom.llm.expressions import bind, constant, constant_table, or_empty
 from tickerloom.llm.license_templates import standard_templates
 
-MAX_GAP_WORDS = 8
-
 _ARTICLES = ("a", "an", "the")
 
 
@@ -44,22 +43,41 @@ def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[
     return [template.asDict() for template in prepared if template["grams"]]
 
 
-def _passages(bigrams: Column, vocabulary: set[int]) -> Column:
-    """The `start` and `grams` of each stretch in which template bigrams are at most `MAX_GAP_WORDS` apart."""
+def _between(grams: Column, start: Column, end: Column) -> Column:
+    return F.slice(grams, start + 1, end - start)
+
+
+def _stretches(grams: Column, is_known: Callable[[Column], Column], max_gap: int) -> Column:
+    """The `start` and `end` of each stretch whose known bigrams are at most `max_gap` distinct bigrams apart."""
+
+    def is_cut(left: Column, right: Column) -> Column:
+        is_wide = (right - left - 1 > max_gap) & (F.size(F.array_distinct(_between(grams, left + 1, right))) > max_gap)
+        return left.isNull() | right.isNull() | is_wide
+
+    def bounds(known: Column) -> Column:
+        starts = F.filter(known, lambda position, at: is_cut(F.get(known, at - 1), position))
+        lasts = F.filter(known, lambda position, at: is_cut(position, F.get(known, at + 1)))
+        return F.zip_with(starts, lasts, lambda start, last: F.struct(start.alias("start"), (last + 1).alias("end")))
 
-    def stretches(known: Column) -> Column:
-        def is_far(gap: Column) -> Column:
-            return gap.isNull() | (gap > MAX_GAP_WORDS)
+    return bind(F.array_compact(F.transform(grams, lambda gram, at: F.when(is_known(gram), at))), bounds)
+
+
+def _passages(bigrams: Column, templates: Sequence[dict], threshold: float) -> Column:
+    """The parts between the gaps that no match can cross: their `start` and `grams`.
+
+    Even a window with all `size` bigrams of a template can hold only 2 × size × (1 - threshold) / threshold others.
+    """
+    vocabulary = sorted({gram for template in templates for gram in template["grams"]})
 
-        starts = F.filter(known, lambda position, at: is_far(position - F.get(known, at - 1)))
-        lasts = F.filter(known, lambda position, at: is_far(F.get(known, at + 1) - position))
-        return F.zip_with(starts, lasts, passage)
+    def is_known(gram: Column) -> Column:
+        return gram.isin(vocabulary)
 
-    def passage(start: Column, last: Column) -> Column:
-        return F.struct(start.alias("start"), F.slice(bigrams, start + 1, last - start + 1).alias("grams"))
+    def passage(part: Column) -> Column:
+        grams = _between(bigrams, part["start"], part["end"])
+        return F.struct(part["start"].alias("start"), grams.alias("grams"))
 
-    positions = F.transform(bigrams, lambda gram, at: F.when(gram.isin(sorted(vocabulary)), at))
-    return bind(F.array_compact(positions), stretches)
+    size = max((len(template["grams"]) for template in templates), default=0)
+    return F.transform(_stretches(bigrams, is_known, math.ceil(2 * size * (1 - threshold) / threshold)), passage)
 
 
 def _best_window(grams: Column, template: Column, threshold: float) -> Column:
@@ -150,8 +168,7 @@ def scan_licenses(
         raise ValueError("The threshold must be above 0 and at most 1.")
     prepared = _prepare(docs.sparkSession, standard_templates() if templates is None else templates)
     catalogue = constant(prepared, "array<struct<license: string, grams: array<long>>>")
-    vocabulary = {gram for template in prepared for gram in template["grams"]}
-    passages = bind(word_bigrams("text"), lambda bigrams: _passages(bigrams, vocabulary))
+    passages = bind(word_bigrams("text"), lambda bigrams: _passages(bigrams, prepared, threshold))
     matches = F.transform(passages, lambda passage: _without_rivals(_matches_in(passage, catalogue, threshold)))
     scanned = docs.select("doc_id", F.explode_outer(F.array(F.flatten(matches))).alias("matches"))
     return scanned.select("doc_id", F.sort_array(F.array_distinct("matches.license")).alias("licenses"), "matches")
