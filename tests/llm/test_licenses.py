@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 import re
 import textwrap
 from itertools import combinations
@@ -67,18 +68,50 @@ def test_scores_are_the_dice_coefficients_of_the_reported_words(spark):
 def test_a_licence_is_found_across_an_inserted_clause(spark):
     # The altered licences are made up for the test.
     holder = "University of California, Lawrence Berkeley National Laboratory, U.S. Dept. of Energy"
-    clauses = [" ".join(f"word{at}" for at in range(length)) for length in (10, 45, 60)]
+    clauses = [*(" ".join(f"word{at}" for at in range(length)) for length in (10, 45, 60)), "blah " * 100]
     cases = [("BSD-3-Clause", full_text("BSD-3-Clause").replace("copyright holder nor", f"{holder} nor"))]
     cases += [("MIT", full_text("MIT").replace("The software is", f"{clause} The software is")) for clause in clauses]
     scanned = scan_licenses(documents(spark, [(number, text) for number, (_, text) in enumerate(cases)]))
     found = dict(rows_of(scanned.drop("licenses")))
-    assert [len(found[number]) for number in range(len(cases))] == [1, 1, 1, 0]
+    assert [len(found[number]) for number in range(len(cases))] == [1, 1, 1, 0, 1]
     for number, (name, text) in enumerate(cases):
         best = best_dice(text, full_text(name))
         expected = [(name, pytest.approx(best))] if best >= 0.85 else []
         assert [(match["license"], match["dice"]) for match in found[number]] == expected
 
 
+def test_each_copy_of_a_repeated_notice_is_a_match(spark):
+    # The lists of files and the altered licence are made up for the test.
+    altered = full_text("MIT").replace("shall be included", "must be included")
+    cases = [(name, f"jquery.js: {notice}\nlodash.js: {notice}", 2) for name, notice in NOTICES.items()]
+    cases += [(name, f"{notice}\n" * copies, copies) for name, notice in NOTICES.items() for copies in (2, 100)]
+    cases += [("MIT", f"Copyright 2001 2002 2003 2004 Example Widgets Inc. {altered}\n" * 3, 3)]
+    scanned = scan_licenses(documents(spark, [(number, text) for number, (_, text, _) in enumerate(cases)]))
+    expected = [(number, [name] * copies) for number, (name, _, copies) in enumerate(cases)]
+    assert_rows(scanned.select("doc_id", "matches.license"), expected)
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.85, 1.0])
+def test_the_best_of_all_windows_is_reported(spark, threshold):
+    rng, template = random.Random(0), "b c d e f b c g h i j k".split()
+
+    def piece() -> list[str]:
+        return template[rng.randrange(9) :][: rng.randint(2, 12)] + rng.choices("xy", k=rng.choice([0, 0, 1, 12]))
+
+    def merit(window: list[str]) -> float:
+        shared, score = set(zip(window, window[1:])) & set(zip(template, template[1:])), dice(window, template)
+        return len(shared) * score * score if score >= threshold else 0
+
+    texts = [[word for _ in range(4) for word in piece()] for _ in range(200)]
+    docs = documents(spark, [(number, " ".join(words)) for number, words in enumerate(texts)])
+    for number, _, matches in rows_of(scan_licenses(docs, [("X", " ".join(template))], threshold)):
+        words = texts[number]
+        windows = [words[match["start"] : match["end"]] for match in matches]
+        best = max(merit(words[start:end]) for start, end in combinations(range(len(words) + 1), 2))
+        assert max(map(merit, windows), default=0) == pytest.approx(best)
+        assert [match["dice"] for match in matches] == pytest.approx([dice(window, template) for window in windows])
+
+
 def test_neighbouring_notices_look_alikes_and_awkward_rows(spark):
     look_alikes = ["Licensed under the Foo License.", "MIT released a study under license.", "rights reserved"]
     rows = [*enumerate([*AWKWARD_TEXTS, *look_alikes])]

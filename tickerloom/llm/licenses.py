@@ -16,6 +16,7 @@ from tickerloom.llm.expressions import bind, constant, constant_table, or_empty
 from tickerloom.llm.license_templates import standard_templates
 
 _ARTICLES = ("a", "an", "the")
+_MATCH = "struct<start: int, end: int, license: string, dice: double>"
 
 
 def word_bigrams(text: Column | str) -> Column:
@@ -63,7 +64,7 @@ def _stretches(grams: Column, is_known: Callable[[Column], Column], max_gap: int
 
 
 def _passages(bigrams: Column, templates: Sequence[dict], threshold: float) -> Column:
-    """The parts between the gaps that no match can cross: their `start` and `grams`.
+    """The parts between the gaps that no match can cross: their `start`, `grams` and distinct `known` bigrams.
 
     Even a window with all `size` bigrams of a template can hold only 2 × size × (1 - threshold) / threshold others.
     """
@@ -74,82 +75,110 @@ def _passages(bigrams: Column, templates: Sequence[dict], threshold: float) -> C
 
     def passage(part: Column) -> Column:
         grams = _between(bigrams, part["start"], part["end"])
-        return F.struct(part["start"].alias("start"), grams.alias("grams"))
+        known = F.array_distinct(F.filter(grams, is_known))
+        return F.struct(part["start"].alias("start"), grams.alias("grams"), known.alias("known"))
 
     size = max((len(template["grams"]) for template in templates), default=0)
     return F.transform(_stretches(bigrams, is_known, math.ceil(2 * size * (1 - threshold) / threshold)), passage)
 
 
-def _best_window(grams: Column, template: Column, threshold: float) -> Column:
-    """The `start` and `length` of the part of a passage that exceeds the threshold against a template by most.
+def _dice(shared: Column, distinct: Column, template: Column) -> Column:
+    return 2 * shared / (distinct + F.size(template["grams"]))
 
-    Dice's condition, 2 × shared ≥ threshold × (length + template size), is a sum over the bigrams of the window, so
-    that part is a maximum subarray.
+
+def _shared(grams: Column, template: Column) -> Column:
+    return F.size(F.array_intersect(grams, template["grams"]))
+
+
+def _matching_windows(passage: Column, template: Column, threshold: float) -> Column:
+    """The `rank` and `match` of the windows of a passage that reach the threshold against a template.
+
+    A neighbouring bigram of the template never lowers a score, so windows begin and end with whole runs of those.
+    Each run opens a window and extends the open ones. A window is closed once it holds too many foreign bigrams ever
+    to match, and one whose first or last run adds no shared bigram gives way to the shorter one, which scores no
+    less. So no more windows are open than the template has bigrams, however often the passage repeats itself.
     """
+    grams, size = passage["grams"], F.size(template["grams"])
 
-    def window(total: Column, start: Column, length: Column) -> Column:
-        return F.struct(total.alias("total"), start.alias("start"), length.alias("length"))
-
-    def extend(state: Column, gram: Column) -> Column:
-        current, best = state["current"], state["best"]
-        total = current["total"] + F.when(F.array_contains(template, gram), 2).otherwise(0) - threshold
-        longer = window(total, current["start"], current["length"] + 1)
-        restarted = window(F.lit(0.0), current["start"] + current["length"] + 1, F.lit(0))
-        return F.struct(
-            F.when(total > 0, longer).otherwise(restarted).alias("current"),
-            F.when(total > best["total"], longer).otherwise(best).alias("best"),
-        )
+    def state_of(windows: Column, found: Column) -> Column:
+        return F.struct(windows.alias("open"), found.alias("found"))
 
-    empty = window(F.lit(0.0), F.lit(0), F.lit(0))
-    return F.aggregate(grams, F.struct(empty.alias("current"), empty.alias("best")), extend)["best"]
+    def window_of(start: Column, end: Column, held: Column, shared: Column, gained: Column) -> Column:
+        fields = {"start": start, "end": end, "grams": held, "shared": shared, "gained": gained}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
+    def extended(window: Column, end: Column) -> Column:
+        def counted(held: Column) -> Column:
+            shared = _shared(held, template)
+            return window_of(window["start"], end, held, shared, shared > window["shared"])
 
-def _matches_in(passage: Column, templates: Column, threshold: float) -> Column:
-    """The templates that a part of the passage resembles, the one that explains most of it first."""
-    grams = passage["grams"]
+        return bind(F.array_union(window["grams"], _between(grams, window["end"], end)), counted)
 
-    def within_bound(size: Column, template: Column) -> Column:
-        # Even if all of `size` bigrams were shared, a larger template than this would miss the threshold.
-        return 2 * size >= threshold * (size + F.size(template["grams"]))
+    def score(window: Column) -> Column:
+        return _dice(window["shared"], F.size(window["grams"]), template)
 
-    def shared(found: Column, template: Column) -> Column:
-        return F.size(F.array_intersect(found, template["grams"]))
+    def can_match(window: Column) -> Column:
+        return _dice(size, size + F.size(window["grams"]) - window["shared"], template) >= threshold
 
-    def score(window: Column, template: Column) -> Column:
-        found = F.array_distinct(F.slice(grams, window["start"] + 1, window["length"]))
-        dice = 2 * shared(found, template) / (F.size(found) + F.size(template["grams"]))
-        start = passage["start"] + window["start"]
+    def ranked(window: Column) -> Column:
+        dice = score(window)
         match = F.struct(
-            start.alias("start"),
-            (start + window["length"] + 1).alias("end"),
+            (passage["start"] + window["start"]).alias("start"),
+            (passage["start"] + window["end"] + 1).alias("end"),
             template["license"].alias("license"),
             dice.alias("dice"),
         )
-        return F.struct((-shared(found, template) * dice * dice).alias("rank"), match.alias("match"))
+        return F.struct((-window["shared"] * dice * dice).alias("rank"), match.alias("match"))
+
+    def take_run(state: Column, run: Column) -> Column:
+        def sift(windows: Column) -> Column:
+            def stays(window: Column, at: Column) -> Column:
+                return can_match(window) & ~window["shared"].eqNullSafe(F.get(windows, at + 1)["shared"])
 
-    def compare(template: Column) -> Column:
-        return bind(_best_window(grams, template["grams"], threshold), lambda window: score(window, template))
+            return bind(F.filter(windows, stays), record)
+
+        def record(windows: Column) -> Column:
+            matching = F.filter(windows, lambda window: window["gained"] & (score(window) >= threshold))
+            return state_of(windows, F.concat(state["found"], F.transform(matching, ranked)))
+
+        opened = window_of(run["start"], run["start"], F.array().cast("array<long>"), F.lit(0), F.lit(False))
+        return bind(F.transform(F.concat(state["open"], F.array(opened)), lambda old: extended(old, run["end"])), sift)
+
+    nothing = state_of(
+        F.array().cast("array<struct<start: int, end: int, grams: array<long>, shared: int, gained: boolean>>"),
+        F.array().cast(f"array<struct<rank: double, match: {_MATCH}>>"),
+    )
+    runs = _stretches(grams, lambda gram: F.array_contains(template["grams"], gram), 0)
+    return F.aggregate(runs, nothing, take_run)["found"]
+
+
+def _matches_in(passage: Column, templates: Column, threshold: float) -> Column:
+    """The parts of the passage that resemble a template, the one that explains most of it first."""
+
+    def within_bound(size: Column, template: Column) -> Column:
+        # Even if all of `size` bigrams were shared, a larger template than this would miss the threshold.
+        return _dice(size, size, template) >= threshold
 
     def candidates(distinct: Column) -> Column:
         small_enough = F.filter(templates, lambda template: within_bound(F.size(distinct), template))
-        return F.filter(small_enough, lambda template: within_bound(shared(distinct, template), template))
+        return F.filter(small_enough, lambda template: within_bound(_shared(distinct, template), template))
 
-    compared = F.transform(bind(F.array_distinct(grams), candidates), compare)
-    return F.sort_array(F.filter(compared, lambda ranked: ranked["match"]["dice"] >= threshold))["match"]
+    found = F.transform(candidates(passage["known"]), lambda template: _matching_windows(passage, template, threshold))
+    return F.sort_array(F.flatten(found))["match"]
 
 
 def _without_rivals(ranked: Column) -> Column:
-    """The matches of which no better one that stays covers half or more."""
+    """The matches of which the better ones that stay cover less than half between them."""
 
     def keep_if_free(kept: Column, match: Column) -> Column:
-        def covers(better: Column) -> Column:
+        def add_overlap(covered: Column, better: Column) -> Column:
             common = F.least(better["end"], match["end"]) - F.greatest(better["start"], match["start"])
-            return 2 * common >= match["end"] - match["start"]
+            return covered + F.greatest(common, F.lit(0))
 
-        return F.when(F.exists(kept, covers), kept).otherwise(F.array_append(kept, match))
+        is_taken = 2 * F.aggregate(kept, F.lit(0), add_overlap) >= match["end"] - match["start"]
+        return F.when(is_taken, kept).otherwise(F.array_append(kept, match))
 
-    nothing = F.array().cast("array<struct<start: int, end: int, license: string, dice: double>>")
-    return F.sort_array(F.aggregate(ranked, nothing, keep_if_free))
+    return F.sort_array(F.aggregate(ranked, F.array().cast(f"array<{_MATCH}>"), keep_if_free))
 
 
 def scan_licenses(
