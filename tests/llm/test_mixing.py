@@ -88,6 +88,14 @@ def test_a_quota_is_overshot_if_that_comes_nearer(spark):
     assert_rows(mix.select("doc_id", "copies"), [(1, 2), (2, 1), (3, 3)])
 
 
+def test_short_documents_fill_the_room_that_long_ones_leave(spark):
+    sizes = [*[2_000_000] * 20, *[60_000] * 20, *[400] * 1_000]
+    rows = [(number, size, source) for number, (source, size) in enumerate(product("abc", sizes))]
+    quotas = {"a": 100_000, "b": 150_100, "c": 50_300}
+    taken = mix_sources(sized(spark, rows), quotas).groupBy("source").agg(F.sum(F.col("size") * F.col("copies")))
+    assert_rows(taken, [("a", 100_000), ("b", 150_000), ("c", 50_400)])
+
+
 def test_empty_input_and_too_many_patterns(spark):
     assert_rows(mix_sources(sized(spark, []), {"a": 5}), [])
     with pytest.raises(ValueError, match="over 1 combinations"):

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.expressions import constant_table
@@ -19,7 +19,6 @@ from tickerloom.session import materialize
 MAX_PATTERNS = 100_000
 
 _BLOCK_BITS = 12
-_TOP_UP_DOCUMENTS = 64
 
 
 def source_order(source: Source) -> tuple[bool, str]:
@@ -55,34 +54,35 @@ def _lots(sizes: Mapping[Pattern, int], flows: Mapping[tuple[Pattern, Source], i
 
 
 def _top_ups(drawn: DataFrame) -> DataFrame:
-    """Per `lot`, the offsets of documents that fill the room left where its last, partial pass breaks off.
+    """The `lot` and `offset` of the documents that fill the room left where a lot's last, partial pass breaks off.
 
-    The next documents in seeded order are taken if they fit, so one long document doesn't leave a wide gap. The
-    shortest of the others follows if overshooting comes nearer than stopping.
+    Every later document in seeded order is taken if it still fits, so one long document doesn't leave a wide gap.
+    Each step skips those longer than the room and takes the rest as far as their running total fits, until none
+    does. The shortest of the others follows if overshooting comes nearer than stopping.
     """
 
-    def take_if(fits: Column, state: Column, doc: Column) -> Column:
-        room, picked = state["room"] - doc["size"], F.array_append(state["picked"], doc["offset"])
-        return F.when(fits, F.struct(room.alias("room"), picked.alias("picked"))).otherwise(state)
-
-    def fill(state: Column, doc: Column) -> Column:
-        return take_if(doc["size"] <= state["room"], state, doc)
-
-    def round_off(state: Column) -> Column:
-        others = F.filter(queue, lambda doc: ~F.array_contains(state["picked"], doc["offset"]))
-        shortest = F.array_min(F.transform(others, lambda doc: F.struct(doc["size"].alias("size"), doc.alias("doc"))))
-        return take_if(shortest["size"] < 2 * state["room"], state, shortest["doc"])["picked"]
-
-    queue = F.col("queue")
-    start = F.struct(queue[0]["room"].alias("room"), F.array().cast("array<long>").alias("picked"))
-    return (
-        drawn.where((F.col("size") > F.col("room")) & (F.col("size") > 0))
-        .withColumn("turn", F.row_number().over(Window.partitionBy("lot").orderBy("offset")))
-        .where(F.col("turn") <= _TOP_UP_DOCUMENTS)
-        .groupBy("lot")
-        .agg(F.sort_array(F.collect_list(F.struct("offset", "size", "room"))).alias("queue"))
-        .select("lot", F.aggregate(queue, start, fill, round_off).alias("top_ups"))
-    )
+    def with_room(docs: DataFrame) -> DataFrame:
+        rows = [{"lot": lot, "room": words} for lot, words in rooms.items()]
+        return docs.drop("room").join(F.broadcast(constant_table(docs.sparkSession, rows, "lot int, room long")), "lot")
+
+    size, room = F.col("size"), F.col("room")
+    later = materialize(drawn.where((size > room) & (size > 0)).select("lot", "block", "offset", "size", "room"))
+    picked, waiting, rooms = later.select("lot", "offset").limit(0), later, {}
+    gaps = later.groupBy("lot").agg(F.max(room), F.min(size))
+    while True:
+        left = gaps.collect()
+        rooms |= {lot: words for lot, words, _ in left}
+        if not any(shortest is not None and shortest <= words for _, words, shortest in left):
+            break
+        short_enough = with_room(waiting).where(size <= room)
+        tried = materialize(totals_before(short_enough, "lot", "block", ["offset"], {"used": size}))
+        spare = room - F.col("used") - size
+        picked = picked.union(tried.where(spare >= 0).select("lot", "offset"))
+        waiting = tried.where(spare < 0).drop("used")
+        gaps = tried.groupBy("lot").agg(F.min(F.when(spare >= 0, spare)), F.min(F.when(spare < 0, size)))
+
+    nearer = with_room(later).where(size < 2 * room).join(picked, ["lot", "offset"], "left_anti")
+    return materialize(picked.union(nearer.groupBy("lot").agg(F.min(F.struct("size", "offset"))["offset"])))
 
 
 def mix_sources(
@@ -112,7 +112,7 @@ def mix_sources(
     lined_up = totals_before(shuffled, "sources", "block", [draw, "doc_id"], {"offset": F.col("size")})
     middle = F.col("offset") + F.col("size") / 2
     in_lot = (F.col("sources") == F.col("of")) & (middle >= F.col("low")) & (middle < F.col("high"))
-    placed = materialize(lined_up.join(F.broadcast(lots), in_lot, "left").drop("block", "of", "low", "high"))
+    placed = materialize(lined_up.join(F.broadcast(lots), in_lot, "left").drop("of", "low", "high"))
 
     # These tables have a row per lot, so `max_patterns` bounds them.
     extents = placed.groupBy("lot").agg(F.min("offset").alias("start"), F.sum("size").alias("words"))
@@ -120,9 +120,10 @@ def mix_sources(
     last_pass = F.when(passes < max_repeats, F.col("wanted") - passes * F.col("words"))
     drawn = placed.join(F.broadcast(extents), "lot", "left")
     drawn = drawn.withColumn("room", last_pass - F.col("offset") + F.col("start"))
-    once_more = (F.greatest("size", F.lit(1)) <= F.col("room")) | F.array_contains("top_ups", F.col("offset"))
+    top_ups = _top_ups(drawn).withColumn("tops_up", F.lit(True))
+    once_more = (F.greatest("size", F.lit(1)) <= F.col("room")) | F.col("tops_up")
     copies = F.when(F.col("lot").isNull(), 0).when(once_more, passes + 1).otherwise(passes)
-    return drawn.join(F.broadcast(_top_ups(drawn)), "lot", "left").select(
+    return drawn.join(top_ups, ["lot", "offset"], "left").select(
         "doc_id", "size", "sources", "source", copies.cast("int").alias("copies")
     )
 
