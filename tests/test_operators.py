@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 from collections import defaultdict
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -204,3 +205,11 @@ def test_every_pass_over_a_feed_that_all_share_reads_fewer_rows(spark, monkeypat
     granted = claim_in_turn(frame(spark, WISHES, wishes), "turn", "item", ["choice"], 6, None, queue_claimants)
     assert_rows(granted.select("turn", "choice", "item"), take_turns(wishes, 6))
     assert len(rows_read) == passes and rows_read == sorted(set(rows_read), reverse=True)
+
+
+def test_groups_that_share_no_item_are_served_in_the_same_pass(spark):
+    wishes = [(turn, story, turn % 3 * 100 + story) for turn in range(15) for story in range(12)]
+    with mock.patch.object(claims, "_cut_lists", wraps=claims._cut_lists) as cut_lists:
+        granted = claim_in_turn(frame(spark, WISHES, wishes), "turn", "item", ["choice"], 2, queue_claimants=4)
+    assert_rows(granted.select("turn", "choice", "item"), take_turns(wishes, 2))
+    assert cut_lists.call_count == 1

@@ -8,8 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerloom.operators.components import connected_components
 from tickerloom.operators.top_rows import first_rows
-from tickerloom.session import checkpoint
+from tickerloom.session import broadcast_if_small, checkpoint
 
 QUEUE_CLAIMANTS = 500
 
@@ -27,8 +28,15 @@ def _cut_lists(wishes: DataFrame, turn: str, preference: Sequence[str], quota: i
     )
 
 
-def _serve_queue(wishes: DataFrame, turn: str, preference: Sequence[str], quota: int, claimants: int) -> DataFrame:
-    """The `_item`s that the first `claimants` take one after the other, and with a null item, who those are.
+def _with_groups(wishes: DataFrame, turn: str) -> DataFrame:
+    """Add a `_group` that claimants share if a chain of commonly wanted items connects them."""
+    earliest = checkpoint(wishes.groupBy("_item").agg(F.min(turn).alias("_earliest")))
+    links = wishes.join(earliest, "_item").select(turn, "_earliest").distinct()
+    return wishes.join(connected_components(links).toDF(turn, "_group"), turn)
+
+
+def _serve_queues(wishes: DataFrame, turn: str, preference: Sequence[str], quota: int, claimants: int) -> DataFrame:
+    """The `_item`s that each `_group`'s first `claimants` take in turn, and with a null item, who those are.
 
     Together they take at most `claimants` times `quota` items, so nobody looks further down a list than that.
     """
@@ -40,12 +48,10 @@ def _serve_queue(wishes: DataFrame, turn: str, preference: Sequence[str], quota:
 
     items = F.sort_array(F.collect_list(F.struct(*preference, "_item")))["_item"]
     grants = f"array<struct<{turn}: {wishes.schema[turn].dataType.simpleString()}, _item: string, _place: int>>"
+    lists = first_rows(wishes, [turn], preference, claimants * quota).groupBy("_group", turn).agg(items.alias("items"))
     return (
-        first_rows(wishes, [turn], preference, claimants * quota)
-        .groupBy(turn)
-        .agg(items.alias("items"))
-        .orderBy(turn)
-        .limit(claimants)
+        first_rows(lists, ["_group"], [turn], claimants)
+        .groupBy("_group")
         .agg(F.sort_array(F.collect_list(F.struct(turn, "items"))).alias("queue"))
         .select(F.inline(F.aggregate("queue", F.array().cast(grants), take)))
     )
@@ -67,6 +73,7 @@ def claim_in_turn(
 
     Each pass settles, side by side, everyone whose choices no earlier claimant wants. Of the contested rest, the
     first `queue_claimants` then simply take turns. Both leave with their items, so every pass reads fewer rows.
+    If one queue cannot hold the contested, groups that share no item get a queue each, and are served side by side.
     """
     own_item = F.concat_ws(":", turn, *preference)
     waiting = wishes.withColumn("_item", F.coalesce(F.concat(F.lit("="), F.col(item).cast("string")), own_item))
@@ -76,9 +83,17 @@ def claim_in_turn(
         settled = lists.where("_settled").drop("_settled")
         unsettled = lists.where("NOT _settled").drop("_settled", "_place")
         contested = unsettled.join(settled, "_item", "left_anti")
-        served = _serve_queue(contested, turn, preference, quota, queue_claimants)
-        is_last = unsettled.select(turn).distinct().count() <= queue_claimants
-        served = F.broadcast(served if is_last else checkpoint(served))
+        claimants = longest_queue = unsettled.select(turn).distinct().count()
+        if claimants <= queue_claimants:
+            grouped = contested.withColumn("_group", F.lit(0))
+        else:
+            contested = checkpoint(contested)
+            grouped = _with_groups(contested, turn)
+            lengths = grouped.groupBy("_group").agg(F.count_distinct(turn).alias("length"))
+            longest_queue = lengths.agg(F.max("length")).first()[0] or 0
+        served = _serve_queues(grouped, turn, preference, quota, queue_claimants)
+        is_last = longest_queue <= queue_claimants
+        served = broadcast_if_small(served if is_last else checkpoint(served), claimants * (quota + 1))
         granted += [settled, unsettled.join(served, [turn, "_item"])]
         if is_last:
             numbering = [F.col("_place").alias(place)] if place else []
