@@ -3,24 +3,29 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.llm import decontamination, jaccard_join, mixing, quality, secret_scan, web_archives
+from tickerloom.llm import decontamination, jaccard_join, mixing, quality, ranked_search, secret_scan, web_archives
 from tickerloom.llm.chat import format_chats
+from tickerloom.llm.clustering import cluster_vectors
 from tickerloom.llm.expressions import WORD, constant_table, or_empty
 from tickerloom.llm.frames import join_null_safe
 from tickerloom.llm.html_text import extract_main_text
 from tickerloom.llm.licenses import scan_licenses
 from tickerloom.llm.mixing_flow import capped_targets
+from tickerloom.llm.packing import pack_pieces
 from tickerloom.llm.sharding import assign_shards
+from tickerloom.llm.tokens import Vocabulary, token_pieces
 from tickerloom.session import default_setting, materialize, scratch_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 SHARDS = 16
+SEQUENCE_TOKENS = 4096
 ARROW_BATCH_BYTES = 4_000_000
 
 
@@ -139,3 +144,34 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class under a Jaccard similarity of 0.9 between sets of three-word shingles."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return jaccard_join.similarity_classes(docs, shingle_words=3, threshold=0.9)
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies among sequences of 4,096 tokens, with a checksum of its ids.
+
+    The vocabulary is read from `tokenizer_dir`, by default the folder that TOKENIZER_DIR names.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = read_corpus_table(spark, data_dir, "documents")
+    pieces = token_pieces(docs, Vocabulary(path, end_id=1, by_word=True), SEQUENCE_TOKENS)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by BM25."""
+    index = ranked_search.build_search_index(read_corpus_table(spark, data_dir, "documents"))
+    return ranked_search.search(index, read_corpus_table(spark, data_dir, "benchmark"), limit=10)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's place among forty clusters after five rounds, with inertias and a digest of its centroid."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    members, centroids = cluster_vectors(vectors, dimensions=64, clusters=40, rounds=5, seed=2)
+    overall = F.when(F.every(F.isnotnull("inertia")), F.try_sum("inertia"))
+    figures = centroids.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        centroids.agg(overall).scalar().alias("inertia"),
+        _sha256_of_list(F.col("centroid").cast("array<string>")).alias("centroid_sha256"),
+    )
+    return members.join(F.broadcast(figures), "cluster", "left").select(*members.columns, *figures.columns[1:])
