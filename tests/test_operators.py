@@ -213,3 +213,26 @@ def test_groups_that_share_no_item_are_served_in_the_same_pass(spark):
         granted = claim_in_turn(frame(spark, WISHES, wishes), "turn", "item", ["choice"], 2, queue_claimants=4)
     assert_rows(granted.select("turn", "choice", "item"), take_turns(wishes, 2))
     assert cut_lists.call_count == 1
+
+
+def chain_of(kind: str, claimants: int) -> list[tuple]:
+    """One connected group in which everybody's wishes overlap those of their neighbours."""
+    lists = {
+        "each displaces the next": lambda turn: range(max(2 * turn - 2, 0), 2 * turn + 2),
+        "none displaces any": lambda turn: range(2 * turn, 2 * turn + 4),
+        "both guesses fail": lambda turn: [2 * turn, 2 * turn + 2, 2 * turn + 1, 2 * turn + 3],
+    }
+    return [(turn, choice, item) for turn in range(claimants) for choice, item in enumerate(lists[kind](turn))]
+
+
+@pytest.mark.parametrize(
+    ("kind", "passes"), [("each displaces the next", 1), ("none displaces any", 1), ("both guesses fail", 2)]
+)
+def test_the_blocks_of_one_long_chain_are_served_side_by_side(spark, like_a_cluster, kind, passes):
+    wishes = chain_of(kind, 6_000)
+    with mock.patch.object(claims, "_cut_lists", wraps=claims._cut_lists) as cut_lists:
+        granted = claim_in_turn(frame(spark, WISHES, wishes), "turn", "item", ["choice"], 2, "place", 500)
+    expected = take_turns(wishes, 2)
+    places = [1 + (at > 0 and expected[at - 1][0] == wish[0]) for at, wish in enumerate(expected)]
+    assert_rows(granted, [(*wish, place) for wish, place in zip(expected, places)])
+    assert cut_lists.call_count == passes

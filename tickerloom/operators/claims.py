@@ -8,11 +8,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.operators.components import connected_components
+from tickerloom.operators.claim_blocks import serve_blocks
 from tickerloom.operators.top_rows import first_rows
 from tickerloom.session import broadcast_if_small, checkpoint
 
-QUEUE_CLAIMANTS = 500
+QUEUE_CLAIMANTS = 10_000
+# So few claimants are served by one SQL expression, which is quadratic but starts no Python worker.
+SHORT_QUEUE = 500
 
 
 def _cut_lists(wishes: DataFrame, turn: str, preference: Sequence[str], quota: int) -> DataFrame:
@@ -28,33 +30,22 @@ def _cut_lists(wishes: DataFrame, turn: str, preference: Sequence[str], quota: i
     )
 
 
-def _with_groups(wishes: DataFrame, turn: str) -> DataFrame:
-    """Add a `_group` that claimants share if a chain of commonly wanted items connects them."""
-    earliest = checkpoint(wishes.groupBy("_item").agg(F.min(turn).alias("_earliest")))
-    links = wishes.join(earliest, "_item").select(turn, "_earliest").distinct()
-    return wishes.join(connected_components(links).toDF(turn, "_group"), turn)
-
-
-def _serve_queues(wishes: DataFrame, turn: str, preference: Sequence[str], quota: int, claimants: int) -> DataFrame:
-    """The `_item`s that each `_group`'s first `claimants` take in turn, and with a null item, who those are.
+def _serve_queue(wishes: DataFrame, turn: str, preference: Sequence[str], quota: int, claimants: int) -> DataFrame:
+    """The `_item`s that a few `claimants` take in turn.
 
     Together they take at most `claimants` times `quota` items, so nobody looks further down a list than that.
     """
 
     def take(taken: Column, claimant: Column) -> Column:
-        chosen = F.array_append(F.slice(F.array_except(claimant["items"], taken["_item"]), 1, quota), None)
+        chosen = F.slice(F.array_except(claimant["items"], taken["_item"]), 1, quota)
         placed = F.transform(chosen, lambda item, at: F.struct(claimant[turn], item, at + 1))
         return F.concat(taken, placed.cast(grants))
 
     items = F.sort_array(F.collect_list(F.struct(*preference, "_item")))["_item"]
     grants = f"array<struct<{turn}: {wishes.schema[turn].dataType.simpleString()}, _item: string, _place: int>>"
-    lists = first_rows(wishes, [turn], preference, claimants * quota).groupBy("_group", turn).agg(items.alias("items"))
-    return (
-        first_rows(lists, ["_group"], [turn], claimants)
-        .groupBy("_group")
-        .agg(F.sort_array(F.collect_list(F.struct(turn, "items"))).alias("queue"))
-        .select(F.inline(F.aggregate("queue", F.array().cast(grants), take)))
-    )
+    lists = first_rows(wishes, [turn], preference, claimants * quota).groupBy(turn).agg(items.alias("items"))
+    queue = lists.agg(F.sort_array(F.collect_list(F.struct(turn, "items"))).alias("queue"))
+    return queue.select(F.inline(F.aggregate("queue", F.array().cast(grants), take)))
 
 
 def claim_in_turn(
@@ -71,31 +62,23 @@ def claim_in_turn(
     A claimant may wish for an item only once, and a null item is never contested. `wishes` is read twice, so it
     should be a stored table. `place` optionally names a column that numbers each claimant's items from 1.
 
-    Each pass settles, side by side, everyone whose choices no earlier claimant wants. Of the contested rest, the
-    first `queue_claimants` then simply take turns. Both leave with their items, so every pass reads fewer rows.
-    If one queue cannot hold the contested, groups that share no item get a queue each, and are served side by side.
+    Each pass settles, side by side, everyone whose choices no earlier claimant wants. The contested rest take turns in
+    blocks of `queue_claimants`, all at once, as `claim_blocks` describes. Whoever is proven right leaves with their
+    items. That is at least the first block, and after a pass or two of repairs at the borders usually everyone.
     """
     own_item = F.concat_ws(":", turn, *preference)
     waiting = wishes.withColumn("_item", F.coalesce(F.concat(F.lit("="), F.col(item).cast("string")), own_item))
     granted = []
-    while True:
+    while waiting is not None:
         lists = checkpoint(_cut_lists(waiting, turn, preference, quota))
-        settled = lists.where("_settled").drop("_settled")
-        unsettled = lists.where("NOT _settled").drop("_settled", "_place")
+        settled, unsettled = lists.where("_settled"), lists.where("NOT _settled").drop("_settled", "_place")
         contested = unsettled.join(settled, "_item", "left_anti")
-        claimants = longest_queue = unsettled.select(turn).distinct().count()
-        if claimants <= queue_claimants:
-            grouped = contested.withColumn("_group", F.lit(0))
+        claimants = unsettled.select(turn).distinct().count()
+        if claimants <= min(SHORT_QUEUE, queue_claimants):
+            taken = broadcast_if_small(_serve_queue(contested, turn, preference, quota, SHORT_QUEUE), claimants * quota)
+            served, waiting = unsettled.join(taken, [turn, "_item"]), None
         else:
-            contested = checkpoint(contested)
-            grouped = _with_groups(contested, turn)
-            lengths = grouped.groupBy("_group").agg(F.count_distinct(turn).alias("length"))
-            longest_queue = lengths.agg(F.max("length")).first()[0] or 0
-        served = _serve_queues(grouped, turn, preference, quota, queue_claimants)
-        is_last = longest_queue <= queue_claimants
-        served = broadcast_if_small(served if is_last else checkpoint(served), claimants * (quota + 1))
-        granted += [settled, unsettled.join(served, [turn, "_item"])]
-        if is_last:
-            numbering = [F.col("_place").alias(place)] if place else []
-            return reduce(DataFrame.unionByName, granted).select(*wishes.columns, *numbering)
-        waiting = contested.join(served, turn, "left_anti").join(served, "_item", "left_anti")
+            served, waiting = serve_blocks(contested, turn, preference, quota, claimants, queue_claimants)
+        granted += [settled, served]
+    columns = [*wishes.columns, *([F.col("_place").cast("int").alias(place)] if place else [])]
+    return reduce(DataFrame.union, (part.select(columns) for part in granted))
