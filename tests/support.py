@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 from pathlib import Path
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.session import run_together
 from tickerloom.sources.schemas import FEED_SCHEMAS, STORE_SCHEMAS
-from tickerloom.sources.table import Marker, Table
+from tickerloom.sources.table import Table
 
 SCHEMAS = {**STORE_SCHEMAS, **FEED_SCHEMAS}
 FETCHED = dt.datetime(2025, 6, 30, 22)
@@ -131,8 +131,12 @@ def duck(data_dir: str, sql: str) -> pa.Table:
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, free_key: str | None = None) -> None:
     """A query returns what its SQL does. A `free_key`, which the SQL leaves out, need only be unique."""
     actual, expected = result.toArrow(), duck(data_dir, sql)
-    if free_key:
+    if free_key == "row_id":
+        keys = [(feed, row_id) for feed, row_id in rows_of(actual.select(["feed", free_key])) if row_id is not None]
+        assert len(set(keys)) == len(keys) == actual["fate"].to_pylist().count("loaded")
+    elif free_key:
         assert len(set(actual[free_key].drop_null().to_pylist())) == actual.num_rows
+    if free_key:
         actual = actual.drop_columns(free_key)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
@@ -151,6 +155,29 @@ def files_under(folder: str | Path) -> dict[str, int]:
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
 
 
+def everything_under(folder: str | Path) -> dict[Path, int]:
+    """When each file and folder, hidden ones included, was last changed."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*")}
+
+
+def file_traffic(spark: SparkSession, work: Callable[[], object]) -> tuple[int, int]:
+    """The bytes of tables, state and checkpoints that a local session reads and writes for some work."""
+
+    def so_far() -> list[int]:
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        counters = [*hadoop.FileSystem.getAllStatistics(), *hadoop.FileContext.getAllStatistics().values()]
+        return [sum(each.getBytesRead() for each in counters), sum(each.getBytesWritten() for each in counters)]
+
+    # Vectored reads would bypass the statistics.
+    spark.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    read, written = so_far()
+    try:
+        work()
+    finally:
+        spark.conf.unset("parquet.hadoop.vectored.io.enabled")
+    return so_far()[0] - read, so_far()[1] - written
+
+
 class Stopped(Exception):
     """Stands for the sudden end of a job's process."""
 
@@ -160,10 +187,10 @@ def stop_before_commit(*tables: str) -> Iterator[None]:
     """Make every write to the named tables die after its files are written, but before they count."""
     publish = Table.publish
 
-    def dying(table: Table, marker: Marker) -> Marker:
-        if marker.draft and table.name in tables:
+    def dying(table: Table, *batch) -> None:
+        if table.name in tables:
             raise Stopped(table.path)
-        return publish(table, marker)
+        publish(table, *batch)
 
     with mock.patch.object(Table, "publish", dying):
         yield

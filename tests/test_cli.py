@@ -26,7 +26,7 @@ def test_from_feeds_to_report(spark, tmp_path, capsys):
     assert_rows(spark.read.parquet(str(tmp_path / "dividends")), [("A", 0.25)])
 
     capsys.readouterr()
-    cli.main(["sql", store, "SELECT count(*) * 1111 FROM stock_prices"])
+    cli.main(["sql", store, "SELECT count(*) * :factor FROM stock_prices", "--param", "factor=1111"])
     assert "3333" in capsys.readouterr().out
     cli.main(["price-summary", store, "--output", str(tmp_path / "summary")])
     assert_rows(spark.read.parquet(str(tmp_path / "summary")), [("A", 0, 3, 3.0, 1.0, 6.0)])
@@ -47,11 +47,27 @@ def test_stores_are_merged_folded_and_archived(spark, tmp_path):
         assert_rows(stocks.join(dividends, "stock_id", "outer").select("ticker", "dividend"), [expected])
 
 
+def test_records_are_repaired_articles_folded_and_trends_drawn(spark, tmp_path):
+    store = write_folder(
+        tmp_path / "store",
+        stocks=[(1, "A")],
+        watchlist=[(1, "A")],
+        news=[(1, "http://a.example/x", "t"), (2, "https://a.example/x", "t")],
+        stock_prices=[(n, 1, 20250601 + n, *[float(n)] * 4) for n in (1, 2)],
+    )
+    cli.main(["repair", store, store])
+    cli.main(["fold-articles", store])
+    assert_rows(spark.read.parquet(f"{store}/news.parquet").select("news_id"), [(1,)])
+    cli.main(["trend-table", store, str(tmp_path / "trend"), "--buckets", "2"])
+    cli.main(["trends", str(tmp_path / "trend"), "2", "--output", str(tmp_path / "averages")])
+    assert_rows(spark.read.parquet(str(tmp_path / "averages")).select("price_id", "avg_2"), [(1, None), (2, 1.5)])
+
+
 def test_a_stream_works_off_its_inbox(spark, tmp_path):
     for number, day in enumerate(DAYS[:2]):
         write_rows(tmp_path / "inbox" / "price_bars" / f"{number}.parquet", "price_bars", [bar("A", day, 1.0 + number)])
     inbox, folder, output = (str(tmp_path / name) for name in ("inbox", "job", "result"))
-    cli.main(["stream", "moving-average", inbox, folder, "--max-batch-bytes", "1", "--output", output])
+    cli.main(["stream", "moving-average", inbox, folder, "--max-batch-bytes", "1", "--consolidate", "--output", output])
     assert_rows(spark.read.parquet(output), [("A", DAYS[1], 2.0, None)])
 
 

@@ -9,6 +9,7 @@ from tests.support import (
     article,
     assert_rows,
     bar,
+    file_traffic,
     frame,
     key,
     response,
@@ -19,7 +20,8 @@ from tests.support import (
     write_rows,
 )
 from tickerloom.feeds.queries import price_load_backlog
-from tickerloom.plans import ingest, inspection
+from tickerloom.plans import backfill, ingest, inspection, maintenance
+from tickerloom.plans.tally import tallied, tally_load
 from tickerloom.plans.watchlist import register_tickers
 from tickerloom.sources import Feeds, Store
 from tickerloom.sources.schemas import STORE_SCHEMAS
@@ -211,3 +213,67 @@ def test_an_unreadable_feed_does_not_hold_up_the_others(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="news_responses"):
         load(spark, tmp_path / "store", Feeds(spark, str(tmp_path / "feeds")), "first")
     assert [len(rows) for rows in contents(Store(spark, str(tmp_path / "store"))).values()] == [2, 2, 1, 1, 0, 0]
+
+
+def test_tallies_follow_loads_without_reading_old_facts_and_start_over_after_a_rewrite(spark, tmp_path):
+    store, feeds, watched = market(spark, tmp_path, stocks=[(1, "A")], **FEEDS)
+    history = spark.range(1, 400_001, numPartitions=1).selectExpr("id dividend_id", "hash(id) % 200 stock_id")
+    store.rewrite("dividends", history, "history", last_id=400_000)
+    held = history.where("stock_id = 1").count()
+
+    def load(load_id: str) -> int:
+        ingest.ingest_dividends(store, feeds.read("dividend_responses"), watched, load_id)
+        return file_traffic(spark, lambda: tally_load(store, "dividends", load_id))[0]
+
+    first = load("first")
+    ingest.ingest_dividends(store, feeds.read("dividend_responses"), watched, "not tallied")
+    assert load("second") < first / 5
+    maintenance.compact_store(store)
+    load("third")
+    for load_id, before in {"first": held, "second": held + 2, "third": 2}.items():
+        assert_rows(tallied(store, "dividends", load_id).where("stock_id = 1"), [(1, before, 1)])
+    with pytest.raises(LookupError):
+        tallied(store, "dividends", "not tallied")
+
+
+def utc_bar(symbol: str, moment: str | None, close: float) -> tuple:
+    return symbol, FETCHED, moment and dt.datetime.fromisoformat(moment), *[close] * 4, 100
+
+
+def test_utc_bars_are_stored_under_their_local_day_whatever_the_sessions_zone(spark, configure, tmp_path):
+    configure("spark.sql.session.timeZone", "Pacific/Auckland")
+    zones = [("TOKYO", "Asia/Tokyo"), *[("NY", "America/New_York")] * 2, ("TYPO", "Asia/Tokio")]
+    zones += [("TWO", "UTC"), ("TWO", "Asia/Tokyo")]
+    bars = [
+        utc_bar("TOKYO", "2024-12-29 15:00", 1.0),
+        utc_bar("TOKYO", "2025-06-30 15:00", 2.0),
+        # New York's clocks go forward on 9 March, so the same UTC time falls before midnight and then after it.
+        utc_bar("NY", "2025-03-09 04:30", 3.0),
+        utc_bar("NY", "2025-03-10 04:30", 4.0),
+        utc_bar("NY", "2025-03-11 03:00", 0.5),
+        utc_bar("NY", None, 5.0),
+        *(utc_bar(symbol, "2025-06-02 12:00", 6.0) for symbol in ("TYPO", "TWO", "NONE")),
+    ]
+    store, feeds, watched = market(
+        spark, tmp_path, watchlist=enumerate(["TOKYO", "NY", "TYPO", "TWO", "NONE"]), price_bars=bars
+    )
+    inputs = store, feeds.read("price_bars"), frame(spark, "symbol STRING, zone STRING", zones), watched
+    assert_rows(
+        backfill.ingest_zoned_prices(*inputs, "first", AS_OF).select("ticker", "date", "local_ts", "close"),
+        [
+            ("TOKYO", 20241230, dt.datetime(2024, 12, 30), 1.0),
+            ("NY", 20250308, dt.datetime(2025, 3, 8, 23, 30), 3.0),
+            ("NY", 20250310, dt.datetime(2025, 3, 10, 0, 30), 4.0),
+        ],
+    )
+    refused = [("NY", "no_ts"), ("TYPO", "no_zone"), ("TWO", "no_zone"), ("NONE", "no_zone")]
+    assert_rows(store.quarantine.read().select("symbol", "reason"), refused)
+    assert_rows(backfill.ingest_zoned_prices(*inputs, "second", AS_OF), [])
+
+
+def test_the_regular_load_takes_zones_from_the_feed_folder(spark, tmp_path):
+    bars = [utc_bar("A", "2025-06-01 15:00", 1.0)]
+    store, _, watched = market(spark, tmp_path, watchlist=[(1, "A")], price_bars=bars)
+    (tmp_path / "exchange_zones.csv").write_text("symbol,zone\nA,Asia/Tokyo\n")
+    ingest.ingest_prices(store, Feeds(spark, store.root, utc_bars=True).read("price_bars"), watched, "load", AS_OF)
+    assert_rows(store.read("stock_prices").select("date"), [(20250602,)])

@@ -105,9 +105,8 @@ def test_revisions_keep_keys_survive_a_stop_and_apply_once(spark, tmp_path):
 
 def test_revising_one_bar_rewrites_one_month(spark, tmp_path):
     stored = [price(month, 1, dt.date(2025, month, 3), 1.0) for month in range(1, 7)]
-    store = Store(spark, write_folder(tmp_path, stocks=[(1, "A")], stock_prices=stored))
+    store = Store(spark, write_folder(tmp_path, stocks=[(1, "A")], stock_prices=stored)).copy_to(f"{tmp_path}/own")
     table = store.table("stock_prices")
-    table.partition()
     before = files_under(table.path)
     sent = [bar("A", dt.date(2025, month, 3), 2.0 if month == 3 else 1.0) for month in range(1, 7)]
     maintenance.upsert_price_revisions(store, frame(spark, "price_bars", sent))
@@ -155,13 +154,14 @@ def test_compaction_quarantines_orphans_survives_a_stop_and_retires_keys(spark,
     files = sorted(tmp_path.rglob("*"))
     maintenance.compact_store(store)
     assert sorted(tmp_path.rglob("*")) == files
-    assert store.append_rows("dividends", number_rows(frame(spark, "dividends", dividends[:1])), "later").first_id == 10
+    store.append_rows("dividends", number_rows(frame(spark, "dividends", dividends[:1])), "later")
+    assert_rows(store.table("dividends").read_batch("later").select("dividend_id"), [(10,)])
 
 
 def test_compacted_files_are_clustered_by_stock_and_year(spark, like_a_cluster, odd_market, tmp_path):
     store = Store(spark, odd_market).copy_to(str(tmp_path))
     maintenance.compact_store(store)
-    parts = Path(store.table("dividends").path).glob("part-*")
+    parts = Path(store.table("dividends").path).rglob("part-*")
     files = [rows_of(pq.read_table(part, columns=["stock_id", "date"]).drop_null()) for part in parts]
     stocks = [stock for rows in files for stock in {stock for stock, _ in rows}]
     assert len(files) > 1 and len(stocks) == len(set(stocks))

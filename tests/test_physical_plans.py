@@ -1,16 +1,26 @@
 """Properties of the plans that matter only on large data, where no other test would notice their loss."""
 
+import datetime as dt
 import re
+import shutil
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from tests.support import assert_matches_sql, key, write_folder
 from tickerloom.analytics import queries as analytics
+from tickerloom.analytics.sql import TREND_SERIES_SQL
 from tickerloom.feeds import queries as feeds
 from tickerloom.feeds.dividends import scan_dividend_feed
 from tickerloom.feeds.insider import scan_insider_feed
 from tickerloom.feeds.news import scan_news_feed
+from tickerloom.feeds.prices import stored_days
 from tickerloom.feeds.responses import newest_responses
-from tickerloom.sources import read_table
+from tickerloom.operators.day_sets import listed_days
+from tickerloom.plans.trend_table import TrendTable
+from tickerloom.session import checkpoint
+from tickerloom.sources import Store, read_table
 
 
 @pytest.fixture
@@ -90,3 +100,50 @@ def test_validating_a_feed_parses_once_and_shuffles_nothing(spark, small_market,
 )
 def test_filters_do_not_make_bodies_be_parsed_again(spark, small_market, plan_of, query, tables):
     assert plan_of(query(spark, small_market)).count("parseJson") == tables
+
+
+@pytest.mark.parametrize("query", [feeds.dividend_feed_records, feeds.insider_feed_records])
+def test_accepted_records_are_not_stored_as_text(spark, small_market, monkeypatch, query):
+    stored = []
+
+    def recorded(rows):
+        stored.append(checkpoint(rows))
+        return stored[-1]
+
+    monkeypatch.setattr("tickerloom.feeds.responses.checkpoint", recorded)
+    query(spark, small_market)
+    accepted = stored[0].where("outcome = 'ok'")
+    assert accepted.where("raw IS NULL").count() == accepted.count() > 0
+
+
+def test_a_load_opens_only_the_seven_months_of_its_period(spark, tmp_path, plan_of):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(offset) for offset in range(600)]
+    folder = write_folder(tmp_path, stock_prices=[(n, 1, key(day), *[1.0] * 4) for n, day in enumerate(days)])
+    store = Store(spark, folder).copy_to(f"{folder}/own", ["stock_prices"])
+    known = stored_days(store.scan("stock_prices"), dt.date(2025, 6, 30))
+    assert re.search(r"PartitionFilters: \[[^]]*month#\d+ >= 202412[^]]*month#\d+ <= 202506", plan_of(known))
+    # The files of all other months are ruined on purpose.
+    for part in Path(store.root).rglob("part-*"):
+        if not "month=202412" <= part.parent.name <= "month=202506":
+            part.write_bytes(b"unreadable")
+    assert listed_days(known).count() == 183
+
+
+def test_the_trend_table_needs_no_shuffle_and_splits_a_hot_stock(spark, like_a_cluster, tmp_path, plan_of):
+    prices = [
+        (n, 1 if n % 3 == 0 else n % 40, 20250101 + n * 7 % 33, None, n % 11 / 2 if n % 97 else None, None, None)
+        for n in range(3_000)
+    ]
+    folder = write_folder(tmp_path, stocks=[(n, f"S{n}") for n in range(39)], stock_prices=prices)
+    tables = [read_table(spark, folder, name) for name in ("stock_prices", "stocks")]
+    written = TrendTable(spark, f"{folder}/trend").write(*tables, buckets=8, longest_average=7, block_rows=60)
+    unregistered = TrendTable(spark, str(shutil.copytree(tmp_path / "trend", tmp_path / "it's elsewhere")))
+    for table in (written, unregistered):
+        assert "Exchange" not in plan_of(table.trend_series()) and "Bucketed: true" in plan_of(table.trend_series())
+        assert_matches_sql(table.trend_series(), folder, TREND_SERIES_SQL)
+    hot_rows = [pq.read_table(part)["stock_id"].to_pylist().count(1) for part in (tmp_path / "trend").glob("part-*")]
+    assert len(hot_rows) == 8 and max(hot_rows) < 0.4 * sum(hot_rows)
+    with pytest.raises(ValueError, match="1 to 7"):
+        written.trend_series(8)
+    with pytest.raises(FileExistsError):
+        written.write(*tables)

@@ -15,6 +15,7 @@ from tickerloom.streaming import sql as streaming_sql
 PACKAGES = [(analytics, analytics_sql), (feeds, feeds_sql), (plans, plans_sql), (streaming, streaming_sql)]
 QUERY_NAMES = {"TICKER_OVERVIEW_SQL": "sql_ticker_overview"}
 FREE_KEYS = {
+    plans.repair_rejected_records: "row_id",
     plans.backfill_news: "news_id",
     plans.merge_dividends: "dividend_id",
     plans.merge_insider_transactions: "transaction_id",

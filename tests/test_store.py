@@ -1,16 +1,21 @@
 import datetime as dt
 import json
 import shutil
+from contextlib import suppress
+from functools import partial
 from types import SimpleNamespace
-from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import ParseException
+from pyspark.sql import functions as F
 
 from tests.support import (
     FETCHED,
     Stopped,
     assert_rows,
+    everything_under,
+    file_traffic,
     files_under,
     frame,
     rows_of,
@@ -18,73 +23,135 @@ from tests.support import (
     write_folder,
     write_rows,
 )
+from tickerloom.feeds.news import unseen_articles
 from tickerloom.operators.numbering import number_rows
+from tickerloom.plans.tidy import merge_small_batches
 from tickerloom.session import run_together, scratch_path, shared_folder
 from tickerloom.sources import Feeds, Store
 from tickerloom.sources.feed_files import scan_price_bars
 from tickerloom.sources.files import Files
+from tickerloom.sources.keys import ConcurrentWriteError
 from tickerloom.sources.schemas import STORE_SCHEMAS
-from tickerloom.sources.table import ConcurrentWriteError, Partitioning, Table
+from tickerloom.sources.table import Superseded, Table
 
 
 def numbers(spark, *values):
     return frame(spark, "n INT", [(value,) for value in values])
 
 
+def as_plain_parquet(table: Table) -> list[int]:
+    return sorted(pq.read_table(table.path)["n"].to_pylist())
+
+
 def test_a_batch_is_written_once_and_counts_only_when_whole(spark, tmp_path):
     table = Table(spark, str(tmp_path / "numbers"), "n INT")
     table.append(numbers(spark, 1), "first")
     table.append(numbers(spark, 9), "first")
     with stop_before_commit("numbers"), pytest.raises(Stopped):
         table.replace(numbers(spark, 2), "second")
-    assert rows_of(pq.read_table(table.path)) == [(1,)]
+    assert as_plain_parquet(table) == [1]
 
     Table(spark, str(tmp_path / "numbers"), "n INT").replace(numbers(spark, 2), "second")
-    assert rows_of(pq.read_table(table.path)) == [(2,)]
-    assert rows_of(pq.read_table(next(tmp_path.glob("_history/numbers/*/numbers.parquet")))) == [(1,)]
-
-
-def test_a_stop_between_any_two_moves_is_finished_by_the_next_job(spark, tmp_path, monkeypatch):
-    def opened() -> Table:
-        return Table(spark, str(tmp_path / "numbers"), "n INT", Partitioning("tens", "int(n div 10)"))
-
-    move = Files.move
-
-    def move_and_die(files: Files, source: str, target: str) -> None:
-        move(files, source, target)
-        raise Stopped(target)
-
-    opened().append(numbers(spark, 1, 11, 21), "first")
-    with monkeypatch.context() as patched:
-        patched.setattr(Files, "move", move_and_die)
-        for _ in range(7):
-            with pytest.raises(Stopped):
-                opened().update(numbers(spark, 10, 20, 30), lambda stored: numbers(spark, 12, 32), "second")
-    assert opened().has("first") and opened().has("second")
-    assert sorted(pq.read_table(opened().path)["n"].to_pylist()) == [1, 12, 32]
-
-
-def test_opening_a_table_reads_one_marker_however_many_batches_it_has_had(spark, tmp_path):
+    assert as_plain_parquet(table) == [2]
+    assert table.has("first") and rows_of(table.read_batch("first")) == [(1,)]
+
+
+@pytest.mark.parametrize("months", [None, [202502, 202503, 202504]], ids=["whole table", "some months"])
+@pytest.mark.parametrize("is_foreign", [False, True], ids=["own files", "foreign file"])
+def test_wherever_a_rewrite_stops_readers_see_old_or_new_and_change_nothing(spark, tmp_path, months, is_foreign):
+    old, written = [20250101, 20250201, 20250301], [20250202, 20250401]
+    new, sights = sorted(written + old[:1] * bool(months)), []
+
+    def opened(folder) -> Table:
+        return Table(spark, f"{folder}/numbers", "n INT", date_key="n")
+
+    def rewrite(table: Table) -> None:
+        table.replace(numbers(spark, *written), "second", Superseded(table.batches(), months))
+
+    def stop_after(moves: int) -> None:
+        folder = shutil.copytree(tmp_path / "start", tmp_path / str(moves))
+        writer, allowed = opened(folder), iter(range(moves))
+
+        def move(source: str, target: str) -> None:
+            if next(allowed, None) is None:
+                raise Stopped(target)
+            Files.move(writer.files, source, target)
+
+        writer.files.move = move
+        with suppress(Stopped):
+            rewrite(writer)
+        files = everything_under(folder)
+        sights.append((moves, sorted(n for (n,) in rows_of(opened(folder).read()))))
+        assert everything_under(folder) == files
+        rewrite(opened(folder))
+        assert as_plain_parquet(opened(folder)) == new
+
+    if is_foreign:
+        (tmp_path / "start").mkdir()
+        pq.write_table(numbers(spark, *old).toArrow(), tmp_path / "start" / "numbers.parquet")
+    else:
+        for batch, values in (("first", old[:2]), ("a later/one", old[2:])):
+            opened(tmp_path / "start").append(numbers(spark, *values), batch)
+    run_together(spark, *(partial(stop_after, moves) for moves in range(8)))
+    commit = 4 if is_foreign and months else 3 if is_foreign else 2
+    assert [rows for _, rows in sorted(sights)] == [old] * commit + [new] * (8 - commit)
+
+
+def test_appends_leave_nothing_beside_their_folders(spark, tmp_path):
     table = Table(spark, str(tmp_path / "numbers"), "n INT")
-    for last_id in range(50):
-        table.note_last_id(last_id)
-    with mock.patch.object(Files, "read_text", autospec=True, side_effect=Files.read_text) as read_text:
-        reopened = Table(spark, str(tmp_path / "numbers"), "n INT")
-    assert (read_text.call_count, reopened.latest().last_id) == (1, 49)
+    for number in range(3):
+        table.append(numbers(spark, number), str(number))
+    assert {path.parent.parent.name for path in tmp_path.rglob("*") if path.is_file()} == {"numbers.parquet"}
+    assert_rows(table.scan(), [(number, str(number)) for number in range(3)])
 
 
-def test_small_files_are_merged_without_their_batches_being_forgotten(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tickerloom.sources.table.SMALL_FILE_BYTES", 2_000)
+def test_small_batches_are_merged_without_being_forgotten_and_large_ones_stay(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tickerloom.plans.tidy.MAX_BATCHES", 2)
     table = Table(spark, str(tmp_path / "numbers"), "n INT")
     table.append(numbers(spark, *range(4, 2_000)).coalesce(1), "large")
     large = files_under(table.path)
     for number in (1, 2, 3, 1):
         table.append(numbers(spark, number), str(number))
-        table.merge_small_files()
+        merge_small_batches(table)
     assert len(files_under(table.path).items() - large.items()) == len(large) == 1
+    assert files_under(table.path).items() >= large.items()
     assert_rows(table.read(), [(number,) for number in range(1, 2_000)])
 
 
+def made_up_news(spark, first: int, last: int, step: int = 1):
+    url = "concat('https://site', id % 7, '.example/', md5(string(id)))"
+    return spark.range(first, last, step, 4).selectExpr("id AS news_id", f"{url} AS url")
+
+
+def test_ten_times_the_history_costs_a_batch_of_urls_well_under_twice_the_bytes(spark, tmp_path):
+    batch = made_up_news(spark, 0, 150_000, 3_000).union(made_up_news(spark, -50, 0))
+
+    def bytes_read(articles: int) -> int:
+        store = Store(spark, str(tmp_path / str(articles)))
+        store.table("news").append(made_up_news(spark, 0, articles).repartitionByRange(4, "url"), "history")
+
+        def look_up() -> None:
+            assert_rows(unseen_articles(batch, store.news_urls(batch)).select("news_id"), zip(range(-50, 0)))
+
+        return file_traffic(spark, look_up)[0]
+
+    short, long = bytes_read(200_000), bytes_read(2_000_000)
+    assert 1_000_000 < short and long < 1.6 * short
+
+
+@pytest.mark.parametrize("max_probes", [3, 100], ids=["scanned", "probed"])
+def test_any_url_is_looked_up_exactly(spark, tmp_path, monkeypatch, max_probes):
+    for name, value in {"MIN_TABLE_BYTES": 0, "BYTES_PER_PROBE": 1, "PAGE_ROWS": 2, "MAX_PROBES": max_probes}.items():
+        monkeypatch.setattr(f"tickerloom.sources.lookup.{name}", value)
+    stored = ["", "it's", "a\\b", "${spark.app.name}", "é\U0001f600", "x" * 256, "x" * 300 + "1", "twice", "twice"]
+    unseen = [None, "IT'S", "x" * 255, "x" * 300 + "2", "twice "]
+    store = Store(spark, str(tmp_path))
+    store.table("news").append(frame(spark, "url STRING", zip([*stored, None])), "history")
+    batch = frame(spark, "url STRING", zip(stored + unseen))
+    assert_rows(unseen_articles(batch, store.news_urls(batch)), zip(unseen))
+    assert_rows(store.news_urls(batch.limit(0)), [])
+
+
 def test_a_job_cannot_commit_over_what_another_wrote_meanwhile(spark, tmp_path):
     folder, ticker = write_folder(tmp_path), number_rows(frame(spark, "ticker STRING", [("A",)]))
     slow, fast = Store(spark, folder), Store(spark, folder)
@@ -146,6 +213,28 @@ def test_any_sql_text_can_be_asked(spark, tmp_path):
     assert_rows(store.sql_query("SELECT ticker || '{}' FROM stocks SEMI JOIN dividends USING (stock_id)"), [("B{}",)])
 
 
+def test_sql_parameters_are_values_and_never_text(spark, tmp_path):
+    store = Store(spark, write_folder(tmp_path, stocks=[(1, "O'R"), (2, "B")]))
+    by_name = "SELECT stock_id FROM stocks WHERE ticker = :ticker; "
+    assert_rows(store.sql_query(by_name, {"ticker": "O'R"}), [(1,)])
+    assert_rows(store.sql_query(by_name, {"ticker": "' OR ''='"}), [])
+    in_order = "WITH s AS (SELECT * FROM stocks WHERE stock_id <= ?) SELECT ticker FROM s ORDER BY ticker -- sorted"
+    assert rows_of(store.sql_query(in_order, [2])) == [("B",), ("O'R",)]
+
+
+def test_sql_leaves_the_callers_views_alone_and_only_reads(spark, tmp_path):
+    session = spark.newSession()
+    store = Store(session, write_folder(tmp_path, stocks=[(1, "A"), (2, "B")], news=[(1, "u", "t")]))
+    session.sql("SELECT 'mine' AS url").createTempView("news")
+    session.sql("SELECT 2 AS stock_id").createTempView("picks")
+    query = "SELECT url, ticker, weight FROM news, stocks JOIN picks USING (stock_id), weights"
+    assert_rows(store.sql_query(query, weights=session.sql("SELECT 5 AS weight")), [("u", "B", 5)])
+    with pytest.raises(ParseException):
+        store.sql_query("DROP VIEW news")
+    assert_rows(session.table("news"), [("mine",)])
+    assert {table.name for table in session.catalog.listTables() if table.isTemporary} == {"news", "picks"}
+
+
 def test_csv_bars_keep_exact_symbols_and_every_digit(spark, tmp_path):
     (tmp_path / "bars.csv").write_text(
         "symbol,fetched_at,ts,open,close,high,low,volume\n"

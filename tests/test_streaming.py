@@ -1,20 +1,26 @@
 """Streaming jobs under late data, repeats and stops between their writes."""
 
 import datetime as dt
+import random
+from hashlib import md5
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import (
     FETCHED,
+    Stopped,
     article,
     assert_matches_sql,
     assert_rows,
     bar,
+    file_traffic,
     files_under,
     frame,
     key,
     response,
+    rows_of,
     stop_before_commit,
     weekdays,
     write_folder,
@@ -29,7 +35,7 @@ from tickerloom.streaming.news import NewsIngest, NewsWithPrices, WeeklySentimen
 from tickerloom.streaming.outages import FeedOutages
 from tickerloom.streaming.prices import MovingAverage, PriceIngest
 from tickerloom.streaming.replay import replay
-from tickerloom.streaming.sql import STREAM_NEWS_WITH_PRICES_SQL
+from tickerloom.streaming.sql import STREAM_FEED_OUTAGES_SQL, STREAM_MOVING_AVERAGE_SQL, STREAM_NEWS_WITH_PRICES_SQL
 
 DAYS = weekdays(dt.date(2025, 6, 2), 5)
 EARLIER, LATER = FETCHED - dt.timedelta(1), FETCHED + dt.timedelta(1)
@@ -48,7 +54,7 @@ def stream(spark, tmp_path):
             job = make_job(str(tmp_path / "job"))
             for feed in job.feeds:
                 (tmp_path / feed).mkdir(exist_ok=True)
-            job.start(*(stream_feed(spark, feed, str(tmp_path / feed)) for feed in job.feeds)).awaitTermination()
+            job.start(*(stream_feed(spark, feed, str(tmp_path / feed)) for feed in job.feeds)).wait()
             return job
 
         for number, delivery in enumerate(deliveries, start=1):
@@ -63,15 +69,111 @@ def stream(spark, tmp_path):
     return run
 
 
-def test_a_batch_rewrites_only_the_months_that_it_touches(spark, tmp_path):
-    job, months = PriceIngest(spark, str(tmp_path), frame(spark, "watchlist", [(1, "A")])), [1, 2, 3, *[6] * 37]
-    files = {}
-    for batch_id, month in enumerate(months):
-        job.apply(frame(spark, "price_bars", [bar("A", dt.date(2025, month, 2), float(batch_id))]), batch_id)
-        before, files = files, files_under(tmp_path / "bars.parquet")
-        assert {name.partition("/")[0] for name, _ in before.items() ^ files.items()} == {f"month=20250{month}"}
-    assert len(files) == 4 and len(files_under(tmp_path / "quarantine.parquet")) < 10
-    assert_rows(job.read().select("close"), [(0.0,), (1.0,), (2.0,), (39.0,)])
+def made_up_delivery(numbers: range) -> dict[str, list]:
+    """For each number, a symbol of its own with a bar, a story, a large trade and a failed request."""
+    symbols = {number: md5(str(number).encode()).hexdigest() for number in numbers}
+    trade = {"filingDate": f"{DAYS[1]}", "transactionDate": f"{DAYS[0]}", "transactionPrice": 250, "change": 1_000}
+    return {
+        "price_bars": [bar(symbol, DAYS[1], 1.0 + n) for n, symbol in symbols.items()],
+        "news_responses": [response(n, name, [story(name, DAYS[0], (name, 0.5))]) for n, name in symbols.items()],
+        "insider_responses": [response(n, symbol, [trade]) for n, symbol in symbols.items()],
+        "dividend_responses": [response(n, symbol, None, status=500) for n, symbol in symbols.items()],
+    }
+
+
+@pytest.mark.parametrize(
+    "kind", [PriceIngest, MovingAverage, LargeTradeAlerts, WeeklySentiment, NewsWithPrices, FeedOutages]
+)
+def test_a_batch_costs_the_same_after_ten_times_the_history_and_a_repeat_writes_nothing(
+    spark, configure, tmp_path, kind
+):
+    configure("spark.sql.shuffle.partitions", 2)
+    watchlist = frame(spark, "watchlist", enumerate(row[0] for row in made_up_delivery(range(5_200))["price_bars"]))
+    job = kind(spark, str(tmp_path / "job"), *[watchlist] * (kind is PriceIngest))
+    for feed in job.feeds:
+        (tmp_path / feed).mkdir()
+    streams = [stream_feed(spark, feed, str(tmp_path / feed)) for feed in job.feeds]
+    running = job.start(*streams, processingTime="50 milliseconds")
+
+    def deliver(name: str, numbers: range, feeds: tuple = job.feeds) -> None:
+        for feed in feeds:
+            write_rows(tmp_path / "arriving", feed, made_up_delivery(numbers)[feed])
+            (tmp_path / "arriving").rename(tmp_path / feed / name)
+            for query in running.queries:
+                query.processAllAvailable()
+
+    try:
+        deliver("history", range(500))
+        early = file_traffic(spark, lambda: deliver("early", range(500, 600)))
+        deliver("more history", range(600, 5_100))
+        late = file_traffic(spark, lambda: deliver("late", range(5_100, 5_200)))
+        files = files_under(job.folder)
+        # A request that fails again is a further failure, so only good responses are repeated.
+        deliver("repeat", range(5_100, 5_200), tuple(feed for feed in job.feeds if feed != "dividend_responses"))
+    finally:
+        running.stop()
+    assert late[0] < 1.25 * early[0] and late[1] < 1.25 * early[1]
+    assert files_under(job.folder) == files
+    assert job.read().select("symbol").distinct().count() == 5_200
+
+
+def test_small_batches_are_merged_and_a_consolidated_table_reads_plainly(spark, stream, monkeypatch):
+    monkeypatch.setattr("tickerloom.plans.tidy.MAX_BATCHES", 2)
+    fetches = [FETCHED + dt.timedelta(hours=hours) for hours in range(4)]
+    sent = [[bar("A", day, float(n), at) for day in (DAYS[n], DAYS[4], None)] for n, at in enumerate(fetches)]
+    job = stream(
+        lambda folder: PriceIngest(spark, folder, frame(spark, "watchlist", [(1, "A")])),
+        *({"price_bars": bars} for bars in sent),
+        dying_at="bars",
+    )
+    assert max(len(table.batches()) for table in (job.result.table, job.store.quarantine)) <= 2
+    assert_rows(job.store.quarantine.read().select("fetched_at"), zip(fetches))
+    job.result.consolidate()
+    plain = pq.read_table(job.result.table.path, columns=["date", "close"])
+    assert_rows(rows_of(plain), zip(map(key, DAYS), [0.0, 1.0, 2.0, 3.0, 3.0]))
+
+
+def test_a_batch_that_was_written_just_before_a_stop_counts_once(spark, tmp_path, monkeypatch):
+    job, inbox = WeeklySentiment(spark, str(tmp_path / "job"), window_days=1), tmp_path / "inbox"
+
+    def deliver(number: int, *urls: str) -> None:
+        stories = [story(url, DAYS[0], ("A", 1.0)) for url in urls]
+        write_rows(inbox / f"{number}.parquet", "news_responses", [response(number, "A", stories)])
+        job.start(stream_feed(spark, "news_responses", str(inbox))).wait()
+
+    def write_and_die(changes, batch_id: int) -> None:
+        WeeklySentiment.apply(job, changes, batch_id)
+        raise Stopped
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="Stopped"):
+        patched.setattr(job, "apply", write_and_die)
+        deliver(1, "u1")
+    deliver(2, "u1", "u2")
+    assert_rows(job.read(), [("A", DAYS[0], 2, 1.0)])
+
+
+def test_a_hot_symbol_is_condensed_before_the_shuffle_and_its_state_is_one_row(spark, tmp_path):
+    rng, days = random.Random(1), weekdays(dt.date(2025, 1, 1), 100)
+    bars = [bar("HOT", rng.choice(days), rng.random(), FETCHED + dt.timedelta(seconds=n)) for n in range(30_000)]
+    folder = write_folder(tmp_path / "feeds", price_bars=bars)
+    write_rows(tmp_path / "inbox" / "1.parquet", "price_bars", bars)
+    job = MovingAverage(spark, str(tmp_path / "job"))
+    running = job.start(stream_feed(spark, "price_bars", str(tmp_path / "inbox")))
+    running.wait()
+    plan = running.queries[0]._jsq.explainInternal(False)
+    assert plan.index("WithState") < plan.index("Exchange") < plan.index("MapInArrow")
+    assert running.queries[0].lastProgress.stateOperators[0].numRowsTotal == 1
+    assert_matches_sql(job.read(), folder, STREAM_MOVING_AVERAGE_SQL)
+
+
+def test_outages_do_not_depend_on_the_order_of_arrival_or_on_the_sessions_zone(spark, configure, tmp_path):
+    configure("spark.sql.session.timeZone", "America/New_York")
+    rng, change_of_clocks = random.Random(2), dt.datetime(2025, 3, 9, 2, 30, 0, 1)
+    times = (change_of_clocks + dt.timedelta(hours=12 * rng.randint(-40, 40)) for _ in range(90))
+    failures = [response(n, rng.choice(["A", "A:B", ""]), None, status=None, at=at) for n, at in enumerate(times)]
+    folder = write_folder(tmp_path / "feeds", news_responses=failures)
+    result = replay(FeedOutages(spark, str(tmp_path / "job")), Feeds(spark, folder), str(tmp_path / "inbox"), 4)
+    assert_matches_sql(result, folder, STREAM_FEED_OUTAGES_SQL)
 
 
 def test_the_news_stream_goes_on_after_a_regular_load(spark, tmp_path):

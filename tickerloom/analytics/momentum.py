@@ -5,10 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.analytics.series import STOCK
+from tickerloom.analytics.series import STOCK, with_returns
 from tickerloom.operators.numbering import ROW_NO, number_rows
 from tickerloom.session import checkpoint
 
+# A move counts as a split if it is this near to a whole ratio of at most 20, between closes of ten cents or more.
+MAX_SPLIT_RATIO = 20
+SPLIT_TOLERANCE = 0.1
+MIN_SPLIT_PRICE = 0.1
+
+
+def without_whole_splits(closes: DataFrame) -> DataFrame:
+    """Daily closes in the terms of each ticker's latest, taking every jump by about a whole ratio for a split."""
+    close, previous = F.col("close"), F.col("prev_close")
+    jump = F.greatest(close, previous) / F.least(close, previous)
+    ratio = F.floor(F.least(jump, F.lit(MAX_SPLIT_RATIO + 1)) + 0.5)
+    is_whole = ratio.between(2, MAX_SPLIT_RATIO) & (F.abs(jump - ratio) <= SPLIT_TOLERANCE * ratio)
+    is_split = is_whole & (F.least(close, previous) >= MIN_SPLIT_PRICE)
+    step = F.when(is_split, F.when(close < previous, 1 / ratio).otherwise(ratio))
+    later = Window.partitionBy("stock_id").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
+    adjusted = close * F.coalesce(F.product(step).over(later), F.lit(1.0))
+    return with_returns(closes).select(*STOCK, "date", adjusted.alias("close"))
+
 
 def momentum_backtest(closes: DataFrame, look_back_months: int = 6, portfolios: int = 5) -> DataFrame:
     """Per holding month and portfolio, its members, those new to it, their mean return and its growth so far.

@@ -13,6 +13,7 @@ from tickerloom.analytics import (
     market,
     momentum,
     network,
+    panel,
     prices,
     sentiment,
     series,
@@ -21,7 +22,9 @@ from tickerloom.analytics import (
 )
 from tickerloom.defaults import AS_OF
 from tickerloom.feeds.stories import distinct_stories, scan_mentions, story_deliveries
+from tickerloom.session import scratch_path
 from tickerloom.sources import Store, read_table, read_tables
+from tickerloom.sources.table import Table, new_batch_name
 
 TICKER_OVERVIEW = """
 WITH priced AS (SELECT stock_id, count(*) AS price_rows FROM stock_prices GROUP BY stock_id),
@@ -47,6 +50,19 @@ LEFT JOIN filed USING (stock_id)
 LEFT JOIN titled USING (stock_id)
 """
 
+PRICE_SCREEN = """
+WITH ranges AS (
+    SELECT stock_id, count(*) AS closes, min(close) AS low, max(close) AS high,
+           max_by(close, struct(date, -price_id)) AS last_close
+    FROM stock_prices
+    WHERE date BETWEEN :first_day AND :last_day AND close > 0 AND close < double('inf')
+    GROUP BY stock_id
+)
+SELECT ticker, closes, low, high, last_close, 1 - last_close / high AS below_high
+FROM ranges JOIN stocks USING (stock_id)
+WHERE last_close >= high * (1 - :within)
+"""
+
 
 def _stocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stocks")
@@ -119,6 +135,13 @@ def sql_ticker_overview(spark: SparkSession, data_dir: str, query: str = TICKER_
     return Store(spark, data_dir).sql_query(query)
 
 
+def stocks_near_high(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, within: float = 0.05) -> DataFrame:
+    """The tickers whose last close is `within` a share of their highest in 52 weeks, by SQL with bound parameters."""
+    first_day, last_day = (int(f"{day:%Y%m%d}") for day in (as_of - dt.timedelta(weeks=52), as_of))
+    parameters = {"first_day": first_day, "last_day": last_day, "within": within}
+    return Store(spark, data_dir).sql_query(PRICE_SCREEN, parameters)
+
+
 def store_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphans, repeats and impossible values in the store, counted per rule."""
     tables = ("stocks", "stock_prices", "dividends", "insider_transactions", "news", "sentiments")
@@ -193,7 +216,7 @@ def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly returns and turnover of five portfolios sorted by six-month growth, with splits taken out."""
-    return momentum.momentum_backtest(splits.split_adjusted_closes(_closes(spark, data_dir)))
+    return momentum.momentum_backtest(momentum.without_whole_splits(_closes(spark, data_dir)))
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,6 +335,20 @@ def sentiment_vs_next_return(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.sentiment_vs_next_return(mentions, _closes(spark, data_dir), _stocks(spark, data_dir))
 
 
+def daily_ticker_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Prices, dividends, filings and news per ticker and trading day, written anew as the table `panel` by month.
+
+    It goes to `output_dir`, by default a new shared scratch folder. The store is only read.
+    """
+    mentions = scan_mentions(read_table(spark, data_dir, "news_responses"))
+    tone = sentiment.daily_sentiment(mentions, _stocks(spark, data_dir))
+    rows = panel.daily_ticker_panel(_closes(spark, data_dir), _payouts(spark, data_dir), _trades(spark, data_dir), tone)
+    root = f"{output_dir or scratch_path(spark, 'panel')}/panel"
+    table = Table(spark, root, panel.PANEL_SCHEMA, date_key="year(date) * 10000 + month(date) * 100 + day(date)")
+    table.replace(rows, new_batch_name("panel"))
+    return table.read()
+
+
 def approx_distinct_stories(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different articles the news feed has delivered."""
     return sentiment.approx_distinct_stories(_deliveries(spark, data_dir))

@@ -85,11 +85,6 @@ def _later_jumps() -> Column:
     return F.coalesce(F.product("split_ratio").over(_later_days()), F.lit(1.0))
 
 
-def split_adjusted_closes(closes: DataFrame) -> DataFrame:
-    """Daily closes divided by the later splits inside the stored history, which is all that returns depend on."""
-    return _with_price_jumps(closes).withColumn("close", F.col("close") / _later_jumps()).drop("split_ratio")
-
-
 def _with_split_factors(bars: DataFrame) -> DataFrame:
     """Add the `restated_ratio` by which quotes still differ after the jumps, and the `split_factor` of both."""
     stock = Window.partitionBy("stock_id")

@@ -520,3 +520,61 @@ walk AS (
     FROM walk JOIN nodes USING (symbol) JOIN links ON a = symbol WHERE step < 20 GROUP BY step, b, n)
 SELECT symbol, neighbours, score FROM walk JOIN nodes USING (symbol) WHERE step = 20
 """
+
+STOCKS_NEAR_HIGH_SQL = f"""
+SELECT ticker, count(*) AS closes, min(close) AS low, max(close) AS high,
+    first(close ORDER BY date DESC, price_id) AS last_close, 1 - last_close / max(close) AS below_high
+FROM (SELECT price_id, stock_id, date, close FROM stock_prices) JOIN stocks USING (stock_id)
+WHERE isfinite(close) AND close > 0
+    AND date BETWEEN strftime(DATE '{AS_OF}' - 364, '%Y%m%d')::INT AND {AS_OF:%Y%m%d}
+GROUP BY ticker HAVING last_close >= max(close) * (1 - 0.05::DOUBLE)
+"""
+
+DAILY_TICKER_PANEL_SQL = f"""
+WITH {STORY_MENTIONS}, {_CLOSES}, {_PAYOUTS}, {TRADES},
+days AS (
+    SELECT ticker, date, close, close / lag(close) OVER history - 1 AS daily_return,
+        coalesce(lag(date) OVER history + 1, date) AS since
+    FROM closes WINDOW {_HISTORY}),
+events AS (
+    SELECT ticker, date AS day, dividend, NULL::BIGINT AS filing, NULL::BIGINT AS change, NULL::DOUBLE AS score
+    FROM payouts
+    UNION ALL SELECT ticker, filed, NULL, 1, change, NULL FROM trades
+    UNION ALL SELECT symbol, published_day, NULL, NULL, NULL, score FROM mentions)
+SELECT d.ticker, date, close, daily_return, coalesce(sum(dividend), 0)::BIGINT AS dividend_cents,
+    count(filing) AS filings, coalesce(sum(change), 0)::BIGINT AS net_shares, count(score) AS stories,
+    avg(score) AS sentiment
+FROM days d LEFT JOIN events e ON e.ticker = d.ticker AND day BETWEEN since AND date
+GROUP BY d.ticker, date, close, daily_return
+"""
+
+MOMENTUM_BACKTEST_SQL = f"""
+WITH {_CLOSES},
+moves AS (
+    SELECT *, greatest(close, previous) / least(close, previous) AS jump, floor(jump + 0.5) AS k
+    FROM (SELECT ticker, date, close, lag(close) OVER history AS previous FROM closes WINDOW {_HISTORY})),
+splits AS (
+    SELECT ticker, date, if(close < previous, 1 / k, k) AS step FROM moves
+    WHERE least(close, previous) >= 0.1::DOUBLE AND k BETWEEN 2 AND 20 AND abs(jump - k) <= 0.1::DOUBLE * k),
+month_ends AS (
+    SELECT ticker, date_trunc('month', date)::DATE AS month, max(date) AS day, arg_max(close, date) AS close
+    FROM closes GROUP BY ALL),
+months AS (
+    SELECT ticker, month,
+        close * coalesce((SELECT product(step) FROM splits s WHERE s.ticker = m.ticker AND s.date > m.day), 1) AS close
+    FROM month_ends m),
+held AS (
+    SELECT a.ticker, (a.month + INTERVAL 1 MONTH)::DATE AS month_start, coalesce(c.close / a.close - 1, 0) AS gain,
+        (1 + 5 * (row_number() OVER (PARTITION BY a.month ORDER BY round(a.close / b.close, 9), a.ticker) - 1)
+            // count(*) OVER (PARTITION BY a.month))::INT AS portfolio
+    FROM months a JOIN months b ON b.ticker = a.ticker AND b.month = a.month - INTERVAL 6 MONTH
+    LEFT JOIN months c ON c.ticker = a.ticker AND c.month = a.month + INTERVAL 1 MONTH
+    WHERE a.month < (SELECT max(month) FROM months))
+SELECT *, product(1 + mean_return) OVER (PARTITION BY portfolio ORDER BY month_start) AS growth
+FROM (
+    SELECT h.month_start, h.portfolio, count(*) AS members, count(*) FILTER (e.ticker IS NULL) AS entrants,
+        avg(h.gain) AS mean_return
+    FROM held h LEFT JOIN held e
+        ON e.ticker = h.ticker AND e.portfolio = h.portfolio AND e.month_start = h.month_start - INTERVAL 1 MONTH
+    GROUP BY ALL)
+"""

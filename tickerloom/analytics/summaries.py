@@ -94,7 +94,7 @@ def closing_price_series(prices: DataFrame, stocks: DataFrame) -> DataFrame:
     return with_ticker(prices, stocks).select(*order, "close").orderBy(*order)
 
 
-def _chart_points(prices: DataFrame) -> DataFrame:
+def chart_points(prices: DataFrame) -> DataFrame:
     """Every stored price with a real date, which is decoded. Repeated days stay; a close that isn't finite is null."""
     date, close = key_to_date(F.col("date")).alias("date"), finite(F.col("close")).alias("close")
     return prices.select("price_id", "stock_id", date, close).where(F.isnotnull("date"))
@@ -113,7 +113,7 @@ def trend_series(
 
     def averaged(stored: DataFrame, block_rows: int | None = None) -> DataFrame:
         with_average = with_neighbours(
-            _chart_points(stored),
+            chart_points(stored),
             ["stock_id"],
             ["date", "price_id"],
             rows - 1,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import inspect
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -15,11 +16,12 @@ from tickerloom.analytics import queries as analytics_queries
 from tickerloom.defaults import DEFAULT_QUOTA
 from tickerloom.feeds import queries as feed_queries
 from tickerloom.models import queries as model_queries
-from tickerloom.plans import backfill, ingest, inspection, maintenance, reorganise, report
+from tickerloom.plans import articles, backfill, ingest, inspection, maintenance, reorganise, repair, report
 from tickerloom.plans import queries as dry_runs
 from tickerloom.plans.price_summary import PriceSummary
+from tickerloom.plans.trend_table import TrendTable
 from tickerloom.plans.watchlist import register_tickers
-from tickerloom.session import build_session, run_together
+from tickerloom.session import build_session
 from tickerloom.sources import Feeds, Store
 from tickerloom.sources.feed_files import stream_feed
 from tickerloom.sources.table import new_batch_name
@@ -69,33 +71,45 @@ def _show_load(store: Store, watchlist: DataFrame, load_id: str) -> None:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    store, feeds = Store(spark, args.store), Feeds(spark, args.feeds)
+    store, feeds = Store(spark, args.store), Feeds(spark, args.feeds, args.utc_bars)
     watchlist, load_id = feeds.read("watchlist"), _start_load(args)
     ingest.ingest_all(store, feeds, watchlist, args.as_of, args.quota, load_id)
     _show_load(store, watchlist, load_id)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    store, feeds = Store(spark, args.store), Feeds(spark, args.feeds)
+    store, feeds = Store(spark, args.store), Feeds(spark, args.feeds, args.utc_bars)
     watchlist, load_id = feeds.read("watchlist"), _start_load(args)
     store.create_tables()
     watched = register_tickers(store, watchlist)
-    run_together(
-        spark,
-        lambda: backfill.backfill_prices(store, feeds.read("price_bars"), watched, load_id, args.as_of),
-        lambda: backfill.backfill_news(store, feeds.read("news_responses"), watched, load_id),
-        lambda: backfill.merge_dividends(store, feeds.read("dividend_responses"), watched, load_id),
-        lambda: backfill.merge_insider_transactions(store, feeds.read("insider_responses"), watched, load_id),
+    ingest.load_feeds(
+        store,
+        load_id,
+        prices=lambda: backfill.backfill_prices(store, feeds.read("price_bars"), watched, load_id, args.as_of),
+        news=lambda: backfill.backfill_news(store, feeds.read("news_responses"), watched, load_id),
+        dividends=lambda: backfill.merge_dividends(store, feeds.read("dividend_responses"), watched, load_id),
+        insider=lambda: backfill.merge_insider_transactions(store, feeds.read("insider_responses"), watched, load_id),
     )
     _show_load(store, watchlist, load_id)
 
 
 def _revise(spark: SparkSession, args: argparse.Namespace) -> None:
-    bars = Feeds(spark, args.feeds).read("price_bars")
+    bars = Feeds(spark, args.feeds, args.utc_bars).read("price_bars")
     changes = maintenance.upsert_price_revisions(Store(spark, args.store), bars)
     changes.groupBy("action").count().show()
 
 
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    store = Store(spark, args.store)
+    watched = register_tickers(store, Feeds(spark, args.feeds).read("watchlist"))
+    fates = repair.repair_rejected_records(store, watched, new_batch_name("repair"))
+    fates.groupBy("feed", "fate").count().orderBy("feed", "fate").show()
+
+
+def _fold_articles(spark: SparkSession, args: argparse.Namespace) -> None:
+    _deliver(articles.merge_duplicate_articles(Store(spark, args.store)), args)
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     store = Store(spark, args.store)
     before = {name: store.read(name).count() for name in maintenance.FACT_IDENTITY}
@@ -134,12 +148,21 @@ def _price_summary(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(summary.read(), args)
 
 
+def _trend_table(spark: SparkSession, args: argparse.Namespace) -> None:
+    store = Store(spark, args.store)
+    TrendTable(spark, args.table).write(store.read("stock_prices"), store.read("stocks"), args.buckets)
+
+
+def _trends(spark: SparkSession, args: argparse.Namespace) -> None:
+    _deliver(TrendTable(spark, args.table).averages({f"avg_{rows}": rows for rows in args.rows}), args)
+
+
 def _describe(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(inspection.describe_store(Store(spark, args.store)), args)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    _deliver(Store(spark, args.store).sql_query(args.text), args)
+    _deliver(Store(spark, args.store).sql_query(args.text, dict(args.param)), args)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -149,7 +172,9 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job = STREAM_JOBS[args.job](args.folder, Feeds(spark, args.inbox))
     streams = [stream_feed(spark, feed, f"{args.inbox}/{feed}", args.max_batch_bytes) for feed in job.feeds]
-    job.start(*streams, **({"processingTime": args.every} if args.every else {})).awaitTermination()
+    job.start(*streams, **({"processingTime": args.every} if args.every else {})).wait()
+    if args.consolidate and job.result:
+        job.result.consolidate()
     _deliver(job.read(), args)
 
 
@@ -159,10 +184,21 @@ def _quota(text: str) -> int | None:
     return None if text == "all" else int(text)
 
 
+def _parameter(text: str) -> tuple[str, object]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError("must be NAME=VALUE")
+    try:
+        return name, json.loads(value)
+    except ValueError:
+        return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
-    store, feeds, loading, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    store, feeds, bars, loading, result = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     store.add_argument("store", help="folder of the six tables")
     feeds.add_argument("feeds", help="folder of the watchlist and the saved feeds")
+    bars.add_argument("--utc-bars", action="store_true", help="bars are in UTC; use the folder's exchange_zones")
     loading.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.date.today(), help="last day of prices")
     loading.add_argument("--load-id", help="id of an interrupted load to finish")
     result.add_argument("--output", help="new folder for the whole result as Parquet")
@@ -177,12 +213,14 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    load = command("load", _load, "take a quota of records from each newest fetch", store, feeds, loading)
+    load = command("load", _load, "take a quota of records from each newest fetch", store, feeds, bars, loading)
     load.add_argument(
         "--quota", type=_quota, default=DEFAULT_QUOTA, help="records per symbol and feed, or 'all'"
     )
-    command("backfill", _backfill, "add everything that the store lacks", store, feeds, loading)
-    command("revise", _revise, "correct stored prices from the provider's newest bars", store, feeds)
+    command("backfill", _backfill, "add everything that the store lacks", store, feeds, bars, loading)
+    command("revise", _revise, "correct stored prices from the provider's newest bars", store, feeds, bars)
+    command("repair", _repair, "load quarantined records whose dates or amounts can be mended", store, feeds)
+    command("fold-articles", _fold_articles, "merge articles whose urls name the same page", store, result)
     command("compact", _compact, "drop repeated rows and move orphans to the quarantine", store)
     archive = command("archive", _archive, "move stocks that have left the watchlist to an archive", store, feeds)
     archive.add_argument("archive", help="folder of the archive's six tables")
@@ -195,7 +233,17 @@ def _parser() -> argparse.ArgumentParser:
     analyse.add_argument("--generated-at", type=dt.datetime.fromisoformat, default=dt.datetime.now())
     command("price-summary", _price_summary, "update the saved price summary from new loads", store, result)
     command("describe", _describe, "list the columns of the store and how full they are", store, result)
-    command("sql", _sql, "run SQL text over the store", store, result).add_argument("text")
+    trend_table = command("trend-table", _trend_table, "lay out the closes for drawing trends", store)
+    trend_table.add_argument("table", help="new folder for the bucketed table")
+    trend_table.add_argument("--buckets", type=int, help="number of files; by default the shuffle partitions")
+    trends = command("trends", _trends, "compute moving averages from a trend table", result)
+    trends.add_argument("table", help="folder that trend-table has written")
+    trends.add_argument("rows", type=int, nargs="+", help="lengths of the averages")
+    sql = command("sql", _sql, "run a SQL query over the store", store, result)
+    sql.add_argument("text")
+    sql.add_argument(
+        "--param", type=_parameter, action="append", default=[], help="NAME=VALUE for :NAME, as JSON or plain text"
+    )
     query = command("query", _query, "run a ready-made query", result)
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
     query.add_argument("data", help="folder of the tables and feeds that the query reads")
@@ -205,6 +253,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("folder", help="where the job keeps its tables; for 'news', the store")
     stream.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
     stream.add_argument("--max-batch-bytes", type=int, help="upper limit on the files of one batch")
+    stream.add_argument("--consolidate", action="store_true", help="then leave only current rows in its table")
     return parser
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.feeds.responses import scan_records, with_outcome
+from tickerloom.feeds.responses import AS_SENT, Spelling, scan_records, with_outcome
 from tickerloom.functions.dates import iso_date_key
 from tickerloom.functions.json_fields import is_object, json_field
 from tickerloom.functions.numbers import to_cents
@@ -25,9 +25,14 @@ def valid_dividend_records(fields: DataFrame) -> DataFrame:
     return with_outcome(fields, fault, DIVIDEND_COLUMNS)
 
 
-def scan_dividend_feed(responses: DataFrame) -> DataFrame:
-    """The entries of dividend responses, with `date` as a key and `dividend` in cents."""
-    record = F.col("record")
-    sent = {"date_text": json_field(record, "date", "string"), "amount": json_field(record, "dividend", "string")}
+def check_dividend_records(entries: DataFrame, spelling: Spelling = AS_SENT) -> DataFrame:
+    """Settle the outcome of each entry's `record`, with `date` as a key and `dividend` in cents."""
+    date, amount = (json_field(F.col("record"), key, "string") for key in ("date", "dividend"))
+    sent = {"date_text": spelling.date(date), "amount": spelling.amount(amount)}
     converted = {"date": iso_date_key(F.col("date_text")), "dividend": to_cents(F.col("amount"))}
-    return valid_dividend_records(scan_records(responses, "dividends").withColumns(sent).withColumns(converted))
+    return valid_dividend_records(entries.withColumns(sent).withColumns(converted))
+
+
+def scan_dividend_feed(responses: DataFrame) -> DataFrame:
+    """The checked entries of dividend responses."""
+    return check_dividend_records(scan_records(responses, "dividends"))

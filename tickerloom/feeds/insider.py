@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.feeds.responses import scan_records, with_outcome
+from tickerloom.feeds.responses import AS_SENT, Spelling, scan_records, with_outcome
 from tickerloom.functions.dates import iso_date_key
 from tickerloom.functions.json_fields import as_integer, default_if_absent, is_object, json_field
 from tickerloom.functions.numbers import to_cents
@@ -13,12 +13,12 @@ from tickerloom.functions.text import is_blank
 from tickerloom.sources.schemas import FILING_COLUMNS
 
 
-def insider_defaults(fields: DataFrame) -> DataFrame:
+def insider_defaults(fields: DataFrame, spelling: Spelling = AS_SENT) -> DataFrame:
     """Convert the price to cents and the share counts to integers. Absent ones are 0; unusable ones are null."""
     price, share, change = F.col("transaction_price"), F.col("share"), F.col("change")
     return fields.withColumns(
         {
-            "transaction_price": default_if_absent(price, to_cents(price.cast("string")), 0),
+            "transaction_price": default_if_absent(price, to_cents(spelling.amount(price.cast("string"))), 0),
             "share": default_if_absent(share, as_integer(share), 0),
             "change": default_if_absent(change, as_integer(change), 0),
         }
@@ -36,16 +36,20 @@ def valid_insider_records(fields: DataFrame) -> DataFrame:
     return with_outcome(fields, fault, FILING_COLUMNS)
 
 
-def scan_insider_feed(responses: DataFrame) -> DataFrame:
-    """The entries of insider responses, with both dates as keys and the price in cents."""
+def check_insider_records(entries: DataFrame, spelling: Spelling = AS_SENT) -> DataFrame:
+    """Settle the outcome of each entry's `record`, with both dates as keys and the price in cents."""
     record = F.col("record")
     sent = {
-        "filed": json_field(record, "filingDate", "string"),
-        "traded": json_field(record, "transactionDate", "string"),
+        "filed": spelling.date(json_field(record, "filingDate", "string")),
+        "traded": spelling.date(json_field(record, "transactionDate", "string")),
         "transaction_price": json_field(record, "transactionPrice"),
         "share": json_field(record, "share"),
         "change": json_field(record, "change"),
     }
     dates = {"filing_date": iso_date_key(F.col("filed")), "transaction_date": iso_date_key(F.col("traded"))}
-    fields = scan_records(responses, "insider").withColumns(sent).withColumns(dates)
-    return valid_insider_records(insider_defaults(fields))
+    return valid_insider_records(insider_defaults(entries.withColumns(sent).withColumns(dates), spelling))
+
+
+def scan_insider_feed(responses: DataFrame) -> DataFrame:
+    """The checked entries of insider responses."""
+    return check_insider_records(scan_records(responses, "insider"))

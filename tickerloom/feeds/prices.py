@@ -9,7 +9,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.dates import bar_date_key
+from tickerloom.functions.dates import bar_date_key, between_days
 from tickerloom.functions.numbers import is_finite
 from tickerloom.operators.day_sets import day_sets, with_membership
 from tickerloom.operators.hot_groups import MAX_GROUP_ROWS, by_group_size, with_neighbours
@@ -38,9 +38,9 @@ def newest_fetches(bars: DataFrame) -> DataFrame:
 
 
 def stored_days(prices: DataFrame, as_of: dt.date, months: int = HISTORY_MONTHS) -> DataFrame:
-    """The day sets of the stored prices in the trailing period."""
+    """The day sets of the prices in the trailing period. Given the store's `scan`, it opens no other month."""
     first, last = bar_date_key(F.add_months(F.lit(as_of), -months)), bar_date_key(F.lit(as_of))
-    return day_sets(prices.where(F.col("date").between(first, last)))
+    return day_sets(between_days(prices, first, last))
 
 
 def new_price_bars(bars: DataFrame, days: DataFrame) -> DataFrame:
@@ -64,15 +64,25 @@ def is_out_of_range() -> Column:
     return (F.least("open", "close") < F.col("low")) | (F.greatest("open", "close") > F.col("high"))
 
 
+def bar_text() -> Column:
+    """A bar as JSON."""
+    return F.to_json(F.struct("ts", *PRICE_COLUMNS, "volume"), {"ignoreNullFields": "false"})
+
+
 def rejected_bars(bars: DataFrame, reason: Column) -> DataFrame:
     """Bars as rows for the quarantine."""
-    raw = F.to_json(F.struct("ts", *PRICE_COLUMNS, "volume"), {"ignoreNullFields": "false"})
-    return bars.select("symbol", "fetched_at", reason.alias("reason"), raw.alias("raw"))
+    return bars.select("symbol", "fetched_at", reason.alias("reason"), bar_text().alias("raw"))
+
+
+def sent_time(bars: DataFrame) -> str:
+    """The column with a bar's time as the provider stamped it. Unlike local time, that never runs backwards."""
+    return "utc_ts" if "utc_ts" in bars.columns else "ts"
 
 
 def undated_bars(bars: DataFrame) -> DataFrame:
-    """The bars without a timestamp, as rows for the quarantine."""
-    return rejected_bars(bars.where(F.isnull("ts")), F.lit("no_ts"))
+    """The bars without a timestamp, or without a zone for one in UTC, as rows for the quarantine."""
+    as_sent = bars.where(F.isnull("ts")).withColumn("ts", F.col(sent_time(bars)))
+    return rejected_bars(as_sent, F.when(F.isnull("ts"), "no_ts").otherwise("no_zone"))
 
 
 def dated_closes(bars: DataFrame) -> DataFrame:

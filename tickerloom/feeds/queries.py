@@ -16,8 +16,14 @@ from tickerloom.feeds import coverage, prices, quality
 from tickerloom.feeds.dividends import scan_dividend_feed
 from tickerloom.feeds.insider import scan_insider_feed
 from tickerloom.feeds.news import scan_news_pages
-from tickerloom.feeds.responses import RESPONSE_TABLES, accepted_records, reject_records, with_after_error
-from tickerloom.session import checkpoint, scratch_path
+from tickerloom.feeds.responses import (
+    RESPONSE_TABLES,
+    accepted_records,
+    reject_records,
+    store_entries,
+    with_after_error,
+)
+from tickerloom.session import scratch_path
 from tickerloom.sources import Store, read_table, read_tables
 from tickerloom.sources.schemas import DIVIDEND_COLUMNS, FILING_COLUMNS
 from tickerloom.sources.table import new_batch_name
@@ -33,8 +39,14 @@ def _responses(spark: SparkSession, data_dir: str, feeds: Iterable[str] = RESPON
     return {feed: read_table(spark, data_dir, RESPONSE_TABLES[feed]) for feed in feeds}
 
 
+def _price_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The bars, the watchlist, the stored prices with their months, and the stocks."""
+    store = Store(spark, data_dir)
+    return [*read_tables(spark, data_dir, "price_bars", "watchlist"), store.scan("stock_prices"), store.read("stocks")]
+
+
 def _listed_records(entries: DataFrame, feed: str, values: list[str], output: Store) -> DataFrame:
-    entries = checkpoint(entries)
+    entries = store_entries(entries)
     output.set_aside(reject_records(entries), feed, new_batch_name("scan"))
     records = with_after_error(entries.where(F.isnotnull("pos")))
     return records.select("response_id", "pos", "symbol", "outcome", *values, "after_error")
@@ -65,7 +77,7 @@ def price_feed_outcomes(
     spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, output_dir: str | None = None
 ) -> DataFrame:
     """How many of each symbol's saved bars are new, known or unusable; the faulty ones are quarantined."""
-    bars, watchlist, stored, stocks = read_tables(spark, data_dir, "price_bars", "watchlist", "stock_prices", "stocks")
+    bars, watchlist, stored, stocks = _price_tables(spark, data_dir)
     _output(spark, output_dir).set_aside(quality.faulty_bars(bars, watchlist, as_of), "prices", new_batch_name("scan"))
     return quality.price_feed_outcomes(bars, watchlist, stored, stocks, as_of)
 
@@ -102,5 +114,4 @@ def price_load_backlog(
     spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, quota: int = DEFAULT_QUOTA
 ) -> DataFrame:
     """How far the regular load lags behind the price feed, for deciding when to backfill."""
-    tables = read_tables(spark, data_dir, "price_bars", "watchlist", "stock_prices", "stocks")
-    return coverage.price_load_backlog(*tables, as_of, quota)
+    return coverage.price_load_backlog(*_price_tables(spark, data_dir), as_of, quota)

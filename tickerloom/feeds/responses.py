@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,16 @@ REJECT_COLUMNS = ["symbol", "fetched_at", "response_id", "pos", "reason", "raw"]
 _END_OF_BODY = "tickerloom: end of body"
 
 
+class Spelling(NamedTuple):
+    """How the text of a date and of an amount is rewritten before it is checked."""
+
+    date: Callable[[Column], Column]
+    amount: Callable[[Column], Column]
+
+
+AS_SENT = Spelling(lambda text: text, lambda text: text)
+
+
 def open_responses(responses: DataFrame, feed: str) -> DataFrame:
     """Parse each body once, adding `failure` ('http_failed', 'malformed' or null) and the array of `records`.
 

@@ -41,20 +41,22 @@ def _share_count(field: str) -> str:
 _AFTER_ERROR = """coalesce(bool_or(starts_with(outcome, 'bad_')) OVER (
     PARTITION BY response_id ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS after_error"""
 
-DIVIDEND_RECORDS = f"""
-dividend_records AS (
-    SELECT *, {_AFTER_ERROR} FROM (
+
+def checked_dividends(source: str) -> str:
+    """The records `r` of `source` with their values and outcome."""
+    return f"""
         SELECT response_id, pos, symbol, {_date_key("date")} AS date, {_cents("r->>'dividend'")} AS dividend,
             CASE WHEN json_type(r) IS DISTINCT FROM 'OBJECT' THEN 'bad_record'
                  WHEN coalesce(r->>'date', '') = '' THEN 'missing_date'
                  WHEN (r->>'dividend') IS NULL THEN 'missing_amount'
                  WHEN date IS NULL THEN 'bad_date'
                  WHEN dividend IS NULL THEN 'bad_amount' ELSE 'ok' END AS outcome
-        FROM ({records("dividend_responses", "historical")})))"""
+        FROM ({source})"""
 
-INSIDER_RECORDS = f"""
-insider_records AS (
-    SELECT *, {_AFTER_ERROR} FROM (
+
+def checked_filings(source: str) -> str:
+    """The records `r` of `source` with their values and outcome."""
+    return f"""
         SELECT response_id, pos, symbol,
             {_date_key("filingDate")} AS filing_date, {_date_key("transactionDate")} AS transaction_date,
             CASE WHEN json_type(r, '$.transactionPrice') IS NULL THEN 0
@@ -65,7 +67,15 @@ insider_records AS (
                      THEN 'missing_date'
                  WHEN filing_date IS NULL OR transaction_date IS NULL THEN 'bad_date'
                  WHEN transaction_price IS NULL THEN 'bad_price' ELSE 'ok' END AS outcome
-        FROM ({records("insider_responses", "data")})))"""
+        FROM ({source})"""
+
+
+DIVIDEND_RECORDS = f"""
+dividend_records AS (
+    SELECT *, {_AFTER_ERROR} FROM ({checked_dividends(records("dividend_responses", "historical"))}))"""
+
+INSIDER_RECORDS = f"""
+insider_records AS (SELECT *, {_AFTER_ERROR} FROM ({checked_filings(records("insider_responses", "data"))}))"""
 
 NEWS_RECORDS = f"news_records AS ({records('news_responses', 'data')})"
 

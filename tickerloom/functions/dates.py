@@ -5,13 +5,18 @@ None of them raises on bad input: what names no calendar day becomes null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The forms in which providers send a day and a UTC publication time.
 FEED_DATE = r"^(?!0000)\d{4}-\d{1,2}-\d{1,2}\z"
 UTC_TIME = r"^(?!0000)\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?Z\z"
 
+# The partition column of tables that are laid out by date, and the keys that get a month of their own in it.
+MONTH = "month"
+_FIRST_KEY, _LAST_KEY = 19000101, 21001231
+
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 # Days from Monday, 1 January of year 1, to 1 January 1970.
 _FIRST_MONDAY_TO_EPOCH = 719_162
 
@@ -30,6 +35,29 @@ def bar_date_key(moment: Column) -> Column:
     return F.year(date) * 10_000 + F.month(date) * 100 + F.dayofmonth(date)
 
 
+def month_of(key: Column) -> Column:
+    """The partition of a `yyyyMMdd` key: its `yyyyMM`, or 0 for a null or far-off key."""
+    return F.when(key.between(_FIRST_KEY, _LAST_KEY), (key / 100).cast("int")).otherwise(0)
+
+
+def between_days(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    """The rows whose `date` lies between two constant keys. If they have a `month`, no other month's file is opened."""
+    if MONTH in rows.columns:
+        reaches_far = (first < _FIRST_KEY) | (last > _LAST_KEY)
+        in_months = F.col(MONTH).between((first / 100).cast("int"), (last / 100).cast("int"))
+        rows = rows.where(in_months | reaches_far & (F.col(MONTH) == 0))
+    return rows.where(F.col("date").between(first, last))
+
+
+def to_micros(moment: Column) -> Column:
+    """A timestamp without zone as microseconds since 1970, whatever the session's zone."""
+    return ((moment - F.expr(_EPOCH)).cast("decimal(19,6)") * 1_000_000).cast("bigint")
+
+
+def from_micros(micros: Column) -> Column:
+    return F.expr(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * micros
+
+
 def iso_date_key(text: Column) -> Column:
     """The `yyyyMMdd` key of year-month-day text; month and day need no padding."""
     return F.when(text.rlike(FEED_DATE), bar_date_key(text.try_cast("date")))

@@ -35,3 +35,14 @@ def url_host(url: Column) -> Column:
     host = F.regexp_extract(url, r"://([^/:?#]*)", 1)
     lowered = F.translate(host, ascii_uppercase, ascii_lowercase)
     return F.nullif(F.regexp_replace(lowered, r"^www\.", ""), F.lit(""))
+
+
+def url_address(url: Column) -> Column:
+    """What the web urls of one page share; null for other text.
+
+    That is all but outer spaces, the scheme, the fragment and trailing slashes, with the host's ASCII letters lowered.
+    """
+    found = F.get(F.regexp_extract_all(F.trim(url), F.lit(r"^https?://([^#]*)"), 1), 0)
+    address = F.rtrim(found, F.lit("/"))
+    host, rest = F.regexp_extract(address, r"^[^/?]*", 0), F.regexp_replace(address, r"^[^/?]*", "")
+    return F.concat(F.translate(host, ascii_uppercase, ascii_lowercase), rest)

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tickerloom.operators.numbering import ROW_NO, Numbered, assign_ids
+from tickerloom.operators.numbering import ROW_NO, Numbered
+from tickerloom.plans.tidy import merge_small_batches
 from tickerloom.session import run_together
 from tickerloom.sources import Store
-from tickerloom.sources.table import Table
+from tickerloom.sources.schemas import STORE_KEYS
+from tickerloom.sources.table import folder_name, new_batch_name
 
 # The table in which each feed's rows are credited to a stock.
 FEED_TABLES = {
@@ -22,7 +26,7 @@ FEED_TABLES = {
 # Works out the numbered rows that a load takes and the rows that it refuses. It isn't called if both are written.
 Choice = Callable[[], tuple[Numbered, DataFrame]]
 
-_STAGED_ARTICLES = f"{ROW_NO} BIGINT, stock_id BIGINT, url STRING, title STRING, sentiment DOUBLE"
+_ARTICLE_TABLES = ("news", "sentiments")
 
 
 def append_facts(store: Store, feed: str, choose: Choice, load_id: str) -> None:
@@ -39,25 +43,35 @@ def append_facts(store: Store, feed: str, choose: Choice, load_id: str) -> None:
 def append_articles(store: Store, choose: Choice, load_id: str) -> None:
     """Append each chosen article to `news` with one linked row in `sentiments`, and quarantine the rejects.
 
-    Two tables cannot be committed at once, and once the first is, the articles no longer look new. The choice is
-    therefore staged first. Whichever load comes next, restart or not, completes what it finds staged.
+    Two tables cannot be published at once, and once the first is, the articles no longer look new. The finished
+    sentiments therefore wait under the load's name, where the next load, restart or not, finds them after a stop.
     """
-    staged = store.table("staged_articles", _STAGED_ARTICLES)
-    _publish_staged(store, staged)
-    if staged.has(load_id):
+    news, sentiments = map(store.table, _ARTICLE_TABLES)
+    publish_waiting_sentiments(store)
+    if news.has(load_id):
         return
     articles, rejects = choose()
-    store.set_aside(rejects, "news", load_id)
-    staged.replace(articles.rows, load_id, last_id=articles.total)
-    _publish_staged(store, staged)
+    keys = {STORE_KEYS[name]: F.col(ROW_NO) + store.key_base(name, load_id) for name in _ARTICLE_TABLES}
+    keyed = articles.rows.withColumns(keys)
+    news_draft, sentiments_draft, _ = run_together(
+        store.spark,
+        partial(news.stage, keyed),
+        partial(sentiments.stage, keyed),
+        partial(store.set_aside, rejects, "news", load_id),
+    )
+    for name in _ARTICLE_TABLES:
+        store.draw_keys(name, load_id, articles.total)
+    sentiments.files.move(sentiments_draft, f"{sentiments.work}/waiting/for-{folder_name(load_id)}")
+    news.publish(news_draft, load_id)
+    publish_waiting_sentiments(store)
+    merge_small_batches(news)
 
 
-def _publish_staged(store: Store, staged: Table) -> None:
-    """Copy the latest staged articles to whichever of the two tables lacks them."""
-    load_id, total = (latest := staged.latest()).batch, latest.last_id
-    if not staged.exists() or store.table("sentiments").has(load_id):
-        return
-    articles = Numbered(staged.read(), total)
-    first_news_id = store.append_rows("news", articles, load_id).first_id
-    linked = assign_ids(articles, "news_id", first_news_id - 1)
-    store.append_rows("sentiments", Numbered(linked, articles.total), load_id)
+def publish_waiting_sentiments(store: Store) -> None:
+    """Add the sentiments whose articles are in `news`. Any others are from a stopped load and are a mere draft."""
+    news, sentiments = map(store.table, _ARTICLE_TABLES)
+    for name in sentiments.files.children(waiting := f"{sentiments.work}/waiting"):
+        if news.has(batch := name.removeprefix("for-")):
+            sentiments.publish(f"{waiting}/{name}", batch)
+        else:
+            sentiments.files.move(f"{waiting}/{name}", f"{sentiments.work}/{new_batch_name('draft')}")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ from tickerloom.operators.incremental import known_keys
 from tickerloom.operators.numbering import ROW_NO, Numbered, number_rows
 from tickerloom.operators.top_rows import MAX_EARLY_LIMIT, first_rows
 from tickerloom.plans.appends import append_articles, append_facts
+from tickerloom.plans.tally import tally_load
 from tickerloom.plans.watchlist import Watched, register_tickers
 from tickerloom.session import checkpoint, materialize, run_together
 from tickerloom.sources import Feeds, Store
@@ -86,7 +88,7 @@ def ingest_prices(
         fetches, known_days = run_together(
             store.spark,
             lambda: materialize(newest_fetches(bars).join(watched.symbols, "symbol")),
-            lambda: materialize(stored_days(store.read("stock_prices"), as_of)),
+            lambda: materialize(stored_days(store.scan("stock_prices"), as_of)),
         )
         recent = project_ohlc(bars.where(trailing_period(as_of)))
         unseen = new_price_bars(recent.join(fetches.where("NOT voided"), ["symbol", "fetched_at"]), known_days)
@@ -163,10 +165,11 @@ def ingest_news(
         fetches = materialize(select_watchlist(newest, watched.symbols))
         pages = responses.join(fetches, ["symbol", "fetched_at"], "left_semi")
         parsed = materialize(scan_news_feed(pages, language))
+        offered = accepted_records(parsed)
         entries, stored = run_together(
             store.spark,
             lambda: page_through(parsed),
-            lambda: materialize(known_keys(accepted_records(parsed), store.read("news"), ["url"])),
+            lambda: materialize(known_keys(offered, store.news_urls(offered), ["url"])),
         )
         articles = accepted_records(entries)
         taken = news_quota(articles.join(stored, "url", "left_anti").join(watched.symbols, "symbol"), watched, quota)
@@ -181,6 +184,16 @@ def ingest_news(
     append_articles(store, choose, load_id)
 
 
+def load_feeds(store: Store, load_id: str, **loads: Callable[[], None]) -> None:
+    """Run the load of each named feed side by side, and tally its rows as soon as it has written them."""
+
+    def load_and_tally(feed: str) -> None:
+        loads[feed]()
+        tally_load(store, feed, load_id)
+
+    run_together(store.spark, *(partial(load_and_tally, feed) for feed in loads))
+
+
 def ingest_all(
     store: Store,
     feeds: Feeds,
@@ -197,11 +210,12 @@ def ingest_all(
     load_id = load_id or new_batch_name("load")
     store.create_tables()
     watched = register_tickers(store, watchlist)
-    run_together(
-        store.spark,
-        lambda: ingest_news(store, feeds.read("news_responses"), watched, load_id, quota),
-        lambda: ingest_prices(store, feeds.read("price_bars"), watched, load_id, as_of, quota),
-        lambda: ingest_dividends(store, feeds.read("dividend_responses"), watched, load_id, quota),
-        lambda: ingest_insider_transactions(store, feeds.read("insider_responses"), watched, load_id, quota),
+    load_feeds(
+        store,
+        load_id,
+        news=lambda: ingest_news(store, feeds.read("news_responses"), watched, load_id, quota),
+        prices=lambda: ingest_prices(store, feeds.read("price_bars"), watched, load_id, as_of, quota),
+        dividends=lambda: ingest_dividends(store, feeds.read("dividend_responses"), watched, load_id, quota),
+        insider=lambda: ingest_insider_transactions(store, feeds.read("insider_responses"), watched, load_id, quota),
     )
     return load_id

@@ -7,10 +7,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.analytics.summaries import closing_price_stats
 from tickerloom.feeds.responses import select_watchlist
 from tickerloom.functions.numbers import finite, total
-from tickerloom.operators.dimension import all_stocks_with
+from tickerloom.operators.dimension import all_stocks_with, per_ticker
 from tickerloom.plans.appends import FEED_TABLES
+from tickerloom.plans.tally import tallied
 from tickerloom.session import checkpoint, run_together
 from tickerloom.sources import Store
 from tickerloom.sources.schemas import STORE_KEYS, STORE_SCHEMAS
@@ -57,26 +59,24 @@ def describe_store(store: Store) -> DataFrame:
     return described.toDF("table_name", "column_name", "ordinal", "data_type", "row_count", "filled_count")
 
 
+def price_figures(store: Store) -> DataFrame:
+    """Each ticker's `price_rows` and the report's figures for its closes, as a reader finds them right now."""
+    prices, stocks = store.read("stock_prices"), store.read("stocks")
+    counts = per_ticker(prices, stocks, price_rows=F.count("*"))
+    return checkpoint(counts.join(closing_price_stats(prices, stocks), "ticker"))
+
+
 def _watched_stocks(store: Store, watchlist: DataFrame) -> DataFrame:
     return select_watchlist(store.read("stocks").withColumnRenamed("ticker", "symbol"), watchlist)
 
 
 def load_counts(store: Store, watchlist: DataFrame, load_id: str) -> DataFrame:
-    """Per watched symbol and feed, the rows stored before a finished load and the rows it added, zeros included."""
-
-    def tally(feed: str, table: str) -> DataFrame:
-        marker = store.table(table).find(load_id)
-        if marker is None:
-            raise LookupError(f"Load {load_id} has not written {table}.")
-        key = F.col(STORE_KEYS[table])
-        rows = store.read(table).where(key <= marker.last_id)
-        return rows.select("stock_id", F.lit(feed).alias("feed"), (key >= marker.first_id).alias("loaded"))
+    """Per watched symbol and feed, the rows stored before a finished load and the rows it added, zeros included.
 
-    counts = (
-        reduce(DataFrame.union, (tally(feed, table) for feed, table in FEED_TABLES.items()))
-        .groupBy("stock_id", "feed")
-        .agg(F.count_if(~F.col("loaded")).alias("rows_before"), F.count_if("loaded").alias("rows_loaded"))
-    )
+    These come from the tallies that the load took. No fact table is opened.
+    """
+    tallies = (tallied(store, feed, load_id).withColumn("feed", F.lit(feed)) for feed in FEED_TABLES)
+    counts = reduce(DataFrame.union, tallies)
     return (
         _watched_stocks(store, watchlist)
         .withColumn("feed", F.explode(F.lit(list(FEED_TABLES))))

@@ -9,14 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.feeds.prices import BAR_PRECEDENCE, has_all_prices, project_ohlc
-from tickerloom.functions.dates import bar_date_key
+from tickerloom.functions.dates import MONTH, bar_date_key, between_days, month_of
 from tickerloom.operators.dimension import of_known_stocks, resolve_stock_ids
 from tickerloom.operators.numbering import ROW_NO, number_rows
 from tickerloom.operators.top_rows import first_rows
 from tickerloom.session import broadcast_if_small, run_together
 from tickerloom.sources import Store
 from tickerloom.sources.schemas import DIVIDEND_COLUMNS, FILING_COLUMNS, PRICE_COLUMNS, STORE_COLUMNS, STORE_KEYS
-from tickerloom.sources.table import new_batch_name
+from tickerloom.sources.table import Superseded, new_batch_name
 
 # What makes two rows of a table the same fact.
 FACT_IDENTITY = {
@@ -25,7 +25,7 @@ FACT_IDENTITY = {
     "insider_transactions": ["stock_id", *FILING_COLUMNS],
 }
 
-_COMPACTION = "compaction-after-"
+_COMPACTION = "compaction-of-"
 
 
 def as_rejects(rows: DataFrame, reason: Column, columns: Sequence[str] = ()) -> DataFrame:
@@ -62,20 +62,20 @@ def upsert_price_revisions(store: Store, bars: DataFrame) -> DataFrame:
     with a change are rewritten. Returns a row per change, with the `price_id` it has now, its `date`, the `action`,
     and for updates the `old_price_id` and `old_close`.
     """
-    prices = store.read("stock_prices")
-    (oldest_bar,), last_id = run_together(
-        store.spark, bars.agg(bar_date_key(F.min("ts"))).first, lambda: store.last_id("stock_prices")
-    )
-    in_reach = F.coalesce(F.col("date") >= oldest_bar, F.lit(False))
-    revisions = number_rows(_revisions(bars, prices.where(in_reach), store.read("stocks")))
+    store.finish_rewrites()
+    prices, columns = store.scan("stock_prices"), STORE_COLUMNS["stock_prices"]
+    days = bars.agg(bar_date_key(F.min("ts")), bar_date_key(F.max("ts")))
+    sent_days, last_id = run_together(store.spark, days.first, lambda: store.last_id("stock_prices"))
+    in_reach = between_days(prices, *(F.lit(day).cast("int") for day in sent_days))
+    revisions = number_rows(_revisions(bars, in_reach, store.read("stocks")))
     changes = revisions.rows.withColumn("price_id", F.coalesce("old_price_id", F.col(ROW_NO) + last_id))
-
-    def revised(stored: DataFrame) -> DataFrame:
-        replaced = broadcast_if_small(changes.select("price_id"), revisions.total)
-        return stored.join(replaced, "price_id", "left_anti").unionByName(changes.select(*stored.columns))
-
     if revisions.total:
-        store.table("stock_prices").update(changes, revised, new_batch_name("revisions"), last_id + revisions.total)
+        months = [month for (month,) in changes.select(month_of(F.col("date"))).distinct().collect()]
+        replaced = broadcast_if_small(changes.select("price_id"), revisions.total)
+        unchanged = prices.where(F.col(MONTH).isin(months)).join(replaced, "price_id", "left_anti")
+        revised = unchanged.select(columns).union(changes.select(columns))
+        old = Superseded(store.table("stock_prices").batches(), months)
+        store.rewrite("stock_prices", revised, new_batch_name("revisions"), old, last_id + revisions.total)
     action = F.when(F.isnull("old_price_id"), "insert").otherwise("update")
     return changes.select("price_id", "date", action.alias("action"), "old_price_id", "old_close")
 
@@ -89,13 +89,12 @@ def _clustered(rows: DataFrame, table: str) -> DataFrame:
 def _compact_table(store: Store, name: str) -> None:
     """The batch is named after the table's state, so a restart recognises its own writes."""
     table, rows, stocks = store.table(name), store.read(name), store.read("stocks")
-    last_id = store.last_id(name)
-    if (previous := table.latest().batch).startswith(_COMPACTION):
+    if all(batch.startswith(_COMPACTION) for batch in table.batches()):
         return
-    batch, orphans = _COMPACTION + previous, rows.join(stocks, "stock_id", "left_anti")
+    batch, orphans = _COMPACTION + table.version(), rows.join(stocks, "stock_id", "left_anti")
     store.set_aside(as_rejects(orphans, F.lit("unknown_stock"), rows.columns), name, batch)
     kept = of_known_stocks(first_copies(rows, name), stocks)
-    table.replace(kept if name == "stock_prices" else _clustered(kept, name), batch, last_id)
+    store.rewrite(name, kept if name == "stock_prices" else _clustered(kept, name), batch)
 
 
 def compact_store(store: Store) -> None:
@@ -104,4 +103,5 @@ def compact_store(store: Store) -> None:
     Kept rows are unchanged and the keys of dropped rows are never handed out again. A table to which nothing has
     been written since its last compaction is left alone.
     """
+    store.finish_rewrites()
     run_together(store.spark, *(partial(_compact_table, store, name) for name in FACT_IDENTITY))

@@ -49,9 +49,13 @@ class PriceSummary:
 
         Extremes cannot be taken back, so the summary starts over if the prices were revised or compacted.
         """
-        last_id, prices, stocks = store.last_id("stock_prices"), store.table("stock_prices"), store.read("stocks")
-        label, seen = f"rewrite-{prices.latest().rewrites}-up-to-", self._table.latest().batch
-        rows = prices.read().where(F.col("price_id") <= last_id)
+        position, stocks = store.position("stock_prices"), store.read("stocks")
+        # Keys that a stopped load has drawn will be filled when it is restarted.
+        is_filled = not position.batch or store.table("stock_prices").has(position.batch)
+        last_id = position.last_id if is_filled else position.base
+        self._table.finish_rewrite()
+        label, seen = f"rewrite-{position.rewrites}-up-to-", "".join(self._table.batches())
+        rows = store.read("stock_prices").where(F.col("price_id") <= last_id)
         if seen.startswith(label):
             self.refresh(rows.where(F.col("price_id") > int(seen.removeprefix(label))), stocks, f"{label}{last_id}")
         else:

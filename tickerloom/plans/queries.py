@@ -6,18 +6,24 @@ They show what a load or a clean-up would do before it is let loose on the store
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerloom.defaults import AS_OF, REPORT_TIME
+from tickerloom.feeds.dividends import scan_dividend_feed
+from tickerloom.feeds.insider import scan_insider_feed
+from tickerloom.feeds.responses import RESPONSE_TABLES, reject_records
+from tickerloom.functions.numbers import finite
 from tickerloom.operators.dimension import all_stocks_with, with_ticker
 from tickerloom.operators.numbering import ROW_NO, number_rows
-from tickerloom.plans import backfill, ingest, inspection, maintenance, reorganise, report
+from tickerloom.plans import articles, backfill, ingest, inspection, maintenance, reorganise, repair, report
 from tickerloom.plans.dry_run import DRY_RUN, appended, watching_copy
-from tickerloom.session import scratch_path
-from tickerloom.sources import Feeds, Store, read_table, working_copy
+from tickerloom.plans.trend_table import TrendTable
+from tickerloom.session import run_together, scratch_path
+from tickerloom.sources import Feeds, Store, read_table, read_tables, working_copy
 from tickerloom.sources.schemas import DIVIDEND_COLUMNS, FILING_COLUMNS, PRICE_COLUMNS, STORE_KEYS
 
 
@@ -127,6 +133,37 @@ def merge_insider_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return appended(store, "insider_transactions").select("transaction_id", "ticker", *FILING_COLUMNS)
 
 
+def repair_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each faulty dividend and filing if all are quarantined and the quarantine is then replayed."""
+    store, watched = watching_copy(spark, data_dir, "dividends", "insider_transactions")
+
+    def quarantine(feed: str, scan: Callable[[DataFrame], DataFrame]) -> None:
+        store.set_aside(reject_records(scan(read_table(spark, data_dir, RESPONSE_TABLES[feed]))), feed, "scan")
+
+    scans = {"dividends": scan_dividend_feed, "insider": scan_insider_feed}
+    run_together(spark, *(partial(quarantine, feed, scan) for feed, scan in scans.items()))
+    return repair.repair_rejected_records(store, watched, DRY_RUN)
+
+
+def merge_duplicate_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a bulk load of all news, each address that is stored under several urls and what folding leaves of it."""
+    store, watched = watching_copy(spark, data_dir, "news", "sentiments")
+    backfill.backfill_news(store, read_table(spark, data_dir, "news_responses"), watched, DRY_RUN)
+    folded = articles.merge_duplicate_articles(store).join(store.read("news"), "news_id")
+    left = store.read("sentiments").groupBy("news_id")
+    left = left.agg(F.count("*").alias("sentiments_after"), F.avg(finite(F.col("sentiment"))).alias("sentiment"))
+    return folded.join(left, "news_id", "left").fillna(0, "sentiments_after").select(
+        "address", "url", "title", "articles", "sentiments_before", "sentiments_after", "sentiment"
+    )
+
+
+def trend_averages(spark: SparkSession, data_dir: str, lengths: Sequence[int] = (7, 50, 200)) -> DataFrame:
+    """Every stored close with short, middle and long moving averages, read from a bucketed table without a shuffle."""
+    table = TrendTable(spark, scratch_path(spark, "trend"))
+    table.write(*read_tables(spark, data_dir, "stock_prices", "stocks"), longest_average=max(lengths))
+    return table.averages({f"avg_{rows}": rows for rows in lengths})
+
+
 def upsert_price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that merging the provider's newest prices inserts or corrects."""
     store = working_copy(spark, data_dir, "stocks", "stock_prices")

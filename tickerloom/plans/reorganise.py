@@ -18,7 +18,7 @@ from tickerloom.plans.maintenance import FACT_IDENTITY, as_rejects
 from tickerloom.session import materialize, run_together
 from tickerloom.sources import Store
 from tickerloom.sources.schemas import STORE_KEYS
-from tickerloom.sources.table import new_batch_name
+from tickerloom.sources.table import Superseded, new_batch_name
 
 # Every table that points to a stock, and what makes two of its rows the same fact.
 STOCK_FACTS = {**FACT_IDENTITY, "sentiments": ["stock_id", "news_id"]}
@@ -26,7 +26,7 @@ STOCK_FACTS = {**FACT_IDENTITY, "sentiments": ["stock_id", "news_id"]}
 
 def _rewrite(store: Store, name: str, rows: DataFrame, label: str) -> None:
     """Replace a table. The keys of the rows that leave it are never handed out again."""
-    store.table(name).replace(rows, new_batch_name(label), store.last_id(name))
+    store.rewrite(name, rows, new_batch_name(label))
 
 
 def archive_unwatched_stocks(store: Store, archive: Store, watchlist: DataFrame) -> None:
@@ -34,6 +34,7 @@ def archive_unwatched_stocks(store: Store, archive: Store, watchlist: DataFrame)
 
     Ids and values don't change. An article that a remaining sentiment also points to is archived but stays.
     """
+    store.finish_rewrites()
     archive.create_tables()
     retiring = materialize(store.read("stocks").join(watchlist, F.col("ticker") == F.col("symbol"), "left_anti"))
     if retiring.isEmpty():
@@ -48,7 +49,7 @@ def archive_unwatched_stocks(store: Store, archive: Store, watchlist: DataFrame)
 
     def copy(name: str) -> None:
         missing = moving[name].join(archive.read(name), STORE_KEYS[name], "left_anti")
-        archive.table(name).append(missing, new_batch_name("archive"), last_id=store.last_id(name))
+        archive.rewrite(name, missing, new_batch_name("archive"), Superseded([]), store.last_id(name))
 
     run_together(store.spark, *(partial(copy, name) for name in moving))
     # Sentiments tell which articles go, and stocks which sentiments, so each is rewritten after those it explains.
@@ -77,14 +78,14 @@ def _fold_facts(store: Store, name: str, leaving: DataFrame) -> None:
     offered = strays.withColumns({"stock_id": F.col("survivor_id"), "is_stray": F.lit(True)}).drop("survivor_id")
     moved = materialize(first_rows(own.unionByName(offered), STOCK_FACTS[name], ["is_stray", key]).where("is_stray"))
     # The batch is named after the table's state, so a restart doesn't quarantine the same rows twice.
-    store.last_id(name)
     repeats = as_rejects(strays.join(moved, key, "left_anti").select(rows.columns), F.lit("repeats_merged_stock"))
-    store.set_aside(repeats, name, f"fold-after-{store.table(name).latest().batch}")
+    store.set_aside(repeats, name, f"fold-of-{store.table(name).version()}")
     _rewrite(store, name, rows.join(leaving, "stock_id", "left_anti").unionByName(moved.drop("is_stray")), "fold")
 
 
 def merge_mistyped_tickers(store: Store) -> None:
     """Fold each misspelt stock into its survivor. Its facts keep their ids; those that then repeat are quarantined."""
+    store.finish_rewrites()
     stocks = store.read("stocks")
     leaving = materialize(ticker_survivors(stocks).where("stock_id != survivor_id").select("stock_id", "survivor_id"))
     if not leaving.isEmpty():
@@ -94,12 +95,17 @@ def merge_mistyped_tickers(store: Store) -> None:
 
 def _merge_dimension(source: Store, target: Store, name: str, match_on: str, merge_id: str) -> DataFrame:
     """Add the rows that match none of the target's, and return each source key with its `new_<key>` there."""
-    key, earlier = STORE_KEYS[name], target.table(name).find(merge_id)
-    last_id = earlier.first_id - 1 if earlier else target.last_id(name)
-    held = target.read(name).where(F.col(key) <= last_id).groupBy(match_on).agg(F.min(key).alias("match"))
-    rows, total = number_rows(source.read(name).join(materialize(held), match_on, "left"), [key])
-    target.append_rows(name, Numbered(rows.where(F.isnull("match")), total), merge_id)
-    return materialize(rows.select(key, F.coalesce("match", F.col(ROW_NO) + last_id).alias(f"new_{key}")))
+    key, table = STORE_KEYS[name], target.table(name)
+    # On a restart, the first key that the merge has added tells what the target held before and where its keys began.
+    first_added = table.read_batch(merge_id).agg(F.min(key)).first()[0] if table.has(merge_id) else None
+    earlier = table.read() if first_added is None else table.read().where(F.col(key) < first_added)
+    held = materialize(earlier.groupBy(match_on).agg(F.min(key).alias("match")))
+    rows, total = number_rows(source.read(name).join(held, match_on, "left"), [key])
+    lacking, base = rows.where(F.isnull("match")), target.key_base(name, merge_id)
+    if first_added is not None:
+        base = first_added - lacking.agg(F.min(ROW_NO)).first()[0]
+    target.append_rows(name, Numbered(lacking, total), merge_id)
+    return materialize(rows.select(key, F.coalesce("match", F.col(ROW_NO) + base).alias(f"new_{key}")))
 
 
 def _merge_facts(source: Store, target: Store, name: str, new_keys: dict[str, DataFrame], merge_id: str) -> None:

@@ -3,6 +3,7 @@
 Bulk loads hand out their keys in no particular order, so their statements leave the key column out.
 """
 
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from tickerloom.analytics import sql as analytics
@@ -13,7 +14,11 @@ from tickerloom.feeds.sql import (
     IN_PERIOD,
     INSIDER_RECORDS,
     PAGED_ARTICLES,
+    checked_dividends,
+    checked_filings,
+    records,
 )
+from tickerloom.sources.schemas import STORE_COLUMNS
 
 WATCHED = "watched AS (SELECT symbol, min(symbol_rank) AS symbol_rank FROM watchlist GROUP BY symbol)"
 
@@ -297,3 +302,71 @@ SELECT * FROM (
     LEFT JOIN ({analytics.INSIDER_TRANSACTION_COUNTS_SQL}) USING (ticker)
     LEFT JOIN ({analytics.AVERAGE_SENTIMENT_SQL}) USING (ticker))
 """
+
+TREND_AVERAGES_SQL = f"""
+SELECT price_id, ticker, date, close, moving_avg AS avg_7,
+    CASE WHEN count(close) OVER middle = 50 THEN avg(close) OVER middle END AS avg_50,
+    CASE WHEN count(close) OVER long = 200 THEN avg(close) OVER long END AS avg_200
+FROM ({analytics.TREND_SERIES_SQL})
+WINDOW middle AS (PARTITION BY ticker ORDER BY date, price_id ROWS 49 PRECEDING),
+    long AS (PARTITION BY ticker ORDER BY date, price_id ROWS 199 PRECEDING)
+"""
+
+# Mends every string in a record's JSON. Those that are neither dates nor amounts don't matter.
+_MENDED_RECORD = r"""regexp_replace(regexp_replace(regexp_replace(r::VARCHAR,
+    ':"(\d\d)/(\d\d)/(\d{4})"', ':"\3-\1-\2"', 'g'),
+    ':"(\d{4}-\d\d-\d\d) \d\d:\d\d:\d\d"', ':"\1"', 'g'),
+    ':"(\d+),(\d\d?)"', ':"\1.\2"', 'g')::JSON"""
+
+
+def _repaired(feed: str, check: Callable[[str], str], sent: str, table: str, day: str, cents: str) -> str:
+    refused = f"SELECT response_id, pos FROM ({check(sent)}) WHERE outcome <> 'ok'"
+    mended = f"SELECT * REPLACE ({_MENDED_RECORD} AS r) FROM ({sent}) SEMI JOIN ({refused}) USING (response_id, pos)"
+    values = STORE_COLUMNS[table][2:]
+    same_values = " AND ".join(f"t.{name} IS NOT DISTINCT FROM m.{name}" for name in values)
+    return f"""
+SELECT '{feed}' AS feed, response_id, pos, symbol, fate,
+    if(fate = 'loaded', {day}, NULL) AS date, if(fate = 'loaded', {cents}, NULL) AS cents
+FROM (
+    SELECT *, CASE WHEN outcome <> 'ok' THEN 'unusable'
+        WHEN symbol NOT IN (SELECT symbol FROM watchlist) THEN 'not_watched'
+        WHEN EXISTS (FROM {table} t JOIN stocks USING (stock_id) WHERE ticker = m.symbol AND {same_values})
+            THEN 'stored'
+        WHEN row_number() OVER (PARTITION BY outcome, symbol, {", ".join(values)} ORDER BY response_id, pos) > 1
+            THEN 'repeat' ELSE 'loaded' END AS fate
+    FROM ({check(mended)}) m)"""
+
+
+_SENT_DIVIDENDS, _SENT_FILINGS = records("dividend_responses", "historical"), records("insider_responses", "data")
+
+REPAIR_REJECTED_RECORDS_SQL = f"""
+{_repaired("dividends", checked_dividends, _SENT_DIVIDENDS, "dividends", "date", "dividend")}
+UNION ALL
+{_repaired("insider", checked_filings, _SENT_FILINGS, "insider_transactions", "transaction_date", "transaction_price")}
+"""
+
+# Loaded articles have urls that no other has, so any new keys give the same order.
+MERGE_DUPLICATE_ARTICLES_SQL = f"""
+WITH loaded AS MATERIALIZED (SELECT *, (1::BIGINT << 62) + row_number() OVER () AS id FROM ({BACKFILL_NEWS_SQL})),
+articles AS (FROM news UNION ALL SELECT id, url, title FROM loaded),
+scores AS (
+    SELECT sentiment_id, news_id, stock_id::VARCHAR AS stock, sentiment FROM sentiments
+    UNION ALL SELECT id, id, coalesce(stock_id::VARCHAR, 'new ' || ticker), sentiment
+    FROM loaded LEFT JOIN stocks USING (ticker)),
+members AS (
+    SELECT news_id, url, title,
+        translate(host, '{ascii_uppercase}', '{ascii_lowercase}') || rest[len(host) + 1:] AS address
+    FROM (
+        SELECT *, rtrim(split_part(regexp_replace(trim(url, ' '), '^https?://', ''), '#', 1), '/') AS rest,
+            split_part(split_part(rest, '/', 1), '?', 1) AS host
+        FROM articles WHERE regexp_matches(url, '^ *https?://'))
+    QUALIFY count(*) OVER (PARTITION BY address) > 1),
+linked AS (
+    SELECT address, sentiment, row_number() OVER (PARTITION BY address, stock ORDER BY url, news_id, sentiment_id) AS n
+    FROM scores JOIN members USING (news_id))
+SELECT address, url, title, count(*) OVER (PARTITION BY address) AS articles,
+    (SELECT count(*) FROM linked l WHERE l.address = m.address) AS sentiments_before,
+    (SELECT count(*) FROM linked l WHERE l.address = m.address AND n = 1) AS sentiments_after,
+    (SELECT avg(l.sentiment) FROM linked l WHERE l.address = m.address AND n = 1 AND isfinite(l.sentiment)) AS sentiment
+FROM members m QUALIFY row_number() OVER (PARTITION BY address ORDER BY url, news_id) = 1
+"""

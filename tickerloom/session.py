@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 DUPLICATE_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
@@ -71,16 +71,36 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def counted_checkpoint(rows: DataFrame, *conditions: Column) -> tuple[DataFrame, list[int]]:
+    """A `checkpoint`, and how many rows meet each condition, as observed while it was written."""
+    counts = {f"count_{at}": F.count_if(condition) for at, condition in enumerate(conditions)}
+    stored = checkpoint(rows.observe(seen := Observation(), *(count.alias(name) for name, count in counts.items())))
+    return stored, [seen.get[name] for name in counts]
+
+
+class ScratchTable:
+    """`rows` as Parquet in a new folder of its own within the shared one."""
+
+    def __init__(self, rows: DataFrame):
+        spark = rows.sparkSession
+        self._path = scratch_path(spark, "rows")
+        rows.write.parquet(self._path)
+        self.rows = spark.read.schema(rows.schema).parquet(self._path)
+
+    def remove(self) -> None:
+        """Free the folder that this object made, once nothing reads its rows any more."""
+        spark = self.rows.sparkSession
+        folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet: readers can prune columns, and Spark sees the true size.
 
     This is the form for a lookup that is joined to raw rows. Spark broadcasts it if its files are below the
     session's threshold, and otherwise is free to split the hot keys of the shuffled join.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return ScratchTable(rows).rows
 
 
 def fits_broadcast(row_count: int) -> bool:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.session import DUPLICATE_KEYS_SETTING, default_setting
 from tickerloom.sources.files import Files
-from tickerloom.sources.schemas import FEED_SCHEMAS
+from tickerloom.sources.schemas import FEED_SCHEMAS, ZONES, ZONES_SCHEMA
+from tickerloom.sources.zones import in_exchange_time
 
 # CSV files have a header. Symbols are exact text, so white space is kept, and `\N` stands for null.
 CSV_DIALECT = {
@@ -30,7 +31,8 @@ _READ_OPTIONS = {
 def scan_feed(spark: SparkSession, name: str, path: str, file_format: str = "parquet") -> DataFrame:
     """A feed from Parquet files, or from JSON or CSV files with one row a line and ISO timestamps."""
     default_setting(spark, DUPLICATE_KEYS_SETTING, "true")
-    return spark.read.load(path, file_format, FEED_SCHEMAS[name], **_READ_OPTIONS[file_format])
+    schema = ZONES_SCHEMA if name == ZONES else FEED_SCHEMAS[name]
+    return spark.read.load(path, file_format, schema, **_READ_OPTIONS[file_format])
 
 
 def scan_price_bars(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
@@ -39,12 +41,20 @@ def scan_price_bars(spark: SparkSession, path: str, file_format: str = "parquet"
 
 @dataclass(frozen=True)
 class Feeds:
-    """A folder that holds the watchlist and each saved feed as `<name>.parquet`, `<name>.json` or `<name>.csv`."""
+    """A folder that holds the watchlist and each saved feed as `<name>.parquet`, `<name>.json` or `<name>.csv`.
+
+    With `utc_bars`, the price bars are stamped in UTC and are read in the local time of the folder's `exchange_zones`.
+    """
 
     spark: SparkSession
     folder: str
+    utc_bars: bool = False
 
     def read(self, name: str) -> DataFrame:
+        saved = self._saved(name)
+        return in_exchange_time(saved, self._saved(ZONES)) if self.utc_bars and name == "price_bars" else saved
+
+    def _saved(self, name: str) -> DataFrame:
         files = Files(self.spark, self.folder)
         for file_format in _READ_OPTIONS:
             path = f"{self.folder}/{name}.{file_format}"

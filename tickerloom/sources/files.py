@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -19,23 +18,18 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def is_file(self, path: str) -> bool:
-        return self._system.isFile(self._path(path))
-
     def absolute(self, path: str) -> str:
         return self._system.makeQualified(self._path(path)).toString()
 
     def children(self, folder: str) -> Iterator[str]:
-        """The names in a folder, if it exists, without those that readers of data skip."""
-        return (name for name, _ in self._entries(folder))
+        """The names in a folder, if it exists, without those that readers of data skip. A file lists itself."""
+        for status in self._system.listStatus(self._path(folder)) if self.exists(folder) else ():
+            if not (name := status.getPath().getName()).startswith(("_", ".")):
+                yield name
 
-    def sizes(self, folder: str) -> dict[str, int]:
-        """The bytes of every data file at any depth, under what its path adds to that of `folder`."""
-        found = {}
-        for name, status in self._entries(folder):
-            inside = self.sizes(f"{folder}/{name}") if status.isDirectory() else {"": status.getLen()}
-            found |= {f"/{name}{rest}": size for rest, size in inside.items()}
-        return found
+    def size(self, path: str) -> int:
+        """The bytes of all files at or under a path."""
+        return self._system.getContentSummary(self._path(path)).getLength()
 
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
@@ -49,7 +43,7 @@ class Files:
 
     def write_new_text(self, path: str, text: str) -> None:
         """Create a file that appears whole or not at all."""
-        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        draft = f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}.draft"
         stream = self._system.create(self._path(draft), False)
         try:
             stream.write(text.encode())
@@ -58,21 +52,7 @@ class Files:
         self.move(draft, path)
 
     def move(self, source: str, target: str) -> None:
-        """Give a file or folder a new name, which must not be taken. A move that has been made already is no error."""
+        """Give a file or folder a new name, which must not be taken."""
         self._system.mkdirs(self._path(target).getParent())
-        renamed = not self.exists(target) and self._system.rename(self._path(source), self._path(target))
-        if not renamed and (self.exists(source) or not self.exists(target)):
+        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise FileExistsError(f"Cannot move to {target}; is another job writing to the same folder?")
-
-    def move_contents(self, source: str, target: str) -> None:
-        """Move whatever is left in the folder `source` to the same place under `target`."""
-        if self.exists(target):
-            for name in self.children(source):
-                self.move_contents(f"{source}/{name}", f"{target}/{name}")
-        else:
-            self.move(source, target)
-
-    def _entries(self, folder: str) -> Iterator[tuple[str, Any]]:
-        for status in self._system.listStatus(self._path(folder)) if self.exists(folder) else ():
-            if not (name := status.getPath().getName()).startswith(("_", ".")):
-                yield name, status

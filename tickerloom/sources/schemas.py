@@ -35,6 +35,10 @@ FEED_SCHEMAS = {
     "news_responses": RESPONSE_SCHEMA,
 }
 
+# The time zone of each symbol's exchange. Only a feed folder whose bars are stamped in UTC has this.
+ZONES = "exchange_zones"
+ZONES_SCHEMA = "symbol STRING, zone STRING"
+
 # What a job refused, and why. `source` is a feed or a store table; `raw` is the refused text or row.
 QUARANTINE_SCHEMA = (
     "batch STRING, source STRING, symbol STRING, fetched_at TIMESTAMP_NTZ, "

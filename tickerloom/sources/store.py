@@ -3,118 +3,180 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.operators.numbering import Numbered, assign_ids
-from tickerloom.session import run_together
+from tickerloom.session import checkpoint, run_together
+from tickerloom.sources.keys import KeySequence, Position
+from tickerloom.sources.lookup import narrow_to_keys
 from tickerloom.sources.schemas import QUARANTINE_SCHEMA, STORE_COLUMNS, STORE_KEYS, STORE_SCHEMAS
-from tickerloom.sources.table import Marker, Table, by_hash, by_month
+from tickerloom.sources.table import IMPORTED, Superseded, Table, folder_name
 
-# Revisions touch only recent prices, and loads look articles up by their url.
-_PARTITIONINGS = {"stock_prices": by_month("date"), "news": by_hash("url")}
-
-# All stores of a session share the view names, which must not be rebound before a statement has resolved them.
-_VIEW_LOCK = threading.Lock()
+# Loads and revisions touch only recent prices, and look articles up by their url.
+_LAYOUTS = {"stock_prices": {"date_key": "date"}, "news": {"lookup_key": "url"}}
 
 
 class Store:
     """The tables under `root`. Each is plain Parquet at `<table>.parquet`, be that a file or a folder.
 
-    Open one for each job: it refuses to write to a table that another has changed since it first read it.
+    Open one for each job: it refuses to write to a table that another has changed since it first read it. Reading
+    needs no write access.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.removesuffix("/")
         self._tables: dict[str, Table] = {}
+        self._sequences: dict[str, KeySequence] = {}
         self._lock = threading.Lock()
         self._key_lock = threading.Lock()
 
-    def table(self, name: str, schema: str | None = None, shared: bool = False) -> Table:
+    def table(self, name: str, schema: str | None = None) -> Table:
         """One of the six tables or, given its `schema`, a table that a job keeps beside them."""
         with self._lock:
             if name not in self._tables:
-                root, partitioning = f"{self.root}/{name}", _PARTITIONINGS.get(name)
-                self._tables[name] = Table(self.spark, root, schema or STORE_SCHEMAS[name], partitioning, shared)
+                root, layout = f"{self.root}/{name}", _LAYOUTS.get(name, {})
+                table = self._tables[name] = Table(self.spark, root, schema or STORE_SCHEMAS[name], **layout)
+                if name in STORE_SCHEMAS:
+                    self._sequences[name] = KeySequence(table.files, f"{self.root}/_keys/{name}")
             return self._tables[name]
 
     @property
     def quarantine(self) -> Table:
-        return self.table("quarantine", QUARANTINE_SCHEMA, shared=True)
+        return self.table("quarantine", QUARANTINE_SCHEMA)
 
     def read(self, name: str) -> DataFrame:
-        table = self.table(name)
-        if not table.exists():
-            raise FileNotFoundError(f"The store at {self.root} has no table {name}.")
-        return table.read()
+        return self._existing(name).read()
+
+    def scan(self, name: str) -> DataFrame:
+        """Like `read`, with the table's partition columns."""
+        return self._existing(name).scan()
+
+    def news_urls(self, articles: DataFrame) -> DataFrame:
+        """A part of the stored urls that includes all those of `articles`. A small batch reads only a few pages."""
+        news, urls = self._existing("news"), self.read("news").select("url")
+        narrowed = urls if news.foreign_files() else narrow_to_keys(urls, news.files.size(news.path), articles, "url")
+        return urls if narrowed is urls else checkpoint(narrowed.distinct())
 
     def create_tables(self) -> None:
-        """Create the missing tables without rows and leave the existing ones alone."""
+        """Create the missing tables without rows and leave the rows of the existing ones alone."""
+        self.finish_rewrites()
         run_together(self.spark, *(self.table(name).create for name in STORE_SCHEMAS))
 
-    def copy_to(self, root: str, tables: Iterable[str] = STORE_SCHEMAS) -> Store:
+    def finish_rewrites(self) -> None:
+        """Clear away what a stopped job has superseded. Writing jobs begin with this."""
+        for name in STORE_SCHEMAS:
+            self.table(name).finish_rewrite()
+
+    def copy_to(self, root: str, tables: Collection[str] = STORE_SCHEMAS) -> Store:
         """An independent copy of `tables`, for trying a job without touching this store."""
         copy = Store(self.spark, root)
+        if taken := [name for name in tables if copy.table(name).exists()]:
+            raise FileExistsError(f"The store at {root} already has a table {taken[0]}.")
 
         def copy_table(name: str) -> None:
-            if copy.table(name).exists():
-                raise FileExistsError(f"The store at {root} already has a table {name}.")
-            self.table(name).read().write.parquet(copy.table(name).path)
-            if (last_id := self._recorded_last_id(name)) is not None:
-                copy.table(name).note_last_id(last_id)
+            copy.table(name).append(self.table(name).read(), IMPORTED)
+
+        def copy_keys() -> None:
+            for name, last_id in self._last_ids(tables).items():
+                copy._keys(name).move_to(Position(last_id))
 
-        run_together(self.spark, *(partial(copy_table, name) for name in tables))
+        run_together(self.spark, *(partial(copy_table, name) for name in tables), copy_keys)
         return copy
 
+    def position(self, name: str) -> Position:
+        """Where a table's key sequence stands. That of a table that came without one is started here."""
+        with self._key_lock:
+            if self._keys(name).position is None:
+                for table, last_id in self._last_ids(STORE_SCHEMAS).items():
+                    if self._keys(table).position is None:
+                        self._keys(table).move_to(Position(last_id))
+            return self._keys(name).position or Position()
+
     def last_id(self, name: str) -> int:
         """The highest key of a table that was ever handed out or referred to. Keys are never used twice."""
-        with self._key_lock:
-            if self._recorded_last_id(name) is None:
-                self._record_highest_keys()
-            return self._recorded_last_id(name) or 0
+        return self.position(name).last_id
+
+    def key_base(self, name: str, batch: str) -> int:
+        """The key above which an unwritten batch's lie. If it drew keys and was then stopped, it gets them again."""
+        position = self.position(name)
+        return position.base if position.batch == folder_name(batch) else position.last_id
+
+    def draw_keys(self, name: str, batch: str, count: int) -> None:
+        """Take `count` keys above the `key_base`, right before the batch that uses them is published."""
+        base = self.key_base(name, batch)
+        self._keys(name).move_to(Position(base + count, self.position(name).rewrites, base, folder_name(batch)))
 
-    def append_rows(self, name: str, numbered: Numbered, batch: str) -> Marker:
+    def append_rows(self, name: str, numbered: Numbered, batch: str) -> None:
         """Append rows once per batch name, under new keys that rise with their row numbers."""
-        last_id = self.last_id(name)
-        keyed = assign_ids(numbered, STORE_KEYS[name], last_id)
-        return self.table(name).append(keyed, batch, last_id + 1, last_id + numbered.total)
+        table = self.table(name)
+        if not table.has(batch):
+            draft = table.stage(assign_ids(numbered, STORE_KEYS[name], self.key_base(name, batch)))
+            self.draw_keys(name, batch, numbered.total)
+            table.publish(draft, batch)
+
+    def rewrite(self, name: str, rows: DataFrame, batch: str, old: Superseded | None = None, last_id: int = 0) -> None:
+        """Put rows with keys up to `last_id` in the place of `old`, by default of all. Keys that leave stay used."""
+        table, position = self.table(name), self.position(name)
+        old, draft = old or Superseded(table.batches()), table.stage(rows)
+        self._keys(name).move_to(Position(max(position.last_id, last_id), position.rewrites + 1))
+        table.publish(draft, batch, old)
 
     def set_aside(self, rejects: DataFrame, source: str, batch: str) -> None:
         """Quarantine what one batch refused from `source`. Columns that `rejects` lacks stay null."""
         labelled = rejects.withColumns({"batch": F.lit(batch), "source": F.lit(source)})
-        self.quarantine.append(labelled, f"{batch}/{source}")
+        self.quarantine.append(labelled, f"{batch}.{source}")
 
     def has_set_aside(self, source: str, batch: str) -> bool:
-        return self.quarantine.has(f"{batch}/{source}")
+        return self.quarantine.has(f"{batch}.{source}")
 
     def quarantined(self, batch: str, sources: Iterable[str]) -> DataFrame:
         """What one batch set aside from `sources`."""
-        return self.quarantine.read().where((F.col("batch") == batch) & F.col("source").isin(*sources))
+        return reduce(DataFrame.union, (self.quarantine.read_batch(f"{batch}.{source}") for source in sources))
+
+    def sql_query(
+        self, query: str, parameters: Mapping[str, Any] | Sequence[Any] | None = None, **frames: DataFrame
+    ) -> DataFrame:
+        """Answer a SQL query over the store's tables, its quarantine and the named `frames`.
 
-    def sql_query(self, query: str) -> DataFrame:
-        """Answer SQL text over the six tables, which become temporary views under their own names."""
-        with _VIEW_LOCK:
-            for name in STORE_SCHEMAS:
-                self.read(name).createOrReplaceTempView(name)
-            return self.spark.sql(query)
+        The names hold for this statement alone: they hide the session's views of the same names and leave them as
+        they are. `parameters` are bound to the markers `:name`, or in order to `?`, and are never read as SQL. A
+        statement that is no query, such as DROP or INSERT, is refused.
+        """
+        tables = [*map(self.table, STORE_SCHEMAS), self.quarantine]
+        frames = {table.name: table.read() for table in tables if table.exists()} | frames
+        if not frames:
+            raise FileNotFoundError(f"There is no store at {self.root}.")
+        scope = ", ".join(f"{name} AS (SELECT * FROM {{t{at}}})" for at, name in enumerate(frames))
+        body = query.rstrip("; \t\r\n").replace("{", "{{").replace("}", "}}")
+        bound = dict(parameters) if isinstance(parameters, Mapping) else list(parameters) if parameters else None
+        numbered = {f"t{at}": rows for at, rows in enumerate(frames.values())}
+        return self.spark.sql(f"WITH {scope} ({body}\n)", bound, **numbered)
+
+    def _existing(self, name: str) -> Table:
+        table = self.table(name)
+        if not table.exists():
+            raise FileNotFoundError(f"The store at {self.root} has no table {name}.")
+        return table
 
-    def _recorded_last_id(self, name: str) -> int | None:
-        return self.table(name).latest().last_id
+    def _keys(self, name: str) -> KeySequence:
+        self.table(name)
+        return self._sequences[name]
 
-    def _record_highest_keys(self) -> None:
-        """Find, in one job and once in a store's life, where the keys of tables that came as plain files end.
+    def _last_ids(self, tables: Iterable[str]) -> dict[str, int]:
+        """Where the keys of the existing `tables` end. Those without a key sequence are scanned, all in one job.
 
         Foreign keys are not enforced. Counting them too keeps a new row from adopting somebody else's orphans.
         """
-        existing = [name for name in STORE_SCHEMAS if self.table(name).exists()]
-        unknown = {STORE_KEYS[name]: name for name in existing if self._recorded_last_id(name) is None}
-        if not unknown:
-            return
-        uses = [self.read(name).select(*(unknown.keys() & STORE_COLUMNS[name])) for name in existing]
-        highest = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), uses).agg(*map(F.max, unknown))
-        for name, key in zip(unknown.values(), highest.first(), strict=True):
-            self.table(name).note_last_id(max(key or 0, 0))
+        positions = {name: self._keys(name).position for name in tables if self.table(name).exists()}
+        last_ids = {name: position.last_id for name, position in positions.items() if position}
+        if unknown := {STORE_KEYS[name]: name for name in positions if name not in last_ids}:
+            uses = [self.read(name).select(*(unknown.keys() & STORE_COLUMNS[name])) for name in positions]
+            highest = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), uses).agg(*map(F.max, unknown))
+            last_ids |= {name: max(key or 0, 0) for name, key in zip(unknown.values(), highest.first(), strict=True)}
+        return last_ids

@@ -1,17 +1,17 @@
-"""Plain Parquet tables at fixed paths, written in named batches that a restarted job doesn't repeat.
+"""Plain Parquet tables in which every write is a partition: `<name>.parquet/written_by=<batch>/[month=<yyyyMM>/]`.
 
-Any Parquet reader finds the current rows at `<name>.parquet`. A batch is first written beside the table, under
-`_work/<name>`. A marker then says that it is complete, and its files are moved in; whoever opens the table after a
-stop finishes those moves. Files that a batch replaces are kept under `_history/<name>`. Nothing is ever deleted.
+Spark writes a batch beside the table and one rename puts it in, so a restarted job sees from the folder what it need
+not write again. A rewrite is a batch too, after which the folders it supersedes move to `_history`. Until they have,
+a marker names them and readers skip them. Reading never changes a file.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import threading
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Sequence
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickerloom.functions.dates import MONTH, month_of
 from tickerloom.sources.files import Files
+from tickerloom.sources.lookup import lookup_options
 
-HASH_BUCKETS = 16
-SMALL_FILE_BYTES = 32 << 20
-
-_EVERYTHING = [""]
+BATCH = "written_by"
+IMPORTED = "imported"
 
 
 def new_batch_name(label: str) -> str:
@@ -32,203 +32,147 @@ def new_batch_name(label: str) -> str:
     return f"{label}-{uuid.uuid4().hex}"
 
 
-class ConcurrentWriteError(OSError):
-    """Another job wrote to the same table in the meantime. Nothing was published, so the job can be restarted."""
-
-
-class Partitioning(NamedTuple):
-    """The name of a table's partition column, and the SQL that gives a row's integer in it."""
-
-    column: str
-    expression: str
-
-
-def by_month(date_key: str) -> Partitioning:
-    """A partition for each month of a yyyyMMdd key. Null and far-off keys share partition 0."""
-    return Partitioning("month", f"IF({date_key} BETWEEN 19000101 AND 21001231, int({date_key} div 100), 0)")
+def folder_name(batch: str) -> str:
+    """A batch's name as its folder and the column `written_by` spell it."""
+    return quote(batch, safe="").replace("%", "~")
 
 
-def by_month_of(date: str) -> Partitioning:
-    return by_month(f"(year({date}) * 10000L + month({date}) * 100 + 1)")
-
-
-def by_hash(key: str) -> Partitioning:
-    return Partitioning("bucket", f"pmod(hash({key}), {HASH_BUCKETS})")
-
-
-@dataclass(frozen=True)
-class Marker:
-    """A complete batch: the keys it handed out, if any, and which files are to be moved.
-
-    `last_id` and the number of `rewrites` so far are passed on from each marker to the next.
-    """
+class Superseded(NamedTuple):
+    """What a rewrite takes the place of: whole `batches`, or only these `months` of them."""
 
-    batch: str
-    first_id: int | None = None
-    last_id: int | None = None
-    rewrites: int = 0
-    draft: str | None = None
-    replaced: list[str] = field(default_factory=list)
+    batches: Sequence[str]
+    months: Sequence[int] | None = None
 
 
 class Table:
-    """The table `<root>.parquet`, for one job at a time unless it is `shared` by jobs that never read it.
+    """The table `<root>.parquet`, partitioned by the month of `date_key` or sorted for lookups of `lookup_key`.
 
-    A table that came without its `partitioning` is appended to as it is, and gets it when it is first rewritten.
+    Files that came without batch folders are read as they are, and become the batch `imported` on the first write.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        schema: str,
-        partitioning: Partitioning | None = None,
-        shared: bool = False,
+        self, spark: SparkSession, root: str, schema: str, date_key: str | None = None, lookup_key: str | None = None
     ):
-        self.spark = spark
-        self.schema = schema
-        self.path = f"{root}.parquet"
-        self._files = Files(spark, root)
-        folder, _, self.name = self._files.absolute(root).rpartition("/")
-        self._work, self._history = f"{folder}/_work/{self.name}", f"{folder}/_history/{self.name}"
-        self._partitioning = partitioning
-        self._shared = shared
-        self._lock = threading.RLock()
-        self._last_seen = self.latest()
+        self.spark, self.schema, self.date_key, self.lookup_key = spark, schema, date_key, lookup_key
+        self.path, self.files = f"{root}.parquet", Files(spark, root)
+        folder, _, self.name = self.files.absolute(root).rpartition("/")
+        self.work, self._history = f"{folder}/_work/{self.name}", f"{folder}/_history/{self.name}"
+        self._marker, self._original = f"{self.work}/rewrite.json", f"{self._history}/original.parquet"
+        self._lock = threading.Lock()
 
     def exists(self) -> bool:
-        return self._files.exists(self.path)
+        return any(self.files.children(self.path)) or self.files.exists(self._original)
 
-    def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given partitions, or all; none if nothing has been written yet."""
-        if not self.exists():
-            return self._no_rows()
-        if not self._partitioning:
-            return self.spark.read.schema(self.schema).parquet(self.path)
-        column = self._partitioning.column
-        rows = self.spark.read.schema(f"{self.schema}, {column} INT").parquet(self.path)
-        return (rows if partitions is None else rows.where(F.col(column).isin(partitions))).drop(column)
-
-    def read_batch(self, batch: str) -> DataFrame:
-        """The rows under the keys that a batch handed out; none if it hasn't been written."""
-        rows, marker = self.read(), self.find(batch)
-        return rows.where(rows[0].between(marker.first_id, marker.last_id)) if marker else self._no_rows()
-
-    def touched_by(self, rows: DataFrame) -> list[int] | None:
-        """The partitions that `rows` belong to, or None for a table that isn't partitioned."""
-        if not self._is_partitioned():
+    def foreign_files(self) -> str | None:
+        """Where the rows lie if another tool wrote them and they aren't imported yet."""
+        first = next(self.files.children(self.path), "")
+        if first.startswith(f"{BATCH}="):
             return None
-        return [partition for (partition,) in rows.selectExpr(self._partitioning.expression).distinct().collect()]
+        return self._original if self.files.exists(self._original) else self.path if first else None
 
-    def latest(self) -> Marker:
-        """The marker of the last batch, after finishing that batch if it was stopped."""
-        with self._lock:
-            if pending := self._read_marker("pending"):
-                self._finish(pending)
-            return self._read_marker("latest") or Marker("")
+    def batches(self) -> list[str]:
+        """The folder names of the batches that the table consists of."""
+        if self.foreign_files():
+            return [IMPORTED]
+        return sorted(name.removeprefix(f"{BATCH}=") for name in self.files.children(self.path))
 
-    def find(self, batch: str) -> Marker | None:
-        with self._lock:
-            latest = self.latest()
-            return latest if latest.batch == batch else self._read_marker(f"done/{quote(batch, safe='')}")
+    def version(self) -> str:
+        """A name that changes with every write. A job that calls its batches after it recognises them on a restart."""
+        return hashlib.sha256("/".join(self.batches()).encode()).hexdigest()[:32]
+
+    def folder(self, batch: str) -> str:
+        return f"{self.path}/{BATCH}={folder_name(batch)}"
 
     def has(self, batch: str) -> bool:
-        return self.find(batch) is not None
+        """Whether a batch was written, even if it has been superseded since."""
+        return bool(self._folders_of(batch))
+
+    def scan(self) -> DataFrame:
+        """The current rows with their partition columns, on which filters skip whole folders."""
+        if self.foreign_files() or not self.exists():
+            months = {MONTH: month_of(F.expr(self.date_key))} if self.date_key else {}
+            return self.read().withColumns({BATCH: F.lit(IMPORTED), **months})
+        columns = f"{self.schema}, {BATCH} STRING" + (f", {MONTH} INT" if self.date_key else "")
+        rows = self.spark.read.schema(columns).parquet(self.path)
+        if old := self._superseded():
+            rows = rows.where(~(rows[BATCH].isin(old.batches) & (old.months is None or rows[MONTH].isin(old.months))))
+        return rows
+
+    def read(self) -> DataFrame:
+        """The current rows; none if nothing has been written yet."""
+        if foreign := self.foreign_files():
+            return self._load([foreign])
+        return self.scan().drop(BATCH, MONTH) if self.exists() else self._load([])
+
+    def read_batch(self, batch: str) -> DataFrame:
+        """The rows as a batch wrote them; none if it hasn't been written."""
+        return self._load(self._folders_of(batch))
 
     def create(self) -> None:
         """Write the schema without rows, unless the table exists."""
         if not self.exists():
-            self.append(self._no_rows(), new_batch_name("create"))
-
-    def partition(self) -> None:
-        """Rewrite a table that lacks its partitioning."""
-        if self._partitioning and not self._is_partitioned():
-            self._write(self.read(), new_batch_name("partition"), _EVERYTHING)
-
-    def append(self, rows: DataFrame, batch: str, first_id: int | None = None, last_id: int | None = None) -> Marker:
-        """Add `rows`, unless a batch of this name has been written before. A single file becomes a folder."""
-        if self._files.is_file(self.path):
-            return self._write(self.read().union(self._conformed(rows)), batch, _EVERYTHING, first_id, last_id)
-        return self._write(rows, batch, [], first_id, last_id)
-
-    def replace(self, rows: DataFrame, batch: str, last_id: int | None = None) -> Marker:
-        """Make `rows` the whole table, unless a batch of this name has been written before."""
-        return self._write(rows, batch, _EVERYTHING, last_id=last_id, rewrites=1)
-
-    def update(
-        self, changes: DataFrame, apply: Callable[[DataFrame], DataFrame], batch: str, last_id: int | None = None
-    ) -> Marker:
-        """Replace the partitions that `changes` belong to by `apply(their rows)`, once. Others aren't even read."""
-        partitions = self.touched_by(changes)
-        folders = _EVERYTHING if partitions is None else [f"/{self._partitioning.column}={n}" for n in partitions]
-        return self._write(apply(self.read(partitions)), batch, folders, last_id=last_id, rewrites=1)
-
-    def merge_small_files(self) -> None:
-        """Rewrite the files of many small appends as fewer. Those that have reached a fair size stay as they are."""
-        small = [name for name, size in self._files.sizes(self.path).items() if size < SMALL_FILE_BYTES]
-        if len(small) > 1:
-            rows = self.spark.read.schema(self.schema).parquet(*(self.path + name for name in small))
-            self._write(rows.hint("rebalance"), new_batch_name("merge"), small)
-
-    def note_last_id(self, last_id: int) -> None:
-        """Remember where the keys end, without changing a row."""
-        self.publish(Marker(new_batch_name("keys"), last_id=last_id, rewrites=self._last_seen.rewrites))
-
-    def publish(self, marker: Marker) -> Marker:
-        """Make a written batch count. What it holds may depend on what was read, so the table must be unchanged."""
-        with self._lock:
-            if self.latest() != self._last_seen and not self._shared:
-                raise ConcurrentWriteError(f"Another job has written to {self.path}; restart this one after it.")
-            self._files.write_new_text(f"{self._work}/pending.json", json.dumps(asdict(marker)))
-            self._last_seen = marker
-            self._finish(marker)
-        return marker
-
-    def _write(
-        self,
-        rows: DataFrame,
-        batch: str,
-        replaced: list[str],
-        first_id: int | None = None,
-        last_id: int | None = None,
-        rewrites: int = 0,
-    ) -> Marker:
-        if earlier := self.find(batch):
-            return earlier
-        draft, rows, before = new_batch_name("draft"), self._conformed(rows), self._last_seen
-        folder = f"{self._work}/{draft}"
-        if self._partitioning and (replaced == _EVERYTHING or self._is_partitioned()):
-            column, expression = self._partitioning
-            placed = rows.withColumn(column, F.expr(expression)).hint("rebalance", F.col(column))
-            placed.write.partitionBy(column).parquet(folder)
-            if (replaced or not self.exists()) and not any(self._files.children(folder)):
-                self._no_rows().write.parquet(f"{folder}/{column}=0")
+            self.append(self._load([]), "created")
+
+    def append(self, rows: DataFrame, batch: str) -> None:
+        """Add `rows`, unless a batch of this name has been written before."""
+        if not self.has(batch):
+            self.publish(self.stage(rows), batch)
+
+    def replace(self, rows: DataFrame, batch: str, old: Superseded | None = None) -> None:
+        """Put `rows` in the place of `old`, by default of everything, unless this batch has been written before."""
+        self.finish_rewrite()
+        old = old or Superseded(self.batches())
+        if not self.has(batch):
+            self.publish(self.stage(rows), batch, old)
+
+    def stage(self, rows: DataFrame) -> str:
+        """Write `rows` in the table's layout to a new folder beside it, and return that."""
+        draft, rows = f"{self.work}/{new_batch_name('draft')}", rows.to(StructType.fromDDL(self.schema))
+        if self.lookup_key:
+            rows.sortWithinPartitions(self.lookup_key).write.options(**lookup_options(self.lookup_key)).parquet(draft)
+        elif self.date_key:
+            placed = rows.withColumn(MONTH, month_of(F.expr(self.date_key))).hint("rebalance", F.col(MONTH))
+            placed.write.partitionBy(MONTH).parquet(draft)
+            if not any(self.files.children(draft)):
+                self._load([]).write.parquet(f"{draft}/{MONTH}=0")
         else:
-            rows.write.parquet(folder)
-        present = [part for part in replaced if self._files.exists(self.path + part)]
-        last_id = before.last_id if last_id is None else last_id
-        return self.publish(Marker(batch, first_id, last_id, before.rewrites + rewrites, draft, present))
-
-    def _finish(self, marker: Marker) -> None:
-        """Make the moves that are still missing. Each can be told from the files, so this can be stopped as well."""
-        for part in marker.replaced:
-            if not self._files.exists(kept := f"{self._history}/before-{marker.draft}/{self.name}.parquet{part}"):
-                self._files.move(self.path + part, kept)
-        if marker.draft:
-            self._files.move_contents(f"{self._work}/{marker.draft}", self.path)
-        if (previous := self._read_marker("latest")) and previous != marker:
-            self._files.move(f"{self._work}/latest.json", f"{self._work}/done/{quote(previous.batch, safe='')}.json")
-        self._files.move(f"{self._work}/pending.json", f"{self._work}/latest.json")
-
-    def _read_marker(self, name: str) -> Marker | None:
-        path = f"{self._work}/{name}.json"
-        return Marker(**json.loads(self._files.read_text(path))) if self._files.exists(path) else None
-
-    def _is_partitioned(self) -> bool:
-        return bool(self._partitioning) and "=" in next(self._files.children(self.path), "=")
-
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.to(StructType.fromDDL(self.schema))
-
-    def _no_rows(self) -> DataFrame:
-        return self._conformed(self.spark.range(0).select()).limit(0)
+            rows.write.parquet(draft)
+        return draft
+
+    def publish(self, draft: str, batch: str, old: Superseded | None = None) -> None:
+        """Make a staged folder a batch of the table, in the place of `old` if that is given."""
+        with self._lock:
+            if foreign := self.foreign_files():
+                imported = None if old == Superseded([IMPORTED]) else self.stage(self.read())
+                if foreign != self._original:
+                    self.files.move(foreign, self._original)
+                if imported:
+                    self.files.move(imported, self.folder(IMPORTED))
+            if old:
+                self.finish_rewrite()
+                self.files.write_new_text(self._marker, json.dumps({"by": batch, **old._asdict()}))
+            self.files.move(draft, self.folder(batch))
+            if old:
+                self.finish_rewrite()
+
+    def finish_rewrite(self) -> None:
+        """Move out what the last rewrite has superseded. Other Parquet readers see those rows until this is done."""
+        if not self.files.exists(self._marker):
+            return
+        old, moment = self._superseded() or Superseded([]), new_batch_name("until")
+        for batch in old.batches:
+            for part in [""] if old.months is None else [f"/{MONTH}={month}" for month in old.months]:
+                if self.files.exists(self.folder(batch) + part):
+                    self.files.move(self.folder(batch) + part, f"{self._history}/{batch}/{moment}{part}")
+        self.files.move(self._marker, f"{self._history}/_{moment}.json")
+
+    def _superseded(self) -> Superseded | None:
+        """What the marker names, if there is one and its rewrite has got into the table."""
+        marker = json.loads(self.files.read_text(self._marker)) if self.files.exists(self._marker) else None
+        return Superseded(marker["batches"], marker["months"]) if marker and self.has(marker["by"]) else None
+
+    def _folders_of(self, batch: str) -> list[str]:
+        return list(filter(self.files.exists, [self.folder(batch), f"{self._history}/{folder_name(batch)}"]))
+
+    def _load(self, paths: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)

@@ -1,5 +1,13 @@
 """Structured Streaming jobs that keep tables current while feed files arrive.
 
-Providers deliver days late and repeat themselves without limit, so no job drops rows by a watermark. Instead
-each keeps what it must remember in tables, and its result doesn't depend on how the stream is cut into batches.
+Providers deliver days late and repeat themselves without limit, so no job drops rows by a watermark, and no result
+depends on how the stream is cut into batches. What a job must remember is in Spark's state store, where a batch
+touches only its own keys, and only rows that change are written.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Task functions travel with their job, so executors need NumPy, pandas and PyArrow but no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

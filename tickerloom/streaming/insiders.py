@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from tickerloom.analytics.series import trade_cents
 from tickerloom.feeds.insider import scan_insider_feed
 from tickerloom.functions.dates import key_to_date
-from tickerloom.operators.incremental import new_rows
-from tickerloom.session import checkpoint
-from tickerloom.sources.table import Table, by_month_of
-from tickerloom.streaming.job import BatchwiseJob, tidy_up
+from tickerloom.sources.table import Table
+from tickerloom.streaming.job import ResultTable, StreamJob
+from tickerloom.streaming.state import first_arrivals
 
 LARGE_TRADE_CENTS = 25_000_000
 
@@ -21,28 +20,20 @@ _ALERTS = (
 )
 
 
-class LargeTradeAlerts(BatchwiseJob):
+class LargeTradeAlerts(StreamJob):
     """Appends one alert for each large insider trade, however often and however late the provider repeats it."""
 
     feeds = ("insider_responses",)
 
     def __init__(self, spark: SparkSession, folder: str, min_cents: int = LARGE_TRADE_CENTS):
         super().__init__(spark, folder)
+        self.result = ResultTable(Table(spark, f"{folder}/alerts", _ALERTS))
         self._min_cents = min_cents
-        self._alerts = Table(spark, f"{folder}/alerts", _ALERTS, by_month_of("filing_date"))
 
     def prepare(self, responses: DataFrame) -> DataFrame:
-        return scan_insider_feed(responses).select(*_TRADE)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        large = checkpoint(
-            batch.where(trade_cents() >= self._min_cents)
-            .withColumns({name: key_to_date(F.col(name), first_year=1) for name in ("filing_date", "transaction_date")})
-            .distinct()
-        )
-        unreported = new_rows(large, self._alerts.read(self._alerts.touched_by(large)), _TRADE)
-        self._alerts.append(unreported.withColumn("dollars", trade_cents() / 100), str(batch_id))
-        tidy_up(batch_id, self._alerts)
+        unreported = first_arrivals(scan_insider_feed(responses).where(trade_cents() >= self._min_cents), _TRADE)
+        dates = {name: key_to_date(F.col(name), first_year=1) for name in ("filing_date", "transaction_date")}
+        return unreported.withColumns({**dates, "dollars": trade_cents() / 100})
 
     def read(self) -> DataFrame:
-        return self._alerts.read()
+        return self.result.read()

@@ -3,62 +3,113 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from typing import Any, ClassVar
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from typing import Any, ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tickerloom.sources.table import Table
+from tickerloom.operators.top_rows import first_rows
+from tickerloom.plans.tidy import merge_small_batches
+from tickerloom.session import counted_checkpoint
+from tickerloom.sources.table import Table, new_batch_name
+from tickerloom.streaming.state import use_disk_state
 
-BATCHES_PER_TIDY_UP = 32
 
+@dataclass(frozen=True)
+class ResultTable:
+    """A table to which each batch adds only its changes, with the `batch_id` if the schema has it.
 
-def tidy_up(batch_id: int, *appended: Table) -> None:
-    """Every so many batches, merge the small files that appends have left in these tables."""
-    if (batch_id + 1) % BATCHES_PER_TIDY_UP == 0:
-        for table in appended:
-            table.merge_small_files()
+    `combine` makes the current rows of any of the table's rows. Many small batches are combined as the job goes.
+    """
+
+    table: Table
+    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+    def add(self, changes: DataFrame, batch_id: int) -> None:
+        """Write a batch once, and not at all if it is empty. It is always computed, for that updates the state."""
+        stored, (rows,) = counted_checkpoint(changes, F.lit(True))
+        if rows:
+            self.write(stored, batch_id)
+
+    def write(self, changes: DataFrame, batch_id: int) -> None:
+        self.table.append(changes.withColumn("batch_id", F.lit(batch_id)), str(batch_id))
+        merge_small_batches(self.table, self.combine)
+
+    def read(self) -> DataFrame:
+        return self.combine(self.table.read())
+
+    def consolidate(self) -> None:
+        """Rewrite the table as just its current rows, for tools that read it as plain Parquet."""
+        self.table.replace(self.read(), new_batch_name("consolidated"))
+
+
+def latest_per(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """The way to combine rows of which that of the latest batch counts."""
+    return lambda rows: first_rows(rows, keys, [F.desc("batch_id")])
+
+
+class Running(NamedTuple):
+    """The streaming queries of a job."""
+
+    queries: list[StreamingQuery]
+
+    def wait(self) -> None:
+        """Wait until all have ended. If one fails, the others are stopped and its error is raised."""
+        try:
+            while not all([query.awaitTermination(1) for query in self.queries]):
+                continue
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
 
 
 class StreamJob(ABC):
-    """A job that keeps its tables and its progress in `folder`, and resumes from there after any stop."""
+    """A job that keeps its tables, its state and its progress in `folder`, and resumes from there after any stop.
+
+    Spark then hands over the unfinished batch again under the same number. Writes are named after that number, so
+    those that had already succeeded are not repeated.
+    """
 
     feeds: ClassVar[tuple[str, ...]]
     """The feeds that `start` takes as streams, in this order."""
 
+    result: ResultTable | None = None
+    """Where the job writes, unless that is a store."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
-    def start(self, *streams: DataFrame, **trigger: Any) -> StreamingQuery:
+    def start(self, *streams: DataFrame, **trigger: Any) -> Running:
         """Start or resume the job. Without a `trigger`, it works off what has arrived and stops."""
-        writer = self.writer(self.prepare(*streams)).option("checkpointLocation", f"{self.folder}/_progress")
-        return writer.trigger(**(trigger or {"availableNow": True})).start()
+        return Running([self._start_query("main", self.prepare(*streams), self.apply, trigger)])
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
-        """Parse and filter the feeds into the one stream that the job writes from."""
+        """The stream of the changes that the job writes."""
 
-    @abstractmethod
-    def writer(self, prepared: DataFrame) -> DataStreamWriter:
-        """The sink of the prepared stream."""
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
+        """Write one batch of the prepared stream."""
+        self.result.add(changes, batch_id)
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The job's result as it stands."""
 
-
-class BatchwiseJob(StreamJob):
-    """A job that folds each micro-batch into its tables itself.
-
-    After a stop, Spark hands over the unfinished batch again under the same number. Writes are named after that
-    number, so those that had already succeeded are not repeated. Tables are partitioned, and a batch reads and
-    rewrites only the partitions that its own rows belong to.
-    """
-
-    def writer(self, prepared: DataFrame) -> DataStreamWriter:
-        return prepared.writeStream.foreachBatch(self.apply)
-
-    @abstractmethod
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Fold one batch of the prepared stream into the tables."""
+    def _start_query(
+        self,
+        name: str,
+        stream: DataFrame,
+        write: Callable[[DataFrame, int], None],
+        trigger: Mapping[str, Any],
+        mode: str = "update",
+    ) -> StreamingQuery:
+        use_disk_state(self.spark)
+        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{self.folder}/_progress/{name}")
+        return writer.foreachBatch(write).trigger(**(trigger or {"availableNow": True})).start()

@@ -2,50 +2,46 @@
 
 from __future__ import annotations
 
-from itertools import count, takewhile
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.feeds.news import first_article_per_url, scan_news_feed, unseen_articles
-from tickerloom.feeds.prices import dated_closes, newest_closes
+from tickerloom.feeds.prices import dated_closes
 from tickerloom.feeds.responses import accepted_records, reject_records, select_watchlist, store_entries
-from tickerloom.feeds.stories import STORY_SCHEMA, distinct_stories, story_deliveries, story_mentions
+from tickerloom.feeds.stories import story_deliveries, story_mentions
 from tickerloom.operators.dimension import with_ticker
-from tickerloom.operators.incremental import known_keys
 from tickerloom.operators.numbering import Numbered, number_rows
 from tickerloom.operators.top_rows import first_rows
 from tickerloom.plans.appends import append_articles
+from tickerloom.plans.tidy import merge_small_batches
 from tickerloom.plans.watchlist import register_tickers
-from tickerloom.session import checkpoint, run_together
+from tickerloom.session import counted_checkpoint
 from tickerloom.sources import Store
-from tickerloom.sources.table import Table, by_hash, by_month_of
-from tickerloom.streaming.job import BatchwiseJob, tidy_up
+from tickerloom.sources.table import BATCH, Table
+from tickerloom.streaming.job import ResultTable, Running, StreamJob
+from tickerloom.streaming.state import first_arrivals, new_maxima
 
 _WINDOWS = "symbol STRING, window_start DATE, stories BIGINT, score_sum DOUBLE"
-_CLOSES = "symbol STRING, date DATE, fetched_at TIMESTAMP_NTZ, ts TIMESTAMP_NTZ, close DOUBLE"
-_MATCHES = f"url STRING, published_day DATE, {_CLOSES}"
-_WAITING = "url STRING, published_day DATE, symbol STRING, date DATE"
+_MATCHES = (
+    "url STRING, symbol STRING, published_day DATE, nearness INT, fetched_at TIMESTAMP_NTZ, ts TIMESTAMP_NTZ, "
+    "close DOUBLE"
+)
+# Of the closes that follow a day, the greatest by these columns counts. `nearness` is minus the days in between.
+_CLOSE_PRECEDENCE = ["nearness", "fetched_at", "ts", "close"]
 
 
-def _seen_stories(spark: SparkSession, folder: str) -> Table:
-    return Table(spark, f"{folder}/stories", f"{STORY_SCHEMA}, batch_id BIGINT", by_hash("url"))
+def _new_stories(responses: DataFrame) -> DataFrame:
+    return first_arrivals(story_deliveries(responses), ["url"], ["response_id", "pos", "published_day", "entities"])
 
 
-def _record_new_stories(seen: Table, deliveries: DataFrame, batch_id: int) -> DataFrame:
-    """Add a batch's unseen stories to `seen` and return them. A repeated batch gets the same answer."""
-    stories = checkpoint(distinct_stories(deliveries))
-    earlier = seen.read(seen.touched_by(stories)).where(F.col("batch_id") < batch_id)
-    unseen = checkpoint(stories.join(known_keys(stories, earlier, ["url"]), "url", "left_anti"))
-    seen.append(unseen.withColumn("batch_id", F.lit(batch_id)), str(batch_id))
-    tidy_up(batch_id, seen)
-    return unseen
-
-
-class NewsIngest(BatchwiseJob):
+class NewsIngest(StreamJob):
     """Appends every unseen article of a watched symbol to a store, with one linked sentiment row.
 
-    The store is opened anew for every batch, so other jobs may write to it in between.
+    Other jobs may write to the store between two batches. So the store itself, and no state, says which urls are
+    known: it is opened anew for every batch, which reads only the pages that its own urls could be on.
     """
 
     feeds = ("news_responses",)
@@ -56,7 +52,6 @@ class NewsIngest(BatchwiseJob):
         super().__init__(store.spark, f"{store.root}/{self._NAME}")
         self._store_root = store.root
         self._watched = register_tickers(store, watchlist).symbols
-        store.table("news").partition()
 
     @property
     def store(self) -> Store:
@@ -65,118 +60,110 @@ class NewsIngest(BatchwiseJob):
     def prepare(self, responses: DataFrame) -> DataFrame:
         return scan_news_feed(select_watchlist(responses, self._watched))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
         store = self.store
-        news = store.table("news")
 
         def choose() -> tuple[Numbered, DataFrame]:
-            entries = store_entries(batch)
+            entries = store_entries(changes)
             articles = accepted_records(entries)
             first = first_article_per_url(articles, ["response_id", "pos"])
-            unseen = unseen_articles(first, news.read(news.touched_by(articles))).join(self._watched, "symbol")
+            unseen = unseen_articles(first, store.news_urls(articles)).join(self._watched, "symbol")
             return number_rows(unseen), reject_records(entries)
 
         append_articles(store, choose, f"{self._NAME}-{batch_id}")
-        tidy_up(batch_id, news, store.table("sentiments"), store.quarantine)
+        for table in (store.table("sentiments"), store.quarantine):
+            merge_small_batches(table, prefix=f"{self._NAME}-")
 
     def read(self) -> DataFrame:
-        """The articles that this job has appended, with their ticker and sentiment."""
-        store, runs = self.store, {}
-        for marker in takewhile(bool, (store.table("sentiments").find(f"{self._NAME}-{n}") for n in count())):
-            runs[marker.last_id] = runs.pop(marker.first_id - 1, marker.first_id)
-        is_own = " OR ".join(["false", *(f"sentiment_id BETWEEN {first} AND {last}" for last, first in runs.items())])
-        articles = store.read("news").join(store.read("sentiments").where(is_own), "news_id")
-        return with_ticker(articles, store.read("stocks")).select("news_id", "ticker", "url", "title", "sentiment")
+        """The articles that this job has appended since `sentiments` was last rewritten, with ticker and sentiment."""
+        store = self.store
+        own = store.scan("sentiments").where(F.col(BATCH).startswith(f"{self._NAME}-"))
+        articles = with_ticker(store.read("news").join(own, "news_id"), store.read("stocks"))
+        return articles.select("news_id", "ticker", "url", "title", "sentiment")
+
+
+def _add_up_windows(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("symbol", "window_start").agg(*(F.sum(name).alias(name) for name in ("stories", "score_sum")))
 
 
-class WeeklySentiment(BatchwiseJob):
-    """Keeps each symbol's story count and mean score over sliding windows of publication days."""
+class WeeklySentiment(StreamJob):
+    """Keeps each symbol's story count and mean score over sliding windows of publication days.
+
+    The state knows which stories have been counted, and each batch writes what its new ones add to their windows.
+    """
 
     feeds = ("news_responses",)
 
     def __init__(self, spark: SparkSession, folder: str, window_days: int = 7):
         super().__init__(spark, folder)
+        self.result = ResultTable(Table(spark, f"{folder}/windows", _WINDOWS), _add_up_windows)
         self._window_days = window_days
-        self._stories = _seen_stories(spark, folder)
-        self._windows = Table(spark, f"{folder}/windows", _WINDOWS, by_month_of("window_start"))
 
     def prepare(self, responses: DataFrame) -> DataFrame:
-        return story_deliveries(responses)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        starts = F.sequence(F.date_sub("published_day", self._window_days - 1), "published_day")
-        added = checkpoint(
-            story_mentions(_record_new_stories(self._stories, batch, batch_id))
-            .where(F.isnotnull("score"))
-            .withColumn("window_start", F.explode(starts))
-            .groupBy("symbol", "window_start")
-            .agg(F.count("*").alias("stories"), F.sum("score").alias("score_sum"))
-        )
-
-        def summed(stored: DataFrame) -> DataFrame:
-            windows = stored.unionByName(added).groupBy("symbol", "window_start")
-            return windows.agg(F.sum("stories").alias("stories"), F.sum("score_sum").alias("score_sum"))
+        return _new_stories(responses)
 
-        self._windows.update(added, summed, str(batch_id))
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
+        starts = F.explode(F.sequence(F.date_sub("published_day", self._window_days - 1), "published_day"))
+        scores = story_mentions(changes).where(F.isnotnull("score")).withColumnRenamed("score", "score_sum")
+        self.result.add(_add_up_windows(scores.withColumns({"window_start": starts, "stories": F.lit(1)})), batch_id)
 
     def read(self) -> DataFrame:
         average = (F.col("score_sum") / F.col("stories")).alias("avg_sentiment")
-        return self._windows.read().select("symbol", "window_start", "stories", average)
+        return self.result.read().select("symbol", "window_start", "stories", average)
 
 
-class NewsWithPrices(BatchwiseJob):
+def _best_matches(matches: DataFrame) -> DataFrame:
+    return first_rows(matches, ["url", "symbol"], [F.desc(name) for name in _CLOSE_PRECEDENCE])
+
+
+class NewsWithPrices(StreamJob):
     """Joins the news stream to the price stream: each story gets the first close that followed it, per symbol.
 
-    A story waits for a close of each of its symbols on each of the next days. Either side may come first, so the new
-    rows of each meet the remembered rows of the other, in the months that they belong to. A match only ever gives
-    way to an earlier day or to a newer version of the same day.
+    One query passes on the mentions of each new story, and another the close that follows each symbol and day,
+    whenever an earlier day or a newer version replaces it. A third joins the two streams in Spark's state, so either
+    side may come first. The stories of one symbol and day are spread over `lanes` keys, each with a copy of the close.
     """
 
     feeds = ("news_responses", "price_bars")
 
-    def __init__(self, spark: SparkSession, folder: str, max_days: int = 5):
+    def __init__(self, spark: SparkSession, folder: str, max_days: int = 5, lanes: int = 4):
         super().__init__(spark, folder)
-        self._max_days = max_days
-        self._stories = _seen_stories(spark, folder)
-        self._waiting = Table(spark, f"{folder}/waiting", _WAITING, by_month_of("date"))
-        self._closes = Table(spark, f"{folder}/closes", _CLOSES, by_month_of("date"))
-        self._matches = Table(spark, f"{folder}/matches", _MATCHES, by_month_of("published_day"))
-
-    def prepare(self, responses: DataFrame, bars: DataFrame) -> DataFrame:
-        return story_deliveries(responses).unionByName(dated_closes(bars), allowMissingColumns=True)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived, is_story, day = checkpoint(batch), F.isnotnull("url"), ["symbol", "date"]
-        waiting, closes = run_together(
-            self.spark,
-            lambda: self._remember_stories(arrived.where(is_story), batch_id),
-            lambda: self._remember_closes(arrived.where(~is_story), batch_id),
-        )
-        by_new_stories = waiting.join(self._closes.read(self._closes.touched_by(waiting)), day)
-        by_new_closes = self._waiting.read(self._waiting.touched_by(closes)).join(closes, day)
-        found = checkpoint(by_new_stories.unionByName(by_new_closes))
-
-        def best(stored: DataFrame) -> DataFrame:
-            best_first = [F.asc("date"), F.desc("fetched_at"), F.desc("ts"), F.desc("close")]
-            return first_rows(stored.unionByName(found), ["url", "symbol"], best_first)
-
-        self._matches.update(found, best, str(batch_id))
-        tidy_up(batch_id, self._waiting)
+        self.result = ResultTable(Table(spark, f"{folder}/matches", _MATCHES), _best_matches)
+        self._max_days, self._lanes = max_days, lanes
+
+    def start(self, responses: DataFrame, bars: DataFrame, **trigger: Any) -> Running:
+        symbols = F.explode(F.array_distinct("entities.symbol")).alias("symbol")
+        mentions = _new_stories(responses).select("url", "published_day", symbols).dropna()
+        following = dated_closes(bars).withColumn("nearness", F.explode(F.lit(list(range(-self._max_days, 0)))))
+        following = following.withColumn("published_day", F.date_add("date", "nearness"))
+        closes = new_maxima(following, ["symbol", "published_day"], _CLOSE_PRECEDENCE)
+
+        feeding, relayed = zip(self._relay("mentions", mentions, trigger), self._relay("closes", closes, trigger))
+        if trigger.get("availableNow", not trigger):
+            Running(list(feeding)).wait()
+        return Running([*feeding, self._start_query("main", self.prepare(*relayed), self.apply, trigger, "append")])
+
+    def prepare(self, mentions: DataFrame, closes: DataFrame) -> DataFrame:
+        own_lane, all_lanes = F.pmod(F.xxhash64("url"), F.lit(self._lanes)), F.lit(list(range(self._lanes)))
+        copies = closes.withColumn("lane", F.explode(all_lanes))
+        return mentions.withColumn("lane", own_lane.cast("int")).join(copies, ["symbol", "published_day", "lane"])
+
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
+        self.result.add(_best_matches(changes), batch_id)
 
     def read(self) -> DataFrame:
-        return self._matches.read().select("url", "symbol", "published_day", F.col("date").alias("close_date"), "close")
-
-    def _remember_stories(self, deliveries: DataFrame, batch_id: int) -> DataFrame:
-        days_after = F.sequence(F.date_add("published_day", 1), F.date_add("published_day", self._max_days))
-        waiting = (
-            _record_new_stories(self._stories, deliveries, batch_id)
-            .select("url", "published_day", F.explode(F.array_distinct("entities.symbol")).alias("symbol"))
-            .withColumn("date", F.explode(days_after))
-        )
-        self._waiting.append(waiting, str(batch_id))
-        return waiting
-
-    def _remember_closes(self, bars: DataFrame, batch_id: int) -> DataFrame:
-        closes = checkpoint(newest_closes(bars))
-        self._closes.update(closes, lambda stored: newest_closes(stored.unionByName(closes)), str(batch_id))
-        return closes
+        close_date = F.date_sub("published_day", "nearness").alias("close_date")
+        return self.result.read().select("url", "symbol", "published_day", close_date, "close")
+
+    def _relay(self, name: str, changes: DataFrame, trigger: dict[str, Any]) -> tuple[StreamingQuery, DataFrame]:
+        """Spark joins only streams of appended rows, so updates are appended to a table that is read as a stream."""
+        table = Table(self.spark, f"{self.folder}/{name}", ", ".join(map(" ".join, changes.dtypes)))
+
+        def append(batch: DataFrame, batch_id: int) -> None:
+            stored, (rows,) = counted_checkpoint(batch, F.lit(True))
+            if rows:
+                table.append(stored, str(batch_id))
+
+        table.files.make_folder(table.path)
+        appended = self.spark.readStream.schema(table.schema).parquet(table.path, recursiveFileLookup=True)
+        return self._start_query(name, changes, append, trigger), appended

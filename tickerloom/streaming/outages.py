@@ -2,63 +2,65 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.feeds.responses import RESPONSE_TABLES, across_feeds, open_responses
-from tickerloom.operators.timeline import with_sessions
-from tickerloom.session import checkpoint
-from tickerloom.sources.table import Table, by_hash
-from tickerloom.streaming.job import BatchwiseJob
+from tickerloom.functions.dates import from_micros, to_micros
+from tickerloom.sources.table import Table
+from tickerloom.streaming.job import ResultTable, StreamJob, latest_per
+from tickerloom.streaming.state import condense_per_key
 
 MAX_GAP_HOURS = 36
 
-_KEYS = ["feed", "symbol"]
-_OUTAGES = (
-    "feed STRING, symbol STRING, "
-    "outages ARRAY<STRUCT<first_at: TIMESTAMP_NTZ, last_at: TIMESTAMP_NTZ, failures: BIGINT>>"
-)
+_OUTAGES = "feed STRING, symbol STRING, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ, failures BIGINT, batch_id BIGINT"
+
 
+def _join_outages(sources: np.ndarray, spans: np.recarray) -> tuple[np.ndarray, np.recarray]:
+    """Merge each source's spans that overlap or follow each other closely.
 
-def _with_failures(outages: DataFrame, arrived: DataFrame) -> DataFrame:
-    spans = arrived.unionByName(outages.select(*_KEYS, F.inline("outages")))
-    outage = F.struct(
-        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("failures").alias("failures")
-    )
-    return (
-        with_sessions(spans, _KEYS, "first_at", "last_at", F.lit(dt.timedelta(hours=MAX_GAP_HOURS)))
-        .groupBy(*_KEYS, "session")
-        .agg(outage.alias("outage"))
-        .groupBy(*_KEYS)
-        .agg(F.sort_array(F.collect_list("outage")).alias("outages"))
-    )
+    With starts and ends sorted separately, all earlier spans are over if a start lies beyond the end before it.
+    """
+    by_start = np.lexsort((spans.first_at, sources))
+    ends, sources, spans = spans.last_at[np.lexsort((spans.last_at, sources))], sources[by_start], spans[by_start]
+    is_apart = (np.diff(sources) != 0) | (spans.first_at[1:] - ends[:-1] > MAX_GAP_HOURS * 3_600_000_000)
+    firsts, lasts = np.flatnonzero(np.append(True, is_apart)), np.flatnonzero(np.append(is_apart, True))
+    columns = [spans.first_at[firsts], ends[lasts], np.add.reduceat(spans.failures, firsts)]
+    return sources[firsts], np.rec.fromarrays(columns, spans.dtype)
 
 
-class FeedOutages(BatchwiseJob):
+class FeedOutages(StreamJob):
     """Groups the failed responses of each feed and symbol into outages; a late failure can join two of them.
 
-    The failures of one day always share an outage and are merged before the shuffle. What is sorted and kept for a
-    feed and symbol is therefore bounded by the calendar, however often it fails.
+    Outages lie over a day apart, so the state of a feed and symbol is bounded by the calendar however often it fails.
+    One whose start has moved, or that has joined an earlier one, is withdrawn by a row with no failures.
     """
 
     feeds = tuple(RESPONSE_TABLES.values())
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._outages = Table(spark, f"{folder}/outages", _OUTAGES, by_hash("symbol"))
+        table = Table(spark, f"{folder}/outages", _OUTAGES)
+        self.result = ResultTable(table, latest_per("feed", "symbol", "first_at"))
 
     def prepare(self, *responses: DataFrame) -> DataFrame:
         opened = across_feeds(dict(zip(RESPONSE_TABLES, responses, strict=True)), open_responses)
-        return opened.where(F.isnotnull("failure")).select(*_KEYS, "fetched_at")
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        daily = batch.groupBy(*_KEYS, F.col("fetched_at").cast("date").alias("day")).agg(
-            F.min("fetched_at").alias("first_at"), F.max("fetched_at").alias("last_at"), F.count("*").alias("failures")
+        ends = ("first_at", "last_at")
+        failures = opened.where(F.isnotnull("failure") & F.isnotnull("fetched_at")).select(
+            F.concat_ws(":", "feed", "symbol").alias("source"),
+            *(to_micros(F.col("fetched_at")).alias(end) for end in ends),
+            F.lit(1).cast("bigint").alias("failures"),
+        )
+        altered = F.array_except("before", "after")
+        gone = F.filter(altered, lambda old: ~F.array_contains("after.first_at", old["first_at"]))
+        withdrawals = F.transform(gone, lambda old: old.withField("failures", F.lit(0).cast("bigint")))
+        changed, source = F.concat(F.array_except("after", "before"), withdrawals), F.split("source", ":", 2)
+        return (
+            condense_per_key(failures, "source", _join_outages)
+            .select(source[0].alias("feed"), F.get(source, 1).alias("symbol"), F.inline(changed))
+            .withColumns({end: from_micros(F.col(end)) for end in ends})
         )
-        arrived = checkpoint(daily.drop("day"))
-        self._outages.update(arrived, lambda stored: _with_failures(stored, arrived), str(batch_id))
 
     def read(self) -> DataFrame:
-        return self._outages.read().select(*_KEYS, F.inline("outages"))
+        return self.result.read().where("failures > 0").drop("batch_id")

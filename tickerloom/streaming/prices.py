@@ -2,96 +2,105 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.analytics.summaries import TREND_ROWS
-from tickerloom.feeds.prices import BAR_PRECEDENCE, dated_closes, newest_closes, project_ohlc, undated_bars
+from tickerloom.feeds.prices import BAR_PRECEDENCE, bar_text, dated_closes, project_ohlc
 from tickerloom.feeds.responses import select_watchlist
-from tickerloom.operators.top_rows import first_rows
-from tickerloom.session import checkpoint, run_together
+from tickerloom.functions.dates import to_micros
+from tickerloom.plans.tidy import merge_small_batches
+from tickerloom.session import counted_checkpoint, run_together
 from tickerloom.sources import Store
-from tickerloom.sources.table import Table, by_hash, by_month
-from tickerloom.streaming.job import BatchwiseJob, tidy_up
+from tickerloom.sources.table import Table
+from tickerloom.streaming.job import ResultTable, StreamJob, latest_per
+from tickerloom.streaming.state import condense_per_key, new_maxima
 
 _BARS = (
-    "symbol STRING, date INT, fetched_at TIMESTAMP_NTZ, ts TIMESTAMP_NTZ, "
-    "open DOUBLE, close DOUBLE, high DOUBLE, low DOUBLE"
-)
-_AVERAGES = (
-    "symbol STRING, last_date DATE, last_close DOUBLE, moving_avg DOUBLE, "
-    "recent ARRAY<STRUCT<date: DATE, fetched_at: TIMESTAMP_NTZ, ts: TIMESTAMP_NTZ, close: DOUBLE>>"
+    "symbol STRING, date INT, fetched_at TIMESTAMP_NTZ, open DOUBLE, close DOUBLE, high DOUBLE, low DOUBLE, "
+    "batch_id BIGINT"
 )
+_AVERAGES = "symbol STRING, last_date DATE, last_close DOUBLE, moving_avg DOUBLE, batch_id BIGINT"
 
 
-class PriceIngest(BatchwiseJob):
-    """Keeps the newest version of every watched symbol's daily bar. A late, older fetch never overwrites it."""
+class PriceIngest(StreamJob):
+    """Keeps the newest version of every watched symbol's daily bar, and quarantines each bar without a time once.
+
+    A repeated fetch, or an older one that comes late, writes nothing.
+    """
 
     feeds = ("price_bars",)
 
     def __init__(self, spark: SparkSession, folder: str, watchlist: DataFrame):
         super().__init__(spark, folder)
         self.store = Store(spark, folder)
+        self.result = ResultTable(Table(spark, f"{folder}/bars", _BARS), latest_per("symbol", "date"))
         self._watchlist = watchlist
-        self._bars = Table(spark, f"{folder}/bars", _BARS, by_month("date"))
 
     def prepare(self, bars: DataFrame) -> DataFrame:
-        return select_watchlist(bars, self._watchlist)
+        undated = F.when(F.isnull("ts"), F.struct("fetched_at", bar_text().alias("raw")))
+        watched = select_watchlist(bars, self._watchlist).withColumn("undated", undated)
+        return new_maxima(project_ohlc(watched), ["symbol", "date", "undated"], BAR_PRECEDENCE)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = project_ohlc(batch.where(F.isnotnull("ts")))
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
+        is_dated = F.isnotnull("ts")
+        changes, (dated, undated) = counted_checkpoint(changes, is_dated, ~is_dated)
 
-        def newest(stored: DataFrame) -> DataFrame:
-            newest_first = [F.desc_nulls_last(name) for name in BAR_PRECEDENCE]
-            return first_rows(stored.unionByName(arrived), ["symbol", "date"], newest_first)
+        def quarantine() -> None:
+            rejects = changes.where(~is_dated).select("symbol", "undated.*", F.lit("no_ts").alias("reason"))
+            self.store.set_aside(rejects, "prices", str(batch_id))
+            merge_small_batches(self.store.quarantine)
 
-        run_together(
-            self.spark,
-            lambda: self._bars.update(arrived, newest, str(batch_id)),
-            lambda: self.store.set_aside(undated_bars(batch), "prices", str(batch_id)),
-        )
-        tidy_up(batch_id, self.store.quarantine)
+        writes = [(partial(self.result.write, changes.where(is_dated), batch_id), dated), (quarantine, undated)]
+        run_together(self.spark, *(write for write, rows in writes if rows))
 
     def read(self) -> DataFrame:
-        return self._bars.read().drop("ts")
+        return self.result.read().drop("batch_id")
 
 
-class MovingAverage(BatchwiseJob):
+def _latest_days(days: int, symbols: np.ndarray, closes: np.recarray) -> tuple[np.ndarray, np.recarray]:
+    """The provider's last word on each symbol's latest `days`, latest first."""
+    order = np.lexsort((closes.close, closes.ts, closes.fetched_at, closes.day, symbols))[::-1]
+    opens_day = np.append(True, (np.diff(symbols[order]) != 0) | (np.diff(closes.day[order]) != 0))
+    order = order[opens_day]
+    is_recent = np.ones(len(order), bool)
+    is_recent[days:] = symbols[order[days:]] != symbols[order[:-days]]
+    return symbols[order[is_recent]], closes[order[is_recent]]
+
+
+class MovingAverage(StreamJob):
     """Keeps every symbol's latest close and the mean close of its latest days.
 
-    Days are corrected but never withdrawn, so one that has left the average cannot return. A symbol's row therefore
-    holds all that must be remembered about it.
+    Days are corrected but never withdrawn, so one that has left the average cannot return, and the state of a
+    symbol is those few days however long its history. Only symbols whose figures change are written.
     """
 
     feeds = ("price_bars",)
 
     def __init__(self, spark: SparkSession, folder: str, days: int = TREND_ROWS):
+        if days < 1:
+            raise ValueError("An average needs at least one day.")
         super().__init__(spark, folder)
+        self.result = ResultTable(Table(spark, f"{folder}/averages", _AVERAGES), latest_per("symbol"))
         self._days = days
-        self._averages = Table(spark, f"{folder}/averages", _AVERAGES, by_hash("symbol"))
 
     def prepare(self, bars: DataFrame) -> DataFrame:
-        return dated_closes(bars)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = checkpoint(self._latest_days(batch))
-        self._averages.update(arrived, lambda stored: self._with_closes(stored, arrived), str(batch_id))
+        times = (to_micros(F.col(name)).alias(name) for name in ("fetched_at", "ts"))
+        closes = dated_closes(bars).select("symbol", F.unix_date("date").alias("day"), *times, "close").dropna()
+        recent = condense_per_key(closes, "symbol", partial(_latest_days, self._days))
+        figures = recent.withColumns({side: self._figures(F.col(side)) for side in ("before", "after")})
+        return figures.where("before != after").select("symbol", "after.*")
 
     def read(self) -> DataFrame:
-        return self._averages.read().drop("recent")
-
-    def _with_closes(self, averages: DataFrame, arrived: DataFrame) -> DataFrame:
-        remembered = averages.select("symbol", F.inline("recent"))
-        latest_first = F.sort_array(F.collect_list(F.struct("date", "fetched_at", "ts", "close")), asc=False)
-        merged = self._latest_days(arrived.unionByName(remembered).repartition("symbol"))
-        recent = F.col("recent")
-        close_sum = F.aggregate("recent.close", F.lit(0.0), lambda so_far, close: so_far + close)
-        figures = {
-            "last_date": recent[0]["date"],
-            "last_close": recent[0]["close"],
-            "moving_avg": F.when(F.array_size(recent) == self._days, close_sum / self._days),
-        }
-        return merged.groupBy("symbol").agg(latest_first.alias("recent")).withColumns(figures)
-
-    def _latest_days(self, closes: DataFrame) -> DataFrame:
-        return first_rows(newest_closes(closes), ["symbol"], [F.desc("date")], self._days)
+        return self.result.read().drop("batch_id")
+
+    def _figures(self, recent: Column) -> Column:
+        latest, close_sum = F.get(recent, 0), F.aggregate(recent["close"], F.lit(0.0), lambda a, b: a + b)
+        return F.struct(
+            F.date_from_unix_date(latest["day"]).alias("last_date"),
+            latest["close"].alias("last_close"),
+            F.when(F.array_size(recent) == self._days, close_sum / self._days).alias("moving_avg"),
+        )

@@ -44,5 +44,5 @@ def replay(job: StreamJob, archive: Feeds, inbox: str, instalments: int = 3) ->
             waiting = f"{inbox}/_{run}/{feed}/instalment={index}"
             if files.exists(waiting):
                 files.move(waiting, f"{inbox}/{feed}/{run}-{index}")
-        job.start(*streams).awaitTermination()
+        job.start(*streams).wait()
     return job.read()
