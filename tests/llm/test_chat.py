@@ -56,6 +56,18 @@ def test_a_conversation_without_usable_turn_numbers_is_still_cut_into_bounded_pa
     assert (sorted(tied), last) == (sorted(said), "more")
 
 
+def test_a_conversation_within_the_bound_is_one_row_however_it_is_numbered(spark):
+    numberings = [(1_000, 2_000), (1_023, 1_024), (-5_000, 2**62), (5_000, None)]
+    rows = [
+        (conv_id, turn, role, f"{role} {conv_id}")
+        for conv_id, numbers in enumerate(numberings)
+        for turn, role in zip(numbers, ("user", "bot"))
+    ]
+    formatted = format_chats(frame(spark, TURNS, rows + rows[:2] * 600), ChatTemplate("[", ":", "]"))
+    expected = [(conv_id, 0, f"[user:user {conv_id}][bot:bot {conv_id}]") for conv_id in range(len(numberings))]
+    assert_rows(formatted.select("conv_id", "part", "text"), expected)
+
+
 def test_spans_and_awkward_turns(spark):
     long_text = "é" * 200_000
     rows = [

@@ -5,7 +5,8 @@ maximal conversations, and only those are rendered. Everything is a Spark expres
 
 The input has a row per turn: conv_id, turn, role, text. Rows without a conv_id belong to no conversation. A row that
 repeats another counts once. Turns are ordered by number; those with equal numbers by a hash of their content, and
-those without one follow the range of numbers from 0. A null text is empty, and a null role is `unknown`.
+those without one come last. A null text is empty, and a null role is `unknown`. Other columns are ignored, and an
+empty log gives no rows.
 """
 
 from __future__ import annotations
@@ -38,11 +39,11 @@ class ChatTemplate:
 CHATML = ChatTemplate("<|im_start|>", "\n", "<|im_end|>\n")
 
 
-def _clean_turns(turns: DataFrame, turns_per_part: int) -> DataFrame:
+def _clean_turns(turns: DataFrame) -> DataFrame:
     role, text = F.coalesce("role", F.lit("unknown")), or_empty("text")
     return turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.expr(f"coalesce(turn, 0) div {turns_per_part}").alias("part"),
+        F.lit(0).cast("long").alias("part"),
         F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", *wide_hash("content", role, text)).alias("place"),
         role.alias("role"),
         text.alias("text"),
@@ -52,17 +53,17 @@ def _clean_turns(turns: DataFrame, turns_per_part: int) -> DataFrame:
 def _cut_into_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     """The cleaned turns, with at most `turns_per_part` different ones in any `part` of a conversation.
 
-    Parts are ranges of turn numbers, which need no sort. Repeated or missing numbers can overfill a range; such a
-    conversation is sorted across the cluster and cut by position instead, in the same order.
+    Only a conversation with more turns than that has several parts. It is sorted across the cluster and cut by
+    position, so how its turns are numbered makes no difference.
     """
     if turns_per_part < 1:
         raise ValueError("A part must hold at least one turn.")
-    cleaned = _clean_turns(turns, turns_per_part)
-    overfull = cleaned.groupBy("conv_id", "part").count().where(F.col("count") > turns_per_part)
+    cleaned = _clean_turns(turns)
+    overfull = cleaned.groupBy("conv_id").count().where(F.col("count") > turns_per_part)
     crowded = materialize(overfull.select("conv_id"))
     if crowded.isEmpty():
         return cleaned
-    numbered = number_rows(cleaned.join(crowded, "conv_id", "left_semi").distinct(), ["conv_id", "part", "place"]).rows
+    numbered = number_rows(cleaned.join(crowded, "conv_id", "left_semi").distinct(), ["conv_id", "place"]).rows
     firsts = materialize(numbered.groupBy("conv_id").agg(F.min(ROW_NO).alias("first_no")))
     recut = numbered.join(firsts, "conv_id").withColumn("part", F.expr(f"({ROW_NO} - first_no) div {turns_per_part}"))
     return cleaned.join(crowded, "conv_id", "left_anti").unionByName(recut.select(cleaned.columns))
@@ -114,9 +115,9 @@ def _trained_spans(turns: Column, template: ChatTemplate) -> Column:
 def format_chats(turns: DataFrame, template: ChatTemplate = CHATML, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """The maximal conversations as training text: conv_id, part, n_turns, n_copies, text and trained_spans.
 
-    A conversation normally has one row, part 0. No row holds more than `turns_per_part` turns, however they are
-    numbered, so an endless one is never gathered in one task. Its parts, joined in order, are its whole text. The
-    spans come from lengths and stay right if a turn quotes the template's markers.
+    A conversation of up to `turns_per_part` turns has one row, part 0, however they are numbered. A longer one is cut
+    so that it is never gathered in one task, and its parts, joined in order, are its whole text. The spans come from
+    lengths and stay right if a turn quotes the template's markers.
     """
     cleaned = _cut_into_parts(turns, turns_per_part)
     kept = materialize(_maximal(cleaned))
