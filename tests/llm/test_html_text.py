@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import html
+import random
 import re
 
 import pytest
@@ -11,7 +12,8 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import CLASHING_COLUMNS, prose, table_rows, with_clashing_columns
 from tests.support import assert_rows, frame
-from tickerloom.llm import queries
+from tickerloom.llm import html_text, queries
+from tickerloom.llm.html_blocks import read_page
 from tickerloom.llm.html_text import extract_main_text, main_text
 
 PARAGRAPHS = [prose(seed, words) for seed, words in enumerate((60, 3, 80, 45))]
@@ -78,6 +80,74 @@ def test_text_beside_the_article_is_left_out_even_if_it_reads_like_one(layout):
     assert main_text(layout.replace("@", f"<h1>Title</h1>{BODY}")).split("\n") == ["Title", *PARAGRAPHS]
 
 
+SENTENCES = ["Prices rose on Monday, traders said, and kept rising all week.", "By Friday, nobody was surprised."]
+
+
+@pytest.mark.parametrize("paragraphs", [PARAGRAPHS, SENTENCES], ids=["long", "short"])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=content-sidebar-wrap><article><h2>Title</h2>@</article></div>",
+        "<div class='widget Blog'><div class=post><h3>Title</h3>@</div></div>",
+        "<article><h1>Title</h1><div class=elementor-widget-container>@</div></article>",
+        "<div><h1>Title</h1><div class=elementor-widget-container>@</div></div>",
+        "<article><h2>Title</h2><div class='article-body ad-free'>@</div></article>",
+        "<article><header><h2>Title</h2>@</header></article>",
+    ],
+)
+def test_strong_ratios_overrule_the_name_of_furniture(layout, paragraphs):
+    article = layout.replace("@", "".join(f"<p>{text}</p>" for text in paragraphs))
+    page = f"<nav>{MENU}</nav>{article}<div class='widget Profile'><p>{NOTE}</p></div><footer>{NOTE}</footer>"
+    assert main_text(page).split("\n") == ["Title", *paragraphs]
+
+
+def test_sections_and_words_keep_their_text_whatever_they_are_called():
+    sections = "".join(
+        f"<section id={name}><h2>{name}</h2><p>{PARAGRAPHS[3]}</section>" for name in ("binary-search", "related-work")
+    )
+    page = f"<article><h1>Title</h1>{BODY * 5}<p>The <span class=share-price>price of $12</span> fell.{sections}"
+    added = ["The price of $12 fell.", "binary-search", PARAGRAPHS[3], "related-work", PARAGRAPHS[3]]
+    assert main_text(page).split("\n") == ["Title", *PARAGRAPHS * 5, *added]
+
+
+@pytest.mark.parametrize(
+    "box",
+    [
+        "<div class=werbung>Jetzt kaufen, nur heute!</div>",
+        f"<div class=werbung><p>{NOTE}</p></div>",
+        f"<div class=kommentare><h3>Kommentare</h3>{COMMENTS}</div>",
+        "<section id=discussion><h3>Discussion</h3><p>Great post, thanks!<p>I disagree.</section>",
+        f"<div class=ad><p>{PARAGRAPHS[0]}</p></div>",
+    ],
+    ids=["advert", "advert with a paragraph", "comments", "discussion", "named advert that reads well"],
+)
+def test_a_box_inside_the_article_must_earn_its_score_and_the_threshold_decides(box):
+    page = f"<article><h1>Title</h1>{BODY}{box}<div class=code><pre>x = 1</pre></div>{BODY}</article>"
+    expected = ["Title", *PARAGRAPHS, "x = 1", *PARAGRAPHS]
+    assert main_text(page).split("\n") == expected
+    assert len(main_text(page, threshold=0).split("\n")) > len(expected)
+
+
+def test_path_scores_equal_a_plain_computation():
+    rng = random.Random(1)
+    boxes = [
+        (rng.choice("abc"), [(rng.choice(["p", "h2"]), prose(n, rng.randint(1, 50))) for n in range(rng.randint(1, 4))])
+        for _ in range(30)
+    ]
+    markup = [(name, "".join(f"<{tag}>{text}</{tag}>" for tag, text in own)) for name, own in boxes]
+    page = "".join(f"<div class={name}>{content}</div>" for name, content in markup)
+    expected = {}
+    for name, tag in {(name, tag) for name, own in boxes for tag, _ in own}:
+        per_box = [[text for t, text in own if t == tag] for box_name, own in boxes if box_name == name]
+        texts, areas = sum(per_box, []), sum(map(bool, per_box))
+        chars, marks = len("".join(texts)), "".join(texts).count(".")
+        expected[name, tag] = (chars**2 / areas / len(texts) * (1 + marks / areas) * (1 + marks / len(texts))) ** 0.25
+    elements, blocks = read_page(page)
+    paths = html_text._scored_paths(blocks, html_text._places(elements))
+    scores = {(*path.place.area.names, path.blocks[0].element.tag): path.fused for path in paths}
+    assert scores == pytest.approx(expected)
+
+
 def test_character_references_of_any_length_are_decoded():
     assert main_text(f"<p>&#{'1' * 5_000}; &#{'0' * 5_000}65; &#0; &#x{'f' * 5_000};") == "\ufffd A \ufffd \ufffd"
 
@@ -114,6 +184,7 @@ def test_a_table_inside_the_article_stays():
         ("<p>a<span class=ad><span>no</span>no</span>b<video src=x>no</video>c", "abc"),
         ("<article><h1>Title</h1><section><h2>Comments</h2><p>Use #.</section>", "Title\nComments\nUse #."),
         (f"<div class=ad><p>{NOTE}</p></div>", ""),
+        (f"<div class=ad>{PARAGRAPHS[0]}</div><article><h1></h1></article>", ""),
         ("plain text", "plain text"),
     ],
 )

@@ -18,20 +18,27 @@ _PROSE = frozenset(
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _PAGE = frozenset(["html", "head", "body"])
-_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_SUBHEADINGS = HEADINGS - {"h1"}
 _LANDMARKS = frozenset(["main", "article"])
 # The open elements that a start tag ends, because their own end tag is optional.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY["tr"] = {"td", "th", "tr"}
 
-# Tags, and words in a class, id or role, by which a page itself declares that something is not its article.
+# Tags and roles by which a page itself declares that something is not its article.
 _FURNITURE_TAGS = frozenset("nav header footer aside form menu dialog button label audio video canvas".split())
+_FURNITURE_ROLES = frozenset(
+    "navigation banner contentinfo complementary search menu toolbar dialog alertdialog".split()
+)
+# Words in a class or id that merely suggest it, and what that leaves of a score: if the name ends in one, as
+# `user-comments` does, and if one only qualifies it, as in `ad-free`.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice alert popup "
     "modal newsletter subscribe signup login search nav navbar navigation menu breadcrumb breadcrumbs pagination "
-    "header masthead footer contentinfo sidebar complementary widget related share social comment comments replies "
-    "reply commentlist dialog alertdialog toolbar".split()
+    "header masthead footer sidebar widget related share social comment comments replies reply commentlist dialog "
+    "toolbar".split()
 )
+_PRIOR_IF_NAMED, _PRIOR_IF_QUALIFIED = 0.25, 0.6
 # Classes such as `has-sidebar` or `tag-search` say what an element contains or is about, not what it is.
 _QUALIFIER = re.compile(r"(?:has|with|without|no|tag|category)[-_A-Z]")
 # Words by which a header, as in `entry-header`, is the article's own.
@@ -49,11 +56,12 @@ _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class _Description(NamedTuple):
-    """What a start tag says: its `names`, whether it is `furniture` or hidden, and which `landmark` it is, if any."""
+    """A start tag's `names`, whether it is `furniture` or hidden, its `landmark`, and the `prior` of its names."""
 
     names: tuple[str, ...]
     furniture: bool
     landmark: str | None
+    prior: float = 1.0
 
 
 @dataclass(eq=False, slots=True)
@@ -65,8 +73,10 @@ class Element:
     names: tuple[str, ...] = ()
     furniture: bool = False
     landmark: str | None = None
+    prior: float = 1.0
     is_area: bool = False
     has_title: bool = False
+    has_heading: bool = False
     chars: int = 0
 
 
@@ -125,6 +135,7 @@ class _Page:
         left, self.current = self.current, self.current.parent
         self.current.chars += left.chars
         self.current.has_title |= left.has_title
+        self.current.has_heading |= left.has_heading or left.tag in HEADINGS
         self._open_tags[left.tag] -= 1
         self.in_link &= left.tag not in ("li", "td", "nav", "p")
         return left.tag
@@ -139,24 +150,36 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
     )
 
 
-def _is_named_as_furniture(tag: str, names: tuple[str, ...]) -> bool:
-    own = [part for name in names for part in name.split() if not _QUALIFIER.match(part)]
-    words = {word.lower() for part in own for word in _NAME_WORD.findall(part)}
-    if tag in _PROSE or tag == "th" or not _ARTICLE_WORDS.isdisjoint(words):
-        words.discard("header")
-    return not _FURNITURE_WORDS.isdisjoint(words)
+def _prior(tag: str, name: str, is_free_wording: bool) -> float:
+    """What one class or id leaves of a score. Free wording counts only if it has nothing but furniture words."""
+    words = [word.lower() for word in _NAME_WORD.findall(name)]
+    is_own = tag in _PROSE or tag == "th" or not _ARTICLE_WORDS.isdisjoint(words)
+    telling = [word in _FURNITURE_WORDS and not (is_own and word == "header") for word in words]
+    if not any(telling) or _QUALIFIER.match(name) or is_free_wording and not all(telling):
+        return 1.0
+    return _PRIOR_IF_NAMED if telling[-1] else _PRIOR_IF_QUALIFIED
 
 
 def _describe(tag: str, source: str) -> _Description:
-    """The names are the class, the role and the id less its number. A subheading's id only repeats its wording."""
+    """The names are the class, the role and the id less its number.
+
+    A subheading's id only repeats its wording, and a section's often does. Names within a line describe its words.
+    """
     if not source:
         return _Description((), tag in _FURNITURE_TAGS, tag if tag in _LANDMARKS else None)
     attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
     role = attributes.get("role")
     identifier = None if tag in _SUBHEADINGS else attributes.get("id", "").strip("0123456789")
     names = tuple(filter(None, (attributes.get("class"), role, identifier)))
-    furniture = tag in _FURNITURE_TAGS or _is_named_as_furniture(tag, names) or _is_hidden(attributes)
-    return _Description(names, furniture, next((kind for kind in (tag, role) if kind in _LANDMARKS), None))
+    furniture = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or _is_hidden(attributes)
+    worded = names if tag not in _PROSE and tag not in _LAYOUT else [identifier] if tag == "section" else []
+    prior = min((_prior(tag, part, name in worded) for name in names for part in name.split()), default=1.0)
+    return _Description(names, furniture, next((kind for kind in (tag, role) if kind in _LANDMARKS), None), prior)
+
+
+def _is_inline_furniture(description: _Description) -> bool:
+    """A few words within a line have no ratios of their own, so here a name that says nothing else decides."""
+    return description.furniture or description.prior < 1
 
 
 def read_page(source: str) -> tuple[list[Element], list[Block]]:
@@ -190,7 +213,7 @@ def read_page(source: str) -> tuple[list[Element], list[Block]]:
         elif tag not in _EMPTY:
             page.in_link |= tag == "a" and "href" in attributes.lower()
             may_mute = not muted_by and tag != "a" and page.current.tag != "pre"
-            if tag in muted_by[-1:] or may_mute and _describe(tag, attributes).furniture:
+            if tag in muted_by[-1:] or may_mute and _is_inline_furniture(_describe(tag, attributes)):
                 muted_by.append(tag)
     if not muted_by:
         page.add_text(source[at:])

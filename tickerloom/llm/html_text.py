@@ -2,6 +2,7 @@
 
 Blocks of text that are reached by the same path of tags play the same part in a page. The paths of an article
 carry much text and punctuation for how often they occur, and few links; those of menus and teasers don't.
+Class names and ids are only a prior, which strong ratios overrule.
 """
 
 from __future__ import annotations
@@ -16,23 +17,47 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.html_blocks import Block, Element, read_page
+from tickerloom.llm.html_blocks import HEADINGS, Block, Element, read_page
 from tickerloom.llm.text_arrays import text_chunks
 
 THRESHOLD = 0.5
 
 _CHUNK_BYTES = 4 << 20
 _TITLE_WEIGHT = 3.0
+_HEADING_WEIGHT = 0.25
+_SECTION_WEIGHT = 1.5
 _LANDMARK_WEIGHTS = {"main": 3.0, "article": 10.0}
 _MAX_LINK_SHARE = 0.7
+# About the score of one long sentence. Less than that overrules no name, even on a page that has nothing else.
+_OVERRULING_SCORE = 16.0
+# Tables, code, figures and quotations belong to an article although they don't read like it.
+_EXHIBITS = frozenset("table pre figure blockquote dl".split())
 
 
 class _Place(NamedTuple):
-    """An element's numbered tag `path`, the `area` of the page that it lies in, and the weight of that area."""
+    """An element's numbered tag `path`, the `area` of the page that it lies in, and the weight of that area.
+
+    `suspect` is the nearest element with the name of furniture, and `box` the nearest named one inside an article.
+    """
 
     path: int
     area: Element
     weight: float
+    suspect: Element | None = None
+    box: Element | None = None
+
+
+class _Path(NamedTuple):
+    """The `blocks` of a tag path, where the first lies, the `fused` ratios, and those `weighted` by that place."""
+
+    blocks: list[Block]
+    place: _Place
+    fused: float
+    weighted: float
+
+    @property
+    def is_heading(self) -> bool:
+        return self.blocks[0].element.tag in HEADINGS
 
 
 def _wrappers(elements: list[Element]) -> set[Element]:
@@ -49,25 +74,33 @@ def _listed_articles(elements: list[Element]) -> set[Element]:
 
 
 def _places(elements: list[Element]) -> dict[Element, _Place]:
-    """Furniture weighs nothing, unless it wraps the page, or holds the article's title, or a title and most text."""
+    """Furniture weighs nothing, unless it wraps the page, heads an article, or holds a title and most text."""
     root, numbers = elements[0], {}
     places, headed = {root: _Place(0, root, 1.0)}, {element.parent for element in elements if element.tag == "h1"}
     wrappers, listed = _wrappers(elements), _listed_articles(elements)
     for element in elements[1:]:
-        path, area, weight = places[element.parent]
+        path, area, weight, suspect, box = places[element.parent]
         # Articles and nameless boxes differ only by their position, unless they are the parts under one title.
         is_nameless_box = element.is_area and not element.names and element.tag != "section"
         is_part = area is not root and element.parent in headed
         by_position = element.landmark == "article" or is_nameless_box and not is_part
         path = numbers.setdefault(element if by_position else (path, element.tag, element.names), len(numbers) + 1)
         is_of_article = element.landmark or area.landmark or 2 * element.chars > root.chars
-        if element.furniture and element not in wrappers and not (element.has_title and is_of_article):
+        is_own = element in wrappers or element.has_title and is_of_article
+        heads_article = element.tag == "header" and element.has_heading and area.landmark == "article"
+        if element.furniture and not is_own and not heads_article:
             weight = 0.0
         if weight and element.landmark and element not in listed:
             weight = max(weight, _LANDMARK_WEIGHTS[element.landmark])
+        if element.prior < 1 and not is_own and (suspect is None or element.prior <= suspect.prior):
+            suspect = element
+        if element.tag in _EXHIBITS or element.has_title:
+            box = None
+        elif area.landmark == "article" and element.tag in ("div", "section") and element.names:
+            box = element
         if element.landmark or element.is_area and area.landmark != "article":
             area = element
-        places[element] = _Place(path, area, weight)
+        places[element] = _Place(path, area, weight, suspect, box)
     return places
 
 
@@ -75,16 +108,6 @@ def _is_navigation(blocks: list[Block]) -> bool:
     return sum(block.link_chars for block in blocks) > _MAX_LINK_SHARE * sum(len(block.text) for block in blocks)
 
 
-def _candidate_paths(blocks: list[Block], places: dict[Element, _Place]) -> list[list[Block]]:
-    """The blocks of each path that is neither furniture nor mostly links. A title may be a link."""
-    by_path = defaultdict(list)
-    for block in blocks:
-        path, _, weight = places[block.element]
-        if weight and not (block.element.tag in ("div", "body") and _is_navigation([block])):
-            by_path[path].append(block)
-    return [members for members in by_path.values() if members[0].element.tag == "h1" or not _is_navigation(members)]
-
-
 def _fused_score(blocks: list[Block], areas: int) -> float:
     """The geometric mean of four ratios of a path: its text and its punctuation, each per area and per block."""
     text = sum(len(block.text) - block.link_chars for block in blocks)
@@ -94,34 +117,104 @@ def _fused_score(blocks: list[Block], areas: int) -> float:
     return math.prod(ratios) ** (1 / len(ratios))
 
 
+def _scored_paths(blocks: list[Block], places: dict[Element, _Place]) -> list[_Path]:
+    """Each path that is neither declared furniture nor mostly links. A title may be a link."""
+    by_path, paths = defaultdict(list), []
+    for block in blocks:
+        place = places[block.element]
+        if place.weight and not (block.element.tag in ("div", "body") and _is_navigation([block])):
+            by_path[place.path].append(block)
+    for members in by_path.values():
+        tag, place = members[0].element.tag, places[members[0].element]
+        if tag == "h1" or not _is_navigation(members):
+            area, holders = place.area, {places[block.element].box or places[block.element].area for block in members}
+            titled = area.parent and (area.has_title or area.parent.parent and area.parent.has_title)
+            weight = place.weight * (_TITLE_WEIGHT if titled else 1) * (_HEADING_WEIGHT if tag in HEADINGS else 1)
+            fused = _fused_score(members, len(holders))
+            paths.append(_Path(members, place, fused, fused * weight))
+    return paths
+
+
+def _priors(paths: list[_Path], places: dict[Element, _Place]) -> list[float]:
+    """What names leave of each path's score. If a path is the page's best in spite of them, they were wrong."""
+    cleared = set()
+
+    def prior(path: _Path) -> float:
+        suspect = path.place.suspect
+        return suspect.prior if suspect and suspect.names not in cleared else 1.0
+
+    best = max(paths, key=lambda path: path.weighted * prior(path))
+    if suspect := best.place.suspect:
+        # Where the page marks its article, any text there will do, and text elsewhere must be far stronger.
+        marked = max(place.weight for place in places.values())
+        strength = best.fused * (_SECTION_WEIGHT if suspect.has_heading else 1)
+        is_in_marked = marked > 1 and best.place.weight == marked
+        if not is_in_marked and strength < _OVERRULING_SCORE * marked:
+            return [float(not path.place.suspect) for path in paths]
+    while suspect:
+        cleared.add(suspect.names)
+        suspect = places[suspect.parent].suspect
+    return list(map(prior, paths))
+
+
+def _likenesses(paths: list[_Path], priors: list[float], places: dict[Element, _Place]) -> dict[Element, float]:
+    """How far each named box in an article reads like that article's best path, up to 1.
+
+    A single box is compared block for block, so it may be short. Boxes that repeat, as reader comments do, are each
+    compared with the whole. A box that holds others is as good as the best of them.
+    """
+    bodies = [(path, prior) for path, prior in zip(paths, priors) if not path.is_heading]
+    best = {path.place.area: path for path, _ in sorted(bodies, key=lambda body: body[0].fused * body[1])}
+    typical = {area: _fused_score(path.blocks, len(path.blocks)) for area, path in best.items()}
+    likeness: dict[Element, float] = defaultdict(float)
+    for path in (path for path in paths if path.place.box):
+        boxes, area = {places[block.element].box for block in path.blocks} - {None}, path.place.area
+        if path.is_heading:
+            share = float(len(path.blocks[0].text) == path.place.box.chars)
+        elif len(boxes) > 1 and not path.place.box.has_heading:
+            share = path.fused / best[area].fused
+        else:
+            weight = _SECTION_WEIGHT if path.place.box.has_heading else 1
+            share = weight * _fused_score(path.blocks, len(path.blocks)) / typical[area]
+        for box in boxes:
+            while box and likeness[box] < min(share, 1):
+                likeness[box], box = min(share, 1), None if path.is_heading else places[box.parent].box
+    return likeness
+
+
 def _smoothed_scores(blocks: list[Block], places: dict[Element, _Place]) -> dict[Block, float]:
     """The score of each candidate block, smoothed along the tree and then along the page.
 
     A path takes the best score in its kind of area, which lifts an article's headings, lists and quotations. A block
-    that interrupts an area takes that area's score, which lifts its tables, and a title takes the next block's.
+    that interrupts an area takes that area's score, which lifts its tables, and a title takes the next block's. A
+    block then keeps only as much of that as the names and the box around it allow.
     """
-    paths = _candidate_paths(blocks, places)
-    area_scores: dict[int, float] = defaultdict(float)
-    for members in paths:
-        path, area, weight = places[members[0].element]
-        titled = area.parent and (area.has_title or area.parent.parent and area.parent.has_title)
-        score = _fused_score(members, len({places[block.element].area for block in members}))
-        for kind in (path, places[area].path):
-            area_scores[kind] = max(area_scores[kind], score * weight * (_TITLE_WEIGHT if titled else 1))
+    paths = _scored_paths(blocks, places)
+    if not paths:
+        return {}
+    priors = _priors(paths, places)
+    likeness, area_scores, shares = _likenesses(paths, priors, places), defaultdict(float), {}
+    for path, prior in zip(paths, priors):
+        own, area = path.place.path, places[path.place.area]
+        area_scores[own] = max(area_scores[own], path.weighted)
+        lent = path.weighted * (1 if area.suspect is path.place.suspect else prior)
+        area_scores[area.path] = max(area_scores[area.path], lent)
+        for block in path.blocks:
+            shares[block] = prior * (likeness[box] if (box := places[block.element].box) else 1)
 
     def scored_with(element: Element) -> Element:
         # A named box with nothing but text, such as a notice, must earn its own score unless it is in an article.
         area = places[element].area
         return element if element.tag == "div" and element.names and area.landmark != "article" else area
 
-    areas = {block: scored_with(block.element) for members in paths for block in members}
+    areas = {block: scored_with(block.element) for block, share in shares.items() if share}
     last_blocks = {areas[block]: block for block in blocks if block in areas}
     scores, unfinished = {}, [(None, 0.0)]
     for block in filter(areas.__contains__, blocks):
         area = areas[block]
         if unfinished[-1][0] is not area:
             unfinished.append((area, max(unfinished[-1][1], area_scores[places[area].path])))
-        scores[block] = unfinished.pop()[1] if block is last_blocks[area] else unfinished[-1][1]
+        scores[block] = shares[block] * (unfinished.pop() if block is last_blocks[area] else unfinished[-1])[1]
     for block, following in pairwise(blocks):
         starts_other_title = following.element.tag == "h1" and following.element is not block.element
         if block.element.tag == "h1" and block in scores and not starts_other_title:
@@ -142,7 +235,8 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
     Pages are read where they lie, with no shuffle, in time that is linear in their length however broken the markup
     is. Null html, or a page with nothing but furniture, gives an empty text. Rows are independent, so repeated ones
-    repeat. Other columns pass through, but an existing `text` is replaced. Bytes that aren't UTF-8 become U+FFFD.
+    repeat and an empty table stays empty. Other columns pass through, but an existing `text` is replaced. Bytes that
+    aren't UTF-8 become U+FFFD.
     """
     pages = pages.drop("text").withColumn("html", F.make_valid_utf8("html"))
 
