@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import re
 import textwrap
+import time
 from itertools import combinations
 
 import pytest
@@ -125,11 +126,43 @@ def test_neighbouring_notices_look_alikes_and_awkward_rows(spark):
 
 
 def test_tags_in_source_files_name_their_licence(spark):
-    tags = {"MIT": ["MIT"], "GPL-2.0-only": ["GPL-2.0"], "BSD-3-Clause": ["BSD-3-Clause"], "EPL-2.0": []}
+    tags = {
+        **{identifier.upper(): [identifier] for identifier, _ in standard_templates() if "Ref" not in identifier},
+        "GPL-2.0-only": ["GPL-2.0"],
+        "LGPL-2.0-only": ["LGPL-2.0"],
+        "EPL-2.0-->": ["EPL-2.0"],
+        "MIT-0": ["MIT-0"],
+        "MIT OR Apache-2.0 */": ["Apache-2.0", "MIT"],
+        "((GPL-2.0+ WITH Linux-syscall-note) OR BSD-3-Clause) AND ISC": ["BSD-3-Clause", "GPL-2.0", "ISC"],
+        "": [],
+    }
     rows = [(number, f"// SPDX-License-Identifier: {tag}\nint main() {{}}") for number, tag in enumerate(tags)]
     assert_rows(scan_licenses(documents(spark, rows)).drop("matches"), list(enumerate(tags.values())))
 
 
+def test_a_version_without_a_template_gives_the_family_and_never_another_version(spark):
+    notices = {
+        "licensed under the GNU General Public License, version 1": ["GPL"],
+        "under the terms of the GNU Lesser General Public License, version 2.": ["LGPL"],
+        "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 2.5 License": ["CC-BY-NC-SA"],
+        "Licensed under CC BY-NC 2.0": ["CC-BY-NC"],
+        "Licensed under the Apache License, Version 1.1": ["Apache"],
+        full_text("GPL-3.0").replace("version 3", "version 1"): ["GPL"],
+    }
+    assert_rows(scan_licenses(documents(spark, enumerate(notices))).drop("matches"), enumerate(notices.values()))
+
+
+def test_a_long_list_of_notices_takes_time_in_proportion(spark):
+    def seconds(lines: int) -> float:
+        text = "".join(f"package{line}: Released under the MIT License.\n" for line in range(lines))
+        scanned = scan_licenses(documents(spark, [(1, text)]), [("MIT", NOTICES["MIT"])])
+        started = time.perf_counter()
+        assert_rows(scanned.selectExpr("size(matches)"), [(lines,)])
+        return time.perf_counter() - started
+
+    assert 8 * seconds(8_000) > seconds(32_000)
+
+
 def test_the_query_finds_exactly_the_planted_notices(spark, small_market):
     expected = [
         (doc_id, sorted(name for name, notice in NOTICES.items() if " ".join(normalised(notice)) in words))

@@ -13,10 +13,12 @@ _CREATIVE_COMMONS_KINDS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-N
 _NAMES = {
     "MIT": ("MIT License",),
     "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"),
+    "Apache": ("Apache License",),
     "BSD-2-Clause": ("BSD 2-Clause License", "Simplified BSD License"),
     "BSD-3-Clause": ("BSD 3-Clause License", "New BSD License"),
     "ISC": ("ISC License",),
     "MPL-2.0": ("Mozilla Public License, Version 2.0", "Mozilla Public License, v. 2.0"),
+    "MPL": ("Mozilla Public License",),
     "CC0-1.0": ("CC0 1.0",),
 }
 
@@ -86,19 +88,22 @@ _TEXTS = {
 
 
 def standard_templates() -> list[tuple[str, str]]:
-    """Pairs of a licence's identifier and one of its wordings: its text, its SPDX tag or a one-line notice."""
+    """Pairs of a licence's identifier and one of its wordings: its text or a one-line notice.
+
+    A notice that names no version stands under the family, such as GPL or CC-BY-NC.
+    """
     templates = list(_TEXTS.items())
     names = [(identifier, name) for identifier, spellings in _NAMES.items() for name in spellings]
     for family, (adjective, versions) in _GNU_FAMILIES.items():
+        name = f"GNU {adjective} General Public License"
+        names += [(family, name), (family, f"GNU {family}")]
         for version in versions:
-            identifier, name = f"{family}-{version:.1f}", f"GNU {adjective} General Public License"
+            identifier = f"{family}-{version:.1f}"
             templates.append((identifier, _GNU_HEADER.format(name=name, version=version)))
             names += [(identifier, f"{name}, version {version}"), (identifier, f"GNU {family} v{version}")]
     for kind in _CREATIVE_COMMONS_KINDS:
         spelled_out = "-".join(_CREATIVE_COMMONS_TERMS[term] for term in kind.split("-"))
-        for version in ("3.0", "4.0"):
-            identifier = f"CC-{kind}-{version}"
+        for version in ("", "3.0", "4.0"):
+            identifier = f"CC-{kind}-{version}".removesuffix("-")
             names += [(identifier, f"CC {kind} {version}"), (identifier, f"Creative Commons {spelled_out} {version}")]
-    listed = sorted({identifier for identifier, _ in templates + names if not identifier.startswith("LicenseRef-")})
-    templates += [(identifier, f"SPDX-License-Identifier: {identifier}") for identifier in listed]
     return templates + [(identifier, f"{lead_in} {name}") for identifier, name in names for lead_in in _LEAD_INS]

@@ -7,6 +7,7 @@ follow each other than any match could hold. All of it is one Spark expression p
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,15 @@ from tickerloom.llm.license_templates import standard_templates
 
 _ARTICLES = ("a", "an", "the")
 _MATCH = "struct<start: int, end: int, license: string, dice: double>"
+_RANKED = f"array<struct<rank: double, match: {_MATCH}>>"
+_TEMPLATES = "array<struct<license: string, family: string, grams: array<long>, version: array<long>>>"
+_RUNS_PER_STEP = 16
+
+_VERSION_SUFFIX = re.compile(r"-\d+\.\d+$")
+# The first version number in a wording, with the word before it.
+_VERSION_WORDS = re.compile(r"\w+\W+v?\d+(?:\.\d+)?\b")
+_OPERAND = r"[a-z0-9][a-z0-9.+-]*+"
+_TAG = rf"(?i)SPDX-Licen[sc]e-Identifier:[ \t(]*+({_OPERAND}(?:[ \t)]++(?:OR|AND|WITH)[ \t(]++{_OPERAND})*+)"
 
 
 def word_bigrams(text: Column | str) -> Column:
@@ -37,11 +47,20 @@ def word_bigrams(text: Column | str) -> Column:
 
 
 def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[dict]:
-    """The templates that have a bigram, normalised by the same expression as the documents."""
-    rows = [{"license": identifier, "text": text} for identifier, text in templates]
-    grams = F.array_distinct(word_bigrams("text")).alias("grams")
-    prepared = constant_table(spark, rows, "license string, text string").select("license", grams).collect()
-    return [template.asDict() for template in prepared if template["grams"]]
+    """The templates that have a bigram, normalised by the same expression as the documents.
+
+    Each has its licence's `family`, and the bigrams that state its `version`, if it has one.
+    """
+
+    def described(identifier: str, text: str) -> dict:
+        family, stated = _VERSION_SUFFIX.sub("", identifier), _VERSION_WORDS.search(text)
+        version = stated[0] if stated and family != identifier else ""
+        return {"license": identifier, "family": family, "grams": text, "version": version}
+
+    rows = [described(*template) for template in templates]
+    worded = constant_table(spark, rows, "license string, family string, grams string, version string")
+    prepared = worded.withColumns({name: F.array_distinct(word_bigrams(name)) for name in ("grams", "version")})
+    return [template.asDict() for template in prepared.collect() if template["grams"]]
 
 
 def _between(grams: Column, start: Column, end: Column) -> Column:
@@ -121,11 +140,11 @@ def _matching_windows(passage: Column, template: Column, threshold: float) -> Co
         return _dice(size, size + F.size(window["grams"]) - window["shared"], template) >= threshold
 
     def ranked(window: Column) -> Column:
-        dice = score(window)
+        dice, has_version = score(window), F.size(F.array_except(template["version"], window["grams"])) == 0
         match = F.struct(
             (passage["start"] + window["start"]).alias("start"),
             (passage["start"] + window["end"] + 1).alias("end"),
-            template["license"].alias("license"),
+            F.when(has_version, template["license"]).otherwise(template["family"]).alias("license"),
             dice.alias("dice"),
         )
         return F.struct((-window["shared"] * dice * dice).alias("rank"), match.alias("match"))
@@ -144,16 +163,27 @@ def _matching_windows(passage: Column, template: Column, threshold: float) -> Co
         opened = window_of(run["start"], run["start"], F.array().cast("array<long>"), F.lit(0), F.lit(False))
         return bind(F.transform(F.concat(state["open"], F.array(opened)), lambda old: extended(old, run["end"])), sift)
 
+    def take_runs(state: Column, runs: Column) -> Column:
+        # Each step gathers its matches apart, so that those found earlier aren't copied along with every run.
+        def joined(step: Column) -> Column:
+            return state_of(step["open"], F.concat(state["found"], F.array(step["found"])))
+
+        return F.aggregate(runs, state_of(state["open"], F.array().cast(_RANKED)), take_run, joined)
+
+    def in_steps(runs: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(runs), F.lit(1)), F.lit(_RUNS_PER_STEP))
+        return F.transform(firsts, lambda first: F.slice(runs, first, _RUNS_PER_STEP))
+
     nothing = state_of(
         F.array().cast("array<struct<start: int, end: int, grams: array<long>, shared: int, gained: boolean>>"),
-        F.array().cast(f"array<struct<rank: double, match: {_MATCH}>>"),
+        F.array().cast(f"array<{_RANKED}>"),
     )
-    runs = _stretches(grams, lambda gram: F.array_contains(template["grams"], gram), 0)
-    return F.aggregate(runs, nothing, take_run)["found"]
+    steps = bind(_stretches(grams, lambda gram: F.array_contains(template["grams"], gram), 0), in_steps)
+    return F.flatten(F.aggregate(steps, nothing, take_runs)["found"])
 
 
 def _matches_in(passage: Column, templates: Column, threshold: float) -> Column:
-    """The parts of the passage that resemble a template, the one that explains most of it first."""
+    """The `rank` and `match` of the parts that resemble a template. The lowest rank explains most."""
 
     def within_bound(size: Column, template: Column) -> Column:
         # Even if all of `size` bigrams were shared, a larger template than this would miss the threshold.
@@ -164,7 +194,30 @@ def _matches_in(passage: Column, templates: Column, threshold: float) -> Column:
         return F.filter(small_enough, lambda template: within_bound(_shared(distinct, template), template))
 
     found = F.transform(candidates(passage["known"]), lambda template: _matching_windows(passage, template, threshold))
-    return F.sort_array(F.flatten(found))["match"]
+    return F.flatten(found)
+
+
+def _contests(ranked: Column) -> Column:
+    """The matches in groups that overlap no other group, each with its best first.
+
+    With starts and ends sorted separately, all earlier matches are over if a start has reached the end before it.
+    """
+
+    def grouped(by_start: Column, ends: Column) -> Column:
+        cuts = F.transform(by_start, lambda entry, at: F.when(entry["start"] >= F.get(ends, at - 1), at))
+
+        def group(first: Column, end: Column) -> Column:
+            return F.sort_array(_between(by_start, first, F.coalesce(end, F.size(by_start)))["ranked"])["match"]
+
+        return bind(F.array_compact(cuts), lambda found: F.zip_with(F.array_prepend(found, 0), found, group))
+
+    def with_start(entry: Column) -> Column:
+        return F.struct(entry["match"]["start"].alias("start"), entry.alias("ranked"))
+
+    def with_ends(by_start: Column) -> Column:
+        return bind(F.sort_array(by_start["ranked"]["match"]["end"]), lambda ends: grouped(by_start, ends))
+
+    return bind(F.sort_array(F.transform(ranked, with_start)), with_ends)
 
 
 def _without_rivals(ranked: Column) -> Column:
@@ -181,6 +234,16 @@ def _without_rivals(ranked: Column) -> Column:
     return F.sort_array(F.aggregate(ranked, F.array().cast(f"array<{_MATCH}>"), keep_if_free))
 
 
+def _declared(text: Column, identifiers: set[str]) -> Column:
+    """Every licence in the expressions of a text's SPDX tags. Known `identifiers` get their usual spelling."""
+    tags = F.array_join(F.regexp_extract_all(text, F.lit(_TAG), 1), " OR ")
+    operands = F.regexp_extract_all(tags, F.lit(rf"(?i)(?:^|[ \t)](?:OR|AND)[ \t(]++)({_OPERAND})"), 1)
+    trimmed = F.transform(operands, lambda name: F.rtrim(name, F.lit(".+-")))
+    names = F.transform(trimmed, lambda name: F.regexp_replace(name, "(?i)-(only|or-later)$", ""))
+    spellings = constant({name.upper(): name for name in identifiers}, "map<string, string>")
+    return F.transform(names, lambda name: F.coalesce(F.try_element_at(spellings, F.upper(name)), name))
+
+
 def scan_licenses(
     docs: DataFrame, templates: Sequence[tuple[str, str]] | None = None, threshold: float = 0.85
 ) -> DataFrame:
@@ -190,14 +253,19 @@ def scan_licenses(
     words `start` to `end`, the `license` and the `dice` coefficient, which is at least `threshold`. Where templates
     compete for the same words, the one that explains most of them stays; a tie goes to the first identifier.
 
-    Null and empty texts have no matches. Every row is scanned on its own, whatever its id, and other columns are
-    ignored.
+    A match that doesn't state its template's version gives only the family, such as GPL. An SPDX tag resembles
+    nothing but declares its licences: all of them are listed, known or not, without a match.
+
+    Null and empty texts have no matches, and a very long one takes time in proportion. Every row is scanned on its
+    own, whatever its id, so an empty table gives no rows. Other columns are ignored.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     prepared = _prepare(docs.sparkSession, standard_templates() if templates is None else templates)
-    catalogue = constant(prepared, "array<struct<license: string, grams: array<long>>>")
+    catalogue = constant(prepared, _TEMPLATES)
     passages = bind(word_bigrams("text"), lambda bigrams: _passages(bigrams, prepared, threshold))
-    matches = F.transform(passages, lambda passage: _without_rivals(_matches_in(passage, catalogue, threshold)))
-    scanned = docs.select("doc_id", F.explode_outer(F.array(F.flatten(matches))).alias("matches"))
-    return scanned.select("doc_id", F.sort_array(F.array_distinct("matches.license")).alias("licenses"), "matches")
+    contests = F.flatten(F.transform(passages, lambda passage: _contests(_matches_in(passage, catalogue, threshold))))
+    declared = _declared(or_empty("text"), {template["license"] for template in prepared}).alias("declared")
+    matches = F.explode_outer(F.array(F.flatten(F.transform(contests, _without_rivals)))).alias("matches")
+    licenses = F.sort_array(F.array_union("matches.license", "declared")).alias("licenses")
+    return docs.select("doc_id", declared, matches).select("doc_id", licenses, "matches")
