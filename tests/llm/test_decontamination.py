@@ -3,6 +3,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import defaultdict
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +72,16 @@ def test_the_report_equals_a_plain_search(spark, monkeypatch, width, slop, broad
     assert_rows(contamination_report(index, matches), report_by_brute_force(docs, items, width, slop))
 
 
+def test_postings_are_gathered_once_however_many_blocks_the_benchmark_has(spark):
+    index = build_positional_index(documents(spark, [(number, prose(number, 200)) for number in range(40)]), 10_000)
+    items = frame(spark, ITEMS, [(number, prose(number, 50)) for number in range(30, 110)]).coalesce(1)
+    with mock.patch.object(decontamination, "_bundled", wraps=decontamination._bundled) as bundled:
+        matches = find_matches(index, items, block_bytes=2_000)
+    postings, blocks = (call.args[0] for call in bundled.call_args_list)
+    assert blocks.select("segment").distinct().count() > 8 and postings.count() < index.count()
+    assert_rows(matches, [(number, number, 0, 50, True) for number in range(30, 40)])
+
+
 def test_matches_give_their_words_and_tell_phrases_from_proximity(spark):
     docs = [(1, "x a b c d x"), (2, "a x b c"), (3, "a x x b c"), (4, "c b a"), (5, "x a b"), (6, "c x")]
     index = build_positional_index(documents(spark, docs, partitions=1))

@@ -108,7 +108,7 @@ def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
         pack_pieces(frame(spark, PIECES, [(1, 0, 3), (2, 0, length)]), 12)
 
 
-FRAGMENTS = [*" \t\n\x0b\x0c\r\x1c\x85\xa0\u2003", *"'s\u03a3\u0130e\u0301\u1100\u1161 1.\x00", "<|endoftext|>", "'ll"]
+FRAGMENTS = [*" \t\n\x0b\x0c\r\x1c\x85\xa0\u2003's\u03a3\u0130e\u0301\u1100\u1161 1.\x00", "<|endoftext|>", "'ll"]
 
 
 @settings(deadline=None)

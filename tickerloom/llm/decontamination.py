@@ -7,16 +7,19 @@ Words are the runs of ASCII letters, digits and characters beyond ASCII, with A-
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerloom.llm.expressions import constant_table
 from tickerloom.llm.frames import join_null_safe, sparse_join
 from tickerloom.llm.postings import index_segments, pack_postings, split_directory, unpack_postings
-from tickerloom.llm.text_arrays import LETTERS_AND_DIGITS, find_words, offsets_of, ranges, slices_within
-from tickerloom.session import checkpoint, materialize
+from tickerloom.llm.text_arrays import LETTERS_AND_DIGITS, find_words, in_groups, offsets_of, ranges, slices_within
+from tickerloom.session import broadcast_if_small, checkpoint, materialize
 
 SEGMENT_BYTES = 4 << 20
 TEST_BLOCK_BYTES = 1 << 20
@@ -104,13 +107,14 @@ def _merge_overlaps(group: np.ndarray, start: np.ndarray, end: np.ndarray) -> np
     return np.stack([starts[opens] >> 32, starts[opens] & _LOW_BITS, reach[np.roll(opens, -1)] & _LOW_BITS])
 
 
-def _match_segment(shared_terms: pa.Table, window_words: int, slop: int) -> pa.Table:
+def _match_segment(segment: pa.Table, block: pa.Table, window_words: int, slop: int) -> pa.RecordBatch:
     """The matches between one segment and one block of test items, from the postings of the terms they share."""
-    directory, terms = split_directory(shared_terms)
-    doc_firsts, item_firsts = unpack_postings(directory["postings"])[0], unpack_postings(directory["test_postings"])[0]
-    lists = _PostingLists(terms["postings"])
+    (directory, terms), (test_directory, test_terms) = split_directory(segment), split_directory(block)
+    doc_firsts, item_firsts = (unpack_postings(side["postings"])[0] for side in (directory, test_directory))
+    places = pc.index_in(test_terms["term"], terms["term"].combine_chunks())
+    lists = _PostingLists(terms["postings"].take(places.drop_null()))
     spans = [np.empty((3, 0), np.int64)]
-    for rows in _test_windows(terms["test_postings"], item_firsts, window_words):
+    for rows in _test_windows(test_terms["postings"].filter(places.is_valid()), item_firsts, window_words):
         items, windows = rows[:, 0], rows[:, 1:]
         for step in slices_within(lists.counts[windows].min(axis=1) * (slop + 1), _CANDIDATES_PER_STEP):
             row, start, end = lists.occurrences(windows[step], slop)
@@ -119,10 +123,10 @@ def _match_segment(shared_terms: pa.Table, window_words: int, slop: int) -> pa.T
             spans.append(_merge_overlaps(item_and_kind[in_one_text], start[in_one_text], end[in_one_text]))
     item_and_kind, start, end = _merge_overlaps(*np.hstack(spans))
     doc = np.searchsorted(doc_firsts, start, "right") - 1
-    return pa.table(
+    return pa.RecordBatch.from_pydict(
         {
             "doc_id": directory["ids"][0].values.take(doc),
-            "item_id": directory["test_ids"][0].values.take(item_and_kind // 2),
+            "item_id": test_directory["ids"][0].values.take(item_and_kind // 2),
             "start": start - doc_firsts[doc],
             "end": end - doc_firsts[doc],
             "exact": item_and_kind % 2 == 1,
@@ -130,6 +134,17 @@ def _match_segment(shared_terms: pa.Table, window_words: int, slop: int) -> pa.T
     )
 
 
+def _bundled(index: DataFrame) -> DataFrame:
+    """A stored row per segment, which holds all its index rows in Arrow's format."""
+
+    def bundle(segment: pa.Table) -> pa.Table:
+        with pa.ipc.new_stream(sink := pa.BufferOutputStream(), segment.schema) as stream:
+            stream.write_table(segment.combine_chunks())
+        return pa.table({"bundle": [sink.getvalue().to_pybytes()]})
+
+    return checkpoint(index.groupBy("segment").applyInArrow(bundle, "bundle binary"))
+
+
 def find_matches(
     index: DataFrame, items: DataFrame, window_words: int = 10, slop: int = 0, block_bytes: int = TEST_BLOCK_BYTES
 ) -> DataFrame:
@@ -139,25 +154,35 @@ def find_matches(
     has none. A window matches exactly as a phrase, or by proximity if its words occur in order with 1 to `slop`
     others among them. Overlapping matches of one item and kind are merged. Repeated rows repeat their matches.
 
-    Items are indexed like documents, in blocks of `block_bytes`, and the two indexes are joined on the term. So only
-    the postings of test terms are shuffled, and a task holds one segment and one block at a time.
+    Items are indexed like documents, in blocks of `block_bytes`. The postings of their terms are shuffled once,
+    however large the benchmark is, to gather each segment's. The blocks then travel to the segments, at most
+    `MAX_BROADCAST_BYTES` at a time. An empty table on either side gives no matches.
     """
     if window_words < 1 or slop < 0:
         raise ValueError("A window needs at least one word, and the slop cannot be negative.")
-    tests = materialize(index_segments(items.select("item_id", "text"), _invert_words, "string", block_bytes))
-    row_bytes = 64 + F.octet_length("term") + F.octet_length("postings") + F.length(F.to_json(F.struct("ids")))
-    is_small = (tests.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    tests = checkpoint(index_segments(items.select("item_id", "text"), _invert_words, "string", block_bytes))
+    terms = tests.select("term").distinct()
+    segments = _bundled(index.join(broadcast_if_small(terms, terms.count()), "term", "left_semi"))
     doc_type, item_type = (side.schema["ids"].dataType.elementType.simpleString() for side in (index, tests))
-    tests = tests.toDF("block", "term", "test_postings", "test_ids")
-    return (
-        index.join(F.broadcast(tests) if is_small else tests, "term")
-        .drop("term")
-        .groupBy("segment", "block")
-        .applyInArrow(
-            lambda shared_terms: _match_segment(shared_terms, window_words, slop),
-            f"doc_id {doc_type}, item_id {item_type}, start long, end long, exact boolean",
-        )
-    )
+    schema = f"doc_id {doc_type}, item_id {item_type}, start long, end long, exact boolean"
+
+    def search(bundles: list[bytes]) -> DataFrame:
+        def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for bundle in (bundle for batch in batches for bundle in batch["bundle"]):
+                segment = pa.ipc.open_stream(bundle.as_py()).read_all()
+                for block in shared.value:
+                    yield _match_segment(segment, pa.ipc.open_stream(block).read_all(), window_words, slop)
+
+        shared = index.sparkSession.sparkContext.broadcast(bundles)
+        matches = checkpoint(segments.mapInArrow(match, schema))
+        shared.destroy()
+        return matches
+
+    stored = _bundled(tests)
+    parts = (stored.agg(F.sum(F.length("bundle"))).first()[0] or 0) // max(MAX_BROADCAST_BYTES, block_bytes) + 1
+    blocks = (bytes(bundle) for (bundle,) in stored.repartition(parts).toLocalIterator())
+    nothing = constant_table(index.sparkSession, [], schema)
+    return reduce(DataFrame.union, map(search, in_groups(blocks, len, MAX_BROADCAST_BYTES)), nothing)
 
 
 def _word_counts(index: DataFrame) -> DataFrame:

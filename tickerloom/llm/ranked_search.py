@@ -11,9 +11,9 @@ of even the commonest term, and searching moves the queries to the segments, nev
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from functools import reduce
-from typing import NamedTuple, TypeVar
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickerloom.llm.k2_treap import LEVEL_FIELDS, K2Treap, compress
-from tickerloom.llm.text_arrays import LETTERS_AND_DIGITS, find_words, offsets_of, text_chunks
+from tickerloom.llm.text_arrays import LETTERS_AND_DIGITS, find_words, in_groups, offsets_of, text_chunks
 from tickerloom.operators.top_rows import first_rows
 from tickerloom.session import broadcast_if_small, checkpoint, materialize
 
@@ -33,8 +33,6 @@ _CHUNK_BYTES = 1 << 20
 # What a document or a query term is taken to cost besides its text, so that tiny ones fill a segment or block too.
 _ENTRY_BYTES = 32
 
-T = TypeVar("T")
-
 
 class Bm25(NamedTuple):
     """How soon repeats of a term stop counting, in tenths, and how far a document's length counts, in percent."""
@@ -43,19 +41,6 @@ class Bm25(NamedTuple):
     b: int = 90
 
 
-def _in_groups(values: Iterable[T], size: Callable[[T], int], budget: int) -> Iterator[list[T]]:
-    """Consecutive values whose sizes add up to `budget` at most; a larger one is a group by itself."""
-    group, filled = [], 0
-    for value in values:
-        if group and filled + size(value) > budget:
-            yield group
-            group, filled = [], 0
-        group.append(value)
-        filled += size(value)
-    if group:
-        yield group
-
-
 def _terms(texts: pa.Array) -> pa.LargeListArray:
     """Each text's terms as bytes, repeats included."""
     words = find_words(texts, LETTERS_AND_DIGITS)
@@ -113,7 +98,7 @@ def build_search_index(docs: DataFrame, bm25: Bm25 = Bm25(), segment_bytes: int
 
     def index_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = text_chunks(batches, min(_CHUNK_BYTES, segment_bytes))
-        for group in _in_groups(chunks, lambda chunk: chunk["text"].nbytes + _ENTRY_BYTES * len(chunk), segment_bytes):
+        for group in in_groups(chunks, lambda chunk: chunk["text"].nbytes + _ENTRY_BYTES * len(chunk), segment_bytes):
             parts = (pa.table({"doc_id": chunk["doc_id"], "terms": _terms(chunk["text"])}) for chunk in group)
             segment = pa.concat_tables(parts)
             segment = segment.filter(pc.greater(pc.list_value_length(segment["terms"]), 0))
@@ -192,7 +177,7 @@ def search(index: DataFrame, items: DataFrame, limit: int = 10, block_bytes: int
         return sum(len(term) + _ENTRY_BYTES for term in query.term)
 
     queries = _weighted_queries(index, items)
-    blocks = _in_groups(queries.select("query", "terms.term", "terms.weight").toLocalIterator(), size, block_bytes)
+    blocks = in_groups(queries.select("query", "terms.term", "terms.weight").toLocalIterator(), size, block_bytes)
     nothing = index.limit(0).selectExpr("0L AS query", "doc_ids[0] AS doc_id", "0L AS score", "0 AS rank")
     best = reduce(DataFrame.unionByName, (_search_block(index, block, limit) for block in blocks), nothing)
     return best.join(queries, "query").select("item_id", "rank", "doc_id", "score")

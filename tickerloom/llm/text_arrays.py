@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 NOT_WHITE_SPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])
 LETTERS_AND_DIGITS = np.array([byte > 0x7F or bytes([byte]).isalnum() for byte in range(256)])
 
+T = TypeVar("T")
+
 
 class Words(NamedTuple):
     """The words of consecutive texts, as ranges of `data`. Text i has the words `firsts[i]` to `firsts[i + 1]`."""
@@ -50,6 +52,19 @@ def slices_within(sizes: np.ndarray, budget: int) -> Iterator[slice]:
         start = stop
 
 
+def in_groups(values: Iterable[T], size: Callable[[T], int], budget: int) -> Iterator[list[T]]:
+    """Like `slices_within`, for values that come one by one."""
+    group, filled = [], 0
+    for value in values:
+        if group and filled + size(value) > budget:
+            yield group
+            group, filled = [], 0
+        group.append(value)
+        filled += size(value)
+    if group:
+        yield group
+
+
 def text_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int, column: str = "text") -> Iterator[pa.RecordBatch]:
     """The batches, cut between rows so that working memory follows `max_bytes` or the longest text."""
     for batch in batches:
