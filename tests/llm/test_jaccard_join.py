@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from unittest import mock
 
 import pyarrow as pa
 import pytest
@@ -96,6 +97,27 @@ def test_a_large_group_of_near_copies_takes_a_few_pairs_per_member(spark, monkey
     assert sum(counted) < 10 * len(rows)
 
 
+def test_long_texts_from_one_template_are_told_apart_by_their_sketches_and_meet_once(spark):
+    rng = random.Random(5)
+    texts = [" ".join(f"w{at}-{rng.randrange(3) * (at % 10 == 0)}" for at in range(6_000)) for _ in range(400)]
+    texts += [edited(texts[number], 40, rng) for number in (7, 300)]
+    with (
+        mock.patch.object(jaccard_join, "_confirm", wraps=jaccard_join._confirm) as confirm,
+        mock.patch.object(jaccard_join, "_in_tiles", wraps=jaccard_join._in_tiles) as in_tiles,
+    ):
+        classes = similarity_classes(documents(spark, enumerate(texts), partitions=8), 3, 0.9)
+    assert_rows(classes.select("doc_id", "component_id"), enumerate([*range(400), 7, 300]))
+    assert sum(call.args[0].count() for call in confirm.call_args_list) < 0.02 * 400 * 399 / 2
+    assert jaccard_join._in_tiles(*in_tiles.call_args.args).count() == len(texts)
+
+
+def test_sets_whose_sketches_differ_in_length_still_link(spark):
+    lengths = [530, 545, 1_100, 1_130, 1_380]
+    rows = [(length, " ".join(f"w{at}" for at in range(length + 4))) for length in lengths]
+    expected = [(a, b, a / b) for a, b in combinations(lengths, 2) if a / b >= 0.8]
+    assert_rows(similar_pairs(documents(spark, rows)).pairs, expected)
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert_rows(similarity_classes(documents(spark, [])), [])
 

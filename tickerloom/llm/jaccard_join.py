@@ -9,6 +9,7 @@ which pairs need that count:
 3. Linked sets must share one of their rarest n-grams, so each set enters a list for each of those.
 4. Each set is paired with a central member of its lists, which joins a group of near copies with a pair per member.
 5. Members of a list that are still in different classes are paired if their sizes and parity sketches allow a link.
+   Sets that would meet on many lists meet once, in a tile, and a sketch is as long as its set's size calls for.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickerloom.llm.expressions import or_empty, wide_hash
+from tickerloom.llm.expressions import bind, or_empty, wide_hash
 from tickerloom.llm.frames import join_group_totals, sieve, sparse_join
 from tickerloom.llm.shingles import shingle_sets
 from tickerloom.llm.text_arrays import offsets_of, ranges, text_chunks
@@ -37,6 +38,8 @@ SLICE_ROWS = 256
 _TEXT_KEY = ["text_a", "text_b"]
 _CHUNK_BYTES = 1 << 20
 _PARITY_WORDS = 16
+# Bits of a fine sketch for each n-gram in which linked sets may differ. With fewer, differences cancel each other.
+_BITS_PER_DIFFERENCE = 8
 
 
 class SimilarPairs(NamedTuple):
@@ -83,8 +86,17 @@ def _unlinked_texts(texts: DataFrame, width: int, threshold: Fraction) -> DataFr
     )
 
 
-def _cut_into_segments(texts: DataFrame, width: int, fragments: int) -> DataFrame:
-    """Replace `text` by its set's `size`, its `segments`, and a `parity` bit for each of 1,024 classes of n-grams."""
+def _parity_sketches(grams: np.ndarray, owner: np.ndarray, words: np.ndarray) -> pa.Array:
+    """For each set, as many `words` (none or a power of two) with the parity of a class of n-grams in every bit."""
+    offsets, sketched = offsets_of(words), words[owner] > 0
+    parity, grams, owner = np.zeros(offsets[-1], np.int64), grams[sketched], owner[sketched]
+    np.bitwise_xor.at(parity, offsets[owner] + (grams >> 6 & words[owner] - 1), 1 << (grams & 63))
+    return pa.ListArray.from_arrays(offsets, parity)
+
+
+def _cut_into_segments(texts: DataFrame, width: int, threshold: Fraction, fragments: int) -> DataFrame:
+    """Replace `text` by its set's `size`, its `segments`, a `parity` sketch and, if it is large, a `fine` one."""
+    words_per_gram = float(2 * (1 - threshold) / (1 + threshold)) * _BITS_PER_DIFFERENCE / 64
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, _CHUNK_BYTES):
@@ -92,14 +104,14 @@ def _cut_into_segments(texts: DataFrame, width: int, fragments: int) -> DataFram
             owner, bounds = np.repeat(np.arange(len(chunk)), sizes), np.arange(len(chunk) + 1)
             fragment = ((grams >> 32) * fragments >> 32).view(np.int64)
             lengths = np.bincount(owner * fragments + fragment, minlength=len(chunk) * fragments)
-            grams, parity = grams.view(np.int64), np.zeros(len(chunk) * _PARITY_WORDS, np.int64)
-            np.bitwise_xor.at(parity, owner * _PARITY_WORDS + (grams >> 6) % _PARITY_WORDS, 1 << (grams & 63))
+            grams, words = grams.view(np.int64), 1 << np.frexp(sizes * words_per_gram + 1)[1].astype(np.int64)
+            sketch_words = np.full(len(chunk), _PARITY_WORDS), words * (words > _PARITY_WORDS)
             segments = pa.ListArray.from_arrays(offsets_of(lengths), grams)
             segments = pa.ListArray.from_arrays(bounds * fragments, segments)
-            added = [sizes, pa.ListArray.from_arrays(bounds * _PARITY_WORDS, parity), segments]
+            added = [sizes, *(_parity_sketches(grams, owner, words) for words in sketch_words), segments]
             yield pa.record_batch([*chunk.drop_columns("text").columns, *added], schema.names)
 
-    new_fields = StructType.fromDDL("size long, parity array<long>, segments array<array<long>>")
+    new_fields = StructType.fromDDL("size long, parity array<long>, fine array<long>, segments array<array<long>>")
     schema = StructType([*texts.drop("text").schema, *new_fields])
     return texts.mapInArrow(cut, schema)
 
@@ -186,25 +198,79 @@ def _open_entries(entries: DataFrame, leaders: DataFrame) -> DataFrame:
     )
 
 
+def _in_tiles(entries: DataFrame) -> DataFrame:
+    """Open entries that bring the same pairs together, with lists of much the same sets replaced by one tile.
+
+    A set's tile is named after the first set on any of its lists. A tile is made if it takes fewer comparisons than
+    its members' lists do, and a list is dropped if one tile holds all of it.
+    """
+    firsts = entries.groupBy("gram").agg(F.min("node").alias("tile"))
+    length, work = F.col("length").cast("double"), F.sum("work").alias("work")
+    members = materialize(
+        join_group_totals(entries.withColumn("work", F.when(F.col("outsider"), length)), firsts, "gram")
+        .groupBy("node", "size", "label")
+        .agg(F.min("tile").alias("tile"), F.max("reach").alias("reach"), work)
+    )
+    tiles = (
+        members.groupBy("tile", "label")
+        .agg(F.count("*").alias("length"), work)
+        .groupBy("tile")
+        .agg(F.sum("length").alias("length"), F.max(F.struct("length", "label")).alias("main"), work)
+        .where(F.col("work") > (length - F.col("main.length")) * length)
+    )
+    is_outsider = (F.col("label") != F.col("main.label")).alias("outsider")
+    tiled = join_group_totals(members.drop("work"), tiles, "tile")
+    tiled = materialize(tiled.select("tile", "node", "size", "reach", "label", "length", is_outsider))
+    spanning = (
+        entries.join(tiled.select("node", "tile"), "node", "left")
+        .groupBy("gram")
+        .agg(((F.count("tile") < F.count("*")) | (F.min("tile") < F.max("tile"))).alias("spans"))
+        .where("spans")
+    )
+    kept = join_group_totals(entries, spanning.drop("spans"), "gram")
+    return materialize(kept.unionByName(tiled.withColumnRenamed("tile", "gram")))
+
+
+def _differing_bits(one: Column, other: Column) -> Column:
+    """In how many bits two sketches differ, with the longer folded to the length of the shorter."""
+    words, nothing = F.least(F.size(one), F.size(other)), F.lit(0).cast("long")
+
+    def folded(both: Column) -> Column:
+        def word(first: Column) -> Column:
+            places = F.sequence(first, F.size(both) - 1, words)
+            return F.aggregate(places, nothing, lambda bits, at: bits.bitwiseXOR(both[at]))
+
+        return F.transform(F.sequence(F.lit(0), words - 1), word)
+
+    side_by_side = F.zip_with(one, other, lambda a, b: a.bitwiseXOR(b))
+    differences = F.when(F.size(one) == F.size(other), side_by_side).otherwise(bind(F.concat(one, other), folded))
+    count = F.aggregate(differences, nothing, lambda so_far, bits: so_far + F.bit_count(bits))
+    return F.when(words > 0, count).otherwise(nothing)
+
+
 def _remaining_pairs(entries: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each outsider with those members of its lists that no bound rules out. Long lists are met in slices.
 
     Every parity bit in which two sets differ needs an n-gram that only one of them has.
     """
     share, whole = threshold.as_integer_ratio()
-    sketched = entries.join(sets.select("node", "parity"), "node")
+    sketched = _in_tiles(entries).join(sets.select("node", "parity", "fine"), "node")
     slices = F.ceil(F.col("length") / SLICE_ROWS)
     members = sketched.select(
         "gram",
         F.pmod(F.xxhash64("node"), slices).alias("slice"),
-        F.struct("node", "size", "reach", "label", "outsider", "parity").alias("partner"),
+        F.struct("node", "size", "reach", "label", "outsider", "parity", "fine").alias("partner"),
     )
     outsiders = sketched.where("outsider").withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     differing = sum(F.expr(f"bigint(bit_count(parity[{at}] ^ partner.parity[{at}]))") for at in range(_PARITY_WORDS))
+    finely_differing = _differing_bits(F.col("fine"), F.col("partner.fine"))
+    may_differ = F.expr(f"{whole - share} * (size + partner.size) div {share + whole}")
     return (
         outsiders.join(members, ["gram", "slice"])
         .where(_may_join_classes() & (~F.col("partner.outsider") | (F.col("node") < F.col("partner.node"))))
-        .where((share + whole) * differing <= (whole - share) * (F.col("size") + F.col("partner.size")))
+        .where(differing <= may_differ)
+        # As a condition of the join, the loop over the fine sketches would keep Spark from compiling that.
+        .withColumn("near", F.explode(F.array_repeat(F.lit(True), (finely_differing <= may_differ).cast("int"))))
         .select(F.least("node", "partner.node").alias("node"), F.greatest("node", "partner.node").alias("other"))
         .distinct()
     )
@@ -251,7 +317,8 @@ def _prepare(docs: DataFrame, width: int, threshold: Fraction, fragments: int) -
     )
     unsettled = texts.where(F.isnull("size")).drop("size")
     fetched = sieve(keyed, unsettled, members.columns)[0].drop("doc_id").dropDuplicates(_TEXT_KEY)
-    return members, texts, materialize(_cut_into_segments(fetched.join(unsettled, _TEXT_KEY), width, fragments))
+    sets = _cut_into_segments(fetched.join(unsettled, _TEXT_KEY), width, threshold, fragments)
+    return members, texts, materialize(sets)
 
 
 def similarity_classes(
