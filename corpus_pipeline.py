@@ -1,6 +1,7 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
-Every stage takes the session, the documents that the stage before it kept, and the data folder.
+Every stage takes the session, the documents that the stage before it kept, and the data folder. It reads whole
+texts, passes other columns through, and gives an empty table for an empty one.
 """
 
 from __future__ import annotations
@@ -9,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.llm.decontamination import drop_contaminated
 from tickerloom.llm.jaccard_join import drop_near_duplicates
-from tickerloom.llm.mixing import repeat_documents
+from tickerloom.llm.mixing import MAX_PATTERNS, repeat_documents
 from tickerloom.llm.quality import drop_low_quality, learn_quality_rules
 from tickerloom.llm.queries import SHARDS, read_corpus_table, weighted_mix
-from tickerloom.llm.sharding import assign_shards
-from tickerloom.session import materialize
+from tickerloom.llm.sharding import assign_shards, write_shards
+from tickerloom.session import ScratchTable
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,9 +32,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
-def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def mix(spark: SparkSession, docs: DataFrame, sf_dir: str, max_patterns: int = MAX_PATTERNS) -> DataFrame:
     """Leave out or repeat documents until each source, null included, has its share. Copies keep their id."""
-    return repeat_documents(docs, weighted_mix(docs))
+    return repeat_documents(docs, weighted_mix(docs, max_patterns))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,9 +51,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to the shared folder and read back."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, shard_dir: str | None = None, max_patterns: int = MAX_PATTERNS) -> DataFrame:
+    """Apply all stages to the folder's documents, and write the shards to the new folder `shard_dir` if one is given.
+
+    Each result is written to the shared folder and read back, and is removed as soon as the next has been written.
+    `max_patterns` bounds the number of sources in the mix.
+    """
+    docs, earlier = read_corpus_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        options = {"max_patterns": max_patterns} if stage is mix else {}
+        result = ScratchTable(stage(spark, docs, sf_dir, **options))
+        if earlier:
+            earlier.remove()
+        docs, earlier = result.rows, result
+    if shard_dir:
+        write_shards(docs, shard_dir)
     return docs

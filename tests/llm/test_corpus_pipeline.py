@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from collections import Counter
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpus import AWKWARD_TEXTS, prose, with_clashing_columns, words_of
 from tests.support import arrow_table, frame, rows_of
-from tickerloom.session import materialize, run_together
+from tickerloom.session import ScratchTable, materialize, run_together
 
 DOCUMENTS = "doc_id BIGINT, text STRING, source STRING"
 QUIZ = prose(5_000, 30)
@@ -74,3 +75,21 @@ def test_columns_of_nothing_but_untyped_nulls(spark, tmp_path):
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path))
     assert (result.columns, result.count()) == (["doc_id", "text", "source", "shard", "slot"], 0)
+
+
+def test_a_run_writes_shards_and_keeps_only_its_last_result(spark, tmp_path, monkeypatch):
+    files = []
+
+    def recorded(rows) -> ScratchTable:
+        table = ScratchTable(rows)
+        files.append(Path(urlparse(table.rows.inputFiles()[0]).path))
+        return table
+
+    monkeypatch.setattr(corpus_pipeline, "ScratchTable", recorded)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    folder = write_corpus(tmp_path, [(number, prose(number, 30), "a") for number in range(20)])
+    result = corpus_pipeline.run(spark, folder, f"{folder}/shards")
+    assert [file.exists() for file in files] == [False, True]
+    assert ids_of(spark.read.parquet(f"{folder}/shards")) == ids_of(result) == Counter(range(20))
+    with pytest.raises(ValueError, match="max_patterns"):
+        corpus_pipeline.run(spark, folder, max_patterns=0)

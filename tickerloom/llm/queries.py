@@ -80,11 +80,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def weighted_mix(docs: DataFrame) -> DataFrame:
+def weighted_mix(docs: DataFrame, max_patterns: int = mixing.MAX_PATTERNS) -> DataFrame:
     """A mix with as many words as `docs` (doc_id, text, source), whose sources weigh 5, 2, 1, 5, ... by name."""
     size = F.regexp_count(or_empty("text"), F.lit(WORD))
     sized = materialize(docs.select("doc_id", size.alias("size"), F.array("source").alias("sources")))
-    sizes = {source: words for (source,), words in mixing.pattern_sizes(sized).items()}
+    sizes = {source: words for (source,), words in mixing.pattern_sizes(sized, max_patterns).items()}
     weights = dict(zip(sorted(sizes, key=mixing.source_order), cycle(SOURCE_WEIGHTS)))
     targets = capped_targets(sizes, weights, sum(sizes.values()), MAX_REPEATS)
     sources = constant_table(
@@ -92,15 +92,15 @@ def weighted_mix(docs: DataFrame) -> DataFrame:
         [{"source": source, "source_size": sizes[source], "target": target} for source, target in targets.items()],
         "source string, source_size long, target double",
     )
-    mix = mixing.mix_sources(sized, targets, MAX_REPEATS).withColumn("source", F.col("sources")[0])
-    return join_null_safe(mix, F.broadcast(sources), ["source"]).select(
+    mix = mixing.mix_sources(sized, targets, MAX_REPEATS, max_patterns=max_patterns)
+    return join_null_safe(mix.withColumn("source", F.col("sources")[0]), F.broadcast(sources), ["source"]).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies"
     )
 
 
-def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_mix(spark: SparkSession, data_dir: str, max_patterns: int = mixing.MAX_PATTERNS) -> DataFrame:
     """How many words of each document the weighted mix takes, beside its source's size and target."""
-    return weighted_mix(read_corpus_table(spark, data_dir, "documents"))
+    return weighted_mix(read_corpus_table(spark, data_dir, "documents"), max_patterns)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
