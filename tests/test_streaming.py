@@ -162,7 +162,7 @@ def test_a_hot_symbol_is_condensed_before_the_shuffle_and_its_state_is_one_row(s
     running.wait()
     plan = running.queries[0]._jsq.explainInternal(False)
     assert plan.index("WithState") < plan.index("Exchange") < plan.index("MapInArrow")
-    assert running.queries[0].lastProgress.stateOperators[0].numRowsTotal == 1
+    assert running.queries[0].lastProgress.stateOperators[0].numRowsUpdated == 1
     assert_matches_sql(job.read(), folder, STREAM_MOVING_AVERAGE_SQL)
 
 

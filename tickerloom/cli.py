@@ -171,6 +171,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job = STREAM_JOBS[args.job](args.folder, Feeds(spark, args.inbox))
+    job.state_partitions = args.state_partitions
     streams = [stream_feed(spark, feed, f"{args.inbox}/{feed}", args.max_batch_bytes) for feed in job.feeds]
     job.start(*streams, **({"processingTime": args.every} if args.every else {})).wait()
     if args.consolidate and job.result:
@@ -253,6 +254,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("folder", help="where the job keeps its tables; for 'news', the store")
     stream.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
     stream.add_argument("--max-batch-bytes", type=int, help="upper limit on the files of one batch")
+    stream.add_argument("--state-partitions", type=int, help="parts of the state, fixed at the first start")
     stream.add_argument("--consolidate", action="store_true", help="then leave only current rows in its table")
     return parser
 

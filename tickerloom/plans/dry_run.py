@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.operators.dimension import with_ticker
 from tickerloom.plans.watchlist import Watched, register_tickers
-from tickerloom.sources import Store, read_table, working_copy
+from tickerloom.session import run_together, scratch_path
+from tickerloom.sources import Store, read_table
 
 DRY_RUN = "dry-run"
 
 
 def watching_copy(spark: SparkSession, data_dir: str, *tables: str) -> tuple[Store, Watched]:
     """A working copy of `stocks` and the named tables, with the folder's watchlist registered in it."""
-    store = working_copy(spark, data_dir, "stocks", *tables)
-    return store, register_tickers(store, read_table(spark, data_dir, "watchlist"))
+    source, store = Store(spark, data_dir), Store(spark, scratch_path(spark, "store"))
+    copy = partial(store.import_table, source)
+
+    def register() -> Watched:
+        run_together(spark, partial(copy, "stocks"), partial(store.import_keys, source, ["stocks", *tables]))
+        return register_tickers(store, read_table(spark, data_dir, "watchlist"))
+
+    watched, *_ = run_together(spark, register, *(partial(copy, name) for name in tables))
+    return store, watched
 
 
 def appended(store: Store, table: str) -> DataFrame:

@@ -78,16 +78,18 @@ class Store:
         copy = Store(self.spark, root)
         if taken := [name for name in tables if copy.table(name).exists()]:
             raise FileExistsError(f"The store at {root} already has a table {taken[0]}.")
+        copies = (partial(copy.import_table, self, name) for name in tables)
+        run_together(self.spark, *copies, partial(copy.import_keys, self, tables))
+        return copy
 
-        def copy_table(name: str) -> None:
-            copy.table(name).append(self.table(name).read(), IMPORTED)
-
-        def copy_keys() -> None:
-            for name, last_id in self._last_ids(tables).items():
-                copy._keys(name).move_to(Position(last_id))
+    def import_table(self, source: Store, name: str) -> None:
+        """Begin a table with the current rows of another store's."""
+        self.table(name).append(source.table(name).read(), IMPORTED)
 
-        run_together(self.spark, *(partial(copy_table, name) for name in tables), copy_keys)
-        return copy
+    def import_keys(self, source: Store, tables: Iterable[str]) -> None:
+        """Let the keys of new `tables` go on from where another store's end."""
+        for name, last_id in source._last_ids(tables).items():
+            self._keys(name).move_to(Position(last_id))
 
     def position(self, name: str) -> Position:
         """Where a table's key sequence stands. That of a table that came without one is started here."""

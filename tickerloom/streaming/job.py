@@ -15,7 +15,7 @@ from tickerloom.operators.top_rows import first_rows
 from tickerloom.plans.tidy import merge_small_batches
 from tickerloom.session import counted_checkpoint
 from tickerloom.sources.table import Table, new_batch_name
-from tickerloom.streaming.state import use_disk_state
+from tickerloom.streaming.state import state_settings
 
 
 @dataclass(frozen=True)
@@ -82,6 +82,9 @@ class StreamJob(ABC):
     result: ResultTable | None = None
     """Where the job writes, unless that is a store."""
 
+    state_partitions: int | None = None
+    """Into how many parts the first start cuts the state for good; by default, the session's shuffle partitions."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -110,6 +113,6 @@ class StreamJob(ABC):
         trigger: Mapping[str, Any],
         mode: str = "update",
     ) -> StreamingQuery:
-        use_disk_state(self.spark)
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{self.folder}/_progress/{name}")
-        return writer.foreachBatch(write).trigger(**(trigger or {"availableNow": True})).start()
+        with state_settings(self.spark, self.state_partitions):
+            return writer.foreachBatch(write).trigger(**(trigger or {"availableNow": True})).start()

@@ -12,9 +12,12 @@ from tickerloom.streaming.news import NewsIngest, NewsWithPrices, WeeklySentimen
 from tickerloom.streaming.outages import FeedOutages
 from tickerloom.streaming.prices import MovingAverage, PriceIngest
 from tickerloom.streaming.replay import replay
+from tickerloom.streaming.state import PARTITIONS_SETTING
 
 
 def _replayed(job: StreamJob, data_dir: str) -> DataFrame:
+    # This state will never grow, and every part of it costs a commit in each batch, so one for each core is enough.
+    job.state_partitions = min(int(job.spark.conf.get(PARTITIONS_SETTING)), job.spark.sparkContext.defaultParallelism)
     return replay(job, Feeds(job.spark, data_dir), scratch_path(job.spark, "inbox"))
 
 

@@ -5,7 +5,9 @@ Each merges a key's rows within every task before the shuffle, so a hot key send
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -16,24 +18,38 @@ from pyspark.sql.streaming.state import GroupState
 
 from tickerloom.session import default_setting
 
-# State is kept on the executors' disks, and a batch saves only its changes to the checkpoint.
+# State is kept on the executors' disks, and a batch saves only its changes to the checkpoint. Counting the keys would
+# take a read before every write.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # Takes a number for each row's key and the rows as a record array, and returns the same for the fewer rows that say
 # as much. Its result must not depend on the order of the rows, nor on whether some have been condensed before.
 Condense = Callable[[np.ndarray, np.recarray], tuple[np.ndarray, np.recarray]]
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 _ROWS_PER_MERGE = 1_000_000
+_STARTING = threading.Lock()
 
 
-def use_disk_state(spark: SparkSession) -> None:
+@contextmanager
+def state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """The settings under which to start a query. Spark takes the partitions of a new one's state from the session."""
     for name, value in STATE_SETTINGS.items():
         default_setting(spark, name, value)
+    with _STARTING:
+        usual = spark.conf.get(PARTITIONS_SETTING)
+        spark.conf.set(PARTITIONS_SETTING, partitions or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(PARTITIONS_SETTING, usual)
 
 
 def _batch_time() -> Column:
