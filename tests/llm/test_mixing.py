@@ -113,3 +113,18 @@ def test_the_query_brings_every_source_near_its_target(spark, small_market):
     assert ((sources.taken - sources.target).abs() < 0.02 * sources.target).all()
     per_weight = sources.target / [(5, 2, 1)[place % 3] for place in range(len(sources))]
     assert per_weight[sources.target < 3 * sources.source_size].round(6).nunique() == 1
+
+
+def test_the_draw_equals_going_through_the_documents_in_seeded_order(spark):
+    rng, quotas = random.Random(6), {"a": 3_000, "b": 25_000}
+    docs = sized(spark, [(doc_id, rng.choice([3, 40, 700]) + doc_id % 5, "ab"[doc_id % 2]) for doc_id in range(90)])
+    drawn = sorted(rows_of(docs.selectExpr("xxhash64(9, doc_id, size)", "doc_id", "size", "sources[0]")))
+    expected = {}
+    for source, quota in quotas.items():
+        own = {doc_id: size for _, doc_id, size, name in drawn if name == source}
+        passes, room = divmod(quota, sum(own.values()))
+        for doc_id, size in own.items():
+            expected[doc_id], room = passes + (size <= room), room - size * (size <= room)
+        if nearer := [doc_id for doc_id, size in own.items() if expected[doc_id] == passes and size < 2 * room]:
+            expected[min(nearer, key=own.get)] += 1
+    assert_rows(mix_sources(docs, quotas, seed=9).select("doc_id", "copies"), expected.items())

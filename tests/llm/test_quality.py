@@ -1,15 +1,19 @@
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 
 import numpy as np
+import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, runs_python, table_rows, words_of
 from tests.support import assert_rows, frame, rows_of
 from tickerloom.llm import queries
-from tickerloom.llm.decision_list import Condition, Rule, learn_rules
+from tickerloom.llm.decision_list import Condition, Rule, _best_condition, learn_rules
 from tickerloom.llm.quality import drop_low_quality, judge_quality, learn_quality_rules
 
 LABELS = "doc_id BIGINT, quality INT"
@@ -103,3 +107,17 @@ def test_learned_rules_hold_on_unseen_labels(spark, small_market):
 def test_the_query_equals_plain_counting(spark, small_market):
     expected = [measured_plainly(*row) for row in table_rows(small_market, "documents", "doc_id", "text")]
     assert_rows(queries.quality_verdicts(spark, small_market).select(BASE_COLUMNS), expected)
+
+
+@given(st.lists(st.tuples(st.integers(0, 6), st.integers(-3, 3), st.booleans()), max_size=30))
+def test_the_learner_takes_the_best_of_all_cuts(others):
+    rows = [(0, 0, True), *others]
+    features = {name: np.array([row[at] for row in rows], float) for at, name in enumerate("ab")}
+    wanted = np.array([row[2] for row in rows])
+
+    def gain(condition: Condition | None) -> float:
+        covered = wanted[condition.holds(features)].tolist() if condition else []
+        return sum(covered) * math.log2(sum(covered) / len(covered) / wanted.mean()) if any(covered) else 0.0
+
+    cuts = [Condition(name, above, at + 0.5) for name in features for above in (False, True) for at in range(-4, 7)]
+    assert gain(_best_condition(features, wanted, np.arange(len(rows)))) == pytest.approx(max(map(gain, cuts)))

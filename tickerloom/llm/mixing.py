@@ -99,7 +99,8 @@ def mix_sources(
 
     A null among the `sources` is a source like any other; a document with a null or empty list, or with no source
     that has a quota, gets no copy. A null or negative size is 0. Repeated rows are separate documents. `docs` is
-    read three times, so store it first if sizes are costly to compute.
+    read three times, so store it first if sizes are costly to compute. Other columns are ignored, and an empty table
+    gives no rows.
     """
     sizes = pattern_sizes(docs, max_patterns)
     lots = constant_table(

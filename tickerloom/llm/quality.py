@@ -143,7 +143,7 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     Words lie between ASCII white space. `n_dup_lines` counts the lines with a word that equal an earlier line, and
     `n_repeat_words` the words inside any eight-word window that the text holds more than once. The fixed rules fail
     a text of under 20 words, such as an empty or null one, or with over 30% of its words in repeats. Every row is
-    judged on its own, whatever its id, and other columns are ignored.
+    judged on its own, whatever its id or length, so an empty table gives no rows. Other columns are ignored.
     """
     return _judged(docs.select("doc_id", "text"), rules).select("row.doc_id", "*").drop("row")
 

@@ -63,7 +63,7 @@ def scan_secrets(
     on all if it has no mandatory trigram. Pass the `index` of an earlier `build_trigram_index(docs)` to reuse it.
 
     A null text is empty. Spans always come from the row's own text, even if its id is null or repeated. Other
-    columns are ignored. Bytes that aren't UTF-8 count as U+FFFD.
+    columns are ignored, and an empty table gives no rows. Bytes that aren't UTF-8 count as U+FFFD.
     """
     queries = {number: trigram_query(rule.pattern) for number, rule in enumerate(rules)}
     everywhere = [number for number, query in queries.items() if query == ANY_TEXT]

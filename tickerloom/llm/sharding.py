@@ -70,7 +70,8 @@ def assign_shards(
 
     No shard gets more than 1 + `slack` times the mean number of rows, rounded up; without slack, counts are at most
     one apart. More slack means fewer overflowing keys, and so less movement when rows or shards are added.
-    Movement is least if all shards together have far fewer virtual nodes than the ring has cells.
+    Movement is least if all shards together have far fewer virtual nodes than the ring has cells. An empty table
+    stays empty.
 
     The result doesn't depend on the partitioning. A null key is hashed like any other. Rows that share a key get
     slots of their own and overflow one by one, so a hot key upsets neither the balance nor a task. Existing columns

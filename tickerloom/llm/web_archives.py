@@ -89,6 +89,7 @@ def write_archives(
     The payload is the html in UTF-8, and empty for null. Of equal payloads of at least `min_revisit_bytes`, the one
     with the largest page_id is stored as a response and the others revisit it. A null id is the smallest, rows that
     repeat the largest are all responses, and a null id or url is left out of the header. Other columns are ignored.
+    A very long page is one whole record, and an empty table gives no archives.
 
     Every task attempt writes files of its own, and only those of attempts that Spark accepted are returned. Keep
     that table as the list of the archives: after a lost executor the folder may also hold abandoned files.
