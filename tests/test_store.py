@@ -8,7 +8,6 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import ParseException
-from pyspark.sql import functions as F
 
 from tests.support import (
     FETCHED,
