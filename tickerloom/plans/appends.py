@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.operators.numbering import ROW_NO, Numbered
 from tickerloom.plans.tidy import merge_small_batches
-from tickerloom.session import run_together
+from tickerloom.session import run_together, scratch_scope
 from tickerloom.sources import Store
 from tickerloom.sources.schemas import STORE_KEYS
 from tickerloom.sources.table import folder_name, new_batch_name
@@ -24,11 +24,13 @@ FEED_TABLES = {
 }
 
 # Works out the numbered rows that a load takes and the rows that it refuses. It isn't called if both are written.
+# The scratch tables that it makes are freed once they are.
 Choice = Callable[[], tuple[Numbered, DataFrame]]
 
 _ARTICLE_TABLES = ("news", "sentiments")
 
 
+@scratch_scope()
 def append_facts(store: Store, feed: str, choose: Choice, load_id: str) -> None:
     """Append the chosen prices, dividends or filings, and quarantine the rejects."""
     table = FEED_TABLES[feed]
@@ -40,6 +42,7 @@ def append_facts(store: Store, feed: str, choose: Choice, load_id: str) -> None:
     )
 
 
+@scratch_scope()
 def append_articles(store: Store, choose: Choice, load_id: str) -> None:
     """Append each chosen article to `news` with one linked row in `sentiments`, and quarantine the rejects.
 

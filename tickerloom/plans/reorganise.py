@@ -15,7 +15,7 @@ from tickerloom.functions.text import plain_ticker
 from tickerloom.operators.numbering import ROW_NO, Numbered, number_rows
 from tickerloom.operators.top_rows import first_rows
 from tickerloom.plans.maintenance import FACT_IDENTITY, as_rejects
-from tickerloom.session import materialize, run_together
+from tickerloom.session import materialize, run_together, scratch_scope
 from tickerloom.sources import Store
 from tickerloom.sources.schemas import STORE_KEYS
 from tickerloom.sources.table import Superseded, new_batch_name
@@ -29,6 +29,7 @@ def _rewrite(store: Store, name: str, rows: DataFrame, label: str) -> None:
     store.rewrite(name, rows, new_batch_name(label))
 
 
+@scratch_scope()
 def archive_unwatched_stocks(store: Store, archive: Store, watchlist: DataFrame) -> None:
     """Move the stocks whose exact ticker isn't on the watchlist to `archive`, with all their facts and articles.
 
@@ -83,6 +84,7 @@ def _fold_facts(store: Store, name: str, leaving: DataFrame) -> None:
     _rewrite(store, name, rows.join(leaving, "stock_id", "left_anti").unionByName(moved.drop("is_stray")), "fold")
 
 
+@scratch_scope()
 def merge_mistyped_tickers(store: Store) -> None:
     """Fold each misspelt stock into its survivor. Its facts keep their ids; those that then repeat are quarantined."""
     store.finish_rewrites()
@@ -123,6 +125,7 @@ def _merge_facts(source: Store, target: Store, name: str, new_keys: dict[str, Da
     target.append_rows(name, number_rows(lacking, [STORE_KEYS[name]]), merge_id)
 
 
+@scratch_scope()
 def merge_stores(source: Store, target: Store, merge_id: str | None = None) -> str:
     """Add to `target` what it lacks of `source`, under new keys in the same order. Returns the merge's id.
 

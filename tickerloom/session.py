@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -33,6 +35,8 @@ DEFAULT_SETTINGS = {
 
 MAX_BROADCAST_ROWS = 250_000
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults; without `master`, the one given to spark-submit applies."""
@@ -78,18 +82,32 @@ def counted_checkpoint(rows: DataFrame, *conditions: Column) -> tuple[DataFrame,
     return stored, [seen.get[name] for name in counts]
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch tables that are made inside, also by `run_together`, on leaving, be it through an error.
+
+    No DataFrame that reads them may be used afterwards, so this fits jobs that end by writing their result. Of nested
+    scopes, the innermost owns a table. It also serves as a decorator.
+    """
+    with ExitStack() as removals:
+        removals.callback(_SCOPE.reset, _SCOPE.set(removals))
+        yield
+
+
 class ScratchTable:
-    """`rows` as Parquet in a new folder of its own within the shared one."""
+    """`rows` as Parquet in a new folder of its own within the shared one, kept until its `scratch_scope` ends."""
 
     def __init__(self, rows: DataFrame):
-        spark = rows.sparkSession
+        spark = self._spark = rows.sparkSession
         self._path = scratch_path(spark, "rows")
+        if removals := _SCOPE.get():
+            removals.callback(self.remove)
         rows.write.parquet(self._path)
         self.rows = spark.read.schema(rows.schema).parquet(self._path)
 
     def remove(self) -> None:
         """Free the folder that this object made, once nothing reads its rows any more."""
-        spark = self.rows.sparkSession
+        spark = self._spark
         folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._path)
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
@@ -119,5 +137,5 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """
     shared_folder(spark)
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
