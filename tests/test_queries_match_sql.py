@@ -17,6 +17,7 @@ QUERY_NAMES = {"TICKER_OVERVIEW_SQL": "sql_ticker_overview"}
 FREE_KEYS = {
     plans.repair_rejected_records: "row_id",
     plans.backfill_news: "news_id",
+    plans.refresh_trend_table: "price_id",
     plans.merge_dividends: "dividend_id",
     plans.merge_insider_transactions: "transaction_id",
     streaming.stream_news_ingest: "news_id",

@@ -50,9 +50,7 @@ class PriceSummary:
         Extremes cannot be taken back, so the summary starts over if the prices were revised or compacted.
         """
         position, stocks = store.position("stock_prices"), store.read("stocks")
-        # Keys that a stopped load has drawn will be filled when it is restarted.
-        is_filled = not position.batch or store.table("stock_prices").has(position.batch)
-        last_id = position.last_id if is_filled else position.base
+        last_id = store.last_written_id("stock_prices")
         self._table.finish_rewrite()
         label, seen = f"rewrite-{position.rewrites}-up-to-", "".join(self._table.batches())
         rows = store.read("stock_prices").where(F.col("price_id") <= last_id)

@@ -164,6 +164,16 @@ def trend_averages(spark: SparkSession, data_dir: str, lengths: Sequence[int] =
     return table.averages({f"avg_{rows}": rows for rows in lengths})
 
 
+def refresh_trend_table(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The trend chart after the next regular load, from a table that is built before it and then gets its bars."""
+    store, watched = watching_copy(spark, data_dir, "stock_prices")
+    table = TrendTable(spark, f"{store.root}/trend")
+    table.refresh(store)
+    ingest.ingest_prices(store, read_table(spark, data_dir, "price_bars"), watched, DRY_RUN, as_of)
+    table.refresh(store)
+    return table.trend_series()
+
+
 def upsert_price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that merging the provider's newest prices inserts or corrects."""
     store = working_copy(spark, data_dir, "stocks", "stock_prices")

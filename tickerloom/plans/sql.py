@@ -312,6 +312,15 @@ WINDOW middle AS (PARTITION BY ticker ORDER BY date, price_id ROWS 49 PRECEDING)
     long AS (PARTITION BY ticker ORDER BY date, price_id ROWS 199 PRECEDING)
 """
 
+REFRESH_TREND_TABLE_SQL = f"""
+WITH {WATCHED}, {CLEAN_BARS}, {_taken_bars("taken")}
+SELECT ticker, date, close, CASE WHEN count(close) OVER week = 7 THEN avg(close) OVER week END AS moving_avg
+FROM (
+    SELECT ticker, date, close, 0 AS seq, price_id FROM ({analytics.TREND_SERIES_SQL})
+    UNION ALL SELECT symbol, ts::DATE, if(isfinite(close), close, NULL), seq, NULL FROM taken)
+WINDOW week AS (PARTITION BY ticker ORDER BY date, seq, price_id ROWS 6 PRECEDING)
+"""
+
 # Mends every string in a record's JSON. Those that are neither dates nor amounts don't matter.
 _MENDED_RECORD = r"""regexp_replace(regexp_replace(regexp_replace(r::VARCHAR,
     ':"(\d\d)/(\d\d)/(\d{4})"', ':"\3-\1-\2"', 'g'),

@@ -1,29 +1,53 @@
-"""Closes laid out once for drawing trends, so that any number of moving averages then needs no shuffle.
+"""Closes laid out for drawing trends, so that any number of moving averages then needs no shuffle.
 
-The table is bucketed by stock and sorted by date. A stock with too many rows for one task is cut into blocks, which
-fall into different buckets; each begins with `borrowed` copies of the rows that its first averages reach back to.
+The table is bucketed by the blocks of `trend_blocks` and sorted by date. After a load, only the new closes are
+written, as a subfolder with the same buckets that one rename puts in.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerloom.analytics.summaries import TREND_ROWS, chart_points, moving_average
+from tickerloom.analytics.summaries import TREND_ROWS, moving_average
 from tickerloom.operators.dimension import with_ticker
-from tickerloom.operators.hot_groups import MAX_GROUP_ROWS, by_group_size
-from tickerloom.operators.numbering import ROW_NO, number_rows
+from tickerloom.operators.hot_groups import MAX_GROUP_ROWS
+from tickerloom.plans.trend_blocks import (
+    BLOCK,
+    DIRECTORY_SCHEMA,
+    ORDER,
+    block_directory,
+    cut_into_blocks,
+    grown_directory,
+    place_in_blocks,
+)
+from tickerloom.session import counted_checkpoint, scratch_scope
+from tickerloom.sources import Store
 from tickerloom.sources.files import Files
+from tickerloom.sources.table import new_batch_name
 
 LONGEST_AVERAGE = 200
+# Each addition is a further file in every bucket.
+MAX_ADDITIONS = 64
 
 _SCHEMA = "price_id BIGINT, stock_id BIGINT, ticker STRING, date DATE, close DOUBLE, block BIGINT, borrowed BOOLEAN"
-_SERIES = ["stock_id", "block"]
-_ORDER = ["date", "price_id"]
+_ADDITION = "up-to-"
+
+
+class _Layout(NamedTuple):
+    """How a table was cut and, if it follows a store, from which `source` and up to which price."""
+
+    buckets: int
+    longest_average: int = LONGEST_AVERAGE
+    block_rows: int = MAX_GROUP_ROWS
+    source: str | None = None
+    last_id: int = 0
 
 
 class TrendTable:
@@ -32,7 +56,6 @@ class TrendTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self._files = spark, Files(spark, path)
         self.path = self._files.absolute(path)
-        self._name = f"trend_{hashlib.sha256(self.path.encode()).hexdigest()[:32]}"
 
     def write(
         self,
@@ -45,37 +68,61 @@ class TrendTable:
         """Fill the folder, which must be new, with one file for each bucket: by default, each shuffle partition."""
         if self._files.exists(self.path):
             raise FileExistsError(f"{self.path} exists already.")
-        buckets = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-
-        def whole(stored: DataFrame) -> DataFrame:
-            return chart_points(stored).withColumns({"block": F.lit(0).cast("bigint"), "borrowed": F.lit(False)})
-
-        def in_blocks(stored: DataFrame) -> DataFrame:
-            own, last = (F.floor((F.col(ROW_NO) + ahead) / block_rows) for ahead in (0, longest_average - 1))
-            numbered = number_rows(chart_points(stored), ["stock_id", *_ORDER]).rows
-            blocks = numbered.withColumn("block", F.explode(F.sequence(own, last)))
-            return blocks.withColumn("borrowed", F.col("block") != own).drop(ROW_NO)
-
-        points = with_ticker(by_group_size(prices, "stock_id", whole, in_blocks, block_rows), stocks)
-        writer = points.repartition(buckets, *_SERIES).write.bucketBy(buckets, *_SERIES).sortBy(*_SERIES, *_ORDER)
-        writer.saveAsTable(self._name, "parquet", path=self.path)
-        layout = {"buckets": buckets, "longest_average": longest_average}
-        self._files.write_new_text(f"{self.path}/_layout.json", json.dumps(layout))
+        self._build(prices, stocks, _Layout(buckets or self._default_buckets(), longest_average, block_rows))
         return self
 
+    def refresh(
+        self,
+        store: Store,
+        buckets: int | None = None,
+        longest_average: int | None = None,
+        block_rows: int | None = None,
+    ) -> str:
+        """Bring the table up to a store's prices, and say whether it was 'current', or is now 'extended' or 'built'.
+
+        Extending reads only the prices that were appended since, for whatever days. The table is built if it is new,
+        if prices or stocks were rewritten, if a setting changes, if a block would grow to over twice its size, and
+        after `MAX_ADDITIONS`. What that replaces is kept in `<path>.history`. Settings that aren't given stay as they
+        were. After a stop, call this again.
+        """
+        saved = self._layout() if self._files.exists(self.path) else _Layout(self._default_buckets())
+        last_id = store.last_written_id("stock_prices")
+        prices, stocks = store.read("stock_prices").where(F.col("price_id") <= last_id), store.read("stocks")
+        rewrites = [store.position(name).rewrites for name in ("stock_prices", "stocks")]
+        wanted = saved._replace(
+            buckets=buckets or saved.buckets,
+            longest_average=longest_average or saved.longest_average,
+            block_rows=block_rows or saved.block_rows,
+            source=f"{store.table('stocks').files.absolute(store.root)} after rewrites {rewrites}",
+        )
+        if wanted == saved:
+            additions = self._additions()
+            seen_id = max(additions, default=saved.last_id)
+            if last_id == seen_id:
+                return "current"
+            new_prices, latest = prices.where(F.col("price_id") > seen_id), additions.get(seen_id, self.path)
+            has_room = last_id > seen_id and len(additions) < MAX_ADDITIONS
+            if has_room and self._extend(new_prices, stocks, saved._replace(last_id=last_id), latest):
+                return "extended"
+        self._build(prices, stocks, wanted._replace(last_id=last_id))
+        return "built"
+
     def averages(self, lengths: Mapping[str, int]) -> DataFrame:
         """Every point of the trend chart with, under each name, the moving average over that many rows."""
-        layout = json.loads(self._files.read_text(f"{self.path}/_layout.json"))
-        if not all(1 <= rows <= layout["longest_average"] for rows in lengths.values()):
-            raise ValueError(f"This table serves averages of 1 to {layout['longest_average']} rows.")
+        layout = self._layout()
+        if not all(1 <= rows <= layout.longest_average for rows in lengths.values()):
+            raise ValueError(f"This table serves averages of 1 to {layout.longest_average} rows.")
+        table = f"trend_{hashlib.sha256(self.path.encode()).hexdigest()[:32]}_{layout.buckets}"
         location = self.path.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._name} ({_SCHEMA}) USING parquet CLUSTERED BY ({', '.join(_SERIES)}) "
-            f"SORTED BY ({', '.join(_SERIES + _ORDER)}) INTO {layout['buckets']} BUCKETS LOCATION '{location}'"
+            f"CREATE TABLE IF NOT EXISTS {table} ({_SCHEMA}) USING parquet OPTIONS (recursiveFileLookup 'true') "
+            f"CLUSTERED BY ({', '.join(BLOCK)}) SORTED BY ({', '.join(BLOCK + ORDER)}) INTO {layout.buckets} BUCKETS "
+            f"LOCATION '{location}'"
         )
-        window = Window.partitionBy(*_SERIES).orderBy(*_ORDER)
+        self.spark.catalog.refreshTable(table)
+        window = Window.partitionBy(*BLOCK).orderBy(*ORDER)
         return (
-            self.spark.table(self._name)
+            self.spark.table(table)
             .withColumns({name: moving_average("close", window, rows) for name, rows in lengths.items()})
             .where("NOT borrowed")
             .select("price_id", "ticker", "date", "close", *lengths)
@@ -84,3 +131,50 @@ class TrendTable:
     def trend_series(self, rows: int = TREND_ROWS) -> DataFrame:
         """What `summaries.trend_series` gives for the prices that were written."""
         return self.averages({"moving_avg": rows})
+
+    @scratch_scope()
+    def _build(self, prices: DataFrame, stocks: DataFrame, layout: _Layout) -> None:
+        points = with_ticker(cut_into_blocks(prices, layout.longest_average, layout.block_rows), stocks)
+        draft = self._stage(points, layout.buckets)
+        if layout.source:
+            written = self.spark.read.schema(_SCHEMA).parquet(draft)
+            block_directory(written, layout.longest_average).write.parquet(f"{draft}/_directory/blocks")
+        self._files.write_new_text(f"{draft}/_layout.json", json.dumps(layout._asdict()))
+        if self._files.exists(self.path):
+            self._files.move(self.path, f"{self.path}.history/{new_batch_name('until')}")
+        self._files.move(draft, self.path)
+
+    @scratch_scope()
+    def _extend(self, prices: DataFrame, stocks: DataFrame, layout: _Layout, latest: str) -> bool:
+        """Add `prices` to the blocks as the folder `latest` lists them, unless one would grow too large."""
+        directory = self.spark.read.schema(DIRECTORY_SCHEMA).parquet(f"{latest}/_directory/blocks")
+        points = with_ticker(place_in_blocks(prices, directory), stocks)
+        is_overgrown = F.col("rows") > 2 * (layout.block_rows + layout.longest_average)
+        grown, (overgrown,) = counted_checkpoint(grown_directory(directory, points), is_overgrown)
+        if not overgrown:
+            draft = self._stage(points, layout.buckets)
+            grown.write.parquet(f"{draft}/_directory/blocks")
+            self._files.move(draft, f"{self.path}/{_ADDITION}{layout.last_id}")
+        return not overgrown
+
+    def _stage(self, points: DataFrame, buckets: int) -> str:
+        """Write one sorted file per bucket to a new folder beside the table, and return that."""
+        name = f"draft_{uuid.uuid4().hex}"
+        writer = points.repartition(buckets, *BLOCK).write.bucketBy(buckets, *BLOCK).sortBy(*BLOCK, *ORDER)
+        writer.saveAsTable(name, "parquet", path=(draft := f"{self.path}.work/{name}"))
+        # The files of a table with a path of its own stay.
+        self.spark.sql(f"DROP TABLE {name}")
+        return draft
+
+    def _additions(self) -> dict[int, str]:
+        """The folder of each addition by the highest key that it covers."""
+        names = (name for name in self._files.children(self.path) if name.startswith(_ADDITION))
+        return {int(name.removeprefix(_ADDITION)): f"{self.path}/{name}" for name in names}
+
+    def _layout(self) -> _Layout:
+        if not self._files.exists(path := f"{self.path}/_layout.json"):
+            raise FileNotFoundError(f"There is no trend table at {self.path}.")
+        return _Layout(**json.loads(self._files.read_text(path)))
+
+    def _default_buckets(self) -> int:
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))

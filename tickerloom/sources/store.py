@@ -104,6 +104,11 @@ class Store:
         """The highest key of a table that was ever handed out or referred to. Keys are never used twice."""
         return self.position(name).last_id
 
+    def last_written_id(self, name: str) -> int:
+        """The key up to which no row is still to come. Keys that a stopped load has drawn are filled on its restart."""
+        position = self.position(name)
+        return position.last_id if not position.batch or self.table(name).has(position.batch) else position.base
+
     def key_base(self, name: str, batch: str) -> int:
         """The key above which an unwritten batch's lie. If it drew keys and was then stopped, it gets them again."""
         position = self.position(name)
