@@ -1,4 +1,5 @@
 import datetime as dt
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -71,6 +72,25 @@ def test_a_stream_works_off_its_inbox(spark, tmp_path):
     assert_rows(spark.read.parquet(output), [("A", DAYS[1], 2.0, None)])
 
 
+def test_a_stream_keeps_utc_bars_under_their_local_day(spark, tmp_path):
+    inbox = write_folder(tmp_path / "inbox", watchlist=enumerate(["TOKYO", "NY", "NOWHERE"]))
+    (tmp_path / "inbox" / "exchange_zones.csv").write_text("symbol,zone\nTOKYO,Asia/Tokyo\nNY,America/New_York\n")
+    march = partial(dt.date, 2025, 3)
+    # New York's clocks go forward on 9 March, so 04:00 UTC falls before midnight and then on it.
+    arrivals = [
+        [bar("TOKYO", march(9), 1.0, hour=15), bar("NY", march(9), 2.0, hour=4), bar("NOWHERE", march(9), 3.0)],
+        [bar("NY", march(10), 4.0, hour=4)],
+    ]
+    for number, bars in enumerate(arrivals):
+        write_rows(tmp_path / "inbox" / "price_bars" / f"{number}.parquet", "price_bars", bars)
+        output = str(tmp_path / f"result-{number}")
+        cli.main(["stream", "prices", inbox, str(tmp_path / "job"), "--utc-bars", "--output", output])
+    expected = [("TOKYO", 20250310, 1.0), ("NY", 20250308, 2.0), ("NY", 20250310, 4.0)]
+    assert_rows(spark.read.parquet(output).select("symbol", "date", "close"), expected)
+    (refused,) = spark.read.parquet(str(tmp_path / "job" / "quarantine.parquet")).collect()
+    assert (refused.symbol, refused.reason) == ("NOWHERE", "no_zone") and "2025-03-09" in refused.raw
+
+
 @pytest.mark.parametrize("arguments", [["load", "s", "f", "--quota", "-1"], ["query", "unknown", "data"], []])
 def test_bad_arguments_end_with_usage(arguments, capsys):
     with pytest.raises(SystemExit):

@@ -21,9 +21,8 @@ from tickerloom.plans import queries as dry_runs
 from tickerloom.plans.price_summary import PriceSummary
 from tickerloom.plans.trend_table import TrendTable
 from tickerloom.plans.watchlist import register_tickers
-from tickerloom.session import build_session
+from tickerloom.session import build_session, scratch_scope
 from tickerloom.sources import Feeds, Store
-from tickerloom.sources.feed_files import stream_feed
 from tickerloom.sources.table import new_batch_name
 from tickerloom.streaming import queries as replays
 from tickerloom.streaming.insiders import LargeTradeAlerts
@@ -149,8 +148,7 @@ def _price_summary(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _trend_table(spark: SparkSession, args: argparse.Namespace) -> None:
-    store = Store(spark, args.store)
-    TrendTable(spark, args.table).write(store.read("stock_prices"), store.read("stocks"), args.buckets)
+    print(f"{args.table}: {TrendTable(spark, args.table).refresh(Store(spark, args.store), args.buckets)}")
 
 
 def _trends(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -170,9 +168,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    job = STREAM_JOBS[args.job](args.folder, Feeds(spark, args.inbox))
+    inbox = Feeds(spark, args.inbox, args.utc_bars)
+    job = STREAM_JOBS[args.job](args.folder, inbox)
     job.state_partitions = args.state_partitions
-    streams = [stream_feed(spark, feed, f"{args.inbox}/{feed}", args.max_batch_bytes) for feed in job.feeds]
+    streams = [inbox.stream(feed, args.max_batch_bytes) for feed in job.feeds]
     job.start(*streams, **({"processingTime": args.every} if args.every else {})).wait()
     if args.consolidate and job.result:
         job.result.consolidate()
@@ -234,9 +233,9 @@ def _parser() -> argparse.ArgumentParser:
     analyse.add_argument("--generated-at", type=dt.datetime.fromisoformat, default=dt.datetime.now())
     command("price-summary", _price_summary, "update the saved price summary from new loads", store, result)
     command("describe", _describe, "list the columns of the store and how full they are", store, result)
-    trend_table = command("trend-table", _trend_table, "lay out the closes for drawing trends", store)
-    trend_table.add_argument("table", help="new folder for the bucketed table")
-    trend_table.add_argument("--buckets", type=int, help="number of files; by default the shuffle partitions")
+    trend_table = command("trend-table", _trend_table, "lay out the closes for trends, or add the new ones", store)
+    trend_table.add_argument("table", help="folder of the bucketed table")
+    trend_table.add_argument("--buckets", type=int, help="by default as before, at first the shuffle partitions")
     trends = command("trends", _trends, "compute moving averages from a trend table", result)
     trends.add_argument("table", help="folder that trend-table has written")
     trends.add_argument("rows", type=int, nargs="+", help="lengths of the averages")
@@ -248,7 +247,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, "run a ready-made query", result)
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
     query.add_argument("data", help="folder of the tables and feeds that the query reads")
-    stream = command("stream", _stream, "start or resume a streaming job", result)
+    stream = command("stream", _stream, "start or resume a streaming job", bars, result)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("inbox", help="folder with a subfolder of arriving files per feed")
     stream.add_argument("folder", help="where the job keeps its tables; for 'news', the store")
@@ -262,6 +261,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     try:
-        args.run(build_session(args.master), args)
+        with scratch_scope():
+            args.run(build_session(args.master), args)
     except (OSError, AnalysisException) as error:
         raise SystemExit(f"tickerloom: {error}") from error

@@ -64,9 +64,9 @@ def is_out_of_range() -> Column:
     return (F.least("open", "close") < F.col("low")) | (F.greatest("open", "close") > F.col("high"))
 
 
-def bar_text() -> Column:
-    """A bar as JSON."""
-    return F.to_json(F.struct("ts", *PRICE_COLUMNS, "volume"), {"ignoreNullFields": "false"})
+def bar_text(time: str = "ts") -> Column:
+    """A bar as JSON, with the column `time` as its `ts`."""
+    return F.to_json(F.struct(F.col(time).alias("ts"), *PRICE_COLUMNS, "volume"), {"ignoreNullFields": "false"})
 
 
 def rejected_bars(bars: DataFrame, reason: Column) -> DataFrame:

@@ -51,8 +51,14 @@ class Feeds:
     utc_bars: bool = False
 
     def read(self, name: str) -> DataFrame:
-        saved = self._saved(name)
-        return in_exchange_time(saved, self._saved(ZONES)) if self.utc_bars and name == "price_bars" else saved
+        return self._in_local_time(name, self._saved(name))
+
+    def stream(self, name: str, max_batch_bytes: int | None = None) -> DataFrame:
+        """The files that arrive in the subfolder `name`. Zones are read now and hold until the stream is restarted."""
+        return self._in_local_time(name, stream_feed(self.spark, name, f"{self.folder}/{name}", max_batch_bytes))
+
+    def _in_local_time(self, name: str, rows: DataFrame) -> DataFrame:
+        return in_exchange_time(rows, self._saved(ZONES)) if self.utc_bars and name == "price_bars" else rows
 
     def _saved(self, name: str) -> DataFrame:
         files = Files(self.spark, self.folder)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.analytics.summaries import TREND_ROWS
-from tickerloom.feeds.prices import BAR_PRECEDENCE, bar_text, dated_closes, project_ohlc
+from tickerloom.feeds.prices import BAR_PRECEDENCE, bar_text, dated_closes, project_ohlc, sent_time
 from tickerloom.feeds.responses import select_watchlist
 from tickerloom.functions.dates import to_micros
 from tickerloom.plans.tidy import merge_small_batches
@@ -27,9 +27,10 @@ _AVERAGES = "symbol STRING, last_date DATE, last_close DOUBLE, moving_avg DOUBLE
 
 
 class PriceIngest(StreamJob):
-    """Keeps the newest version of every watched symbol's daily bar, and quarantines each bar without a time once.
+    """Keeps the newest version of every watched symbol's daily bar.
 
-    A repeated fetch, or an older one that comes late, writes nothing.
+    A repeated fetch, or an older one that comes late, writes nothing. A bar without a time, or without a zone for one
+    in UTC, is quarantined once, as it was sent.
     """
 
     feeds = ("price_bars",)
@@ -41,7 +42,7 @@ class PriceIngest(StreamJob):
         self._watchlist = watchlist
 
     def prepare(self, bars: DataFrame) -> DataFrame:
-        undated = F.when(F.isnull("ts"), F.struct("fetched_at", bar_text().alias("raw")))
+        undated = F.when(F.isnull("ts"), F.struct("fetched_at", bar_text(sent_time(bars)).alias("raw")))
         watched = select_watchlist(bars, self._watchlist).withColumn("undated", undated)
         return new_maxima(project_ohlc(watched), ["symbol", "date", "undated"], BAR_PRECEDENCE)
 
@@ -50,7 +51,8 @@ class PriceIngest(StreamJob):
         changes, (dated, undated) = counted_checkpoint(changes, is_dated, ~is_dated)
 
         def quarantine() -> None:
-            rejects = changes.where(~is_dated).select("symbol", "undated.*", F.lit("no_ts").alias("reason"))
+            reason = F.when(F.isnull(F.get_json_object("undated.raw", "$.ts")), "no_ts").otherwise("no_zone")
+            rejects = changes.where(~is_dated).select("symbol", "undated.*", reason.alias("reason"))
             self.store.set_aside(rejects, "prices", str(batch_id))
             merge_small_batches(self.store.quarantine)
 
