@@ -7,7 +7,9 @@ import zlib
 from collections import Counter
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -109,6 +111,7 @@ def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
 
 
 FRAGMENTS = [*" \t\n\x0b\x0c\r\x1c\x85\xa0\u2003's\u03a3\u0130e\u0301\u1100\u1161 1.\x00", "<|endoftext|>", "'ll"]
+FRAGMENTS += [",", "...", ".)", "Word", "unthinkably"]
 
 
 @settings(deadline=None)
@@ -121,6 +124,23 @@ def test_encoding_by_word_equals_encoding_whole_texts(texts):
         assert [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])] == expected
 
 
+def test_no_letter_of_any_script_changes_its_ids_when_parted_from_punctuation():
+    characters = pa.array([chr(point) for point in range(0x110000) if not 0xD800 <= point <= 0xDFFF])
+    letters = characters.filter(pc.match_substring_regex(characters, r"\p{Ll}|\p{Lu}")).to_pylist()
+    text = " ".join(f"{letter}. a{letter},b {letter}" for letter in letters)
+    ids, _ = tokens._WordEncoder(tokenizer(WORD_BPE))(pa.array([text]))
+    assert np.array_equal(ids, tokenizer(WORD_BPE).encode(text).ids)
+
+
+def test_a_word_of_letters_that_an_added_token_splits_keeps_its_ids():
+    extended = Tokenizer.from_file(path_of(WORD_BPE))
+    extended.add_tokens(["zqz"])
+    texts = ["one leftzqzright, two.", "zqz three leftzqzright", "two zqz"]
+    encode = tokens._WordEncoder(extended)
+    ids, offsets = encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [extended.encode(text).ids for text in texts]
+
+
 def test_forgetting_words_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 500)
     encode = tokens._WordEncoder(tokenizer(WORD_BPE))

@@ -20,17 +20,18 @@ from tickerloom.llm.text_arrays import offsets_of, ranges, slices_within, text_c
 TOKEN = np.dtype("<u4")
 
 _CHUNK_BYTES = 4 << 20
-_CALL_BYTES = 64 << 10
+_CALL_BYTES = 4 << 10
 _REMEMBERED_BYTES = 8 << 20
-_PROBE = " It's\t12 a  \u0301b.\r\n\x0b\x0cEnd "
+_PROBE = " It's\t12 a  \u0301b.\r\n\x0b\x0cEnd, e.g.,so... "
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A file of the `tokenizers` library, which only the driver must be able to open, and the id that ends a text.
 
-    `by_word` promises that the tokenizer drops ASCII white space and joins nothing across it. A task then encodes
-    each distinct word once, which gives the same ids several times faster.
+    `by_word` promises that the tokenizer drops ASCII white space but no letter, joins nothing across that space, and
+    joins no lower-case letter to a full stop or comma after it. A task then encodes each distinct word once, which
+    gives the same ids several times faster.
     """
 
     path: str
@@ -51,40 +52,72 @@ def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np
     return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
 
 
+def _split_words(texts: pa.Array) -> pa.ListArray:
+    """The words between white space, with a full stop or comma parted from a lower-case letter before it."""
+    parted = pc.replace_substring_regex(texts.cast(pa.string()), r"(\p{Ll})([.,])", r"\1 \2")
+    return pc.ascii_split_whitespace(parted)
+
+
+def _word_ends(tokenizer: Tokenizer) -> np.ndarray:
+    """Per id, whether a word can end with it. None can if the vocabulary doesn't mark the ends of words."""
+    suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+    is_end = np.zeros(max(vocabulary.values()) + 1, bool)
+    if suffix:
+        is_end[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        is_end[list(tokenizer.get_added_tokens_decoder())] = True
+    return is_end
+
+
 class _WordEncoder:
     """Does the work of `_encode_texts` from a bounded memory of the words that it has met."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
+        self._tokenizer, self._is_end = tokenizer, _word_ends(tokenizer)
         self._forget()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._words.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        split, known = pc.ascii_split_whitespace(texts.cast(pa.string())), len(self._words)
+        split, known = _split_words(texts), len(self._words)
         # A dictionary lists its values as they first appear, so the known words keep their numbers.
         coded = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
         self._learn(coded.dictionary[known:])
         self._words, numbers = coded.dictionary, coded.indices[known:].to_numpy()
-        counts = self._counts[numbers]
-        return self._ids[ranges(offsets_of(self._counts)[numbers], counts)], offsets_of(counts)[split.offsets]
+        starts, counts = self._spans[numbers].T
+        return self._ids[ranges(starts, counts)], offsets_of(counts)[split.offsets]
 
     def _learn(self, words: pa.Array) -> None:
-        ids, counts = [self._ids], [self._counts]
-        for part in slices_within(pc.binary_length(words).to_numpy(), _CALL_BYTES):
-            encoded = self._tokenizer.encode(words[part].to_pylist(), is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, TOKEN))
-            counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=part.stop - part.start))
-        self._ids, self._counts = np.concatenate(ids), np.concatenate(counts)
+        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False) & self._is_end.any()
+        ids, spans, stored = [self._ids], np.empty((len(words), 2), np.int64), len(self._ids)
+        for is_chosen, encode in ((is_plain, self._encode_plain), (~is_plain, self._encode_any)):
+            places, chosen = np.flatnonzero(is_chosen), words.filter(is_chosen)
+            for part in slices_within(pc.binary_length(chosen).to_numpy(), _CALL_BYTES):
+                new_ids, counts = encode(chosen[part].to_pylist())
+                spans[places[part]] = np.column_stack([stored + offsets_of(counts)[:-1], counts])
+                ids.append(new_ids)
+                stored += len(new_ids)
+        self._ids, self._spans = np.concatenate(ids), np.concatenate([self._spans, spans])
+
+    def _encode_any(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words in a row, and how many each has."""
+        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoded.ids, TOKEN), np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
+
+    def _encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words of letters, whose ends show in the ids. That saves the tokenizer from tracking offsets."""
+        (encoded,) = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(encoded.ids, TOKEN)
+        ends = np.flatnonzero(self._is_end[ids])
+        return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else self._encode_any(words)
 
     def _forget(self) -> None:
-        self._words, self._ids, self._counts = pa.array([], pa.string()), np.empty(0, TOKEN), np.empty(0, np.int64)
+        self._words, self._ids, self._spans = pa.array([], pa.string()), np.empty(0, TOKEN), np.empty((0, 2), np.int64)
 
 
 def _check_by_word(tokenizer: Tokenizer) -> None:
     probe = pa.array([_PROBE])
     if not np.array_equal(_WordEncoder(tokenizer)(probe)[0], _encode_texts(tokenizer, probe)[0]):
-        raise ValueError("This tokenizer encodes white space, so it cannot be applied by word.")
+        raise ValueError("This tokenizer encodes white space or joins words, so it cannot be applied by word.")
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
