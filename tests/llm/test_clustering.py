@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import table_rows, with_clashing_columns
 from tests.support import assert_rows
 from tickerloom.llm import queries
-from tickerloom.llm.clustering import cluster_vectors
+from tickerloom.llm.clustering import assign_vectors, cluster_vectors
 from tickerloom.llm.pivot_bounds import choose_pivots, lower_bounds, nearest_centroids, pivot_distances
 
 
@@ -108,3 +108,19 @@ def test_the_query_equals_plain_rounds(spark, small_market):
         for vec_id, cluster, distance in members
     ]
     assert_rows(queries.embedding_clusters(spark, small_market), expected)
+
+
+def test_further_vectors_go_to_the_nearest_saved_centroid(spark, capsys):
+    rng = np.random.default_rng(5)
+    numbers, centroids, points = [2, 3, 7, 11, 12], rng.integers(-3, 4, (5, 2)), rng.integers(-5, 6, (120, 2))
+    saved = spark.createDataFrame(list(zip(numbers, centroids.tolist()))[::-1], "cluster int, centroid array<long>")
+    vectors = embeddings(spark, [*enumerate((points / 256).tolist()), (500, None), (501, [1.0]), (None, [1e30, 0.0])])
+    distances = all_distances(points, centroids)
+    expected = [(at, numbers[row.argmin()], int(row.min())) for at, row in enumerate(distances)] + [(None, None, None)]
+    assert_rows(assigned := assign_vectors(vectors, saved, 2), expected)
+    assigned.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert_rows(assign_vectors(vectors, saved.limit(0), 2), [(vec_id, None, None) for vec_id, *_ in expected])
+    assert_rows(assign_vectors(vectors.limit(0), saved, 2), [])
+    with pytest.raises(ValueError, match="3 components"):
+        assign_vectors(vectors, saved, 3)

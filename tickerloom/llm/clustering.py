@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import is_finite
-from tickerloom.llm.expressions import constant_table
+from tickerloom.llm.expressions import constant, constant_table
 from tickerloom.llm.pivot_bounds import Nearest, choose_pivots, nearest_centroids, pivot_distances
 from tickerloom.session import checkpoint
 
@@ -139,3 +139,24 @@ def cluster_vectors(
     )
     too_long = usable.where(F.isnull("point")).select("vec_id")
     return Clustering(members.unionByName(too_long, allowMissingColumns=True), checkpoint(described))
+
+
+def assign_vectors(
+    vectors: DataFrame, centroids: DataFrame, dimensions: int, scale: int = 256, pivots: int = PIVOTS
+) -> DataFrame:
+    """Place further vectors among the `centroids` of a clustering, or some of them: vec_id, cluster and distance.
+
+    The centroids stay where they are, so the result is what `cluster_vectors` gives in its last step, under its
+    rules for odd vectors, and nothing is shuffled. `scale` must be that of the clustering. Without any centroid,
+    every usable vector gets a null cluster.
+    """
+    known = sorted(centroids.select("cluster", "centroid").dropna().collect())
+    if any(len(row.centroid) != dimensions for row in known):
+        raise ValueError(f"Every centroid must have {dimensions} components.")
+    matrix = np.array([row.centroid for row in known], np.int64).reshape(-1, dimensions)
+    fixed = choose_pivots(matrix, pivots) if known else matrix
+    usable, has_cluster = _integer_points(vectors, dimensions, scale), F.isnotnull("point") & F.lit(bool(known))
+    numbers = constant([row.cluster for row in known], "array<int>")
+    members = _members(_with_pivot_distances(usable.where(has_cluster), fixed), matrix, fixed)
+    others = usable.where(~has_cluster).select("vec_id")
+    return members.withColumn("cluster", numbers[F.col("cluster")]).unionByName(others, allowMissingColumns=True)
