@@ -20,6 +20,7 @@ from tests.support import assert_rows, frame, rows_of
 from tickerloom.llm import queries, tokens
 from tickerloom.llm.packing import assemble_sequences, pack_pieces, plan_packing
 from tickerloom.llm.tokens import Vocabulary, token_pieces
+from tickerloom.llm.training_rows import training_rows
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
 PIECES = "doc_id BIGINT, piece INT, length BIGINT"
@@ -187,3 +188,19 @@ def test_the_query_packs_every_document_with_next_to_no_room_left(spark, small_m
     assert result.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
     assert_rows(result, [(*piece[:4], zlib.crc32(piece[4]), *place) for piece, place in zip(pieces, places)])
     assert max(places)[0] <= sum(lengths) // 4096 + 1
+
+
+def test_training_rows_are_padded_and_count_positions_within_each_piece(spark, monkeypatch):
+    monkeypatch.setattr("tickerloom.llm.training_rows._BLOCK_TOKENS", 6)
+    texts = [[10, 11, 12, 13, 14, 1], [20, 21, 22, 1], [30, 31, 1], [40, 1], [1]]
+    rows = [(doc_id, 0, len(ids), struct.pack(f"<{len(ids)}I", *ids)) for doc_id, ids in enumerate(texts)]
+    sequences = assemble_sequences(pack_pieces(spark.createDataFrame(rows, f"{PIECES}, ids BINARY").coalesce(1), 6))
+    expected = [
+        (0, [10, 11, 12, 13, 14, 1], [0, 1, 2, 3, 4, 5], [1, 1, 1, 1, 1, 1]),
+        (1, [20, 21, 22, 1, 40, 1], [0, 1, 2, 3, 0, 1], [1, 1, 1, 1, 2, 2]),
+        (2, [30, 31, 1, 1, -7, -7], [0, 1, 2, 0, 0, 0], [1, 1, 1, 2, 0, 0]),
+    ]
+    assert_rows(training_rows(sequences.coalesce(1), 6, pad_id=-7), expected)
+    assert_rows(training_rows(sequences.limit(0), 6, pad_id=0), [])
+    with pytest.raises(Exception, match="6 tokens doesn't fit"):
+        training_rows(sequences, 5, pad_id=0).collect()
