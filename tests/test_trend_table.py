@@ -6,7 +6,16 @@ from unittest import mock
 
 import pytest
 
-from tests.support import Stopped, assert_rows, files_under, frame, rows_of, stop_before_commit, write_folder
+from tests.support import (
+    Stopped,
+    assert_rows,
+    everything_under,
+    files_under,
+    frame,
+    rows_of,
+    stop_before_commit,
+    write_folder,
+)
 from tickerloom.operators.numbering import ROW_NO, Numbered
 from tickerloom.plans import trend_table
 from tickerloom.plans.trend_table import TrendTable
@@ -89,3 +98,24 @@ def test_a_stopped_load_or_refresh_loses_and_doubles_nothing(spark, tmp_path):
         table.refresh(store)
     assert table.refresh(store) == "extended"
     assert_follows(table, store)
+
+
+def test_a_build_that_stops_between_its_renames_stays_readable_and_keeps_its_settings(spark, tmp_path):
+    table, store = followed(spark, tmp_path, [(3, day, float(day)) for day in range(1, 9)])
+    store.rewrite("stocks", frame(spark, "stocks", [(3, "RENAMED")]), "renamed")
+    move = Files.move
+
+    def dying(files: Files, source: str, target: str) -> None:
+        if target == table.path:
+            raise Stopped
+        move(files, source, target)
+
+    with pytest.raises(Stopped), mock.patch.object(Files, "move", dying):
+        table.refresh(store)
+    stopped = everything_under(tmp_path)
+    assert_follows(table, store)
+    assert everything_under(tmp_path) == stopped and not (tmp_path / "trend").exists()
+    assert table.refresh(store) == "current"
+    assert_follows(table, store)
+    with pytest.raises(ValueError, match=f"1 to {ROWS} rows"):
+        table.trend_series(ROWS + 1)

@@ -56,6 +56,7 @@ class TrendTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self._files = spark, Files(spark, path)
         self.path = self._files.absolute(path)
+        self._successor = f"{self.path}.work/successor"
 
     def write(
         self,
@@ -66,7 +67,7 @@ class TrendTable:
         block_rows: int = MAX_GROUP_ROWS,
     ) -> TrendTable:
         """Fill the folder, which must be new, with one file for each bucket: by default, each shuffle partition."""
-        if self._files.exists(self.path):
+        if self._files.exists(self._location()):
             raise FileExistsError(f"{self.path} exists already.")
         self._build(prices, stocks, _Layout(buckets or self._default_buckets(), longest_average, block_rows))
         return self
@@ -85,7 +86,8 @@ class TrendTable:
         after `MAX_ADDITIONS`. What that replaces is kept in `<path>.history`. Settings that aren't given stay as they
         were. After a stop, call this again.
         """
-        saved = self._layout() if self._files.exists(self.path) else _Layout(self._default_buckets())
+        self._finish_build()
+        saved = self._layout(self.path) if self._files.exists(self.path) else _Layout(self._default_buckets())
         last_id = store.last_written_id("stock_prices")
         prices, stocks = store.read("stock_prices").where(F.col("price_id") <= last_id), store.read("stocks")
         rewrites = [store.position(name).rewrites for name in ("stock_prices", "stocks")]
@@ -109,11 +111,11 @@ class TrendTable:
 
     def averages(self, lengths: Mapping[str, int]) -> DataFrame:
         """Every point of the trend chart with, under each name, the moving average over that many rows."""
-        layout = self._layout()
+        layout = self._layout(folder := self._location())
         if not all(1 <= rows <= layout.longest_average for rows in lengths.values()):
             raise ValueError(f"This table serves averages of 1 to {layout.longest_average} rows.")
-        table = f"trend_{hashlib.sha256(self.path.encode()).hexdigest()[:32]}_{layout.buckets}"
-        location = self.path.replace("\\", "\\\\").replace("'", "\\'")
+        table = f"trend_{hashlib.sha256(folder.encode()).hexdigest()[:32]}_{layout.buckets}"
+        location = folder.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({_SCHEMA}) USING parquet OPTIONS (recursiveFileLookup 'true') "
             f"CLUSTERED BY ({', '.join(BLOCK)}) SORTED BY ({', '.join(BLOCK + ORDER)}) INTO {layout.buckets} BUCKETS "
@@ -140,9 +142,20 @@ class TrendTable:
             written = self.spark.read.schema(_SCHEMA).parquet(draft)
             block_directory(written, layout.longest_average).write.parquet(f"{draft}/_directory/blocks")
         self._files.write_new_text(f"{draft}/_layout.json", json.dumps(layout._asdict()))
-        if self._files.exists(self.path):
-            self._files.move(self.path, f"{self.path}.history/{new_batch_name('until')}")
-        self._files.move(draft, self.path)
+        self._files.move(draft, self._successor)
+        self._finish_build()
+
+    def _finish_build(self) -> None:
+        """Put a finished table in the place of the old one, if one is waiting."""
+        if self._files.exists(self._successor):
+            if self._files.exists(self.path):
+                self._files.move(self.path, f"{self.path}.history/{new_batch_name('until')}")
+            self._files.move(self._successor, self.path)
+
+    def _location(self) -> str:
+        """Where to read. If a build stopped after moving the old table out, that is where the new one waits."""
+        is_between = not self._files.exists(self.path) and self._files.exists(self._successor)
+        return self._successor if is_between else self.path
 
     @scratch_scope()
     def _extend(self, prices: DataFrame, stocks: DataFrame, layout: _Layout, latest: str) -> bool:
@@ -171,8 +184,8 @@ class TrendTable:
         names = (name for name in self._files.children(self.path) if name.startswith(_ADDITION))
         return {int(name.removeprefix(_ADDITION)): f"{self.path}/{name}" for name in names}
 
-    def _layout(self) -> _Layout:
-        if not self._files.exists(path := f"{self.path}/_layout.json"):
+    def _layout(self, folder: str) -> _Layout:
+        if not self._files.exists(path := f"{folder}/_layout.json"):
             raise FileNotFoundError(f"There is no trend table at {self.path}.")
         return _Layout(**json.loads(self._files.read_text(path)))
 
