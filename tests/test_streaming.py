@@ -13,6 +13,7 @@ from tests.support import (
     Stopped,
     article,
     assert_matches_sql,
+    assert_query_matches_sql,
     assert_rows,
     bar,
     file_traffic,
@@ -33,9 +34,15 @@ from tickerloom.sources.feed_files import stream_feed
 from tickerloom.streaming.insiders import LargeTradeAlerts
 from tickerloom.streaming.news import NewsIngest, NewsWithPrices, WeeklySentiment
 from tickerloom.streaming.outages import FeedOutages
-from tickerloom.streaming.prices import MovingAverage, PriceIngest
+from tickerloom.streaming.prices import MovingAverage, PriceIngest, TrendSignals
+from tickerloom.streaming.queries import stream_trend_signals
 from tickerloom.streaming.replay import replay
-from tickerloom.streaming.sql import STREAM_FEED_OUTAGES_SQL, STREAM_MOVING_AVERAGE_SQL, STREAM_NEWS_WITH_PRICES_SQL
+from tickerloom.streaming.sql import (
+    STREAM_FEED_OUTAGES_SQL,
+    STREAM_MOVING_AVERAGE_SQL,
+    STREAM_NEWS_WITH_PRICES_SQL,
+    STREAM_TREND_SIGNALS_SQL,
+)
 
 DAYS = weekdays(dt.date(2025, 6, 2), 5)
 EARLIER, LATER = FETCHED - dt.timedelta(1), FETCHED + dt.timedelta(1)
@@ -298,3 +305,35 @@ def test_a_replay_gives_the_same_result_however_it_is_cut(spark, request, tmp_pa
     folder, job = request.getfixturevalue(market), NewsWithPrices(spark, str(tmp_path / "job"))
     result = replay(job, Feeds(spark, folder), str(tmp_path / "inbox"), instalments)
     assert_matches_sql(result, folder, STREAM_NEWS_WITH_PRICES_SQL)
+
+
+def test_late_days_raise_and_withdraw_trend_signals_and_other_lengths_are_refused(spark, configure, stream, tmp_path):
+    configure("spark.sql.shuffle.partitions", 2)
+    closes = {"CORRECTED": [9.0, 6.0, 3.0, 12.0], "FLAT": [0.1] * 4, "YOUNG": [5.0, None]}
+    first = [bar(symbol, day, close) for symbol, history in closes.items() for day, close in zip(DAYS, history)]
+    first += [bar("GAP", DAYS[at], close) for at, close in ((0, 3.0), (1, 6.0), (3, 9.0))]
+    late = [bar("CORRECTED", DAYS[3], 3.0, LATER), bar("GAP", DAYS[2], 3.0, EARLIER)]
+    late.append(bar("FLAT", DAYS[3], 7.0, EARLIER))
+    job = stream(
+        lambda folder: TrendSignals(spark, folder, short_days=1, long_days=3),
+        {"price_bars": first},
+        {"price_bars": late},
+        dying_at="signals",
+    )
+    at_first = job.result.table.read_batch("0").select("symbol", "trend", "previous_trend")
+    assert {("CORRECTED", "up", "down"), ("GAP", "up", None)} <= set(rows_of(at_first))
+    expected = [
+        ("CORRECTED", DAYS[3], 3.0, 3.0, 4.0, "down", "down"),
+        ("GAP", DAYS[3], 9.0, 9.0, 6.0, "up", "down"),
+        ("FLAT", DAYS[3], 0.1, 0.1, 0.1, "level", "level"),
+        ("YOUNG", DAYS[0], 5.0, 5.0, None, None, None),
+    ]
+    assert_rows(job.read(), expected)
+    for other in (TrendSignals(spark, job.folder, short_days=1, long_days=4), MovingAverage(spark, job.folder)):
+        with pytest.raises(ValueError, match="take a new folder"):
+            other.start(stream_feed(spark, "price_bars", str(tmp_path / "price_bars")))
+
+
+def test_trend_signals_equal_windows_over_the_whole_history(spark, small_market, odd_market, empty_market):
+    markets = [small_market, odd_market, empty_market]
+    assert_query_matches_sql(spark, stream_trend_signals, STREAM_TREND_SIGNALS_SQL, markets)

@@ -29,7 +29,7 @@ from tickerloom.streaming.insiders import LargeTradeAlerts
 from tickerloom.streaming.job import StreamJob
 from tickerloom.streaming.news import NewsIngest, NewsWithPrices, WeeklySentiment
 from tickerloom.streaming.outages import FeedOutages
-from tickerloom.streaming.prices import MovingAverage, PriceIngest
+from tickerloom.streaming.prices import MovingAverage, PriceIngest, TrendSignals
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
@@ -43,6 +43,7 @@ STREAM_JOBS: dict[str, Callable[[str, Feeds], StreamJob]] = {
     "prices": lambda folder, inbox: PriceIngest(inbox.spark, folder, inbox.read("watchlist")),
     "news": lambda folder, inbox: NewsIngest(Store(inbox.spark, folder), inbox.read("watchlist")),
     "moving-average": lambda folder, inbox: MovingAverage(inbox.spark, folder),
+    "trend-signals": lambda folder, inbox: TrendSignals(inbox.spark, folder),
     "large-trades": lambda folder, inbox: LargeTradeAlerts(inbox.spark, folder),
     "weekly-sentiment": lambda folder, inbox: WeeklySentiment(inbox.spark, folder),
     "news-with-prices": lambda folder, inbox: NewsWithPrices(inbox.spark, folder),

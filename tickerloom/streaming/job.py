@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickerloom.operators.top_rows import first_rows
 from tickerloom.plans.tidy import merge_small_batches
 from tickerloom.session import counted_checkpoint
+from tickerloom.sources.files import Files
 from tickerloom.sources.table import Table, new_batch_name
 from tickerloom.streaming.state import state_settings
 
@@ -85,6 +87,9 @@ class StreamJob(ABC):
     state_partitions: int | None = None
     """Into how many parts the first start cuts the state for good; by default, the session's shuffle partitions."""
 
+    fixed_settings: dict[str, Any] | None = None
+    """What gives the saved state its meaning. Resuming with other values is refused, for it would mix the two."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -105,6 +110,13 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result as it stands."""
 
+    def _keep_settings(self) -> None:
+        files, path = Files(self.spark, self.folder), f"{self.folder}/_progress/settings.json"
+        if not files.exists(path):
+            files.write_new_text(path, json.dumps(self.fixed_settings))
+        elif (saved := json.loads(files.read_text(path))) != self.fixed_settings:
+            raise ValueError(f"{self.folder} was started with {saved}; take a new folder for {self.fixed_settings}.")
+
     def _start_query(
         self,
         name: str,
@@ -113,6 +125,8 @@ class StreamJob(ABC):
         trigger: Mapping[str, Any],
         mode: str = "update",
     ) -> StreamingQuery:
+        if self.fixed_settings:
+            self._keep_settings()
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{self.folder}/_progress/{name}")
         with state_settings(self.spark, self.state_partitions):
             return writer.foreachBatch(write).trigger(**(trigger or {"availableNow": True})).start()

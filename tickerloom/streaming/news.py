@@ -98,6 +98,7 @@ class WeeklySentiment(StreamJob):
         super().__init__(spark, folder)
         self.result = ResultTable(Table(spark, f"{folder}/windows", _WINDOWS), _add_up_windows)
         self._window_days = window_days
+        self.fixed_settings = {"window_days": window_days}
 
     def prepare(self, responses: DataFrame) -> DataFrame:
         return _new_stories(responses)
@@ -130,6 +131,7 @@ class NewsWithPrices(StreamJob):
         super().__init__(spark, folder)
         self.result = ResultTable(Table(spark, f"{folder}/matches", _MATCHES), _best_matches)
         self._max_days, self._lanes = max_days, lanes
+        self.fixed_settings = {"max_days": max_days, "lanes": lanes}
 
     def start(self, responses: DataFrame, bars: DataFrame, **trigger: Any) -> Running:
         symbols = F.explode(F.array_distinct("entities.symbol")).alias("symbol")

@@ -24,6 +24,12 @@ _BARS = (
     "batch_id BIGINT"
 )
 _AVERAGES = "symbol STRING, last_date DATE, last_close DOUBLE, moving_avg DOUBLE, batch_id BIGINT"
+_SIGNALS = (
+    "symbol STRING, last_date DATE, last_close DOUBLE, short_avg DOUBLE, long_avg DOUBLE, trend STRING, "
+    "previous_trend STRING, batch_id BIGINT"
+)
+# Averages that differ by no more than this share of the long one are level.
+_LEVEL_TOLERANCE = 1e-9
 
 
 class PriceIngest(StreamJob):
@@ -88,6 +94,7 @@ class MovingAverage(StreamJob):
         super().__init__(spark, folder)
         self.result = ResultTable(Table(spark, f"{folder}/averages", _AVERAGES), latest_per("symbol"))
         self._days = days
+        self.fixed_settings = {"days": days}
 
     def prepare(self, bars: DataFrame) -> DataFrame:
         times = (to_micros(F.col(name)).alias(name) for name in ("fetched_at", "ts"))
@@ -106,3 +113,42 @@ class MovingAverage(StreamJob):
             latest["close"].alias("last_close"),
             F.when(F.array_size(recent) == self._days, close_sum / self._days).alias("moving_avg"),
         )
+
+
+def _mean_close(recent: Column, days: int, back: int) -> Column:
+    """The mean of the `days` closes that end `back` days before the latest, if there are that many."""
+    closes = F.slice(recent["close"], back + 1, days)
+    return F.when(F.array_size(closes) == days, F.aggregate(closes, F.lit(0.0), lambda a, b: a + b) / days)
+
+
+class TrendSignals(MovingAverage):
+    """Keeps every symbol's short and long moving average, and on which side of the long one the short one lies.
+
+    The `trend` is 'up', 'down' or 'level', and null until there are `long_days` closes. Where it differs from the
+    `previous_trend`, that of the close before, the averages have just met or crossed. Both are worked out from the
+    remembered closes, so a late day or a correction can raise a signal and can take one back.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, short_days: int = TREND_ROWS, long_days: int = 30):
+        if not 1 <= short_days < long_days:
+            raise ValueError("The short average needs at least one day, and fewer than the long one.")
+        super().__init__(spark, folder, long_days + 1)
+        self.result = ResultTable(Table(spark, f"{folder}/signals", _SIGNALS), latest_per("symbol"))
+        self._lengths = short_days, long_days
+        self.fixed_settings = {"short_days": short_days, "long_days": long_days}
+
+    def _figures(self, recent: Column) -> Column:
+        def side(short: Column, long: Column) -> Column:
+            is_level = F.abs(short - long) <= F.abs(long) * _LEVEL_TOLERANCE
+            return F.when(is_level, "level").when(short > long, "up").when(short < long, "down")
+
+        latest = F.get(recent, 0)
+        now, before = ([_mean_close(recent, days, back) for days in self._lengths] for back in (0, 1))
+        return F.struct(
+            F.date_from_unix_date(latest["day"]).alias("last_date"),
+            latest["close"].alias("last_close"),
+            now[0].alias("short_avg"),
+            now[1].alias("long_avg"),
+            side(*now).alias("trend"),
+            side(*before).alias("previous_trend"),
+        )

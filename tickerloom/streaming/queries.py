@@ -10,7 +10,7 @@ from tickerloom.streaming.insiders import LargeTradeAlerts
 from tickerloom.streaming.job import StreamJob
 from tickerloom.streaming.news import NewsIngest, NewsWithPrices, WeeklySentiment
 from tickerloom.streaming.outages import FeedOutages
-from tickerloom.streaming.prices import MovingAverage, PriceIngest
+from tickerloom.streaming.prices import MovingAverage, PriceIngest, TrendSignals
 from tickerloom.streaming.replay import replay
 from tickerloom.streaming.state import PARTITIONS_SETTING
 
@@ -33,6 +33,11 @@ def stream_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(MovingAverage(spark, scratch_path(spark, "averages")), data_dir)
 
 
+def stream_trend_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every symbol's averages of seven and thirty closes, and which is higher at its last close and the one before."""
+    return _replayed(TrendSignals(spark, scratch_path(spark, "signals")), data_dir)
+
+
 def stream_large_insider_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per insider trade of 250,000 dollars or more."""
     return _replayed(LargeTradeAlerts(spark, scratch_path(spark, "alerts")), data_dir)

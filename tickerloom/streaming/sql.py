@@ -24,6 +24,24 @@ SELECT symbol, max(day) AS last_date, arg_max(last_word, day) AS last_close,
 FROM latest GROUP BY symbol
 """
 
+STREAM_TREND_SIGNALS_SQL = """
+WITH days AS (
+    SELECT symbol, ts::DATE AS last_date, last(close ORDER BY fetched_at, ts, close) AS last_close
+    FROM price_bars WHERE ts IS NOT NULL AND isfinite(close) GROUP BY symbol, last_date),
+averages AS (
+    SELECT *, if(count(*) OVER short = 7, avg(last_close) OVER short, NULL) AS short_avg,
+        if(count(*) OVER long = 30, avg(last_close) OVER long, NULL) AS long_avg
+    FROM days
+    WINDOW short AS (PARTITION BY symbol ORDER BY last_date ROWS 6 PRECEDING),
+        long AS (PARTITION BY symbol ORDER BY last_date ROWS 29 PRECEDING)),
+sides AS (
+    SELECT *, CASE WHEN abs(short_avg - long_avg) <= abs(long_avg) * 1e-9 THEN 'level'
+        WHEN short_avg > long_avg THEN 'up' WHEN short_avg < long_avg THEN 'down' END AS trend
+    FROM averages)
+SELECT *, lag(trend) OVER (PARTITION BY symbol ORDER BY last_date) AS previous_trend
+FROM sides QUALIFY last_date = max(last_date) OVER (PARTITION BY symbol)
+"""
+
 STREAM_LARGE_INSIDER_TRADES_SQL = f"""
 WITH {INSIDER_RECORDS}
 SELECT DISTINCT symbol, strptime(printf('%08d', filing_date), '%Y%m%d')::DATE AS filing_date,
