@@ -128,5 +128,5 @@ class StreamJob(ABC):
         if self.fixed_settings:
             self._keep_settings()
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{self.folder}/_progress/{name}")
-        with state_settings(self.spark, self.state_partitions):
+        with state_settings(self.spark, self.folder, self.state_partitions):
             return writer.foreachBatch(write).trigger(**(trigger or {"availableNow": True})).start()

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
 
 from tickerloom.session import default_setting
+from tickerloom.sources.files import Files
 
 # State is kept on the executors' disks, and a batch saves only its changes to the checkpoint. Counting the keys would
 # take a read before every write.
@@ -34,22 +35,31 @@ Condense = Callable[[np.ndarray, np.recarray], tuple[np.ndarray, np.recarray]]
 
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
+# On a mounted disk, Spark's usual way to rename a checkpoint file starts several shell commands. This one starts none.
+_MANAGER_SETTING = "spark.sql.streaming.checkpointFileManagerClass"
+_MOUNTED_DISK_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+
 _ROWS_PER_MERGE = 1_000_000
 _STARTING = threading.Lock()
 
 
 @contextmanager
-def state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+def state_settings(spark: SparkSession, folder: str, partitions: int | None) -> Iterator[None]:
     """The settings under which to start a query. Spark takes the partitions of a new one's state from the session."""
     for name, value in STATE_SETTINGS.items():
         default_setting(spark, name, value)
+    is_mounted = Files(spark, folder).absolute(folder).startswith("file:")
     with _STARTING:
         usual = spark.conf.get(PARTITIONS_SETTING)
         spark.conf.set(PARTITIONS_SETTING, partitions or usual)
+        if sets_manager := is_mounted and spark.conf.get(_MANAGER_SETTING, None) is None:
+            spark.conf.set(_MANAGER_SETTING, _MOUNTED_DISK_MANAGER)
         try:
             yield
         finally:
             spark.conf.set(PARTITIONS_SETTING, usual)
+            if sets_manager:
+                spark.conf.unset(_MANAGER_SETTING)
 
 
 def _batch_time() -> Column:
