@@ -35,10 +35,11 @@ SAMPLES = {
 NEAR_MISSES = ["token=" + "Z" * 11, "AKIA" + "Z" * 13, "akia" + "Z" * 20, "f" * 15, "toKen=" + "Z" * 20]
 
 
-def spans_by_full_scan(text: str | None, rules=BASE_RULES + FORMAT_RULES) -> list[dict]:
+def spans_by_full_scan(text: str | None, rules=BASE_RULES + FORMAT_RULES, whole=()) -> list[dict]:
+    groups = {rule: 0 if rule in whole else rule.group for rule in rules}
     found = [
-        {"kind": rule.kind, "start": match.start(rule.group), "end": match.end(rule.group)}
-        for rule in rules
+        {"kind": rule.kind, "start": match.start(group), "end": match.end(group)}
+        for rule, group in groups.items()
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
     ]
@@ -114,14 +115,23 @@ def test_a_corrupt_byte_counts_as_one_character(spark):
     assert_rows(scan_secrets(docs), [(1, [{"kind": "access", "start": 1, "end": 19}])])
 
 
+def test_the_query_reports_a_whole_assignment_but_judges_it_by_its_value(spark, tmp_path):
+    texts = ["\U0001f600 Token = '" + "f" * 16 + "'", "password=" + "Z" * 11]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = ["assign:2:27,hex:11:27", ""]
+    digests = [hashlib.sha256(listed.encode()).hexdigest() for listed in spans]
+    expected = [(0, 1, 0, 1, digests[0], spans[0]), (1, 0, 0, 0, digests[1], spans[1])]
+    assert_rows(queries.document_secrets(spark, str(tmp_path)), expected)
+
+
 def test_the_query_equals_a_full_scan(spark, small_market):
     def joined(spans: list[dict]) -> str:
         return ",".join("{kind}:{start}:{end}".format(**span) for span in spans)
 
     expected = []
     for doc_id, text in table_rows(small_market, "documents", "doc_id", "text"):
-        base = spans_by_full_scan(text, BASE_RULES)
+        base = spans_by_full_scan(text, BASE_RULES, whole=BASE_RULES)
         counts = [sum(span["kind"] == rule.kind for span in base) for rule in BASE_RULES]
         digest = hashlib.sha256(joined(base).encode()).hexdigest()
-        expected.append((doc_id, *counts, digest, joined(spans_by_full_scan(text))))
+        expected.append((doc_id, *counts, digest, joined(spans_by_full_scan(text, whole=BASE_RULES))))
     assert_rows(queries.document_secrets(spark, small_market), expected)

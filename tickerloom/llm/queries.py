@@ -104,8 +104,12 @@ def source_mix(spark: SparkSession, data_dir: str, max_patterns: int = mixing.MA
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, counts and a digest of what the base rules find, and the spans of all rules as kind:start:end."""
+    """Per document, counts and a digest of what the base rules find, and the spans of all rules as kind:start:end.
+
+    A base rule's span is its whole match, so that of an assignment runs from the name to the end of the value.
+    """
     base_kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+    rules = [*(rule._replace(whole_match=True) for rule in secret_scan.BASE_RULES), *secret_scan.FORMAT_RULES]
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -113,7 +117,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def labels(spans: Column | str) -> Column:
         return F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
 
-    return secret_scan.scan_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+    return secret_scan.scan_secrets(read_corpus_table(spark, data_dir, "documents"), rules).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
         _sha256_of_list(labels(of_kinds(*base_kinds))).alias("base_sha256"),

@@ -20,12 +20,16 @@ _CHUNK_BYTES = 4 << 20
 
 
 class SecretRule(NamedTuple):
-    """The secret is `group` of each leftmost, non-overlapping match, unless it is shorter than `min_length`."""
+    """The secret is `group` of each leftmost, non-overlapping match, unless it is shorter than `min_length`.
+
+    Its span is that group, or with `whole_match` all that the pattern matched, such as a name and its value.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 BASE_RULES = (
@@ -70,14 +74,16 @@ def scan_secrets(
     indexed = {number: query for number, query in queries.items() if query != ANY_TEXT}
     candidates = search_trigram_index(build_trigram_index(docs) if index is None else index, indexed)
     patterns = [re.compile(rule.pattern, re.ASCII) for rule in rules]
+    reported = [0 if rule.whole_match else rule.group for rule in rules]
 
     def spans_in(text: str, numbers: list[int]) -> list[tuple[str, int, int]]:
         found = [
-            (match.start(rules[number].group), number, match.end(rules[number].group))
+            (match.start(reported[number]), number, match.end(reported[number]))
             for number in numbers
             for match in patterns[number].finditer(text)
+            if match.end(rules[number].group) - match.start(rules[number].group) >= rules[number].min_length
         ]
-        return [(rules[at].kind, start, end) for start, at, end in sorted(found) if end - start >= rules[at].min_length]
+        return [(rules[at].kind, start, end) for start, at, end in sorted(found)]
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
