@@ -282,6 +282,22 @@ def test_stories_and_closes_meet_whichever_comes_first(spark, stream):
     assert_rows(job.read(), [("u1", "A", DAYS[0], DAYS[1], 1.5), ("u2", "B", DAYS[0], DAYS[2], 8.0)])
 
 
+def test_the_join_keeps_fewer_rows_than_closes_and_matches_across_its_periods(spark, configure, tmp_path):
+    configure("spark.sql.shuffle.partitions", 2)
+    days = [dt.date(1969, 11, 1) + dt.timedelta(n) for n in range(130)]
+    bars = [bar(symbol, day, float(n)) for symbol, step in (("A", 1), ("B", 7)) for n, day in enumerate(days[::step])]
+    news = [response(1, "A", [story(f"u{day}", day, ("A", 0.1), ("B", 0.1)) for day in days])]
+    feeds = {"news_responses": news, "price_bars": bars}
+    for feed, rows in feeds.items():
+        write_rows(tmp_path / feed / "1.parquet", feed, rows)
+    job = NewsWithPrices(spark, str(tmp_path / "job"))
+    running = job.start(*(stream_feed(spark, feed, str(tmp_path / feed)) for feed in job.feeds))
+    running.wait()
+    mentions = 2 * len(days)
+    assert running.queries[-1].lastProgress.stateOperators[0].numRowsUpdated < mentions + len(bars)
+    assert_matches_sql(job.read(), write_folder(tmp_path / "feeds", **feeds), STREAM_NEWS_WITH_PRICES_SQL)
+
+
 def test_a_late_failure_joins_two_outages(spark, stream):
     times = [FETCHED + dt.timedelta(hours=hours) for hours in (0, 36, 72)]
     apart = times[2] + dt.timedelta(hours=36, microseconds=1)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,15 +22,15 @@ from tickerloom.session import counted_checkpoint
 from tickerloom.sources import Store
 from tickerloom.sources.table import BATCH, Table
 from tickerloom.streaming.job import ResultTable, Running, StreamJob
-from tickerloom.streaming.state import first_arrivals, new_maxima
+from tickerloom.streaming.state import first_arrivals, new_maxima_in_slots
 
 _WINDOWS = "symbol STRING, window_start DATE, stories BIGINT, score_sum DOUBLE"
-_MATCHES = (
-    "url STRING, symbol STRING, published_day DATE, nearness INT, fetched_at TIMESTAMP_NTZ, ts TIMESTAMP_NTZ, "
-    "close DOUBLE"
-)
-# Of the closes that follow a day, the greatest by these columns counts. `nearness` is minus the days in between.
-_CLOSE_PRECEDENCE = ["nearness", "fetched_at", "ts", "close"]
+_MATCHES = "url STRING, symbol STRING, published_day DATE, nearness INT, version BIGINT, close DOUBLE"
+# Of the closes that follow a day, the greatest by these columns counts. `nearness` is minus the days in between, and
+# `version` the batch that passed the close on, which it does only if that beats the day's earlier ones.
+_CLOSE_PRECEDENCE = ["nearness", "version"]
+# The state store's work goes by rows far more than by bytes, so a symbol's closes of this many days share a row.
+_PERIOD_DAYS = 32
 
 
 def _new_stories(responses: DataFrame) -> DataFrame:
@@ -113,6 +113,10 @@ class WeeklySentiment(StreamJob):
         return self.result.read().select("symbol", "window_start", "stories", average)
 
 
+def _period_of(day: Column) -> Column:
+    return F.floor(day / _PERIOD_DAYS)
+
+
 def _best_matches(matches: DataFrame) -> DataFrame:
     return first_rows(matches, ["url", "symbol"], [F.desc(name) for name in _CLOSE_PRECEDENCE])
 
@@ -120,9 +124,9 @@ def _best_matches(matches: DataFrame) -> DataFrame:
 class NewsWithPrices(StreamJob):
     """Joins the news stream to the price stream: each story gets the first close that followed it, per symbol.
 
-    One query passes on the mentions of each new story, and another the close that follows each symbol and day,
-    whenever an earlier day or a newer version replaces it. A third joins the two streams in Spark's state, so either
-    side may come first. The stories of one symbol and day are spread over `lanes` keys, each with a copy of the close.
+    One query passes on the mentions of each new story, and another a symbol's new or corrected closes, in one row
+    for each period of about a month. A third joins the two streams in Spark's state, so either side may come first.
+    The stories of one symbol and period are spread over `lanes` keys, each with a copy of the closes.
     """
 
     feeds = ("news_responses", "price_bars")
@@ -131,14 +135,15 @@ class NewsWithPrices(StreamJob):
         super().__init__(spark, folder)
         self.result = ResultTable(Table(spark, f"{folder}/matches", _MATCHES), _best_matches)
         self._max_days, self._lanes = max_days, lanes
-        self.fixed_settings = {"max_days": max_days, "lanes": lanes}
+        self.fixed_settings = {"max_days": max_days, "lanes": lanes, "period_days": _PERIOD_DAYS}
 
     def start(self, responses: DataFrame, bars: DataFrame, **trigger: Any) -> Running:
         symbols = F.explode(F.array_distinct("entities.symbol")).alias("symbol")
         mentions = _new_stories(responses).select("url", "published_day", symbols).dropna()
-        following = dated_closes(bars).withColumn("nearness", F.explode(F.lit(list(range(-self._max_days, 0)))))
-        following = following.withColumn("published_day", F.date_add("date", "nearness"))
-        closes = new_maxima(following, ["symbol", "published_day"], _CLOSE_PRECEDENCE)
+        day = F.unix_date("date")
+        placed = dated_closes(bars).withColumns({"period": _period_of(day), "slot": F.pmod(day, F.lit(_PERIOD_DAYS))})
+        newest = new_maxima_in_slots(placed, ["symbol", "period"], "slot", _PERIOD_DAYS, ["fetched_at", "ts", "close"])
+        closes = newest.select("symbol", "period", F.col("maxima.close").alias("closes"))
 
         feeding, relayed = zip(self._relay("mentions", mentions, trigger), self._relay("closes", closes, trigger))
         if trigger.get("availableNow", not trigger):
@@ -147,8 +152,13 @@ class NewsWithPrices(StreamJob):
 
     def prepare(self, mentions: DataFrame, closes: DataFrame) -> DataFrame:
         own_lane, all_lanes = F.pmod(F.xxhash64("url"), F.lit(self._lanes)), F.lit(list(range(self._lanes)))
-        copies = closes.withColumn("lane", F.explode(all_lanes))
-        return mentions.withColumn("lane", own_lane.cast("int")).join(copies, ["symbol", "published_day", "lane"])
+        day = F.unix_date("published_day")
+        periods = F.explode(F.sequence(_period_of(day + 1), _period_of(day + self._max_days)))
+        waiting = mentions.drop("version").withColumn("lane", own_lane.cast("int")).withColumn("period", periods)
+        met = waiting.join(closes.withColumn("lane", F.explode(all_lanes)), ["symbol", "period", "lane"])
+        following = met.withColumn("nearness", F.explode(F.lit(list(range(-self._max_days, 0)))))
+        close = F.get("closes", (day - F.col("nearness") - F.col("period") * _PERIOD_DAYS).cast("int"))
+        return following.select("url", "symbol", "published_day", *_CLOSE_PRECEDENCE, close.alias("close")).dropna()
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         self.result.add(_best_matches(changes), batch_id)
@@ -159,12 +169,12 @@ class NewsWithPrices(StreamJob):
 
     def _relay(self, name: str, changes: DataFrame, trigger: dict[str, Any]) -> tuple[StreamingQuery, DataFrame]:
         """Spark joins only streams of appended rows, so updates are appended to a table that is read as a stream."""
-        table = Table(self.spark, f"{self.folder}/{name}", ", ".join(map(" ".join, changes.dtypes)))
+        table = Table(self.spark, f"{self.folder}/{name}", ", ".join([*map(" ".join, changes.dtypes), "version bigint"]))
 
         def append(batch: DataFrame, batch_id: int) -> None:
             stored, (rows,) = counted_checkpoint(batch, F.lit(True))
             if rows:
-                table.append(stored, str(batch_id))
+                table.append(stored.withColumn("version", F.lit(batch_id)), str(batch_id))
 
         table.files.make_folder(table.path)
         appended = self.spark.readStream.schema(table.schema).parquet(table.path, recursiveFileLookup=True)
