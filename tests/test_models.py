@@ -198,6 +198,31 @@ def test_borderline_pairs_are_found_even_in_wide_bands_and_tiled_buckets(spark,
     assert len(pairs) >= 76
 
 
+@pytest.mark.parametrize("homes", [1, 4, 5])
+def test_a_crowd_of_look_alikes_is_compared_without_shuffling_a_vector_per_pair(spark, like_a_cluster, homes):
+    rng, names = np.random.default_rng(9), [f"T{number:03d}" for number in range(600)]
+    matrix = (rng.normal(size=200) + rng.normal(size=(600, 200)) * 0.2) * (rng.random((600, 200)) < 0.99)
+    matrix[1::2] *= -1
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    columns = {"ticker": names, "days": list(map(np.flatnonzero, matrix)), "values": [row[row != 0] for row in matrix]}
+    settings = {"home_cells": matrix.size // homes} if homes > 1 else {}
+    pairs = correlated_ticker_pairs(spark.createDataFrame(pa.table(columns)).coalesce(2), **settings)
+    found, products = sorted(pairs.collect()), np.triu(matrix @ matrix.T, 1)
+    assert [pair[:2] for pair in found] == [(names[a], names[b]) for a, b in np.argwhere(products >= 0.8)]
+    np.testing.assert_allclose([pair[2] for pair in found], products[products >= 0.8])
+    assert 0 < shuffled_bytes(pairs._jdf.queryExecution().executedPlan()) < len(found) * matrix[0].nbytes / 10
+
+
+def shuffled_bytes(plan) -> int:
+    """What the exchanges of a plan that has run have written."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_bytes(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_bytes(plan.plan())
+    own = plan.metrics().apply("shuffleBytesWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_bytes(plan.children().apply(at)) for at in range(plan.children().size()))
+
+
 def test_bands_widen_with_the_market_but_few_are_shuffled():
     bandings = [choose_banding(tickers, 0.8, 0.01) for tickers in (0, 10**4, 10**5, 10**7)]
     widths = [banding.outer_signs for banding in bandings]

@@ -4,7 +4,7 @@ Each vector is reduced to the signs of its projections on random directions (Cha
 on a sign with a probability that follows from their similarity. Hashing has two levels. A few *outer* bands, each of
 just enough signs to make its buckets fit a task, are all that is shuffled. Inside a bucket, many wide *inner* bands
 cost no shuffle. Tickers become candidates if they agree on a band of both kinds and on most of the other signs, and
-only candidates are compared exactly.
+only candidates are compared exactly. They far outnumber the tickers, so no vector is ever attached to a pair.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.models.vectors import Block, map_blocks
@@ -23,10 +23,13 @@ from tickerloom.operators.tiled_join import tiles_for
 from tickerloom.session import checkpoint, materialize
 
 TILE_TICKERS = 4_000
+# How many values, tickers times days, a task holds for the exact comparison.
+HOME_CELLS = 8_000_000
 
 _SIGNS = 512
 _INNER_SIGNS = 14
 _INNER_MISS_RATE = 0.2
+_PAIRS_AT_ONCE = 256
 # Unrelated stocks share the market's moves, so they agree on somewhat more than half of their signs.
 _CHANCE_AGREEMENT = 0.6
 
@@ -82,7 +85,7 @@ def _sketches(vectors: DataFrame, banding: Banding, seed: int) -> DataFrame:
 
 
 def _candidates(sketches: DataFrame, banding: Banding, tile_tickers: int, seed: int) -> DataFrame:
-    """The pairs that the inner bands find in each bucket. An overfull bucket is searched two slices at a time."""
+    """The pairs that the inner bands find, once for each bucket. An overfull one is searched two slices at a time."""
     band_count, width, max_differing = banding.inner_bands, banding.inner_signs, banding.max_differing
 
     def search(tile: pa.Table) -> pa.Table:
@@ -110,8 +113,77 @@ def _candidates(sketches: DataFrame, banding: Banding, tile_tickers: int, seed:
         .select("bucket", "ticker", "signs", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
         .groupBy("bucket", "low", "high")
         .applyInArrow(search, "ticker_a STRING, ticker_b STRING")
+    )
+
+
+def _gather_in_homes(pairs: DataFrame, vectors: DataFrame, homes: int) -> DataFrame:
+    """The vectors dealt out over `homes` partitions, each followed by its guests with the `hosts` they come to meet.
+
+    A vector visits a home once, however many partners it has there. Of two homes on a ring, the one that is at most
+    half a turn behind the other is the host, so all get about as many guests.
+    """
+
+    def home_of(ticker: Column | str) -> Column:
+        return F.pmod(F.xxhash64(ticker), F.lit(homes)).cast("int")
+
+    a, b = F.col("ticker_a"), F.col("ticker_b")
+    a_hosts = 2 * F.pmod(home_of(b) - home_of(a), F.lit(homes)) <= homes
+    visits = (
+        pairs.select(F.when(a_hosts, b).otherwise(a).alias("ticker"), F.when(a_hosts, a).otherwise(b).alias("host"))
+        .repartition("ticker")
         .distinct()
+        .groupBy("ticker", home_of("host").alias("home"))
+        .agg(F.collect_list("host").alias("hosts"))
     )
+    guests = visits.join(vectors.hint("merge"), "ticker")
+    everyone = vectors.withColumn("home", home_of("ticker")).unionByName(guests, allowMissingColumns=True)
+    return everyone.repartitionById(homes, "home").sortWithinPartitions(F.isnotnull("hosts"))
+
+
+def _verified(pairs: DataFrame, vectors: DataFrame, homes: int, min_similarity: float) -> DataFrame:
+    """Each distinct one of the `pairs` whose exact `similarity` is at least `min_similarity`."""
+    step = _PAIRS_AT_ONCE
+
+    def on_calendar(calendar: np.ndarray, days: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+        _, places, columns = np.intersect1d(calendar, days, assume_unique=True, return_indices=True)
+        aligned = np.zeros((len(matrix), len(calendar)))
+        aligned[:, places] = matrix[:, columns]
+        return aligned
+
+    def settle(parts: list[Block]) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+        names = pa.concat_arrays([part[0] for part in parts])
+        calendar = np.unique(np.concatenate([part[1] for part in parts]))
+        held, end = np.empty((len(names), len(calendar))), len(names)
+        while parts:
+            _, days, matrix = parts.pop()
+            held[end - len(matrix) : end] = on_calendar(calendar, days, matrix)
+            end -= len(matrix)
+        return pa.table({"host": names, "row": np.arange(len(names))}), calendar, held
+
+    def compare(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+        arrived: list[Block] = []
+        for labels, days, matrix in blocks:
+            names, hosts = labels.flatten()
+            if own := hosts.null_count:
+                arrived.append((names.take(np.arange(own)), days, matrix[:own]))
+            if own == len(names):
+                continue
+            if arrived:
+                residents, calendar, held = settle(arrived)
+            asked = pa.table({"guest": hosts.value_parent_indices(), "host": hosts.flatten()})
+            met = asked.join(residents, "host", join_type="inner", use_threads=False)
+            guests, rows = met["guest"].to_numpy(), met["row"].to_numpy()
+            matrix, products = on_calendar(calendar, days, matrix), np.empty(len(met))
+            for start in range(0, len(met), step):
+                some = slice(start, start + step)
+                products[some] = np.einsum("ij,ij->i", matrix[guests[some]], held[rows[some]])
+            compared = pa.table({"guest": names.take(guests), "host": met["host"], "similarity": products})
+            yield from compared.filter(products >= min_similarity).to_batches()
+
+    a, b = F.least("guest", "host").alias("ticker_a"), F.greatest("guest", "host").alias("ticker_b")
+    placed = _gather_in_homes(pairs, vectors, homes).select(F.struct("ticker", "hosts").alias("who"), "days", "values")
+    alike = map_blocks(placed, compare, "guest STRING, host STRING, similarity DOUBLE", label="who")
+    return alike.select(a, b, "similarity")
 
 
 def correlated_ticker_pairs(
@@ -120,19 +192,13 @@ def correlated_ticker_pairs(
     miss_rate: float = 0.01,
     seed: int = 1,
     tile_tickers: int = TILE_TICKERS,
+    home_cells: int = HOME_CELLS,
 ) -> DataFrame:
     """Pairs of tickers whose return vectors have a dot product of at least `min_similarity`.
 
     Every similarity is exact. A pair right at the threshold is missed at about `miss_rate`, closer ones far less.
     """
-    banding = choose_banding(vectors.count(), min_similarity, miss_rate, tile_tickers)
+    tickers, days = vectors.count(), vectors.select(F.explode("days")).distinct().count()
+    banding = choose_banding(tickers, min_similarity, miss_rate, tile_tickers)
     pairs = _candidates(_sketches(vectors, banding, seed), banding, tile_tickers, seed)
-    for side in "ab":
-        by_day = vectors.select(
-            F.col("ticker").alias(f"ticker_{side}"), F.map_from_arrays("days", "values").alias(side)
-        )
-        pairs = pairs.join(by_day, f"ticker_{side}")
-    products = F.map_values(F.map_zip_with("a", "b", lambda _, a, b: F.coalesce(a * b, F.lit(0.0))))
-    similarity = F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
-    compared = pairs.select("ticker_a", "ticker_b", similarity.alias("similarity"))
-    return compared.where(F.col("similarity") >= min_similarity)
+    return _verified(pairs, vectors, max(math.ceil(tickers * days / home_cells), 1), min_similarity)

@@ -37,9 +37,15 @@ def return_vectors(closes: DataFrame, min_returns: int = 60) -> DataFrame:
 
 
 def map_blocks(
-    vectors: DataFrame, compute: Callable[[Iterator[Block]], Iterator[pa.RecordBatch]], schema: str
+    vectors: DataFrame,
+    compute: Callable[[Iterator[Block]], Iterator[pa.RecordBatch]],
+    schema: str,
+    label: str = "ticker",
 ) -> DataFrame:
-    """Run `compute` in every task over that task's vectors, which it gets as dense blocks of a few hundred rows."""
+    """Run `compute` in every task over that task's vectors, which it gets as dense blocks of a few hundred rows.
+
+    The rows of a block are named by the column `label`.
+    """
     block_tickers = _BLOCK_TICKERS
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
@@ -50,6 +56,6 @@ def map_blocks(
                 owners = np.repeat(np.arange(rows.num_rows), rows["days"].value_lengths().to_numpy())
                 matrix = np.zeros((rows.num_rows, len(days)))
                 matrix[owners, columns] = rows["values"].flatten().to_numpy()
-                yield rows["ticker"], days, matrix
+                yield rows[label], days, matrix
 
     return vectors.mapInArrow(lambda batches: compute(blocks(batches)), schema)
