@@ -1,9 +1,11 @@
 """Streaming jobs under late data, repeats and stops between their writes."""
 
 import datetime as dt
+import gc
 import random
 from hashlib import md5
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -43,6 +45,7 @@ from tickerloom.streaming.sql import (
     STREAM_NEWS_WITH_PRICES_SQL,
     STREAM_TREND_SIGNALS_SQL,
 )
+from tickerloom.streaming.state import condense_per_key, state_settings
 
 DAYS = weekdays(dt.date(2025, 6, 2), 5)
 EARLIER, LATER = FETCHED - dt.timedelta(1), FETCHED + dt.timedelta(1)
@@ -173,6 +176,29 @@ def test_a_hot_symbol_is_condensed_before_the_shuffle_and_its_state_is_one_row(s
     assert_matches_sql(job.read(), folder, STREAM_MOVING_AVERAGE_SQL)
 
 
+def test_a_worker_lets_go_of_the_keys_it_has_seen_whether_they_changed_or_not(spark, tmp_path):
+    keys, changing, log = 3_400, 1_200, tmp_path / "frames"
+
+    def keep_some_and_count_frames(owners, rows):
+        if len(rows) > 1:
+            return owners, rows
+        if rows.id[0] % 200 == 199:
+            with log.open("a") as counts:
+                print(sum(type(held) is pd.DataFrame for held in gc.get_objects()), file=counts)
+        return owners[rows.id < changing], rows[rows.id < changing]
+
+    inbox, changed = str(tmp_path / "inbox"), []
+    spark.range(keys, numPartitions=1).selectExpr("lpad(id, 4, '0') AS name", "id").write.parquet(inbox)
+    rows = spark.readStream.schema("name STRING, id BIGINT").parquet(inbox)
+    writer = condense_per_key(rows, "name", keep_some_and_count_frames).writeStream.trigger(availableNow=True)
+    writer = writer.foreachBatch(lambda changes, _: changed.append(changes.count()))
+    with state_settings(spark, str(tmp_path), partitions=1):
+        query = writer.start(outputMode="update", checkpointLocation=str(tmp_path / "progress"))
+    query.awaitTermination()
+    assert changed == [changing]
+    assert max(map(int, log.read_text().split())) < 2_100
+
+
 def test_outages_do_not_depend_on_the_order_of_arrival_or_on_the_sessions_zone(spark, configure, tmp_path):
     configure("spark.sql.session.timeZone", "America/New_York")
     rng, change_of_clocks = random.Random(2), dt.datetime(2025, 3, 9, 2, 30, 0, 1)
